@@ -1,17 +1,21 @@
 """Helpers for building small input tables and comparing results."""
 
 import csv
+import itertools
 import json
 import math
 import os
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -27,6 +31,7 @@ def start_test_session() -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
+        "spark.sql.maxMetadataStringLength": "2000",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -130,3 +135,43 @@ def json_records(folder: str) -> list[dict]:
     """The records of landed JSON files, in file order."""
     files = (Path(folder, name).read_text("utf-8") for name in sorted(data_files(folder)))
     return [json.loads(line) for text in files for line in text.split("\n") if line]
+
+
+def evaluate(
+    spark: SparkSession, function: Callable[[Column], Column], values: list, data_type: str = "string"
+) -> list:
+    """Apply a column function to some values, in order."""
+    rows = frame(spark, f"value {data_type}", [(value,) for value in values])
+    return rows.select(function(rows["value"])).toArrow().column(0).to_pylist()
+
+
+def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """A DataFrame of some rows. Times and dates may be ISO text."""
+    struct = StructType.fromDDL(schema)
+    arrow_schema = to_arrow_schema(struct)
+    typed = [_typed(dict(zip(struct.names, row, strict=True)), arrow_schema) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(typed, arrow_schema), struct)
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan of a DataFrame: the final one, if it has been collected."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
+class Interruption(Exception):
+    """Stands for a job that is stopped from outside."""
+
+
+@contextmanager
+def interrupted_after(owner, method: str, calls: int = 1) -> Iterator[None]:
+    """Stop the enclosed job just after the given call of a method has done its work."""
+    original, counter = getattr(owner, method), itertools.count(1)
+
+    def stopping(*args, **kwargs):
+        result = original(*args, **kwargs)
+        if next(counter) == calls:
+            raise Interruption("the job was interrupted")
+        return result
+
+    with mock.patch.object(owner, method, stopping), pytest.raises(Exception, match="the job was interrupted"):
+        yield

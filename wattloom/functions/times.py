@@ -22,6 +22,9 @@ ISO_SECONDS_UTC = "yyyy-MM-dd'T'HH:mm:ss'Z'"
 ISO_FRACTION = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 ISO_FRACTION_UTC = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"
 PLAIN_SECONDS = "yyyy-MM-dd HH:mm:ss"
+_CASTABLE = {ISO_DATE, ISO_MINUTES, ISO_SECONDS, ISO_SECONDS_UTC, ISO_FRACTION, ISO_FRACTION_UTC, PLAIN_SECONDS}
+
+_EPOCH = date(1970, 1, 1)
 
 MICROSECOND = timedelta(microseconds=1)
 MINUTE = timedelta(minutes=1)
@@ -39,18 +42,25 @@ def moment(value: datetime | date) -> Column:
 
 def parse_time(text: Column, pattern: str) -> Column:
     """Read text that follows a numeric datetime pattern exactly. Anything else, such as 30 February, gives null."""
-    instant = F.try_to_timestamp(F.concat(text, F.lit("|Z")), F.lit(f"{pattern}|X"))
-    since_epoch = F.lit(MICROSECOND) * F.unix_micros(instant)
-    return F.when(text.rlike(_shape_of(pattern)), moment(date(1970, 1, 1)) + since_epoch)
+    # Once the shape is right, a cast reads the common formats several times faster than the general parser.
+    if pattern in _CASTABLE:
+        time = text.try_cast("timestamp_ntz")
+    elif pattern in (DOTTED_SECONDS, DOTTED_MINUTES):
+        time = F.replace(text, F.lit("."), F.lit("-")).try_cast("timestamp_ntz")
+    else:
+        time = _clock_of(F.try_to_timestamp(F.concat(text, F.lit("|Z")), F.lit(f"{pattern}|X")))
+    return F.when(text.rlike(_shape_of(pattern)), time)
 
 
 def _shape_of(pattern: str) -> str:
     """The regular expression for text in ``pattern``. Spark's own parser would also take 't' for 'T'."""
     parts = []
     for token in re.finditer(r"'(?P<quoted>[^']*)'|(?P<field>[A-Za-z])(?P=field)*|.", pattern):
-        if token["field"]:
-            width = len(token[0])
-            parts.append(r"\d+" if token["field"] == "S" or width == 1 else rf"\d{{{width}}}")
+        width = len(token[0])
+        if token["field"] == "S":
+            parts.append(rf"\d{{1,{width}}}")
+        elif token["field"]:
+            parts.append(rf"\d{{{width}}}" if width > 1 else r"\d+")
         else:
             parts.append(re.escape(token["quoted"] or token[0]))
     return rf"\A{''.join(parts)}\z"
@@ -93,25 +103,37 @@ def month_start(time: Column) -> Column:
 
 def utc_to_local(time: Column, zone: str = LOCAL_ZONE) -> Column:
     """The wall-clock time in ``zone`` at a UTC time."""
-    return F.convert_timezone(F.lit("UTC"), F.lit(zone), time)
+    return _clock_of(F.from_utc_timestamp(_instant_of(time), zone))
 
 
 def local_to_utc(time: Column, zone: str = LOCAL_ZONE) -> Column:
     """The UTC time of a wall-clock time. The doubled and the skipped hour are both read as standard time."""
-    earliest = F.convert_timezone(F.lit(zone), F.lit("UTC"), time)
-    return F.when(wall_clock_kind(time, zone) == "ambiguous", earliest + F.lit(HOUR)).otherwise(earliest)
+    wall = _instant_of(time)
+    earliest = F.to_utc_timestamp(wall, zone)
+    an_hour_on = earliest + F.lit(HOUR)
+    return _clock_of(F.when(F.from_utc_timestamp(an_hour_on, zone) == wall, an_hour_on).otherwise(earliest))
 
 
 def wall_clock_kind(time: Column, zone: str = LOCAL_ZONE) -> Column:
     """Say whether a wall-clock time occurs once ('normal'), twice ('ambiguous') or never ('skipped')."""
-    earliest = F.convert_timezone(F.lit(zone), F.lit("UTC"), time)
+    wall = _instant_of(time)
+    earliest = F.to_utc_timestamp(wall, zone)
     return (
-        F.when(utc_to_local(earliest, zone) != time, "skipped")
-        .when(utc_to_local(earliest + F.lit(HOUR), zone) == time, "ambiguous")
+        F.when(F.from_utc_timestamp(earliest, zone) != wall, "skipped")
+        .when(F.from_utc_timestamp(earliest + F.lit(HOUR), zone) == wall, "ambiguous")
         .when(time.isNotNull(), "normal")
     )
 
 
+def _instant_of(time: Column) -> Column:
+    """The instant at which a UTC clock shows ``time``. Zone functions on instants look their zone up only once."""
+    return F.timestamp_micros(steps_between(moment(_EPOCH), time, MICROSECOND))
+
+
+def _clock_of(instant: Column) -> Column:
+    return moment(_EPOCH) + F.lit(MICROSECOND) * F.unix_micros(instant)
+
+
 def month_starts(start: date, end: date) -> list[date]:
     """The first days of months that lie in ``start <= day < end``."""
     firsts = (date(year, month, 1) for year in range(start.year, end.year + 1) for month in range(1, 13))

@@ -52,6 +52,14 @@ def filter_period(rows: DataFrame, column: str, start: date | None = None, end:
     return rows
 
 
+def add_required(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column and drop the rows for which it is null, computing ``value`` only once.
+
+    After ``withColumn``, Spark would push the filter down with a second copy of the expression. A generator stops that.
+    """
+    return rows.withColumn(name, F.explode(F.array(value))).where(F.col(name).isNotNull())
+
+
 def normalize_nulls(
     rows: DataFrame,
     required: Collection[str] = (),

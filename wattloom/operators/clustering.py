@@ -80,5 +80,7 @@ def _squared_distances(vector: str, centres: Centres) -> Column:
 
 
 def _nearest(vector: str, centres: Centres) -> Column:
-    ranked = F.transform(_squared_distances(vector, centres), lambda distance, index: F.struct(distance, index.alias("i")))
+    ranked = F.transform(
+        _squared_distances(vector, centres), lambda distance, index: F.struct(distance, index.alias("i"))
+    )
     return F.array_min(ranked)["i"]

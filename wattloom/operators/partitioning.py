@@ -1,5 +1,7 @@
 """Spreading work evenly over tasks."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,15 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 <= cores else scan
 
 
+def sort_prefix(keys: Sequence[str]) -> Column:
+    """A column to put before ``keys`` where Spark groups by sorting. It leaves the groups as they are.
+
+    Spark's sort compares eight bytes of the first key and only on a tie the rows. Ids and codes tend to begin alike,
+    whereas their hashes hardly ever tie.
+    """
+    return F.xxhash64(*keys)
+
+
 def repeat_rows(rows: DataFrame, times: Column, piece: int = 100_000) -> DataFrame:
     """Emit each row ``times`` times. A large count is cut into pieces that different tasks expand."""
     counted = rows.withColumn("_times", times).where("_times > 0")

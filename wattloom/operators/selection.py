@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattloom.operators.joins import join_matching_nulls
-from wattloom.operators.partitioning import repeat_rows
+from wattloom.operators.partitioning import repeat_rows, sort_prefix
+from wattloom.workspace import materialize
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -23,7 +24,7 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 
 
 def _one_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick) -> DataFrame:
-    chosen = rows.groupBy(*keys).agg(pick(_ranking(rows, keys, order)).alias("_row"))
+    chosen = rows.groupBy(sort_prefix(keys), *keys).agg(pick(_ranking(rows, keys, order)).alias("_row"))
     return chosen.select(*keys, "_row.*").select(*rows.columns)
 
 
@@ -34,11 +35,15 @@ def _ranking(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Colu
 
 def find_duplicates(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Every row of a key except its first, exact copies included. Null keys match each other."""
+    # Most keys occur once. Counting their hashes rules them out with a shuffle of eight bytes per key.
+    hashed = rows.withColumn("_hash", F.xxhash64(*keys))
+    suspects = hashed.join(materialize(hashed.groupBy("_hash").count().where("count > 1")), "_hash", "left_semi")
+    versions = materialize(suspects.groupBy(*rows.columns).agg(F.count("*").alias("_copies")))
+
     ranking = _ranking(rows, keys, order)
-    repeated = rows.groupBy(*keys).agg(F.min(ranking).alias("_first"), F.count("*").alias("_size")).where("_size > 1")
-    members = join_matching_nulls(rows, repeated.drop("_size"), keys)
-    versions = members.groupBy(*rows.columns, ranking.eqNullSafe(F.col("_first")).alias("_is_first")).count()
-    return repeat_rows(versions, F.col("count") - F.col("_is_first").cast("long")).select(*rows.columns)
+    firsts = versions.groupBy(*keys).agg(F.min(ranking).alias("_first"))
+    repeats = F.col("_copies") - ranking.eqNullSafe(F.col("_first")).cast("long")
+    return repeat_rows(join_matching_nulls(versions, firsts, keys), repeats).select(*rows.columns)
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], n: int, rank: str) -> DataFrame:

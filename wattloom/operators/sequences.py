@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattloom.operators.partitioning import sort_prefix
+
 
 def with_history(rows: DataFrame, keys: Sequence[str], order: Sequence[str], chunk: Column, value: Column) -> DataFrame:
     """Add ``position``, a row's place within its key from 1, and ``highest_before``, the greatest earlier ``value``.
@@ -16,21 +18,26 @@ def with_history(rows: DataFrame, keys: Sequence[str], order: Sequence[str], chu
     ``chunk`` must never decrease along ``order``, and neither it nor the keys may be null. With the order columns as
     ``value``, ``highest_before`` is the previous row.
     """
-    chunked = rows.withColumns({"_chunk": chunk, "_value": value})
-    chunk_keys = [*keys, "_chunk"]
+    chunked = rows.withColumns(
+        {"_hash": sort_prefix(keys), "_chunk": chunk, "_value": value, "_size": F.lit(1), "_is_header": F.lit(False)}
+    )
+    chunk_keys = ["_hash", *keys, "_chunk"]
 
-    earlier_chunks = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    summaries = chunked.groupBy(*chunk_keys).agg(F.count("*").alias("_size"), F.max("_value").alias("_highest"))
-    carried = summaries.select(
+    earlier_chunks = Window.partitionBy("_hash", *keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    summaries = chunked.groupBy(*chunk_keys).agg(F.count("*").alias("_size"), F.max("_value").alias("_value"))
+    # Each chunk is headed by one extra row that stands for all rows of the earlier chunks.
+    headers = summaries.select(
         *chunk_keys,
-        F.sum("_size").over(earlier_chunks).alias("_offset"),
-        F.max("_highest").over(earlier_chunks).alias("_carried"),
-    ).where(F.col("_offset").isNotNull())
-
-    in_chunk = Window.partitionBy(*chunk_keys).orderBy(*order)
-    highest_in_chunk = F.max("_value").over(in_chunk.rowsBetween(Window.unboundedPreceding, -1))
-    return chunked.join(carried, chunk_keys, "left").select(
-        *rows.columns,
-        (F.coalesce("_offset", F.lit(0)) + F.row_number().over(in_chunk)).alias("position"),
-        F.greatest("_carried", highest_in_chunk).alias("highest_before"),
-    )
+        F.sum("_size").over(earlier_chunks).alias("_size"),
+        F.max("_value").over(earlier_chunks).alias("_value"),
+        F.lit(True).alias("_is_header"),
+    ).where("_size is not null")
+
+    in_chunk = Window.partitionBy(*chunk_keys).orderBy(F.desc("_is_header"), *order)
+    earlier_rows = in_chunk.rowsBetween(Window.unboundedPreceding, -1)
+    history = {
+        "position": F.coalesce(F.sum("_size").over(earlier_rows), F.lit(0)) + 1,
+        "highest_before": F.max("_value").over(earlier_rows),
+    }
+    headed = chunked.unionByName(headers, allowMissingColumns=True).withColumns(history)
+    return headed.where("not _is_header").select(*rows.columns, *history)

@@ -80,7 +80,9 @@ def edition_calendar(declarations: DataFrame, as_of: datetime) -> DataFrame:
 def with_edition(rows: DataFrame, time: str, calendar: DataFrame) -> DataFrame:
     """Add the ``edition`` that applies at ``time``, or null."""
     # The calendar has one row per four-digit year at most, so it is always small enough to broadcast.
-    return rows.join(F.broadcast(calendar.toDF("_year", "edition")), F.year(time) == F.col("_year"), "left").drop("_year")
+    return rows.join(
+        F.broadcast(calendar.toDF("_year", "edition")), F.year(time) == F.col("_year"), "left"
+    ).drop("_year")
 
 
 def estimate_co2_factors(raw: DataFrame) -> DataFrame:

@@ -17,9 +17,9 @@ from wattloom.plans.emissions.amounts import FORMULAS, fuel_split, reading_emiss
 from wattloom.plans.emissions.declarations import read_declarations
 from wattloom.plans.production import series
 from wattloom.sources.dataset import Dataset, Resolution
-from wattloom.sources.exports import publish_report, publish_summary
+from wattloom.sources.exports import as_csv_text, publish_report, publish_summary
 from wattloom.sources.tables import PRODUCTION_DATASETS, read_table
-from wattloom.workspace import checkpoint, job_folder
+from wattloom.workspace import checkpoint, job_folder, materialize
 
 AREA_KEYS = ["price_area", "hour_utc"]
 FUEL_KEYS = [*AREA_KEYS, "fuel"]
@@ -33,7 +33,9 @@ def declare_production(
     The renewable series are repeated on each fuel's row, so they must not be summed over fuels.
     """
     closed = filter_period(readings, "timestamp_utc", start, open_month(as_of))
-    ready = filter_period(complete_months(closed, "timestamp_utc", "dataset", PRODUCTION_DATASETS), "month_start", start)
+    ready = filter_period(
+        complete_months(closed, "timestamp_utc", "dataset", PRODUCTION_DATASETS), "month_start", start
+    )
     by_fuel = total_emissions(series.plant_output(closed), declarations, as_of, FUEL_KEYS, list(FORMULAS))
     # One row per calendar month.
     declared = by_fuel.join(F.broadcast(ready), month_start(F.col("hour_utc")) == F.col("month_start"), "left_semi")
@@ -77,9 +79,11 @@ def grid_declaration(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Export every plant reading split by fuel, with the fuel's declared factors."""
-    report = fuel_split(spread(_read_output(spark, data_dir)), read_declarations(spark, data_dir), as_of)
-    publish_report(report, job_folder(spark, out_dir, "grid_declaration"))
-    return report
+    output, declarations = spread(_read_output(spark, data_dir)), read_declarations(spark, data_dir)
+    # Writing numbers is most of the cost of an export, so a factor is written once and not for each of its readings.
+    export = fuel_split(output, materialize(as_csv_text(declarations, keep=["andel_el"])), as_of)
+    publish_report(export, job_folder(spark, out_dir, "grid_declaration"))
+    return fuel_split(output, declarations, as_of)
 
 
 def plant_emissions(

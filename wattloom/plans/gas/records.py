@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.functions.times import HOUR, ISO_SECONDS, parse_time
-from wattloom.operators.cleaning import filter_period
+from wattloom.operators.cleaning import add_required, filter_period
 from wattloom.sources.dataset import Dataset, Resolution
 from wattloom.sources.maintenance import load_once, merge_unique
 from wattloom.sources.tables import read_table
@@ -33,13 +33,12 @@ def has_position() -> Column:
 
 def keyed_records(records: DataFrame) -> DataFrame:
     """The series and revision of each record that has a full position."""
-    dated = records.withColumn("gas_day", gas_day())
-    return dated.where(has_position()).select(*SERIES, "quantity_kwh", "rev_date")
+    return add_required(records, "gas_day", gas_day()).where(has_position()).select(*SERIES, "quantity_kwh", "rev_date")
 
 
 def event_records(records: DataFrame) -> DataFrame:
     """The records that have a readable gas day, with that as ``event_day`` and without their delivery."""
-    return records.select(gas_day().alias("event_day"), *RECORD_FIELDS).where("event_day is not null")
+    return add_required(records, "event_day", gas_day()).select("event_day", *RECORD_FIELDS)
 
 
 def event_store(folder: str, records: DataFrame) -> Dataset:

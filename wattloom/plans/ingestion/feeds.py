@@ -108,7 +108,9 @@ def reconcile_plants(results: DataFrame, readings: DataFrame) -> DataFrame:
     # One row per calendar day. It keeps the stored history of all other days out of the shuffle.
     fed_days = F.broadcast(fed.select(day.alias("fed_day")).distinct())
     stored = readings.where("dataset = 'plant' and gsrn is not null and qnt is not null")
-    stored = stored.join(fed_days, day == F.col("fed_day"), "left_semi").selectExpr("gsrn", "timestamp_utc", "qnt as kept")
+    stored = stored.join(fed_days, day == F.col("fed_day"), "left_semi").selectExpr(
+        "gsrn", "timestamp_utc", "qnt as kept"
+    )
 
     times = fed.unionByName(stored, allowMissingColumns=True).groupBy("gsrn", "timestamp_utc")
     times = times.agg(F.sum("fed").alias("fed"), F.sum("kept").alias("kept"))
@@ -211,7 +213,9 @@ def reload_settled_days(
     first_load = results_of(files, newest=False)
     store = Dataset(job_folder(spark, out_dir, "settled_plant_feed"), first_load.schema, "data_day", Resolution.DAY)
     load_once(store, first_load)
-    store.replace_partitions(results_of(filter_period(files, "data_day", *settled_days(as_of, start, end)), newest=True))
+    store.replace_partitions(
+        results_of(filter_period(files, "data_day", *settled_days(as_of, start, end)), newest=True)
+    )
 
     deliveries = store.read(spark).groupBy("source_id", "data_day", "file_id")
     return deliveries.agg(F.count("*").alias("n_results"), total("value").alias("total_qnt"))

@@ -87,7 +87,9 @@ def root_parents(assets: DataFrame) -> DataFrame:
     """Each asset version's top-level installation, the steps up to it and the state of its parent links."""
     roots = resolve_roots(assets.selectExpr("id", "pra_tilh_anlaeg as parent"))
     named = roots.join(assets.selectExpr("id as root", "pra_gsrn as root_gsrn"), "root", "left")
-    return named.selectExpr("id", "root as root_id", "root_gsrn", "cast(depth as int) as depth", "status as link_status")
+    return named.selectExpr(
+        "id", "root as root_id", "root_gsrn", "cast(depth as int) as depth", "status as link_status"
+    )
 
 
 def capacity_below(assets: DataFrame, as_of: datetime) -> DataFrame:

@@ -70,7 +70,9 @@ def attribute_production(output: DataFrame, periods: DataFrame) -> DataFrame:
 
     contenders = contested.join(periods, touches).where(F.col("covering").isNull() | (claim >= F.col("covering")))
     contenders = contenders.selectExpr("plant", "month_start as plant_month", "valid_fra", "valid_til", "claim")
-    times = output.join(contested.select(*PLANT_MONTH), PLANT_MONTH, "left_semi").groupBy(*PLANT_MONTH, "hour_utc").agg(*sums)
+    times = output.join(
+        contested.select(*PLANT_MONTH), PLANT_MONTH, "left_semi"
+    ).groupBy(*PLANT_MONTH, "hour_utc").agg(*sums)
     applies = F.expr("gsrn = plant and month_start = plant_month") & is_valid_at(F.col("hour_utc"), start, end)
     decided = times.join(contenders, applies, "left").groupBy(*times.columns).agg(F.max(claim).alias("strongest"))
 

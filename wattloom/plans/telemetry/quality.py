@@ -2,14 +2,15 @@
 
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattloom.functions.times import DAY, HOUR, seconds_between, step_number
 from wattloom.operators.cleaning import filter_period
-from wattloom.operators.quantiles import lower_median
+from wattloom.operators.partitioning import sort_prefix
+from wattloom.operators.quantiles import median_and_deviation
 from wattloom.operators.selection import find_duplicates
-from wattloom.plans.telemetry.series import ARRIVAL_ORDER, SAMPLE_KEYS, complete_rows, read_samples
+from wattloom.plans.telemetry.series import ARRIVAL_ORDER, SAMPLE_KEYS, complete_rows, corrected_samples, read_samples
 from wattloom.sources.dataset import Dataset
 from wattloom.sources.tables import read_table
 from wattloom.workspace import job_folder, materialize
@@ -25,9 +26,10 @@ def find_gaps(rows: DataFrame, longer_than: timedelta) -> DataFrame:
     """
     slots = rows.groupBy("tag", step_number(F.col("ts"), longer_than))
     slots = slots.agg(F.min("ts").alias("gap_end"), F.max("ts").alias("last_ts"))
+    along_tag = Window.partitionBy(sort_prefix(["tag"]), "tag").orderBy("last_ts")
     start, end = F.col("gap_start"), F.col("gap_end")
     return (
-        slots.withColumn("gap_start", F.lag("last_ts").over(Window.partitionBy("tag").orderBy("last_ts")))
+        slots.withColumn("gap_start", F.lag("last_ts").over(along_tag))
         .where(end - start > F.lit(longer_than))
         .select("tag", start, end, seconds_between(start, end).alias("gap_seconds"))
     )
@@ -39,31 +41,19 @@ def find_flatlines(samples: DataFrame, min_samples: int, min_duration: timedelta
     Runs are first found within hours. Only an hour's first and last run can go on in another hour, so the others are
     judged at once, and at most two short ones per hour are left to be joined up along the tag.
     """
-    is_flatline = (F.col("n_samples") >= min_samples) & (F.col("run_end") - F.col("run_start") >= F.lit(min_duration))
-
-    in_hour = Window.partitionBy("tag", "hour").orderBy("ts")
-    pieces = (
-        samples.withColumn("hour", step_number(F.col("ts"), HOUR))
-        .withColumn("changed", F.col("reading") != F.lag("reading").over(in_hour))
-        .withColumn("is_last", F.lead("ts").over(in_hour).isNull())
-        .withColumn("piece", F.count_if("changed").over(in_hour.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy("tag", "hour", "piece")
-        .agg(
-            F.min("ts").alias("run_start"),
-            F.max("ts").alias("run_end"),
-            F.count("*").alias("n_samples"),
-            F.min("reading").alias("reading"),
-            F.bool_or("is_last").alias("is_last"),
-        )
-        .where((F.col("piece") == 0) | F.col("is_last") | is_flatline)
-    )
-
-    along_tag = Window.partitionBy("tag").orderBy("run_start")
-    continues = (F.col("piece") == 0) & F.col("reading").eqNullSafe(F.lag("reading").over(along_tag))
+    if min_samples < 2:
+        raise ValueError("a flatline has at least two samples")
+    lasts = F.col("run_end") - F.col("run_start")
+    is_flatline = (F.col("n_samples") >= min_samples) & (lasts >= F.lit(min_duration))
+    pieces = _runs_within_hours(samples).where(F.col("opens_hour") | F.col("closes_hour") | is_flatline)
+
+    along_tag = Window.partitionBy("prefix", "tag").orderBy("run_start")
+    so_far = along_tag.rowsBetween(Window.unboundedPreceding, 0)
     return (
-        pieces.withColumn("continues", continues)
-        .withColumn("run", F.count_if(~F.col("continues")).over(along_tag.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy("tag", "run")
+        pieces.withColumn("prefix", sort_prefix(["tag"]))
+        .withColumn("continues", F.col("opens_hour") & F.col("reading").eqNullSafe(F.lag("reading").over(along_tag)))
+        .withColumn("run", F.count_if(~F.col("continues")).over(so_far))
+        .groupBy("prefix", "tag", "run")
         .agg(
             F.min("run_start").alias("run_start"),
             F.max("run_end").alias("run_end"),
@@ -71,22 +61,51 @@ def find_flatlines(samples: DataFrame, min_samples: int, min_duration: timedelta
             F.min("reading").alias("reading"),
         )
         .where(is_flatline)
-        .drop("run")
+        .drop("prefix", "run")
+    )
+
+
+def _runs_within_hours(samples: DataFrame) -> DataFrame:
+    """Each hour's runs, except single samples in the middle of the hour, which is what most samples are."""
+    in_hour = Window.partitionBy("prefix", "tag", "hour").orderBy("ts")
+    reading, starts, ends = F.col("reading"), F.col("starts"), F.col("ends")
+    marked = (
+        samples.withColumn("hour", step_number(F.col("ts"), HOUR))
+        .withColumn("prefix", sort_prefix(["tag", "hour"]))
+        .withColumns(
+            {
+                "place": F.row_number().over(in_hour),
+                "starts": ~reading.eqNullSafe(F.lag(reading).over(in_hour)),
+                "following": F.lead(reading).over(in_hour),
+            }
+        )
+        .withColumn("ends", ~reading.eqNullSafe(F.col("following")))
+    )
+    run_edges = marked.where((starts != ends) | (starts & F.expr("place = 1 or following is null")))
+
+    def at_end(name: str) -> Column:
+        return F.when(ends, F.col(name)).otherwise(F.lead(name).over(in_hour))
+
+    runs = run_edges.select(
+        *("tag", "reading", "starts"),
+        F.col("ts").alias("run_start"),
+        at_end("ts").alias("run_end"),
+        (at_end("place") - F.col("place") + 1).alias("n_samples"),
+        (F.col("place") == 1).alias("opens_hour"),
+        at_end("following").isNull().alias("closes_hour"),
     )
+    return runs.where(starts).drop("starts")
 
 
-def learn_baselines(samples: DataFrame, min_samples: int) -> DataFrame:
+def learn_baselines(telemetry: DataFrame, min_samples: int) -> DataFrame:
     """Each tag's exact median as ``baseline`` and its scaled median absolute deviation as ``spread``.
 
     Unlike mean and standard deviation, these are not pulled along by the spikes that they are meant to find. Tags with
     too few samples or no spread are left out.
     """
-    readings = materialize(samples.select("tag", "reading"))
-    medians = lower_median(readings, ["tag"], "reading").where(F.col("n") >= min_samples)
-    baselines = materialize(medians.selectExpr("tag", "median as baseline"))
-    distances = readings.join(baselines, "tag").selectExpr("tag", "abs(reading - baseline) as distance")
-    spreads = lower_median(distances, ["tag"], "distance").select("tag", (MAD_TO_SIGMA * F.col("median")).alias("spread"))
-    return baselines.join(spreads, "tag").where("spread > 0")
+    levels = materialize(median_and_deviation(corrected_samples(telemetry), ["tag"], "reading", sized_by=telemetry))
+    usable = levels.where((F.col("n") >= min_samples) & (F.col("deviation") > 0))
+    return usable.select("tag", F.col("median").alias("baseline"), (MAD_TO_SIGMA * F.col("deviation")).alias("spread"))
 
 
 def score_samples(samples: DataFrame, baselines: DataFrame) -> DataFrame:
@@ -128,6 +147,7 @@ def telemetry_anomaly_scores(
     threshold: float = 4.0,
 ) -> DataFrame:
     """Learn each tag's usual level and spread from its history, then flag the later samples that lie far outside."""
-    samples = read_samples(spark, data_dir)
-    baselines = materialize(learn_baselines(filter_period(samples, "ts", end=train_until), min_samples))
-    return score_samples(filter_period(samples, "ts", start=train_until), baselines).where(F.col("score") > threshold)
+    telemetry = read_table(spark, data_dir, "telemetry")
+    baselines = learn_baselines(filter_period(telemetry, "ts", end=train_until), min_samples)
+    later = corrected_samples(filter_period(telemetry, "ts", start=train_until))
+    return score_samples(later, baselines).where(F.col("score") > threshold)

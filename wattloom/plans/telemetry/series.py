@@ -1,12 +1,14 @@
 """Regular series from raw samples that are irregular, repeated and corrected."""
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattloom.functions.numbers import total
-from wattloom.functions.times import HOUR, MICROSECOND, QUARTER_HOUR, step_number, step_start
+from wattloom.functions.times import HOUR, MICROSECOND, QUARTER_HOUR, step_number, step_start, steps_between
 from wattloom.operators.aggregates import resample, sum_by, with_keys
-from wattloom.operators.selection import last_per_key
+from wattloom.operators.partitioning import sort_prefix
 from wattloom.plans.masterdata.tags import read_current_tags
 from wattloom.sources.tables import read_table
 
@@ -23,7 +25,10 @@ def complete_rows(telemetry: DataFrame) -> DataFrame:
 
 def corrected_samples(telemetry: DataFrame) -> DataFrame:
     """One ``reading`` for each ``tag`` and ``ts``: that of the complete row which arrived last."""
-    return last_per_key(complete_rows(telemetry), SAMPLE_KEYS, ARRIVAL_ORDER).select(*SAMPLE_KEYS, "reading")
+    # Arrival time and id make one exact number. Spark can keep that in a hash table, where a struct needs two sorts.
+    delay = steps_between(F.col("ts"), F.col("inserted_at"), MICROSECOND).cast("decimal(18,0)")
+    arrival = delay * F.lit(Decimal(2**64)) + F.col("id")
+    return complete_rows(telemetry).groupBy(*SAMPLE_KEYS).agg(F.max_by("reading", arrival).alias("reading"))
 
 
 def hourly_statistics(samples: DataFrame) -> DataFrame:
@@ -47,10 +52,11 @@ def time_weighted_hours(samples: DataFrame) -> DataFrame:
     placed = samples.select("tag", "reading", step_number(F.col("ts"), MICROSECOND).alias("at")).selectExpr(
         "tag", "reading", f"at div {hour_length} as hour", f"at % {hour_length} as since"
     )
-    until = F.lead("since", default=hour_length).over(Window.partitionBy("tag", "hour").orderBy("since"))
+    in_hour = Window.partitionBy("prefix", "tag", "hour").orderBy("since")
     hours = (
-        placed.withColumn("held", until - F.col("since"))
-        .groupBy("tag", "hour")
+        placed.withColumn("prefix", sort_prefix(["tag", "hour"]))
+        .withColumn("held", F.lead("since", default=hour_length).over(in_hour) - F.col("since"))
+        .groupBy("prefix", "tag", "hour")
         .agg(
             F.sum("held").alias("own_time"),
             F.sum(F.col("reading") * F.col("held")).alias("own_area"),

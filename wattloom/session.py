@@ -5,7 +5,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# The JVM does not compile larger methods. Wide projections run much faster when Spark splits them up instead.
+COMPILABLE_CODE = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 RECOMMENDED_SETTINGS = {
+    **COMPILABLE_CODE,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",

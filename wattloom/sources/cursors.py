@@ -2,7 +2,8 @@
 
 A run that is far behind does not query the source once per range. It reads all pending ranges in one filtered scan,
 labels each row with its range and lands every range in a folder of its own. The cursor moves only after that write.
-A repeated run writes the same folders again, so rows are neither lost nor doubled.
+A repeated run writes the same folders again, so rows are neither lost nor doubled. A source grows roughly in
+the order of its cursor column, so each task holds few ranges and nothing is shuffled.
 """
 
 import calendar
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from wattloom.functions.times import moment, steps_between
 from wattloom.operators.cleaning import filter_period
+from wattloom.operators.partitioning import spread
 from wattloom.sources.dataset import Dataset
 from wattloom.sources.filesystem import StateFile
 
@@ -72,7 +74,8 @@ def extract_by_id(source: DataFrame, extract: IdExtract, folder: str, max_ranges
         cursor = start_of_range(lowest)
         if max_ranges is not None:
             highest = min(highest, cursor + max_ranges * span)
-        landing.replace_partitions(labelled.where((identity > cursor) & (identity <= highest)))
+        pending = labelled.where((identity > cursor) & (identity <= highest))
+        landing.replace_partitions(spread(pending), clustered=True)
         state.save({"cursor": start_of_range(highest) + span, "last_id": highest})
     return landing
 
@@ -93,7 +96,7 @@ def extract_by_time(
     labelled = pending.withColumns({"range_start": start, "range_end": F.least(end, moment(stop))})
     landing = _landing(folder, labelled, extract.records_per_file)
     if cursor < stop:
-        landing.replace_partitions(labelled)
+        landing.replace_partitions(spread(labelled), clustered=True)
         state.save({"cursor": stop.isoformat()})
     return landing
 

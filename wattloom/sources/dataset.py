@@ -141,39 +141,40 @@ class Dataset:
 
     def partition_sizes(self, rows: DataFrame) -> dict[Partition, int]:
         """The partitions that ``rows`` belong in, with the number of rows for each: one entry per folder."""
-        labels = self._with_time_folders(rows).select(*(F.col(name).cast("string") for name in self.folders))
-        return {tuple(row[:-1]): row[-1] for row in labels.groupBy(*self.folders).count().collect()}
+        sizes = self._with_time_parts(rows).groupBy(*self.folders).agg(F.count("*").alias("_size"))
+        return {row[:-1]: row[-1] for row in sizes.select(*map(self._folder_text, self.folders), "_size").collect()}
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows."""
-        self._write(rows, "append")
+    def append(self, rows: DataFrame, clustered: bool = False) -> None:
+        """Add rows. Pass ``clustered`` if each task has rows for only a few partitions, to save a shuffle."""
+        self._write(rows, "append", clustered)
 
     def replace_all(self, rows: DataFrame) -> None:
         """Replace the whole dataset. A snapshot keeps the order of ``rows``."""
         self._write(rows, "overwrite", partitionOverwriteMode="static")
 
     def replace_partitions(self, rows: DataFrame, clustered: bool = False) -> None:
-        """Replace the partitions that ``rows`` belong in and leave all others alone.
-
-        Pass ``clustered`` if the rows of each partition are already together, to save a shuffle.
-        """
+        """Replace the partitions that ``rows`` belong in and leave all others alone. ``clustered`` is as for append."""
         self._write(rows, "overwrite", clustered, partitionOverwriteMode="dynamic")
 
     def _write(self, rows: DataFrame, mode: str, clustered: bool = False, **options: str) -> None:
-        rows = self._with_time_folders(rows.select(*self.schema.names))
+        rows = self._with_time_parts(rows.select(*self.schema.names))
         if self.folders and not clustered:
             # Gathers a small partition into one file and splits a large one over many tasks.
             rows = rows.hint("rebalance", *self.folders)
+        rows = rows.withColumns({name: self._folder_text(name) for name in self._time_folders[1:]})
         options = {**_WRITE_OPTIONS[self.file_format], "maxRecordsPerFile": self.max_records_per_file, **options}
         with temporary_settings(rows.sparkSession, _USE_ALL_CORES if self.folders else {}):
             rows.write.save(self.path, self.file_format, mode, self.folders, **options)
 
-    def _with_time_folders(self, rows: DataFrame) -> DataFrame:
-        labels = [
-            F.lpad(part(self.time_column).cast("string"), 4 if part is F.year else 2, "0").alias(folder)
-            for folder, part in zip(self._time_folders, _TIME_PARTS.values())
-        ]
-        return rows.select("*", *labels)
+    def _with_time_parts(self, rows: DataFrame) -> DataFrame:
+        parts = zip(self._time_folders, _TIME_PARTS.values())
+        return rows.withColumns({folder: part(self.time_column) for folder, part in parts})
+
+    def _folder_text(self, folder: str) -> Column:
+        """Months, days, hours and minutes have two digits, so that folders sort by time."""
+        if folder in self._time_folders[1:]:
+            return F.lpad(F.col(folder).cast("string"), 2, "0")
+        return F.col(folder).cast("string")
 
     def _scan(self, spark: SparkSession, paths: list[str]) -> DataFrame:
         schema = StructType([*self.schema, *(StructField(name, IntegerType()) for name in self._time_folders)])

@@ -1,6 +1,6 @@
 """CSV for spreadsheets: UTF-8 with a header, ';' between fields and decimal commas."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from wattloom.functions.numbers import format_decimal_comma, parse_decimal_comma
 from wattloom.operators.aggregates import control_totals
+from wattloom.session import COMPILABLE_CODE, temporary_settings
 from wattloom.workspace import checkpoint
 
 _DIALECT = {
@@ -24,13 +25,20 @@ _DIALECT = {
 ROWS_PER_FILE = 1_000_000
 
 
+def as_csv_text(rows: DataFrame, keep: Collection[str] = ()) -> DataFrame:
+    """Turn all columns but ``keep`` into the text that an export shows for them."""
+    texts = {
+        name: format_decimal_comma(F.col(name)) if data_type == "double" else F.col(name).cast("string")
+        for name, data_type in rows.dtypes
+        if data_type != "string" and name not in keep
+    }
+    return rows.withColumns(texts)
+
+
 def write_csv(rows: DataFrame, path: str) -> None:
     """Replace the export at ``path``. Tasks write their own files, which keep the order of ``rows`` by name."""
-    texts = (
-        (format_decimal_comma(F.col(name)) if data_type == "double" else F.col(name).cast("string")).alias(name)
-        for name, data_type in rows.dtypes
-    )
-    rows.select(*texts).write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(path, mode="overwrite")
+    with temporary_settings(rows.sparkSession, COMPILABLE_CODE):
+        as_csv_text(rows).write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(path, mode="overwrite")
 
 
 def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -32,7 +32,9 @@ def unpack_files(files: DataFrame) -> DataFrame:
         return F.when(F.col("content_kind") == wanted, content)
 
     opened = files.withColumn("content_kind", kind)
-    opened = opened.withColumn("grid", F.coalesce(workbook_grid(content_of("workbook")), csv_grid(content_of("delimited"))))
+    opened = opened.withColumn(
+        "grid", F.coalesce(workbook_grid(content_of("workbook")), csv_grid(content_of("delimited")))
+    )
     return opened.selectExpr(
         *("file_id", "feed", "source_id", "arrived_at", "content_kind"),
         "case when grid is null then 'unreadable' when size(grid) = 0 then 'empty' else 'ok' end as status",

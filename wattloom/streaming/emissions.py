@@ -50,7 +50,9 @@ def stream_area_emissions(
             def add_to(stored: DataFrame) -> DataFrame:
                 missing = days.join(stored.where(F.col("last_batch") >= batch_id), AREA_DAY, "left_anti")
                 sums = (F.sum(name).alias(name) for name in ["n_pairs", *MEASURES])
-                return stored.unionByName(missing).groupBy(*AREA_DAY).agg(*sums, F.max("last_batch").alias("last_batch"))
+                return stored.unionByName(missing).groupBy(*AREA_DAY).agg(
+                    *sums, F.max("last_batch").alias("last_batch")
+                )
 
             rewrite(table, days, add_to)
 

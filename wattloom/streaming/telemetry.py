@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.defaults import AS_OF, FILES_PER_BATCH
-from wattloom.functions.times import HOUR, moment, step_number
+from wattloom.functions.times import HOUR, floor_time, moment
 from wattloom.operators.selection import last_per_key
 from wattloom.plans.telemetry.series import ARRIVAL_ORDER, complete_rows, corrected_samples, hourly_statistics
 from wattloom.sources.dataset import Dataset, Resolution
-from wattloom.sources.maintenance import rewrite
+from wattloom.sources.maintenance import replace_groups
 from wattloom.sources.tables import stream_table
 from wattloom.streaming.runner import drain
 from wattloom.workspace import cached, job_folder
@@ -31,12 +31,13 @@ def stream_telemetry_hours(
     hours = Dataset(f"{folder}/records", hourly_statistics(rows).schema, "hour_utc", Resolution.DAY)
 
     def update(batch: DataFrame, _: int) -> None:
-        hour = step_number(F.col("ts"), HOUR).alias("hour")
-        touched = batch.select("tag", hour).distinct()
-        earlier = log.read_around(batch).select("*", hour).join(touched, ["tag", "hour"], "left_semi").drop("hour")
-        with cached(hourly_statistics(corrected_samples(batch.unionByName(earlier)))) as fresh:
-            rewrite(hours, fresh, lambda stored: stored.join(fresh, ["tag", "hour_utc"], "left_anti").unionByName(fresh))
-        log.append(batch)
+        hour = floor_time(F.col("ts"), HOUR).alias("hour_utc")
+        with cached(batch.select("tag", hour).distinct()) as touched:
+            earlier = log.read_around(batch).select("*", hour).join(touched, touched.columns, "left_semi")
+            samples = corrected_samples(batch.unionByName(earlier.drop("hour_utc")))
+            replace_groups(hours, hourly_statistics(samples), touched)
+        # A landed file spans few days, so the log is written without a shuffle.
+        log.append(batch, clustered=True)
 
     drain(rows, folder, update)
     return hours.read(spark)
