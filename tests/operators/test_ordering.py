@@ -1,6 +1,5 @@
 """Operators that depend on the order of rows, against plain Python."""
 
-from collections import Counter
 from datetime import timedelta
 from itertools import groupby
 
@@ -29,7 +28,7 @@ def test_first_last_and_repeats_of_each_key(spark, rows):
     assert_same_rows(selection.first_per_key(table, ["key"], ["rank"]), [group[0] for group in grouped(rows)])
     assert_same_rows(selection.last_per_key(table, ["key"], ["rank"]), [group[-1] for group in grouped(rows)])
     repeats = [row for group in grouped(rows) for row in group[1:]]
-    assert_same_rows(selection.find_duplicates(table, ["key"], ["rank"]), repeats)
+    assert_same_rows(selection.find_duplicates(table, ["key"], ["rank"]).drop("copy_no"), repeats)
 
 
 @given(
@@ -59,7 +58,8 @@ def test_pages_neither_overlap_nor_leave_gaps(spark):
 
 def test_repeat_rows_gives_exact_counts_across_pieces(spark):
     counts = frame(spark, "n long", [(0,), (1,), (4,), (5,), (13,)])
-    assert Counter(rows_of(repeat_rows(counts, F.col("n"), piece=4))) == {(1,): 1, (4,): 4, (5,): 5, (13,): 13}
+    expected = [(n, copy_no + 1) for n in (1, 4, 5, 13) for copy_no in range(n)]
+    assert_same_rows(repeat_rows(counts, F.col("n"), piece=4), expected)
 
 
 def test_spread_leaves_an_input_with_enough_splits_alone(spark):

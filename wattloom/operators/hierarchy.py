@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from wattloom.operators.joins import join_skewed
 from wattloom.workspace import materialize
 
 
@@ -109,7 +110,7 @@ def _sum_over_loops(walkers: DataFrame, measures: Sequence[str]) -> DataFrame:
     members = walkers.join(on_loop.selectExpr("id as _ancestor", "_loop"), "_ancestor")
     totals = members.groupBy("_loop").agg(*(F.sum(f"_own_{name}").alias(f"_all_{name}") for name in measures))
     others = ((F.col(f"_all_{name}") - F.col(f"_own_{name}")).alias(name) for name in measures)
-    return on_loop.join(totals, "_loop").select("id", *others)
+    return join_skewed(on_loop, totals, ["_loop"]).select("id", *others)
 
 
 def _store_and_count(rows: DataFrame, *conditions: Column) -> tuple[DataFrame, list[int]]:

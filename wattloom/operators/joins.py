@@ -1,27 +1,46 @@
 """Joins that recur in time-series work.
 
-All are equi-joins. None forces a broadcast of data that can grow: Spark broadcasts a side only when its measured size
-allows, and otherwise shuffles and splits hot keys adaptively.
+All are equi-joins. None forces a broadcast of data that can grow: Spark broadcasts a side only when its size is within
+``spark.sql.autoBroadcastJoinThreshold``, and otherwise shuffles.
 """
 
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.functions.times import month_start, step_number
+from wattloom.operators.partitioning import key_hash
 
 
-def join_matching_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join on equally named keys, with null equal to null. The result has the keys of ``left``."""
-    aliases = {key: f"_right_{key}" for key in keys}
-    condition = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
-    return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
+def join_skewed(
+    rows: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    condition: Column | None = None,
+    match_nulls: bool = False,
+) -> DataFrame:
+    """Join on equally named keys, and a further ``condition``, where one key may hold much of ``rows``.
+
+    Adaptive execution splits a hot key over many tasks, but not if an input is already partitioned by the keys, as an
+    aggregate is, nor if a later step could reuse the join's partitioning. Joining on the keys' hash as well rules out
+    both cases, and speeds up the sort. The result has the key columns of ``rows``.
+    """
+    if any(rows.schema[key].dataType != other.schema[key].dataType for key in keys):
+        raise TypeError(f"the keys {list(keys)} must have the same types on both sides")
+    aliases = {key: f"_other_{key}" for key in keys}
+    tests = [key_hash(keys) == key_hash(list(aliases.values()))]
+    for key, alias in aliases.items():
+        tests.append(F.col(key).eqNullSafe(F.col(alias)) if match_nulls else F.col(key) == F.col(alias))
+    if condition is not None:
+        tests.append(condition)
+    return rows.join(other.withColumnsRenamed(aliases), tests, how).drop(*aliases.values())
 
 
 def attach_series(base: DataFrame, others: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
-    """Add the columns of other series, each with one row per key, to ``base``. They are null where a series has none."""
+    """Add the columns of other series, each with one row per key, to ``base``: null where a series has no row."""
     for other in others:
         base = base.join(other, list(keys), "left")
     return base
@@ -46,4 +65,4 @@ def join_following(
     earlier = first.withColumn("_slot", F.explode(F.array(slot, slot + 1)))
     later = then.withColumn("_slot", step_number(F.col(then_time), within))
     in_reach = F.col(then_time).between(F.col(first_time), F.col(first_time) + F.lit(within))
-    return earlier.join(later, [*keys, "_slot"]).where(in_reach).drop("_slot")
+    return join_skewed(earlier, later, [*keys, "_slot"], condition=in_reach).drop("_slot")

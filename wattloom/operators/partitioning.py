@@ -15,7 +15,7 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 <= cores else scan
 
 
-def sort_prefix(keys: Sequence[str]) -> Column:
+def key_hash(keys: Sequence[str]) -> Column:
     """A column to put before ``keys`` where Spark groups by sorting. It leaves the groups as they are.
 
     Spark's sort compares eight bytes of the first key and only on a tie the rows. Ids and codes tend to begin alike,
@@ -25,9 +25,13 @@ def sort_prefix(keys: Sequence[str]) -> Column:
 
 
 def repeat_rows(rows: DataFrame, times: Column, piece: int = 100_000) -> DataFrame:
-    """Emit each row ``times`` times. A large count is cut into pieces that different tasks expand."""
-    counted = rows.withColumn("_times", times).where("_times > 0")
-    starts = F.sequence(F.lit(0).cast("long"), F.col("_times") - 1, F.lit(piece).cast("long"))
-    pieces = counted.withColumn("_start", F.explode(starts)).hint("rebalance")
-    length = F.least(F.col("_times") - F.col("_start"), F.lit(piece)).cast("int")
-    return pieces.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), length))).select(*rows.columns)
+    """Emit each row ``times`` times, numbered from 1 in ``copy_no``.
+
+    A large count is cut into pieces that different tasks expand. The number of tasks is fixed, since Spark would
+    judge by the size of the pieces and give them all to one.
+    """
+    counted = rows.withColumn("_times", times.cast("long")).where("_times > 0")
+    pieces = counted.withColumn("_first", F.explode(F.expr(f"sequence(1L, _times, {piece}L)")))
+    shared_out = pieces.repartition(rows.sparkSession.sparkContext.defaultParallelism, *pieces.columns)
+    numbers = F.sequence("_first", F.least("_times", F.col("_first") + piece - 1))
+    return shared_out.select(*rows.columns, F.explode(numbers).alias("copy_no"))

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattloom.operators.partitioning import sort_prefix
+from wattloom.operators.joins import join_skewed
+from wattloom.operators.partitioning import key_hash
 from wattloom.workspace import materialize
 
 # The most values that one task sorts in memory: four megabytes of doubles.
@@ -29,7 +30,7 @@ def median_and_deviation(
     sizes = (rows if sized_by is None else sized_by).groupBy(*keys).count()
     large = materialize(sizes.where(F.col("count") > max_sorted).select(*keys))
 
-    gathered = rows.join(large, keys, "left_anti").groupBy(sort_prefix(keys), *keys)
+    gathered = join_skewed(rows, large, keys, "left_anti").groupBy(key_hash(keys), *keys)
     middle = "[cast((n - 1) div 2 as int)]"
     of_small = (
         gathered.agg(F.count("*").alias("n"), F.collect_list(value).alias("_values"))
@@ -40,9 +41,9 @@ def median_and_deviation(
     if large.isEmpty():
         return of_small
 
-    values = materialize(rows.join(large, keys, "left_semi").select(*keys, value))
+    values = materialize(join_skewed(rows, large, keys, "left_semi").select(*keys, value))
     medians = materialize(bracketed_median(values, keys, value))
-    distances = values.join(medians, keys).select(*keys, F.abs(F.col(value) - F.col("median")).alias(value))
+    distances = join_skewed(values, medians, keys).select(*keys, F.abs(F.col(value) - F.col("median")).alias(value))
     deviations = bracketed_median(distances, keys, value).selectExpr(*keys, "median as deviation")
     return of_small.unionByName(medians.join(deviations, keys))
 
@@ -60,7 +61,7 @@ def bracketed_median(rows: DataFrame, keys: Sequence[str], value: str, accuracy:
 
     outside = float("inf")
     clipped = F.when(F.col(value) < F.col("_low"), -outside).when(F.col(value) > F.col("_high"), outside)
-    members = rows.join(materialize(brackets), list(keys))
+    members = join_skewed(rows, materialize(brackets), keys)
     counts = members.groupBy(*keys, "n", clipped.otherwise(F.col(value)).alias("_value")).count()
 
     rank = F.sum("count").over(Window.partitionBy(*keys).orderBy("_value"))

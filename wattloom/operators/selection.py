@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattloom.operators.joins import join_matching_nulls
-from wattloom.operators.partitioning import repeat_rows, sort_prefix
+from wattloom.operators.joins import join_skewed
+from wattloom.operators.partitioning import key_hash, repeat_rows
 from wattloom.workspace import materialize
 
 
@@ -24,7 +24,7 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 
 
 def _one_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick) -> DataFrame:
-    chosen = rows.groupBy(sort_prefix(keys), *keys).agg(pick(_ranking(rows, keys, order)).alias("_row"))
+    chosen = rows.groupBy(key_hash(keys), *keys).agg(pick(_ranking(rows, keys, order)).alias("_row"))
     return chosen.select(*keys, "_row.*").select(*rows.columns)
 
 
@@ -34,20 +34,22 @@ def _ranking(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Colu
 
 
 def find_duplicates(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Every row of a key except its first, exact copies included. Null keys match each other."""
+    """Every row of a key except its first. Null keys match each other, and ``copy_no`` tells exact copies apart."""
     # Most keys occur once. Counting their hashes rules them out with a shuffle of eight bytes per key.
-    hashed = rows.withColumn("_hash", F.xxhash64(*keys))
-    suspects = hashed.join(materialize(hashed.groupBy("_hash").count().where("count > 1")), "_hash", "left_semi")
+    hashed = rows.withColumn("_hash", key_hash(keys))
+    repeated = materialize(hashed.groupBy("_hash").count().where("count > 1").drop("count"))
+    suspects = join_skewed(hashed, repeated, ["_hash"], "left_semi")
     versions = materialize(suspects.groupBy(*rows.columns).agg(F.count("*").alias("_copies")))
 
     ranking = _ranking(rows, keys, order)
-    firsts = versions.groupBy(*keys).agg(F.min(ranking).alias("_first"))
-    repeats = F.col("_copies") - ranking.eqNullSafe(F.col("_first")).cast("long")
-    return repeat_rows(join_matching_nulls(versions, firsts, keys), repeats).select(*rows.columns)
+    firsts = versions.groupBy(*keys).agg(F.min(ranking).alias("_first_row"))
+    compared = join_skewed(versions, firsts, keys, match_nulls=True)
+    repeats = F.col("_copies") - ranking.eqNullSafe(F.col("_first_row")).cast("long")
+    return repeat_rows(compared.select(*rows.columns, repeats.alias("_repeats")), F.col("_repeats")).drop("_repeats")
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], n: int, rank: str) -> DataFrame:
-    """The first ``n`` rows of each group, numbered in ``rank``. Each task keeps only its own best before the shuffle."""
+    """The first ``n`` rows of each group, numbered in ``rank``. Each task passes on only its own best."""
     numbered = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     return numbered.where(F.col(rank) <= n)
 

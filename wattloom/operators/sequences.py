@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattloom.operators.partitioning import sort_prefix
+from wattloom.operators.partitioning import key_hash
 
 
 def with_history(rows: DataFrame, keys: Sequence[str], order: Sequence[str], chunk: Column, value: Column) -> DataFrame:
@@ -19,7 +19,7 @@ def with_history(rows: DataFrame, keys: Sequence[str], order: Sequence[str], chu
     ``value``, ``highest_before`` is the previous row.
     """
     chunked = rows.withColumns(
-        {"_hash": sort_prefix(keys), "_chunk": chunk, "_value": value, "_size": F.lit(1), "_is_header": F.lit(False)}
+        {"_hash": key_hash(keys), "_chunk": chunk, "_value": value, "_size": F.lit(1), "_is_header": F.lit(False)}
     )
     chunk_keys = ["_hash", *keys, "_chunk"]
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from wattloom.operators.aggregates import with_keys
 from wattloom.operators.cleaning import conform_columns
+from wattloom.operators.joins import join_skewed
 from wattloom.plans.emissions.declarations import SUBSTANCES, edition_calendar, edition_year, with_edition
 
 # Each amount for ``kwh`` of output and one declaration row. Only delivered power is scaled by the fuel's share.
@@ -31,7 +32,7 @@ PLANT_EDITION = ["edition", "gsrn"]
 def join_declarations(output: DataFrame, declarations: DataFrame, as_of: datetime) -> DataFrame:
     """One row for each reading and each fuel that its plant has in the edition that applies."""
     dated = with_edition(output, "hour_utc", edition_calendar(declarations, as_of))
-    return dated.join(declarations.withColumn("edition", edition_year(F.col("aar"))), PLANT_EDITION)
+    return join_skewed(dated, declarations.withColumn("edition", edition_year(F.col("aar"))), PLANT_EDITION)
 
 
 def fuel_split(output: DataFrame, declarations: DataFrame, as_of: datetime) -> DataFrame:
@@ -60,16 +61,16 @@ def plant_rates(declarations: DataFrame, measures: Sequence[str], by: Sequence[s
     return rows.groupBy(*PLANT_EDITION, *by).agg(F.count("*").alias("n_rows"), *rates)
 
 
-def sum_at_rates(rated: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """Sum readings that are joined to ``plant_rates``. ``n_pairs`` counts the pairs of reading and declaration row."""
-    sums = (F.expr(f"coalesce(sum(kwh * {name}), 0) as {name}") for name in measures)
-    return with_keys(rated, keys).groupBy(*keys).agg(F.sum("n_rows").alias("n_pairs"), *sums)
-
-
 def total_emissions(
     output: DataFrame, declarations: DataFrame, as_of: datetime, keys: Sequence[str], measures: Sequence[str]
 ) -> DataFrame:
-    """Sum some amounts per ``keys``, which are columns of ``output`` and optionally 'fuel'. Null keys give no row."""
-    rates = plant_rates(declarations, measures, by=[key for key in keys if key not in output.columns])
+    """Sum some amounts per ``keys``, which are columns of ``output`` and optionally 'fuel'. Null keys give no row.
+
+    The measure 'n_pairs' counts the pairs of reading and declaration row.
+    """
+    amounts = [name for name in measures if name in FORMULAS]
+    rates = plant_rates(declarations, amounts, by=[key for key in keys if key not in output.columns])
     dated = with_edition(output, "hour_utc", edition_calendar(declarations, as_of))
-    return sum_at_rates(dated.join(rates, PLANT_EDITION), keys, measures).drop("n_pairs")
+    sums = {"n_pairs": "sum(n_rows)", **{name: f"coalesce(sum(kwh * {name}), 0)" for name in amounts}}
+    rated = with_keys(join_skewed(dated, rates, PLANT_EDITION), keys)
+    return rated.groupBy(*keys).agg(*(F.expr(f"{sums[name]} as {name}") for name in measures))

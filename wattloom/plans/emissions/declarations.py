@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wattloom.functions.codes import strip_id_prefix
 from wattloom.operators.cleaning import cast_columns, conform_columns, recode
+from wattloom.operators.joins import join_skewed
 from wattloom.sources.dataset import Dataset
 from wattloom.sources.exports import publish_report
 from wattloom.sources.tables import DECLARATION_NUMBERS, read_table
@@ -80,9 +81,8 @@ def edition_calendar(declarations: DataFrame, as_of: datetime) -> DataFrame:
 def with_edition(rows: DataFrame, time: str, calendar: DataFrame) -> DataFrame:
     """Add the ``edition`` that applies at ``time``, or null."""
     # The calendar has one row per four-digit year at most, so it is always small enough to broadcast.
-    return rows.join(
-        F.broadcast(calendar.toDF("_year", "edition")), F.year(time) == F.col("_year"), "left"
-    ).drop("_year")
+    years = F.broadcast(calendar.withColumnRenamed("year", "_year"))
+    return rows.join(years, F.year(time) == F.col("_year"), "left").drop("_year")
 
 
 def estimate_co2_factors(raw: DataFrame) -> DataFrame:
@@ -91,11 +91,8 @@ def estimate_co2_factors(raw: DataFrame) -> DataFrame:
     typed = typed.withColumn("fuel_use", F.col("andelelprod") * F.col("gjialtpermwh"))
     slope = F.expr("try_divide(sum(fuel_use * co2kwh), sum(fuel_use * fuel_use))")
     fits = typed.where("co2kwh is not null").groupBy("rapgrp").agg(slope.alias("coefficient"))
-    return (
-        typed.where("co2kwh is null")
-        .join(fits, "rapgrp", "left")
-        .selectExpr("aar", "vrkgsrn", "rapgrp", "coefficient", "coefficient * fuel_use as estimated_co2kwh")
-    )
+    missing = join_skewed(typed.where("co2kwh is null"), fits, ["rapgrp"], "left")
+    return missing.selectExpr("aar", "vrkgsrn", "rapgrp", "coefficient", "coefficient * fuel_use as estimated_co2kwh")
 
 
 def read_declarations(spark: SparkSession, data_dir: str) -> DataFrame:

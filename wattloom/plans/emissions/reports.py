@@ -33,9 +33,8 @@ def declare_production(
     The renewable series are repeated on each fuel's row, so they must not be summed over fuels.
     """
     closed = filter_period(readings, "timestamp_utc", start, open_month(as_of))
-    ready = filter_period(
-        complete_months(closed, "timestamp_utc", "dataset", PRODUCTION_DATASETS), "month_start", start
-    )
+    complete = complete_months(closed, "timestamp_utc", "dataset", PRODUCTION_DATASETS)
+    ready = filter_period(complete, "month_start", start)
     by_fuel = total_emissions(series.plant_output(closed), declarations, as_of, FUEL_KEYS, list(FORMULAS))
     # One row per calendar month.
     declared = by_fuel.join(F.broadcast(ready), month_start(F.col("hour_utc")) == F.col("month_start"), "left_semi")

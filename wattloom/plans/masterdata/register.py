@@ -18,11 +18,13 @@ from wattloom.functions.times import (
     month_starts,
 )
 from wattloom.operators.hierarchy import resolve_roots, sum_descendants
+from wattloom.operators.joins import join_skewed
+from wattloom.operators.partitioning import key_hash
 from wattloom.operators.selection import last_per_key
 from wattloom.plans.production.series import plant_output
 from wattloom.sources.dataset import Dataset
 from wattloom.sources.tables import read_table
-from wattloom.workspace import job_folder
+from wattloom.workspace import job_folder, materialize
 
 # The asset categories that are turbines or groups of them, and the one that needs no metering series of its own.
 TURBINE_CATEGORIES = ("P", "H", "W", "M")
@@ -64,18 +66,20 @@ def turbine_master(assets: DataFrame, periods: DataFrame, actors: DataFrame) ->
     # Repeated periods and actors are removed before the joins would multiply them.
     periods = periods.selectExpr("pra_c106 as stmp_id", "ba_c14", "tso_c189 is not null as metered", *bounds("period"))
     actors = actors.selectExpr("stmp_id as ba_c14", "ba_kort_navn", "ba_fuldt_navn", *bounds("actor"))
-    responsibilities = periods.distinct().join(actors.distinct(), "ba_c14", "left")
+    responsibilities = join_skewed(periods.distinct(), actors.distinct(), ["ba_c14"], "left")
     parents = assets.selectExpr("id as pra_tilh_anlaeg", "pra_gsrn as parent_gsrn")
 
     valid_from, valid_to = intersect_validity(
         [F.col("valid_fra"), F.col("period_from"), F.col("actor_from")],
         [F.col("valid_til"), F.col("period_until"), F.col("actor_until")],
     )
+    turbines = assets.where(F.col("pra_kategori").isin(*TURBINE_CATEGORIES))
+    needs_no_series = F.col("pra_kategori") == UNMETERED_CATEGORY
+    # An outer join could not split an asset with very many periods, so assets without any are added separately.
+    with_periods = join_skewed(turbines, responsibilities, ["stmp_id"]).where(needs_no_series | F.col("metered"))
+    without = join_skewed(turbines.where(needs_no_series), periods.select("stmp_id").distinct(), ["stmp_id"], "anti")
     return (
-        assets.where(F.col("pra_kategori").isin(*TURBINE_CATEGORIES))
-        .join(parents, "pra_tilh_anlaeg", "left")
-        .join(responsibilities, "stmp_id", "left")
-        .where((F.col("pra_kategori") == UNMETERED_CATEGORY) | F.col("metered"))
+        join_skewed(with_periods.unionByName(without, allowMissingColumns=True), parents, ["pra_tilh_anlaeg"], "left")
         .select(*PUBLISHED_NAMES, valid_to.alias("valid_to"), valid_from.alias("valid_from"))
         .withColumns({name: format_time(F.col(name), PLAIN_SECONDS) for name in ("valid_to", "valid_from")})
         .withColumnsRenamed(PUBLISHED_NAMES)
@@ -86,10 +90,8 @@ def turbine_master(assets: DataFrame, periods: DataFrame, actors: DataFrame) ->
 def root_parents(assets: DataFrame) -> DataFrame:
     """Each asset version's top-level installation, the steps up to it and the state of its parent links."""
     roots = resolve_roots(assets.selectExpr("id", "pra_tilh_anlaeg as parent"))
-    named = roots.join(assets.selectExpr("id as root", "pra_gsrn as root_gsrn"), "root", "left")
-    return named.selectExpr(
-        "id", "root as root_id", "root_gsrn", "cast(depth as int) as depth", "status as link_status"
-    )
+    named = join_skewed(roots, assets.selectExpr("id as root", "pra_gsrn as root_gsrn"), ["root"], "left")
+    return named.selectExpr("id", "root as root_id", "root_gsrn", "int(depth) as depth", "status as link_status")
 
 
 def capacity_below(assets: DataFrame, as_of: datetime) -> DataFrame:
@@ -132,8 +134,11 @@ def capacity_factors(output: DataFrame, assets: DataFrame) -> DataFrame:
     months = days.groupBy("gsrn", month_start(F.col("day")).alias("month_start")).agg(
         F.sum(F.bit_count("hours")).alias("n_hours"), F.sum("kwh").alias("kwh")
     )
-    versions = months.join(assets, (F.col("gsrn") == F.col("pra_gsrn")) & _is_valid_at(F.col("month_start")), "left")
-    rated = versions.groupBy(*months.columns).agg(F.max_by("pra_inst_el_kw", "id").alias("capacity_kw"))
+    months = materialize(months)
+    registered = assets.withColumnRenamed("pra_gsrn", "gsrn")
+    versions = join_skewed(registered, months, ["gsrn"], condition=_is_valid_at(F.col("month_start")))
+    capacities = versions.groupBy("gsrn", "month_start").agg(F.max_by("pra_inst_el_kw", "id").alias("capacity_kw"))
+    rated = months.join(capacities, ["gsrn", "month_start"], "left")
     return rated.withColumn("capacity_factor", F.expr("if(capacity_kw > 0, kwh / (capacity_kw * n_hours), null)"))
 
 
@@ -145,7 +150,9 @@ def turbine_master_history(spark: SparkSession, data_dir: str, out_dir: str | No
     """Publish the turbine register's history, with parent and balance-responsible actor, by plant and newest first."""
     history = turbine_master(*(read_table(spark, data_dir, name) for name in ("assets", "asset_periods", "actors")))
     snapshot = Dataset(job_folder(spark, out_dir, "turbine_master"), history.schema)
-    snapshot.replace_all(history.orderBy(F.asc_nulls_last("gsrn"), F.desc_nulls_first("valid_from")))
+    # The last sort key lets the many rows without a plant id or a start be divided between tasks.
+    order = F.asc_nulls_last("gsrn"), F.desc_nulls_first("valid_from"), key_hash(history.columns)
+    snapshot.replace_all(history.orderBy(*order))
     return snapshot.read(spark)
 
 

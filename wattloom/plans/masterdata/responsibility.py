@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.functions.numbers import total
-from wattloom.functions.times import is_valid_at, moment, month_start
+from wattloom.functions.times import moment, month_start
+from wattloom.operators.joins import join_skewed
 from wattloom.operators.sequences import with_history
 from wattloom.plans.production.series import plant_output
 from wattloom.sources.tables import read_table
@@ -36,11 +37,11 @@ def period_conflicts(periods: DataFrame) -> DataFrame:
 
 
 def plant_periods(assets: DataFrame, periods: DataFrame) -> DataFrame:
-    """The periods of each ``plant`` id. Where several apply, the highest ``claim`` wins: latest start, lowest actor."""
+    """The periods of each ``gsrn``. Where several apply, the highest ``claim`` wins: latest start, lowest actor."""
     named = periods.where("ba_c14 is not null").selectExpr("pra_c106 as stmp_id", "ba_c14", "valid_fra", "valid_til")
-    plants = assets.selectExpr("pra_gsrn as plant", "stmp_id").distinct()
+    plants = assets.selectExpr("pra_gsrn as gsrn", "stmp_id").distinct()
     claim = "struct(valid_fra, ~ba_c14 as precedence, ba_c14 as actor_id) as claim"
-    return plants.join(named.distinct(), "stmp_id").selectExpr("plant", "valid_fra", "valid_til", claim)
+    return join_skewed(named.distinct(), plants, ["stmp_id"]).selectExpr("gsrn", "valid_fra", "valid_til", claim)
 
 
 def attribute_production(output: DataFrame, periods: DataFrame) -> DataFrame:
@@ -51,37 +52,44 @@ def attribute_production(output: DataFrame, periods: DataFrame) -> DataFrame:
     the periods that could win in them.
     """
     output = output.withColumn("month_start", month_start(F.col("hour_utc")))
-    sums = [F.count("*").alias("n_readings"), total("kwh").alias("kwh")]
-    start, end, claim = F.col("valid_fra"), F.col("valid_til"), F.col("claim")
-    first, last = F.col("first_time"), F.col("last_time")
-    touches = (F.col("gsrn") == F.col("plant")) & (start.isNull() | (start <= last)) & (end.isNull() | (first < end))
-    covers = is_valid_at(first, start, end) & is_valid_at(last, start, end)
-
-    months = output.groupBy(*PLANT_MONTH).agg(
-        *sums, F.min("hour_utc").alias("first_time"), F.max("hour_utc").alias("last_time")
-    )
-    months = materialize(
-        months.join(periods, touches, "left")
-        .groupBy(*months.columns)
-        .agg(F.max(claim).alias("strongest"), F.max(F.when(covers, claim)).alias("covering"))
-    )
+    months = _spans(output, PLANT_MONTH)
+    candidates = _touching(periods, months, ["gsrn"])
+    judged = materialize(_strongest_claims(months, candidates, PLANT_MONTH))
     is_settled = F.col("strongest").eqNullSafe(F.col("covering"))
-    contested = months.where(~is_settled)
 
-    contenders = contested.join(periods, touches).where(F.col("covering").isNull() | (claim >= F.col("covering")))
-    contenders = contenders.selectExpr("plant", "month_start as plant_month", "valid_fra", "valid_til", "claim")
-    times = output.join(
-        contested.select(*PLANT_MONTH), PLANT_MONTH, "left_semi"
-    ).groupBy(*PLANT_MONTH, "hour_utc").agg(*sums)
-    applies = F.expr("gsrn = plant and month_start = plant_month") & is_valid_at(F.col("hour_utc"), start, end)
-    decided = times.join(contenders, applies, "left").groupBy(*times.columns).agg(F.max(claim).alias("strongest"))
+    contested = judged.where(~is_settled)
+    contenders = _touching(periods, contested, ["gsrn"]).where("covering is null or claim >= covering")
+    plant_time = [*PLANT_MONTH, "hour_utc"]
+    times = _spans(join_skewed(output, contested.select(*PLANT_MONTH), PLANT_MONTH, "left_semi"), plant_time)
+    candidates = _touching(contenders.select("month_start", *periods.columns), times, PLANT_MONTH)
+    decided = _strongest_claims(times, candidates, plant_time).drop("hour_utc")
 
-    attributed = months.where(is_settled).unionByName(decided, allowMissingColumns=True)
+    attributed = judged.where(is_settled).unionByName(decided)
     return attributed.groupBy("month_start", F.col("strongest.actor_id").alias("actor_id")).agg(
         F.count_distinct("gsrn").alias("n_plants"), F.sum("n_readings").alias("n_readings"), F.sum("kwh").alias("kwh")
     )
 
 
+def _spans(output: DataFrame, keys: list[str]) -> DataFrame:
+    """Readings summed per ``keys``, with their first and last time."""
+    sums = F.count("*").alias("n_readings"), total("kwh").alias("kwh")
+    bounds = F.min("hour_utc").alias("first_time"), F.max("hour_utc").alias("last_time")
+    return materialize(output.groupBy(*keys).agg(*sums, *bounds))
+
+
+def _touching(periods: DataFrame, spans: DataFrame, keys: list[str]) -> DataFrame:
+    """Periods paired with the spans of readings that they overlap."""
+    overlaps = F.expr("(valid_fra > last_time or valid_til <= first_time) is not true")
+    return join_skewed(periods, spans, keys, condition=overlaps)
+
+
+def _strongest_claims(spans: DataFrame, candidates: DataFrame, keys: list[str]) -> DataFrame:
+    """Add to each span the ``strongest`` claim on any of it, and the strongest ``covering`` all of it."""
+    covers = F.expr("(valid_fra > first_time or valid_til <= last_time) is not true")
+    claims = F.max("claim").alias("strongest"), F.max(F.when(covers, F.col("claim"))).alias("covering")
+    return spans.join(candidates.groupBy(*keys).agg(*claims), keys, "left")
+
+
 def asset_period_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find overlaps and gaps in each asset's periods of balance responsibility."""
     return period_conflicts(read_table(spark, data_dir, "asset_periods"))

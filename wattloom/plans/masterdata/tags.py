@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattloom.operators.cleaning import conform_columns
+from wattloom.operators.joins import join_skewed
 from wattloom.sources.tables import read_table
+from wattloom.workspace import materialize
 
 # The control system's column names and their readable ones.
 TAG_COLUMNS = {
@@ -52,8 +54,7 @@ def tag_changes(deliveries: DataFrame) -> DataFrame:
         .where("compared_at is not null")
     )
     sides = (
-        deliveries.where("tag is not null")
-        .join(comparisons, "delivered_at")
+        join_skewed(deliveries.where("tag is not null"), materialize(comparisons), ["delivered_at"])
         .groupBy("compared_at", *deliveries.drop("delivered_at").columns)
         .agg(F.bool_or("is_new").alias("in_new"), F.bool_or(~F.col("is_new")).alias("in_old"))
     )

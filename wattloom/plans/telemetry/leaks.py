@@ -13,6 +13,7 @@ from wattloom.defaults import AS_OF
 from wattloom.functions.times import DAY, HOUR, MINUTE, date_array, moment, steps_between
 from wattloom.operators.aggregates import resample, with_keys
 from wattloom.operators.cleaning import filter_period, filter_values
+from wattloom.operators.joins import join_skewed
 from wattloom.operators.regression import fit_plane
 from wattloom.plans.masterdata.tags import read_current_tags
 from wattloom.plans.telemetry.series import complete_rows, corrected_samples
@@ -96,7 +97,7 @@ def cable_leak_detection(
     cables = filter_values(read_current_tags(spark, data_dir), {"component_type": CABLE})
     sensors = materialize(component_sensors(cables))
     known = filter_period(read_table(spark, data_dir, "telemetry"), "inserted_at", end=as_of)
-    known = filter_period(known, "ts", end=as_of.date()).join(sensors, "tag", "left_semi")
+    known = join_skewed(filter_period(known, "ts", end=as_of.date()), sensors, ["tag"], "left_semi")
 
     day = F.col("ts").cast("date")
     news = known.where((F.col("inserted_at") >= moment(last_run)) | (F.col("ts") >= moment(last_run.date())))

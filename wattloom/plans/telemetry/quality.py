@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from wattloom.functions.times import DAY, HOUR, seconds_between, step_number
 from wattloom.operators.cleaning import filter_period
-from wattloom.operators.partitioning import sort_prefix
+from wattloom.operators.joins import join_skewed
+from wattloom.operators.partitioning import key_hash
 from wattloom.operators.quantiles import median_and_deviation
 from wattloom.operators.selection import find_duplicates
 from wattloom.plans.telemetry.series import ARRIVAL_ORDER, SAMPLE_KEYS, complete_rows, corrected_samples, read_samples
@@ -26,7 +27,7 @@ def find_gaps(rows: DataFrame, longer_than: timedelta) -> DataFrame:
     """
     slots = rows.groupBy("tag", step_number(F.col("ts"), longer_than))
     slots = slots.agg(F.min("ts").alias("gap_end"), F.max("ts").alias("last_ts"))
-    along_tag = Window.partitionBy(sort_prefix(["tag"]), "tag").orderBy("last_ts")
+    along_tag = Window.partitionBy(key_hash(["tag"]), "tag").orderBy("last_ts")
     start, end = F.col("gap_start"), F.col("gap_end")
     return (
         slots.withColumn("gap_start", F.lag("last_ts").over(along_tag))
@@ -47,13 +48,13 @@ def find_flatlines(samples: DataFrame, min_samples: int, min_duration: timedelta
     is_flatline = (F.col("n_samples") >= min_samples) & (lasts >= F.lit(min_duration))
     pieces = _runs_within_hours(samples).where(F.col("opens_hour") | F.col("closes_hour") | is_flatline)
 
-    along_tag = Window.partitionBy("prefix", "tag").orderBy("run_start")
+    along_tag = Window.partitionBy("hash", "tag").orderBy("run_start")
     so_far = along_tag.rowsBetween(Window.unboundedPreceding, 0)
     return (
-        pieces.withColumn("prefix", sort_prefix(["tag"]))
+        pieces.withColumn("hash", key_hash(["tag"]))
         .withColumn("continues", F.col("opens_hour") & F.col("reading").eqNullSafe(F.lag("reading").over(along_tag)))
         .withColumn("run", F.count_if(~F.col("continues")).over(so_far))
-        .groupBy("prefix", "tag", "run")
+        .groupBy("hash", "tag", "run")
         .agg(
             F.min("run_start").alias("run_start"),
             F.max("run_end").alias("run_end"),
@@ -61,17 +62,17 @@ def find_flatlines(samples: DataFrame, min_samples: int, min_duration: timedelta
             F.min("reading").alias("reading"),
         )
         .where(is_flatline)
-        .drop("prefix", "run")
+        .drop("hash", "run")
     )
 
 
 def _runs_within_hours(samples: DataFrame) -> DataFrame:
     """Each hour's runs, except single samples in the middle of the hour, which is what most samples are."""
-    in_hour = Window.partitionBy("prefix", "tag", "hour").orderBy("ts")
+    in_hour = Window.partitionBy("hash", "tag", "hour").orderBy("ts")
     reading, starts, ends = F.col("reading"), F.col("starts"), F.col("ends")
     marked = (
         samples.withColumn("hour", step_number(F.col("ts"), HOUR))
-        .withColumn("prefix", sort_prefix(["tag", "hour"]))
+        .withColumn("hash", key_hash(["tag", "hour"]))
         .withColumns(
             {
                 "place": F.row_number().over(in_hour),
@@ -110,7 +111,8 @@ def learn_baselines(telemetry: DataFrame, min_samples: int) -> DataFrame:
 
 def score_samples(samples: DataFrame, baselines: DataFrame) -> DataFrame:
     """Add ``score``, the number of spreads between a sample and its tag's baseline."""
-    return samples.join(baselines, "tag").withColumn("score", F.expr("try_divide(abs(reading - baseline), spread)"))
+    score = F.expr("try_divide(abs(reading - baseline), spread)")
+    return join_skewed(samples, baselines, ["tag"]).withColumn("score", score)
 
 
 def telemetry_duplicate_audit(
@@ -122,7 +124,7 @@ def telemetry_duplicate_audit(
         rows = filter_period(rows, "ts", day, day + DAY)
     repeats = find_duplicates(rows, SAMPLE_KEYS, ARRIVAL_ORDER).withColumn("audit_day", F.col("ts").cast("date"))
     listing = Dataset(job_folder(spark, out_dir, "telemetry_duplicates"), repeats.schema, file_format="json")
-    listing.replace_all(repeats.orderBy(*SAMPLE_KEYS, *ARRIVAL_ORDER))
+    listing.replace_all(repeats.orderBy(*SAMPLE_KEYS, *ARRIVAL_ORDER, "copy_no"))
     return listing.read(spark).select("audit_day", "ts", "tag", "id", "reading")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wattloom.functions.numbers import total
 from wattloom.functions.times import HOUR, MICROSECOND, QUARTER_HOUR, step_number, step_start, steps_between
 from wattloom.operators.aggregates import resample, sum_by, with_keys
-from wattloom.operators.partitioning import sort_prefix
+from wattloom.operators.partitioning import key_hash
 from wattloom.plans.masterdata.tags import read_current_tags
 from wattloom.sources.tables import read_table
 
@@ -52,11 +52,11 @@ def time_weighted_hours(samples: DataFrame) -> DataFrame:
     placed = samples.select("tag", "reading", step_number(F.col("ts"), MICROSECOND).alias("at")).selectExpr(
         "tag", "reading", f"at div {hour_length} as hour", f"at % {hour_length} as since"
     )
-    in_hour = Window.partitionBy("prefix", "tag", "hour").orderBy("since")
+    in_hour = Window.partitionBy("hash", "tag", "hour").orderBy("since")
     hours = (
-        placed.withColumn("prefix", sort_prefix(["tag", "hour"]))
+        placed.withColumn("hash", key_hash(["tag", "hour"]))
         .withColumn("held", F.lead("since", default=hour_length).over(in_hour) - F.col("since"))
-        .groupBy("prefix", "tag", "hour")
+        .groupBy("hash", "tag", "hour")
         .agg(
             F.sum("held").alias("own_time"),
             F.sum(F.col("reading") * F.col("held")).alias("own_area"),

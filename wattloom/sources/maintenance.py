@@ -12,7 +12,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattloom.operators.joins import join_matching_nulls
+from wattloom.operators.joins import join_skewed
 from wattloom.operators.selection import last_per_key
 from wattloom.sources.dataset import Dataset, Partition, Resolution
 from wattloom.sources.filesystem import StateFile
@@ -75,7 +75,7 @@ def replace_groups(dataset: Dataset, incoming: DataFrame, groups: DataFrame) ->
     """Drop the stored rows that match a row of ``groups`` and add ``incoming``, which must lie within those groups."""
 
     def revise(stored: DataFrame) -> DataFrame:
-        return join_matching_nulls(stored, groups, groups.columns, "left_anti").unionByName(incoming)
+        return join_skewed(stored, groups, groups.columns, "left_anti", match_nulls=True).unionByName(incoming)
 
     rewrite(dataset, groups, revise, may_empty=True)
 

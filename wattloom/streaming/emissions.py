@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.defaults import AS_OF, FILES_PER_BATCH
-from wattloom.plans.emissions.amounts import PLANT_EDITION, plant_rates, sum_at_rates
-from wattloom.plans.emissions.declarations import edition_calendar, read_declarations, with_edition
+from wattloom.plans.emissions.amounts import total_emissions
+from wattloom.plans.emissions.declarations import read_declarations
 from wattloom.plans.production.series import plant_output
 from wattloom.sources.dataset import Dataset, Resolution
 from wattloom.sources.maintenance import rewrite
@@ -16,7 +16,14 @@ from wattloom.streaming.runner import drain
 from wattloom.workspace import cached, job_folder
 
 AREA_DAY = ["price_area", "reading_day"]
-MEASURES = ["ellev", "co2_125"]
+MEASURES = ["n_pairs", "ellev", "co2_125"]
+
+
+def _add_once(stored: DataFrame, days: DataFrame, batch_id: int) -> DataFrame:
+    """Add a batch's sums to those stored days that do not hold them yet."""
+    missing = days.join(stored.where(F.col("last_batch") >= batch_id), AREA_DAY, "left_anti")
+    sums = (F.sum(name).alias(name) for name in MEASURES)
+    return stored.unionByName(missing).groupBy(*AREA_DAY).agg(*sums, F.max("last_batch").alias("last_batch"))
 
 
 def stream_area_emissions(
@@ -34,27 +41,18 @@ def stream_area_emissions(
     """
     folder = job_folder(spark, out_dir, "area_emissions")
     declarations = read_declarations(spark, data_dir)
-    calendar, rates = edition_calendar(declarations, as_of), plant_rates(declarations, MEASURES)
 
-    def sum_days(readings: DataFrame, batch_id: int) -> DataFrame:
-        rated = with_edition(readings, "hour_utc", calendar).join(rates, PLANT_EDITION)
-        days = sum_at_rates(rated.withColumn("reading_day", F.col("hour_utc").cast("date")), AREA_DAY, MEASURES)
+    def sum_days(output: DataFrame, batch_id: int) -> DataFrame:
+        dated = output.withColumn("reading_day", F.col("hour_utc").cast("date"))
+        days = total_emissions(dated, declarations, as_of, AREA_DAY, MEASURES)
         return days.withColumn("last_batch", F.lit(batch_id).cast("long"))
 
-    output = plant_output(stream_table(spark, data_dir, "meter_readings", files_per_batch))
-    table = Dataset(f"{folder}/records", sum_days(output, 0).schema, "reading_day", Resolution.YEAR)
+    readings = plant_output(stream_table(spark, data_dir, "meter_readings", files_per_batch))
+    table = Dataset(f"{folder}/records", sum_days(readings, 0).schema, "reading_day", Resolution.YEAR)
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(sum_days(batch, batch_id)) as days:
+            rewrite(table, days, lambda stored: _add_once(stored, days, batch_id))
 
-            def add_to(stored: DataFrame) -> DataFrame:
-                missing = days.join(stored.where(F.col("last_batch") >= batch_id), AREA_DAY, "left_anti")
-                sums = (F.sum(name).alias(name) for name in ["n_pairs", *MEASURES])
-                return stored.unionByName(missing).groupBy(*AREA_DAY).agg(
-                    *sums, F.max("last_batch").alias("last_batch")
-                )
-
-            rewrite(table, days, add_to)
-
-    drain(output, folder, add_batch)
+    drain(readings, folder, add_batch)
     return table.read(spark).drop("last_batch")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wattloom.defaults import AS_OF, FILES_PER_BATCH
 from wattloom.functions.times import HOUR, floor_time, moment
+from wattloom.operators.joins import join_skewed
 from wattloom.operators.selection import last_per_key
 from wattloom.plans.telemetry.series import ARRIVAL_ORDER, complete_rows, corrected_samples, hourly_statistics
 from wattloom.sources.dataset import Dataset, Resolution
@@ -33,7 +34,7 @@ def stream_telemetry_hours(
     def update(batch: DataFrame, _: int) -> None:
         hour = floor_time(F.col("ts"), HOUR).alias("hour_utc")
         with cached(batch.select("tag", hour).distinct()) as touched:
-            earlier = log.read_around(batch).select("*", hour).join(touched, touched.columns, "left_semi")
+            earlier = join_skewed(log.read_around(batch).select("*", hour), touched, touched.columns, "left_semi")
             samples = corrected_samples(batch.unionByName(earlier.drop("hour_utc")))
             replace_groups(hours, hourly_statistics(samples), touched)
         # A landed file spans few days, so the log is written without a shuffle.
