@@ -1,3 +1,4 @@
+import json
 from pathlib import Path
 
 import pytest
@@ -96,9 +97,7 @@ def odd_rows(spark, tmp_path_factory) -> str:
     return folder
 
 
-@pytest.mark.parametrize(
-    "name", [name for name in jobs.__all__ if ".plans.emissions." in getattr(jobs, name).__module__]
-)
+@pytest.mark.parametrize("name", [name for name in jobs.__all__ if hasattr(sql, name.upper())])
 def test_odd_ids_fuels_and_numbers(spark, odd_rows, name):
     assert assert_matches_sql(getattr(jobs, name)(spark, odd_rows), odd_rows, getattr(sql, name.upper())) > 0
 
@@ -109,3 +108,21 @@ def test_cleaned_declarations_are_stored_by_edition(spark, odd_rows, out_dir):
     assert partition_folders(table) == ["edition=2019", "edition=2021", "edition=unknown"]
     assert_same_rows(spark.read.parquet(table).drop("edition"), cleaned)
     assert rows_of(cleaned.where("gsrn = '2'").select("fuel")) == [("Kul ",), ("Wood",), ("Wood",)]
+
+
+def test_consumed_power_mixes_the_intensities_of_its_known_origins(spark, data_dir):
+    wind = {"dataset": "wind", "price_area": "DK2", "gsrn": None, "qnt": 1000.0}
+    deliver(data_dir, "meter_readings", [{}, wind, {**wind, "qnt": None}, {**wind, "price_area": None}], **READING)
+    deliver(data_dir, "plant_declarations", [COAL], **DECLARATION)
+    inflow = {
+        "UTC_HOUR_TEXT_FULL": "2021.02.01 00:00:00",
+        "FOREIGN_IMPORT_EKSPORT": "Import",
+        "FOREIGN_PRICE_AREA": "DK2",
+        "FOREIGN_PLACEMENT": "DK",
+    }
+    sources = {"DK1": "500", "SE": "-500", None: "9"}
+    flows = [{**inflow, "FOREIGN_CONNECTED_AREA": area, "NETTO_VALUE": kwh} for area, kwh in sources.items()]
+    response = {"file_id": 1, "source_id": 1, "feed": "flow", "file_text": json.dumps({"d": {"results": flows}})}
+    deliver(data_dir, "source_files", [response], arrived_at="2021-02-02")
+    consumed = jobs.consumption_co2_intensity(spark, data_dir).drop("hour_utc")
+    assert_same_rows(consumed, [("DK1", 1.0, 1.0, 300.0), ("DK2", 0.5, 0.75, 100.0)])

@@ -146,3 +146,11 @@ def test_reconciliation_counts_each_time_of_a_fed_day_once(spark, data_dir):
     readings = [{"timestamp_utc": f"2021-11-{time}", "qnt": qnt} for time, qnt in kept.items()]
     deliver(data_dir, "meter_readings", [*readings, {**readings[0], "gsrn": "008"}], dataset="plant", gsrn="007")
     assert_same_rows(jobs.plant_feed_reconciliation(spark, data_dir), [("007", on("2021-11-01"), 1, 1, 1, 1)])
+
+
+def test_the_audit_tells_missing_days_from_stale_ones(spark, data_dir):
+    fresh = [response(1, file_text="{"), response(2, result("1"), result("n/a"))]
+    stale = [response(3, result("1"), day=2), response(4, day=2)]
+    deliver(data_dir, "source_files", [*fresh, *stale, response(5, day=3, file_text=None), response(6, feed="sf6")])
+    audit = jobs.feed_delivery_audit(spark, data_dir).drop("feed", "source_id", "data_day")
+    assert_same_rows(audit, [(2, 1, 0, 2, 2, "ok"), (2, 0, 1, 3, 1, "stale"), (1, 1, 0, None, None, "missing")])

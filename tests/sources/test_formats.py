@@ -2,6 +2,7 @@
 
 import csv
 import io
+import os
 from uuid import uuid4
 
 import pytest
@@ -10,13 +11,14 @@ from hypothesis import strategies as st
 
 from tests.support import assert_same_rows, at, csv_records, evaluate, frame, on, plan_of
 from tests.workbooks import packed, workbook
+from wattloom import jobs
 from wattloom.plans.ingestion.extracts import snapshot_database
 from wattloom.sources.cursors import IdExtract, extract_by_id
 from wattloom.sources.database import Database
 from wattloom.sources.delimited import csv_grid, csv_header
 from wattloom.sources.exports import publish_report, read_export, write_csv
 from wattloom.sources.grids import column_positions
-from wattloom.sources.uploads import read_json_records
+from wattloom.sources.landing import read_json_records, read_landing_folder
 from wattloom.sources.workbooks import read_first_sheet, workbook_grid
 
 awkward_text = st.text(' ;",\\\r\n#æØa0\x85', max_size=6)
@@ -111,6 +113,27 @@ def test_json_records_are_read_from_arrays_and_from_lines(spark, tmp_path):
         )
 
 
+def test_a_landing_folder_becomes_the_table_that_jobs_read(spark, tmp_path, data_dir):
+    response = '{"d": {"results": [{"UTC_HOUR_TEXT_FULL": "2021.11.01 00:00:00", "PRICE_AREA_CODE": "Øst"}]}}'
+    files = {"consumption/7/2021-11-01/1.json": response.encode(), "scada_csv/8/2.csv": "1;Mølle".encode("latin-1")}
+    for name, content in files.items():
+        path = tmp_path / "landing" / name
+        path.parent.mkdir(parents=True)
+        path.write_bytes(content)
+        os.utime(path, (1_615_689_000, 1_615_689_000))
+    rows = read_landing_folder(spark, str(tmp_path / "landing"))
+    arrived = at("2021-03-14 02:30")
+    expected = [(1, "consumption", 7, on("2021-11-01"), arrived), (2, "scada_csv", 8, None, arrived)]
+    assert_same_rows(rows.drop("file_text", "file_bytes"), expected)
+
+    rows.write.parquet(f"{data_dir}/source_files.parquet")
+    assert jobs.ingest_regulated_consumption(spark, data_dir).first().price_area_code == "Øst"
+    assert jobs.ingest_scada_units_csv(spark, data_dir).first().unit_type == "Mølle"
+    (tmp_path / "landing" / "notes.txt").write_text("stray")
+    with pytest.raises(Exception, match="not a landing path"):
+        read_landing_folder(spark, str(tmp_path / "landing")).collect()
+
+
 ASSETS = [(2**40 + number, "Mølle ≥ " + "x" * number**3, on("2020-02-29"), number / 7) for number in range(40)]
 ASSETS += [(-5, None, None, None), (None, "", None, 0.0)]
 

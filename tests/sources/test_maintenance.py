@@ -47,6 +47,14 @@ def test_a_snapshot_can_be_merged_into(spark, rows, out_dir):
     assert_same_rows(snapshot.read(spark), [(JULY, 1, "a"), (JULY, 1, "b")])
 
 
+def test_compacting_keeps_every_row_in_fewer_files(spark, table, rows):
+    for _ in range(3):
+        table.append(rows((JULY, 1, "a"), (AUGUST, 2, "a")))
+    maintenance.compact(spark, table, JULY, AUGUST)
+    assert_same_rows(table.read(spark), [(JULY, 1, "a"), (AUGUST, 2, "a")] * 3)
+    assert sorted(name.split("/")[1] for name in data_files(table.path)) == ["month=07", *["month=08"] * 3]
+
+
 def test_append_new_goes_by_key(spark, table, rows):
     maintenance.append_new(table, rows((JULY, 1, "first")), ["id"])
     maintenance.append_new(table, rows((JULY, 1, "again"), (JULY, 2, "first")), ["id"])

@@ -2,11 +2,12 @@
 
 import importlib
 import os
+import re
 from pathlib import Path
 
 import pytest
 
-from tests.support import assert_matches_sql, deliver
+from tests.support import assert_matches_sql, deliver, plan_of
 from wattloom import jobs
 from wattloom.sources.tables import SCHEMAS
 
@@ -22,7 +23,9 @@ JOBS_WITH_SQL = [name for name in jobs.__all__ if sql_of(name)]
 
 @pytest.mark.parametrize("name", JOBS_WITH_SQL)
 def test_result_equals_sql(spark, sample_dir, name):
-    assert assert_matches_sql(getattr(jobs, name)(spark, sample_dir), sample_dir, sql_of(name)) > 0
+    result = getattr(jobs, name)(spark, sample_dir)
+    assert assert_matches_sql(result, sample_dir, sql_of(name)) > 0
+    assert not re.search("CartesianProduct|NestedLoopJoin|Python", plan_of(result))
 
 
 @pytest.mark.parametrize("name", JOBS_WITH_SQL)

@@ -10,7 +10,10 @@ def session_on(master: str, configured: str | None):
     """Just enough of a session to ask it for its scratch folder."""
     chosen = []
     context = SimpleNamespace(
-        master=master, getCheckpointDir=lambda: next(iter(chosen), None), setCheckpointDir=chosen.append
+        master=master,
+        applicationId="app-1",
+        getCheckpointDir=lambda: next(iter(chosen), None),
+        setCheckpointDir=chosen.append,
     )
     return SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": configured})
 

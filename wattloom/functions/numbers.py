@@ -43,3 +43,9 @@ def round_half_even(value: Column, scale: int = 2) -> Column:
 def total(value: Column | str) -> Column:
     """Aggregate: the sum of the non-null values, and 0 where there are none."""
     return F.coalesce(F.sum(value), F.lit(0))
+
+
+def repeatable_sum(column: str) -> Column:
+    """Aggregate: a sum, to ten decimal places, that is the same in any row order. Huge values are added as doubles."""
+    exact = F.col(column).try_cast("decimal(28,10)")
+    return F.when(F.count(exact) == F.count(column), F.sum(exact).cast("double")).otherwise(F.sum(column))

@@ -48,7 +48,7 @@ def parse_time(text: Column, pattern: str) -> Column:
     elif pattern in (DOTTED_SECONDS, DOTTED_MINUTES):
         time = F.replace(text, F.lit("."), F.lit("-")).try_cast("timestamp_ntz")
     else:
-        time = _clock_of(F.try_to_timestamp(F.concat(text, F.lit("|Z")), F.lit(f"{pattern}|X")))
+        time = utc_clock(F.try_to_timestamp(F.concat(text, F.lit("|Z")), F.lit(f"{pattern}|X")))
     return F.when(text.rlike(_shape_of(pattern)), time)
 
 
@@ -103,7 +103,7 @@ def month_start(time: Column) -> Column:
 
 def utc_to_local(time: Column, zone: str = LOCAL_ZONE) -> Column:
     """The wall-clock time in ``zone`` at a UTC time."""
-    return _clock_of(F.from_utc_timestamp(_instant_of(time), zone))
+    return utc_clock(F.from_utc_timestamp(_instant_of(time), zone))
 
 
 def local_to_utc(time: Column, zone: str = LOCAL_ZONE) -> Column:
@@ -111,7 +111,7 @@ def local_to_utc(time: Column, zone: str = LOCAL_ZONE) -> Column:
     wall = _instant_of(time)
     earliest = F.to_utc_timestamp(wall, zone)
     an_hour_on = earliest + F.lit(HOUR)
-    return _clock_of(F.when(F.from_utc_timestamp(an_hour_on, zone) == wall, an_hour_on).otherwise(earliest))
+    return utc_clock(F.when(F.from_utc_timestamp(an_hour_on, zone) == wall, an_hour_on).otherwise(earliest))
 
 
 def wall_clock_kind(time: Column, zone: str = LOCAL_ZONE) -> Column:
@@ -130,7 +130,8 @@ def _instant_of(time: Column) -> Column:
     return F.timestamp_micros(steps_between(moment(_EPOCH), time, MICROSECOND))
 
 
-def _clock_of(instant: Column) -> Column:
+def utc_clock(instant: Column) -> Column:
+    """What a UTC clock shows at an instant: a zoned timestamp as ``timestamp_ntz``."""
     return moment(_EPOCH) + F.lit(MICROSECOND) * F.unix_micros(instant)
 
 

@@ -4,6 +4,7 @@ from wattloom.plans.emissions.audits import declaration_month_readiness, edition
 from wattloom.plans.emissions.declarations import clean_plant_declarations, co2_factor_imputation
 from wattloom.plans.emissions.reports import (
     co2_intensity_by_area,
+    consumption_co2_intensity,
     emissions_by_area,
     emissions_by_fuel,
     grid_declaration,
@@ -11,6 +12,7 @@ from wattloom.plans.emissions.reports import (
     production_declaration,
     top_emitting_plants,
 )
+from wattloom.plans.gas.invoices import gas_invoice_coverage
 from wattloom.plans.gas.records import replay_arrival_hour
 from wattloom.plans.gas.revisions import (
     gas_nomination_imbalance,
@@ -24,6 +26,7 @@ from wattloom.plans.ingestion.extracts import (
     extract_telemetry_by_time,
 )
 from wattloom.plans.ingestion.feeds import (
+    feed_delivery_audit,
     ingest_cross_border_flows,
     ingest_plant_feed,
     ingest_regulated_consumption,
@@ -41,6 +44,7 @@ from wattloom.plans.ingestion.uploads import export_uploads_csv, land_binary_fil
 from wattloom.plans.market.auctions import auction_coverage_gaps, maintenance_rent_loss, refile_auctions
 from wattloom.plans.market.congestion import congestion_rent_hourly, congestion_rent_monthly_statement
 from wattloom.plans.market.flows import area_energy_balance, flow_origin_tracing, signed_border_flows
+from wattloom.plans.market.prices import spot_price_daily_summary
 from wattloom.plans.masterdata.register import (
     asset_capacity_rollup,
     asset_root_parents,
@@ -68,7 +72,7 @@ from wattloom.plans.production.published import (
     settlement_day_report,
 )
 from wattloom.plans.storage.serving import delete_published_months, export_control_totals, read_stored_range
-from wattloom.plans.telemetry.leaks import cable_leak_detection, pressure_leak_trend
+from wattloom.plans.telemetry.leaks import cable_leak_detection, pressure_leak_trend, sf6_density_trend
 from wattloom.plans.telemetry.monitors import (
     approx_arrival_delays,
     approx_chatty_tags,
@@ -109,6 +113,7 @@ __all__ = [
     "co2_intensity_by_area",
     "congestion_rent_hourly",
     "congestion_rent_monthly_statement",
+    "consumption_co2_intensity",
     "declaration_month_readiness",
     "delete_published_months",
     "edition_restatement",
@@ -119,7 +124,9 @@ __all__ = [
     "extract_gas_by_revision",
     "extract_telemetry_by_id",
     "extract_telemetry_by_time",
+    "feed_delivery_audit",
     "flow_origin_tracing",
+    "gas_invoice_coverage",
     "gas_nomination_imbalance",
     "gas_revision_deltas",
     "gas_revision_times_utc",
@@ -159,8 +166,10 @@ __all__ = [
     "replay_arrival_hour",
     "resample_quarter_hours",
     "settlement_day_report",
+    "sf6_density_trend",
     "signed_border_flows",
     "solar_by_area",
+    "spot_price_daily_summary",
     "station_hourly_rollup",
     "stream_area_emissions",
     "stream_latest_tag_values",

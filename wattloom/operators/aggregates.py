@@ -10,7 +10,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.functions.numbers import round_half_even, total
+from wattloom.functions.numbers import repeatable_sum, round_half_even, total
 from wattloom.functions.times import month_start, step_number, step_start
 
 
@@ -53,9 +53,9 @@ def monthly_mean(rows: DataFrame, time: str, value: str) -> DataFrame:
 
     The quotes are added as decimals, so that the rounding never depends on the order of the rows.
     """
-    mean = F.sum(F.col(value).cast("decimal(28,10)")) / F.count(value)
+    mean = repeatable_sum(value) / F.count(value)
     months = with_keys(rows, [time, value]).groupBy(month_start(F.col(time)).alias("month_start"))
-    return months.agg(round_half_even(mean.cast("double")).alias(value))
+    return months.agg(round_half_even(mean).alias(value))
 
 
 def year_end_value(rows: DataFrame, time: str, value: str) -> DataFrame:

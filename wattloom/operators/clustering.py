@@ -60,7 +60,7 @@ def _seed(points: DataFrame, key: str, vector: str, centres: Centres, k: int) ->
 
 
 def _regroup(points: DataFrame, vector: str, centres: Centres, earlier: Centres) -> tuple[Centres, float]:
-    """The means of the non-empty groups around ``centres``, and the share of rows that ``earlier`` grouped otherwise."""
+    """The means of the non-empty groups around ``centres``, and the share of rows that moved since ``earlier``."""
     grouped = points.select(vector, _nearest(vector, centres).alias("now"), _nearest(vector, earlier).alias("before"))
     mean = F.expr("array({})".format(", ".join(f"avg(`{vector}`[{place}])" for place in range(len(centres[0])))))
     groups = grouped.groupBy("now").agg(
@@ -80,7 +80,5 @@ def _squared_distances(vector: str, centres: Centres) -> Column:
 
 
 def _nearest(vector: str, centres: Centres) -> Column:
-    ranked = F.transform(
-        _squared_distances(vector, centres), lambda distance, index: F.struct(distance, index.alias("i"))
-    )
-    return F.array_min(ranked)["i"]
+    distances = _squared_distances(vector, centres)
+    return F.array_min(F.transform(distances, lambda distance, index: F.struct(distance, index.alias("id"))))["id"]

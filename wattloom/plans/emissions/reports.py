@@ -15,6 +15,7 @@ from wattloom.operators.partitioning import spread
 from wattloom.operators.selection import top_per_group
 from wattloom.plans.emissions.amounts import FORMULAS, fuel_split, reading_emissions, total_emissions
 from wattloom.plans.emissions.declarations import read_declarations
+from wattloom.plans.market.flows import flow_origin_tracing
 from wattloom.plans.production import series
 from wattloom.sources.dataset import Dataset, Resolution
 from wattloom.sources.exports import as_csv_text, publish_report, publish_summary
@@ -61,6 +62,25 @@ def co2_intensity(readings: DataFrame, declarations: DataFrame, as_of: datetime)
     )
 
 
+def consumed_intensity(origins: DataFrame, intensities: DataFrame) -> DataFrame:
+    """Weigh each area's ``co2_intensity`` by its share, from ``trace_origins``, in the power that an area uses.
+
+    Nothing is declared for power from abroad. ``traced_share`` is the part whose intensity is known, and
+    ``g_per_kwh`` is the intensity of that part.
+    """
+    known = intensities.selectExpr("price_area as origin_area", "hour_utc", "g_per_kwh")
+    traced = F.when(F.col("g_per_kwh").isNotNull(), F.col("origin_share"))
+    return (
+        attach_series(origins, [known], ["origin_area", "hour_utc"])
+        .groupBy(*AREA_KEYS)
+        .agg(
+            total(F.expr("if(origin_area = price_area, origin_share, null)")).alias("own_share"),
+            total(traced).alias("traced_share"),
+            F.try_divide(F.sum(traced * F.col("g_per_kwh")), F.sum(traced)).alias("g_per_kwh"),
+        )
+    )
+
+
 def rank_emitters(output: DataFrame, declarations: DataFrame, as_of: datetime, n: int) -> DataFrame:
     """The ``n`` plants with the most CO2 per price area and year. Amounts within a gram tie, and go by plant id."""
     group = ["price_area", "reading_year"]
@@ -138,6 +158,11 @@ def co2_intensity_by_area(spark: SparkSession, data_dir: str, *, as_of: datetime
     return co2_intensity(read_table(spark, data_dir, "meter_readings"), read_declarations(spark, data_dir), as_of)
 
 
+def consumption_co2_intensity(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
+    """Give the hourly CO2 intensity of the power used in each price area, following imports back to their origin."""
+    return consumed_intensity(flow_origin_tracing(spark, data_dir), co2_intensity_by_area(spark, data_dir, as_of=as_of))
+
+
 def top_emitting_plants(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, n: int = 10) -> DataFrame:
     """Rank the plants with the most CO2 in each price area and year."""
     return rank_emitters(_read_output(spark, data_dir), read_declarations(spark, data_dir), as_of, n)

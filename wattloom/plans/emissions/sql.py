@@ -1,6 +1,6 @@
 """The results of the emission jobs, in DuckDB SQL."""
 
-from wattloom.plans.production.sql import HYDRO_BY_AREA, SOLAR_BY_AREA
+from wattloom.plans.production import sql as production
 from wattloom.plans.sql import PLANT_ROWS, months, number
 
 _SUBSTANCES = "co2 so2 nox nmvoc ch4 co n2o particles flyash slag desulp waste".split()
@@ -59,8 +59,8 @@ FROM ({PLANT_EMISSIONS}) WHERE price_area IS NOT NULL GROUP BY ALL
 PRODUCTION_DECLARATION = f"""
 SELECT e.*, solar, hydro
 FROM ({EMISSIONS_BY_FUEL}) e
-LEFT JOIN ({SOLAR_BY_AREA}) USING (price_area, hour_utc)
-LEFT JOIN ({HYDRO_BY_AREA}) USING (price_area, hour_utc)
+LEFT JOIN ({production.SOLAR_BY_AREA}) USING (price_area, hour_utc)
+LEFT JOIN ({production.HYDRO_BY_AREA}) USING (price_area, hour_utc)
 WHERE hour_utc < '2021-11-01' AND date_trunc('month', hour_utc) IN (
     SELECT date_trunc('month', timestamp_utc) FROM meter_readings WHERE dataset IN ('plant', 'hydro', 'solar', 'wind')
     GROUP BY 1 HAVING count(DISTINCT dataset) = 4)
@@ -100,7 +100,8 @@ FROM produced LEFT JOIN emitted USING (price_area, hour_utc)
 
 TOP_EMITTING_PLANTS = f"""
 SELECT price_area, reading_year,
-       (row_number() OVER (PARTITION BY price_area, reading_year ORDER BY round(co2_kg, 3) DESC, gsrn))::INT AS plant_rank,
+       (row_number() OVER (PARTITION BY price_area, reading_year ORDER BY round(co2_kg, 3) DESC, gsrn))::INT
+           AS plant_rank,
        gsrn, co2_kg
 FROM (SELECT price_area, year(hour_utc)::INT AS reading_year, gsrn, coalesce(sum(co2), 0) AS co2_kg
       FROM ({PLANT_EMISSIONS}) WHERE price_area IS NOT NULL GROUP BY ALL)

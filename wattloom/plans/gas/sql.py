@@ -1,6 +1,6 @@
 """The results of the gas jobs, in DuckDB SQL."""
 
-from wattloom.plans.sql import iso_time, local_time
+from wattloom.plans.sql import iso_time, local_time, valid_measures
 
 _GAS_DAY = f"{iso_time('gasday')}::DATE"
 
@@ -38,7 +38,8 @@ SELECT *, allocated_kwh - nominated_kwh AS imbalance_kwh,
        (sum(allocated_kwh - nominated_kwh)
             OVER (PARTITION BY player_code, date_trunc('month', gas_day) ORDER BY gas_day))::BIGINT AS month_to_date_kwh
 FROM (
-    SELECT player_code, gas_day, coalesce(sum(quantity_kwh) FILTER (dataset = 'nomination'), 0)::BIGINT AS nominated_kwh,
+    SELECT player_code, gas_day,
+           coalesce(sum(quantity_kwh) FILTER (dataset = 'nomination'), 0)::BIGINT AS nominated_kwh,
            coalesce(sum(quantity_kwh) FILTER (dataset = 'allocation'), 0)::BIGINT AS allocated_kwh
     FROM ({UPSERT_LATEST_GAS_REVISION}) WHERE dataset IN ('nomination', 'allocation') GROUP BY ALL)
 """
@@ -53,3 +54,17 @@ FROM (SELECT rev_date, rev_date - INTERVAL 1 HOUR AS winter, rev_date - INTERVAL
       FROM gas_records WHERE rev_date IS NOT NULL)
 GROUP BY ALL
 """
+
+GAS_INVOICE_COVERAGE = f"""
+WITH invoiced AS (
+    SELECT label AS player_code, date_trunc('month', t)::DATE AS gas_month, count(*) AS lines, sum(measure) AS amount
+    FROM (SELECT DISTINCT label, t, measure FROM {valid_measures("invoice", "PLAYER", "AMOUNT")})
+    WHERE measure IS NOT NULL GROUP BY ALL),
+allocated AS (
+    SELECT player_code, date_trunc('month', gas_day)::DATE AS gas_month, count(*) AS n, sum(quantity_kwh) AS kwh
+    FROM ({UPSERT_LATEST_GAS_REVISION}) WHERE dataset = 'allocation' AND quantity_kwh IS NOT NULL GROUP BY ALL)
+SELECT player_code, gas_month, coalesce(lines, 0) AS n_lines, coalesce(amount, 0) AS invoiced_amount,
+       coalesce(n, 0) AS n_allocations, coalesce(kwh, 0)::BIGINT AS allocated_kwh,
+       CASE WHEN lines IS NULL THEN 'not_invoiced' WHEN n IS NULL THEN 'not_allocated' ELSE 'matched' END AS status
+FROM invoiced FULL JOIN allocated USING (player_code, gas_month)
+"""

@@ -15,6 +15,7 @@ from wattloom.errors import require_none
 from wattloom.functions.numbers import total
 from wattloom.operators.aggregates import pivot_mean
 from wattloom.operators.cleaning import filter_period, recode
+from wattloom.operators.partitioning import spread
 from wattloom.plans.market.flows import directed_flows
 from wattloom.sources.dataset import Dataset, Resolution
 from wattloom.sources.maintenance import load_once, quarantine, replace_groups
@@ -22,9 +23,11 @@ from wattloom.sources.responses import (
     CONSUMPTION_FEED,
     FLOW_FEED,
     PLANT_FEED,
+    SERVICE_FEEDS,
     SOLAR_FEED,
     ServiceFeed,
     all_results,
+    count_results,
     good_results,
     screen_responses,
 )
@@ -108,9 +111,7 @@ def reconcile_plants(results: DataFrame, readings: DataFrame) -> DataFrame:
     # One row per calendar day. It keeps the stored history of all other days out of the shuffle.
     fed_days = F.broadcast(fed.select(day.alias("fed_day")).distinct())
     stored = readings.where("dataset = 'plant' and gsrn is not null and qnt is not null")
-    stored = stored.join(fed_days, day == F.col("fed_day"), "left_semi").selectExpr(
-        "gsrn", "timestamp_utc", "qnt as kept"
-    )
+    stored = stored.selectExpr("gsrn", "timestamp_utc", "qnt as kept").join(fed_days, day == F.col("fed_day"), "semi")
 
     times = fed.unionByName(stored, allowMissingColumns=True).groupBy("gsrn", "timestamp_utc")
     times = times.agg(F.sum("fed").alias("fed"), F.sum("kept").alias("kept"))
@@ -124,6 +125,29 @@ def reconcile_plants(results: DataFrame, readings: DataFrame) -> DataFrame:
     return days.where("n_equal + n_different + n_feed_only > 0")
 
 
+def delivery_status(files: DataFrame) -> DataFrame:
+    """How the fetches went for each feed, source and day, and which response counts.
+
+    The ``status`` is 'ok' if the newest response has results, 'stale' if only an older one has, else 'missing'.
+    """
+    size = F.col("n_results")
+    usable_id = F.when(size > 0, F.col("file_id"))
+    status = F.when(F.max(usable_id).isNull(), "missing").when(F.max(usable_id) < F.max("file_id"), "stale")
+    return (
+        spread(files.where(F.col("feed").isin(*(feed.name for feed in SERVICE_FEEDS))))
+        .withColumn("n_results", count_results(F.col("file_text")))
+        .groupBy("feed", "source_id", "data_day")
+        .agg(
+            F.count("*").alias("n_fetches"),
+            F.count_if(size.isNull()).alias("n_broken"),
+            F.count_if(size == 0).alias("n_empty"),
+            F.max(usable_id).alias("file_id"),
+            F.max_by(size, usable_id).alias("n_results"),
+            status.otherwise("ok").alias("status"),
+        )
+    )
+
+
 def _read_days(spark: SparkSession, data_dir: str, start: date | None, end: date | None) -> DataFrame:
     return filter_period(read_table(spark, data_dir, "source_files"), "data_day", start, end)
 
@@ -213,9 +237,8 @@ def reload_settled_days(
     first_load = results_of(files, newest=False)
     store = Dataset(job_folder(spark, out_dir, "settled_plant_feed"), first_load.schema, "data_day", Resolution.DAY)
     load_once(store, first_load)
-    store.replace_partitions(
-        results_of(filter_period(files, "data_day", *settled_days(as_of, start, end)), newest=True)
-    )
+    settled = filter_period(files, "data_day", *settled_days(as_of, start, end))
+    store.replace_partitions(results_of(settled, newest=True))
 
     deliveries = store.read(spark).groupBy("source_id", "data_day", "file_id")
     return deliveries.agg(F.count("*").alias("n_results"), total("value").alias("total_qnt"))
@@ -225,3 +248,8 @@ def plant_feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the newest plant responses with stored readings, to find the plant days that need a reload."""
     results = good_results(screen_responses(read_table(spark, data_dir, "source_files"), PLANT_FEED))
     return reconcile_plants(results, read_table(spark, data_dir, "meter_readings"))
+
+
+def feed_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which days of the service feeds have no usable response, or only an outdated one, and need a new fetch."""
+    return delivery_status(read_table(spark, data_dir, "source_files"))

@@ -7,7 +7,8 @@ _GOOD = "t IS NOT NULL AND (raw IS NULL OR v IS NOT NULL)"
 INGEST_CROSS_BORDER_FLOWS = f"""
 SELECT source_id, t AS timestamp_utc, r->>'FOREIGN_CONNECTION' AS connection_name,
        if((r->>'FOREIGN_IMPORT_EKSPORT') = 'Import', r->>'FOREIGN_PRICE_AREA', r->>'FOREIGN_CONNECTED_AREA') AS in_area,
-       if((r->>'FOREIGN_IMPORT_EKSPORT') = 'Eksport', r->>'FOREIGN_PRICE_AREA', r->>'FOREIGN_CONNECTED_AREA') AS out_area,
+       if((r->>'FOREIGN_IMPORT_EKSPORT') = 'Eksport', r->>'FOREIGN_PRICE_AREA', r->>'FOREIGN_CONNECTED_AREA')
+           AS out_area,
        abs(v) AS qnt
 FROM {service_results("flow", "NETTO_VALUE")} WHERE {_GOOD} AND (r->>'FOREIGN_PLACEMENT') = 'DK'
 """
@@ -29,7 +30,8 @@ FROM {service_results("consumption")} WHERE {_GOOD}
 
 INGEST_SOLAR_BY_MUNICIPALITY = f"""
 SELECT t AS timestamp_utc, municipality_no, avg(v) FILTER (category = '> 40 kW') AS ge40,
-       avg(v) FILTER (category = '10-40 kW') AS ge10lt40, avg(v) FILTER (category NOT IN ('> 40 kW', '10-40 kW')) AS lt10
+       avg(v) FILTER (category = '10-40 kW') AS ge10lt40,
+       avg(v) FILTER (category NOT IN ('> 40 kW', '10-40 kW')) AS lt10
 FROM (SELECT t, v, r->>'CURRENT_MERGE_MUNICIPALITY_CODE' AS municipality_no,
              coalesce(r->>'PROD_EFF_CAT_0_10_40', '') AS category
       FROM {service_results("solar", seconds=False)})
@@ -113,3 +115,15 @@ WITH ranges AS (
 SELECT dataset, range_start, range_end, count(*) AS n_records, coalesce(sum(quantity_kwh), 0)::BIGINT AS quantity_sum
 FROM gas_records JOIN ranges ON name = dataset AND range_start <= rev_date AND rev_date < range_end GROUP BY ALL
 """
+
+FEED_DELIVERY_AUDIT = """
+SELECT feed, source_id, data_day, count(*) AS n_fetches, count(*) - count(size) AS n_broken,
+       count(*) FILTER (size = 0) AS n_empty, max(id) FILTER (size > 0) AS file_id,
+       (arg_max(size, id) FILTER (size > 0))::INT AS n_results,
+       CASE WHEN file_id IS NULL THEN 'missing' WHEN file_id < max(id) THEN 'stale' ELSE 'ok' END AS status
+FROM (SELECT feed, source_id, data_day, file_id AS id,
+             json_extract(if(json_valid(file_text), file_text, NULL), '$.d.results') AS results,
+             if(json_type(results) = 'ARRAY', json_array_length(results), NULL) AS size
+      FROM source_files WHERE feed IN ('flow', 'plant', 'consumption', 'solar'))
+GROUP BY feed, source_id, data_day
+"""

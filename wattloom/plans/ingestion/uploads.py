@@ -5,40 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattloom.functions.json_values import field, number_value, string_value
+from wattloom.functions.json_values import field, number_value
 from wattloom.functions.times import HOUR, floor_time
-from wattloom.operators.cleaning import classify
 from wattloom.operators.partitioning import spread
 from wattloom.sources.dataset import Dataset, Resolution
 from wattloom.sources.exports import read_export, write_csv
 from wattloom.sources.maintenance import append_new, quarantine
 from wattloom.sources.tables import read_feed, read_table
-from wattloom.sources.uploads import UPLOAD_FEEDS, UploadFeed, event_time, per_feed, upload_records
+from wattloom.sources.uploads import UPLOAD_FEEDS, UploadFeed, upload_records, validate_records
 from wattloom.workspace import job_folder, materialize
 
 
-def validate_records(files: DataFrame, feeds: Sequence[UploadFeed]) -> DataFrame:
-    """Give each uploaded record, or each broken file, a ``verdict``: 'ok' or the first thing that is wrong with it."""
-    record = F.col("record")
-    fields = upload_records(files).withColumns(
-        {
-            "time": event_time(feeds),
-            "name": per_feed(feeds, lambda feed: field(record, feed.name_key)),
-            "measure": per_feed(feeds, lambda feed: field(record, feed.measure_key)),
-        }
-    )
-    verdict = classify(
-        {
-            "ok": F.lit(True),
-            "bad_measure": number_value(F.col("measure")).isNull() & ~F.is_variant_null("measure"),
-            "bad_name": string_value(F.col("name")).isNull(),
-            "bad_time": F.col("time").isNull(),
-            "bad_file": F.col("record_no") == 0,
-        }
-    )
-    return fields.withColumn("verdict", verdict).drop("time", "name", "measure")
-
-
 def validate_uploads(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, feeds: Sequence[UploadFeed] = UPLOAD_FEEDS
 ) -> DataFrame:
@@ -47,15 +24,14 @@ def validate_uploads(
     Valid records are landed whole, added fields included, under their feed and arrival hour.
     """
     folder = job_folder(spark, out_dir, "uploads")
-    files = spread(read_feed(spark, data_dir, *(feed.name for feed in feeds)))
-    judged = materialize(validate_records(files, feeds).withColumn("record", F.to_json("record")))
-
     origin = ["file_id", "record_no", "feed", "arrived_at"]
-    valid = judged.where("verdict = 'ok'").select(*origin, F.parse_json("record").alias("record"))
+    records = validate_records(read_table(spark, data_dir, "source_files"), feeds)
+    judged = materialize(records.selectExpr(*origin, "coalesce(to_json(record), broken_text) as text", "verdict"))
+
+    valid = judged.where("verdict = 'ok'").select(*origin, F.parse_json("text").alias("record"))
     landing = Dataset(f"{folder}/records", valid.schema, "arrived_at", Resolution.HOUR, ["feed"], file_format="json")
     append_new(landing, valid, ["file_id", "record_no"])
-    rejected = judged.where("verdict != 'ok'")
-    quarantine(folder, rejected.selectExpr(*origin, "coalesce(record, broken_text) as text", "verdict"))
+    quarantine(folder, judged.where("verdict != 'ok'"))
     return judged.select("file_id", "record_no", "feed", "verdict")
 
 

@@ -64,9 +64,8 @@ def energy_balance(consumption: DataFrame, flows: DataFrame, readings: DataFrame
     return (
         resample(stacked, ["price_area"], "hour_utc", HOUR, *sums, has_consumption)
         .where("has_consumption")
-        .selectExpr(
-            "price_area", "hour_utc", *terms, "production + imports - exports - losses - consumption as residual"
-        )
+        .drop("has_consumption")
+        .withColumn("residual", F.expr("production + imports - exports - losses - consumption"))
     )
 
 

@@ -1,7 +1,7 @@
 """The results of the market jobs, in DuckDB SQL."""
 
 from wattloom.plans.ingestion.sql import INGEST_CROSS_BORDER_FLOWS
-from wattloom.plans.sql import iso_time, months, service_results
+from wattloom.plans.sql import iso_time, local_time, months, service_results, valid_measures
 
 _POLLS = """(
     SELECT *, coalesce(len(response[1].results) > 0, false) AS usable,
@@ -26,7 +26,8 @@ _BORDERS = """(
 CONGESTION_RENT_HOURLY = f"""
 WITH deciding AS {_DECIDING},
 hours AS (
-    SELECT *, unnest(range(TIMESTAMP '2020-01-01', TIMESTAMP '2021-11-01', INTERVAL 1 HOUR)) AS hour_utc FROM {_BORDERS}),
+    SELECT *, unnest(range(TIMESTAMP '2020-01-01', TIMESTAMP '2021-11-01', INTERVAL 1 HOUR)) AS hour_utc
+    FROM {_BORDERS}),
 means AS (
     SELECT date_trunc('month', rate_date) AS m, round_even(avg(eur::DECIMAL(18, 10)) * 100, 0) / 100 AS rate_mean
     FROM currency_rates GROUP BY 1),
@@ -99,7 +100,8 @@ WHERE (r->>'FOREIGN_PLACEMENT') = 'DK' AND (raw IS NULL OR v IS NOT NULL)
 AREA_ENERGY_BALANCE = f"""
 WITH consumed AS (
     SELECT r->>'PRICE_AREA_CODE' AS price_area, date_trunc('hour', t) AS hour_utc, sum(v) AS consumption
-    FROM {service_results("consumption")} WHERE price_area IS NOT NULL AND t IS NOT NULL AND v IS NOT NULL GROUP BY ALL),
+    FROM {service_results("consumption")}
+    WHERE price_area IS NOT NULL AND t IS NOT NULL AND v IS NOT NULL GROUP BY ALL),
 traded AS (
     SELECT r->>'FOREIGN_PRICE_AREA' AS price_area, date_trunc('hour', t) AS hour_utc,
            sum(abs(v)) FILTER ((r->>'FOREIGN_IMPORT_EKSPORT') = 'Import') AS inward,
@@ -116,6 +118,14 @@ SELECT price_area, hour_utc, coalesce(made, 0) AS production, coalesce(inward, 0
 FROM consumed LEFT JOIN traded USING (price_area, hour_utc) LEFT JOIN metered USING (price_area, hour_utc)
 """
 
+SPOT_PRICE_DAILY_SUMMARY = f"""
+SELECT label AS area, wall::DATE AS local_day, count(*) AS n_prices, avg(measure) AS base_price,
+       avg(measure) FILTER (isodow(wall) <= 5 AND hour(wall) BETWEEN 8 AND 19) AS peak_price,
+       min(measure) AS min_price, max(measure) AS max_price, count(*) FILTER (measure < 0) AS n_negative
+FROM (SELECT *, {local_time("t")} AS wall FROM {valid_measures("spot_price", "area", "price")})
+WHERE is_current AND measure IS NOT NULL GROUP BY ALL
+"""
+
 # The terms of the equations that origin shares must satisfy. An area's own production has itself as ``out_area``.
 HOURLY_SUPPLIES = f"""
 WITH flows AS (

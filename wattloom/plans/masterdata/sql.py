@@ -47,7 +47,8 @@ WHERE reached <> walks.id GROUP BY reached
 """
 
 INSTALLED_CAPACITY_BY_MONTH = f"""
-SELECT month_start, pra_bbr_kommune AS municipality, count(*) AS n_assets, coalesce(sum(pra_inst_el_kw), 0) AS capacity_kw
+SELECT month_start, pra_bbr_kommune AS municipality, count(*) AS n_assets,
+       coalesce(sum(pra_inst_el_kw), 0) AS capacity_kw
 FROM (SELECT * FROM assets JOIN {months("2020-01-01", "2021-11-01")} ON {valid_at("month_start")}
       QUALIFY row_number() OVER (PARTITION BY month_start, stmp_id ORDER BY id DESC) = 1)
 WHERE pra_kategori IN ('P', 'H', 'W', 'M') AND pra_idrift <= month_start
@@ -94,7 +95,8 @@ WITH deliveries AS (
     FROM (SELECT DISTINCT delivered_at FROM telemetry_tags)),
 states AS (
     SELECT n, infopunkt AS tag,
-           list_sort(list(DISTINCT to_json([b1t, b2t, b3t, b4t, b5t, tw123t, kbereicht, twakst, twdimt, twtyp]))) AS content
+           list_sort(list(DISTINCT to_json([b1t, b2t, b3t, b4t, b5t, tw123t, kbereicht, twakst, twdimt, twtyp])))
+               AS content
     FROM telemetry_tags JOIN deliveries USING (delivered_at) WHERE infopunkt IS NOT NULL GROUP BY ALL)
 SELECT delivered_at, tag,
        CASE WHEN earlier IS NULL THEN 'added' WHEN content IS NULL THEN 'removed' ELSE 'changed' END AS change_type

@@ -2,9 +2,10 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wattloom.functions.numbers import repeatable_sum
 from wattloom.functions.times import HOUR
 from wattloom.operators.aggregates import resample
 from wattloom.operators.cleaning import filter_period
@@ -19,15 +20,10 @@ from wattloom.workspace import checkpoint, job_folder
 MIN_TRAINING_HOURS = 48
 
 
-def _exact_sum(column: str) -> Column:
-    """Adding decimals gives the same sum in any order, so that the same input always gives the same model."""
-    return F.sum(F.col(column).cast("decimal(27,9)")).cast("double")
-
-
 def wind_history(readings: DataFrame) -> DataFrame:
     """Wind per price area and hour. ``last_kwh`` and ``before_last_kwh`` are set if both preceding hours exist."""
     wind = readings.where("dataset = 'wind' and qnt is not null").withColumnRenamed("timestamp_utc", "hour_utc")
-    hours = resample(wind, ["price_area"], "hour_utc", HOUR, _exact_sum("qnt").alias("actual_kwh"))
+    hours = resample(wind, ["price_area"], "hour_utc", HOUR, repeatable_sum("qnt").alias("actual_kwh"))
     # An area has one row per calendar hour by now, however many readings it had.
     in_order = Window.partitionBy("price_area").orderBy("hour_utc")
     unbroken = F.lag("hour_utc", 2).over(in_order) == F.col("hour_utc") - F.lit(2 * HOUR)
@@ -72,7 +68,7 @@ def daily_profiles(readings: DataFrame) -> DataFrame:
     """Each plant's mean output in the 24 hours of the UTC day, scaled to a sum of 1, as the array ``profile``."""
     output = plant_output(readings).where("kwh is not null")
     hours = output.groupBy("gsrn", F.hour("hour_utc").alias("hour")).agg(
-        F.count("*").alias("n_readings"), (_exact_sum("kwh") / F.count("*")).alias("mean")
+        F.count("*").alias("n_readings"), (repeatable_sum("kwh") / F.count("*")).alias("mean")
     )
     plants = hours.groupBy("gsrn").agg(
         F.sum("n_readings").alias("n_readings"),

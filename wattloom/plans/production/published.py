@@ -31,9 +31,8 @@ _COLUMNS = {
 
 def read_published(spark: SparkSession, data_dir: str, report: str) -> DataFrame:
     """The rows and columns of one of the three published tables."""
-    return filter_values(
-        read_table(spark, data_dir, "published_production"), {"report": report}
-    ).select(_COLUMNS[report])
+    published = read_table(spark, data_dir, "published_production")
+    return filter_values(published, {"report": report}).select(_COLUMNS[report])
 
 
 def filter_local_period(rows: DataFrame, start: datetime, end: datetime, zone: str = LOCAL_ZONE) -> DataFrame:

@@ -6,7 +6,8 @@ Those modules state each job's result as directly as SQL allows, with no regard
 
 def number(text: str) -> str:
     """Numeric text as a double."""
-    return rf"if(regexp_full_match({text}, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *'), try_cast({text} AS DOUBLE), NULL)"
+    shape = r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *"
+    return f"if(regexp_full_match({text}, '{shape}'), try_cast({text} AS DOUBLE), NULL)"
 
 
 def iso_time(text: str, suffix: str = "") -> str:
@@ -28,7 +29,8 @@ def service_results(feed: str, value: str = "READING_VALUE", seconds: bool = Tru
             SELECT *, json_extract(if(json_valid(file_text), file_text, NULL), '$.d.results[*]') AS results
             FROM source_files
             WHERE feed = '{feed}' AND len(results) > 0
-            QUALIFY row_number() OVER (PARTITION BY source_id, data_day ORDER BY if({newest}, -file_id, file_id)) = 1)))"""
+            QUALIFY row_number() OVER (PARTITION BY source_id, data_day
+                                       ORDER BY if({newest}, -file_id, file_id)) = 1)))"""
 
 
 def months(first: str, last: str) -> str:
@@ -61,3 +63,14 @@ UPLOADED_RECORDS = f"""(
         SELECT file_id, feed, unnest(records) AS r, generate_subscripts(records, 1) AS record_no
         FROM (SELECT *, json_extract(if(json_valid(file_text), file_text, NULL), '$[*]') AS records
               FROM source_files WHERE feed IN ('spot_price', 'sf6', 'invoice'))))"""
+
+
+def valid_measures(feed: str, name: str, measure: str) -> str:
+    """A feed's valid records as ``label``, ``t`` and ``measure``, and whether each ``is_current``."""
+    return f"""(
+    SELECT r->>'{name}' AS label, t, try_cast(r->>'{measure}' AS DOUBLE) AS measure,
+           row_number() OVER (PARTITION BY label, t ORDER BY arrived_at DESC, file_id DESC, record_no DESC) = 1
+               AS is_current
+    FROM {UPLOADED_RECORDS} JOIN source_files USING (file_id, feed)
+    WHERE feed = '{feed}' AND t IS NOT NULL AND json_type(r, '$.{name}') = 'VARCHAR'
+      AND json_type(r, '$.{measure}') IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'NULL'))"""

@@ -1,16 +1,16 @@
-"""Slow leaks in pressurised components such as oil-filled cables.
+"""Slow leaks in pressurised components such as oil-filled cables and gas-insulated switchgear.
 
 Pressure rises and falls with temperature, which hides a leak. It shows as a downward trend over time once pressure is
 fitted against both.
 """
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.defaults import AS_OF
-from wattloom.functions.times import DAY, HOUR, MINUTE, date_array, moment, steps_between
+from wattloom.functions.times import DAY, HOUR, MINUTE, date_array, moment, seconds_between, steps_between
 from wattloom.operators.aggregates import resample, with_keys
 from wattloom.operators.cleaning import filter_period, filter_values
 from wattloom.operators.joins import join_skewed
@@ -20,6 +20,7 @@ from wattloom.plans.telemetry.series import complete_rows, corrected_samples
 from wattloom.sources.dataset import Dataset, Resolution
 from wattloom.sources.filesystem import StateFile
 from wattloom.sources.tables import read_table
+from wattloom.sources.uploads import SF6_DENSITIES, current_measures
 from wattloom.workspace import job_folder, materialize
 
 # The units of the two kinds of sensor, and the component type of cables, as the tag master spells them.
@@ -34,6 +35,9 @@ MIN_HOURS = 24
 
 COMPONENT = ["station", "component"]
 
+# Time is counted from a recent day, to keep the numbers in a fit small. The slopes do not depend on it.
+_FIT_ORIGIN = date(2020, 1, 1)
+
 
 def component_sensors(tags: DataFrame) -> DataFrame:
     """The pressure and temperature tags of each component, with their ``unit``."""
@@ -41,7 +45,7 @@ def component_sensors(tags: DataFrame) -> DataFrame:
     return sensors.select(*COMPONENT, "tag", "unit").distinct()
 
 
-def component_series(rows: DataFrame, sensors: DataFrame, step) -> DataFrame:
+def component_series(rows: DataFrame, sensors: DataFrame, step: timedelta) -> DataFrame:
     """The mean ``pressure`` and ``temperature`` of each component in slots of length ``step`` that start at ``ts``."""
     sums = F.sum("reading").alias("sum"), F.count("*").alias("count")
     slots = resample(complete_rows(rows), ["tag"], "ts", step, *sums).join(sensors, "tag")
@@ -55,11 +59,10 @@ def component_series(rows: DataFrame, sensors: DataFrame, step) -> DataFrame:
 def pressure_trends(hours: DataFrame, keys: list[str]) -> DataFrame:
     """Fit hourly ``component_series`` per key: ``bar_per_degree``, ``bar_per_day`` and its standard ``trend_error``."""
     timed = with_keys(hours, list(SENSOR_UNITS))
-    timed = timed.withColumn("days", steps_between(moment(date(2020, 1, 1)), F.col("ts"), HOUR) / 24)
+    timed = timed.withColumn("days", steps_between(moment(_FIT_ORIGIN), F.col("ts"), HOUR) / 24)
     fits = fit_plane(timed, keys, "pressure", "temperature", "days").where(F.col("n") >= MIN_HOURS)
-    return fits.selectExpr(
-        *keys, "n as n_hours", "first_slope as bar_per_degree", "second_slope as bar_per_day", "second_error as trend_error"
-    )
+    slopes = "first_slope as bar_per_degree", "second_slope as bar_per_day", "second_error as trend_error"
+    return fits.selectExpr(*keys, "n as n_hours", *slopes)
 
 
 def daily_leak_scores(minutes: DataFrame, window_days: int) -> DataFrame:
@@ -75,6 +78,27 @@ def daily_leak_scores(minutes: DataFrame, window_days: int) -> DataFrame:
     return observed.withColumn("leak_probability", 1 / (1 + F.exp(-1.702 * margin)))
 
 
+def density_trends(densities: DataFrame) -> DataFrame:
+    """Fit a line through each compartment's ``current_measures``, and give its slope as a loss in percent a year."""
+    days = seconds_between(moment(_FIT_ORIGIN), F.col("time")) / DAY.total_seconds()
+    compartments = densities.where("measure is not null").groupBy(F.col("name").alias("compartment"))
+    trends = compartments.agg(
+        F.count("*").alias("n_readings"),
+        F.min("time").alias("first_time"),
+        F.max("time").alias("last_time"),
+        F.avg("measure").alias("mean_density"),
+        F.regr_slope("measure", days).alias("density_per_day"),
+    )
+    yearly_loss = F.try_divide(-100 * 365 * F.col("density_per_day"), "mean_density")
+    spans_a_day = F.col("last_time") - F.col("first_time") >= F.lit(DAY)
+    return trends.where(spans_a_day).withColumn("percent_lost_per_year", yearly_loss)
+
+
+def sf6_density_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate how fast each switchgear compartment loses its SF6 gas, from at least a day of density readings."""
+    return density_trends(current_measures(read_table(spark, data_dir, "source_files"), SF6_DENSITIES))
+
+
 def pressure_leak_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit each component's hourly pressure against temperature and time, over its whole history, to find slow leaks."""
     sensors = component_sensors(read_current_tags(spark, data_dir))

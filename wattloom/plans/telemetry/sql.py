@@ -1,5 +1,7 @@
 """The results of the telemetry jobs, in DuckDB SQL."""
 
+from wattloom.plans.sql import valid_measures
+
 COMPLETE_ROWS = "(SELECT * FROM telemetry WHERE tag IS NOT NULL AND ts IS NOT NULL AND reading IS NOT NULL)"
 
 CORRECTED_SAMPLES = f"""(
@@ -62,6 +64,15 @@ SELECT tag, ts, reading, baseline, spread, abs(reading - baseline) / spread AS s
 FROM samples JOIN models USING (tag) WHERE ts >= '2021-11-10' AND spread > 0 AND score > 4
 """
 
+SF6_DENSITY_TREND = f"""
+SELECT label AS compartment, count(*) AS n_readings, min(t) AS first_time, max(t) AS last_time,
+       avg(measure) AS mean_density,
+       regr_slope(measure, (epoch_us(t) - epoch_us(TIMESTAMP '2021-11-01')) / 86400e6) AS density_per_day,
+       -36500 * density_per_day / nullif(mean_density, 0) AS percent_lost_per_year
+FROM {valid_measures("sf6", "compartment", "density")} WHERE is_current AND measure IS NOT NULL
+GROUP BY label HAVING last_time >= first_time + INTERVAL 1 DAY
+"""
+
 # The hourly means that pressure trends are fitted to.
 COMPONENT_HOURS = f"""
 SELECT b1t AS station, b4t AS component, date_trunc('hour', ts) AS hour_utc,

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from wattloom.functions.times import ISO_FRACTION, moment
+from wattloom.functions.times import ISO_FRACTION, moment, month_starts
 from wattloom.operators.cleaning import filter_period
 from wattloom.session import temporary_settings
 from wattloom.sources import filesystem
@@ -106,11 +106,11 @@ class Dataset:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All rows. A dataset that was never written is empty."""
-        return self._scan(spark, [self.path] if self.has_data(spark) else []).drop(*self._time_folders)
+        return self.read_range(spark)
 
     def read_range(self, spark: SparkSession, start: date | None = None, end: date | None = None) -> DataFrame:
         """The rows with ``start <= time < end``, read only from the folders that the range touches."""
-        rows = self._scan(spark, [self.path] if self.has_data(spark) else [])
+        rows = self._scan(spark, self._roots_of(spark, start, end))
         if self.resolution:
             # Separate bounds on year, month and day would go wrong at a year end, so they are compared as one time.
             folder_start = _first_moment([F.col(name) for name in self._time_folders])
@@ -176,18 +176,23 @@ class Dataset:
             return F.lpad(F.col(folder).cast("string"), 2, "0")
         return F.col(folder).cast("string")
 
+    def _roots_of(self, spark: SparkSession, start: date | None, end: date | None) -> list[str]:
+        """The folders to list for a range. Spark prunes only after listing, which is slow for years of files."""
+        if start is None or end is None or self.keys or self.resolution < Resolution.MONTH:
+            return [self.path] if self.has_data(spark) else []
+        year, month = self._time_folders[:2]
+        months = month_starts(date(start.year, start.month, 1), date(end.year, end.month, 2))
+        children = [f"{year}={first.year}/{month}={first.month:02}" for first in months]
+        return filesystem.existing_children(spark, self.path, children)
+
     def _scan(self, spark: SparkSession, paths: list[str]) -> DataFrame:
         schema = StructType([*self.schema, *(StructField(name, IntegerType()) for name in self._time_folders)])
         if not paths:
             return spark.createDataFrame([], schema).limit(0)
         rows = spark.read.load(paths, self.file_format, schema, basePath=self.path, mode="FAILFAST")
-        return rows.select(*map(self._as_written, schema))
-
-    def _as_written(self, field: StructField) -> Column:
-        """Spark reads the folder of an empty text back as null."""
-        if field.name in self.folders and field.dataType == StringType():
-            return F.coalesce(field.name, F.lit("")).alias(field.name)
-        return F.col(field.name)
+        # Spark reads the folder of an empty text back as null.
+        text_keys = [name for name in self.folders if schema[name].dataType == StringType()]
+        return rows.withColumns({name: F.coalesce(name, F.lit("")) for name in text_keys}).select(*schema.names)
 
 
 def _first_moment(parts: list[Column]) -> Column:

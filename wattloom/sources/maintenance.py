@@ -1,4 +1,4 @@
-"""Changing stored datasets: merging, upserting and deleting.
+"""Changing stored datasets: merging, upserting, deleting and compacting.
 
 Every change reads and writes only the partitions it touches, and can be repeated after a stop without losing or
 doubling rows. The stored rows are the only state, so no record is ever too late.
@@ -29,6 +29,7 @@ def merge_unique(dataset: Dataset, incoming: DataFrame) -> None:
     """
     spark, columns = incoming.sparkSession, dataset.schema.names
     incoming = incoming.select(*columns)
+    finish_rewrite(spark, dataset)
     if not dataset.has_data(spark):
         dataset.append(incoming.distinct())
         return
@@ -48,6 +49,7 @@ def merge_unique(dataset: Dataset, incoming: DataFrame) -> None:
 
 def append_new(dataset: Dataset, incoming: DataFrame, keys: Sequence[str]) -> None:
     """Add the incoming rows whose key is not stored yet. Keys are unique, never null and stay in one partition."""
+    finish_rewrite(incoming.sparkSession, dataset)
     dataset.append(incoming.join(dataset.read_around(incoming).select(*keys), list(keys), "left_anti"))
 
 
@@ -60,7 +62,7 @@ def load_once(dataset: Dataset, rows: DataFrame) -> None:
     """Give a new dataset its first content. A dataset that has been loaded completely is left as it is."""
     spark = rows.sparkSession
     under_way = StateFile(spark, f"{dataset.path}/_first_load.json")
-    if under_way.load(False) or not dataset.has_data(spark):
+    if under_way.load(default=not dataset.has_data(spark)):
         under_way.save(True)
         dataset.replace_partitions(rows)
         under_way.save(False)
@@ -98,6 +100,12 @@ def delete_range(spark: SparkSession, dataset: Dataset, start: date, end: date,
     return Deletion(ids, ids.count())
 
 
+def compact(spark: SparkSession, dataset: Dataset, start: date | None = None, end: date | None = None) -> None:
+    """Pack the many small files that frequent merges leave behind into few, in the partitions of a time range."""
+    finish_rewrite(spark, dataset)
+    rewrite(dataset, dataset.read_range(spark, start, end), lambda stored: stored)
+
+
 def rewrite(
     dataset: Dataset, touched: DataFrame, revise: Callable[[DataFrame], DataFrame], may_empty: bool = False
 ) -> None:

@@ -61,6 +61,7 @@ CONSUMPTION_FEED = ServiceFeed("consumption", ("PRICE_AREA_CODE",))
 SOLAR_FEED = ServiceFeed(
     "solar", ("PROD_EFF_CAT_0_10_40", "CURRENT_MERGE_MUNICIPALITY_CODE"), time_format=DOTTED_MINUTES
 )
+SERVICE_FEEDS = (FLOW_FEED, PLANT_FEED, CONSUMPTION_FEED, SOLAR_FEED)
 
 
 def screen_responses(files: DataFrame, feed: ServiceFeed, newest: bool = True) -> DataFrame:
@@ -71,7 +72,7 @@ def screen_responses(files: DataFrame, feed: ServiceFeed, newest: bool = True) -
     result, else 'bad_time' or 'bad_value'. A broken response is one row with its ``file_text`` and 'broken_response'.
     """
     files = spread(files.where(F.col("feed") == feed.name).drop("feed", "file_bytes"))
-    parsed = files.withColumn("results", _results(F.col("file_text"), feed))
+    parsed = files.withColumn("results", _results(F.col("file_text"), feed.fields))
 
     # Broken responses form groups of their own, so that one pass both chooses responses and collects the broken.
     is_broken = F.col("results").isNull()
@@ -111,9 +112,14 @@ def all_results(screened: DataFrame) -> DataFrame:
     return screened.where(F.col("result_no").isNotNull())
 
 
-def _results(text: Column, feed: ServiceFeed) -> Column:
+def count_results(text: Column) -> Column:
+    """The number of results in a response of any feed, or null if it is broken."""
+    return F.array_size(_results(text, [TIME_FIELD]))
+
+
+def _results(text: Column, fields: Sequence[str]) -> Column:
     """The ``d.results`` array of a response, or null if it has none."""
-    result_type = "struct<{}>".format(", ".join(f"{name}: string" for name in feed.fields))
+    result_type = "struct<{}>".format(", ".join(f"{name}: string" for name in fields))
 
     def results_as(element_type: str) -> Column:
         return parse_document(text, f"struct<d: struct<results: array<{element_type}>>>")["d"]["results"]

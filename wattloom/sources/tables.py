@@ -68,9 +68,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_feed(spark: SparkSession, data_dir: str, *feeds: str) -> DataFrame:
-    """Read the fetched or uploaded files of some feeds, one row for each file."""
-    return read_table(spark, data_dir, "source_files").where(F.col("feed").isin(*feeds))
+def read_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
+    """Read the fetched or uploaded files of one feed, one row for each file."""
+    return read_table(spark, data_dir, "source_files").where(F.col("feed") == feed)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:

@@ -3,14 +3,17 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from wattloom.functions.json_values import field, parse_array, string_value
+from wattloom.functions.json_values import field, number_value, parse_array, string_value
 from wattloom.functions.times import ISO_FRACTION, ISO_SECONDS, ISO_SECONDS_UTC, parse_time
+from wattloom.operators.partitioning import spread
+from wattloom.operators.selection import last_per_key
 from wattloom.sources.dataset import Resolution
 
+_UPLOAD_ORDER = ["arrived_at", "file_id", "record_no"]
+
 
 @dataclass(frozen=True)
 class UploadFeed:
@@ -24,15 +27,14 @@ class UploadFeed:
     measure_key: str
 
 
-UPLOAD_FEEDS = (
-    UploadFeed("spot_price", "_dp_datetime_utc", ISO_SECONDS_UTC, Resolution.MONTH, "area", "price"),
-    UploadFeed("sf6", "datetime", ISO_FRACTION, Resolution.YEAR, "compartment", "density"),
-    UploadFeed("invoice", "GASMONTH", ISO_SECONDS, Resolution.MONTH, "PLAYER", "AMOUNT"),
-)
+SPOT_PRICES = UploadFeed("spot_price", "_dp_datetime_utc", ISO_SECONDS_UTC, Resolution.MONTH, "area", "price")
+SF6_DENSITIES = UploadFeed("sf6", "datetime", ISO_FRACTION, Resolution.YEAR, "compartment", "density")
+INVOICES = UploadFeed("invoice", "GASMONTH", ISO_SECONDS, Resolution.MONTH, "PLAYER", "AMOUNT")
+UPLOAD_FEEDS = (SPOT_PRICES, SF6_DENSITIES, INVOICES)
 
 
 def upload_records(files: DataFrame) -> DataFrame:
-    """One row per array element: ``file_id``, ``feed``, ``arrived_at``, ``record_no`` from 1 and the variant ``record``.
+    """One row per array element: ``file_id``, ``feed``, ``arrived_at``, ``record_no`` from 1 and a variant ``record``.
 
     A file that is not a valid JSON array gives one row with ``record_no`` 0 and its text in ``broken_text``.
     """
@@ -60,6 +62,36 @@ def event_time(feeds: Sequence[UploadFeed]) -> Column:
     return per_feed(feeds, lambda feed: parse_time(string_value(field(record, feed.time_key)), feed.time_format))
 
 
-def read_json_records(spark: SparkSession, path: str, schema: StructType | str, lines: bool = False) -> DataFrame:
-    """Read a folder of trusted files, each a JSON array of records or, with ``lines``, one record per line."""
-    return spark.read.json(path, schema, multiLine=not lines, mode="FAILFAST")
+def validate_records(files: DataFrame, feeds: Sequence[UploadFeed]) -> DataFrame:
+    """``upload_records`` of some feeds with their typed ``time``, ``name`` and ``measure``, and a ``verdict``.
+
+    The verdict is 'ok' or the first thing that is wrong: 'bad_file', 'bad_time', 'bad_name' or 'bad_measure'. A
+    measure may be sent as null, but may not be left out.
+    """
+    record = F.col("record")
+    files = spread(files.where(F.col("feed").isin(*(feed.name for feed in feeds))))
+    fields = upload_records(files).withColumns(
+        {
+            "time": event_time(feeds),
+            "name": per_feed(feeds, lambda feed: string_value(field(record, feed.name_key))),
+            "_sent": per_feed(feeds, lambda feed: field(record, feed.measure_key)),
+        }
+    )
+    verdict = (
+        F.when(F.col("record_no") == 0, "bad_file")
+        .when(F.col("time").isNull(), "bad_time")
+        .when(F.col("name").isNull(), "bad_name")
+        .when(F.col("measure").isNull() & ~F.is_variant_null("_sent"), "bad_measure")
+        .otherwise("ok")
+    )
+    return fields.withColumn("measure", number_value(F.col("_sent"))).withColumn("verdict", verdict).drop("_sent")
+
+
+def valid_measures(files: DataFrame, feed: UploadFeed) -> DataFrame:
+    """The ``name``, ``time`` and ``measure`` of a feed's valid records, and where each came from."""
+    return validate_records(files, [feed]).where("verdict = 'ok'").select("name", "time", "measure", *_UPLOAD_ORDER)
+
+
+def current_measures(files: DataFrame, feed: UploadFeed) -> DataFrame:
+    """Of ``valid_measures``, the one that was uploaded last for each name and time."""
+    return last_per_key(valid_measures(files, feed), ["name", "time"], _UPLOAD_ORDER).drop(*_UPLOAD_ORDER)

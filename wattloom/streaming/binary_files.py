@@ -1,6 +1,6 @@
 """Opening up landed non-JSON files, so that their content can be queried."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.sources.dataset import Dataset, Resolution
@@ -28,13 +28,11 @@ def unpack_files(files: DataFrame) -> DataFrame:
         .otherwise("delimited")
     )
 
-    def content_of(wanted: str):
+    def content_of(wanted: str) -> Column:
         return F.when(F.col("content_kind") == wanted, content)
 
-    opened = files.withColumn("content_kind", kind)
-    opened = opened.withColumn(
-        "grid", F.coalesce(workbook_grid(content_of("workbook")), csv_grid(content_of("delimited")))
-    )
+    grid = F.coalesce(workbook_grid(content_of("workbook")), csv_grid(content_of("delimited")))
+    opened = files.withColumn("content_kind", kind).withColumn("grid", grid)
     return opened.selectExpr(
         *("file_id", "feed", "source_id", "arrived_at", "content_kind"),
         "case when grid is null then 'unreadable' when size(grid) = 0 then 'empty' else 'ok' end as status",

@@ -36,9 +36,8 @@ def ingest_to_event_time(stream: DataFrame, store: Dataset, folder: str, arrival
 
 def upload_events(files: DataFrame, feeds: Sequence[UploadFeed]) -> DataFrame:
     """``upload_records`` with each record's ``event_time``, and the whole ``record`` as canonical JSON text."""
-    return upload_records(files).withColumns(
-        {"event_time": event_time(feeds), "record": canonical_json(F.col("record"))}
-    )
+    timed = upload_records(files).withColumn("event_time", event_time(feeds))
+    return timed.withColumn("record", canonical_json(F.col("record")))
 
 
 def refile_gas_by_event_time(
@@ -63,9 +62,8 @@ def refile_telemetry_by_event_time(
     folder = job_folder(spark, out_dir, f"telemetry_by_{resolution.name.lower()}")
     rows = stream_table(spark, data_dir, "telemetry", files_per_batch)
     rows = rows.selectExpr("id", "cast(ts as date) as event_day", "ts", "tag", "reading", "inserted_at")
-    return ingest_to_event_time(
-        rows, Dataset(f"{folder}/records", rows.schema, "ts", resolution), folder, "inserted_at"
-    )
+    store = Dataset(f"{folder}/records", rows.schema, "ts", resolution)
+    return ingest_to_event_time(rows, store, folder, "inserted_at")
 
 
 def refile_uploads_by_event_time(

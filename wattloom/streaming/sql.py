@@ -17,7 +17,8 @@ WITH fields AS (
            if(json_type(content) IN ('DOUBLE', 'BIGINT', 'UBIGINT'), 'number ' || (try_cast(content AS DOUBLE) + 0),
               concat(json_type(content), ' ', content->>'$')) AS spelled
     FROM (SELECT *, unnest(json_keys(r)) AS name FROM {UPLOADED_RECORDS} WHERE t IS NOT NULL)),
-records AS (SELECT DISTINCT feed, t, list([name, spelled] ORDER BY name) FROM fields GROUP BY file_id, record_no, feed, t)
+records AS (
+    SELECT DISTINCT feed, t, list([name, spelled] ORDER BY name) FROM fields GROUP BY file_id, record_no, feed, t)
 SELECT feed, date_trunc(if(feed = 'sf6', 'year', 'month'), t)::DATE AS bucket_start, count(*) AS n_records,
        min(t) AS first_time, max(t) AS last_time
 FROM records GROUP BY ALL
@@ -51,6 +52,7 @@ WHERE n.dataset = 'nomination' AND a.dataset = 'allocation'
 
 TAG_MASTER_SNAPSHOT = f"""
 SELECT b1t AS station, b2t AS component_type, b3t AS process_area, b4t AS component, b5t AS signal_name,
-       tw123t AS description, infopunkt AS tag, kbereicht AS area, twakst AS tag_name, twdimt AS unit, twtyp, delivered_at
+       tw123t AS description, infopunkt AS tag, kbereicht AS area, twakst AS tag_name, twdimt AS unit, twtyp,
+       delivered_at
 FROM {CURRENT_TAGS}
 """

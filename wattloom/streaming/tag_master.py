@@ -34,9 +34,8 @@ def tag_master_snapshot(
         newest = batch.agg(F.max("delivered_at")).first()[0]
         if newest is None or newest < datetime.fromisoformat(published.load(newest.isoformat())):
             return
-        parts.replace_partitions(
-            batch.where(F.col("delivered_at") == moment(newest)).withColumn("batch", F.lit(batch_id))
-        )
+        part = batch.where(F.col("delivered_at") == moment(newest))
+        parts.replace_partitions(part.withColumn("batch", F.lit(batch_id)))
         snapshot.replace_all(parts.read_range(batch.sparkSession, newest, newest + MICROSECOND))
         published.save(newest.isoformat())
 

@@ -27,8 +27,8 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Return the path of a new, unused folder in the shared scratch space."""
-    return f"{shared_root(spark)}/wattloom-{uuid4().hex}"
+    """Return the path of a new, unused folder. All those of one application share a parent, to expire together."""
+    return f"{shared_root(spark)}/wattloom-{spark.sparkContext.applicationId}/{uuid4().hex}"
 
 
 def job_folder(spark: SparkSession, out_dir: str | None, name: str) -> str:
