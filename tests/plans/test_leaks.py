@@ -54,7 +54,8 @@ def cables(spark, data_dir) -> str:
         "delivered_at": "2021-10-01",
     }
     deliver(data_dir, "telemetry_tags", [*tags, *tags[:2], retired], b1t="station", delivered_at="2021-10-02")
-    deliver(data_dir, "telemetry", rows)
+    blanks = [{**rows[0], "id": -n, name: None} for n, name in enumerate(("ts", "tag", "reading"), 1)]
+    deliver(data_dir, "telemetry", [*rows, *rows[:9], *blanks])
     return data_dir
 
 
@@ -78,6 +79,17 @@ def test_the_leak_probability_rises_once_a_cable_leaks(spark, cables, out_dir):
     assert rows_of(spark.read.parquet(f"{out_dir}/cable_leaks/days").select("n_minutes")) == [(24,)] * 27
 
 
+def test_a_daily_score_is_the_fit_of_its_trailing_week(spark, cables):
+    hours = run_sql(cables, sql.COMPONENT_HOURS).to_pandas()
+    week = hours.query("component == 'tight' and '2021-11-03' <= hour_utc < '2021-11-10'")
+    design = np.column_stack([np.ones(168), week["temperature"], (week["hour_utc"] - START) / timedelta(days=1)])
+    (_, per_degree, per_day), (squares,), *_ = np.linalg.lstsq(design, week["pressure"])
+    error = np.sqrt(squares / 165) * np.linalg.norm(np.linalg.pinv(design)[2])
+
+    scores = jobs.cable_leak_detection(spark, cables).where("component = 'tight' and score_day = '2021-11-09'")
+    assert_same_rows(scores.drop("station", "component", "score_day"), [(168, per_degree, per_day, error, 0.0)])
+
+
 def test_daily_runs_with_late_rows_and_a_stop_end_like_one_full_run(spark, cables, out_dir):
     late = {"id": 10**6, "tag": "tight bar", "ts": "2021-11-04 12:00", "inserted_at": "2021-11-08", "reading": 20.0}
     deliver(cables, "telemetry", [late])

@@ -33,6 +33,9 @@ def start_test_session() -> SparkSession:
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.maxMetadataStringLength": "2000",
         "spark.driver.memory": "4g",
+        # The tests run thousands of tiny queries, for which quick compilation matters more than fast code.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.codegen.cache.maxEntries": "3000",
         "spark.ui.showConsoleProgress": "false",
     }
     spark = build_session("wattloom-tests", "local[*]", settings)

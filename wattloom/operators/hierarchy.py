@@ -63,7 +63,7 @@ def sum_descendants(nodes: DataFrame, measures: Sequence[str]) -> DataFrame:
     values to its ``s``-th ancestor extends that to ``2s`` links.
     """
     own = [F.col(name).alias(f"_own_{name}") for name in measures]
-    nothing_yet = [(F.col(name) - F.col(name)).alias(name) for name in measures]
+    nothing_yet = [F.lit(0).cast(nodes.schema[name].dataType).alias(name) for name in measures]
     state = nodes.select("id", F.col("parent").alias("_ancestor"), F.col("id").alias("_lowest"), *own, *nothing_yet)
 
     walking, reached = F.col("_ancestor").isNotNull(), F.col("_reached")

@@ -15,6 +15,13 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 <= cores else scan
 
 
+def fan_out(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Divide rows that are few, but each a lot of work, over all tasks. Spark would go by their size and use one."""
+    spark = rows.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(tasks, *keys)
+
+
 def key_hash(keys: Sequence[str]) -> Column:
     """A column to put before ``keys`` where Spark groups by sorting. It leaves the groups as they are.
 
@@ -25,13 +32,8 @@ def key_hash(keys: Sequence[str]) -> Column:
 
 
 def repeat_rows(rows: DataFrame, times: Column, piece: int = 100_000) -> DataFrame:
-    """Emit each row ``times`` times, numbered from 1 in ``copy_no``.
-
-    A large count is cut into pieces that different tasks expand. The number of tasks is fixed, since Spark would
-    judge by the size of the pieces and give them all to one.
-    """
+    """Emit each row ``times`` times, numbered in ``copy_no``. A large count is expanded in pieces, by many tasks."""
     counted = rows.withColumn("_times", times.cast("long")).where("_times > 0")
     pieces = counted.withColumn("_first", F.explode(F.expr(f"sequence(1L, _times, {piece}L)")))
-    shared_out = pieces.repartition(rows.sparkSession.sparkContext.defaultParallelism, *pieces.columns)
     numbers = F.sequence("_first", F.least("_times", F.col("_first") + piece - 1))
-    return shared_out.select(*rows.columns, F.explode(numbers).alias("copy_no"))
+    return fan_out(pieces, pieces.columns).select(*rows.columns, F.explode(numbers).alias("copy_no"))

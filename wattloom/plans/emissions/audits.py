@@ -56,11 +56,12 @@ def restate(output: DataFrame, declarations: DataFrame, before: int, after: int)
 
     was, now = F.col("before").isNotNull(), F.col("after").isNotNull()
     coverage = F.when(was & now, "both").when(now, "added").when(was, "dropped").otherwise("neither")
+    # Adding zero keeps negative output at a rate of zero from showing as -0.0.
     return (
         sum_by(output, ["gsrn"], ["kwh"])
         .join(per_kwh, "gsrn", "left")
         .withColumn("coverage", coverage)
-        .selectExpr("gsrn", "kwh", "kwh * before as co2_before", "kwh * after as co2_after", "coverage")
+        .selectExpr("gsrn", "kwh", "kwh * before + 0 as co2_before", "kwh * after + 0 as co2_after", "coverage")
     )
 
 

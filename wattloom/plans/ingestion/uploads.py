@@ -26,13 +26,13 @@ def validate_uploads(
     folder = job_folder(spark, out_dir, "uploads")
     origin = ["file_id", "record_no", "feed", "arrived_at"]
     records = validate_records(read_table(spark, data_dir, "source_files"), feeds)
-    judged = materialize(records.selectExpr(*origin, "coalesce(to_json(record), broken_text) as text", "verdict"))
+    checked = materialize(records.selectExpr(*origin, "coalesce(to_json(record), broken_text) as text", "verdict"))
 
-    valid = judged.where("verdict = 'ok'").select(*origin, F.parse_json("text").alias("record"))
+    valid = checked.where("verdict = 'ok'").select(*origin, F.parse_json("text").alias("record"))
     landing = Dataset(f"{folder}/records", valid.schema, "arrived_at", Resolution.HOUR, ["feed"], file_format="json")
     append_new(landing, valid, ["file_id", "record_no"])
-    quarantine(folder, judged.where("verdict != 'ok'"))
-    return judged.select("file_id", "record_no", "feed", "verdict")
+    quarantine(folder, checked.where("verdict != 'ok'"))
+    return checked.select("file_id", "record_no", "feed", "verdict")
 
 
 def export_uploads_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -11,6 +11,7 @@ from wattloom.functions.codes import reverse_corridor
 from wattloom.functions.numbers import round_half_even, total
 from wattloom.functions.times import HOUR, ISO_MINUTES, closed_months, date_array, format_time
 from wattloom.operators.aggregates import monthly_mean, year_end_value
+from wattloom.operators.partitioning import fan_out
 from wattloom.plans.market.auctions import FIRST_DELIVERY, deciding_auctions, known_borders, months_in_period
 from wattloom.sources.dataset import Dataset, Resolution
 from wattloom.sources.tables import read_table
@@ -113,8 +114,7 @@ def _read_terms(spark: SparkSession, data_dir: str, months: list[date], borders:
         chosen = spark.createDataFrame([(border,) for border in set(borders)], "border string")
         chosen = chosen.where(reverse_corridor(F.col("border")).isNotNull())
     terms = monthly_terms(auctions, read_table(spark, data_dir, "currency_rates"), chosen, months)
-    # Spark sizes tasks by their input, and cannot know that each of these rows becomes a month of hours.
-    return terms.repartition(spark.sparkContext.defaultParallelism, "border", "month_start")
+    return fan_out(terms, ["border", "month_start"])
 
 
 def congestion_rent_hourly(

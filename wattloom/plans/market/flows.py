@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wattloom.functions.numbers import total
 from wattloom.functions.times import HOUR
 from wattloom.operators.aggregates import resample
+from wattloom.operators.partitioning import fan_out
 from wattloom.sources.exports import publish_report
 from wattloom.sources.responses import CONSUMPTION_FEED, FLOW_FEED, all_results, good_results, screen_responses
 from wattloom.sources.tables import PRODUCTION_DATASETS, read_table
@@ -110,8 +111,7 @@ def trace_origins(flows: DataFrame, readings: DataFrame) -> DataFrame:
         )
 
     schema = "hour_utc timestamp_ntz, price_area string, origin_area string, origin_share double"
-    by_hour = hourly.repartition(hourly.sparkSession.sparkContext.defaultParallelism, "timestamp_utc")
-    return by_hour.groupBy("timestamp_utc").applyInPandas(solve_hour, schema)
+    return fan_out(hourly, ["timestamp_utc"]).groupBy("timestamp_utc").applyInPandas(solve_hour, schema)
 
 
 def _read_flows(spark: SparkSession, data_dir: str) -> DataFrame:

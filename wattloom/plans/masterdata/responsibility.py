@@ -54,17 +54,17 @@ def attribute_production(output: DataFrame, periods: DataFrame) -> DataFrame:
     output = output.withColumn("month_start", month_start(F.col("hour_utc")))
     months = _spans(output, PLANT_MONTH)
     candidates = _touching(periods, months, ["gsrn"])
-    judged = materialize(_strongest_claims(months, candidates, PLANT_MONTH))
+    claimed = materialize(_strongest_claims(months, candidates, PLANT_MONTH))
     is_settled = F.col("strongest").eqNullSafe(F.col("covering"))
 
-    contested = judged.where(~is_settled)
+    contested = claimed.where(~is_settled)
     contenders = _touching(periods, contested, ["gsrn"]).where("covering is null or claim >= covering")
     plant_time = [*PLANT_MONTH, "hour_utc"]
     times = _spans(join_skewed(output, contested.select(*PLANT_MONTH), PLANT_MONTH, "left_semi"), plant_time)
     candidates = _touching(contenders.select("month_start", *periods.columns), times, PLANT_MONTH)
     decided = _strongest_claims(times, candidates, plant_time).drop("hour_utc")
 
-    attributed = judged.where(is_settled).unionByName(decided)
+    attributed = claimed.where(is_settled).unionByName(decided)
     return attributed.groupBy("month_start", F.col("strongest.actor_id").alias("actor_id")).agg(
         F.count_distinct("gsrn").alias("n_plants"), F.sum("n_readings").alias("n_readings"), F.sum("kwh").alias("kwh")
     )

@@ -65,7 +65,10 @@ def forecast_wind(history: DataFrame, model: DataFrame) -> DataFrame:
 
 
 def daily_profiles(readings: DataFrame) -> DataFrame:
-    """Each plant's mean output in the 24 hours of the UTC day, scaled to a sum of 1, as the array ``profile``."""
+    """Each plant's mean output in the 24 hours of the UTC day, scaled to a sum of 1, as the array ``profile``.
+
+    The last digits are rounded away, so that plants which differ only in size have the very same profile.
+    """
     output = plant_output(readings).where("kwh is not null")
     hours = output.groupBy("gsrn", F.hour("hour_utc").alias("hour")).agg(
         F.count("*").alias("n_readings"), (repeatable_sum("kwh") / F.count("*")).alias("mean")
@@ -77,7 +80,7 @@ def daily_profiles(readings: DataFrame) -> DataFrame:
     return (
         plants.withColumn("day_total", F.aggregate("means", F.lit(0.0), lambda so_far, mean: so_far + mean))
         .where("size(means) = 24 and day_total > 0")
-        .selectExpr("gsrn", "n_readings", "transform(means, mean -> mean / day_total) as profile")
+        .selectExpr("gsrn", "n_readings", "transform(means, mean -> round(mean / day_total, 12)) as profile")
     )
 
 

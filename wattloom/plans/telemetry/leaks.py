@@ -126,21 +126,29 @@ def cable_leak_detection(
     day = F.col("ts").cast("date")
     news = known.where((F.col("inserted_at") >= moment(last_run)) | (F.col("ts") >= moment(last_run.date())))
     changed = sorted(row[0] for row in news.select(day).distinct().collect())
-    rescored = sorted({first + ahead * DAY for first in changed for ahead in range(window_days)})
-    earliest = min(changed, default=as_of.date())
+    rows = filter_period(known, "ts", min(changed, default=None)).where(F.array_contains(date_array(changed), day))
 
-    rows = filter_period(known, "ts", earliest).where(F.array_contains(date_array(changed), day))
-    minutes = component_series(corrected_samples(rows), sensors, MINUTE)
+    scores = _store_cable_days(component_series(corrected_samples(rows), sensors, MINUTE), changed, window_days, folder)
+    state.save(as_of.isoformat())
+    return scores.read(spark)
+
+
+def _store_cable_days(minutes: DataFrame, changed: list[date], window_days: int, folder: str) -> Dataset:
+    """Replace the changed days of the minute and day series, and the scores that depend on them."""
     minute_series = Dataset(f"{folder}/minutes", minutes.schema, "ts", Resolution.DAY)
     minute_series.replace_partitions(minutes)
-    recent = minute_series.read_range(spark, earliest - (window_days - 1) * DAY)
+
+    def near_changed(offsets: range) -> Column:
+        return date_array(sorted({day + offset * DAY for day in changed for offset in offsets}))
+
+    def stored_minutes(days: Column) -> DataFrame:
+        return minute_series.read_around(minutes.sparkSession.tvf.explode(days).toDF("ts"))
 
     daily = [F.count("*").alias("n_minutes"), *(F.avg(kind).alias(kind) for kind in SENSOR_UNITS)]
-    days = resample(recent.where(F.array_contains(date_array(changed), day)), COMPONENT, "ts", DAY, *daily)
-    Dataset(f"{folder}/days", days.schema, "ts", Resolution.DAY).replace_partitions(days)
+    day_series = resample(stored_minutes(date_array(changed)), COMPONENT, "ts", DAY, *daily)
+    Dataset(f"{folder}/days", day_series.schema, "ts", Resolution.DAY).replace_partitions(day_series)
 
-    scores = daily_leak_scores(recent, window_days).where(F.array_contains(date_array(rescored), F.col("score_day")))
-    score_table = Dataset(f"{folder}/scores", scores.schema, "score_day", Resolution.DAY)
-    score_table.replace_partitions(scores)
-    state.save(as_of.isoformat())
-    return score_table.read(spark)
+    scores = daily_leak_scores(stored_minutes(near_changed(range(1 - window_days, window_days))), window_days)
+    table = Dataset(f"{folder}/scores", scores.schema, "score_day", Resolution.DAY)
+    table.replace_partitions(scores.where(F.array_contains(near_changed(range(window_days)), F.col("score_day"))))
+    return table

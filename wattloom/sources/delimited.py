@@ -26,7 +26,7 @@ def csv_header(content: Column, encoding: str = LATIN_1) -> Column:
 
 def _decode(content: Column, encoding: str) -> Column:
     """Spreadsheet programs put a byte order mark before UTF-8."""
-    return F.ltrim(F.decode(content, encoding), F.lit("﻿"))
+    return F.ltrim(F.decode(content, encoding), F.lit("\N{BYTE ORDER MARK}"))
 
 
 def _cells(line: Column) -> Column:
