@@ -141,7 +141,7 @@ def test_signed_flows_are_exported_with_their_total(spark, tiny_dir, out_dir):
 
 
 def test_origins_are_traced_around_a_circle_but_not_through_an_area_without_production(spark):
-    noon, later = "2021-01-01 12:15", "2021-01-01 13:00"
+    noon, later = "2021-01-01 12:15", "9999-12-31 13:00"
     links = [("A", "B", 1.0), ("B", "A", 1.0), ("B", "X", 2.0), ("X", "Y", 5.0), ("A", "Y", 0.0), ("A", "A", 9.0)]
     flows = frame(
         spark,
@@ -164,6 +164,12 @@ def test_origins_are_traced_around_a_circle_but_not_through_an_area_without_prod
     )
 
 
+def test_an_hour_with_flows_but_no_production_has_no_shares(spark):
+    flow_columns = "timestamp_utc timestamp_ntz, in_area string, out_area string, qnt double"
+    readings = frame(spark, "dataset string, timestamp_utc timestamp_ntz, price_area string, qnt double", [])
+    assert trace_origins(frame(spark, flow_columns, [("9999-01-01", "A", "B", 1.0)]), readings).count() == 0
+
+
 def test_origin_shares_equal_those_found_by_repeated_mixing(spark, sample_dir):
     supplies = defaultdict(dict)
     for hour, area, source, qnt in rows_of(run_sql(sample_dir, sql.HOURLY_SUPPLIES)):

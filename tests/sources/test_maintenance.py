@@ -1,3 +1,4 @@
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -40,6 +41,13 @@ def test_a_merge_adds_each_unseen_record_once(spark, table, rows, monkeypatch, f
     assert data_files(table.path) == files
 
 
+def test_task_output_that_a_killed_merge_left_behind_is_not_committed_later(spark, table, rows):
+    record = (JULY, 1, "a")
+    replace(table, path=f"{table.path}/_temporary/0/task_202111201000_0001_m_000000").append(rows(record))
+    maintenance.merge_unique(table, rows(record))
+    assert_same_rows(table.read(spark), [record])
+
+
 def test_a_snapshot_can_be_merged_into(spark, rows, out_dir):
     snapshot = Dataset(out_dir, rows().schema)
     for note in "aba":

@@ -2,12 +2,12 @@
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattloom.functions.numbers import total
-from wattloom.functions.times import HOUR
-from wattloom.operators.aggregates import resample
+from wattloom.functions.times import HOUR, step_number, step_start
+from wattloom.operators.aggregates import resample, sum_by
 from wattloom.operators.partitioning import fan_out
 from wattloom.sources.exports import publish_report
 from wattloom.sources.responses import CONSUMPTION_FEED, FLOW_FEED, all_results, good_results, screen_responses
@@ -81,14 +81,17 @@ def trace_origins(flows: DataFrame, readings: DataFrame) -> DataFrame:
     # Production is written as a flow from an area to itself.
     produced = readings.where(F.col("dataset").isin(*PRODUCTION_DATASETS) & (F.col("qnt") > 0))
     supplies = crossings.union(produced.select("timestamp_utc", "price_area", "price_area", "qnt"))
-    hourly = resample(supplies, ["in_area", "out_area"], "timestamp_utc", HOUR, F.sum("qnt").alias("qnt"))
-
-    def solve_hour(hour: pd.DataFrame) -> pd.DataFrame:
-        places, areas = pd.factorize(np.concatenate([hour["in_area"], hour["out_area"]]))
+    # Hours travel as numbers, since pandas cannot hold every timestamp that Spark can.
+    numbered = supplies.withColumn("hour", step_number(F.col("timestamp_utc"), HOUR))
+    hourly = fan_out(sum_by(numbered, ["hour", "in_area", "out_area"], ["qnt"]), ["hour"])
+    has_flows = F.bool_or(F.col("in_area") != F.col("out_area")).over(Window.partitionBy("hour"))
+
+    # Defined here so that it travels with the job, and executors need not have this package installed.
+    def solve_hour(key: tuple, terms: pd.DataFrame) -> pd.DataFrame:
+        places, areas = pd.factorize(np.concatenate([terms["in_area"], terms["out_area"]]))
         supply = np.zeros((len(areas), len(areas)))
-        supply[places[: len(hour)], places[len(hour) :]] = hour["qnt"]
+        supply[places[: len(terms)], places[len(terms) :]] = terms["qnt"]
         is_home = supply.diagonal() > 0
-        has_flows = np.count_nonzero(supply) > is_home.sum()
 
         # An area that produces nothing is its own origin, whatever flows into it.
         mix = np.eye(len(areas))
@@ -100,18 +103,14 @@ def trace_origins(flows: DataFrame, readings: DataFrame) -> DataFrame:
         reaches = mix > 0
         for _ in range(len(areas).bit_length()):
             reaches = reaches @ reaches
-        area, origin = np.nonzero(reaches & is_home[:, None] & has_flows)
-        return pd.DataFrame(
-            {
-                "hour_utc": hour["timestamp_utc"].to_numpy()[:1].repeat(len(area)),
-                "price_area": areas[area],
-                "origin_area": areas[origin],
-                "origin_share": shares[area, origin],
-            }
-        )
-
-    schema = "hour_utc timestamp_ntz, price_area string, origin_area string, origin_share double"
-    return fan_out(hourly, ["timestamp_utc"]).groupBy("timestamp_utc").applyInPandas(solve_hour, schema)
+        area, origin = np.nonzero(reaches & is_home[:, None])
+        found = {"price_area": areas[area], "origin_area": areas[origin], "origin_share": shares[area, origin]}
+        return pd.DataFrame({"hour": key[0], **found})
+
+    traded = hourly.withColumn("has_flows", has_flows).where("has_flows")
+    schema = "hour bigint, price_area string, origin_area string, origin_share double"
+    solved = traded.groupBy("hour").applyInPandas(solve_hour, schema)
+    return solved.select(step_start(F.col("hour"), HOUR).alias("hour_utc"), *solved.columns[1:])
 
 
 def _read_flows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,7 +29,7 @@ hours AS (
     SELECT *, unnest(range(TIMESTAMP '2020-01-01', TIMESTAMP '2021-11-01', INTERVAL 1 HOUR)) AS hour_utc
     FROM {_BORDERS}),
 means AS (
-    SELECT date_trunc('month', rate_date) AS m, round_even(avg(eur::DECIMAL(18, 10)) * 100, 0) / 100 AS rate_mean
+    SELECT date_trunc('month', rate_date) AS m, round_even(avg(eur::DECIMAL(28, 10)) * 100, 0) / 100 AS rate_mean
     FROM currency_rates GROUP BY 1),
 year_ends AS (
     SELECT year(rate_date) AS y, arg_max(eur, rate_date) AS rate_year_end

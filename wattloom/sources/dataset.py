@@ -4,6 +4,7 @@ Plain files have no locks, so a dataset must have one writer at a time.
 """
 
 import re
+import secrets
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
@@ -66,8 +67,8 @@ class Dataset:
     """Where and how a table is stored.
 
     Its folders are ``keys``, then the parts of ``time_column`` down to ``resolution``, then ``sub_keys``. With none
-    of these it is a snapshot. Key columns must not be null. ``folder_prefix`` renames the time folders for tables
-    that have a column such as ``month`` of their own.
+    of these it is a snapshot. Key columns must not hold null or Spark's folder name for it. ``folder_prefix`` renames
+    the time folders for tables that have a column such as ``month`` of their own.
     """
 
     path: str
@@ -163,6 +164,8 @@ class Dataset:
             rows = rows.hint("rebalance", *self.folders)
         rows = rows.withColumns({name: self._folder_text(name) for name in self._time_folders[1:]})
         options = {**_WRITE_OPTIONS[self.file_format], "maxRecordsPerFile": self.max_records_per_file, **options}
+        # Writes share one work folder by default, and a commit would take in the files that a killed write left there.
+        options["mapreduce.job.application.attempt.id"] = secrets.randbelow(2**31)
         with temporary_settings(rows.sparkSession, _USE_ALL_CORES if self.folders else {}):
             rows.write.save(self.path, self.file_format, mode, self.folders, **options)
 

@@ -1,11 +1,14 @@
 """Listing folders and keeping small state files on whatever file system Spark is configured for."""
 
 import json
+from contextlib import suppress
 from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+_DRAFT_SUFFIX = ".draft"
+
 
 def _hadoop(spark: SparkSession):
     return spark._jvm.org.apache.hadoop.fs
@@ -16,6 +19,14 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
+def _read_json(file_system, location) -> Any:
+    stream = file_system.open(location)
+    try:
+        return json.loads(bytes(stream.readAllBytes()))
+    finally:
+        stream.close()
+
+
 def existing_children(spark: SparkSession, folder: str, children: list[str]) -> list[str]:
     """The full paths of those relative paths that exist under ``folder``."""
     file_system, location = _locate(spark, folder)
@@ -44,18 +55,19 @@ class StateFile:
     def load(self, default: Any = None) -> Any:
         """The saved value, or ``default`` if none has been saved."""
         file_system, location = _locate(self.spark, self.path)
-        if not file_system.exists(location):
-            return default
-        stream = file_system.open(location)
-        try:
-            return json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()
+        if file_system.exists(location):
+            return _read_json(file_system, location)
+        # Some file systems rename in two steps. A stop between them leaves the value only in the finished draft.
+        draft = location.suffix(_DRAFT_SUFFIX)
+        if file_system.exists(draft):
+            with suppress(json.JSONDecodeError):
+                return _read_json(file_system, draft)
+        return default
 
     def save(self, value: Any) -> None:
         """Replace the value by renaming a finished draft, so that a stop never leaves half a file."""
         file_system, location = _locate(self.spark, self.path)
-        draft = location.suffix(".draft")
+        draft = location.suffix(_DRAFT_SUFFIX)
         stream = file_system.create(draft, True)
         try:
             stream.write(json.dumps(value).encode())

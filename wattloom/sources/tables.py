@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.defaults import FILES_PER_BATCH
+from wattloom.sources.filesystem import existing_children
 
 # The columns of a plant declaration: those that hold text and those that hold numbers.
 DECLARATION_TEXTS = "aar vrkgsrn kilde vrk_id vrkkortnavn prisomraade vaerkstype bkode rapgrp snap scada".split()
@@ -75,6 +76,8 @@ def read_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Read one input table as a stream of its files, oldest first and each file once."""
+    if not existing_children(spark, str(data_dir), [f"{name}.parquet"]):
+        raise FileNotFoundError(f"there is no table {name} in {data_dir}")
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     # By default Spark passes over files that are a week older than the newest, but no delivery is too late here.
     reader = reader.option("maxFileAge", "36500d")
