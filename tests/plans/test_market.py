@@ -94,6 +94,19 @@ def test_the_statement_counts_incomplete_hours_and_runs_through_the_year(spark,
     assert_same_rows(statement.select("n_hours", "n_incomplete", "rent_dkk", "ytd_rent_dkk"), expected)
 
 
+@pytest.mark.parametrize("name", ["congestion_rent_hourly", "congestion_rent_monthly_statement"])
+def test_maintenances_that_overlap_and_cross_month_ends(spark, market, name):
+    maintenances = {
+        ("monthly", "D1-DE"): ("2021-01-20T00:00:00Z", "2021-02-01T00:59:59Z", 1.0),
+        ("monthly", "DE-D1"): ("2021-02-28T23:00:00Z", "9999-12-31T23:00:00Z", None),
+        ("yearly", "D1-DE"): ("2021-01-31T23:00:00Z", "2021-04-01T00:00:00Z", 0.0),
+        ("yearly", "DE-D1"): ("2021-02-20T00:00:00Z", "2021-02-10T00:00:00Z", 2.0),
+    }
+    polls = [poll(seq, *leg, 70.0, 1.25, maintenance) for seq, (leg, maintenance) in enumerate(maintenances.items())]
+    deliver(market, "auctions", polls)
+    assert assert_matches_sql(getattr(jobs, name)(spark, market), market, getattr(sql, name.upper())) > 0
+
+
 def test_maintenance_counts_only_within_the_delivery_period(spark, data_dir):
     bounds = {
         "inside": ("2021-02-10T06:20:00Z", "2021-02-10T08:00:00Z"),

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from wattloom.functions.evaluation import once
+
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -14,18 +16,13 @@ def _sealed(text: Column) -> Column:
 def parse_document(text: Column, data_type: str) -> Column:
     """Read one JSON document as the DDL type ``data_type``. Text that is not valid JSON gives null."""
     parsed = F.from_json(_sealed(text), f"document {data_type}, complete boolean", _STANDARD_JSON)
-    return _once(parsed, lambda sealed: F.when(sealed["complete"], sealed["document"]))
+    return once(parsed, lambda sealed: F.when(sealed["complete"], sealed["document"]))
 
 
 def parse_array(text: Column) -> Column:
     """The elements of a JSON array as variants. Null if the text is not a valid JSON array."""
     parsed = F.try_parse_json(_sealed(text)).try_cast("struct<document: array<variant>, complete: boolean>")
-    return _once(parsed, lambda sealed: F.when(sealed["complete"], sealed["document"]))
-
-
-def _once(value: Column, use) -> Column:
-    """Evaluate a costly ``value`` a single time, however often ``use`` refers to it."""
-    return F.transform(F.array(value), use)[0]
+    return once(parsed, lambda sealed: F.when(sealed["complete"], sealed["document"]))
 
 
 def field(record: Column, name: str) -> Column:
@@ -59,4 +56,4 @@ def canonical_json(record: Column) -> Column:
         respelled = F.array_join(F.transform(F.regexp_extract_all(text, F.lit(tokens), 0), respell), "")
         return F.when(text.rlike(r"\d(?:\.0|E-?\d+)[,}\]]"), respelled).otherwise(text)
 
-    return _once(F.to_json(record), settle)
+    return once(F.to_json(record), settle)

@@ -4,7 +4,7 @@ Each is a single grouped aggregation that combines rows before the shuffle, so a
 Rows with a null key belong to no group, and a sum of only nulls is 0.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -36,7 +36,9 @@ def pivot_mean(rows: DataFrame, keys: Sequence[str], label: Column, classes: Seq
     return _pivot(with_keys(rows, [measure]), keys, label, classes, F.col(measure), F.avg)
 
 
-def _pivot(rows: DataFrame, keys: Sequence[str], label: Column, classes: Sequence[str], value: Column, aggregate):
+def _pivot(
+    rows: DataFrame, keys: Sequence[str], label: Column, classes: Sequence[str], value: Column, aggregate: Callable
+) -> DataFrame:
     """Conditional aggregates need one shuffle, where ``GroupedData.pivot`` needs two."""
     labelled = with_keys(rows, keys).select(*keys, label.alias("_class"), value.alias("_value"))
     cells = (aggregate(F.when(F.col("_class") == name, F.col("_value"))).alias(name) for name in classes)

@@ -1,6 +1,6 @@
 """Choosing rows by their order: the first or last of a key, its repeats, the top few, one page."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,7 +23,7 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return _one_per_key(rows, keys, order, F.max)
 
 
-def _one_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick) -> DataFrame:
+def _one_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable) -> DataFrame:
     chosen = rows.groupBy(key_hash(keys), *keys).agg(pick(_ranking(rows, keys, order)).alias("_row"))
     return chosen.select(*keys, "_row.*").select(*rows.columns)
 

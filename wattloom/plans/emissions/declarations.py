@@ -102,10 +102,11 @@ def read_declarations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_plant_declarations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean all editions of the plant declarations, store them by edition year and export them."""
-    cleaned = read_declarations(spark, data_dir)
     folder = job_folder(spark, out_dir, "clean_plant_declarations")
-    filed = cleaned.withColumn("edition", edition_folder(F.col("aar")))
-    Dataset(f"{folder}/table", filed.schema, keys=["edition"]).replace_partitions(filed)
+    filed = read_declarations(spark, data_dir).withColumn("edition", edition_folder(F.col("aar")))
+    table = Dataset(f"{folder}/table", filed.schema, keys=["edition"])
+    table.replace_all(filed)
+    cleaned = table.read(spark).drop("edition")
     publish_report(cleaned, folder)
     return cleaned
 

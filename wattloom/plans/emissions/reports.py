@@ -159,7 +159,7 @@ def co2_intensity_by_area(spark: SparkSession, data_dir: str, *, as_of: datetime
 
 
 def consumption_co2_intensity(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
-    """Give the hourly CO2 intensity of the power used in each price area, following imports back to their origin."""
+    """Give the CO2 intensity of the power used in each price area, imports included, for every hour with flows."""
     return consumed_intensity(flow_origin_tracing(spark, data_dir), co2_intensity_by_area(spark, data_dir, as_of=as_of))
 
 

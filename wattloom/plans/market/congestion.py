@@ -9,7 +9,7 @@ from wattloom.defaults import AS_OF
 from wattloom.errors import require_none
 from wattloom.functions.codes import reverse_corridor
 from wattloom.functions.numbers import round_half_even, total
-from wattloom.functions.times import HOUR, ISO_MINUTES, closed_months, date_array, format_time
+from wattloom.functions.times import HOUR, ISO_MINUTES, closed_months, date_array, format_time, steps_between
 from wattloom.operators.aggregates import monthly_mean, year_end_value
 from wattloom.operators.partitioning import fan_out
 from wattloom.plans.market.auctions import FIRST_DELIVERY, deciding_auctions, known_borders, months_in_period
@@ -25,6 +25,7 @@ LEGS = {
     "year_imp": ("yearly", "import"),
 }
 RATES = ["rate_year_end", "rate_mean"]
+SPAN_COLUMNS = ["border", "month_start", "first_hour", "n_hours"]
 
 
 def monthly_terms(auctions: DataFrame, rates: DataFrame, borders: DataFrame, months: list[date]) -> DataFrame:
@@ -60,21 +61,34 @@ def monthly_terms(auctions: DataFrame, rates: DataFrame, borders: DataFrame, mon
     )
 
 
-def hourly_rent(terms: DataFrame) -> DataFrame:
-    """Expand ``monthly_terms`` to UTC hours, apply maintenance and price the capacity. This needs no shuffle."""
-    last_hour = 24 * F.day(F.last_day("month_start")) - 1
-    hours = terms.withColumn("_hour", F.explode(F.sequence(F.lit(0), last_hour)))
-    hours = hours.withColumn("hour_utc", F.col("month_start").cast("timestamp_ntz") + F.lit(HOUR) * F.col("_hour"))
+def rent_spans(terms: DataFrame) -> DataFrame:
+    """Cut ``monthly_terms`` into spans of hours that all earn the same, and give the figures of one such hour.
+
+    Within a month, figures change only where a maintenance starts or ends, so there are nine spans at most. A span
+    begins ``first_hour`` hours into its month and lasts ``n_hours``.
+    """
+    hours_in_month = 24 * F.day(F.last_day("month_start"))
+    changes = [F.lit(0), hours_in_month]
+    for offer in map(F.col, LEGS):
+        changes += [_hour_of_month(offer["reduced_from"]), _hour_of_month(offer["reduced_through"]) + 1]
+    cuts = F.sort_array(F.array_distinct(F.filter(F.array(*changes), lambda hour: hour.between(0, hours_in_month))))
+    spans = (
+        terms.withColumn("cuts", cuts)
+        .select("*", F.posexplode_outer("cuts").alias("index", "first_hour"))
+        .withColumn("n_hours", F.get("cuts", F.col("index") + 1) - F.col("first_hour"))
+        .where("n_hours is not null")
+    )
 
     sold = {}
     for leg in LEGS:
         offer = F.col(leg)
-        is_reduced = F.col("hour_utc").between(offer["reduced_from"], offer["reduced_through"])
+        is_reduced = _time_in_month(F.col("first_hour")).between(offer["reduced_from"], offer["reduced_through"])
         sold[f"{leg}_cap"] = F.when(is_reduced, offer["reduced_capacity"]).otherwise(offer["capacity"])
         sold[f"{leg}_price"] = offer["price"]
 
-    in_eur = hours.withColumns(sold).selectExpr(
-        *("border", "month_start", "hour_utc", *sold),
+    in_eur = spans.withColumns(sold).selectExpr(
+        *SPAN_COLUMNS,
+        *sold,
         "-(month_exp_cap + year_exp_cap) as export_capacity",
         "month_imp_cap + year_imp_cap as import_capacity",
         *RATES,
@@ -89,18 +103,36 @@ def hourly_rent(terms: DataFrame) -> DataFrame:
     )
 
 
+def hourly_rent(spans: DataFrame) -> DataFrame:
+    """Repeat the figures of ``rent_spans`` for each of their UTC hours."""
+    hours = spans.withColumn("hour", F.explode(F.expr("sequence(first_hour, first_hour + n_hours - 1)")))
+    return hours.select("border", _time_in_month(F.col("hour")).alias("hour_utc"), *spans.drop(*SPAN_COLUMNS).columns)
+
+
+def _hour_of_month(time: Column) -> Column:
+    return steps_between(F.col("month_start").cast("timestamp_ntz"), time, HOUR)
+
+
+def _time_in_month(hour: Column) -> Column:
+    return F.col("month_start").cast("timestamp_ntz") + F.lit(HOUR) * hour
+
+
 def convert_currency(amount: Column, rate: Column) -> Column:
     """An amount at a rate that is quoted per 100 units, rounded to two places."""
     return round_half_even(amount * rate / 100)
 
 
-def monthly_statement(hours: DataFrame) -> DataFrame:
-    """Sum ``hourly_rent`` per border and month, with the hours that lack a rent and the year's running total."""
-    months = hours.groupBy("border", "month_start").agg(
-        F.count("*").alias("n_hours"),
-        F.count_if(F.col("monthly_rent_dkk").isNull() | F.col("yearly_rent_dkk").isNull()).alias("n_incomplete"),
-        (total("monthly_rent_eur") + total("yearly_rent_eur")).alias("rent_eur"),
-        (total("monthly_rent_dkk") + total("yearly_rent_dkk")).alias("rent_dkk"),
+def monthly_statement(spans: DataFrame) -> DataFrame:
+    """Sum ``rent_spans`` per border and month, with the hours that lack a rent and the year's running total."""
+
+    def over_hours(figure: str) -> Column:
+        return total(F.col("n_hours") * F.expr(figure))
+
+    months = spans.groupBy("border", "month_start").agg(
+        F.sum("n_hours").alias("n_hours"),
+        over_hours("int(monthly_rent_dkk is null or yearly_rent_dkk is null)").alias("n_incomplete"),
+        (over_hours("monthly_rent_eur") + over_hours("yearly_rent_eur")).alias("rent_eur"),
+        (over_hours("monthly_rent_dkk") + over_hours("yearly_rent_dkk")).alias("rent_dkk"),
     )
     year_so_far = Window.partitionBy("border", F.year("month_start")).orderBy("month_start")
     return months.withColumn("ytd_rent_dkk", F.sum("rent_dkk").over(year_so_far))
@@ -113,8 +145,7 @@ def _read_terms(spark: SparkSession, data_dir: str, months: list[date], borders:
     else:
         chosen = spark.createDataFrame([(border,) for border in set(borders)], "border string")
         chosen = chosen.where(reverse_corridor(F.col("border")).isNotNull())
-    terms = monthly_terms(auctions, read_table(spark, data_dir, "currency_rates"), chosen, months)
-    return fan_out(terms, ["border", "month_start"])
+    return monthly_terms(auctions, read_table(spark, data_dir, "currency_rates"), chosen, months)
 
 
 def congestion_rent_hourly(
@@ -133,13 +164,14 @@ def congestion_rent_hourly(
     ``borders``, all borders in the auctions are covered. A missing auction or rate leaves nulls or, if ``strict``,
     fails the job before anything is written.
     """
-    terms = checkpoint(_read_terms(spark, data_dir, closed_months(start, as_of), borders))
+    terms = _read_terms(spark, data_dir, closed_months(start, as_of), borders)
     if strict:
         missing = F.array_compact(F.array(*(F.when(F.col(name).isNull(), name) for name in [*LEGS, *RATES])))
         gaps = terms.select("border", "month_start", missing.alias("missing")).where("size(missing) > 0")
         require_none(gaps, "auctions or rates are missing")
 
-    hours = hourly_rent(terms).drop("month_start")
+    # The spans of one file are brought together before they become hours, so that no hour is shuffled.
+    hours = hourly_rent(checkpoint(fan_out(rent_spans(terms), ["border", "month_start"])))
     labelled = hours.withColumn("utc_time", format_time(F.col("hour_utc"), ISO_MINUTES))
     path = job_folder(spark, out_dir, "congestion_rent")
     table = Dataset(path, labelled.schema, "hour_utc", Resolution.MONTH, sub_keys=["border"])
@@ -156,4 +188,4 @@ def congestion_rent_monthly_statement(
     borders: list[str] | None = None,
 ) -> DataFrame:
     """Sum congestion rent into a monthly statement per border, with incomplete hours and year-to-date income."""
-    return monthly_statement(hourly_rent(_read_terms(spark, data_dir, closed_months(start, as_of), borders)))
+    return monthly_statement(rent_spans(_read_terms(spark, data_dir, closed_months(start, as_of), borders)))

@@ -8,17 +8,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattloom.functions.evaluation import once
+
 
 def column_positions(header: Column, names: Sequence[str]) -> Column:
     """The place, from 1, of each lower-case name in a header row, ignoring case. Null if one of them is missing."""
-    places = F.transform(
-        F.array(F.transform(header, lambda cell: F.lower(cell))),
-        lambda cells: F.transform(F.lit(list(names)), lambda name: F.array_position(cells, name).cast("int")),
-    )
-    return F.get(F.filter(places, lambda found: F.array_min(found) > 0), 0)
+
+    def places_in(cells: Column) -> Column:
+        return F.transform(F.lit(list(names)), lambda name: F.array_position(cells, name).cast("int"))
+
+    places = once(F.transform(header, lambda cell: F.lower(cell)), places_in)
+    return once(places, lambda found: F.when(F.array_min(found) > 0, found))
 
 
-def records_by_header(files: DataFrame, grid: Column, positions: str, names: Sequence[str], carry: Sequence[str]):
+def records_by_header(
+    files: DataFrame, grid: Column, positions: str, names: Sequence[str], carry: Sequence[str]
+) -> DataFrame:
     """One record for each row under the header: the ``carry`` columns of its file, ``line_no`` and the named cells.
 
     ``positions`` names the column of ``files`` that holds the result of ``column_positions``.
