@@ -3,9 +3,12 @@
 import importlib
 import os
 import re
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
+from pyspark.sql import SparkSession
 
 from tests.support import assert_matches_sql, deliver, plan_of
 from wattloom import jobs
@@ -21,30 +24,49 @@ def sql_of(name: str) -> str | None:
 JOBS_WITH_SQL = [name for name in jobs.__all__ if sql_of(name)]
 
 
-@pytest.mark.parametrize("name", JOBS_WITH_SQL)
-def test_result_equals_sql(spark, sample_dir, name):
-    result = getattr(jobs, name)(spark, sample_dir)
-    assert assert_matches_sql(result, sample_dir, sql_of(name)) > 0
+def check_against_sql(spark: SparkSession, data_dir: str, name: str) -> None:
+    result = getattr(jobs, name)(spark, data_dir)
+    assert assert_matches_sql(result, data_dir, sql_of(name)) > 0
     assert not re.search("CartesianProduct|NestedLoopJoin|Python", plan_of(result))
 
 
-@pytest.mark.parametrize("name", JOBS_WITH_SQL)
-def test_result_equals_sql_despite_nulls_and_repeats(spark, name):
-    odd_dir = Path(os.environ["TEST_DATA_DIR"]) / "odd"
-    if not odd_dir.exists():
-        pytest.skip("there are no tables with added nulls and repeats")
-    assert assert_matches_sql(getattr(jobs, name)(spark, str(odd_dir)), str(odd_dir), sql_of(name)) > 0
+def check_without_rows(spark: SparkSession, data_dir: str, name: str) -> None:
+    calendar_rows = 46 if name == "declaration_month_readiness" else 0
+    assert len(getattr(jobs, name)(spark, data_dir).collect()) == calendar_rows
+
+
+def folder_of(tables: str) -> Path:
+    return Path(os.environ["TEST_DATA_DIR"]) / tables
 
 
 @pytest.fixture(scope="module")
-def empty_dir(spark, tmp_path_factory) -> str:
-    folder = str(tmp_path_factory.mktemp("empty"))
+def checks(spark, request, tmp_path_factory) -> Iterator[dict[tuple[str, str], Future]]:
+    """The checks of all selected tests, run side by side: one job on small tables leaves most cores idle."""
+    empty_dir = str(tmp_path_factory.mktemp("empty"))
     for table in SCHEMAS:
-        deliver(folder, table, [])
-    return folder
+        deliver(empty_dir, table, [])
+
+    def run(name: str, tables: str) -> None:
+        if tables == "empty":
+            check_without_rows(spark.newSession(), empty_dir, name)
+        else:
+            check_against_sql(spark.newSession(), str(folder_of(tables)), name)
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", JOBS_WITH_SQL)
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_result_equals_sql(checks, name, tables):
+    if tables == "odd" and not folder_of(tables).exists():
+        pytest.skip("there are no tables with added nulls and repeats")
+    checks[name, tables].result()
 
 
 @pytest.mark.parametrize("name", jobs.__all__)
-def test_empty_tables_are_no_error(spark, empty_dir, name):
-    calendar_rows = 46 if name == "declaration_month_readiness" else 0
-    assert len(getattr(jobs, name)(spark, empty_dir).collect()) == calendar_rows
+@pytest.mark.parametrize("tables", ["empty"])
+def test_empty_tables_are_no_error(checks, name, tables):
+    checks[name, tables].result()
