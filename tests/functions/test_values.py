@@ -54,6 +54,7 @@ def test_a_border_orders_its_zones_and_not_its_two_spellings(spark):
 def test_only_a_whole_valid_array_is_an_array(spark):
     # The broken documents are made up for this test.
     broken = ["[1, 2", "[1] x", "[1]]", "[1]}", "[1],[2]", "{}", '"[1]"', "['a']", "[NaN]", "[1,]", "null", "", None]
+    broken += ['[1],"x":1', '[1]],"x":[', "[1],[0]] x", "[1],", '""', "7"]
     sizes = evaluate(
         spark, lambda text: F.array_size(json_values.parse_array(text)), [" [1, {}, null]\n", "[]", *broken]
     )
@@ -63,9 +64,8 @@ def test_only_a_whole_valid_array_is_an_array(spark):
 def test_only_a_whole_valid_document_is_parsed(spark):
     # The broken documents are made up for this test.
     texts = ['{"a": 1, "b": 2}', '{"a": 1', '{"a": 1} x', '{"a": 1}}', "{'a': 1}", "", None]
-    assert evaluate(
-        spark, lambda text: json_values.parse_document(text, "struct<a: int>")["a"], texts
-    ) == [1] + [None] * 6
+    texts += ['{"a": 1},"x":1', '{"a": 1},{"a": 2}', '{"a": 1},{"_seal": 0}] x', '[{"a": 1}]']
+    assert evaluate(spark, lambda text: json_values.parse_object(text, "a: int")["a"], texts) == [1] + [None] * 10
 
 
 def test_json_types_are_not_coerced(spark):

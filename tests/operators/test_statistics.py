@@ -34,14 +34,13 @@ def test_the_bracketed_median_is_exact_however_coarse_the_sketch(values, groups,
     assert_same_rows(bracketed_median(values, ["key"], "value", accuracy), expected, tolerance=0)
 
 
-@pytest.mark.parametrize("max_sorted", [0, 100, 1_000_000])
-def test_small_and_large_groups_get_the_same_medians(values, groups, max_sorted):
+def test_small_and_large_groups_get_exact_medians_and_deviations(values, groups):
     medians = {key: median_low(group) for key, group in groups.items()}
     expected = [
         (key, len(group), medians[key], median_low(abs(value - medians[key]) for value in group))
         for key, group in groups.items()
     ]
-    assert_same_rows(median_and_deviation(values, ["key"], "value", max_sorted=max_sorted), expected, tolerance=0)
+    assert_same_rows(median_and_deviation(values, ["key"], "value"), expected, tolerance=0)
 
 
 def test_a_fit_agrees_with_numpy_far_from_the_origin(spark):
@@ -84,6 +83,12 @@ def test_clusters_do_not_depend_on_partitioning(spark):
     assert_same_rows(k_means(rows.repartition(1), "key", "vector", 4), k_means(rows.repartition(5), "key", "vector", 4))
 
 
+def test_clusters_that_have_not_settled_are_an_error(spark):
+    rows = points(spark, np.random.default_rng(3).uniform(size=(600, 3)))
+    with pytest.raises(RuntimeError, match="not settled after 1 passes"):
+        k_means(rows, "key", "vector", 4, max_passes=1)
+
+
 def test_there_are_no_more_clusters_than_distinct_vectors(spark):
     found = rows_of(k_means(points(spark, [[0.1, 0.9], [0.7, 0.3]] * 5), "key", "vector", 4))
     assert sorted(cluster for _, _, cluster, _ in found) == [0] * 5 + [1] * 5

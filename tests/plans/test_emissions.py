@@ -124,5 +124,7 @@ def test_consumed_power_mixes_the_intensities_of_its_known_origins(spark, data_d
     flows = [{**inflow, "FOREIGN_CONNECTED_AREA": area, "NETTO_VALUE": kwh} for area, kwh in sources.items()]
     response = {"file_id": 1, "source_id": 1, "feed": "flow", "file_text": json.dumps({"d": {"results": flows}})}
     deliver(data_dir, "source_files", [response], arrived_at="2021-02-02")
+    deliver(data_dir, "meter_readings", [{"timestamp_utc": "2021-02-09 12:00"}], **READING)
     consumed = jobs.consumption_co2_intensity(spark, data_dir).drop("hour_utc")
-    assert_same_rows(consumed, [("DK1", 1.0, 1.0, 300.0), ("DK2", 0.5, 0.75, 100.0)])
+    without_flows = ("DK1", 1.0, 1.0, 300.0, False)
+    assert_same_rows(consumed, [("DK1", 1.0, 1.0, 300.0, True), ("DK2", 0.5, 0.75, 100.0, True), without_flows])

@@ -18,7 +18,7 @@ from tests.support import (
 from wattloom import jobs
 from wattloom.errors import DataQualityError
 from wattloom.plans.ingestion import sql
-from wattloom.plans.ingestion.feeds import settled_days
+from wattloom.plans.ingestion.settling import settled_days
 
 
 def result(value, day: int = 1, **fields) -> dict:
@@ -48,6 +48,7 @@ def test_the_newest_usable_response_counts_and_all_that_is_wrong_is_quarantined(
     bad = [result("1,5"), result(""), result("1", UTC_HOUR_TEXT_FULL="2021-11-01 00:15:00"), {}, None, 7]
     whole = response(0, result("9"))["file_text"]
     broken = [None, whole[:-1], whole + " junk", '{"error": {"code": 503}}', '{"d": {"results": {}}}', f"[{whole}]"]
+    broken += [whole + ',"error":"x"', f"{whole},{whole}"]
     files = [response(1, result("8")), response(2, *good, *bad), response(3), response(4, result("4"), day=None)]
     deliver(data_dir, "source_files", files + [response(5 + n, file_text=text) for n, text in enumerate(broken)])
 
@@ -60,7 +61,7 @@ def test_the_newest_usable_response_counts_and_all_that_is_wrong_is_quarantined(
     records = json_records(f"{out_dir}/plant_feed/records")
     assert [record["timestamp_utc"] for record in records] == ["2021-11-01T00:15:00.000000"] * 5
     problems = spark.read.parquet(f"{out_dir}/plant_feed/quarantine").groupBy("problem").count()
-    assert_same_rows(problems, [("bad_value", 2), ("bad_time", 4), ("broken_response", 6)])
+    assert_same_rows(problems, [("bad_value", 2), ("bad_time", 4), ("broken_response", 8)])
 
 
 def test_a_day_fetched_again_replaces_only_that_sources_records(spark, data_dir, out_dir):
@@ -116,10 +117,49 @@ def test_solar_cells_are_averaged_over_all_sources(spark, data_dir, out_dir):
     assert len(json_records(f"{out_dir}/solar_by_municipality/records")) == 1
 
 
-def test_days_that_are_still_being_revised_are_never_reloaded():
+def test_a_bounded_solar_run_keeps_what_other_responses_gave_for_its_days(spark, data_dir, out_dir):
+    def local_day(file_id: int, day: int, value: str, *times: str) -> dict:
+        place = {"CURRENT_MERGE_MUNICIPALITY_CODE": "101"}
+        results = (result(value, UTC_HOUR_TEXT_FULL=f"2021.11.{time}", **place) for time in times)
+        return response(file_id, *results, feed="solar", day=day)
+
+    def stored() -> dict[str, float]:
+        records = json_records(f"{out_dir}/solar_by_municipality/records")
+        return {record["timestamp_utc"][8:13]: record["lt10"] for record in records}
+
+    first = [local_day(1, 2, "1", "01 23:00", "02 12:00"), local_day(2, 3, "2", "02 23:00", "03 12:00")]
+    deliver(data_dir, "source_files", first)
+    jobs.ingest_solar_by_municipality(spark, data_dir, out_dir)
+    deliver(data_dir, "source_files", [local_day(3, 2, "6", "02 12:00", "02 23:00")])
+    jobs.ingest_solar_by_municipality(spark, data_dir, out_dir, start=on("2021-11-02"), end=on("2021-11-03"))
+    assert stored() == {"02T12": 6.0, "02T23": 4.0, "03T12": 2.0}
+
+
+@pytest.mark.parametrize("feed", ["flow", "consumption"])
+def test_any_feed_is_backfilled_and_reloaded(spark, data_dir, out_dir, feed):
+    def fetch(file_id: int, day: int, *values: str) -> dict:
+        results = (result(value, day, NETTO_VALUE=value, FOREIGN_PLACEMENT="DK") for value in values)
+        return response(file_id, *results, day=day, feed=feed)
+
+    files = [fetch(day, day, "1") for day in range(9, 14)] + [fetch(20 + day, day, "2", "2") for day in (9, 12, 13)]
+    deliver(data_dir, "source_files", [*files, fetch(40, 10, "n/a"), fetch(41, 11)])
+
+    def backfill():
+        days = jobs.backfill_settled_feeds(spark, data_dir, out_dir, feeds=[feed], start=on("2021-11-10"))
+        return rows_of(days.select("file_id", "n_before", "n_after", "kwh_before", "kwh_after"))
+
+    unchanged = [(file_id, 1, 1, 1.0, 1.0) for file_id in (9, 11, 13)]
+    assert_same_rows(backfill(), [*unchanged, (40, 1, 0, 1.0, 0.0), (32, 1, 2, 1.0, 4.0)])
+    assert_same_rows(backfill(), [*unchanged, (40, 0, 0, 0.0, 0.0), (32, 2, 2, 4.0, 4.0)])
+    assert rows_of(spark.read.parquet(f"{out_dir}/settled_feeds/{feed}/quarantine").select("file_id")) == [(40,)]
+    assert {row.file_id for row in jobs.reload_settled_days(spark, data_dir, feed=feed).collect()} == {29, 40, 11, 12, 13}
+
+
+def test_days_that_begin_less_than_eight_days_back_are_never_reloaded():
     clock = at("2021-11-20 10:00")
     assert settled_days(clock) == (on("2021-11-09"), on("2021-11-12"))
-    assert settled_days(clock, on("2021-11-01"), on("2021-11-30")) == (on("2021-11-01"), on("2021-11-12"))
+    assert settled_days(clock, on("2021-11-01"), on("2021-11-30")) == (on("2021-11-01"), on("2021-11-13"))
+    assert settled_days(at("2021-11-20 00:00"), on("2021-11-01")) == (on("2021-11-01"), on("2021-11-12"))
     assert settled_days(clock, on("2021-11-01"), on("2021-11-03")) == (on("2021-11-01"), on("2021-11-03"))
 
 
@@ -152,5 +192,12 @@ def test_the_audit_tells_missing_days_from_stale_ones(spark, data_dir):
     fresh = [response(1, file_text="{"), response(2, result("1"), result("n/a"))]
     stale = [response(3, result("1"), day=2), response(4, day=2)]
     deliver(data_dir, "source_files", [*fresh, *stale, response(5, day=3, file_text=None), response(6, feed="sf6")])
-    audit = jobs.feed_delivery_audit(spark, data_dir).drop("feed", "source_id", "data_day")
+    audit = jobs.feed_delivery_audit(spark, data_dir, as_of=at("2021-11-04")).drop("feed", "source_id", "data_day")
     assert_same_rows(audit, [(2, 1, 0, 2, 2, "ok"), (2, 0, 1, 3, 1, "stale"), (1, 1, 0, None, None, "missing")])
+
+
+def test_the_audit_lists_days_that_were_never_fetched(spark, data_dir):
+    deliver(data_dir, "source_files", [response(1, result("1")), response(2, result("1"), day=3)])
+    audit = jobs.feed_delivery_audit(spark, data_dir, as_of=at("2021-11-05 10:00"))
+    expected = [(1, 1, "ok"), (2, 0, "missing"), (3, 1, "ok"), (4, 0, "missing")]
+    assert_same_rows(audit.selectExpr("day(data_day)", "n_fetches", "status"), expected)

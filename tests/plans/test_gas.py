@@ -59,6 +59,14 @@ def test_an_older_revision_that_arrives_later_does_not_win(spark, data_dir, out_
     assert spark.read.parquet(f"{out_dir}/gas_current/quarantine").count() == 1
 
 
+def test_a_late_file_with_an_earlier_arrival_time_is_applied(spark, data_dir, out_dir):
+    deliver(data_dir, "gas_records", [{"quantity_kwh": 1, "arrived_at": "2021-10-09"}], **RECORD)
+    jobs.upsert_latest_gas_revision(spark, data_dir, out_dir)
+    deliver(data_dir, "gas_records", [{"quantity_kwh": 2}, {"quantity_kwh": 2, "player_code": "q"}], **RECORD)
+    resumed = jobs.upsert_latest_gas_revision(spark, data_dir, out_dir)
+    assert_same_rows(resumed.select("player_code", "quantity_kwh"), [("p", 2), ("q", 2)])
+
+
 @pytest.mark.parametrize("n_batches", [2, 5])
 def test_upserts_do_not_depend_on_batches_or_stops(spark, tiny_dir, out_dir, n_batches):
     with interrupted_after(Dataset, "replace_partitions", calls=2):

@@ -2,8 +2,18 @@ from datetime import timedelta
 
 import numpy as np
 import pytest
-
-from tests.support import assert_same_rows, at, data_files, deliver, interrupted_after, rows_of, run_sql
+from pyspark.sql import functions as F
+
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    at,
+    data_files,
+    deliver,
+    interrupted_after,
+    rows_of,
+    run_sql,
+)
 from wattloom import jobs
 from wattloom.plans.telemetry import sql
 from wattloom.sources.dataset import Dataset
@@ -75,7 +85,7 @@ def test_the_leak_probability_rises_once_a_cable_leaks(spark, cables, out_dir):
     assert all(found["leaking", day] < 0.05 for day in range(1, 5))
     assert all(found["leaking", day] > 0.95 for day in range(7, 10))
     assert found["stuck", 9] is None
-    assert spark.read.parquet(f"{out_dir}/cable_leaks/minutes").count() == 3 * 9 * 24
+    assert spark.read.parquet(f"{out_dir}/cable_leaks/minutes").count() == 3 * 10 * 24
     assert rows_of(spark.read.parquet(f"{out_dir}/cable_leaks/days").select("n_minutes")) == [(24,)] * 27
 
 
@@ -102,3 +112,20 @@ def test_daily_runs_with_late_rows_and_a_stop_end_like_one_full_run(spark, cable
     in_steps = jobs.cable_leak_detection(spark, cables, out_dir, as_of=clock)
     assert_same_rows(in_steps, jobs.cable_leak_detection(spark, cables, as_of=clock), tolerance=1e-6)
     assert early and early.items() <= data_files(out_dir).items()
+
+
+def test_a_resumed_run_follows_the_tag_master_and_backdated_files_like_a_fresh_one(spark, cables, out_dir):
+    clock = at("2021-11-10 03:00")
+    jobs.cable_leak_detection(spark, cables, out_dir, as_of=clock)
+
+    units = {"compressor": ("bar", "°C"), "tight": ("bar", "°C"), "stuck": ("bar",), "young": ("bar", "°C")}
+    tags = [{"b4t": name, "infopunkt": f"{name} {unit}", "twdimt": unit} for name in units for unit in units[name]]
+    deliver(cables, "telemetry_tags", tags, b1t="station", b2t="Kabel", delivered_at="2021-11-09")
+    rows = [{"id": 10**6 + number, "tag": tag} for number, tag in enumerate(["young bar", "young °C", "tight bar"])]
+    deliver(cables, "telemetry", rows, ts="2021-11-04 12:00", inserted_at="2021-11-04 12:00", reading=20.0)
+
+    resumed = jobs.cable_leak_detection(spark, cables, out_dir, as_of=clock)
+    assert_same_rows(resumed, jobs.cable_leak_detection(spark, cables, as_of=clock), tolerance=1e-6)
+    counts = resumed.groupBy("component").agg(F.count("*"), F.count("leak_probability"))
+    assert_same_rows(counts, [("compressor", 9, 9), ("tight", 9, 9), ("stuck", 9, 0), ("young", 1, 0)])
+    assert_matches_sql(jobs.cable_minute_series(spark, cables, out_dir), cables, sql.CABLE_MINUTE_SERIES)

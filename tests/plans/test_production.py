@@ -132,6 +132,19 @@ def test_the_wind_forecast_beats_the_training_mean_on_held_out_hours(spark, requ
     assert partition_folders(out_dir) == ["wind_model"]
 
 
+def test_a_short_history_is_fitted_if_it_can_be_and_the_model_says_how(spark, data_dir, out_dir):
+    histories = {"varied": [1.0, 4.0, 2.0, 8.0, 5.0, 7.0], "constant": [3.0] * 6}
+    rows = [
+        {"timestamp_utc": hour, "price_area": area, "qnt": qnt}
+        for area, history in histories.items()
+        for hour, qnt in zip(hours_from("2021-10-28 00:00", 6), history)
+    ]
+    deliver(data_dir, "meter_readings", rows, dataset="wind")
+    jobs.wind_next_hour_forecast(spark, data_dir, out_dir)
+    methods = spark.read.parquet(f"{out_dir}/wind_model").select("price_area", "method")
+    assert_same_rows(methods, [("varied", "least_squares"), ("constant", "last_hour")])
+
+
 def test_a_forecast_depends_on_no_later_hour_and_needs_two_earlier_ones(spark, data_dir):
     hours = hours_from("2021-10-28 00:00", 104)
     rows = [

@@ -8,6 +8,8 @@ from uuid import uuid4
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, at, csv_records, evaluate, frame, on, plan_of
 from tests.workbooks import packed, workbook
@@ -15,7 +17,7 @@ from wattloom import jobs
 from wattloom.plans.ingestion.extracts import snapshot_database
 from wattloom.sources.cursors import IdExtract, extract_by_id
 from wattloom.sources.database import Database
-from wattloom.sources.delimited import csv_grid, csv_header
+from wattloom.sources.delimited import LATIN_1, csv_cells, csv_header, csv_lines
 from wattloom.sources.exports import publish_report, read_export, write_csv
 from wattloom.sources.grids import column_positions
 from wattloom.sources.landing import read_json_records, read_landing_folder
@@ -24,6 +26,10 @@ from wattloom.sources.workbooks import read_first_sheet, workbook_grid
 awkward_text = st.text(' ;",\\\r\n#æØa0\x85', max_size=6)
 
 
+def csv_grid(content: Column, encoding: str = LATIN_1) -> Column:
+    return F.transform(csv_lines(content, encoding), csv_cells)
+
+
 @given(files=st.lists(st.lists(st.lists(awkward_text, min_size=2, max_size=5), min_size=1, max_size=5), min_size=10))
 def test_csv_files_are_split_as_python_wrote_them(spark, files):
     def written(lines: list[list[str]]) -> bytes:

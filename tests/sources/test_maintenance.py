@@ -23,15 +23,15 @@ def table(rows, out_dir) -> Dataset:
     return Dataset(out_dir, rows().schema, "since", Resolution.MONTH)
 
 
-@pytest.mark.parametrize("fingerprint_limit", [0, 1000])
-def test_a_merge_adds_each_unseen_record_once(spark, table, rows, monkeypatch, fingerprint_limit):
-    monkeypatch.setattr(maintenance, "MAX_BROADCAST_FINGERPRINTS", fingerprint_limit)
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+def test_a_merge_adds_each_unseen_record_once(spark, table, rows, broadcast_limit):
     a, b, c = (JULY, 1, "a"), (JULY, None, None), (JULY, 1, "A")
     years_late, timeless = (on("2009-01-01"), 1, "a"), (None, 2, "x")
     table.append(rows(a, a, b, timeless))
     first_files = data_files(table.path)
 
-    maintenance.merge_unique(table, rows(b, c, c, years_late, timeless))
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        maintenance.merge_unique(table, rows(b, c, c, years_late, timeless))
     assert_same_rows(table.read(spark), [a, a, b, c, years_late, timeless])
     files = data_files(table.path)
     assert first_files.items() <= files.items()

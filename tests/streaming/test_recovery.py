@@ -18,6 +18,7 @@ STREAMED_TABLES = {
     "stream_area_emissions": "meter_readings",
     "stream_nomination_matches": "gas_records",
     "tag_master_snapshot": "telemetry_tags",
+    "transform_weather_forecasts": "weather_files",
 }
 
 

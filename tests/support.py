@@ -20,6 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wattloom.session import build_session
+from wattloom.sources.dataset import Dataset
 from wattloom.sources.tables import SCHEMAS
 
 at = datetime.fromisoformat
@@ -161,6 +162,22 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def rows_scanned() -> Iterator[list[int]]:
+    """How many rows Parquet has to decode for each read of stored hours in the enclosed job."""
+    original, counts = Dataset.read_same_hours, []
+
+    def counting(dataset: Dataset, rows: DataFrame) -> DataFrame:
+        stored = original(dataset, rows)
+        stored.toArrow()
+        scan = stored._jdf.queryExecution().executedPlan().collectLeaves().head()
+        counts.append(scan.metrics().apply("numOutputRows").value())
+        return stored
+
+    with mock.patch.object(Dataset, "read_same_hours", counting):
+        yield counts
+
+
 class Interruption(Exception):
     """Stands for a job that is stopped from outside."""
 

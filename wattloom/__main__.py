@@ -32,10 +32,9 @@ def build_parser() -> argparse.ArgumentParser:
     """One subcommand for each job, with the job's own description and options."""
     parser = argparse.ArgumentParser(prog="wattloom", description="Run a job of the electricity and gas data platform.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name in jobs.__all__:
-        job = getattr(jobs, name)
+    for job in (*(getattr(jobs, name) for name in jobs.__all__), *jobs.FOLDER_JOBS):
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        command = commands.add_parser(job.__name__, help=description.splitlines()[0], description=description)
         command.add_argument("data_dir", help="the folder of input tables")
         command.add_argument("--show", type=int, default=20, metavar="N", help="print N rows of the result")
         command.add_argument("--save", metavar="PATH", help="also write the result as Parquet to a new folder")
@@ -47,7 +46,9 @@ def build_parser() -> argparse.ArgumentParser:
             elif kind in _OPTION_TYPES:
                 flag = "--" + option.name.replace("_", "-")
                 default = getattr(option.default, "name", option.default)
-                command.add_argument(flag, default=option.default, help=f"default: {default}", **_OPTION_TYPES[kind])
+                optional = {"default": option.default, "help": f"default: {default}"}
+                presence = {"required": True} if option.default is option.empty else optional
+                command.add_argument(flag, **presence, **_OPTION_TYPES[kind])
     return parser
 
 

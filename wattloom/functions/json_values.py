@@ -1,6 +1,8 @@
 """JSON text that comes from outside: strict parsing, typed fields and equality of whole records."""
 
-from pyspark.sql import Column
+from collections.abc import Callable
+
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.functions.evaluation import once
@@ -8,21 +10,40 @@ from wattloom.functions.evaluation import once
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def _sealed(text: Column) -> Column:
-    """Put a document in an object that ends with a marker, since Spark would ignore junk after a complete value."""
-    return F.concat(F.lit('{"document":'), text, F.lit(',"complete":true}'))
+def parse_object(text: Column, fields: str) -> Column:
+    """Read a JSON object as a struct of the DDL ``fields``. Null unless the text is exactly one valid object."""
+    data_type = f"struct<{fields}, _seal: long>"
+    return _parse_whole(text, data_type, '{"_seal":%d}', lambda seal: seal["_seal"]).dropFields("_seal")
 
 
-def parse_document(text: Column, data_type: str) -> Column:
-    """Read one JSON document as the DDL type ``data_type``. Text that is not valid JSON gives null."""
-    parsed = F.from_json(_sealed(text), f"document {data_type}, complete boolean", _STANDARD_JSON)
-    return once(parsed, lambda sealed: F.when(sealed["complete"], sealed["document"]))
+def parse_array(text: Column) -> Column:
+    """The elements of a JSON array as variants. Null unless the text is exactly one valid array.
 
+    Each element is a variant of its own, so the array may be of any size. See also ``accept_repeated_keys``.
+    """
+    return _parse_whole(text, "array<variant>", "[%d]", lambda seal: F.get(seal, 0).try_cast("long"))
 
-def parse_array(text: Column) -> Column:
-    """The elements of a JSON array as variants. Null if the text is not a valid JSON array."""
-    parsed = F.try_parse_json(_sealed(text)).try_cast("struct<document: array<variant>, complete: boolean>")
-    return once(parsed, lambda sealed: F.when(sealed["complete"], sealed["document"]))
+
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let variants be read from objects that name a key twice, which is valid JSON. The last value counts.
+
+    Spark looks this up when a query runs, so it stays set for the session.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
+def _parse_whole(text: Column, data_type: str, seal_format: str, number_in: Callable[[Column], Column]) -> Column:
+    """Spark ignores whatever follows a complete value, so the text is parsed as the first of exactly two elements.
+
+    The second holds a hash of the text. A text that closes the outer array itself cannot supply that.
+    """
+    number = F.xxhash64(text)
+    pair = F.concat(F.lit("["), text, F.format_string(f",{seal_format}]", number))
+
+    def first_if_sealed(parsed: Column) -> Column:
+        return F.when((F.size(parsed) == 2) & (number_in(F.get(parsed, 1)) == number), F.get(parsed, 0))
+
+    return once(F.from_json(pair, f"array<{data_type}>", _STANDARD_JSON), first_if_sealed)
 
 
 def field(record: Column, name: str) -> Column:

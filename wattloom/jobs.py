@@ -32,8 +32,8 @@ from wattloom.plans.ingestion.feeds import (
     ingest_regulated_consumption,
     ingest_solar_by_municipality,
     plant_feed_reconciliation,
-    reload_settled_days,
 )
+from wattloom.plans.ingestion.settling import backfill_settled_feeds, reload_settled_days
 from wattloom.plans.ingestion.spreadsheets import (
     ingest_declaration_csv,
     ingest_declaration_workbooks,
@@ -71,8 +71,14 @@ from wattloom.plans.production.published import (
     published_newest_page,
     settlement_day_report,
 )
-from wattloom.plans.storage.serving import delete_published_months, export_control_totals, read_stored_range
-from wattloom.plans.telemetry.leaks import cable_leak_detection, pressure_leak_trend, sf6_density_trend
+from wattloom.plans.storage.serving import (
+    delete_published_months,
+    deliver_records,
+    export_control_totals,
+    read_stored_range,
+)
+from wattloom.plans.telemetry.cables import cable_leak_detection, cable_minute_series
+from wattloom.plans.telemetry.leaks import pressure_leak_trend, sf6_density_trend
 from wattloom.plans.telemetry.monitors import (
     approx_arrival_delays,
     approx_chatty_tags,
@@ -86,16 +92,23 @@ from wattloom.plans.telemetry.quality import (
     telemetry_gaps,
 )
 from wattloom.plans.telemetry.series import resample_quarter_hours, station_hourly_rollup, telemetry_time_weighted_hours
+from wattloom.plans.weather.catalog import weather_series_catalog
+from wattloom.plans.weather.renewables import renewables_from_weather
 from wattloom.streaming.binary_files import transform_landed_binary_files
 from wattloom.streaming.emissions import stream_area_emissions
 from wattloom.streaming.nominations import stream_nomination_matches
 from wattloom.streaming.refile import (
     refile_gas_by_event_time,
+    refile_json_folder,
     refile_telemetry_by_event_time,
     refile_uploads_by_event_time,
 )
 from wattloom.streaming.tag_master import tag_master_snapshot
 from wattloom.streaming.telemetry import stream_latest_tag_values, stream_telemetry_hours
+from wattloom.streaming.weather import transform_weather_forecasts
+
+# Jobs whose ``data_dir`` is a landing folder or a store, and not the folder of input tables.
+FOLDER_JOBS = (deliver_records, refile_json_folder)
 
 __all__ = [
     "approx_arrival_delays",
@@ -107,7 +120,9 @@ __all__ = [
     "asset_period_conflicts",
     "asset_root_parents",
     "auction_coverage_gaps",
+    "backfill_settled_feeds",
     "cable_leak_detection",
+    "cable_minute_series",
     "clean_plant_declarations",
     "co2_factor_imputation",
     "co2_intensity_by_area",
@@ -163,6 +178,7 @@ __all__ = [
     "refile_telemetry_by_event_time",
     "refile_uploads_by_event_time",
     "reload_settled_days",
+    "renewables_from_weather",
     "replay_arrival_hour",
     "resample_quarter_hours",
     "settlement_day_report",
@@ -184,10 +200,12 @@ __all__ = [
     "telemetry_time_weighted_hours",
     "top_emitting_plants",
     "transform_landed_binary_files",
+    "transform_weather_forecasts",
     "turbine_master_history",
     "undeclared_production",
     "upsert_latest_gas_revision",
     "validate_uploads",
+    "weather_series_catalog",
     "wind_by_shore",
     "wind_by_size",
     "wind_next_hour_forecast",

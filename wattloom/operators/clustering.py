@@ -18,13 +18,13 @@ _CENTRE_DIGITS = 12
 
 
 def k_means(
-    rows: DataFrame, key: str, vector: str, k: int, tolerance: float = 0.005, max_passes: int = 100
+    rows: DataFrame, key: str, vector: str, k: int, tolerance: float = 0.005, max_passes: int = 1000
 ) -> DataFrame:
     """Add ``cluster_id`` from 0 and ``distance``, the Euclidean distance to the mean of the row's cluster.
 
     ``key`` is unique and ``vector`` is an array of doubles of one length. No cluster is empty, so there are fewer
     than ``k`` only if there are fewer distinct vectors. Passes stop when at most the share ``tolerance`` of the rows
-    is nearer to another cluster's mean.
+    is nearer to another cluster's mean. If ``max_passes`` do not get there, that is a ``RuntimeError``.
     """
     points = materialize(rows)
     centres = _seed(points, key, vector, [], k)
@@ -40,6 +40,8 @@ def k_means(
             means = _seed(points, key, vector, next_means, k)
             next_means, _ = _regroup(points, vector, means, means)
         centres, means = means, next_means
+    else:
+        raise RuntimeError(f"the clusters have not settled after {max_passes} passes")
 
     grouped = points.withColumn("cluster_id", _nearest(vector, centres))
     return grouped.withColumn("distance", F.sqrt(_squared_distances(vector, means)[F.col("cluster_id")]))

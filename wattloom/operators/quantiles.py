@@ -6,46 +6,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattloom.operators.joins import join_skewed
-from wattloom.operators.partitioning import key_hash
 from wattloom.workspace import materialize
 
-# The most values that one task sorts in memory: four megabytes of doubles.
-MAX_SORTED_GROUP = 500_000
 
-
-def median_and_deviation(
-    rows: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    sized_by: DataFrame | None = None,
-    max_sorted: int = MAX_SORTED_GROUP,
-) -> DataFrame:
+def median_and_deviation(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Per key: the number of values ``n``, their ``median`` and their median absolute ``deviation`` from it.
 
-    Groups are counted first, in ``sized_by`` if some superset of ``rows`` is cheaper to count. Those of at most
-    ``max_sorted`` values are sorted where they are gathered. Larger ones stay spread out and go through
-    ``bracketed_median``. No key or value may be null.
+    No key or value may be null.
     """
-    keys = list(keys)
-    sizes = (rows if sized_by is None else sized_by).groupBy(*keys).count()
-    large = materialize(sizes.where(F.col("count") > max_sorted).select(*keys))
-
-    gathered = join_skewed(rows, large, keys, "left_anti").groupBy(key_hash(keys), *keys)
-    middle = "[cast((n - 1) div 2 as int)]"
-    of_small = (
-        gathered.agg(F.count("*").alias("n"), F.collect_list(value).alias("_values"))
-        .withColumn("median", F.expr(f"sort_array(_values){middle}"))
-        .withColumn("deviation", F.expr(f"sort_array(transform(_values, each -> abs(each - median))){middle}"))
-        .select(*keys, "n", "median", "deviation")
-    )
-    if large.isEmpty():
-        return of_small
-
-    values = materialize(join_skewed(rows, large, keys, "left_semi").select(*keys, value))
+    values = materialize(rows.select(*keys, value))
     medians = materialize(bracketed_median(values, keys, value))
     distances = join_skewed(values, medians, keys).select(*keys, F.abs(F.col(value) - F.col("median")).alias(value))
-    deviations = bracketed_median(distances, keys, value).selectExpr(*keys, "median as deviation")
-    return of_small.unionByName(medians.join(deviations, keys))
+    return medians.join(bracketed_median(distances, keys, value).selectExpr(*keys, "median as deviation"), list(keys))
 
 
 def bracketed_median(rows: DataFrame, keys: Sequence[str], value: str, accuracy: int = 10_000) -> DataFrame:

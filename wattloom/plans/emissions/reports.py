@@ -66,17 +66,23 @@ def consumed_intensity(origins: DataFrame, intensities: DataFrame) -> DataFrame:
     """Weigh each area's ``co2_intensity`` by its share, from ``trace_origins``, in the power that an area uses.
 
     Nothing is declared for power from abroad. ``traced_share`` is the part whose intensity is known, and
-    ``g_per_kwh`` is the intensity of that part.
+    ``g_per_kwh`` is the intensity of that part. Where nothing was traced, ``has_flows`` is false and the area is taken
+    to use its own power.
     """
     known = intensities.selectExpr("price_area as origin_area", "hour_utc", "g_per_kwh")
+    untraced = intensities.join(origins, AREA_KEYS, "left_anti").selectExpr(
+        *AREA_KEYS, "price_area as origin_area", "1D as origin_share", "false as has_flows"
+    )
+    shares = origins.withColumn("has_flows", F.lit(True)).unionByName(untraced)
     traced = F.when(F.col("g_per_kwh").isNotNull(), F.col("origin_share"))
     return (
-        attach_series(origins, [known], ["origin_area", "hour_utc"])
+        attach_series(shares, [known], ["origin_area", "hour_utc"])
         .groupBy(*AREA_KEYS)
         .agg(
             total(F.expr("if(origin_area = price_area, origin_share, null)")).alias("own_share"),
             total(traced).alias("traced_share"),
             F.try_divide(F.sum(traced * F.col("g_per_kwh")), F.sum(traced)).alias("g_per_kwh"),
+            F.bool_or("has_flows").alias("has_flows"),
         )
     )
 
@@ -159,8 +165,9 @@ def co2_intensity_by_area(spark: SparkSession, data_dir: str, *, as_of: datetime
 
 
 def consumption_co2_intensity(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
-    """Give the CO2 intensity of the power used in each price area, imports included, for every hour with flows."""
-    return consumed_intensity(flow_origin_tracing(spark, data_dir), co2_intensity_by_area(spark, data_dir, as_of=as_of))
+    """Give the CO2 intensity of the power used in each price area, imports included, for every producing hour."""
+    intensities = checkpoint(co2_intensity_by_area(spark, data_dir, as_of=as_of))
+    return consumed_intensity(checkpoint(flow_origin_tracing(spark, data_dir)), intensities)
 
 
 def top_emitting_plants(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, n: int = 10) -> DataFrame:

@@ -43,7 +43,8 @@ def event_records(records: DataFrame) -> DataFrame:
 
 def event_store(folder: str, records: DataFrame) -> Dataset:
     """The store of ``event_records``, filed by dataset and day."""
-    return Dataset(f"{folder}/records", event_records(records).schema, "event_day", Resolution.DAY, keys=["dataset"])
+    schema = event_records(records).schema
+    return Dataset(f"{folder}/records", schema, "event_day", Resolution.DAY, keys=["dataset"], indexed_by="rev_date")
 
 
 def replay_arrival_hour(

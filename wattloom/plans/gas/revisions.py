@@ -1,10 +1,9 @@
 """Revisions of gas quantities: the current state, each step towards it and the imbalance that results."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wattloom.defaults import FILES_PER_BATCH
 from wattloom.functions.numbers import total
 from wattloom.functions.times import HOUR, MICROSECOND, local_to_utc, month_start, step_number, wall_clock_kind
 from wattloom.operators.cleaning import filter_period, filter_values
@@ -12,10 +11,10 @@ from wattloom.operators.selection import last_per_key
 from wattloom.operators.sequences import with_history
 from wattloom.plans.gas.records import REVISION_ORDER, SERIES, gas_day, has_position, keyed_records
 from wattloom.sources.dataset import Dataset, Resolution
-from wattloom.sources.filesystem import StateFile
 from wattloom.sources.maintenance import quarantine, upsert
-from wattloom.sources.tables import read_table
-from wattloom.workspace import job_folder
+from wattloom.sources.tables import read_table, stream_table
+from wattloom.streaming.runner import drain
+from wattloom.workspace import cached, job_folder
 
 
 def revision_steps(keyed: DataFrame) -> DataFrame:
@@ -48,29 +47,34 @@ def player_imbalances(keyed: DataFrame) -> DataFrame:
 
 
 def upsert_latest_gas_revision(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, n_batches: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    n_batches: int = 3,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep a table of the newest revision of every gas quantity, and return it.
 
-    Records that arrived since the last run are applied in ``n_batches`` stretches of arrival time, and the progress is
-    saved after each. The order of arrival has no say in which revision wins.
+    Progress is kept by file, so a file that shows up late is applied whatever its arrival times say. The unseen records
+    are applied in ``n_batches`` stretches of arrival time. The order of arrival has no say in which revision wins.
     """
     folder = job_folder(spark, out_dir, "gas_current")
-    progress = StateFile(spark, f"{folder}/applied_until.json")
-    applied_until = progress.load()
-    records = read_table(spark, data_dir, "gas_records")
-    pending = filter_period(records, "arrived_at", applied_until and datetime.fromisoformat(applied_until))
+    records = stream_table(spark, data_dir, "gas_records", files_per_batch)
     table = Dataset(f"{folder}/records", keyed_records(records).schema, "gas_day", Resolution.DAY)
 
-    first, last = pending.agg(F.min("arrived_at"), F.max("arrived_at")).first()
-    if first is not None:
-        quarantine(folder, pending.withColumn("gas_day", gas_day()).where(~has_position()))
-        stretch = (last - first) // n_batches + MICROSECOND
-        for start in (first + number * stretch for number in range(n_batches)):
-            batch = filter_period(pending, "arrived_at", start, start + stretch)
-            upsert(table, keyed_records(batch), SERIES, REVISION_ORDER)
-            # More may yet arrive at the very last time, so the next run applies that time again.
-            progress.save(min(start + stretch, last).isoformat())
+    def apply(unseen: DataFrame, _: int) -> None:
+        with cached(unseen):
+            first, last = unseen.agg(F.min("arrived_at"), F.max("arrived_at")).first()
+            if first is None:
+                return
+            quarantine(folder, unseen.withColumn("gas_day", gas_day()).where(~has_position()))
+            stretch = (last - first) // n_batches + MICROSECOND
+            for start in (first + number * stretch for number in range(n_batches)):
+                batch = filter_period(unseen, "arrived_at", start, start + stretch)
+                upsert(table, keyed_records(batch), SERIES, REVISION_ORDER)
+
+    drain(records, folder, apply)
     return table.read(spark)
 
 

@@ -5,20 +5,21 @@ They share their options: ``start`` and ``end`` limit the run to the days asked
 """
 
 from collections.abc import Callable
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.defaults import AS_OF
 from wattloom.errors import require_none
-from wattloom.functions.numbers import total
+from wattloom.functions.times import DAY, date_array
 from wattloom.operators.aggregates import pivot_mean
 from wattloom.operators.cleaning import filter_period, recode
+from wattloom.operators.joins import join_skewed
 from wattloom.operators.partitioning import spread
 from wattloom.plans.market.flows import directed_flows
 from wattloom.sources.dataset import Dataset, Resolution
-from wattloom.sources.maintenance import load_once, quarantine, replace_groups
+from wattloom.sources.maintenance import finish_rewrite, quarantine, replace_groups, rewrite
 from wattloom.sources.responses import (
     CONSUMPTION_FEED,
     FLOW_FEED,
@@ -38,10 +39,6 @@ from wattloom.workspace import job_folder, materialize
 SOLAR_SIZES = {"> 40 kW": "ge40", "10-40 kW": "ge10lt40"}
 SMALLEST_SOLAR_SIZE = "lt10"
 
-# Metered values are final after eight days. A routine reload covers the last three days that are.
-SETTLING_TIME = timedelta(days=8)
-RELOADED_DAYS = timedelta(days=3)
-
 # Half of the last decimal place that the service reports.
 SAME_READING_KWH = 0.0005
 
@@ -72,9 +69,11 @@ def solar_records(results: DataFrame) -> DataFrame:
     return pivot_mean(named, ["timestamp_utc", "municipality_no"], size, classes, "value")
 
 
-def _accept(files: DataFrame, feed: ServiceFeed, folder: str, strict: bool) -> DataFrame:
+def accept_responses(
+    files: DataFrame, feed: ServiceFeed, folder: str, strict: bool = False, newest: bool = True
+) -> DataFrame:
     """Screen a feed's responses once, and fail on or quarantine whatever is wrong with them."""
-    screened = materialize(screen_responses(files, feed))
+    screened = materialize(screen_responses(files, feed, newest))
     rejected = screened.where("problem is not null").drop("timestamp_utc", "value")
     if strict:
         require_none(rejected.select("file_id", "result_no", "problem"), f"the {feed.name} feed has bad input")
@@ -90,19 +89,13 @@ def land_feed(
     A response replaces what its source delivered for that day before, and nothing else. All sources share the day's
     files, so that the number of files does not grow with the number of sources.
     """
-    screened = _accept(files, feed, folder, strict)
+    screened = accept_responses(files, feed, folder, strict)
     records = to_records(good_results(screened))
     landing = Dataset(f"{folder}/records", records.schema, "data_day", Resolution.DAY, file_format="json")
     replace_groups(landing, records, all_results(screened).select("source_id", "data_day").distinct())
     return records.drop("data_day")
 
 
-def settled_days(as_of: datetime, start: date | None = None, end: date | None = None) -> tuple[date, date]:
-    """The first day to reload and the day after the last. No day that is still being revised is included."""
-    unsettled = (as_of - SETTLING_TIME).date()
-    return start or unsettled - RELOADED_DAYS, min(end or unsettled, unsettled)
-
-
 def reconcile_plants(results: DataFrame, readings: DataFrame) -> DataFrame:
     """For each plant and day in good results of the plant feed, count the times at which stored readings agree."""
     fed = results.where("prod_gsrn is not null and value is not null")
@@ -125,18 +118,19 @@ def reconcile_plants(results: DataFrame, readings: DataFrame) -> DataFrame:
     return days.where("n_equal + n_different + n_feed_only > 0")
 
 
-def delivery_status(files: DataFrame) -> DataFrame:
+def delivery_status(files: DataFrame, as_of: datetime) -> DataFrame:
     """How the fetches went for each feed, source and day, and which response counts.
 
-    The ``status`` is 'ok' if the newest response has results, 'stale' if only an older one has, else 'missing'.
+    The ``status`` is 'ok' if the newest response has results, 'stale' if only an older one has, else 'missing'. Every
+    day from a source's first one through the day before ``as_of`` has a row, even if it was never fetched.
     """
     size = F.col("n_results")
     usable_id = F.when(size > 0, F.col("file_id"))
     status = F.when(F.max(usable_id).isNull(), "missing").when(F.max(usable_id) < F.max("file_id"), "stale")
-    return (
-        spread(files.where(F.col("feed").isin(*(feed.name for feed in SERVICE_FEEDS))))
-        .withColumn("n_results", count_results(F.col("file_text")))
-        .groupBy("feed", "source_id", "data_day")
+    keys = ["feed", "source_id", "data_day"]
+    fetched = materialize(
+        count_results(spread(files.where(F.col("feed").isin(*SERVICE_FEEDS))))
+        .groupBy(*keys)
         .agg(
             F.count("*").alias("n_fetches"),
             F.count_if(size.isNull()).alias("n_broken"),
@@ -146,6 +140,12 @@ def delivery_status(files: DataFrame) -> DataFrame:
             status.otherwise("ok").alias("status"),
         )
     )
+    first_days = filter_period(fetched, "data_day", end=as_of.date()).groupBy("feed", "source_id")
+    calendar = first_days.agg(F.explode(F.sequence(F.min("data_day"), F.lit(as_of.date() - DAY))).alias("data_day"))
+    never = join_skewed(calendar, fetched, keys, "left_anti", match_nulls=True).selectExpr(
+        *keys, "0L as n_fetches", "0L as n_broken", "0L as n_empty", "'missing' as status"
+    )
+    return fetched.unionByName(never, allowMissingColumns=True)
 
 
 def _read_days(spark: SparkSession, data_dir: str, start: date | None, end: date | None) -> DataFrame:
@@ -205,51 +205,35 @@ def ingest_solar_by_municipality(
 ) -> DataFrame:
     """Turn the newest solar responses into one record per time and municipality, by plant size, and land them.
 
-    A record combines all sources, so a run replaces whole days.
+    A record combines all sources, and a response can reach into other UTC days than the one asked for. The readings
+    are therefore kept too, and every day that the run touches is rebuilt from all of them, replaced and returned.
     """
     folder = job_folder(spark, out_dir, "solar_by_municipality")
-    records = solar_records(good_results(_accept(_read_days(spark, data_dir, start, end), SOLAR_FEED, folder, strict)))
-    records = filter_period(records, "timestamp_utc", start, end)
+    screened = accept_responses(_read_days(spark, data_dir, start, end), SOLAR_FEED, folder, strict)
+    fetched = all_results(screened).select("source_id", "data_day").distinct()
+    labels, day = [name.lower() for name in SOLAR_FEED.labels], "cast(timestamp_utc as date) as reading_day"
+    new = good_results(screened).selectExpr(*fetched.columns, *labels, "timestamp_utc", "value", day)
+    readings = Dataset(f"{folder}/readings", new.schema, "data_day", Resolution.DAY)
+    finish_rewrite(spark, readings)
+
+    replaced = join_skewed(readings.read_around(fetched), fetched, fetched.columns, "left_semi", match_nulls=True)
+    days = date_array([row[0] for row in new.union(replaced).select("reading_day").distinct().collect()])
+    nearby = readings.read(spark).where(F.col("reading_day").between(F.array_min(days), F.array_max(days)))
+    kept = join_skewed(nearby, fetched, fetched.columns, "left_anti", match_nulls=True)
+    records = materialize(solar_records(kept.where(F.array_contains(days, F.col("reading_day"))).union(new)))
+
     landing = Dataset(f"{folder}/records", records.schema, "timestamp_utc", Resolution.DAY, file_format="json")
-    landing.replace_partitions(records)
+    rewrite(landing, spark.tvf.explode(days).toDF("timestamp_utc"), lambda _: records, may_empty=True)
+    replace_groups(readings, new, fetched)
     return records
 
 
-def reload_settled_days(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    *,
-    start: date | None = None,
-    end: date | None = None,
-    as_of: datetime = AS_OF,
-) -> DataFrame:
-    """Replace first deliveries of the plant feed by the newest ones for days whose values have settled.
-
-    A new store starts with the first usable response of every source and day. Only the days from ``start`` until
-    ``end`` are then parsed again and replaced. The result sums up the store by source and day.
-    """
-    files = read_table(spark, data_dir, "source_files").where("data_day is not null")
-
-    def results_of(some_files: DataFrame, newest: bool) -> DataFrame:
-        return all_results(screen_responses(some_files, PLANT_FEED, newest)).drop("file_text")
-
-    first_load = results_of(files, newest=False)
-    store = Dataset(job_folder(spark, out_dir, "settled_plant_feed"), first_load.schema, "data_day", Resolution.DAY)
-    load_once(store, first_load)
-    settled = filter_period(files, "data_day", *settled_days(as_of, start, end))
-    store.replace_partitions(results_of(settled, newest=True))
-
-    deliveries = store.read(spark).groupBy("source_id", "data_day", "file_id")
-    return deliveries.agg(F.count("*").alias("n_results"), total("value").alias("total_qnt"))
-
-
 def plant_feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the newest plant responses with stored readings, to find the plant days that need a reload."""
     results = good_results(screen_responses(read_table(spark, data_dir, "source_files"), PLANT_FEED))
     return reconcile_plants(results, read_table(spark, data_dir, "meter_readings"))
 
 
-def feed_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_delivery_audit(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """Show which days of the service feeds have no usable response, or only an outdated one, and need a new fetch."""
-    return delivery_status(read_table(spark, data_dir, "source_files"))
+    return delivery_status(read_table(spark, data_dir, "source_files"), as_of)

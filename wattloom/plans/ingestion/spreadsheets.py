@@ -8,8 +8,8 @@ from wattloom.functions.times import ISO_DATE, parse_time
 from wattloom.operators.cleaning import cast_columns
 from wattloom.plans.emissions.declarations import edition_folder
 from wattloom.sources.dataset import Dataset
-from wattloom.sources.delimited import csv_grid, csv_header
-from wattloom.sources.grids import column_positions, records_by_header, records_by_position
+from wattloom.sources.delimited import csv_header
+from wattloom.sources.grids import column_positions, delimited_lines, records_by_header, records_by_position
 from wattloom.sources.maintenance import append_new, quarantine
 from wattloom.sources.tables import DECLARATION_NUMBERS, DECLARATION_TEXTS, read_feed
 from wattloom.sources.workbooks import workbook_grid
@@ -34,22 +34,22 @@ UNIT_COLUMNS = [
 ]
 
 
-def check_headers(files: DataFrame, names: list[str]) -> DataFrame:
+def check_headers(files: DataFrame, names: list[str], ignore_case: bool = True) -> DataFrame:
     """Add ``positions``: where each of ``names`` is in a CSV file, or null if the file is unusable."""
-    return files.withColumn("positions", column_positions(csv_header(F.col("file_bytes")), names))
+    return files.withColumn("positions", column_positions(csv_header(F.col("file_bytes")), names, ignore_case))
 
 
 def declaration_records(checked: DataFrame) -> DataFrame:
     """Typed lines of the usable declaration files among ``check_headers``, with ``file_id`` and ``line_no``."""
     usable = checked.where("positions is not null")
-    lines = records_by_header(usable, csv_grid(F.col("file_bytes")), "positions", DECLARATION_COLUMNS, ["file_id"])
+    lines = records_by_header(delimited_lines(usable, ["file_id", "positions"]), DECLARATION_COLUMNS)
     return lines.withColumns({name: parse_decimal_comma(F.col(name)) for name in DECLARATION_NUMBERS})
 
 
 def register_records(checked: DataFrame) -> DataFrame:
     """Typed lines of each source's newest usable register file among ``check_headers``."""
     newest = _newest_per_source(checked.where("positions is not null"), "positions", "file_bytes")
-    lines = records_by_header(newest, csv_grid(F.col("file_bytes")), "positions", REGISTER_COLUMNS, ["source_id"])
+    lines = records_by_header(delimited_lines(newest, ["source_id", "positions"]), REGISTER_COLUMNS)
     dated = lines.drop("line_no").withColumn("in_service", parse_time(F.col("in_service"), ISO_DATE).cast("date"))
     return cast_columns(dated, {"capacity_kw": "double"})
 
@@ -57,7 +57,7 @@ def register_records(checked: DataFrame) -> DataFrame:
 def unit_records(files: DataFrame) -> DataFrame:
     """Typed lines of each source's newest list of metered units."""
     newest = _newest_per_source(files.where("file_bytes is not null"), "file_bytes")
-    lines = records_by_position(newest, csv_grid(F.col("file_bytes")), UNIT_COLUMNS, ["source_id"])
+    lines = records_by_position(delimited_lines(newest, ["source_id"]), UNIT_COLUMNS)
     return cast_columns(lines, {"installed_capacity": "double", "utilization_factor": "double"})
 
 
@@ -71,7 +71,8 @@ def open_workbooks(files: DataFrame) -> DataFrame:
 def workbook_records(opened: DataFrame) -> DataFrame:
     """Typed, non-blank rows of the usable workbooks among ``open_workbooks``."""
     usable = opened.where("positions is not null")
-    rows = records_by_header(usable, F.col("grid"), "positions", WORKBOOK_COLUMNS, ["file_id"]).drop("line_no")
+    lines = usable.select("file_id", "positions", F.posexplode("grid").alias("line_no", "cells"))
+    rows = records_by_header(lines, WORKBOOK_COLUMNS).drop("line_no")
     filled = rows.dropna(how="all", subset=WORKBOOK_COLUMNS)
     return cast_columns(filled, {"andelelprod": "double", "co2kwh": "double"})
 
@@ -116,7 +117,7 @@ def ingest_declaration_csv(spark: SparkSession, data_dir: str, out_dir: str | No
 def ingest_plant_register_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish each source's newest usable export of the plant register as a snapshot."""
     folder = job_folder(spark, out_dir, "plant_register")
-    checked = check_headers(read_feed(spark, data_dir, "register_csv"), REGISTER_COLUMNS)
+    checked = check_headers(read_feed(spark, data_dir, "register_csv"), REGISTER_COLUMNS, ignore_case=False)
     _quarantine_unusable(folder, checked)
     return _publish_snapshot(register_records(checked), folder)
 

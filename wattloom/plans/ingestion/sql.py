@@ -117,13 +117,37 @@ FROM gas_records JOIN ranges ON name = dataset AND range_start <= rev_date AND r
 """
 
 FEED_DELIVERY_AUDIT = """
-SELECT feed, source_id, data_day, count(*) AS n_fetches, count(*) - count(size) AS n_broken,
+WITH fetches AS (
+    SELECT feed, source_id, data_day, file_id AS id,
+           json_extract(if(json_valid(file_text), file_text, NULL), '$.d.results') AS results,
+           if(json_type(results) = 'ARRAY', json_array_length(results), NULL) AS size
+    FROM source_files WHERE feed IN ('flow', 'plant', 'consumption', 'solar')),
+calendar AS (
+    SELECT feed, source_id, unnest(generate_series(min(data_day), DATE '2021-11-19', INTERVAL 1 DAY))::DATE AS data_day
+    FROM fetches GROUP BY feed, source_id)
+SELECT feed, source_id, data_day, count(id) AS n_fetches, count(id) - count(size) AS n_broken,
        count(*) FILTER (size = 0) AS n_empty, max(id) FILTER (size > 0) AS file_id,
        (arg_max(size, id) FILTER (size > 0))::INT AS n_results,
        CASE WHEN file_id IS NULL THEN 'missing' WHEN file_id < max(id) THEN 'stale' ELSE 'ok' END AS status
-FROM (SELECT feed, source_id, data_day, file_id AS id,
-             json_extract(if(json_valid(file_text), file_text, NULL), '$.d.results') AS results,
-             if(json_type(results) = 'ARRAY', json_array_length(results), NULL) AS size
-      FROM source_files WHERE feed IN ('flow', 'plant', 'consumption', 'solar'))
+FROM (FROM fetches UNION ALL BY NAME FROM calendar)
 GROUP BY feed, source_id, data_day
 """
+
+
+def _restated_days(feed: str, value: str, is_record: str, kwh: str) -> str:
+    before, after = (
+        f"""(SELECT source_id, data_day, file_id, count(*) FILTER ({is_record}) AS n,
+                    coalesce(sum({kwh}) FILTER ({is_record}), 0) AS kwh
+             FROM {service_results(feed, value, newest=newest)} GROUP BY ALL)"""
+        for newest in ("false", "data_day BETWEEN '2021-10-31' AND '2021-11-12'")
+    )
+    return f"""
+    SELECT '{feed}' AS feed, source_id, data_day, new.file_id, old.n AS n_before, new.n AS n_after,
+           old.kwh AS kwh_before, new.kwh AS kwh_after
+    FROM {before} old JOIN {after} new USING (source_id, data_day)"""
+
+
+BACKFILL_SETTLED_FEEDS = f"""
+{_restated_days("flow", "NETTO_VALUE", f"{_GOOD} AND (r->>'FOREIGN_PLACEMENT') = 'DK'", "abs(v)")}
+UNION ALL {_restated_days("consumption", "READING_VALUE", _GOOD, "v")}
+"""

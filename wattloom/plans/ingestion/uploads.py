@@ -4,35 +4,51 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from wattloom.defaults import FILES_PER_BATCH
 from wattloom.functions.json_values import field, number_value
 from wattloom.functions.times import HOUR, floor_time
 from wattloom.operators.partitioning import spread
 from wattloom.sources.dataset import Dataset, Resolution
 from wattloom.sources.exports import read_export, write_csv
-from wattloom.sources.maintenance import append_new, quarantine
-from wattloom.sources.tables import read_feed, read_table
+from wattloom.sources.maintenance import append_new, quarantine, quarantine_of
+from wattloom.sources.tables import read_feed, stream_table
 from wattloom.sources.uploads import UPLOAD_FEEDS, UploadFeed, upload_records, validate_records
-from wattloom.workspace import job_folder, materialize
+from wattloom.streaming.runner import drain
+from wattloom.workspace import cached, job_folder
 
 
 def validate_uploads(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, feeds: Sequence[UploadFeed] = UPLOAD_FEEDS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    feeds: Sequence[UploadFeed] = UPLOAD_FEEDS,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Check uploaded records against their feed's schema: land the valid ones and quarantine the rest with a reason.
 
-    Valid records are landed whole, added fields included, under their feed and arrival hour.
+    Only unseen files are parsed. Valid records are landed whole, added fields included, under their feed and arrival
+    hour. The result has the verdicts of all runs.
     """
     folder = job_folder(spark, out_dir, "uploads")
-    origin = ["file_id", "record_no", "feed", "arrived_at"]
-    records = validate_records(read_table(spark, data_dir, "source_files"), feeds)
-    checked = materialize(records.selectExpr(*origin, "coalesce(to_json(record), broken_text) as text", "verdict"))
+    files = stream_table(spark, data_dir, "source_files", files_per_batch).drop("file_bytes")
+    files = files.where(F.col("feed").isin(*(feed.name for feed in feeds)))
+    origin = StructType.fromDDL("file_id long, record_no int, feed string, arrived_at timestamp_ntz")
+    valid, rejected = StructType([*origin]).add("record", "variant"), StructType([*origin]).add("verdict", "string")
+    landing = Dataset(f"{folder}/records", valid, "arrived_at", Resolution.HOUR, ["feed"], file_format="json")
 
-    valid = checked.where("verdict = 'ok'").select(*origin, F.parse_json("text").alias("record"))
-    landing = Dataset(f"{folder}/records", valid.schema, "arrived_at", Resolution.HOUR, ["feed"], file_format="json")
-    append_new(landing, valid, ["file_id", "record_no"])
-    quarantine(folder, checked.where("verdict != 'ok'"))
-    return checked.select("file_id", "record_no", "feed", "verdict")
+    def check(batch: DataFrame, _: int) -> None:
+        text = "coalesce(to_json(record), broken_text) as text"
+        with cached(validate_records(batch, feeds).selectExpr(*origin.names, text, "verdict")) as checked:
+            accepted = checked.where("verdict = 'ok'").withColumn("record", F.parse_json("text"))
+            append_new(landing, accepted, ["file_id", "record_no"])
+            quarantine(folder, checked.where("verdict != 'ok'"))
+
+    drain(files, folder, check)
+    verdicts = landing.read(spark).select(*origin.names, F.lit("ok").alias("verdict"))
+    return verdicts.union(quarantine_of(folder, rejected).read(spark)).drop("arrived_at")
 
 
 def export_uploads_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -54,17 +70,20 @@ def export_uploads_csv(spark: SparkSession, data_dir: str, out_dir: str | None =
     return read_export(spark, path, table.schema)
 
 
-def land_binary_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def land_binary_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Land non-JSON uploads untouched under their feed and arrival hour, and return a manifest of what is stored.
 
-    Files are packed as rows of Parquet files, each with the checksum it had on arrival. The manifest is computed from
-    the stored content, and reading it fails if a checksum has changed.
+    Unseen files are packed as rows of Parquet files, each with the checksum it had on arrival. The manifest is computed
+    from the stored content, and reading it fails if a checksum has changed.
     """
-    files = read_table(spark, data_dir, "source_files").where("file_bytes is not null")
+    folder = job_folder(spark, out_dir, "binary_files")
+    files = stream_table(spark, data_dir, "source_files", files_per_batch).where("file_bytes is not null")
     checksum = F.sha2("file_bytes", 256)
     files = files.select("file_id", "feed", "source_id", "arrived_at", "file_bytes", checksum.alias("sent_sha256"))
-    landing = Dataset(job_folder(spark, out_dir, "binary_files"), files.schema, "arrived_at", Resolution.HOUR, ["feed"])
-    append_new(landing, files, ["file_id"])
+    landing = Dataset(f"{folder}/records", files.schema, "arrived_at", Resolution.HOUR, ["feed"])
+    drain(files, folder, lambda batch, _: append_new(landing, batch, ["file_id"]))
 
     damaged = F.raise_error(F.concat(F.lit("stored content differs from the upload in file "), "file_id"))
     return landing.read(spark).select(

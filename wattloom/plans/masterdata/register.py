@@ -152,7 +152,7 @@ def turbine_master_history(spark: SparkSession, data_dir: str, out_dir: str | No
     snapshot = Dataset(job_folder(spark, out_dir, "turbine_master"), history.schema)
     # The last sort key lets the many rows without a plant id or a start be divided between tasks.
     order = F.asc_nulls_last("gsrn"), F.desc_nulls_first("valid_from"), key_hash(history.columns)
-    snapshot.replace_all(history.orderBy(*order))
+    snapshot.replace_all(history, order)
     return snapshot.read(spark)
 
 

@@ -16,9 +16,6 @@ from wattloom.sources.dataset import Dataset
 from wattloom.sources.tables import read_table
 from wattloom.workspace import checkpoint, job_folder
 
-# With fewer examples than this, repeating the last hour is a safer forecast than a fitted one.
-MIN_TRAINING_HOURS = 48
-
 
 def wind_history(readings: DataFrame) -> DataFrame:
     """Wind per price area and hour. ``last_kwh`` and ``before_last_kwh`` are set if both preceding hours exist."""
@@ -36,15 +33,18 @@ def wind_history(readings: DataFrame) -> DataFrame:
 
 
 def train_wind_model(history: DataFrame) -> DataFrame:
-    """Fit each area's hour to its two preceding hours. Areas with too little history get "same as the last hour"."""
+    """Fit each area's hour to its two preceding hours.
+
+    The ``method`` is 'least_squares', or 'last_hour', which repeats the last hour, where the fit is not unique.
+    """
     fits = fit_plane(history.where("last_kwh is not null"), ["price_area"], "actual_kwh", "last_kwh", "before_last_kwh")
-    trusted = fits.where((F.col("n") >= MIN_TRAINING_HOURS) & F.col("intercept").isNotNull())
     return (
         history.select("price_area")
         .distinct()
-        .join(trusted, "price_area", "left")
+        .join(fits, "price_area", "left")
         .selectExpr(
             "price_area",
+            "if(intercept is null, 'last_hour', 'least_squares') as method",
             "coalesce(intercept, 0) as intercept",
             "coalesce(first_slope, 1) as last_weight",
             "coalesce(second_slope, 0) as before_last_weight",

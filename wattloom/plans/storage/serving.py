@@ -1,4 +1,4 @@
-"""Jobs on stored tables: range reads, a full export with control totals, and deleting published months."""
+"""Jobs on stored tables: range reads and deliveries, a full export with control totals, and deleting published months."""
 
 import logging
 from collections.abc import Mapping
@@ -7,12 +7,14 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from wattloom.defaults import LOCAL_ZONE
 from wattloom.functions.numbers import total
-from wattloom.functions.times import month_start
+from wattloom.functions.times import local_to_utc, moment, month_start
 from wattloom.operators.partitioning import spread
 from wattloom.plans.production.published import read_published
-from wattloom.sources.dataset import Dataset, Resolution
+from wattloom.sources.dataset import Dataset, Resolution, stored_schema
 from wattloom.sources.exports import read_export, write_csv
 from wattloom.sources.maintenance import delete_range, load_once
 from wattloom.sources.tables import read_table
@@ -53,6 +55,30 @@ def read_stored_range(
     )
 
 
+def deliver_records(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    time_column: str,
+    resolution: Resolution,
+    zone: str = LOCAL_ZONE,
+    start: datetime | None = None,
+    end: datetime | None = None,
+    schema: StructType | None = None,
+) -> DataFrame:
+    """Deliver the records of a local period from the event-time store in ``data_dir`` as JSON, and return them.
+
+    ``start`` and the exclusive ``end`` are on the wall clock of ``zone``. Only the folders that the period touches are
+    read, and nothing in the store changes. Without a ``schema``, the store must hold a file to take it from.
+    """
+    store = Dataset(data_dir, schema or stored_schema(spark, data_dir), time_column, resolution)
+    bounds = (F.lit(None) if bound is None else local_to_utc(moment(bound), zone) for bound in (start, end))
+    delivery = Dataset(job_folder(spark, out_dir, "delivery"), store.schema, file_format="json")
+    delivery.overwrite(store.read_range(spark, *spark.range(1).select(*bounds).first()))
+    return delivery.read(spark)
+
+
 def export_control_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export all meter readings as CSV and give monthly control totals of what the exported files really hold."""
     readings = read_table(spark, data_dir, "meter_readings")
@@ -85,7 +111,6 @@ def delete_published_months(
     table = Dataset(f"{folder}/records", months.schema, "month_start", Resolution.MONTH)
     load_once(table, months)
 
-    deletion = delete_range(spark, table, start, end, "row_id")
-    Dataset(f"{folder}/deleted_ids", deletion.ids.schema).append(deletion.ids)
+    deletion = delete_range(spark, table, start, end, "row_id", report_path=f"{folder}/deleted_ids")
     logger.info("deleted %d rows with %s <= month_start < %s from %s", deletion.count, start, end, table.path)
     return table.read(spark)

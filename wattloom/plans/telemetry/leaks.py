@@ -4,28 +4,23 @@ Pressure rises and falls with temperature, which hides a leak. It shows as a dow
 fitted against both.
 """
 
-from datetime import date, datetime, timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattloom.defaults import AS_OF
-from wattloom.functions.times import DAY, HOUR, MINUTE, date_array, moment, seconds_between, steps_between
+from wattloom.functions.numbers import total
+from wattloom.functions.times import DAY, HOUR, moment, seconds_between, steps_between
 from wattloom.operators.aggregates import resample, with_keys
-from wattloom.operators.cleaning import filter_period, filter_values
-from wattloom.operators.joins import join_skewed
+from wattloom.operators.cleaning import filter_values
 from wattloom.operators.regression import fit_plane
 from wattloom.plans.masterdata.tags import read_current_tags
-from wattloom.plans.telemetry.series import complete_rows, corrected_samples
-from wattloom.sources.dataset import Dataset, Resolution
-from wattloom.sources.filesystem import StateFile
+from wattloom.plans.telemetry.series import complete_rows
 from wattloom.sources.tables import read_table
 from wattloom.sources.uploads import SF6_DENSITIES, current_measures
-from wattloom.workspace import job_folder, materialize
 
-# The units of the two kinds of sensor, and the component type of cables, as the tag master spells them.
+# The units of the two kinds of sensor, as the tag master spells them.
 SENSOR_UNITS = {"pressure": "bar", "temperature": "°C"}
-CABLE = "Kabel"
 
 # A component leaks if its pressure trend is below this many bar per day.
 LEAK_TREND = -0.02
@@ -46,23 +41,28 @@ def component_sensors(tags: DataFrame) -> DataFrame:
 
 
 def component_series(rows: DataFrame, sensors: DataFrame, step: timedelta) -> DataFrame:
-    """The mean ``pressure`` and ``temperature`` of each component in slots of length ``step`` that start at ``ts``."""
+    """Each component's mean ``pressure`` and ``temperature``, and their counts, in slots that start at ``ts``."""
     sums = F.sum("reading").alias("sum"), F.count("*").alias("count")
     slots = resample(complete_rows(rows), ["tag"], "ts", step, *sums).join(sensors, "tag")
 
-    def mean_in(unit: str) -> Column:
-        return F.try_divide(*(F.sum(F.when(F.col("unit") == unit, F.col(part))) for part in ("sum", "count")))
+    def of_kind(kind: str, part: str) -> Column:
+        return total(F.when(F.col("unit") == SENSOR_UNITS[kind], F.col(part)))
 
-    return slots.groupBy(*COMPONENT, "ts").agg(*(mean_in(unit).alias(kind) for kind, unit in SENSOR_UNITS.items()))
+    counts = (of_kind(kind, "count").alias(f"n_{kind}") for kind in SENSOR_UNITS)
+    means = (F.try_divide(of_kind(kind, "sum"), of_kind(kind, "count")).alias(kind) for kind in SENSOR_UNITS)
+    return slots.groupBy(*COMPONENT, "ts").agg(*counts, *means)
 
 
 def pressure_trends(hours: DataFrame, keys: list[str]) -> DataFrame:
-    """Fit hourly ``component_series`` per key: ``bar_per_degree``, ``bar_per_day`` and its standard ``trend_error``."""
+    """Fit hourly ``component_series`` per key: ``bar_per_degree``, ``bar_per_day`` and its standard ``trend_error``.
+
+    All three are null for a key with fewer than ``MIN_HOURS``.
+    """
     timed = with_keys(hours, list(SENSOR_UNITS))
     timed = timed.withColumn("days", steps_between(moment(_FIT_ORIGIN), F.col("ts"), HOUR) / 24)
-    fits = fit_plane(timed, keys, "pressure", "temperature", "days").where(F.col("n") >= MIN_HOURS)
-    slopes = "first_slope as bar_per_degree", "second_slope as bar_per_day", "second_error as trend_error"
-    return fits.selectExpr(*keys, "n as n_hours", *slopes)
+    names = {"first_slope": "bar_per_degree", "second_slope": "bar_per_day", "second_error": "trend_error"}
+    estimates = (F.when(F.col("n") >= MIN_HOURS, F.col(fitted)).alias(name) for fitted, name in names.items())
+    return fit_plane(timed, keys, "pressure", "temperature", "days").select(*keys, F.expr("n as n_hours"), *estimates)
 
 
 def daily_leak_scores(minutes: DataFrame, window_days: int) -> DataFrame:
@@ -71,7 +71,8 @@ def daily_leak_scores(minutes: DataFrame, window_days: int) -> DataFrame:
     day = F.col("ts").cast("date")
     windows = hours.withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(window_days - 1))))
     trends = pressure_trends(windows.withColumn("score_day", day + F.col("ahead")), [*COMPONENT, "score_day"])
-    observed = trends.join(hours.select(*COMPONENT, day.alias("score_day")), [*COMPONENT, "score_day"], "left_semi")
+    days = hours.select(*COMPONENT, day.alias("score_day")).distinct()
+    observed = days.join(trends, days.columns, "left").fillna(0, "n_hours")
 
     margin = (LEAK_TREND - F.col("bar_per_day")) / F.greatest("trend_error", F.lit(1e-12))
     # This logistic curve is within 0.01 of the normal distribution function, which Spark lacks.
@@ -81,21 +82,21 @@ def daily_leak_scores(minutes: DataFrame, window_days: int) -> DataFrame:
 def density_trends(densities: DataFrame) -> DataFrame:
     """Fit a line through each compartment's ``current_measures``, and give its slope as a loss in percent a year."""
     days = seconds_between(moment(_FIT_ORIGIN), F.col("time")) / DAY.total_seconds()
+    spans_a_day = F.max("time") - F.min("time") >= F.lit(DAY)
     compartments = densities.where("measure is not null").groupBy(F.col("name").alias("compartment"))
     trends = compartments.agg(
         F.count("*").alias("n_readings"),
         F.min("time").alias("first_time"),
         F.max("time").alias("last_time"),
         F.avg("measure").alias("mean_density"),
-        F.regr_slope("measure", days).alias("density_per_day"),
+        F.when(spans_a_day, F.regr_slope("measure", days)).alias("density_per_day"),
     )
     yearly_loss = F.try_divide(-100 * 365 * F.col("density_per_day"), "mean_density")
-    spans_a_day = F.col("last_time") - F.col("first_time") >= F.lit(DAY)
-    return trends.where(spans_a_day).withColumn("percent_lost_per_year", yearly_loss)
+    return trends.withColumn("percent_lost_per_year", yearly_loss)
 
 
 def sf6_density_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how fast each switchgear compartment loses its SF6 gas, from at least a day of density readings."""
+    """Estimate how fast each switchgear compartment loses its SF6 gas. Under a day of readings gives no estimate."""
     return density_trends(current_measures(read_table(spark, data_dir, "source_files"), SF6_DENSITIES))
 
 
@@ -103,52 +104,5 @@ def pressure_leak_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit each component's hourly pressure against temperature and time, over its whole history, to find slow leaks."""
     sensors = component_sensors(read_current_tags(spark, data_dir))
     trends = pressure_trends(component_series(read_table(spark, data_dir, "telemetry"), sensors, HOUR), COMPONENT)
-    return trends.drop("trend_error").withColumn("is_leaking", F.col("bar_per_day") < LEAK_TREND)
-
-
-def cable_leak_detection(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, as_of: datetime = AS_OF, window_days: int = 7
-) -> DataFrame:
-    """Keep minute and day series of all oil cables, and score each closed day with the probability of a leak.
-
-    The job remembers the clock of its last run. It rebuilds only the days that have closed or received late rows since
-    then, and scores again the days whose window holds one of them. It returns all stored scores.
-    """
-    folder = job_folder(spark, out_dir, "cable_leaks")
-    state = StateFile(spark, f"{folder}/last_run.json")
-    last_run = datetime.fromisoformat(state.load(datetime.min.isoformat()))
-
-    cables = filter_values(read_current_tags(spark, data_dir), {"component_type": CABLE})
-    sensors = materialize(component_sensors(cables))
-    known = filter_period(read_table(spark, data_dir, "telemetry"), "inserted_at", end=as_of)
-    known = join_skewed(filter_period(known, "ts", end=as_of.date()), sensors, ["tag"], "left_semi")
-
-    day = F.col("ts").cast("date")
-    news = known.where((F.col("inserted_at") >= moment(last_run)) | (F.col("ts") >= moment(last_run.date())))
-    changed = sorted(row[0] for row in news.select(day).distinct().collect())
-    rows = filter_period(known, "ts", min(changed, default=None)).where(F.array_contains(date_array(changed), day))
-
-    scores = _store_cable_days(component_series(corrected_samples(rows), sensors, MINUTE), changed, window_days, folder)
-    state.save(as_of.isoformat())
-    return scores.read(spark)
-
-
-def _store_cable_days(minutes: DataFrame, changed: list[date], window_days: int, folder: str) -> Dataset:
-    """Replace the changed days of the minute and day series, and the scores that depend on them."""
-    minute_series = Dataset(f"{folder}/minutes", minutes.schema, "ts", Resolution.DAY)
-    minute_series.replace_partitions(minutes)
-
-    def near_changed(offsets: range) -> Column:
-        return date_array(sorted({day + offset * DAY for day in changed for offset in offsets}))
-
-    def stored_minutes(days: Column) -> DataFrame:
-        return minute_series.read_around(minutes.sparkSession.tvf.explode(days).toDF("ts"))
-
-    daily = [F.count("*").alias("n_minutes"), *(F.avg(kind).alias(kind) for kind in SENSOR_UNITS)]
-    day_series = resample(stored_minutes(date_array(changed)), COMPONENT, "ts", DAY, *daily)
-    Dataset(f"{folder}/days", day_series.schema, "ts", Resolution.DAY).replace_partitions(day_series)
-
-    scores = daily_leak_scores(stored_minutes(near_changed(range(1 - window_days, window_days))), window_days)
-    table = Dataset(f"{folder}/scores", scores.schema, "score_day", Resolution.DAY)
-    table.replace_partitions(scores.where(F.array_contains(near_changed(range(window_days)), F.col("score_day"))))
-    return table
+    fitted = trends.where(F.col("n_hours") >= MIN_HOURS).drop("trend_error")
+    return fitted.withColumn("is_leaking", F.col("bar_per_day") < LEAK_TREND)

@@ -104,7 +104,7 @@ def learn_baselines(telemetry: DataFrame, min_samples: int) -> DataFrame:
     Unlike mean and standard deviation, these are not pulled along by the spikes that they are meant to find. Tags with
     too few samples or no spread are left out.
     """
-    levels = materialize(median_and_deviation(corrected_samples(telemetry), ["tag"], "reading", sized_by=telemetry))
+    levels = materialize(median_and_deviation(corrected_samples(telemetry), ["tag"], "reading"))
     usable = levels.where((F.col("n") >= min_samples) & (F.col("deviation") > 0))
     return usable.select("tag", F.col("median").alias("baseline"), (MAD_TO_SIGMA * F.col("deviation")).alias("spread"))
 
@@ -124,7 +124,7 @@ def telemetry_duplicate_audit(
         rows = filter_period(rows, "ts", day, day + DAY)
     repeats = find_duplicates(rows, SAMPLE_KEYS, ARRIVAL_ORDER).withColumn("audit_day", F.col("ts").cast("date"))
     listing = Dataset(job_folder(spark, out_dir, "telemetry_duplicates"), repeats.schema, file_format="json")
-    listing.replace_all(repeats.orderBy(*SAMPLE_KEYS, *ARRIVAL_ORDER, "copy_no"))
+    listing.replace_all(repeats, order=[*SAMPLE_KEYS, *ARRIVAL_ORDER, "copy_no"])
     return listing.read(spark).select("audit_day", "ts", "tag", "id", "reading")
 
 

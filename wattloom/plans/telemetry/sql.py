@@ -67,10 +67,20 @@ FROM samples JOIN models USING (tag) WHERE ts >= '2021-11-10' AND spread > 0 AND
 SF6_DENSITY_TREND = f"""
 SELECT label AS compartment, count(*) AS n_readings, min(t) AS first_time, max(t) AS last_time,
        avg(measure) AS mean_density,
-       regr_slope(measure, (epoch_us(t) - epoch_us(TIMESTAMP '2021-11-01')) / 86400e6) AS density_per_day,
+       if(last_time >= first_time + INTERVAL 1 DAY,
+          regr_slope(measure, (epoch_us(t) - epoch_us(TIMESTAMP '2021-11-01')) / 86400e6), NULL) AS density_per_day,
        -36500 * density_per_day / nullif(mean_density, 0) AS percent_lost_per_year
 FROM {valid_measures("sf6", "compartment", "density")} WHERE is_current AND measure IS NOT NULL
-GROUP BY label HAVING last_time >= first_time + INTERVAL 1 DAY
+GROUP BY label
+"""
+
+CABLE_MINUTE_SERIES = f"""
+SELECT b1t AS station, b4t AS component, date_trunc('minute', ts) AS minute_utc,
+       count(*) FILTER (twdimt = 'bar') AS n_pressure, count(*) FILTER (twdimt = '°C') AS n_temperature,
+       avg(reading) FILTER (twdimt = 'bar') AS pressure_bar, avg(reading) FILTER (twdimt = '°C') AS temperature_c
+FROM {CORRECTED_SAMPLES}
+JOIN (SELECT DISTINCT b1t, b4t, infopunkt, twdimt FROM {CURRENT_TAGS} WHERE b2t = 'Kabel') ON infopunkt = tag
+WHERE b1t IS NOT NULL AND b4t IS NOT NULL AND twdimt IN ('bar', '°C') GROUP BY ALL
 """
 
 # The hourly means that pressure trends are fitted to.

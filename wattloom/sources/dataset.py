@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from wattloom.functions.times import ISO_FRACTION, moment, month_starts
+from wattloom.functions.times import HOUR, ISO_FRACTION, moment, month_starts, step_number
 from wattloom.operators.cleaning import filter_period
 from wattloom.session import temporary_settings
 from wattloom.sources import filesystem
@@ -24,6 +24,9 @@ Partition = tuple[str | None, ...]
 
 _TIME_PARTS = {"year": F.year, "month": F.month, "day": F.day, "hour": F.hour, "minute": F.minute}
 
+# Spark does not hand conditions on times without a zone to Parquet, so an index holds the number of the hour.
+_INDEX = "_hour"
+
 _WRITE_OPTIONS = {
     "parquet": {"compression": "snappy"},
     "json": {"ignoreNullFields": "false", "timestampNTZFormat": ISO_FRACTION},
@@ -69,6 +72,9 @@ class Dataset:
     Its folders are ``keys``, then the parts of ``time_column`` down to ``resolution``, then ``sub_keys``. With none
     of these it is a snapshot. Key columns must not hold null or Spark's folder name for it. ``folder_prefix`` renames
     the time folders for tables that have a column such as ``month`` of their own.
+
+    ``indexed_by`` names a timestamp column by whose hour Parquet files are sorted and marked. ``read_same_hours`` then
+    skips the other hours of a folder, however coarse the ``resolution``.
     """
 
     path: str
@@ -80,6 +86,7 @@ class Dataset:
     file_format: str = "parquet"
     max_records_per_file: int = 0
     folder_prefix: str = ""
+    indexed_by: str | None = None
 
     def __post_init__(self) -> None:
         if self.resolution and self.time_column not in self.schema.names:
@@ -111,6 +118,9 @@ class Dataset:
 
     def read_range(self, spark: SparkSession, start: date | None = None, end: date | None = None) -> DataFrame:
         """The rows with ``start <= time < end``, read only from the folders that the range touches."""
+        successor, publishing = self._successor(spark)
+        if publishing.load():
+            return filter_period(successor.read(spark), self.time_column, start, end)
         rows = self._scan(spark, self._roots_of(spark, start, end))
         if self.resolution:
             # Separate bounds on year, month and day would go wrong at a year end, so they are compared as one time.
@@ -119,7 +129,7 @@ class Dataset:
                 rows = rows.where(folder_start >= moment(self.resolution.period_of(start)[0]))
             if end is not None:
                 rows = rows.where(folder_start < moment(end))
-        return filter_period(rows, self.time_column, start, end).drop(*self._time_folders)
+        return filter_period(rows, self.time_column, start, end).drop(*self._time_folders, _INDEX)
 
     def read_period(self, spark: SparkSession, time: date, length: Resolution | None = None) -> DataFrame:
         """The rows of the whole year, month, day, hour or minute around ``time``: by default, one folder's period."""
@@ -128,13 +138,25 @@ class Dataset:
 
     def read_partitions(self, spark: SparkSession, partitions: Sequence[Partition]) -> DataFrame:
         """The rows of some folders. No other folder is listed, and a missing one counts as empty."""
-        return self._scan(spark, self.stored_paths(spark, partitions)).drop(*self._time_folders)
+        return self._scan(spark, self.stored_paths(spark, partitions)).drop(*self._time_folders, _INDEX)
 
     def read_around(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions that ``rows`` belong in."""
         spark = rows.sparkSession
         return self.read_partitions(spark, list(self.partition_sizes(rows)) if self.has_data(spark) else [])
 
+    def read_same_hours(self, rows: DataFrame) -> DataFrame:
+        """Of ``read_around``, what the index cannot rule out: at least the rows in the same hours as ``rows``."""
+        spark = rows.sparkSession
+        if not self.indexed_by or not self.has_data(spark):
+            return self.read_around(rows)
+        folders = self._with_time_parts(rows).groupBy(*map(self._folder_text, self.folders))
+        # One row per folder, with at most one number per calendar hour.
+        touched = folders.agg(F.collect_set(self._hour_number())).collect()
+        hours = ", ".join({str(hour) for row in touched for hour in row[-1]}) or "null"
+        stored = self._scan(spark, self.stored_paths(spark, [row[:-1] for row in touched]))
+        return stored.where(f"{_INDEX} is null or {_INDEX} in ({hours})").drop(*self._time_folders, _INDEX)
+
     def stored_paths(self, spark: SparkSession, partitions: Sequence[Partition]) -> list[str]:
         """The paths of those partitions that exist."""
         children = ["/".join(map(_folder_name, self.folders, partition)) for partition in partitions]
@@ -149,8 +171,27 @@ class Dataset:
         """Add rows. Pass ``clustered`` if each task has rows for only a few partitions, to save a shuffle."""
         self._write(rows, "append", clustered)
 
-    def replace_all(self, rows: DataFrame) -> None:
-        """Replace the whole dataset. A snapshot keeps the order of ``rows``."""
+    def replace_all(self, rows: DataFrame, order: Sequence[Column | str] = ()) -> None:
+        """Replace the whole dataset, a snapshot in the given ``order``, so that a failure never leaves it unreadable.
+
+        The rows are first written aside. Until that has succeeded the old content stays, and while they are being put
+        in place ``read`` takes them from there.
+        """
+        spark = rows.sparkSession
+        successor, publishing = self._successor(spark)
+
+        def publish() -> None:
+            self.overwrite(successor.read(spark).orderBy(*order) if order else successor.read(spark))
+            publishing.save(False)
+
+        if publishing.load():
+            publish()
+        successor.overwrite(rows)
+        publishing.save(True)
+        publish()
+
+    def overwrite(self, rows: DataFrame) -> None:
+        """Replace the whole dataset in one write, which drops the old content first. That suits drafts and copies."""
         self._write(rows, "overwrite", partitionOverwriteMode="static")
 
     def replace_partitions(self, rows: DataFrame, clustered: bool = False) -> None:
@@ -163,12 +204,23 @@ class Dataset:
             # Gathers a small partition into one file and splits a large one over many tasks.
             rows = rows.hint("rebalance", *self.folders)
         rows = rows.withColumns({name: self._folder_text(name) for name in self._time_folders[1:]})
+        if self.indexed_by:
+            rows = rows.withColumn(_INDEX, self._hour_number()).sortWithinPartitions(*self.folders, _INDEX)
         options = {**_WRITE_OPTIONS[self.file_format], "maxRecordsPerFile": self.max_records_per_file, **options}
         # Writes share one work folder by default, and a commit would take in the files that a killed write left there.
         options["mapreduce.job.application.attempt.id"] = secrets.randbelow(2**31)
         with temporary_settings(rows.sparkSession, _USE_ALL_CORES if self.folders else {}):
             rows.write.save(self.path, self.file_format, mode, self.folders, **options)
 
+    def _successor(self, spark: SparkSession) -> tuple["Dataset", filesystem.StateFile]:
+        """Where ``replace_all`` writes first, and whether that is being published. Both outlive an overwrite."""
+        parent, slash, name = self.path.rstrip("/").rpartition("/")
+        folder = f"{parent}{slash}_{name}.next"
+        return Dataset(f"{folder}/rows", self.schema), filesystem.StateFile(spark, f"{folder}/publishing.json")
+
+    def _hour_number(self) -> Column:
+        return step_number(F.col(self.indexed_by), HOUR)
+
     def _with_time_parts(self, rows: DataFrame) -> DataFrame:
         parts = zip(self._time_folders, _TIME_PARTS.values())
         return rows.withColumns({folder: part(self.time_column) for folder, part in parts})
@@ -190,6 +242,8 @@ class Dataset:
 
     def _scan(self, spark: SparkSession, paths: list[str]) -> DataFrame:
         schema = StructType([*self.schema, *(StructField(name, IntegerType()) for name in self._time_folders)])
+        if self.indexed_by:
+            schema.add(_INDEX, "long")
         if not paths:
             return spark.createDataFrame([], schema).limit(0)
         rows = spark.read.load(paths, self.file_format, schema, basePath=self.path, mode="FAILFAST")
@@ -198,6 +252,11 @@ class Dataset:
         return rows.withColumns({name: F.coalesce(name, F.lit("")) for name in text_keys}).select(*schema.names)
 
 
+def stored_schema(spark: SparkSession, path: str) -> StructType:
+    """The columns in one file of a Parquet dataset, found without listing all its folders."""
+    return spark.read.parquet(filesystem.any_data_file(spark, path)).schema
+
+
 def _first_moment(parts: list[Column]) -> Column:
     """The start of the period that is given by a year, a year and a month, and so on."""
     return F.make_timestamp_ntz(*parts, *map(F.lit, (1, 1, 1, 0, 0, 0)[len(parts) :]))

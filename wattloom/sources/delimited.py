@@ -14,14 +14,20 @@ _FIELD = r'(?:"(?:[^"]++|"")*+")?+[^;\r\n]*+'
 _LINE = rf"(?=[^\r\n]){_FIELD}(?:;{_FIELD})*+"
 
 
-def csv_grid(content: Column, encoding: str = LATIN_1) -> Column:
-    """All lines of a file as arrays of cells. Blank lines are skipped and empty cells are null."""
-    return F.transform(F.regexp_extract_all(_decode(content, encoding), F.lit(_LINE), 0), _cells)
+def csv_lines(content: Column, encoding: str = LATIN_1) -> Column:
+    """The non-blank lines of a file. A quoted line break does not end a line."""
+    return F.regexp_extract_all(_decode(content, encoding), F.lit(_LINE), 0)
+
+
+def csv_cells(line: Column) -> Column:
+    """The cells of one line. Empty cells are null."""
+    fields = F.regexp_extract_all(F.concat(line, F.lit(";")), F.lit(f"({_FIELD});"), 1)
+    return F.transform(fields, _unquote)
 
 
 def csv_header(content: Column, encoding: str = LATIN_1) -> Column:
     """The cells of a file's first line, without splitting the others."""
-    return _cells(F.regexp_extract(_decode(content, encoding), _LINE, 0))
+    return csv_cells(F.regexp_extract(_decode(content, encoding), _LINE, 0))
 
 
 def _decode(content: Column, encoding: str) -> Column:
@@ -29,11 +35,6 @@ def _decode(content: Column, encoding: str) -> Column:
     return F.ltrim(F.decode(content, encoding), F.lit("\N{BYTE ORDER MARK}"))
 
 
-def _cells(line: Column) -> Column:
-    fields = F.regexp_extract_all(F.concat(line, F.lit(";")), F.lit(f"({_FIELD});"), 1)
-    return F.transform(fields, _unquote)
-
-
 def _unquote(field: Column) -> Column:
     is_quoted = field.startswith('"') & field.endswith('"') & (field != '"')
     inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))

@@ -1,6 +1,7 @@
 """Listing folders and keeping small state files on whatever file system Spark is configured for."""
 
 import json
+from collections.abc import Iterator
 from contextlib import suppress
 from dataclasses import dataclass
 from typing import Any
@@ -33,16 +34,31 @@ def existing_children(spark: SparkSession, folder: str, children: list[str]) ->
     return [f"{folder}/{child}" for child in children if file_system.exists(location.suffix(f"/{child}"))]
 
 
-def has_data(spark: SparkSession, folder: str) -> bool:
-    """Whether a folder holds anything besides the hidden markers and work folders that readers skip."""
+def _visible_entries(spark: SparkSession, folder: str) -> Iterator:
+    """What a folder holds besides the hidden markers and work folders that readers skip."""
     file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return False
-    entries = file_system.listStatusIterator(location)
-    while entries.hasNext():
-        if not entries.next().getPath().getName().startswith(("_", ".")):
-            return True
-    return False
+    if file_system.exists(location):
+        entries = file_system.listStatusIterator(location)
+        while entries.hasNext():
+            entry = entries.next()
+            if not entry.getPath().getName().startswith(("_", ".")):
+                yield entry
+
+
+def has_data(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder holds anything that readers would see."""
+    return next(_visible_entries(spark, folder), None) is not None
+
+
+def any_data_file(spark: SparkSession, folder: str) -> str:
+    """The path of some visible file at any depth under a folder."""
+    unsearched = [folder]
+    while unsearched:
+        for entry in _visible_entries(spark, unsearched.pop()):
+            if entry.isFile():
+                return entry.getPath().toString()
+            unsearched.append(entry.getPath().toString())
+    raise FileNotFoundError(f"there is no data in {folder}")
 
 
 @dataclass(frozen=True)

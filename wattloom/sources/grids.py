@@ -1,6 +1,6 @@
-"""Records from grids of text cells, the form in which CSV files and sheets are read.
+"""Records from lines of text cells, the form in which CSV files and sheets are read.
 
-A grid is an ``array<array<string>>`` column with one grid per file. Every file may order its columns differently.
+Every file may order its columns differently.
 """
 
 from collections.abc import Sequence
@@ -9,31 +9,32 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.functions.evaluation import once
+from wattloom.sources.delimited import csv_cells, csv_lines
 
 
-def column_positions(header: Column, names: Sequence[str]) -> Column:
-    """The place, from 1, of each lower-case name in a header row, ignoring case. Null if one of them is missing."""
+def delimited_lines(files: DataFrame, carry: Sequence[str]) -> DataFrame:
+    """One row per line of the CSV files in ``file_bytes``: the ``carry`` columns, ``line_no`` from 0 and ``cells``."""
+    lines = files.select(*carry, F.posexplode(csv_lines(F.col("file_bytes"))).alias("line_no", "_line"))
+    return lines.select(*carry, "line_no", csv_cells(F.col("_line")).alias("cells"))
+
+
+def column_positions(header: Column, names: Sequence[str], ignore_case: bool = True) -> Column:
+    """The place, from 1, of each lower-case name in a header row. Null if one of them is missing."""
 
     def places_in(cells: Column) -> Column:
         return F.transform(F.lit(list(names)), lambda name: F.array_position(cells, name).cast("int"))
 
-    places = once(F.transform(header, lambda cell: F.lower(cell)), places_in)
+    places = once(F.transform(header, lambda cell: F.lower(cell)) if ignore_case else header, places_in)
     return once(places, lambda found: F.when(F.array_min(found) > 0, found))
 
 
-def records_by_header(
-    files: DataFrame, grid: Column, positions: str, names: Sequence[str], carry: Sequence[str]
-) -> DataFrame:
-    """One record for each row under the header: the ``carry`` columns of its file, ``line_no`` and the named cells.
-
-    ``positions`` names the column of ``files`` that holds the result of ``column_positions``.
-    """
-    rows = files.select(*carry, positions, F.posexplode(grid).alias("line_no", "_cells")).where("line_no > 0")
-    cells = (f"get(_cells, {positions}[{index}] - 1) as `{name}`" for index, name in enumerate(names))
-    return rows.selectExpr(*carry, "line_no", *cells)
+def records_by_header(lines: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The lines under the header, with named columns in place of ``cells`` and their ``column_positions``."""
+    cells = (f"get(cells, positions[{index}] - 1) as `{name}`" for index, name in enumerate(names))
+    return lines.where("line_no > 0").selectExpr(*lines.drop("positions", "cells").columns, *cells)
 
 
-def records_by_position(files: DataFrame, grid: Column, names: Sequence[str], carry: Sequence[str]) -> DataFrame:
-    """One record for each row of a grid without a header. Missing cells are null and surplus ones are ignored."""
-    rows = files.select(*carry, F.explode(grid).alias("_cells"))
-    return rows.selectExpr(*carry, *(f"get(_cells, {index}) as `{name}`" for index, name in enumerate(names)))
+def records_by_position(lines: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Lines without a header, with named columns in place of ``cells``. Missing cells are null, surplus ones go."""
+    cells = (f"get(cells, {index}) as `{name}`" for index, name in enumerate(names))
+    return lines.selectExpr(*lines.drop("line_no", "cells").columns, *cells)

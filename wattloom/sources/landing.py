@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from wattloom.functions.times import utc_clock
@@ -9,6 +10,24 @@ from wattloom.functions.times import utc_clock
 _FILE_PATH = r"/([^/]+)/(\d+)/(?:(\d{4}-\d\d-\d\d)/)?(\d+)\.(\w+)\z"
 
 
+def unseen_files(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """A stream reader that takes every file once, oldest first."""
+    # By default Spark passes over files that are a week older than the newest, but no delivery is too late here.
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
+def stream_text_files(spark: SparkSession, root: str, files_per_batch: int) -> DataFrame:
+    """The UTF-8 files at any depth under ``root``, as a stream of ``path``, ``arrived_at`` and ``file_text``.
+
+    A file must appear whole, as it does when it is written under a hidden name and then renamed. Spark passes over
+    files of no bytes.
+    """
+    reader = unseen_files(spark, files_per_batch).format("binaryFile").option("recursiveFileLookup", True)
+    files = reader.schema("path string, modificationTime timestamp, length long, content binary").load(root)
+    arrived_at = utc_clock(F.col("modificationTime")).alias("arrived_at")
+    return files.select("path", arrived_at, F.col("content").cast("string").alias("file_text"))
+
+
 def read_landing_folder(spark: SparkSession, root: str) -> DataFrame:
     """The files under ``root`` as rows of the ``source_files`` table, ready to be stored as that table.
 

@@ -11,40 +11,32 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wattloom.operators.joins import join_skewed
 from wattloom.operators.selection import last_per_key
 from wattloom.sources.dataset import Dataset, Partition, Resolution
 from wattloom.sources.filesystem import StateFile
-from wattloom.workspace import materialize
-
-# The largest batch whose 8-byte fingerprints are sent to every executor.
-MAX_BROADCAST_FINGERPRINTS = 1_000_000
+from wattloom.workspace import cached, materialize
 
 
 def merge_unique(dataset: Dataset, incoming: DataFrame) -> None:
     """Add each distinct incoming record that the dataset lacks. Nulls equal nulls.
 
-    Records are compared whole, so a revision is stored beside the older record. Stored files are never rewritten.
+    Records are compared whole, so a revision is stored beside the older record. Stored files are never rewritten, and
+    of an indexed dataset only the hours of the incoming records are read.
     """
     spark, columns = incoming.sparkSession, dataset.schema.names
-    incoming = incoming.select(*columns)
     finish_rewrite(spark, dataset)
     if not dataset.has_data(spark):
-        dataset.append(incoming.distinct())
-        return
-
-    sizes = dataset.partition_sizes(incoming)
-    if not any(sizes.values()):
+        dataset.append(incoming.select(*columns).distinct())
         return
-    stored = dataset.read_partitions(spark, list(sizes))
-    if sum(sizes.values()) <= MAX_BROADCAST_FINGERPRINTS:
-        # Of a large partition, only the few rows that could equal a row of a small batch need to be shuffled.
-        fingerprints = F.broadcast(incoming.select(F.xxhash64(*columns).alias("_fingerprint")))
-        stored = stored.join(fingerprints, F.xxhash64(*columns) == F.col("_fingerprint"), "left_semi")
 
-    both = incoming.withColumn("_stored", F.lit(False)).unionByName(stored.withColumn("_stored", F.lit(True)))
-    dataset.append(both.groupBy(*columns).agg(F.bool_or("_stored").alias("_stored")).where("not _stored"))
+    with cached(incoming.select(*columns).distinct()) as new:
+        # Only stored rows that could equal a new one go on. The cache tells Spark whether it can broadcast these.
+        fingerprints = new.select(F.xxhash64(*columns).alias("_fingerprint"))
+        stored = dataset.read_same_hours(new).join(fingerprints, F.xxhash64(*columns) == F.col("_fingerprint"), "semi")
+        dataset.append(join_skewed(new, stored, columns, "left_anti", match_nulls=True))
 
 
 def append_new(dataset: Dataset, incoming: DataFrame, keys: Sequence[str]) -> None:
@@ -55,14 +47,27 @@ def append_new(dataset: Dataset, incoming: DataFrame, keys: Sequence[str]) -> No
 
 def quarantine(folder: str, rejected: DataFrame, arrival_column: str = "arrived_at") -> None:
     """Keep rejected input for inspection under ``<folder>/quarantine``, each row once and by month of arrival."""
-    merge_unique(Dataset(f"{folder}/quarantine", rejected.schema, arrival_column, Resolution.MONTH), rejected)
+    merge_unique(quarantine_of(folder, rejected.schema, arrival_column), rejected)
+
+
+def quarantine_of(folder: str, schema: StructType, arrival_column: str = "arrived_at") -> Dataset:
+    """The dataset that ``quarantine`` keeps for a job's folder."""
+    return Dataset(f"{folder}/quarantine", schema, arrival_column, Resolution.MONTH)
+
+
+def is_loaded(spark: SparkSession, dataset: Dataset) -> bool:
+    """Whether a dataset has been given its first content completely, even if that was nothing."""
+    return not _first_load_of(spark, dataset).load(default=not dataset.has_data(spark))
+
+
+def _first_load_of(spark: SparkSession, dataset: Dataset) -> StateFile:
+    return StateFile(spark, f"{dataset.path}/_first_load.json")
 
 
 def load_once(dataset: Dataset, rows: DataFrame) -> None:
     """Give a new dataset its first content. A dataset that has been loaded completely is left as it is."""
-    spark = rows.sparkSession
-    under_way = StateFile(spark, f"{dataset.path}/_first_load.json")
-    if under_way.load(default=not dataset.has_data(spark)):
+    if not is_loaded(rows.sparkSession, dataset):
+        under_way = _first_load_of(rows.sparkSession, dataset)
         under_way.save(True)
         dataset.replace_partitions(rows)
         under_way.save(False)
@@ -90,12 +95,19 @@ class Deletion:
     count: int
 
 
-def delete_range(spark: SparkSession, dataset: Dataset, start: date, end: date, id_column: str) -> Deletion:
-    """Delete the rows with ``start <= time < end``, which ``id_column`` identifies. Rows without a time stay."""
+def delete_range(
+    spark: SparkSession, dataset: Dataset, start: date, end: date, id_column: str, report_path: str | None = None
+) -> Deletion:
+    """Delete the rows with ``start <= time < end``, which ``id_column`` identifies. Rows without a time stay.
+
+    Their ids are first merged into the table at ``report_path``, so a stop can neither lose nor double a report.
+    """
     finish_rewrite(spark, dataset)
     doomed = dataset.read_range(spark, start, end)
     doomed = materialize(doomed.select(id_column, dataset.time_column, *dataset.keys, *dataset.sub_keys))
     ids = doomed.select(id_column)
+    if report_path:
+        merge_unique(Dataset(report_path, ids.schema), ids)
     rewrite(dataset, doomed, lambda stored: stored.join(ids, id_column, "left_anti"), may_empty=True)
     return Deletion(ids, ids.count())
 
@@ -126,7 +138,7 @@ def rewrite(
         return
 
     draft, pending = _draft_of(spark, dataset)
-    draft.replace_all(revised)
+    draft.overwrite(revised)
     filled = dataset.partition_sizes(draft.read(spark)) if may_empty else partitions
     pending.save({"emptied": [partition for partition in partitions if partition not in filled]})
     finish_rewrite(spark, dataset)

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.functions.json_values import parse_document
+from wattloom.functions.json_values import accept_repeated_keys, parse_object
 from wattloom.functions.numbers import parse_number
 from wattloom.functions.times import DOTTED_MINUTES, DOTTED_SECONDS, parse_time
 from wattloom.operators.partitioning import spread
@@ -61,7 +61,7 @@ CONSUMPTION_FEED = ServiceFeed("consumption", ("PRICE_AREA_CODE",))
 SOLAR_FEED = ServiceFeed(
     "solar", ("PROD_EFF_CAT_0_10_40", "CURRENT_MERGE_MUNICIPALITY_CODE"), time_format=DOTTED_MINUTES
 )
-SERVICE_FEEDS = (FLOW_FEED, PLANT_FEED, CONSUMPTION_FEED, SOLAR_FEED)
+SERVICE_FEEDS = {feed.name: feed for feed in (FLOW_FEED, PLANT_FEED, CONSUMPTION_FEED, SOLAR_FEED)}
 
 
 def screen_responses(files: DataFrame, feed: ServiceFeed, newest: bool = True) -> DataFrame:
@@ -71,6 +71,7 @@ def screen_responses(files: DataFrame, feed: ServiceFeed, newest: bool = True) -
     lower-case names, and ``timestamp_utc`` and ``value`` where they can be read. ``problem`` is null for a good
     result, else 'bad_time' or 'bad_value'. A broken response is one row with its ``file_text`` and 'broken_response'.
     """
+    accept_repeated_keys(files.sparkSession)
     files = spread(files.where(F.col("feed") == feed.name).drop("feed", "file_bytes"))
     parsed = files.withColumn("results", _results(F.col("file_text"), feed.fields))
 
@@ -112,9 +113,10 @@ def all_results(screened: DataFrame) -> DataFrame:
     return screened.where(F.col("result_no").isNotNull())
 
 
-def count_results(text: Column) -> Column:
-    """The number of results in a response of any feed, or null if it is broken."""
-    return F.array_size(_results(text, [TIME_FIELD]))
+def count_results(files: DataFrame) -> DataFrame:
+    """Add ``n_results`` to responses of any feed: null for a broken one."""
+    accept_repeated_keys(files.sparkSession)
+    return files.withColumn("n_results", F.array_size(_results(F.col("file_text"), [TIME_FIELD])))
 
 
 def _results(text: Column, fields: Sequence[str]) -> Column:
@@ -122,7 +124,7 @@ def _results(text: Column, fields: Sequence[str]) -> Column:
     result_type = "struct<{}>".format(", ".join(f"{name}: string" for name in fields))
 
     def results_as(element_type: str) -> Column:
-        return parse_document(text, f"struct<d: struct<results: array<{element_type}>>>")["d"]["results"]
+        return parse_object(text, f"d: struct<results: array<{element_type}>>")["d"]["results"]
 
     # One element that is no object fails the typed parse. Such a response is read again, result by result.
     one_by_one = F.transform(results_as("variant"), lambda result: result.try_cast(result_type))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wattloom.defaults import FILES_PER_BATCH
 from wattloom.sources.filesystem import existing_children
+from wattloom.sources.landing import unseen_files
 
 # The columns of a plant declaration: those that hold text and those that hold numbers.
 DECLARATION_TEXTS = "aar vrkgsrn kilde vrk_id vrkkortnavn prisomraade vaerkstype bkode rapgrp snap scada".split()
@@ -61,6 +62,7 @@ SCHEMAS = {
     "source_files": """
         file_id bigint, feed string, source_id bigint, data_day date, arrived_at timestamp_ntz, file_text string,
         file_bytes binary""",
+    "weather_files": "file_id bigint, model string, run_at timestamp_ntz, arrived_at timestamp_ntz, file_text string",
 }
 
 
@@ -78,8 +80,5 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     """Read one input table as a stream of its files, oldest first and each file once."""
     if not existing_children(spark, str(data_dir), [f"{name}.parquet"]):
         raise FileNotFoundError(f"there is no table {name} in {data_dir}")
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-    # By default Spark passes over files that are a week older than the newest, but no delivery is too late here.
-    reader = reader.option("maxFileAge", "36500d")
     # A stream cannot be pointed at a single file, but a pattern matches a file as well as a folder.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    return unseen_files(spark, files_per_batch).schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.functions.json_values import field, number_value, parse_array, string_value
+from wattloom.functions.json_values import accept_repeated_keys, field, number_value, parse_array, string_value
 from wattloom.functions.times import ISO_FRACTION, ISO_SECONDS, ISO_SECONDS_UTC, parse_time
 from wattloom.operators.partitioning import spread
 from wattloom.operators.selection import last_per_key
@@ -33,21 +33,23 @@ INVOICES = UploadFeed("invoice", "GASMONTH", ISO_SECONDS, Resolution.MONTH, "PLA
 UPLOAD_FEEDS = (SPOT_PRICES, SF6_DENSITIES, INVOICES)
 
 
-def upload_records(files: DataFrame) -> DataFrame:
-    """One row per array element: ``file_id``, ``feed``, ``arrived_at``, ``record_no`` from 1 and a variant ``record``.
+def upload_records(files: DataFrame, origin: Sequence[str] = ("file_id", "feed", "arrived_at")) -> DataFrame:
+    """One row per array element: the ``origin`` columns of its file, ``record_no`` from 1 and a variant ``record``.
 
     A file that is not a valid JSON array gives one row with ``record_no`` 0 and its text in ``broken_text``.
     """
+    accept_repeated_keys(files.sparkSession)
     parsed = files.withColumn("_records", parse_array(F.col("file_text")))
     is_broken = F.col("_records").isNull()
     flagged = parsed.select(
-        *("file_id", "feed", "arrived_at", "_records"),
+        *origin,
+        "_records",
         is_broken.alias("_is_broken"),
         F.when(is_broken, F.col("file_text")).alias("broken_text"),
     )
     records = flagged.select("*", F.posexplode_outer("_records").alias("_index", "record"))
     return records.where("_is_broken or _index is not null").selectExpr(
-        "file_id", "feed", "arrived_at", "coalesce(_index + 1, 0) as record_no", "record", "broken_text"
+        *origin, "coalesce(_index + 1, 0) as record_no", "record", "broken_text"
     )
 
 

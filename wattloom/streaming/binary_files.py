@@ -1,25 +1,29 @@
 """Opening up landed non-JSON files, so that their content can be queried."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.sources.dataset import Dataset, Resolution
-from wattloom.sources.delimited import csv_grid
+from wattloom.sources.delimited import LATIN_1, csv_cells, csv_lines
 from wattloom.sources.maintenance import append_new
 from wattloom.sources.tables import stream_table
 from wattloom.sources.workbooks import workbook_grid
 from wattloom.streaming.runner import drain
-from wattloom.workspace import cached, job_folder
+from wattloom.workspace import cached, job_folder, materialize
 
 # The first bytes of a ZIP archive, and so of a workbook.
 _ZIP_SIGNATURE = b"PK\x03\x04"
 
+_ORIGIN = ["file_id", "feed", "source_id", "arrived_at"]
+
 
-def unpack_files(files: DataFrame) -> DataFrame:
-    """Recognise each file by its content, and read workbooks and delimited text into a ``grid`` of cells.
+def open_files(files: DataFrame) -> DataFrame:
+    """Recognise each file by its content, and give a workbook's ``sheet_rows`` or the ``text_lines`` of a text.
 
-    ``content_kind`` is 'workbook', 'delimited' or, for anything else that holds a zero byte, 'unknown'. ``status`` is
-    'ok', 'empty' or 'unreadable'. ``n_lines`` and ``n_columns`` give the size of the grid.
+    ``content_kind`` is 'workbook', 'delimited' or, for anything else that holds a zero byte, 'unknown'. Text is read as
+    UTF-8 if it is valid as such, and otherwise as Latin-1.
     """
     content = F.col("file_bytes")
     kind = (
@@ -31,33 +35,63 @@ def unpack_files(files: DataFrame) -> DataFrame:
     def content_of(wanted: str) -> Column:
         return F.when(F.col("content_kind") == wanted, content)
 
-    grid = F.coalesce(workbook_grid(content_of("workbook")), csv_grid(content_of("delimited")))
-    opened = files.withColumn("content_kind", kind).withColumn("grid", grid)
-    return opened.selectExpr(
-        *("file_id", "feed", "source_id", "arrived_at", "content_kind"),
-        "case when grid is null then 'unreadable' when size(grid) = 0 then 'empty' else 'ok' end as status",
-        "cast(octet_length(file_bytes) as bigint) as n_bytes",
-        "array_size(grid) as n_lines",
-        "array_max(transform(grid, cells -> size(cells))) as n_columns",
-        "grid",
+    text = content_of("delimited")
+    lines = F.when(F.is_valid_utf8(text.cast("string")), csv_lines(text, "UTF-8")).otherwise(csv_lines(text, LATIN_1))
+    return files.withColumn("content_kind", kind).select(
+        *_ORIGIN,
+        "content_kind",
+        F.octet_length(content).cast("long").alias("n_bytes"),
+        workbook_grid(content_of("workbook")).alias("sheet_rows"),
+        lines.alias("text_lines"),
     )
 
 
+def file_lines(opened: DataFrame) -> DataFrame:
+    """One row with ``line_no`` from 0 and ``cells`` for each line of ``open_files``."""
+    of_sheets = opened.select(*_ORIGIN, F.posexplode("sheet_rows").alias("line_no", "cells"))
+    of_texts = opened.select(*_ORIGIN, F.posexplode("text_lines").alias("line_no", "cells"))
+    return of_sheets.union(of_texts.withColumn("cells", csv_cells(F.col("cells"))))
+
+
+def file_summaries(opened: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each file's ``status`` ('ok', 'empty' or 'unreadable') and its size in bytes, lines and columns."""
+    widths = lines.groupBy("file_id").agg(F.max(F.size("cells")).alias("n_columns"))
+    sized = opened.withColumn("n_lines", F.coalesce(F.array_size("sheet_rows"), F.array_size("text_lines")))
+    status = "case when n_lines is null then 'unreadable' when n_lines = 0 then 'empty' else 'ok' end as status"
+    summaries = sized.join(widths, "file_id", "left")
+    return summaries.selectExpr(*_ORIGIN, "content_kind", status, "n_bytes", "n_lines", "n_columns")
+
+
+def _in_batches(files: DataFrame, size: int) -> Iterator[DataFrame]:
+    """All files, ``size`` at a time. They are stored in the order of their ids, so a batch reads only its own."""
+    rest = stored = materialize(files.orderBy("file_id"))
+    while ids := rest.select("file_id").orderBy("file_id").take(size):
+        yield rest.where(F.col("file_id") <= ids[-1].file_id)
+        rest = stored.where(F.col("file_id") > ids[-1].file_id)
+
+
 def transform_landed_binary_files(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, files_per_batch: int = 100
 ) -> DataFrame:
-    """Unpack newly landed non-JSON files into a table of cells, filed by feed and month, and list all handled files.
+    """Unpack newly landed non-JSON files into a table of lines, filed by feed and month, and list all handled files.
 
-    A file that cannot be read is recorded as such and does not hold up the others.
+    Landed files are taken ``files_per_batch`` at a time until none is left. A file is listed only once its lines are
+    stored, and a listed file is not opened again. One that cannot be read does not hold up the others.
     """
     folder = job_folder(spark, out_dir, "unpacked_files")
-    files = stream_table(spark, data_dir, "source_files", files_per_batch).where("file_bytes is not null")
-    unpacked = unpack_files(files)
-    table = Dataset(f"{folder}/records", unpacked.schema, "arrived_at", Resolution.MONTH, keys=["feed"])
+    files = stream_table(spark, data_dir, "source_files").where("file_bytes is not null").select(*_ORIGIN, "file_bytes")
+
+    def table(name: str, rows: DataFrame) -> Dataset:
+        return Dataset(f"{folder}/{name}", rows.schema, "arrived_at", Resolution.MONTH, keys=["feed"])
+
+    nothing = open_files(spark.createDataFrame([], files.schema))
+    lines, handled = table("records", file_lines(nothing)), table("files", file_summaries(nothing, file_lines(nothing)))
 
-    def store(batch: DataFrame, _: int) -> None:
-        with cached(batch):
-            append_new(table, batch, ["file_id"])
+    def unpack(landed: DataFrame, _: int) -> None:
+        for batch in _in_batches(landed.join(handled.read_around(landed), "file_id", "left_anti"), files_per_batch):
+            with cached(open_files(batch)) as opened, cached(file_lines(opened)) as new_lines:
+                append_new(lines, new_lines, ["file_id", "line_no"])
+                handled.append(file_summaries(opened, new_lines))
 
-    drain(unpacked, folder, store)
-    return table.read(spark).drop("grid")
+    drain(files, folder, unpack)
+    return handled.read(spark)

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wattloom.defaults import FILES_PER_BATCH
+from wattloom.functions.times import HOUR, floor_time
 from wattloom.operators.aggregates import with_keys
 from wattloom.operators.cleaning import filter_values
-from wattloom.operators.joins import join_following
+from wattloom.operators.joins import join_following, join_skewed
 from wattloom.plans.gas.records import POSITION, REVISION_ORDER, keyed_records
 from wattloom.sources.dataset import Dataset, Resolution
 from wattloom.sources.maintenance import merge_unique
@@ -37,19 +38,28 @@ def match_versions(nominations: DataFrame, allocations: DataFrame, within: timed
     return pairs.withColumn("deviation_kwh", F.col("allocated_kwh") - F.col("nominated_kwh"))
 
 
+def _hours_in_reach(versions: DataFrame, within: timedelta) -> DataFrame:
+    """The gas days and revision hours in which some versions may have partners: later ones for a nomination."""
+    hours = versions.select("gas_day", "dataset", floor_time(F.col("rev_date"), HOUR).alias("hour")).distinct()
+    steps = hours.withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(within // HOUR + 1))))
+    shift = F.lit(HOUR) * F.expr("if(dataset = 'nomination', step, -step)")
+    return steps.select("gas_day", (F.col("hour") + shift).alias("rev_date"))
+
+
 def match_streams(nominations: DataFrame, allocations: DataFrame, folder: str, within: timedelta) -> DataFrame:
     """Write every match of two streams of gas records once, whichever side arrives first, and return all matches.
 
     A stream-stream join without a watermark would hold all history in executor state for ever. The versions seen so
-    far are kept in a table instead, and a batch is matched with those of its own gas days.
+    far are kept in a table instead, and a batch is matched with those of its own gas days that lie within reach.
     """
     versions = with_keys(keyed_records(nominations.unionByName(allocations)), REVISION_ORDER)
-    seen = Dataset(f"{folder}/versions", versions.schema, "gas_day", Resolution.DAY)
-    matches = Dataset(f"{folder}/records", StructType.fromDDL(MATCH_SCHEMA), "gas_day", Resolution.DAY)
+    seen = Dataset(f"{folder}/versions", versions.schema, "gas_day", Resolution.DAY, indexed_by="rev_date")
+    schema = StructType.fromDDL(MATCH_SCHEMA)
+    matches = Dataset(f"{folder}/records", schema, "gas_day", Resolution.DAY, indexed_by="allocated_at")
 
     def match_batch(batch: DataFrame, _: int) -> None:
         with cached(batch.distinct()) as new:
-            old = seen.read_around(new)
+            old = join_skewed(seen.read_same_hours(_hours_in_reach(new, within)), new, POSITION, "left_semi")
             of_new_nominations = match_versions(new, new.unionByName(old), within)
             merge_unique(matches, of_new_nominations.unionByName(match_versions(old, new, within)))
             merge_unique(seen, new)

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wattloom.defaults import FILES_PER_BATCH
-from wattloom.functions.json_values import canonical_json
+from wattloom.functions.json_values import canonical_json, field, string_value
+from wattloom.functions.times import parse_time
 from wattloom.operators.partitioning import spread
 from wattloom.plans.gas.records import event_store, gas_day
 from wattloom.sources.dataset import Dataset, Resolution
+from wattloom.sources.landing import stream_text_files
 from wattloom.sources.maintenance import merge_unique, quarantine
 from wattloom.sources.tables import stream_table
 from wattloom.sources.uploads import UPLOAD_FEEDS, UploadFeed, event_time, upload_records
@@ -27,8 +29,9 @@ def ingest_to_event_time(stream: DataFrame, store: Dataset, folder: str, arrival
 
     def refile(batch: DataFrame, _: int) -> None:
         has_time = F.col(store.time_column).isNotNull()
-        merge_unique(store, batch.where(has_time))
-        quarantine(folder, batch.where(~has_time), arrival_column)
+        with cached(batch):
+            merge_unique(store, batch.where(has_time))
+            quarantine(folder, batch.where(~has_time), arrival_column)
 
     drain(stream, folder, refile)
     return store.read(stream.sparkSession)
@@ -40,6 +43,34 @@ def upload_events(files: DataFrame, feeds: Sequence[UploadFeed]) -> DataFrame:
     return timed.withColumn("record", canonical_json(F.col("record")))
 
 
+def _record_store(path: str, resolution: Resolution) -> Dataset:
+    schema = StructType.fromDDL("event_time timestamp_ntz, record string")
+    return Dataset(path, schema, "event_time", resolution, indexed_by="event_time")
+
+
+def refile_json_folder(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    time_key: str,
+    time_format: str,
+    resolution: Resolution,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> DataFrame:
+    """Store the distinct records of the JSON array files under the landing folder ``data_dir`` by event time.
+
+    Any unseen file is taken, at any depth and however old. Records are kept whole, as canonical JSON in ``record``
+    beside their ``event_time``. Broken files and records without a time in ``time_format`` are quarantined.
+    """
+    folder = job_folder(spark, out_dir, "landed_events")
+    records = upload_records(stream_text_files(spark, data_dir, files_per_batch), ["path", "arrived_at"])
+    record = F.col("record")
+    time = parse_time(string_value(field(record, time_key)), time_format)
+    events = records.withColumns({"event_time": time, "record": canonical_json(record)})
+    return ingest_to_event_time(events, _record_store(f"{folder}/records", resolution), folder, "arrived_at")
+
+
 def refile_gas_by_event_time(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
@@ -62,7 +93,7 @@ def refile_telemetry_by_event_time(
     folder = job_folder(spark, out_dir, f"telemetry_by_{resolution.name.lower()}")
     rows = stream_table(spark, data_dir, "telemetry", files_per_batch)
     rows = rows.selectExpr("id", "cast(ts as date) as event_day", "ts", "tag", "reading", "inserted_at")
-    store = Dataset(f"{folder}/records", rows.schema, "ts", resolution)
+    store = Dataset(f"{folder}/records", rows.schema, "ts", resolution, indexed_by="ts")
     return ingest_to_event_time(rows, store, folder, "inserted_at")
 
 
@@ -82,8 +113,7 @@ def refile_uploads_by_event_time(
     folder = job_folder(spark, out_dir, "upload_events")
     files = stream_table(spark, data_dir, "source_files", files_per_batch).drop("file_bytes")
     files = files.where(F.col("feed").isin(*(feed.name for feed in feeds)))
-    schema = StructType.fromDDL("event_time timestamp_ntz, record string")
-    stores = {feed.name: Dataset(f"{folder}/{feed.name}", schema, "event_time", feed.resolution) for feed in feeds}
+    stores = {feed.name: _record_store(f"{folder}/{feed.name}", feed.resolution) for feed in feeds}
 
     def refile(batch: DataFrame, _: int) -> None:
         with cached(upload_events(spread(batch), feeds)) as events:

@@ -4,6 +4,7 @@ from wattloom.plans.emissions.sql import PLANT_EMISSIONS
 from wattloom.plans.gas.sql import EVENT_RECORDS, KEYED_RECORDS
 from wattloom.plans.sql import UPLOADED_RECORDS
 from wattloom.plans.telemetry.sql import COMPLETE_ROWS, CORRECTED_SAMPLES, CURRENT_TAGS
+from wattloom.plans.weather.sql import WEATHER_VALUES
 
 REFILE_GAS_BY_EVENT_TIME = f"SELECT DISTINCT * FROM ({EVENT_RECORDS})"
 
@@ -56,3 +57,9 @@ SELECT b1t AS station, b2t AS component_type, b3t AS process_area, b4t AS compon
        delivered_at
 FROM {CURRENT_TAGS}
 """
+
+TRANSFORM_WEATHER_FORECASTS = f"""
+SELECT * EXCLUDE (arrived_at, field_no) FROM {WEATHER_VALUES}
+QUALIFY row_number() OVER (PARTITION BY weather_type, lat, lon, hour_utc
+                           ORDER BY run_at DESC, file_id DESC, field_no DESC, value DESC) = 1
+"""

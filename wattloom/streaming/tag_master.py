@@ -1,6 +1,7 @@
 """Publishing the newest delivery of the telemetry tag master."""
 
 from datetime import datetime
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from wattloom.defaults import FILES_PER_BATCH
 from wattloom.functions.times import MICROSECOND, moment
 from wattloom.plans.masterdata.tags import readable_tags
-from wattloom.sources.dataset import Dataset, Resolution
+from wattloom.sources.dataset import Dataset
 from wattloom.sources.filesystem import StateFile
 from wattloom.sources.tables import stream_table
 from wattloom.streaming.runner import drain
@@ -21,23 +22,26 @@ def tag_master_snapshot(
     """Publish the newest delivery of the tag master, under readable column names, as a snapshot.
 
     A delivery may be spread over several batches, and an old one may come late. Each batch therefore sets its part of
-    the newest delivery aside under its own number, and the snapshot is made from all parts of that delivery.
+    the newest delivery aside under its own number, and the snapshot is made from all parts of that delivery. The stored
+    snapshot also has any further columns of the delivery's files; the result has the declared ones.
     """
     folder = job_folder(spark, out_dir, "tag_master")
-    deliveries = readable_tags(stream_table(spark, data_dir, "telemetry_tags", files_per_batch))
-    snapshot = Dataset(f"{folder}/records", deliveries.schema)
-    part_schema = deliveries.withColumn("batch", F.lit(0)).schema
-    parts = Dataset(f"{folder}/parts", part_schema, "delivered_at", Resolution.DAY, sub_keys=["batch"])
+    deliveries = stream_table(spark, data_dir, "telemetry_tags", files_per_batch)
     published = StateFile(spark, f"{folder}/published.json")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        newest = batch.agg(F.max("delivered_at")).first()[0]
+        # One row per file of the batch.
+        newest_in = dict(batch.dropna().groupBy("file_path").agg(F.max("delivered_at")).collect())
+        newest = max(newest_in.values(), default=None)
         if newest is None or newest < datetime.fromisoformat(published.load(newest.isoformat())):
             return
-        part = batch.where(F.col("delivered_at") == moment(newest))
-        parts.replace_partitions(part.withColumn("batch", F.lit(batch_id)))
-        snapshot.replace_all(parts.read_range(batch.sparkSession, newest, newest + MICROSECOND))
+        paths = [unquote(path) for path, time in newest_in.items() if time == newest]
+        part = spark.read.parquet(*paths, mergeSchema=True).where(F.col("delivered_at") == moment(newest))
+        parts = f"{folder}/parts/{newest:%Y%m%dT%H%M%S.%f}"
+        Dataset(f"{parts}/{batch_id}", part.schema).overwrite(part)
+        delivery = readable_tags(spark.read.parquet(parts, mergeSchema=True, recursiveFileLookup=True))
+        Dataset(f"{folder}/records", delivery.schema).replace_all(delivery)
         published.save(newest.isoformat())
 
-    drain(deliveries, folder, publish)
-    return snapshot.read(spark)
+    drain(deliveries.select("delivered_at", "_metadata.file_path"), folder, publish)
+    return Dataset(f"{folder}/records", readable_tags(deliveries).schema).read(spark)

@@ -6,39 +6,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.defaults import AS_OF, FILES_PER_BATCH
-from wattloom.functions.times import HOUR, floor_time, moment
-from wattloom.operators.joins import join_skewed
+from wattloom.functions.times import HOUR, moment
 from wattloom.operators.selection import last_per_key
 from wattloom.plans.telemetry.series import ARRIVAL_ORDER, complete_rows, corrected_samples, hourly_statistics
 from wattloom.sources.dataset import Dataset, Resolution
-from wattloom.sources.maintenance import replace_groups
+from wattloom.sources.maintenance import upsert
 from wattloom.sources.tables import stream_table
 from wattloom.streaming.runner import drain
 from wattloom.workspace import cached, job_folder
 
+# The number of folders in the table of latest values. A stored table depends on it.
+TAG_GROUPS = 64
+
 
 def stream_telemetry_hours(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Keep hourly statistics per tag current while samples are repeated and corrected, and return them.
 
-    A correction can take away an hour's minimum, which no running aggregate could undo. Rows are therefore logged by
-    day, and a batch computes again exactly the hours of the tags that it has rows for. A batch that comes twice only
-    adds copies to the log, which count once like any other repeat.
+    A correction can take away an hour's minimum, which no running aggregate could undo. Rows are therefore logged, and
+    a batch reads and replaces exactly the hours that it has rows for. A batch that comes twice only adds copies to the
+    log, which count once like any other repeat.
     """
     folder = job_folder(spark, out_dir, "telemetry_hours")
     rows = complete_rows(stream_table(spark, data_dir, "telemetry", files_per_batch))
-    log = Dataset(f"{folder}/samples", rows.schema, "ts", Resolution.DAY)
-    hours = Dataset(f"{folder}/records", hourly_statistics(rows).schema, "hour_utc", Resolution.DAY)
+    log = Dataset(f"{folder}/samples", rows.schema, "ts", Resolution.DAY, indexed_by="ts")
+    hours = Dataset(f"{folder}/records", hourly_statistics(rows).schema, "hour_utc", Resolution.HOUR)
 
     def update(batch: DataFrame, _: int) -> None:
-        hour = floor_time(F.col("ts"), HOUR).alias("hour_utc")
-        with cached(batch.select("tag", hour).distinct()) as touched:
-            earlier = join_skewed(log.read_around(batch).select("*", hour), touched, touched.columns, "left_semi")
-            samples = corrected_samples(batch.unionByName(earlier.drop("hour_utc")))
-            replace_groups(hours, hourly_statistics(samples), touched)
-        # A landed file spans few days, so the log is written without a shuffle.
-        log.append(batch, clustered=True)
+        with cached(batch):
+            # A landed file spans few days, so the log is written without a shuffle.
+            log.append(batch, clustered=True)
+            hours.replace_partitions(hourly_statistics(corrected_samples(log.read_same_hours(batch))))
 
     drain(rows, folder, update)
     return hours.read(spark)
@@ -55,11 +54,18 @@ def stream_latest_tag_values(
 ) -> DataFrame:
     """Keep the latest value of every tag, and return it with a flag on the tags that have fallen silent.
 
-    The streaming state is one row per tag, whatever the length of the history.
+    The stored table has one row per tag, whatever the length of the history. It is divided into groups of tags, and
+    a batch rewrites only the groups that it has rows for.
     """
     folder = job_folder(spark, out_dir, "latest_tag_values")
     rows = complete_rows(stream_table(spark, data_dir, "telemetry", files_per_batch))
-    latest = last_per_key(rows, ["tag"], ["ts", *ARRIVAL_ORDER]).select("tag", "id", "ts", "reading")
-    snapshot = Dataset(f"{folder}/records", latest.schema)
-    drain(latest, folder, lambda all_tags, _: snapshot.replace_all(all_tags), output_mode="complete")
-    return snapshot.read(spark).withColumn("is_stale", F.col("ts") < moment(as_of - stale_after))
+    rows = rows.withColumn("tag_group", F.pmod(F.xxhash64("tag"), F.lit(TAG_GROUPS)))
+    latest, order = Dataset(f"{folder}/records", rows.schema, keys=["tag_group"]), ["ts", *ARRIVAL_ORDER]
+
+    def update(batch: DataFrame, _: int) -> None:
+        with cached(last_per_key(batch, ["tag"], order)) as news:
+            upsert(latest, news, ["tag"], order)
+
+    drain(rows, folder, update)
+    is_stale = F.col("ts") < moment(as_of - stale_after)
+    return latest.read(spark).select("tag", "id", "ts", "reading", is_stale.alias("is_stale"))

@@ -1,64 +1,40 @@
-"""Turning landed weather-model files into one time series.
+"""Turning landed weather-model files into one time series."""
 
-A file holds one parameter of one model run for some grid cells, as JSON::
+from pyspark.sql import DataFrame, SparkSession
 
-    {"model": "regional", "parameter": "wind_speed", "run": "2021-11-01T06:00:00Z", "step_hours": 1,
-     "cells": [{"cell": "101", "values": [7.1, 7.4, null]}]}
-
-The first value of a cell is for the time of the run, and each further one for ``step_hours`` later.
-"""
-
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from wattloom.functions.json_values import parse_document
-from wattloom.functions.times import HOUR, ISO_SECONDS_UTC, parse_time
+from wattloom.defaults import FILES_PER_BATCH
+from wattloom.operators.partitioning import spread
 from wattloom.sources.dataset import Dataset, Resolution
 from wattloom.sources.maintenance import quarantine, upsert
+from wattloom.sources.tables import stream_table
+from wattloom.sources.weather import FORECAST_ORDER, SERIES_HOUR, weather_fields, weather_values
 from wattloom.streaming.runner import drain
-from wattloom.workspace import cached
-
-_FILE_TYPE = """struct<
-    model: string, parameter: string, run: string, step_hours: int,
-    cells: array<struct<cell: string, values: array<double>>>>"""
-
-FORECAST_KEYS = ["model", "parameter", "cell", "valid_at"]
-
-
-def open_model_files(files: DataFrame) -> DataFrame:
-    """Add each file's parsed ``content``, the time ``run_at`` of its run, and whether it ``is_usable``."""
-    opened = files.withColumn("content", parse_document(F.col("file_text"), _FILE_TYPE))
-    opened = opened.withColumn("run_at", parse_time(F.col("content.run"), ISO_SECONDS_UTC))
-    required = ("run_at", "content.model", "content.parameter", "content.cells")
-    complete = F.expr(" and ".join(f"{name} is not null" for name in required))
-    return opened.withColumn("is_usable", complete & F.expr("(content.step_hours between 1 and 24) is true"))
-
-
-def forecast_values(opened: DataFrame) -> DataFrame:
-    """One row for each value in the usable files among ``open_model_files``, with the time that it is valid at."""
-    cells = opened.where("is_usable").select("file_id", "run_at", "content.*").select("*", F.inline("cells"))
-    steps = cells.select("*", F.posexplode("values").alias("step", "value"))
-    return (
-        steps.where("cell is not null and value is not null")
-        .withColumn("lead_hours", F.col("step") * F.col("step_hours"))
-        .withColumn("valid_at", F.col("run_at") + F.lit(HOUR) * F.col("lead_hours"))
-        .select(*FORECAST_KEYS, "value", "run_at", "lead_hours", "file_id")
-    )
-
-
-def store_forecasts(files: DataFrame, folder: str) -> DataFrame:
-    """Keep the best forecast for each cell and time, filed by month, from a stream of model files, and return it.
-
-    The stream has ``file_id``, ``arrived_at`` and ``file_text``. Runs overlap, and the newest one wins in whatever
-    order they arrive. Within a run, a file that is sent again corrects the earlier one. Broken files are quarantined.
+from wattloom.workspace import cached, job_folder
+
+
+def transform_weather_forecasts(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    resolution: Resolution = Resolution.MONTH,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> DataFrame:
+    """Keep the newest forecast for each weather type, grid point and hour, filed by month, and return it.
+
+    Runs overlap, and the latest one wins in whatever order they arrive. A file that is sent again corrects the earlier
+    one, but a missing value replaces nothing. Broken files and fields are quarantined. A batch rewrites the periods it
+    touches, so a large grid is better filed by day.
     """
-    opened = open_model_files(files.select("file_id", "arrived_at", "file_text"))
-    series = Dataset(f"{folder}/records", forecast_values(opened).schema, "valid_at", Resolution.MONTH)
+    folder = job_folder(spark, out_dir, "weather")
+    files = stream_table(spark, data_dir, "weather_files", files_per_batch)
+    series = Dataset(f"{folder}/records", weather_values(weather_fields(files)).schema, "hour_utc", resolution)
 
     def store(batch: DataFrame, _: int) -> None:
-        with cached(batch):
-            upsert(series, forecast_values(batch), FORECAST_KEYS, ["run_at", "file_id"])
-            quarantine(folder, batch.where("not is_usable").select("file_id", "arrived_at", "file_text"))
+        with cached(weather_fields(spread(batch))) as fields:
+            upsert(series, weather_values(fields), SERIES_HOUR, FORECAST_ORDER)
+            rejected = fields.where("problem is not null")
+            quarantine(folder, rejected.select("file_id", "arrived_at", "field_no", "problem", "text"))
 
-    drain(opened, folder, store)
-    return series.read(files.sparkSession)
+    drain(files, folder, store)
+    return series.read(spark).drop("arrived_at", "field_no")
