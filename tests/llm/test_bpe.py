@@ -46,7 +46,8 @@ def test_the_tree_takes_the_leftmost_pair_of_the_lowest_rank(seed):
     words = [draw.choices(range(4), k=draw.randint(1, 32)) for _ in range(200)]
     rules = MergeRules(merges)
     singly = [merge_word(word, rules) for word in words]
-    assert [[symbol for symbol in word if symbol != GONE] for word in singly] == [merge_by_scanning(word, merges) for word in words]
+    expected = [merge_by_scanning(word, merges) for word in words]
+    assert [[symbol for symbol in word if symbol != GONE] for word in singly] == expected
     together = merge_in_lockstep(np.concatenate(words), np.array([len(word) for word in words]), 5, rules)
     assert together.tolist() == np.concatenate(singly).tolist()
 
@@ -54,7 +55,8 @@ def test_the_tree_takes_the_leftmost_pair_of_the_lowest_rank(seed):
 @settings(max_examples=150)
 @given(st.lists(st.text() | st.text(st.characters(max_codepoint=0x17F)), min_size=1, max_size=20))
 def test_any_text_gets_the_ids_of_the_library(codec, tokenizer, texts):
-    assert codec.encode(pa.array(texts)).to_pylist() == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert codec.encode(pa.array(texts)).to_pylist() == expected
 
 
 def test_every_pair_of_latin_characters_gets_the_ids_of_the_library(codec, tokenizer):

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import with_clashes
 from tests.support import assert_same_rows, evaluate, frame, plan_of
+from wattloom.llm.__main__ import main
 from wattloom.llm.chat import PART_FIELDS, escape, format_conversations, parse_turns, text_parts, unescape
 from wattloom.llm.queries import chat_digests
 from wattloom.llm.tables import SCHEMAS, read_corpus_table
 
 PARTS = f"array<struct<{', '.join(f'{name}: {kind}' for name, kind in PART_FIELDS.items())}>>"
+TURNS = f"conv_id long, turn int, role string, parts {PARTS}"
 
 
 def expected_digests(rows: list[tuple]) -> list[tuple]:
@@ -49,7 +51,7 @@ def test_attachments_become_ordered_placeholders_with_references_and_token_count
         {"type": "audio", "uri": "b.wav", "seconds": 2.01},
     ]
     answer = [{"type": "text", "text": "😀 see"}, {"type": "document", "uri": "c.pdf", "pages": 3}, {"text": "ok"}]
-    turns = frame(spark, f"conv_id long, turn int, role string, parts {PARTS}", [(1, 1, "assistant", answer), (1, 0, "user", question)])
+    turns = frame(spark, TURNS, [(1, 1, "assistant", answer), (1, 0, "user", question)])
     row = format_conversations(turns).first()
     assert row.formatted == (
         "<turn>user<body>Æ <\\image 9>?\n<image 1>\n<audio 2></turn>\n"
@@ -68,8 +70,9 @@ def test_attachments_become_ordered_placeholders_with_references_and_token_count
 def test_missing_parts_and_sizes_have_defaults(spark):
     odd = [None, {"type": "image"}, {"type": "audio", "seconds": float("nan")}, {"type": "document", "pages": -2}]
     rows = [(1, 0, "user", None), (1, 1, "user", []), (1, 2, None, odd)]
-    row = format_conversations(frame(spark, f"conv_id long, turn int, role string, parts {PARTS}", rows)).first()
-    assert row.formatted == "<turn>user<body></turn>\n" * 2 + "<turn><body>\n<image 1>\n<audio 2>\n<document 3></turn>\n"
+    row = format_conversations(frame(spark, TURNS, rows)).first()
+    empty = "<turn>user<body></turn>\n"
+    assert row.formatted == 2 * empty + "<turn><body>\n<image 1>\n<audio 2>\n<document 3></turn>\n"
     assert [found.tokens for found in row.attachments] == [1, 25, 256]
 
 
@@ -94,7 +97,8 @@ def test_a_very_long_conversation_is_formatted_in_segments(spark):
     rows = [(1, turn, ("user", "assistant")[turn % 2], f"say {turn}") for turn in range(3000)]
     turns = frame(spark, SCHEMAS["conversations"], rows)
     segments = format_conversations(turns.withColumn("parts", text_parts("text")), turns_per_segment=1000)
-    assert_same_rows(segments.select("segment", F.size(parse_turns(F.col("formatted")))), [(0, 1000), (1, 1000), (2, 1000)])
+    sizes = segments.select("segment", F.size(parse_turns(F.col("formatted"))))
+    assert_same_rows(sizes, [(0, 1000), (1, 1000), (2, 1000)])
     assert_same_rows(digests_of(turns), expected_digests(rows))
 
 
@@ -103,3 +107,9 @@ def test_the_whole_table_is_formatted_without_python(spark, sample_dir):
     digests = digests_of(turns)
     assert_same_rows(digests, expected_digests(turns.collect()))
     assert "Python" not in plan_of(digests)
+
+
+def test_the_command_line_writes_the_formatted_table(spark, tiny_dir, out_dir):
+    main(["formatted_conversations", tiny_dir, out_dir])
+    turns = read_corpus_table(spark, tiny_dir, "conversations").groupBy("conv_id").count()
+    assert_same_rows(spark.read.parquet(out_dir).select("conv_id", "n_turns"), turns)

@@ -13,7 +13,8 @@ from wattloom.llm.frames import bounded_sample
 def test_chains_hubs_and_random_links_get_their_smallest_node(spark):
     random = np.random.default_rng(0)
     chain = random.permutation(150)
-    links = np.vstack([np.c_[chain[1:], chain[:-1]], [(299, leaf) for leaf in range(150, 300)], random.integers(300, 500, (150, 2))])
+    hub = [(299, leaf) for leaf in range(150, 300)]
+    links = np.vstack([np.c_[chain[1:], chain[:-1]], hub, random.integers(300, 500, (150, 2))])
     linked = np.zeros((500, 500), bool)
     linked[links[:, 0], links[:, 1]] = True
     expected = smallest_reachable(linked | linked.T)
@@ -27,8 +28,8 @@ def test_chains_hubs_and_random_links_get_their_smallest_node(spark):
 def test_every_pair_of_a_bucket_meets_once_unless_it_is_known_to_match(spark):
     cliques = {**dict.fromkeys(range(60), NO_CLIQUE), **dict.fromkeys(range(60, 100), 0), 100: 1}
     entries = [(1, clique, member) for member, clique in cliques.items()] + [(2, NO_CLIQUE, 5), (3, 0, 60), (3, 0, 61)]
-    cells = {}
-    for *cell, is_low, member in comparison_cells(frame(spark, "bucket long, clique long, id long", entries), 10).collect():
+    members, cells = comparison_cells(frame(spark, "bucket long, clique long, id long", entries), 10), {}
+    for *cell, is_low, member in members.collect():
         cells.setdefault(tuple(cell), ([], []))[is_low].append(member)
 
     met = Counter()

@@ -38,7 +38,8 @@ def test_the_curve_visits_every_cell_in_unit_steps(dimensions, bits):
 
 def test_clustered_vectors_need_only_narrow_windows(spark):
     random = np.random.default_rng(0)
-    vectors = random.standard_normal((200, 32))[random.integers(0, 200, 10_000)] + 0.1 * random.standard_normal((10_000, 32))
+    vectors = random.standard_normal((200, 32))[random.integers(0, 200, 10_000)]
+    vectors += 0.1 * random.standard_normal((10_000, 32))
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     table = embeddings(spark, vectors)
     search = nearest_neighbours(table, table.where("vec_id % 10 = 0"), 10, settings=SearchSettings(block_rows=64))
@@ -58,7 +59,8 @@ def test_recall_holds_without_structure_with_mixed_lengths_and_a_third_of_copies
 
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0]]
-    rows = [*enumerate(unusable), (10, [1.0, 0.0]), (13, [2.0, 5.0]), (12, [2.0]), (12, [2.0]), (11, [-1.0, 1.0]), (None, [9.0])]
+    rows = [*enumerate(unusable), (10, [1.0, 0.0]), (13, [2.0, 5.0]), (12, [2.0]), (12, [2.0])]
+    rows += [(11, [-1.0, 1.0]), (None, [9.0])]
     table = with_clashes(frame(spark, "vec_id long, embedding array<double>", rows), "id vector score rank query_id")
     found = nearest_neighbours(table, table.where("vec_id <= 10"), 20).neighbours
     assert_same_rows(found, [(10, 1, 12, 2.0), (10, 2, 13, 2.0), (10, 3, 11, -1.0)])

@@ -15,8 +15,8 @@ PIECES = "doc_id long, start long, length long"
 
 def sequences_of(rows, capacity: int) -> list[list[int]]:
     """The piece lengths of each sequence, after checking that nothing overlaps, overflows or leaves a gap."""
-    sequences = []
-    for sequence_id, pieces in groupby(sorted((row.sequence_id, row.offset, row.length) for row in rows), lambda piece: piece[0]):
+    sequences, placed = [], sorted((row.sequence_id, row.offset, row.length) for row in rows)
+    for sequence_id, pieces in groupby(placed, lambda piece: piece[0]):
         _, offsets, lengths = zip(*pieces)
         assert sequence_id == len(sequences)
         assert list(offsets) == [0, *accumulate(lengths)][:-1] and sum(lengths) <= capacity
@@ -43,7 +43,8 @@ def test_each_class_fills_its_sequences_with_a_fixed_count(spark):
 
 def test_odd_documents_come_back_whole_from_their_sequences(spark, codec, tokenizer):
     rows = [(1, None), (2, ""), (None, "no key"), (4, prose(4, 20_000)), (5, prose(5)), (5, prose(5))]
-    pieces = cut_documents(with_clashes(frame(spark, "doc_id long, text string", rows), "ids start length"), codec, 96, 1)
+    corpus = with_clashes(frame(spark, "doc_id long, text string", rows), "ids start length")
+    pieces = cut_documents(corpus, codec, 96, 1)
     packed = harmonic_pack(with_clashes(pieces, "lane number size_class offset"), 96)
     placed = packed.collect()
     assert {(row.lane, row.number, row.size_class) for row in placed} == {("clash",) * 3}

@@ -9,7 +9,7 @@ from tests.llm.support import documents, prose, with_clashes
 from tests.support import assert_same_rows, frame
 from wattloom.llm.label_model import LabelModel
 from wattloom.llm.lexicons import Words
-from wattloom.llm.queries import predict_toxicity, toxicity_scores
+from wattloom.llm.queries import toxicity_scores
 from wattloom.llm.tables import read_corpus_table
 from wattloom.llm.toxicity import train_toxicity
 from wattloom.llm.toxicity_voters import VOTES, poll
@@ -84,7 +84,7 @@ def test_a_corpus_without_abuse_loses_nothing(spark, texts):
     assert [row.score < 0.3 for row in scores] == [True] * len(texts)
 
 
-def test_held_out_documents_are_told_apart_and_their_labels_are_not_used(spark, sample_dir):
+def test_held_out_documents_are_told_apart_and_their_labels_are_not_used(spark, sample_dir, data_dir):
     corpus, labels = (read_corpus_table(spark, sample_dir, name) for name in ("documents", "labels"))
     scores = toxicity_scores(spark, sample_dir)
     held_out = scores.where("held_out").join(labels, "doc_id").collect()
@@ -93,4 +93,6 @@ def test_held_out_documents_are_told_apart_and_their_labels_are_not_used(spark,
 
     is_held_out = F.col("doc_id").isin([row.doc_id for row in held_out])
     flipped = labels.withColumn("toxic", F.when(is_held_out, 1 - F.col("toxic")).otherwise(F.col("toxic")))
-    assert_same_rows(predict_toxicity(corpus.select("doc_id", "text").repartition(3), flipped), scores)
+    flipped.write.parquet(f"{data_dir}/labels.parquet")
+    corpus.select("doc_id", "text").repartition(3).write.parquet(f"{data_dir}/documents.parquet")
+    assert_same_rows(toxicity_scores(spark, data_dir), scores)

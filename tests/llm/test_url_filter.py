@@ -38,7 +38,8 @@ def test_templates_generalise_merge_and_are_rejected_by_purity(spark):
     slugs = ["".join(chr(ord("g") + int(digit)) for digit in str(number)) for number in range(100, 160)]
     labelled = []
     for number, slug in enumerate(slugs):
-        labelled += [(f"a.test/{section}/{number}/{slug}.html", number % 20 == 0) for section in ("news", "sport", "arts")]
+        is_bad = number % 20 == 0
+        labelled += [(f"a.test/{section}/{number}/{slug}.html", is_bad) for section in ("news", "sport", "arts")]
         labelled += [(f"a.test/{section}/{number}", True) for section in ("casino", "pills")]
         labelled += [(f"b.test/user/{slug}/posts", False), (f"b.test/user/{slug}/login", True)]
         labelled += [(f"c.test/casino/{number:06}ab-cd", False)]
@@ -55,7 +56,8 @@ def test_templates_generalise_merge_and_are_rejected_by_purity(spark):
     rows = [(-1, f"http://{url}", bad) for url, bad in labelled]
     rows += [(number, f"http://{url}", None) for number, url in enumerate(unlabelled)]
     judged = judge_urls(frame(spark, PAGES, rows), F.col("bad")).where("page_id >= 0")
-    assert_same_rows(judged.select("page_id", "template", "verdict"), [(n, *found) for n, found in enumerate(unlabelled.values())])
+    expected = [(number, *found) for number, found in enumerate(unlabelled.values())]
+    assert_same_rows(judged.select("page_id", "template", "verdict"), expected)
 
 
 def test_pages_are_labelled_by_their_own_text(spark):

@@ -5,6 +5,8 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 # Splitting text into words takes some twenty times its size in memory.
 _SLICE_BYTES = 6 << 20
@@ -18,6 +20,15 @@ def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from map(batch.slice, starts, lengths)
 
 
+def per_text(function: Callable[[pa.Array], pa.Array], data_type: str) -> Callable[[Column], Column]:
+    """A column function that applies ``function`` to a few megabytes of non-null texts at a time."""
+
+    def apply(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([function(batch["text"]) for batch in text_slices([pa.record_batch({"text": texts})])])
+
+    return F.arrow_udf(apply, data_type)
+
+
 def lengths_of(lists: pa.Array) -> np.ndarray:
     """The length of each list."""
     return pc.list_value_length(lists).to_numpy().astype(np.int64)

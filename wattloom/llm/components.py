@@ -29,7 +29,7 @@ def connected_components(links: DataFrame, first: str, second: str) -> DataFrame
     """Each linked ``node`` with the smallest node of its ``component``. That smallest node has no row itself.
 
     Links have no direction. Repeated links, loops and links with a null end change nothing. Large-star and small-star
-    steps alternate (Kiveris et al., 2014) until only stars are left, which takes O(log^2 n) rounds at worst. Each round
+    steps alternate (Kiveris et al., 2014) until only stars are left, which takes O(log^2 n) passes at worst. Each pass
     is written to shared storage.
     """
     edges = materialize(_downward(links, F.col(first), F.col(second)))

@@ -1,7 +1,7 @@
 """Cross-polytope hashing of directions (Andoni et al., 2015).
 
-A vector is rotated and then hashed to the nearest signed axis. Three rounds of random sign flips and fast Hadamard
-transforms stand in for a random rotation, at O(d log d) instead of O(d^2).
+A vector is rotated and then hashed to the nearest signed axis. Random sign flips and a fast Hadamard
+transform, three times over, stand in for a random rotation, at O(d log d) instead of O(d^2).
 """
 
 import math

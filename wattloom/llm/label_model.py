@@ -11,7 +11,7 @@ import numpy as np
 
 from wattloom.llm.logistic import sigmoid
 
-_MAX_ROUNDS, _TOLERANCE = 500, 1e-6
+_MAX_STEPS, _TOLERANCE = 500, 1e-6
 _PSEUDO_COUNT = 0.1
 
 # A row whose label is known counts as this many, so that few labels can pin down what the hidden label means.
@@ -37,7 +37,7 @@ class LabelModel:
         known = ~np.isnan(labels)
         weights = counts * np.where(known, _KNOWN_LABEL_WEIGHT, 1)
         chances = np.where(known, labels, cast @ votes > 0)
-        for _ in range(_MAX_ROUNDS):
+        for _ in range(_MAX_STEPS):
             model = cls._maximise(votes, cast, np.stack([1 - chances, chances]) * weights)
             earlier, chances = chances, np.where(known, labels, model.posterior(cast))
             if np.allclose(chances, earlier, rtol=0, atol=_TOLERANCE):

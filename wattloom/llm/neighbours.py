@@ -32,7 +32,7 @@ _LISTS = "query_id long, ids array<long>, scores array<double>"
 
 @dataclass(frozen=True)
 class SearchSettings:
-    """How to search. The two samples bound what reaches the driver program; every vector is indexed all the same."""
+    """How to search. The two samples bound what is collected; every vector is indexed all the same."""
 
     recall: float = 0.95
     n_curves: int = 4

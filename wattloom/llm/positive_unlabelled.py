@@ -19,14 +19,13 @@ _PASSES, _STEPS_PER_PASS, _LEARNING_RATE, _WEIGHT_DECAY = 3, 400, 0.1, 2e-5
 _TOP_BINS = np.linspace(0.5, 1, 26)
 
 
-def margin(weights: np.ndarray) -> Column:
-    """The weighted sum of a row's ``features``."""
-    return sum(F.col("features")[index] * weight for index, weight in enumerate(weights.tolist()))
+def _margin(features: Column, weights: np.ndarray) -> Column:
+    return sum(features[index] * weight for index, weight in enumerate(weights.tolist()))
 
 
-def chance(weights: np.ndarray) -> Column:
-    """The score of a row, from 0 to 1."""
-    return (1 + F.tanh(margin(weights) / 2)) / 2
+def chance(features: Column, weights: np.ndarray) -> Column:
+    """The score of an array of features, from 0 to 1."""
+    return (1 + F.tanh(_margin(features, weights) / 2)) / 2
 
 
 def estimate_prior(positives: np.ndarray, unlabelled: DataFrame, sample: np.ndarray) -> float:
@@ -41,7 +40,8 @@ def estimate_prior(positives: np.ndarray, unlabelled: DataFrame, sample: np.ndar
     margins = positives @ weights
     thresholds = np.quantile(margins, 1 - _TOP_BINS) - 1e-9
     shares = (F.avg((F.col("margin") >= threshold).cast("double")) for threshold in thresholds.tolist())
-    of_unlabelled = np.array(unlabelled.select(margin(weights).alias("margin")).agg(*shares).first())
+    scored = unlabelled.select(_margin(F.col("features"), weights).alias("margin"))
+    of_unlabelled = np.array(scored.agg(*shares).first())
     of_positives = (margins[:, None] >= thresholds).mean(axis=0)
     best = np.argmin((of_unlabelled + len(positives) ** -0.5) / of_positives)
     return float(min(of_unlabelled[best] / of_positives[best], 1))
@@ -56,7 +56,7 @@ def minimise_risk(positives: np.ndarray, unlabelled: DataFrame, sample: np.ndarr
     weights = np.zeros(positives.shape[1])
     weights = _descend(weights, positives, sample, prior, 0.0, np.zeros_like(weights))
     for _ in range(_PASSES):
-        scored = unlabelled.select("features", chance(weights).alias("score"))
+        scored = unlabelled.select("features", chance(F.col("features"), weights).alias("score"))
         steepness = F.col("score") * (1 - F.col("score"))
         slopes = (F.avg(steepness * F.col("features")[index]) for index in range(len(weights)))
         # Rounding hides the order in which tasks were summed, so that a rerun takes the same steps.

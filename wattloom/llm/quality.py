@@ -1,17 +1,16 @@
 """A quality classifier that needs no bad examples: it learns from trusted documents and the unlabelled corpus."""
 
 import logging
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StructType
 
-from wattloom.llm.batches import as_matrix, as_rows, text_slices
-from wattloom.llm.frames import bounded_sample, whole_texts
+from wattloom.functions.evaluation import once
+from wattloom.llm.batches import as_matrix, as_rows, per_text
+from wattloom.llm.frames import bounded_sample, text_of
 from wattloom.llm.positive_unlabelled import chance, estimate_prior, minimise_risk
 from wattloom.llm.text_statistics import STATISTICS, text_statistics
 from wattloom.workspace import materialize
@@ -24,20 +23,21 @@ FEATURES = ("constant", *STATISTICS)
 MIN_TRUSTED = 2 * len(FEATURES)
 
 
-def quality_features(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """A stored table of ``doc_id`` and the ``features`` of the whole text, so that texts are read only once.
+def text_features(text: str) -> Column:
+    """The ``FEATURES`` of the whole text in a column. A null text is empty."""
+
+    def describe(texts: pa.Array) -> pa.Array:
+        return as_rows(np.column_stack([np.ones(len(texts)), text_statistics(texts)]))
+
+    return per_text(describe, "array<double>")(text_of(text))
 
-    A null text is empty. Rows with a null or repeated key stay, and other columns are ignored.
-    """
 
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            features = np.column_stack([np.ones(len(batch)), text_statistics(batch["text"])])
-            yield pa.record_batch({"doc_id": batch["doc_id"], "features": as_rows(features)})
+def quality_features(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """A stored table of ``doc_id`` and ``features``, so that training reads the texts only once.
 
-    texts = whole_texts(documents, key, text)
-    schema = StructType([texts.schema["doc_id"]]).add("features", ArrayType(DoubleType()))
-    return materialize(texts.mapInArrow(describe, schema))
+    Rows with a null or repeated key stay, and other columns are ignored.
+    """
+    return materialize(documents.select(F.col(key).alias("doc_id"), text_features(text).alias("features")))
 
 
 @dataclass(frozen=True)
@@ -47,10 +47,17 @@ class QualityModel:
     weights: np.ndarray
     prior: float
 
+    def score_text(self, text: str = "text") -> Column:
+        """The score of the whole text in a column, from 0 for junk to 1 for good text. One without words scores 0."""
+        return once(text_features(text), self._score_features)
+
     def score(self, features: DataFrame) -> DataFrame:
-        """``doc_id`` and ``score``, from 0 for junk to 1 for good text, for each row. A text without words scores 0."""
-        has_words = F.col("features")[FEATURES.index("log_words")] > 0
-        return features.select("doc_id", F.when(has_words, chance(self.weights)).otherwise(0.0).alias("score"))
+        """``doc_id`` and the same ``score`` for each row of ``quality_features``."""
+        return features.select("doc_id", self._score_features(F.col("features")).alias("score"))
+
+    def _score_features(self, features: Column) -> Column:
+        has_words = features[FEATURES.index("log_words")] > 0
+        return F.when(has_words, chance(features, self.weights)).otherwise(0.0)
 
 
 def train_quality(features: DataFrame, trusted: DataFrame, sample_size: int = 20_000) -> QualityModel:

@@ -9,11 +9,11 @@ from wattloom.llm.embedding_dedup import near_duplicate_vectors
 from wattloom.llm.neighbours import nearest_neighbours
 from wattloom.llm.packing import cut_documents, harmonic_pack
 from wattloom.llm.page_labels import is_junk_page
-from wattloom.llm.quality import quality_features, train_quality
+from wattloom.llm.quality import QualityModel, quality_features, train_quality
 from wattloom.llm.sharding import shard_by_bytes
 from wattloom.llm.simhash import near_duplicate_groups
 from wattloom.llm.tables import read_corpus_table
-from wattloom.llm.toxicity import train_toxicity
+from wattloom.llm.toxicity import ToxicityModel, train_toxicity
 from wattloom.llm.url_filter import UrlRule, judge_urls
 
 TOKENIZER = "word_bpe_49k.json"
@@ -24,6 +24,9 @@ N_NEIGHBOURS, QUERY_ID_STEP = 20, 20
 MIN_COSINE = 0.9
 SHINGLE_WORDS, MAX_DIFFERING_BITS = 3, 3
 
+# The documents whose labels only measure a classifier: the remainder and the divisor of the CRC-32 of their id.
+HELD_OUT_FROM_TOXICITY, HELD_OUT_FROM_QUALITY = (2, 4), (0, 5)
+
 URL_RULES = (
     UrlRule("block", "net", "/"),
     UrlRule("allow", "example.net", "/en/"),
@@ -46,19 +49,15 @@ def _predictions(scores: DataFrame, held_out: Column) -> DataFrame:
     return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
 
 
-def predict_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """Score documents for toxicity. The labels of the quarter that is ``held_out`` are not learnt from."""
-    held_out = _in_fold(2, 4)
-    model = train_toxicity(documents, labels.where(~held_out).select("doc_id", F.col("toxic").alias("label")))
-    return _predictions(model.score(documents), held_out)
+def toxicity_model(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """Train on documents and on those of their ``toxic`` labels that are not held out."""
+    known = labels.where(~_in_fold(*HELD_OUT_FROM_TOXICITY))
+    return train_toxicity(documents, known.select("doc_id", F.col("toxic").alias("label")))
 
 
-def predict_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """Score documents for quality, trusting those labelled good outside the fifth that is ``held_out``."""
-    held_out = _in_fold(0, 5)
-    features = quality_features(documents)
-    model = train_quality(features, labels.where(~held_out & (F.col("quality") == 1)))
-    return _predictions(model.score(features), held_out)
+def quality_model(features: DataFrame, labels: DataFrame) -> QualityModel:
+    """Train on ``quality_features``, trusting the documents whose ``quality`` label is 1 and not held out."""
+    return train_quality(features, labels.where(~_in_fold(*HELD_OUT_FROM_QUALITY) & (F.col("quality") == 1)))
 
 
 def packing_layout(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
@@ -68,14 +67,24 @@ def packing_layout(documents: DataFrame, tokenizer_dir: str | None = None) -> Da
     return harmonic_pack(digests, SEQUENCE_TOKENS)
 
 
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as training text, with its loss mask."""
+    turns = read_corpus_table(spark, data_dir, "conversations")
+    return format_conversations(turns.withColumn("parts", text_parts("text")))
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity score and prediction."""
-    return predict_toxicity(*(read_corpus_table(spark, data_dir, name) for name in ("documents", "labels")))
+    documents = read_corpus_table(spark, data_dir, "documents")
+    model = toxicity_model(documents, read_corpus_table(spark, data_dir, "labels"))
+    return _predictions(model.score(documents), _in_fold(*HELD_OUT_FROM_TOXICITY))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality score and prediction."""
-    return predict_quality(*(read_corpus_table(spark, data_dir, name) for name in ("documents", "labels")))
+    features = quality_features(read_corpus_table(spark, data_dir, "documents"))
+    model = quality_model(features, read_corpus_table(spark, data_dir, "labels"))
+    return _predictions(model.score(features), _in_fold(*HELD_OUT_FROM_QUALITY))
 
 
 def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Shards of nearly equal bytes, by histogram sort. All work on rows is Spark SQL.
 
-Every row gets a sort key. Rounds of exact counting over nothing but keys and sizes find the keys at which to split,
+Every row gets a sort key. Passes of exact counting over nothing but keys and sizes find the keys at which to split,
 and the rows themselves are then exchanged once.
 """
 
@@ -17,8 +17,8 @@ from wattloom.workspace import materialize
 
 _KEY_BITS, _COPY_BITS = 63, 23
 
-# Together with the number of shards, these bound the bins that one round brings to the driver program.
-_PROBES_PER_ROUND, _MIN_PROBES_PER_SPLITTER, _MAX_RANGES = 4096, 4, 1 << 15
+# Together with the number of shards, these bound the bins that are collected after a pass.
+_PROBES_PER_PASS, _MIN_PROBES_PER_SPLITTER, _MAX_RANGES = 4096, 4, 1 << 15
 
 
 class Goal(NamedTuple):
@@ -79,13 +79,13 @@ def write_shards(sharded: DataFrame, path: str) -> None:
 def find_splitters(sizes: DataFrame, goals: Sequence[Goal]) -> list[Splitter]:
     """A splitter for each goal, from rows of a non-negative long ``key`` and a ``size``. None if there are no rows.
 
-    Each round counts the bytes between candidate boundaries. A goal is met by the nearest boundary if that is close
-    enough, or within half of the largest row, or if no key lies between. The next round probes only the other bins.
+    Each pass counts the bytes between candidate boundaries. A goal is met by the nearest boundary if that is close
+    enough, or within half of the largest row, or if no key lies between. The next pass probes only the other bins.
     """
     found: dict[int, Splitter] = {}
     open_bins = {(0, (1 << _KEY_BITS) - 1): len(goals)}
     while len(found) < len(goals):
-        per_goal = max(_MIN_PROBES_PER_SPLITTER, _PROBES_PER_ROUND // (len(goals) - len(found)))
+        per_goal = max(_MIN_PROBES_PER_SPLITTER, _PROBES_PER_PASS // (len(goals) - len(found)))
         probes = {probe for bounds, n_goals in open_bins.items() for probe in _spaced(*bounds, n_goals * per_goal)}
         bins = _histogram(sizes, sorted(probes))
         if not bins:

@@ -16,8 +16,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wattloom.llm.batches import as_lists, as_matrix, as_rows, distinct_pairs, lengths_of, owners_of, text_slices
-from wattloom.llm.frames import bounded_sample, whole_texts
+from wattloom.llm.batches import (
+    as_lists,
+    as_matrix,
+    as_rows,
+    distinct_pairs,
+    lengths_of,
+    owners_of,
+    per_text,
+    text_slices,
+)
+from wattloom.llm.frames import bounded_sample, text_of, whole_texts
 from wattloom.llm.label_model import LabelModel
 from wattloom.llm.lexicons import Words, mine_terms
 from wattloom.llm.logistic import SparseRows, fit_logistic, sigmoid
@@ -38,20 +47,18 @@ class ToxicityModel:
     label_model: LabelModel
     weights: np.ndarray
 
-    def score(self, documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-        """``doc_id`` and ``score``, the chance that the whole text is toxic, for each row. Only the text counts.
-
-        A null text is empty, and scores like any text without abuse. Rows with a null or repeated key are scored too.
-        """
+    def score_text(self, text: str = "text") -> Column:
+        """The chance that the whole text in a column is toxic. Null is empty, and scores like text without abuse."""
         mined, weights = self.mined_terms, self.weights
 
-        def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in text_slices(batches):
-                scores = sigmoid(_design(*_features(batch["text"], mined)).margins(weights))
-                yield pa.record_batch({"doc_id": batch["doc_id"], "score": scores})
+        def predict(texts: pa.Array) -> pa.Array:
+            return pa.array(sigmoid(_design(*_features(texts, mined)).margins(weights)))
 
-        texts = whole_texts(documents, key, text)
-        return texts.mapInArrow(predict, StructType([texts.schema["doc_id"]]).add("score", "double"))
+        return per_text(predict, "double")(text_of(text))
+
+    def score(self, documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+        """``doc_id`` and ``score`` for each row, whether or not its key is null or repeated."""
+        return documents.select(F.col(key).alias("doc_id"), self.score_text(text).alias("score"))
 
 
 def train_toxicity(
