@@ -2,48 +2,48 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of corpus tables, and works on all that the
 stage before it kept. The filters keep every column of their input and give no rows for no rows. A null text is empty,
-which the quality stage rejects. Decisions are made by ``doc_id``: rows that share one go together, and a row without
-one cannot be named, so no filter drops it.
+which the quality stage rejects. The two classifiers judge each row by its text as it is read, and so shuffle no text.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattloom.llm.queries import MAX_DIFFERING_BITS, SHINGLE_WORDS, packing_layout, predict_quality, predict_toxicity
+from wattloom.llm import queries
+from wattloom.llm.quality import quality_features
 from wattloom.llm.simhash import near_duplicate_groups
 from wattloom.llm.tables import read_corpus_table
+from wattloom.operators.joins import join_skewed
 from wattloom.workspace import materialize
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Drop documents by id. Once the ids are stored Spark knows their size, and moves no text if they are few."""
-    rejected_ids = materialize(rejected.select("doc_id"))
-    return docs.join(rejected_ids, docs["doc_id"] == rejected_ids["doc_id"], "left_anti")
-
-
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the toxicity classifier rejects."""
-    return _without(docs, predict_toxicity(docs, read_corpus_table(spark, sf_dir, "labels")).where("predicted = 1"))
+    model = queries.toxicity_model(docs, read_corpus_table(spark, sf_dir, "labels"))
+    return docs.where(model.score_text() < queries.SCORE_THRESHOLD)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
-    return _without(docs, predict_quality(docs, read_corpus_table(spark, sf_dir, "labels")).where("predicted = 0"))
+    model = queries.quality_model(quality_features(docs), read_corpus_table(spark, sf_dir, "labels"))
+    return docs.where(model.score_text() >= queries.SCORE_THRESHOLD)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each SimHash group, and only one of its rows if it has several."""
-    groups = near_duplicate_groups(docs, SHINGLE_WORDS, MAX_DIFFERING_BITS).dropna(subset="doc_id")
+    """Keep the document with the smallest id of each SimHash group, and only one of its rows if it has several.
+
+    A row without an id cannot be named, and stays.
+    """
+    groups = near_duplicate_groups(docs, queries.SHINGLE_WORDS, queries.MAX_DIFFERING_BITS).dropna(subset="doc_id")
     leads = F.bool_or(F.col("doc_id") == F.col("component_id")).alias("leads")
     irregular = materialize(groups.groupBy("doc_id").agg(leads, F.count("*").alias("n")).where("n > 1 or not leads"))
-    repeated = materialize(irregular.where("leads").select("doc_id"))
-    once_each = docs.join(repeated, docs["doc_id"] == repeated["doc_id"], "left_semi").dropDuplicates(["doc_id"])
-    return _without(docs, irregular).union(once_each)
+    repeated = join_skewed(docs, materialize(irregular.where("leads").select("doc_id")), ["doc_id"], "left_semi")
+    regular = join_skewed(docs, irregular.select("doc_id"), ["doc_id"], "left_anti")
+    return regular.union(repeated.dropDuplicates(["doc_id"]))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Lay the documents out in training sequences, one row for each piece."""
-    return packing_layout(docs)
+    return queries.packing_layout(docs)
 
 
 STAGES = [
