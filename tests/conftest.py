@@ -1,12 +1,9 @@
 """Fixtures for all tests."""
 
-import os
-from pathlib import Path
-
 import pytest
 from hypothesis import HealthCheck, settings
 
-from tests.support import start_test_session
+from tests.support import folder_of, start_test_session
 
 settings.register_profile(
     "spark", max_examples=8, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck)
@@ -22,13 +19,13 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Input tables of a moderate size."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return str(folder_of("sf0.01"))
 
 
 @pytest.fixture(scope="session")
 def tiny_dir() -> str:
     """The smallest input tables."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return str(folder_of("sf0.001"))
 
 
 @pytest.fixture

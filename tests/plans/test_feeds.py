@@ -82,6 +82,20 @@ def test_a_day_fetched_again_replaces_only_that_sources_records(spark, data_dir,
     assert landed(out_dir) == [(1, "2021-11-01", 10.0), (2, "2021-11-01", 2.0)]
 
 
+def test_only_days_with_a_newer_response_are_written_again(spark, data_dir, out_dir):
+    deliver(data_dir, "source_files", [response(5, result("1")), response(6, result("2", 2), day=2)])
+    jobs.ingest_plant_feed(spark, data_dir, out_dir)
+    folder = f"{out_dir}/plant_feed/records"
+    before = data_files(folder)
+
+    deliver(data_dir, "source_files", [response(4, result("9")), response(7, result("3", 2), day=2)])
+    assert_same_rows(jobs.ingest_plant_feed(spark, data_dir, out_dir).select("qnt"), [(1.0,), (3.0,)])
+    assert [name[:25] for name, _ in data_files(folder).items() - before.items()] == ["year=2021/month=11/day=02"]
+    after = data_files(out_dir)
+    assert jobs.ingest_plant_feed(spark, data_dir, out_dir, start=on("2021-11-02")).count() == 1
+    assert data_files(out_dir) == after
+
+
 @pytest.mark.parametrize("flawed", [response(2, result("n/a", 2), day=2), response(2, day=2, file_text="{")])
 def test_a_strict_run_fails_before_writing_but_only_for_its_own_days(spark, data_dir, out_dir, flawed):
     deliver(data_dir, "source_files", [response(1, result("1")), flawed, response(3)])
@@ -152,7 +166,8 @@ def test_any_feed_is_backfilled_and_reloaded(spark, data_dir, out_dir, feed):
     assert_same_rows(backfill(), [*unchanged, (40, 1, 0, 1.0, 0.0), (32, 1, 2, 1.0, 4.0)])
     assert_same_rows(backfill(), [*unchanged, (40, 0, 0, 0.0, 0.0), (32, 2, 2, 4.0, 4.0)])
     assert rows_of(spark.read.parquet(f"{out_dir}/settled_feeds/{feed}/quarantine").select("file_id")) == [(40,)]
-    assert {row.file_id for row in jobs.reload_settled_days(spark, data_dir, feed=feed).collect()} == {29, 40, 11, 12, 13}
+    reloaded = jobs.reload_settled_days(spark, data_dir, feed=feed).collect()
+    assert {row.file_id for row in reloaded} == {29, 40, 11, 12, 13}
 
 
 def test_days_that_begin_less_than_eight_days_back_are_never_reloaded():

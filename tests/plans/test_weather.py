@@ -31,7 +31,8 @@ def test_the_latest_run_wins_in_any_order_and_the_catalog_counts_the_gaps(spark,
     resent = {"run_at": "2021-12-31 23:00", "file_text": model_file((0, [20.5])), "model": None}
     bad_fields = model_file((-1, [1]), ("1", [1]), (0.5, [1]), (10**12, [1]), (3, [1, 2]), (3, "1"), (3, [1], 7))
     bad_files = [{"file_text": text} for text in (None, older["file_text"] + ',"x":1', '{"lats": [1], "fields": []}')]
-    for number, file in enumerate([newer, {"file_text": bad_fields}, *bad_files, {**older, "run_at": None}, older, resent]):
+    bad_files += [{**older, "run_at": None}]
+    for number, file in enumerate([newer, {"file_text": bad_fields}, *bad_files, older, resent]):
         deliver(data_dir, "weather_files", [{"file_id": number, **file}], **FILE)
 
     series = jobs.transform_weather_forecasts(spark, data_dir, out_dir, files_per_batch=6)

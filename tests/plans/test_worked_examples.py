@@ -32,7 +32,8 @@ def test_missing_factors_are_estimated_from_a_line_through_the_origin(spark, dat
     rows = [dict(zip(("rapgrp", "gjialtpermwh", "co2kwh"), row)) for row in [*known, *missing, (None, "2", None)]]
     deliver(data_dir, "plant_declarations", rows, aar="2021", andelelprod="0.5")
     # For coal, (1 * 10 + 2 * 25) / (1 + 4) = 12.
-    expected = [("Kul", 12.0, 36.0)] * 2 + [("Kul", 12.0, None)] + [(fuel, None, None) for fuel in ("kul", "Olie", None)]
+    expected = [("Kul", 12.0, 36.0)] * 2 + [("Kul", 12.0, None)]
+    expected += [(fuel, None, None) for fuel in ("kul", "Olie", None)]
     assert_same_rows(jobs.co2_factor_imputation(spark, data_dir).drop("aar", "vrkgsrn"), expected)
 
 
@@ -57,7 +58,8 @@ def test_the_balance_has_a_row_for_each_hour_with_consumption(spark, data_dir):
 
     used = [("DK1", "40"), ("DK1", "40"), ("DK2", "7"), ("DK3", None), (None, "1")]
     consumption = response("consumption", *({"PRICE_AREA_CODE": area, "READING_VALUE": kwh} for area, kwh in used))
-    flows = response("flow", flow("Import", "-20"), flow("Eksport", "5"), flow("Export", "9"), flow("Import", "9", "DE"))
+    ignored = flow("Export", "9"), flow("Import", "9", "DE")
+    flows = response("flow", flow("Import", "-20"), flow("Eksport", "5"), *ignored)
     deliver(data_dir, "source_files", [consumption, flows], source_id=1)
     metered = [("plant", 60.0), ("wind", 10.0), ("solar", None), ("loss", 3.0)]
     readings = [{"dataset": dataset, "qnt": qnt} for dataset, qnt in metered] + [{"timestamp_utc": "2021-06-01 01:00"}]
@@ -166,7 +168,8 @@ def test_a_plant_class_is_zero_with_only_nulls_and_null_without_readings(spark,
 def test_pages_begin_with_unknown_hours_and_break_ties_by_id(spark, data_dir):
     hours = {4: "2021-08-02", 3: "2021-08-02", 9: None, 1: "2021-08-01", 2: "2021-08-02"}
     rows = [{"row_id": row_id, "hour_utc": hour} for row_id, hour in hours.items()]
-    deliver(data_dir, "published_production", [*rows, {"row_id": 0, "report": "settlement"}], report="municipality_hour")
+    rows += [{"row_id": 0, "report": "settlement"}]
+    deliver(data_dir, "published_production", rows, report="municipality_hour")
     pages = [jobs.published_newest_page(spark, data_dir, offset=offset, page_size=3) for offset in (0, 3, 6)]
     for page, expected in zip(pages, [[(1, 9), (2, 2), (3, 3)], [(4, 4), (5, 1)], []]):
         assert_same_rows(page.select("row_no", "row_id"), expected)

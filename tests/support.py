@@ -27,6 +27,13 @@ at = datetime.fromisoformat
 on = date.fromisoformat
 
 
+def folder_of(tables: str) -> Path:
+    """The folder of one set of given tables, such as 'sf0.01'."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"]) / tables
+
+
 def start_test_session() -> SparkSession:
     """A local session whose zone is neither UTC nor Danish, so that a dependence on the zone shows."""
     settings = {

@@ -1,16 +1,14 @@
 """Every job on whole sets of tables: against its SQL where it has some, and on tables without rows."""
 
 import importlib
-import os
 import re
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
-from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.support import assert_matches_sql, deliver, plan_of
+from tests.support import assert_matches_sql, deliver, folder_of, plan_of
 from wattloom import jobs
 from wattloom.sources.tables import SCHEMAS
 
@@ -35,10 +33,6 @@ def check_without_rows(spark: SparkSession, data_dir: str, name: str) -> None:
     assert len(getattr(jobs, name)(spark, data_dir).collect()) == calendar_rows
 
 
-def folder_of(tables: str) -> Path:
-    return Path(os.environ["TEST_DATA_DIR"]) / tables
-
-
 @pytest.fixture(scope="module")
 def checks(spark, request, tmp_path_factory) -> Iterator[dict[tuple[str, str], Future]]:
     """The checks of all selected tests, run side by side: one job on small tables leaves most cores idle."""

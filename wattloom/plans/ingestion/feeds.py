@@ -82,18 +82,35 @@ def accept_responses(
 
 
 def land_feed(
-    files: DataFrame, feed: ServiceFeed, to_records: Callable[[DataFrame], DataFrame], folder: str, strict: bool = False
+    files: DataFrame,
+    feed: ServiceFeed,
+    to_records: Callable[[DataFrame], DataFrame],
+    folder: str,
+    start: date | None = None,
+    end: date | None = None,
+    strict: bool = False,
 ) -> DataFrame:
-    """Land a feed's records as JSON under the day asked for, and return them.
+    """Land a feed's records as JSON under the day asked for, and return all that are landed for the given days.
 
     A response replaces what its source delivered for that day before, and nothing else. All sources share the day's
-    files, so that the number of files does not grow with the number of sources.
+    files, so that the number of files does not grow with the number of sources. A ledger of the landed responses,
+    extended last, keeps later runs from parsing any that are not newer.
     """
-    screened = accept_responses(files, feed, folder, strict)
+    spark, source_day = files.sparkSession, ["source_id", "data_day"]
+    ledger = Dataset(f"{folder}/landed_responses", files.select(*source_day, "file_id").schema, "data_day")
+    landed = ledger.read_range(spark, start, end).withColumnRenamed("file_id", "landed_id")
+    is_outdated = F.col("file_id") <= F.col("landed_id")
+    asked = filter_period(files, "data_day", start, end)
+    newer = join_skewed(asked, landed, source_day, "left_anti", is_outdated, match_nulls=True)
+
+    screened = accept_responses(newer, feed, folder, strict)
     records = to_records(good_results(screened))
+    responses = all_results(screened).select(ledger.schema.names).distinct()
     landing = Dataset(f"{folder}/records", records.schema, "data_day", Resolution.DAY, file_format="json")
-    replace_groups(landing, records, all_results(screened).select("source_id", "data_day").distinct())
-    return records.drop("data_day")
+    if not all_results(screened).isEmpty():
+        replace_groups(landing, records, responses.select(source_day))
+        ledger.append(responses)
+    return landing.read_range(spark, start, end).drop("data_day")
 
 
 def reconcile_plants(results: DataFrame, readings: DataFrame) -> DataFrame:
@@ -148,10 +165,6 @@ def delivery_status(files: DataFrame, as_of: datetime) -> DataFrame:
     return fetched.unionByName(never, allowMissingColumns=True)
 
 
-def _read_days(spark: SparkSession, data_dir: str, start: date | None, end: date | None) -> DataFrame:
-    return filter_period(read_table(spark, data_dir, "source_files"), "data_day", start, end)
-
-
 def ingest_cross_border_flows(
     spark: SparkSession,
     data_dir: str,
@@ -163,7 +176,8 @@ def ingest_cross_border_flows(
 ) -> DataFrame:
     """Turn the newest cross-border flow responses into typed, directed power flows and land them by day."""
     folder = job_folder(spark, out_dir, "cross_border_flows")
-    return land_feed(_read_days(spark, data_dir, start, end), FLOW_FEED, flow_records, folder, strict)
+    files = read_table(spark, data_dir, "source_files")
+    return land_feed(files, FLOW_FEED, flow_records, folder, start, end, strict)
 
 
 def ingest_plant_feed(
@@ -177,7 +191,8 @@ def ingest_plant_feed(
 ) -> DataFrame:
     """Turn the newest plant metering responses into typed readings and land them by day."""
     folder = job_folder(spark, out_dir, "plant_feed")
-    return land_feed(_read_days(spark, data_dir, start, end), PLANT_FEED, plant_records, folder, strict)
+    files = read_table(spark, data_dir, "source_files")
+    return land_feed(files, PLANT_FEED, plant_records, folder, start, end, strict)
 
 
 def ingest_regulated_consumption(
@@ -191,7 +206,8 @@ def ingest_regulated_consumption(
 ) -> DataFrame:
     """Turn the newest regulated-consumption responses into typed readings per price area and land them by day."""
     folder = job_folder(spark, out_dir, "regulated_consumption")
-    return land_feed(_read_days(spark, data_dir, start, end), CONSUMPTION_FEED, consumption_records, folder, strict)
+    files = read_table(spark, data_dir, "source_files")
+    return land_feed(files, CONSUMPTION_FEED, consumption_records, folder, start, end, strict)
 
 
 def ingest_solar_by_municipality(
@@ -209,7 +225,8 @@ def ingest_solar_by_municipality(
     are therefore kept too, and every day that the run touches is rebuilt from all of them, replaced and returned.
     """
     folder = job_folder(spark, out_dir, "solar_by_municipality")
-    screened = accept_responses(_read_days(spark, data_dir, start, end), SOLAR_FEED, folder, strict)
+    files = filter_period(read_table(spark, data_dir, "source_files"), "data_day", start, end)
+    screened = accept_responses(files, SOLAR_FEED, folder, strict)
     fetched = all_results(screened).select("source_id", "data_day").distinct()
     labels, day = [name.lower() for name in SOLAR_FEED.labels], "cast(timestamp_utc as date) as reading_day"
     new = good_results(screened).selectExpr(*fetched.columns, *labels, "timestamp_utc", "value", day)

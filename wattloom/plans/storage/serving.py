@@ -1,4 +1,4 @@
-"""Jobs on stored tables: range reads and deliveries, a full export with control totals, and deleting published months."""
+"""Jobs on stored tables: range reads and deliveries, a full export with control totals, and deleting months."""
 
 import logging
 from collections.abc import Mapping
