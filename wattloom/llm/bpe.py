@@ -62,6 +62,9 @@ class BytePairCodec:
             raise ValueError(f"{path} is not a BPE vocabulary without {', '.join(_UNSUPPORTED_OPTIONS)}")
         if splitters[-1].get("type") != "ByteLevel" or splitters[-1]["add_prefix_space"]:
             raise ValueError(f"{path} is not a byte-level vocabulary without a prefix space")
+        loose = ("single_word", "lstrip", "rstrip", *(["normalized"] if settings["normalizer"] else []))
+        if any(token[option] for token in settings["added_tokens"] for option in loose):
+            raise ValueError(f"{path} has special tokens that are not matched literally")
 
         ids, letters, word_end = model["vocab"], _byte_letters(), model["end_of_word_suffix"] or ""
         self._rules = MergeRules([(ids[left], ids[right], ids[left + right]) for left, right in model["merges"]])

@@ -169,6 +169,11 @@ def _cells(places: DataFrame, count: int, window: int, block_rows: int) -> tuple
 def _best(queries: pa.Table, candidates: pa.Table, width: int, k: int) -> pa.Table:
     """Each query's ``k`` best candidates, as lists of ``ids`` and ``scores``."""
     ids, matrix = candidates["id"].to_numpy(), as_matrix(candidates["vector"], width)
+    # Of equal vectors, only the few with the smallest ids can be among anyone's best.
+    kinds = pa.array([row.tobytes() for row in matrix]).dictionary_encode().indices.to_numpy()
+    contenders = _first_of_each(kinds, k + 1, ids)
+    ids, matrix = ids[contenders], matrix[contenders]
+
     tables = []
     for first in range(0, max(len(queries), 1), _QUERIES_PER_STEP):
         step = queries.slice(first, _QUERIES_PER_STEP)
@@ -178,13 +183,19 @@ def _best(queries: pa.Table, candidates: pa.Table, width: int, k: int) -> pa.Tab
         scores = np.zeros(len(rows))
         for query_axis, axis in zip(asked.T, matrix.T):
             scores += query_axis[rows] * axis[columns]
-        counts = np.bincount(rows, minlength=len(asked))
-        best = np.lexsort((ids[columns], -scores, rows))[np.arange(len(rows)) - offsets_of(counts)[rows] < k]
-        lists = [as_lists(values[best], np.minimum(counts, k)) for values in (ids[columns], scores)]
+        best = _first_of_each(rows, k, -scores, ids[columns])
+        counts = np.bincount(rows[best], minlength=len(asked))
+        lists = [as_lists(values[best], counts) for values in (ids[columns], scores)]
         tables.append(pa.table([query_ids, *lists], ["query_id", "ids", "scores"]))
     return pa.concat_tables(tables)
 
 
+def _first_of_each(groups: np.ndarray, n: int, *order: np.ndarray) -> np.ndarray:
+    """The positions of the ``n`` members of each numbered group that come first in ``order``, group after group."""
+    ranked = np.lexsort((*reversed(order), groups))
+    return ranked[np.arange(len(groups)) - offsets_of(np.bincount(groups))[groups[ranked]] < n]
+
+
 def _shortlist(asked: np.ndarray, matrix: np.ndarray, size: int) -> np.ndarray:
     """Mark the ``size`` largest products of each query, and all that are within the rounding error of them."""
     if len(matrix) <= size:
