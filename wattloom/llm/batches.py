@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 # Splitting text into words takes some twenty times its size in memory.
 _SLICE_BYTES = 6 << 20
+_SLICE_COMPONENTS = 1 << 18
 
 
 def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -20,6 +21,13 @@ def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from map(batch.slice, starts, lengths)
 
 
+def vector_slices(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """Cut batches into runs of rows whose vectors take a few megabytes, however wide they are."""
+    rows = -(-_SLICE_COMPONENTS // width)
+    for batch in batches:
+        yield from (batch.slice(first, rows) for first in range(0, len(batch), rows))
+
+
 def per_text(function: Callable[[pa.Array], pa.Array], data_type: str) -> Callable[[Column], Column]:
     """A column function that applies ``function`` to a few megabytes of non-null texts at a time."""
 

@@ -1,14 +1,14 @@
 """Near-duplicate embeddings, with candidates from multiprobe cross-polytope hashing."""
 
 import math
-from functools import partial
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.llm.batches import as_matrix
+from wattloom.llm.batches import as_matrix, vector_slices
 from wattloom.llm.buckets import CELL, NO_CLIQUE, comparison_cells
 from wattloom.llm.components import connected_components, local_roots
 from wattloom.llm.cross_polytope import CrossPolytopeHash
@@ -60,8 +60,7 @@ def near_duplicate_vectors(
     reach = math.cos(math.acos(threshold) / 2) + 1e-9
     centres = _crowd_centres(unit_rows(as_matrix(sample, width)), reach)
 
-    enter = partial(_bucket_entries, width=width, hashing=hashing, centres=centres, reach=reach)
-    entries = materialize(distinct.mapInArrow(partial(map, enter), "bucket long, clique long, id long, copies long"))
+    entries = materialize(_bucket_entries(distinct.drop("digest"), hashing, centres, reach))
     cells = join_skewed(comparison_cells(entries.drop("copies"), tile_rows), distinct.drop("digest"), ["id"])
     verified = cells.groupBy(*CELL).applyInArrow(
         lambda cell: _verify(cell, width, hashing, threshold), "id long, root long, n_links long"
@@ -98,16 +97,21 @@ def _crowd_centres(sample: np.ndarray, reach: float) -> np.ndarray:
     return np.array(centres).reshape(-1, sample.shape[1])
 
 
-def _bucket_entries(
-    batch: pa.RecordBatch, width: int, hashing: CrossPolytopeHash, centres: np.ndarray, reach: float
-) -> pa.RecordBatch:
-    directions = unit_rows(as_matrix(batch["vector"], width))
-    buckets = hashing.buckets(directions)
-    inside = np.column_stack([directions @ centres.T >= reach, np.ones(len(directions), bool)]).argmax(axis=1)
-    cliques = np.where(inside < len(centres), inside, NO_CLIQUE)
-    columns = {"clique": cliques, "id": batch["id"], "copies": batch["copies"]}
-    repeated = {name: np.repeat(np.asarray(column), buckets.shape[1]) for name, column in columns.items()}
-    return pa.record_batch({"bucket": buckets.ravel(), **repeated})
+def _bucket_entries(distinct: DataFrame, hashing: CrossPolytopeHash, centres: np.ndarray, reach: float) -> DataFrame:
+    """A row for each vector and each of its buckets. Its ``clique`` is the first centre that it is within reach of."""
+    width = centres.shape[1]
+
+    def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in vector_slices(batches, width):
+            directions = unit_rows(as_matrix(batch["vector"], width))
+            buckets = hashing.buckets(directions)
+            inside = np.column_stack([directions @ centres.T >= reach, np.ones(len(batch), bool)]).argmax(axis=1)
+            cliques = np.where(inside < len(centres), inside, NO_CLIQUE)
+            members = pa.record_batch({"clique": cliques, "id": batch["id"], "copies": batch["copies"]})
+            repeated = members.take(np.repeat(np.arange(len(batch)), buckets.shape[1]))
+            yield repeated.add_column(0, "bucket", pa.array(buckets.ravel()))
+
+    return distinct.mapInArrow(enter, "bucket long, clique long, id long, copies long")
 
 
 def _clique_links(entries: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattloom.llm.batches import as_lists, as_matrix, offsets_of
+from wattloom.llm.batches import as_lists, as_matrix, offsets_of, vector_slices
 from wattloom.llm.frames import bounded_sample, count_before, shuffle_width
 from wattloom.llm.hilbert import ShiftedCurves
 from wattloom.llm.vectors import usable_vectors
@@ -114,7 +114,7 @@ def _keys(vectors: DataFrame, curves: ShiftedCurves, width: int, are_queries: bo
     n_curves = len(curves.shifts)
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in vector_slices(batches, width):
             keys = pa.array(curves.keys(as_matrix(batch["vector"], width), are_queries), pa.binary())
             numbers = np.repeat(np.arange(n_curves), len(batch))
             yield pa.record_batch({"curve": numbers, "key": keys, "id": np.tile(batch["id"].to_numpy(), n_curves)})
