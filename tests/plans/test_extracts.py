@@ -33,7 +33,7 @@ def test_id_ranges_exclude_their_start_and_empty_ones_are_passed_over(spark, dat
     ]
     for runs in (1, 2, 3, 4):
         assert_same_rows(jobs.extract_telemetry_by_id(spark, data_dir, out_dir, max_ranges=1), expected[:runs])
-        assert StateFile(spark, f"{out_dir}/telemetry_by_id/cursor.json").load()["cursor"] == expected[:runs][-1][1]
+        assert StateFile(spark, f"{out_dir}/telemetry_by_id/cursor.json").load() == {"last_id": expected[:runs][-1][4]}
 
 
 def test_rows_that_fill_up_the_last_id_range_are_not_missed(spark, out_dir):

@@ -12,8 +12,8 @@ _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false
 
 def parse_object(text: Column, fields: str) -> Column:
     """Read a JSON object as a struct of the DDL ``fields``. Null unless the text is exactly one valid object."""
-    data_type = f"struct<{fields}, _seal: long>"
-    return _parse_whole(text, data_type, '{"_seal":%d}', lambda seal: seal["_seal"]).dropFields("_seal")
+    parsed = _parse_whole(text, f"struct<{fields}, _seal: long>", '{"_seal":%d}', lambda seal: seal["_seal"])
+    return once(parsed, lambda whole: whole.dropFields("_seal"))
 
 
 def parse_array(text: Column) -> Column:

@@ -41,10 +41,9 @@ def validate_uploads(
 
     def check(batch: DataFrame, _: int) -> None:
         text = "coalesce(to_json(record), broken_text) as text"
-        with cached(validate_records(batch, feeds).selectExpr(*origin.names, text, "verdict")) as checked:
-            accepted = checked.where("verdict = 'ok'").withColumn("record", F.parse_json("text"))
-            append_new(landing, accepted, ["file_id", "record_no"])
-            quarantine(folder, checked.where("verdict != 'ok'"))
+        with cached(validate_records(batch, feeds).drop("time", "name", "measure")) as checked:
+            append_new(landing, checked.where("verdict = 'ok'"), ["file_id", "record_no"])
+            quarantine(folder, checked.where("verdict != 'ok'").selectExpr(*origin.names, text, "verdict"))
 
     drain(files, folder, check)
     verdicts = landing.read(spark).select(*origin.names, F.lit("ok").alias("verdict"))

@@ -33,7 +33,7 @@ class Months:
 
 @dataclass(frozen=True)
 class IdExtract:
-    """Extract by an identity column, in ranges ``cursor < id <= cursor + span``."""
+    """Extract by an identity column, in consecutive ranges of ``span`` ids above ``start``."""
 
     column: str
     start: int
@@ -55,8 +55,8 @@ class TimeExtract:
 def extract_by_id(source: DataFrame, extract: IdExtract, folder: str, max_ranges: int | None = None) -> Dataset:
     """Land the rows above the cursor with their ``range_start`` and ``range_end``, and return the landed dataset.
 
-    ``max_ranges`` limits one run, counted from the first range with rows. The range that holds the highest id may
-    still be filling up, so the state also has that id, and a run that finds higher ones lands the range again.
+    ``max_ranges`` limits one run, counted from the first range with rows. The cursor is the highest id landed. Its
+    range may still be filling up, and a run that finds higher ids there lands that range again.
     """
     state = StateFile(source.sparkSession, f"{folder}/cursor.json")
     identity, span = F.col(extract.column), extract.span
@@ -71,12 +71,12 @@ def extract_by_id(source: DataFrame, extract: IdExtract, folder: str, max_ranges
     last_id = state.load({"last_id": extract.start})["last_id"]
     lowest, highest = source.where(identity > last_id).agg(F.min(identity), F.max(identity)).first()
     if lowest is not None:
-        cursor = start_of_range(lowest)
+        after = start_of_range(lowest)
         if max_ranges is not None:
-            highest = min(highest, cursor + max_ranges * span)
-        pending = labelled.where((identity > cursor) & (identity <= highest))
+            highest = source.where(identity.between(lowest, after + max_ranges * span)).agg(F.max(identity)).first()[0]
+        pending = labelled.where((identity > after) & (identity <= highest))
         landing.replace_partitions(spread(pending), clustered=True)
-        state.save({"cursor": start_of_range(highest) + span, "last_id": highest})
+        state.save({"last_id": highest})
     return landing
 
 

@@ -174,18 +174,24 @@ class Dataset:
     def replace_all(self, rows: DataFrame, order: Sequence[Column | str] = ()) -> None:
         """Replace the whole dataset, a snapshot in the given ``order``, so that a failure never leaves it unreadable.
 
-        The rows are first written aside. Until that has succeeded the old content stays, and while they are being put
-        in place ``read`` takes them from there.
+        If there is old content, the rows are first written aside. Until that has succeeded the old content stays, and
+        while they are being put in place ``read`` takes them from there.
         """
         spark = rows.sparkSession
         successor, publishing = self._successor(spark)
 
+        def write(content: DataFrame) -> None:
+            self.overwrite(content.orderBy(*order) if order else content)
+
         def publish() -> None:
-            self.overwrite(successor.read(spark).orderBy(*order) if order else successor.read(spark))
+            write(successor.read(spark))
             publishing.save(False)
 
         if publishing.load():
             publish()
+        if not self.has_data(spark):
+            write(rows)
+            return
         successor.overwrite(rows)
         publishing.save(True)
         publish()
@@ -254,7 +260,7 @@ class Dataset:
 
 def stored_schema(spark: SparkSession, path: str) -> StructType:
     """The columns in one file of a Parquet dataset, found without listing all its folders."""
-    return spark.read.parquet(filesystem.any_data_file(spark, path)).schema
+    return spark.read.parquet(filesystem.any_data_file(spark, path)).drop(_INDEX).schema
 
 
 def _first_moment(parts: list[Column]) -> Column:

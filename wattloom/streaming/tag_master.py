@@ -5,9 +5,10 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wattloom.defaults import FILES_PER_BATCH
-from wattloom.functions.times import MICROSECOND, moment
+from wattloom.functions.times import moment
 from wattloom.plans.masterdata.tags import readable_tags
 from wattloom.sources.dataset import Dataset
 from wattloom.sources.filesystem import StateFile
@@ -36,7 +37,9 @@ def tag_master_snapshot(
         if newest is None or newest < datetime.fromisoformat(published.load(newest.isoformat())):
             return
         paths = [unquote(path) for path, time in newest_in.items() if time == newest]
-        part = spark.read.parquet(*paths, mergeSchema=True).where(F.col("delivered_at") == moment(newest))
+        further = spark.read.parquet(*paths, mergeSchema=True).drop(*deliveries.columns).schema
+        files = spark.read.schema(StructType([*deliveries.schema, *further])).parquet(*paths)
+        part = files.where(F.col("delivered_at") == moment(newest))
         parts = f"{folder}/parts/{newest:%Y%m%dT%H%M%S.%f}"
         Dataset(f"{parts}/{batch_id}", part.schema).overwrite(part)
         delivery = readable_tags(spark.read.parquet(parts, mergeSchema=True, recursiveFileLookup=True))
