@@ -6,6 +6,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+from wattloom.llm.batches import offsets_of
+
 _MAX_STEPS, _REMEMBERED_STEPS, _TOLERANCE = 200, 20, 1e-6
 
 
@@ -14,40 +16,39 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(margins / 2)) / 2
 
 
-class SparseRows(NamedTuple):
-    """A matrix of the given ``shape``, as the places and values of its non-zero entries."""
+class Features(NamedTuple):
+    """Rows of ``dense`` values, each followed by a sparse part of ``n_buckets`` columns.
+
+    A row's sparse part is given by the next ``sizes`` entries of ``buckets``. It is a vector of length 1 with equal
+    values in those columns, so that many buckets do not swamp the dense values.
+    """
 
-    rows: np.ndarray
-    columns: np.ndarray
-    values: np.ndarray
-    shape: tuple[int, int]
+    dense: np.ndarray
+    buckets: np.ndarray
+    sizes: np.ndarray
+    n_buckets: int
 
     @classmethod
-    def of(cls, matrix: np.ndarray) -> "SparseRows":
-        """The entries of a dense matrix."""
-        rows, columns = np.nonzero(matrix)
-        return cls(rows, columns, matrix[rows, columns], matrix.shape)
-
-    def beside(self, other: "SparseRows") -> "SparseRows":
-        """This matrix with the columns of another one appended."""
-        return SparseRows(
-            np.concatenate([self.rows, other.rows]),
-            np.concatenate([self.columns, other.columns + self.shape[1]]),
-            np.concatenate([self.values, other.values]),
-            (self.shape[0], self.shape[1] + other.shape[1]),
-        )
+    def of(cls, dense: np.ndarray) -> "Features":
+        """Rows without a sparse part."""
+        return cls(dense, np.zeros(0, np.int32), np.zeros(len(dense), np.int64), 0)
 
     def margins(self, weights: np.ndarray) -> np.ndarray:
-        """The weighted sum of each row."""
-        return np.bincount(self.rows, self.values * weights[self.columns], self.shape[0])
+        """The weighted sum of each row. It does not depend on the other rows, not even in its last digit."""
+        dense_weights, bucket_weights = np.split(weights, [self.dense.shape[1]])
+        sums, filled = np.zeros(len(self.sizes)), self.sizes > 0
+        sums[filled] = np.add.reduceat(bucket_weights[self.buckets], offsets_of(self.sizes)[:-1][filled])
+        return (self.dense * dense_weights).sum(axis=1) + sums / np.sqrt(np.maximum(self.sizes, 1))
 
     def column_sums(self, row_weights: np.ndarray) -> np.ndarray:
         """The weighted sum of each column."""
-        return np.bincount(self.columns, self.values * row_weights[self.rows], self.shape[1])
+        sums = np.zeros(self.n_buckets)
+        np.add.at(sums, self.buckets, np.repeat(row_weights / np.sqrt(np.maximum(self.sizes, 1)), self.sizes))
+        return np.concatenate([row_weights @ self.dense, sums])
 
 
 def fit_logistic(
-    features: SparseRows, targets: np.ndarray, row_weights: np.ndarray, penalties: np.ndarray | float
+    features: Features, targets: np.ndarray, row_weights: np.ndarray, penalties: np.ndarray | float
 ) -> np.ndarray:
     """The weights that minimise the weighted cross-entropy to ``targets`` (0 to 1), plus an L2 penalty on each."""
 
@@ -56,7 +57,7 @@ def fit_logistic(
         loss = row_weights @ (np.logaddexp(0, margins) - targets * margins) + (penalties * weights) @ weights / 2
         return loss, features.column_sums(row_weights * (sigmoid(margins) - targets)) + penalties * weights
 
-    return _minimise(objective, np.zeros(features.shape[1]))
+    return _minimise(objective, np.zeros(features.dense.shape[1] + features.n_buckets))
 
 
 def _minimise(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray) -> np.ndarray:

@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.llm.logistic import SparseRows, fit_logistic, sigmoid
+from wattloom.llm.logistic import Features, fit_logistic, sigmoid
 
 _PASSES, _STEPS_PER_PASS, _LEARNING_RATE, _WEIGHT_DECAY = 3, 400, 0.1, 2e-5
 
@@ -36,7 +36,7 @@ def estimate_prior(positives: np.ndarray, unlabelled: DataFrame, sample: np.ndar
     the lowest upper confidence bound is used.
     """
     sides = np.repeat([1.0, 0.0], [len(positives), len(sample)])
-    weights = fit_logistic(SparseRows.of(np.vstack([positives, sample])), sides, np.ones(len(sides)), 1.0)
+    weights = fit_logistic(Features.of(np.vstack([positives, sample])), sides, np.ones(len(sides)), 1.0)
     margins = positives @ weights
     thresholds = np.quantile(margins, 1 - _TOP_BINS) - 1e-9
     shares = (F.avg((F.col("margin") >= threshold).cast("double")) for threshold in thresholds.tolist())

@@ -16,20 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wattloom.llm.batches import (
-    as_lists,
-    as_matrix,
-    as_rows,
-    distinct_pairs,
-    lengths_of,
-    owners_of,
-    per_text,
-    text_slices,
-)
+from wattloom.llm.batches import as_lists, as_matrix, as_rows, distinct_pairs, lengths_of, per_text, text_slices
 from wattloom.llm.frames import bounded_sample, text_of, whole_texts
 from wattloom.llm.label_model import LabelModel
 from wattloom.llm.lexicons import Words, mine_terms
-from wattloom.llm.logistic import SparseRows, fit_logistic, sigmoid
+from wattloom.llm.logistic import Features, fit_logistic, sigmoid
 from wattloom.llm.toxicity_voters import ABUSIVE_TERMS, VOTES, poll
 from wattloom.workspace import materialize
 
@@ -125,12 +116,9 @@ def _features(texts: pa.Array, mined: Sequence[str]) -> tuple[pa.ListArray, pa.L
     return as_rows(signals), as_lists(buckets.astype(np.int32), np.bincount(owners, minlength=len(texts)))
 
 
-def _design(signals: pa.Array, buckets: pa.Array) -> SparseRows:
-    """The classifier's input. A text's buckets form a vector of length 1, so long texts do not swamp the signals."""
-    sizes = lengths_of(buckets)
-    rows = owners_of(sizes)
-    hashed = SparseRows(rows, pc.list_flatten(buckets).to_numpy(), sizes[rows] ** -0.5, (len(sizes), _WORD_BUCKETS))
-    return SparseRows.of(as_matrix(signals, _N_SIGNALS)).beside(hashed)
+def _design(signals: pa.Array, buckets: pa.Array) -> Features:
+    dense = as_matrix(signals, _N_SIGNALS)
+    return Features(dense, pc.list_flatten(buckets).to_numpy(), lengths_of(buckets), _WORD_BUCKETS)
 
 
 def _fit_classifier(
