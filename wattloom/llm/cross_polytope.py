@@ -25,6 +25,17 @@ def hadamard(columns: np.ndarray) -> np.ndarray:
     return columns.reshape(size, count) / math.sqrt(size)
 
 
+def _largest(rows: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places and the values of the few largest entries in each row, largest first."""
+    rows, every_row = np.array(rows, order="C"), np.arange(len(rows))
+    places, values = [], []
+    for _ in range(min(count, rows.shape[1])):
+        places.append(rows.argmax(axis=1))
+        values.append(rows[every_row, places[-1]])
+        rows[every_row, places[-1]] = -np.inf
+    return np.column_stack(places), np.column_stack(values)
+
+
 @dataclass(frozen=True)
 class CrossPolytopeHash:
     """Hash tables whose buckets each combine one hash for every entry of ``axes``, the number of axes it chooses from.
@@ -73,9 +84,7 @@ class CrossPolytopeHash:
             rotated = columns
             for signs in np.random.default_rng([self.seed, table, number]).choice([-1, 1], (3, self.dimensions, 1)):
                 rotated = hadamard(rotated * signs)
-            reach = np.vstack([rotated[:n_axes], -rotated[:n_axes]]).T
-            corners = np.argsort(-reach, axis=1, kind="stable")[:, : self.probes]
-            best = np.take_along_axis(reach, corners, axis=1)
+            corners, best = _largest(np.hstack([rotated[:n_axes].T, -rotated[:n_axes].T]), self.probes)
             shape = count, buckets.shape[1] * corners.shape[1]
             buckets = (buckets[:, :, None] * 2 * n_axes + corners[:, None, :]).reshape(shape)
             costs = (costs[:, :, None] + (best[:, :1] - best)[:, None, :] ** 2).reshape(shape)

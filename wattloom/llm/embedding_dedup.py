@@ -65,7 +65,7 @@ def near_duplicate_vectors(
     verified = cells.groupBy(*CELL).applyInArrow(
         lambda cell: _verify(cell, width, hashing, threshold), "id long, root long, n_links long"
     )
-    links = materialize(verified.unionByName(_clique_links(entries)))
+    links = materialize(verified).unionByName(materialize(_clique_links(entries)))
 
     degrees = links.groupBy("id").agg(F.sum("n_links").alias("n_links"))
     components = connected_components(links, "id", "root").withColumnRenamed("node", "id")
