@@ -88,7 +88,7 @@ def nearest_neighbours(
 
     def search(cell: pa.Table, visitors: pa.Table) -> pa.Table:
         found = _best(visitors, cell, width, k)
-        part = cell["block"][0].as_py() // _LISTS_PER_MERGE
+        part = cell["block"][0].as_py() // _LISTS_PER_MERGE * settings.n_curves + cell["curve"][0].as_py()
         return found.append_column("part", pa.repeat(part, len(found)))
 
     lists = (
@@ -206,9 +206,9 @@ def _shortlist(asked: np.ndarray, matrix: np.ndarray, size: int) -> np.ndarray:
 
 
 def _merge(lists: DataFrame, k: int) -> DataFrame:
-    """Rank each query's candidates from lists that may overlap. The lists of one ``part`` are merged first."""
+    """Rank each query's candidates from many lists. Those of one ``part`` must not overlap, and are merged first."""
     hits = F.zip_with("scores", "ids", lambda score, found: F.struct((-score).alias("cost"), found.alias("vec_id")))
-    best = F.slice(F.array_distinct(F.sort_array(F.flatten(F.collect_list(hits)))), 1, k)
+    best = F.slice(F.sort_array(F.flatten(F.collect_list(hits))), 1, k)
     merged = lists.groupBy("query_id", "part").agg(best.alias("hits")).select("query_id", F.inline("hits"))
     ranked = merged.withColumn("rank", F.dense_rank().over(Window.partitionBy("query_id").orderBy("cost", "vec_id")))
     score = (0.0 - F.col("cost")).alias("score")
