@@ -34,6 +34,16 @@ def test_shards_are_even_although_a_third_of_the_texts_are_copies(spark):
     assert_same_rows(shard_by_bytes(corpus.repartition(5), 7, tolerance=0.001), rows)
 
 
+@pytest.mark.parametrize("hot_id", ["7", "null"])
+def test_shards_are_even_although_a_third_of_the_rows_are_one_row(spark, hot_id):
+    columns = [f"if(id % 3 = 0, {hot_id}, id) as doc_id", "if(id % 3 = 0, 'one row', string(id)) as text"]
+    corpus = spark.range(30_000).selectExpr(*columns)
+    rows = shard_by_bytes(corpus, 7, tolerance=0.001).collect()
+    sizes = shard_bytes(rows, 7)
+    assert all(abs(size * 7 / sum(sizes) - 1) <= 0.001 for size in sizes)
+    assert_same_rows(corpus, [(row.doc_id, row.text) for row in rows])
+
+
 def test_small_groups_of_equal_texts_stay_together(spark):
     texts = [f"text {number % 300}" for number in range(900)] + ["long " * 20]
     sharded = shard_by_bytes(documents(spark, texts), 8)

@@ -5,7 +5,7 @@ and the rows themselves are then exchanged once.
 """
 
 from bisect import bisect_right
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -29,10 +29,11 @@ class Goal(NamedTuple):
 
 
 class Splitter(NamedTuple):
-    """A key, and the exact number of rows with a lower one."""
+    """A key, the exact number of rows with a lower one, and the key of any repeated rows that keep it off its goal."""
 
     key: int
     rows_below: int
+    blocked_by: int | None = None
 
 
 def shard_by_bytes(
@@ -44,8 +45,9 @@ def shard_by_bytes(
     if that is more. Slots are in a pseudo-random order in which equal texts are neighbours, and equal texts are divided
     between shards only where the balance needs it. The result does not depend on how the input is partitioned.
 
-    A null text is empty, and a null key is a key like any other. Rows that repeat both get slots of their own but stay
-    in one shard. Shards may be empty if there are few rows. All input columns stay, except those with the new names.
+    A null text is empty, and a null key is a key like any other. Rows that repeat both get slots of their own. Where
+    they are too many to stay together, the copies of their text are divided in an order that does follow the input.
+    Shards may be empty if there are few rows. All input columns stay, except those with the new names.
     """
     if n_shards < 1:
         raise ValueError("there must be at least one shard")
@@ -58,7 +60,14 @@ def shard_by_bytes(
     n_ranges = min(4 * shuffle_width(documents), _MAX_RANGES)
     shard_goals = [Goal(shard / n_shards, tolerance / 2 / n_shards) for shard in range(1, n_shards)]
     range_goals = [Goal(number / n_ranges, 0.5 / n_ranges) for number in range(1, n_ranges)]
-    found = find_splitters(materialize(keyed.select(F.col(sort_key).alias("key"), "size")), shard_goals + range_goals)
+
+    def search(rows: DataFrame) -> list[Splitter]:
+        return find_splitters(materialize(rows.select(F.col(sort_key).alias("key"), "size")), shard_goals + range_goals)
+
+    found = search(keyed)
+    if blocking := {splitter.blocked_by for splitter in found} - {None}:
+        keyed = _salt_copies(keyed, sort_key, blocking)
+        found = [Splitter(splitter.key, splitter.rows_below) for splitter in search(keyed)]
 
     shard_starts = [Splitter(0, 0), *sorted(found[: len(shard_goals)])]
     range_starts = [Splitter(0, 0), *sorted(set(found))]
@@ -101,8 +110,10 @@ def find_splitters(sizes: DataFrame, goals: Sequence[Goal]) -> list[Splitter]:
             inside = bisect_right(bytes_below, target) - 1
             edge = min(inside, inside + 1, key=lambda candidate: abs(bytes_below[candidate] - target))
             bounds = bins[inside].low, bins[inside].high
-            if abs(bytes_below[edge] - target) <= allowed or bounds[0] == bounds[1]:
+            if abs(bytes_below[edge] - target) <= allowed:
                 found[number] = Splitter(edges[edge], rows_below[edge])
+            elif bounds[0] == bounds[1]:
+                found[number] = Splitter(edges[edge], rows_below[edge], blocked_by=bounds[0])
             else:
                 open_bins[bounds] = open_bins.get(bounds, 0) + 1
     return [found[number] for number in range(len(goals))]
@@ -114,6 +125,18 @@ def _sort_key(text: Column, key: Column) -> Column:
     return F.shiftleft(group, _COPY_BITS) + F.shiftrightunsigned(F.xxhash64(key), 64 - _COPY_BITS)
 
 
+def _salt_copies(keyed: DataFrame, sort_key: str, keys: Iterable[int]) -> DataFrame:
+    """Give each copy of the texts behind some sort keys a new one, made from its place in the input.
+
+    A repeated task need not see its rows in the same order, so the salted rows are stored.
+    """
+    group = F.shiftright(sort_key, _COPY_BITS)
+    is_copy = group.isin(sorted({key >> _COPY_BITS for key in keys}))
+    salt = F.shiftrightunsigned(F.xxhash64(F.monotonically_increasing_id()), 64 - _COPY_BITS)
+    salted = materialize(keyed.where(is_copy).withColumn(sort_key, F.shiftleft(group, _COPY_BITS) + salt))
+    return keyed.where(~is_copy).union(salted)
+
+
 def _spaced(low: int, high: int, steps: int) -> list[int]:
     """Boundaries that set the keys from ``low`` to ``high`` apart from all others and divide them evenly."""
     boundaries = (low + (high + 1 - low) * step // steps for step in range(steps + 1))
