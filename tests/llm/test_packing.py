@@ -6,7 +6,7 @@ import pytest
 
 from tests.llm.support import documents, prose, with_clashes
 from tests.support import assert_same_rows, frame
-from wattloom.llm.packing import assemble_sequences, cut_documents, harmonic_pack, piece_lengths
+from wattloom.llm.packing import _even_lanes, assemble_sequences, cut_documents, harmonic_pack, piece_lengths
 from wattloom.llm.queries import packed_pieces
 from wattloom.llm.tables import read_corpus_table
 
@@ -41,6 +41,18 @@ def test_each_class_fills_its_sequences_with_a_fixed_count(spark):
     assert_same_rows(harmonic_pack(pieces.repartition(5), 100), rows)
 
 
+def test_a_piece_that_makes_up_a_third_of_all_is_packed_as_tightly_as_the_others(spark):
+    pieces = spark.range(9000).selectExpr("if(id % 3 = 0, null, id) as doc_id", "0L as start", "25L as length")
+    assert sequences_of(harmonic_pack(pieces, 100).collect(), 100) == [[25] * 4] * 2250
+
+
+def test_only_overfull_lanes_are_dealt_out(spark):
+    stored = spark.range(30_000).selectExpr("id", "if(id % 3 = 0, 5, id % 32) as lane")
+    evened = _even_lanes(stored, "lane", "id", 32)
+    assert max(size for _, size in evened.groupBy("lane").count().collect()) < 1100
+    assert stored.where("lane != 5").exceptAll(evened).isEmpty()
+
+
 def test_odd_documents_come_back_whole_from_their_sequences(spark, codec, tokenizer):
     rows = [(1, None), (2, ""), (None, "no key"), (4, prose(4, 20_000)), (5, prose(5)), (5, prose(5))]
     corpus = with_clashes(frame(spark, "doc_id long, text string", rows), "ids start length")

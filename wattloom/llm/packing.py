@@ -21,6 +21,9 @@ from wattloom.workspace import materialize
 _ID_TYPE = np.dtype("<u4")
 _PIECE_FIELDS = "start long, length long, doc_tokens long, ids binary"
 
+# A lane is overfull if it holds this many pieces more than twice its share, which takes repeated keys.
+_LANE_SLACK = 1000
+
 
 def piece_lengths(n_tokens: int, capacity: int, max_padding: float) -> list[int]:
     """Cut a document into full sequences and a rest, and the rest further while it fits its class badly.
@@ -82,13 +85,16 @@ def harmonic_pack(pieces: DataFrame, capacity: int) -> DataFrame:
 
     Pieces need ``doc_id``, ``start`` and a ``length`` from 1 to ``capacity``; any other length is a ``ValueError``.
     Each class ends with one sequence that lacks pieces, and these few are combined. Repeated pieces are all placed.
-    All input columns stay, except those with the new names.
+    The layout does not depend on how the input is partitioned, unless one key is repeated so often that its pieces
+    have to be dealt out over all tasks. All input columns stay, except those with the new names.
     """
-    size_class, lane, number = (unused_name(pieces, name) for name in ("size_class", "lane", "number"))
-    length = F.col("length").cast("long")
+    working = [unused_name(pieces, name) for name in ("size_class", "lane", "serial", "number")]
+    size_class, lane, serial, number = working
+    length, n_lanes = F.col("length").cast("long"), 4 * shuffle_width(pieces)
     classes = {
         size_class: F.when(length.between(1, capacity), F.call_function("div", F.lit(capacity), length)),
-        lane: F.pmod(F.xxhash64("doc_id", "start", length), F.lit(4 * shuffle_width(pieces))),
+        lane: F.pmod(F.xxhash64("doc_id", "start", length), F.lit(n_lanes)),
+        serial: F.monotonically_increasing_id(),
     }
     classed = materialize(pieces.drop("sequence_id", "offset").withColumns(classes))
     # There are at most 2 * sqrt(capacity) classes.
@@ -100,12 +106,23 @@ def harmonic_pack(pieces: DataFrame, capacity: int) -> DataFrame:
     def of_class(values: Mapping[int, int]) -> Column:
         return F.try_element_at(F.map_from_arrays(long_array(values), long_array(values.values())), F.col(size_class))
 
-    numbered = count_before(classed, size_class, lane, ["doc_id", "start", "length"], F.lit(True), number)
+    evened = _even_lanes(classed, lane, serial, n_lanes)
+    # The stored serial number breaks ties, so a repeated task gives each piece the same place again.
+    numbered = count_before(evened, size_class, lane, ["doc_id", "start", "length", serial], F.lit(True), number)
     bin_number = F.call_function("div", F.col(number), F.col(size_class))
     is_full = (bin_number + 1) * F.col(size_class) <= of_class(counts)
     sequence_id = F.when(is_full, of_class(first_ids) + bin_number).otherwise(of_class(last_ids))
     offset = F.sum(length).over(Window.partitionBy("sequence_id").orderBy(size_class, number)) - length
-    return numbered.withColumn("sequence_id", sequence_id).withColumn("offset", offset).drop(size_class, lane, number)
+    return numbered.withColumn("sequence_id", sequence_id).withColumn("offset", offset).drop(*working)
+
+
+def _even_lanes(stored: DataFrame, lane: str, serial: str, n_lanes: int) -> DataFrame:
+    """Deal the rows of overfull lanes out over all lanes, by their stored ``serial`` numbers."""
+    sizes = dict(stored.groupBy(lane).count().collect())
+    most = 2 * sum(sizes.values()) / n_lanes + _LANE_SLACK
+    is_overfull = F.col(lane).isin([number for number, size in sizes.items() if size > most])
+    dealt = F.pmod(F.xxhash64(serial), F.lit(n_lanes))
+    return stored.withColumn(lane, F.when(is_overfull, dealt).otherwise(F.col(lane)))
 
 
 def _number_sequences(counts: Mapping[int, int], capacity: int) -> tuple[dict[int, int], dict[int, int]]:
