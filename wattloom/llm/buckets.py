@@ -15,7 +15,7 @@ def comparison_cells(entries: DataFrame, tile_rows: int) -> DataFrame:
     Each bucket is cut into tiles of about ``tile_rows`` ids, and a cell is a tile with itself or with another tile of
     its bucket; ``is_low`` tells which of the two an id is in. Any two ids of a bucket meet in exactly one cell, so a
     hot bucket is neither capped nor left to one task. Ids of the same clique are known to match and do not meet, and an
-    id that has nobody to meet is left out.
+    id that has nobody to meet is left out. Further columns are passed on.
     """
     in_bucket = Window.partitionBy("bucket")
     sizes = entries.groupBy("bucket", "clique").count().withColumn("tiles", F.ceil(F.col("count") / tile_rows))
@@ -39,5 +39,5 @@ def comparison_cells(entries: DataFrame, tile_rows: int) -> DataFrame:
         F.least(tile, partner).alias("low_tile"),
         F.greatest(tile, partner).alias("high_tile"),
         (tile <= partner).alias("is_low"),
-        "id",
+        *entries.drop("bucket", "clique").columns,
     )

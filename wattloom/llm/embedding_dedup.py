@@ -8,17 +8,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.llm.batches import as_matrix, vector_slices
+from wattloom.llm.batches import as_matrix, as_rows, vector_slices
 from wattloom.llm.buckets import CELL, NO_CLIQUE, comparison_cells
 from wattloom.llm.components import connected_components, local_roots
 from wattloom.llm.cross_polytope import CrossPolytopeHash
 from wattloom.llm.frames import bounded_sample
+from wattloom.llm.sign_sketch import SignSketch
 from wattloom.llm.vectors import unit_rows, usable_vectors
 from wattloom.operators.joins import join_skewed
 from wattloom.workspace import materialize
 
 _MIN_SAMPLED_CLIQUE = 4
 
+# How much of the allowed chance to miss a pair goes to the sketches. The hash tables have the rest.
+_SKETCH_SHARE = 0.01
+
 
 def near_duplicate_vectors(
     embeddings: DataFrame,
@@ -34,7 +38,8 @@ def near_duplicate_vectors(
     """One row for each integer key: ``vec_id``, ``n_links``, ``component_id`` (the smallest linked id) and ``kept``.
 
     Two vectors are linked if they share a bucket and their cosine, in double precision, is at least ``threshold``. A
-    pair exactly at the threshold shares a bucket with chance ``recall``, and closer pairs more surely still.
+    pair exactly at the threshold is found with chance ``recall``, and closer pairs more surely still. Buckets are
+    searched with sketches of 32 bytes first, and a vector is sent only to those where it may have a partner.
 
     Large groups cost no quadratic work. Equal vectors are searched as one. A sample of ``sample_size`` vectors finds
     the centres of crowds: all vectors within half the threshold's angle of one centre are certainly linked, so they are
@@ -49,23 +54,23 @@ def near_duplicate_vectors(
     # Two independent hashes make 128 bits, which tell vectors apart without shuffling them again.
     digest = F.unhex(F.concat(*(F.lpad(F.hex(F.xxhash64(F.lit(half), "vector")), 16, "0") for half in (1, 2))))
     vectors = usable_vectors(embeddings, key, vector).withColumn("digest", digest)
-    distinct = materialize(
-        vectors.groupBy("digest").agg(
-            F.min("id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector")
-        )
-    )
+    distinct = materialize(_distinct_vectors(vectors))
     count, width = distinct.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(1))).first()
-    hashing = CrossPolytopeHash.tuned(width, 2 * count * probes / tile_rows, threshold, recall, probes, seed)
+    miss = _SKETCH_SHARE * (1 - recall)
+    sketch = SignSketch.tuned(width, threshold, miss, seed)
+    hashing = CrossPolytopeHash.tuned(width, 2 * count * probes / tile_rows, threshold, recall + miss, probes, seed)
     sample = bounded_sample(distinct, "id", sample_size).toArrow()["vector"]
     reach = math.cos(math.acos(threshold) / 2) + 1e-9
     centres = _crowd_centres(unit_rows(as_matrix(sample, width)), reach)
 
-    entries = materialize(_bucket_entries(distinct.drop("digest"), hashing, centres, reach))
-    cells = join_skewed(comparison_cells(entries.drop("copies"), tile_rows), distinct.drop("digest"), ["id"])
+    hashed = materialize(_hash_vectors(distinct.drop("digest"), hashing, sketch, centres, reach))
+    members = comparison_cells(hashed.select(F.explode("buckets").alias("bucket"), "clique", "id", "sketch"), tile_rows)
+    candidates = members.groupBy(*CELL).applyInArrow(lambda cell: _screen(cell, sketch), members.drop("sketch").schema)
+    cells = join_skewed(materialize(candidates), distinct.drop("digest"), ["id"])
     verified = cells.groupBy(*CELL).applyInArrow(
         lambda cell: _verify(cell, width, hashing, threshold), "id long, root long, n_links long"
     )
-    links = materialize(verified).unionByName(materialize(_clique_links(entries)))
+    links = materialize(verified).unionByName(materialize(_clique_links(hashed)))
 
     degrees = links.groupBy("id").agg(F.sum("n_links").alias("n_links"))
     components = connected_components(links, "id", "root").withColumnRenamed("node", "id")
@@ -85,6 +90,13 @@ def near_duplicate_vectors(
     )
 
 
+def _distinct_vectors(vectors: DataFrame) -> DataFrame:
+    """The row with the smallest id for each ``digest``, and its number of ``copies``. Only digests are grouped."""
+    groups = vectors.groupBy("digest").agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
+    counted = join_skewed(vectors, materialize(groups.where("copies > 1")), ["digest"], "left")
+    return counted.where("first_id is null or id = first_id").drop("first_id").fillna({"copies": 1})
+
+
 def _crowd_centres(sample: np.ndarray, reach: float) -> np.ndarray:
     """The mean directions of the tight groups in a sample, largest group first."""
     close = sample @ sample.T >= reach
@@ -97,32 +109,52 @@ def _crowd_centres(sample: np.ndarray, reach: float) -> np.ndarray:
     return np.array(centres).reshape(-1, sample.shape[1])
 
 
-def _bucket_entries(distinct: DataFrame, hashing: CrossPolytopeHash, centres: np.ndarray, reach: float) -> DataFrame:
-    """A row for each vector and each of its buckets. Its ``clique`` is the first centre that it is within reach of."""
+def _hash_vectors(
+    distinct: DataFrame, hashing: CrossPolytopeHash, sketch: SignSketch, centres: np.ndarray, reach: float
+) -> DataFrame:
+    """Replace each vector by its ``buckets``, its ``sketch`` and its ``clique``: the first centre within reach."""
     width = centres.shape[1]
 
     def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in vector_slices(batches, width):
             directions = unit_rows(as_matrix(batch["vector"], width))
-            buckets = hashing.buckets(directions)
             inside = np.column_stack([directions @ centres.T >= reach, np.ones(len(batch), bool)]).argmax(axis=1)
-            cliques = np.where(inside < len(centres), inside, NO_CLIQUE)
-            members = pa.record_batch({"clique": cliques, "id": batch["id"], "copies": batch["copies"]})
-            repeated = members.take(np.repeat(np.arange(len(batch)), buckets.shape[1]))
-            yield repeated.add_column(0, "bucket", pa.array(buckets.ravel()))
+            yield pa.record_batch(
+                {
+                    "id": batch["id"],
+                    "copies": batch["copies"],
+                    "buckets": as_rows(hashing.buckets(directions)),
+                    "sketch": sketch.of(directions),
+                    "clique": np.where(inside < len(centres), inside, NO_CLIQUE),
+                }
+            )
 
-    return distinct.mapInArrow(enter, "bucket long, clique long, id long, copies long")
+    return distinct.mapInArrow(enter, "id long, copies long, buckets array<long>, sketch binary, clique long")
 
 
-def _clique_links(entries: DataFrame) -> DataFrame:
+def _clique_links(hashed: DataFrame) -> DataFrame:
     """Each member of a clique with its smallest member, and the number of the others."""
-    members = entries.where(F.col("clique") != NO_CLIQUE).drop("bucket").distinct()
+    members = hashed.where(F.col("clique") != NO_CLIQUE)
     cliques = members.groupBy("clique").agg(F.min("id").alias("root"), F.sum("copies").alias("size"))
     # There are fewer cliques than sampled vectors.
     joined = members.join(F.broadcast(cliques), "clique")
     return joined.select("id", "root", (F.col("size") - F.col("copies")).alias("n_links"))
 
 
+def _screen(cell: pa.Table, sketch: SignSketch) -> pa.Table:
+    """The members of a cell whose sketch does not rule out all those that they are to meet."""
+    low, high = _sides(cell)
+    sketches = cell["sketch"].combine_chunks()
+    close = sketch.may_match(sketches.take(low), sketches.take(high)) & (low[:, None] != high)
+    return cell.drop_columns("sketch").take(np.union1d(low[close.any(axis=1)], high[close.any(axis=0)]))
+
+
+def _sides(cell: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of the members of a cell's two tiles, which may be one and the same."""
+    is_low = cell["is_low"].to_numpy()
+    return np.flatnonzero(is_low), np.flatnonzero(is_low if cell["low_tile"][0] == cell["high_tile"][0] else ~is_low)
+
+
 def _verify(cell: pa.Table, width: int, hashing: CrossPolytopeHash, threshold: float) -> pa.Table:
     """The vectors that have links in one cell, with their number and the smallest id they lead to.
 
@@ -130,8 +162,7 @@ def _verify(cell: pa.Table, width: int, hashing: CrossPolytopeHash, threshold: f
     """
     bucket, low_tile, high_tile = (cell[name][0].as_py() for name in CELL)
     cell = cell.sort_by("id")
-    directions, is_low = unit_rows(as_matrix(cell["vector"], width)), cell["is_low"].to_numpy()
-    low, high = np.flatnonzero(is_low), np.flatnonzero(is_low if low_tile == high_tile else ~is_low)
+    directions, (low, high) = unit_rows(as_matrix(cell["vector"], width)), _sides(cell)
     close = directions[low] @ directions[high].T >= threshold
     one, other = np.nonzero(np.triu(close, 1) if low_tile == high_tile else close)
     one, other = low[one], high[other]
