@@ -11,6 +11,7 @@ from wattloom.llm.hilbert import hilbert_keys
 from wattloom.llm.neighbours import SearchSettings, nearest_neighbours
 from wattloom.llm.queries import embedding_neighbours
 from wattloom.llm.tables import read_corpus_table
+from wattloom.llm.vectors import usable_vectors
 
 
 def recall_of(found, vectors: np.ndarray, step: int, k: int) -> float:
@@ -66,6 +67,12 @@ def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     assert_same_rows(found, [(10, 1, 12, 2.0), (10, 2, 13, 2.0), (10, 3, 11, -1.0)])
 
 
+def test_of_the_rows_that_share_a_key_the_lowest_usable_vector_stays(spark):
+    rows = [(1, [3.0]), (1, [2.0]), (1, [0.0]), (2, None), (2, [5.0]), (3, [4.0]), (None, [1.0]), (None, [1.0])]
+    usable = usable_vectors(frame(spark, "count int, id array<double>", rows), "count", "id")
+    assert_same_rows(usable.selectExpr("id", "vector[0]"), [(1, 2.0), (2, 5.0), (3, 4.0)])
+
+
 @pytest.mark.parametrize(("n_vectors", "n_queries"), [(0, 0), (0, 1), (1, 0), (1, 1)])
 def test_without_other_vectors_there_are_no_neighbours(spark, n_vectors, n_queries):
     search = nearest_neighbours(embeddings(spark, [[1.0]] * n_vectors), embeddings(spark, [[1.0]] * n_queries), 3)

@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattloom.operators.joins import join_skewed
 from wattloom.workspace import materialize
 
 
@@ -11,11 +12,15 @@ def usable_vectors(rows: DataFrame, key: str, vector: str) -> DataFrame:
     """A stored table of ``id`` (a long) and ``vector``, with one row for each id.
 
     Rows without a key are left out, as are vectors that are null, empty or zero or have a null or non-finite component.
-    Of the vectors that share a key, the lowest stays.
+    Of the vectors that share a key, the lowest stays. Repeats are found from the keys alone, and only they are grouped.
     """
     finite = F.forall(vector, lambda component: F.abs(component.cast("double")) < float("inf"))
     usable = rows.where(F.col(key).isNotNull() & finite & F.exists(vector, lambda component: component != 0))
-    return materialize(usable.groupBy(F.col(key).cast("long").alias("id")).agg(F.min(vector).alias("vector")))
+    row_id = F.col(key).cast("long").alias("id")
+    usable = usable.select(row_id, F.col(vector).alias("vector"))
+    repeated = materialize(rows.groupBy(row_id).count().where("count > 1").select("id"))
+    lowest = join_skewed(usable, repeated, ["id"], "left_semi").groupBy("id").agg(F.min("vector").alias("vector"))
+    return materialize(join_skewed(usable, repeated, ["id"], "left_anti").union(lowest))
 
 
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
