@@ -5,14 +5,28 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-# Splitting text into words takes some twenty times its size in memory.
-_SLICE_BYTES = 6 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+# Splitting text into words takes some twenty times its size in memory. Spark ends a batch with the row that fills it,
+# so a slice has room for a little more.
+_BATCH_BYTES, _SLICE_BYTES = 3 << 20, 4 << 20
 _SLICE_COMPONENTS = 1 << 18
 
 
+def _limit_batches(spark: SparkSession) -> None:
+    """Have Spark send Python a few megabytes at a time, unless the session has chosen a size itself.
+
+    Every running task holds a batch several times outside the heap, in the JVM and in Python, and Spark's default is
+    64 MB. The setting is read when a plan runs and not when it is built, so it has to stay.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, _BATCH_BYTES)
+
+
 def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of rows that hold a few megabytes of ``text``. No text is cut."""
     for batch in batches:
@@ -28,12 +42,21 @@ def vector_slices(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.
         yield from (batch.slice(first, rows) for first in range(0, len(batch), rows))
 
 
+def map_texts(
+    rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType | str
+) -> DataFrame:
+    """``mapInArrow`` over rows with a non-null ``text``, of which ``function`` gets a few megabytes at a time."""
+    _limit_batches(rows.sparkSession)
+    return rows.mapInArrow(lambda batches: function(text_slices(batches)), schema)
+
+
 def per_text(function: Callable[[pa.Array], pa.Array], data_type: str) -> Callable[[Column], Column]:
     """A column function that applies ``function`` to a few megabytes of non-null texts at a time."""
 
     def apply(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(batch["text"]) for batch in text_slices([pa.record_batch({"text": texts})])])
 
+    _limit_batches(SparkSession.active())
     return F.arrow_udf(apply, data_type)
 
 

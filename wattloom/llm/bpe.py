@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 from tokenizers import Tokenizer
 
-from wattloom.llm.batches import as_lists, bytes_of, expand_distinct, offsets_of, ranges, text_slices
+from wattloom.llm.batches import as_lists, bytes_of, expand_distinct, map_texts, offsets_of, ranges
 from wattloom.llm.frames import whole_texts
 from wattloom.llm.merge_tree import GONE, MergeRules, merge_words
 
@@ -150,8 +150,8 @@ def encode_documents(documents: DataFrame, codec: BytePairCodec, key: str = "doc
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in batches:
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": codec.encode(batch["text"])})
 
     texts = whole_texts(documents, key, text)
-    return texts.mapInArrow(encode, StructType([texts.schema["doc_id"]]).add("ids", ArrayType(IntegerType())))
+    return map_texts(texts, encode, StructType([texts.schema["doc_id"]]).add("ids", ArrayType(IntegerType())))

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.llm.batches import as_lists, distinct_pairs, lengths_of, owners_of, text_slices
+from wattloom.llm.batches import as_lists, distinct_pairs, lengths_of, map_texts, owners_of
 from wattloom.workspace import materialize
 
 # A stem marks a document if several of the document's words, and not too small a share of them, begin with it.
@@ -68,7 +68,7 @@ def mine_terms(examples: DataFrame, known: Sequence[str], negative_weight: float
     """
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in batches:
             words = Words.of(pc.utf8_lower(batch["text"]))
             unexplained = words.hits(known)[0] == 0
             for owners, terms, forms in _marks(words):
@@ -76,7 +76,7 @@ def mine_terms(examples: DataFrame, known: Sequence[str], negative_weight: float
                 yield pa.record_batch({**marks, "term": terms, "forms": forms}).filter(unexplained[owners])
 
     texts = examples.select(F.xxhash64("text").alias("doc"), F.col("label").cast("long"), "text")
-    marks = materialize(texts.distinct().mapInArrow(mark, "doc long, label long, term string, forms long"))
+    marks = materialize(map_texts(texts.distinct(), mark, "doc long, label long, term string, forms long"))
     counts = marks.groupBy("term").agg(F.sum("label").alias("positive"), F.sum(1 - F.col("label")).alias("negative"))
     counts = materialize(counts.where(_is_precise(F.col("positive"), F.col("negative") + 0.5, negative_weight)))
     kinds = (counts.where(F.col("term").endswith("*") == is_stem) for is_stem in (True, False))

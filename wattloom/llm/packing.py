@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wattloom.llm.batches import lengths_of, offsets_of, owners_of, text_slices
+from wattloom.llm.batches import lengths_of, map_texts, offsets_of, owners_of
 from wattloom.llm.bpe import BytePairCodec
 from wattloom.llm.frames import count_before, long_array, shuffle_width, unused_name, whole_texts
 from wattloom.workspace import materialize
@@ -59,7 +59,7 @@ def cut_documents(
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in batches:
             encoded = codec.encode(batch["text"])
             totals = lengths_of(encoded) + 1
             ids = np.insert(encoded.flatten().to_numpy().astype(_ID_TYPE), np.cumsum(totals - 1), end_id)
@@ -77,7 +77,7 @@ def cut_documents(
             )
 
     texts = whole_texts(documents, key, text)
-    return texts.mapInArrow(cut, StructType([texts.schema["doc_id"], *StructType.fromDDL(_PIECE_FIELDS)]))
+    return map_texts(texts, cut, StructType([texts.schema["doc_id"], *StructType.fromDDL(_PIECE_FIELDS)]))
 
 
 def harmonic_pack(pieces: DataFrame, capacity: int) -> DataFrame:

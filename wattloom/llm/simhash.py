@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
-from wattloom.llm.batches import lengths_of, offsets_of, owners_of, ranges, text_slices
+from wattloom.llm.batches import lengths_of, map_texts, offsets_of, owners_of, ranges
 from wattloom.llm.buckets import CELL, NO_CLIQUE, comparison_cells
 from wattloom.llm.components import connected_components, local_roots
 from wattloom.llm.frames import whole_texts
@@ -41,12 +41,12 @@ def fingerprints(documents: DataFrame, shingle_words: int = 3, key: str = "doc_i
     """``doc_id`` and the ``fingerprint`` of the whole text, for each row. A null text is empty."""
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in batches:
             values = [fingerprint(data, shingle_words) for data in batch["text"].cast(pa.binary()).to_pylist()]
             yield pa.record_batch({"doc_id": batch["doc_id"], "fingerprint": pa.array(values, pa.int64())})
 
     texts = whole_texts(documents, key, text)
-    return texts.mapInArrow(compute, StructType([texts.schema["doc_id"]]).add("fingerprint", LongType()))
+    return map_texts(texts, compute, StructType([texts.schema["doc_id"]]).add("fingerprint", LongType()))
 
 
 def group_fingerprints(hashed: DataFrame, max_distance: int = MAX_DISTANCE, tile_rows: int = 512) -> DataFrame:

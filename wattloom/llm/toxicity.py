@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wattloom.llm.batches import as_lists, as_matrix, as_rows, distinct_pairs, lengths_of, per_text, text_slices
+from wattloom.llm.batches import as_lists, as_matrix, as_rows, distinct_pairs, lengths_of, map_texts, per_text
 from wattloom.llm.frames import bounded_sample, text_of, whole_texts
 from wattloom.llm.label_model import LabelModel
 from wattloom.llm.lexicons import Words, mine_terms
@@ -94,12 +94,12 @@ def _sample_classes(texts: DataFrame, rows: DataFrame, is_toxic: Column, size: i
 
 def _vote_patterns(texts: DataFrame, mined: Sequence[str]) -> DataFrame:
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in batches:
             lowered = pc.utf8_lower(batch["text"])
             cast, _ = poll(lowered, Words.of(lowered), mined)
             yield pa.record_batch({"doc_id": batch["doc_id"], "pattern": cast @ _VOTE_BITS})
 
-    return texts.mapInArrow(vote, StructType([texts.schema["doc_id"]]).add("pattern", "long"))
+    return map_texts(texts, vote, StructType([texts.schema["doc_id"]]).add("pattern", "long"))
 
 
 def _unpack(patterns: np.ndarray) -> np.ndarray:
@@ -125,14 +125,14 @@ def _fit_classifier(
     examples: DataFrame, class_weights: Sequence[float], mined: Sequence[str], label_model: LabelModel
 ) -> np.ndarray:
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in batches:
             signals, buckets = _features(batch["text"], mined)
             yield batch.drop_columns("text").append_column("signals", signals).append_column("buckets", buckets)
 
     examples = examples.dropDuplicates(["doc_id"])
     features = StructType.fromDDL("signals array<double>, buckets array<int>")
     schema = StructType([*examples.drop("text").schema, *features])
-    sample = examples.mapInArrow(describe, schema).toArrow().sort_by("doc_id")
+    sample = map_texts(examples, describe, schema).toArrow().sort_by("doc_id")
     labels = sample["label"].to_numpy()
     targets = np.where(np.isnan(labels), label_model.posterior(_unpack(sample["pattern"].to_numpy())), labels)
     row_weights = np.where(sample["is_toxic"].to_numpy(), class_weights[1], class_weights[0])
