@@ -5,7 +5,9 @@ import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
+from tests.support import assert_same_rows, rows_of
 from wattloom.llm.batches import BATCH_SETTING, map_texts, per_text
+from wattloom.llm.queries import embedding_duplicates, embedding_neighbours
 from wattloom.session import temporary_settings
 
 MEGABYTE = 1 << 20
@@ -50,3 +52,10 @@ def test_a_chosen_batch_size_stays_and_its_batches_are_sliced(spark, texts):
 def test_a_text_larger_than_a_batch_stays_whole(texts):
     long_texts = texts.limit(2).select(F.repeat("text", 900).alias("text"))
     assert [row.own for row in slices_of(long_texts)] == [9_000_000] * 2
+
+
+@pytest.mark.parametrize("search", [embedding_duplicates, embedding_neighbours])
+def test_vector_searches_in_the_same_session_do_not_depend_on_the_batch_size(spark, tiny_dir, search):
+    expected = rows_of(search(spark, tiny_dir))
+    with temporary_settings(spark, {BATCH_SETTING: "1k"}):
+        assert_same_rows(search(spark, tiny_dir), expected)
