@@ -18,6 +18,9 @@ JOBS = (
     queries.embedding_duplicates,
     queries.token_digests,
     queries.simhash_groups,
+    queries.conversation_trie,
+    queries.document_languages,
+    queries.top_collocations,
 )
 
 

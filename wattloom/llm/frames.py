@@ -1,10 +1,14 @@
 """DataFrame steps that several operators share."""
 
-from collections.abc import Iterable, Sequence
+import operator
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattloom.operators.joins import join_skewed
+from wattloom.workspace import materialize
+
 _HASH_RANGE = 1 << 62
 
 
@@ -57,3 +61,26 @@ def count_before(rows: DataFrame, group: str, lane: str, order: Sequence[str], c
     starts = totals.withColumn(name, F.sum(name).over(Window.partitionBy(group).orderBy(lane)) - F.col(name))
     so_far = Window.partitionBy(group, lane).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return rows.join(starts, [group, lane]).withColumn(name, F.col(name) + F.sum(one).over(so_far) - one)
+
+
+def running_totals(
+    rows: DataFrame,
+    group: str,
+    lane: str,
+    order: Sequence[str],
+    terms: Mapping[str, Column],
+    total: Callable[[Column | str], Column] = F.sum,
+    add: Callable[[Column, Column], Column] = operator.add,
+) -> DataFrame:
+    """Add, under its name, the ``total`` of each term over the group up to each row, by ``lane`` and then ``order``.
+
+    Each lane of a group is totalled by a task of its own, and ``add`` joins that to what the earlier lanes carry over.
+    Only groups with several lanes carry anything, so the rows are usually shuffled just once. ``rows`` is read twice.
+    """
+    lanes = rows.groupBy(group, lane).agg(*(total(term).alias(name) for name, term in terms.items()))
+    earlier = Window.partitionBy(group).orderBy(lane).rowsBetween(Window.unboundedPreceding, -1)
+    carried = lanes.withColumns({name: total(name).over(earlier) for name in terms}).dropna(subset=list(terms))
+    joined = join_skewed(rows, materialize(carried), [group, lane], "left", match_nulls=True)
+    so_far = Window.partitionBy(group, lane).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = {name: add(F.coalesce(name, F.lit(0)), total(term).over(so_far)) for name, term in terms.items()}
+    return joined.withColumns(totals)

@@ -5,10 +5,13 @@ from pyspark.sql import functions as F
 
 from wattloom.llm.bpe import BytePairCodec, encode_documents, tokenizer_file
 from wattloom.llm.chat import format_conversations, read_back_digests, text_parts
+from wattloom.llm.collocations import best_collocations, mine_collocations
 from wattloom.llm.embedding_dedup import near_duplicate_vectors
+from wattloom.llm.language_id import train_language_id
 from wattloom.llm.neighbours import nearest_neighbours
 from wattloom.llm.packing import cut_documents, harmonic_pack
 from wattloom.llm.page_labels import is_junk_page
+from wattloom.llm.prefix_trie import build_trie, ending_digests
 from wattloom.llm.quality import QualityModel, quality_features, train_quality
 from wattloom.llm.sharding import shard_by_bytes
 from wattloom.llm.simhash import near_duplicate_groups
@@ -23,9 +26,10 @@ N_SHARDS = 8
 N_NEIGHBOURS, QUERY_ID_STEP = 20, 20
 MIN_COSINE = 0.9
 SHINGLE_WORDS, MAX_DIFFERING_BITS = 3, 3
+PHRASES_PER_LANGUAGE = 2000
 
 # The documents whose labels only measure a classifier: the remainder and the divisor of the CRC-32 of their id.
-HELD_OUT_FROM_TOXICITY, HELD_OUT_FROM_QUALITY = (2, 4), (0, 5)
+HELD_OUT_FROM_TOXICITY, HELD_OUT_FROM_QUALITY, HELD_OUT_FROM_LANGUAGES = (2, 4), (0, 5), (0, 5)
 
 URL_RULES = (
     UrlRule("block", "net", "/"),
@@ -40,6 +44,14 @@ def chat_digests(conversations: DataFrame) -> DataFrame:
     return read_back_digests(format_conversations(conversations.withColumn("parts", text_parts("text"))))
 
 
+def trie_digests(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """The nodes of ``build_trie``, each with a digest of the conversations that end there."""
+    trie = build_trie(turns, conversations)
+    nodes = trie.nodes.join(ending_digests(trie.endings), "node", "left")
+    ends = F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256")
+    return nodes.select("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens", ends)
+
+
 def _in_fold(fold: int, n_folds: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % n_folds == fold, F.lit(False))
 
@@ -135,3 +147,21 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint, in hexadecimal, and its group of near-duplicates."""
     groups = near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"), SHINGLE_WORDS, MAX_DIFFERING_BITS)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def conversation_trie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct beginning of a conversation, with what sharing it and all that follows it would save."""
+    return trie_digests(read_corpus_table(spark, data_dir, "conversations"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's predicted language and its score."""
+    documents, held_out = read_corpus_table(spark, data_dir, "documents"), _in_fold(*HELD_OUT_FROM_LANGUAGES)
+    identified = train_language_id(documents.where(~held_out)).identify(documents)
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strongest collocations of two or three words in each language."""
+    collocations = mine_collocations(read_corpus_table(spark, data_dir, "documents"))
+    return best_collocations(collocations, PHRASES_PER_LANGUAGE)
