@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 
 from wattloom.functions.evaluation import once
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# By default the parser refuses valid JSON with long texts or numbers. Spark follows nesting by recursion, so that has
+# to end where a task's stack would.
+MAX_NESTING = 2000
+PARSER_LIMITS = {"maxStringLen": str(2**31 - 1), "maxNumLen": str(2**31 - 1), "maxNestingDepth": str(MAX_NESTING + 1)}
+
+_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", **PARSER_LIMITS}
 
 
 def parse_object(text: Column, fields: str) -> Column:

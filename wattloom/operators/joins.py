@@ -30,7 +30,10 @@ def join_skewed(
     """
     if any(rows.schema[key].dataType != other.schema[key].dataType for key in keys):
         raise TypeError(f"the keys {list(keys)} must have the same types on both sides")
-    aliases = {key: f"_other_{key}" for key in keys}
+    prefix = "_other_"
+    while any(name.lower().startswith(prefix) for name in (*rows.columns, *other.columns)):
+        prefix += "_"
+    aliases = {key: prefix + key for key in keys}
     tests = [key_hash(keys) == key_hash(list(aliases.values()))]
     for key, alias in aliases.items():
         tests.append(F.col(key).eqNullSafe(F.col(alias)) if match_nulls else F.col(key) == F.col(alias))

@@ -17,6 +17,10 @@ RECOMMENDED_SETTINGS = {
     # Split a hot join key even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A JSON object may name a key twice.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+    # Every running task holds a batch for Python several times, outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(3 << 20),
     # Recording the Python call site of every column expression doubles the time it takes to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
