@@ -44,6 +44,20 @@ def test_rows_that_fill_up_the_last_id_range_are_not_missed(spark, out_dir):
     ) == rows_of(spark.range(1, 25))
 
 
+def test_a_run_lands_only_new_ids_and_a_stopped_one_is_repeated_with_its_own_bounds(spark, out_dir):
+    extract = IdExtract("id", 0, 10)
+    landed = extract_by_id(spark.range(1, 14), extract, out_dir)
+    before = data_files(landed.path)
+    for owner, step in ((StateFile, "save"), (Dataset, "replace_partitions")):
+        with interrupted_after(owner, step):
+            extract_by_id(spark.range(1, 36), extract, out_dir)
+    for last_id in (40, 44):
+        extract_by_id(spark.range(1, 45), extract, out_dir, max_ranges=1)
+        assert_same_rows(landed.read(spark).select("id"), spark.range(1, last_id + 1))
+    assert before.items() <= data_files(landed.path).items()
+    assert rows_of(landed.read(spark).groupBy("landed_after").min("id")) == [(0, 1), (13, 14), (35, 36), (40, 41)]
+
+
 def test_landed_files_hold_a_limited_number_of_records(spark, out_dir):
     landed = extract_by_id(spark.range(1, 201), IdExtract("id", 0, 1000, records_per_file=7), out_dir)
     lengths = [len(Path(landed.path, name).read_text().splitlines()) for name in data_files(landed.path)]

@@ -1,6 +1,10 @@
 """Ingestion of service responses. All broken responses and bad values here are made up for the tests."""
 
 import json
+from collections.abc import Iterator
+from contextlib import contextmanager
+from pathlib import Path
+from unittest import mock
 
 import pytest
 
@@ -13,12 +17,15 @@ from tests.support import (
     json_records,
     on,
     partition_folders,
+    plan_of,
     rows_of,
 )
 from wattloom import jobs
 from wattloom.errors import DataQualityError
 from wattloom.plans.ingestion import sql
 from wattloom.plans.ingestion.settling import settled_days
+from wattloom.sources import responses
+from wattloom.sources.tables import read_table
 
 
 def result(value, day: int = 1, **fields) -> dict:
@@ -43,6 +50,41 @@ def landed(out_dir: str) -> list[tuple]:
     return sorted((record["source_id"], record["data_day"], record["qnt"]) for record in records)
 
 
+@contextmanager
+def files_parsed() -> Iterator[list[int]]:
+    """The ids of the responses that the enclosed job parses in full."""
+    original, ids = responses.parse_responses, []
+
+    def noting(files, feed):
+        ids.extend(sorted(row.file_id for row in files.collect()))
+        parsed = original(files, feed)
+        assert "from_json" in plan_of(parsed).partition("Exchange")[0], "results must not pass through a shuffle"
+        return parsed
+
+    with mock.patch.object(responses, "parse_responses", noting):
+        yield ids
+
+
+@pytest.mark.parametrize(("audit", "broken"), [(False, [6]), (True, [1, 6])])
+def test_superseded_responses_are_not_parsed_and_unusable_ones_are_passed_over(spark, data_dir, audit, broken):
+    settled = [response(1, file_text="{"), response(2, result("2")), response(3, result("3"))]
+    troubled = [response(4, result("4"), day=None), response(5, result("5"), day=None)]
+    troubled += [response(6, day=None, file_text=None), response(7, day=None), response(8, day=None)]
+    deliver(data_dir, "source_files", settled + troubled)
+    with files_parsed() as parsed:
+        files = read_table(spark, data_dir, "source_files")
+        screened = responses.screen_responses(files, responses.PLANT_FEED, audit=audit).select("file_id", "value")
+    assert_same_rows(screened, [(3, 3.0), (5, 5.0), *((file_id, None) for file_id in broken)])
+    assert parsed == [3, 8, *sorted([5, *broken])]
+
+
+def test_long_texts_long_numbers_and_deep_nesting_keep_their_response(spark, data_dir):
+    extras = ['"' + "x" * 21_000_000 + '"', "9" * 1200, "[" * 1100 + "]" * 1100]
+    texts = (response(0, result("1", EXTRA="?"), 7)["file_text"].replace('"?"', extra) for extra in extras)
+    deliver(data_dir, "source_files", [response(n, source=n, file_text=text) for n, text in enumerate(texts)])
+    assert_same_rows(jobs.ingest_plant_feed(spark, data_dir).select("source_id", "qnt"), [(n, 1.0) for n in range(3)])
+
+
 def test_the_newest_usable_response_counts_and_all_that_is_wrong_is_quarantined(spark, data_dir, out_dir):
     good = [result(" 1.5e1 "), result(" 1.5e1 "), result(None), result("3", PROD_GSRN="", UNKNOWN=[1])]
     bad = [result("1,5"), result(""), result("1", UTC_HOUR_TEXT_FULL="2021-11-01 00:15:00"), {}, None, 7]
@@ -148,6 +190,14 @@ def test_a_bounded_solar_run_keeps_what_other_responses_gave_for_its_days(spark,
     jobs.ingest_solar_by_municipality(spark, data_dir, out_dir, start=on("2021-11-02"), end=on("2021-11-03"))
     assert stored() == {"02T12": 6.0, "02T23": 4.0, "03T12": 2.0}
 
+    # The readings of the days that the next response does not touch are made unreadable for this test.
+    for name in data_files(f"{out_dir}/solar_by_municipality/readings"):
+        Path(out_dir, "solar_by_municipality/readings", name).write_bytes(b"no longer a Parquet file")
+    deliver(data_dir, "source_files", [local_day(4, 5, "7", "05 12:00")])
+    with files_parsed() as parsed:
+        assert jobs.ingest_solar_by_municipality(spark, data_dir, out_dir).count() == 4
+    assert parsed == [4]
+
 
 @pytest.mark.parametrize("feed", ["flow", "consumption"])
 def test_any_feed_is_backfilled_and_reloaded(spark, data_dir, out_dir, feed):
@@ -191,6 +241,15 @@ def test_daily_reloads_replace_settled_days_and_keep_earlier_reloads(spark, data
     assert fetch_by_day(as_of=at("2021-11-21 10:00")) == [1, 3, 3, 3, 3, 1]
 
 
+def test_a_source_whose_only_new_response_is_broken_keeps_its_settled_day(spark, data_dir, out_dir):
+    deliver(data_dir, "source_files", [response(n, result(str(n), 10), day=10, source=n) for n in (1, 2)])
+    jobs.reload_settled_days(spark, data_dir, out_dir)
+    later = [response(3, result("3", 10), day=10), response(4, day=10, source=2, file_text="{")]
+    deliver(f"{data_dir}-later", "source_files", later)
+    reloaded = jobs.reload_settled_days(spark, f"{data_dir}-later", out_dir)
+    assert_same_rows(reloaded.select("source_id", "total_qnt"), [(1, 3.0), (2, 2.0)])
+
+
 def test_reconciliation_counts_each_time_of_a_fed_day_once(spark, data_dir):
     fed = {"00": ["1", "2.0004"], "15": ["5"], "30": ["1"]}
     results = [

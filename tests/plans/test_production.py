@@ -3,7 +3,7 @@ from datetime import timedelta
 import numpy as np
 import pytest
 
-from tests.support import assert_same_rows, at, csv_records, deliver, on, partition_folders, rows_of, run_sql
+from tests.support import assert_same_rows, at, csv_records, deliver, on, partition_folders, published, rows_of, run_sql
 from wattloom import jobs
 from wattloom.plans.production import sql
 from wattloom.sources.exports import read_export
@@ -129,7 +129,7 @@ def test_the_wind_forecast_beats_the_training_mean_on_held_out_hours(spark, requ
     error, naive_error = (np.mean([abs(actual - guess) for *_, actual, guess in rows]) for rows in (forecast, naive))
     assert error <= 0.7 * naive_error
     assert min(guess for *_, guess in forecast) >= 0
-    assert partition_folders(out_dir) == ["wind_model"]
+    assert partition_folders(out_dir) == ["wind_model/slot-0"]
 
 
 def test_a_short_history_is_fitted_if_it_can_be_and_the_model_says_how(spark, data_dir, out_dir):
@@ -141,7 +141,7 @@ def test_a_short_history_is_fitted_if_it_can_be_and_the_model_says_how(spark, da
     ]
     deliver(data_dir, "meter_readings", rows, dataset="wind")
     jobs.wind_next_hour_forecast(spark, data_dir, out_dir)
-    methods = spark.read.parquet(f"{out_dir}/wind_model").select("price_area", "method")
+    methods = spark.read.parquet(published(f"{out_dir}/wind_model")).select("price_area", "method")
     assert_same_rows(methods, [("varied", "least_squares"), ("constant", "last_hour")])
 
 
@@ -193,3 +193,19 @@ def test_only_plants_with_a_whole_positive_day_have_a_profile(spark, data_dir):
     ]
     deliver(data_dir, "meter_readings", rows, dataset="plant")
     assert_same_rows(jobs.plant_profile_clusters(spark, data_dir), [("small", 24, 0, 0.0), ("large", 24, 0, 0.0)])
+
+
+def test_publishing_a_local_day_again_replaces_exactly_its_hours(spark, data_dir, out_dir):
+    times = ["2021-10-30 21:45", "2021-10-30 22:00", "2021-10-31 22:45", "2021-10-31 23:00", "2021-11-01 00:00"]
+    solar = {"dataset": "solar", "price_area": "DK1"}
+    deliver(data_dir, "meter_readings", [{"timestamp_utc": time, "qnt": 1000.0} for time in times], **solar)
+    jobs.publish_settlement_table(spark, data_dir, out_dir)
+
+    revised = [{"timestamp_utc": time, "qnt": 250.0} for time in (times[0], times[2], times[2], times[3])]
+    deliver(f"{data_dir}-later", "meter_readings", revised, **solar)
+    day = {"start": on("2021-10-31"), "end": on("2021-11-01")}
+    table = jobs.publish_settlement_table(spark, f"{data_dir}-later", out_dir, **day)
+    hours = table.selectExpr("day(hour_utc)", "hour(hour_utc)", "solar_lt10_mwh")
+    assert_same_rows(hours, [(30, 21, 1.0), (31, 22, 0.5), (31, 23, 1.0), (1, 0, 1.0)])
+    (totals,) = csv_records(f"{out_dir}/settlement/totals")
+    assert (totals["n_rows"], totals["solar_lt10_mwh"], totals["hydro_mwh"]) == ("1", "0,5", "0,0")

@@ -10,7 +10,7 @@ from tests.support import assert_same_rows, at, deliver, partition_folders, rows
 from wattloom import jobs
 from wattloom.plans.weather import sql
 
-FILE = {"model": "regional", "run_at": "2021-12-31 22:00", "arrived_at": "2022-01-01"}
+FILE = {"model": "harmonie", "run_at": "2021-12-31 22:00", "arrived_at": "2022-01-01"}
 
 
 def model_file(*fields: tuple, lats=(55.0,), lons=(9.0,)) -> str:
@@ -21,14 +21,25 @@ def model_file(*fields: tuple, lats=(55.0,), lons=(9.0,)) -> str:
 def test_values_run_along_each_latitude(spark, data_dir):
     text = model_file((0, [1, 2, "3", 4.5, None, 6]), lats=(55.1, 55), lons=(8.9, 9.1, 9.3))
     deliver(data_dir, "weather_files", [{"file_id": 1, "file_text": text}], **FILE)
-    points = jobs.transform_weather_forecasts(spark, data_dir).select("lat", "lon", "value")
+    points = jobs.transform_weather_forecasts(spark, data_dir).select("lat", "lon", "weather_value")
     assert_same_rows(points, [(55.1, 8.9, 1.0), (55.1, 9.1, 2.0), (55.0, 8.9, 4.5), (55.0, 9.3, 6.0)])
 
 
+def test_one_model_counts_by_whole_hours_and_a_repeated_point_takes_its_last_entry(spark, data_dir, out_dir):
+    texts = {"harmonie": model_file((0, [7, 3, None]), lons=(9, 9.0, 9)), "global": model_file((0, [8]))}
+    files = [{"model": model, "file_text": text} for model, text in {**texts, None: model_file((0, [9]))}.items()]
+    files += [{"file_text": model_file((0, [5, 6]), lons=axis)} for axis in ((9, None), (9, "9.5"))]
+    numbered = [{"file_id": number, "run_at": "2021-12-31 22:30", **file} for number, file in enumerate(files)]
+    deliver(data_dir, "weather_files", numbered, **FILE)
+    for file_id, (model, value) in enumerate({"harmonie": 3.0, "global": 8.0}.items()):
+        expected = ("wind_speed", 55.0, 9.0, at("2021-12-31 22:00"), value, at("2021-12-31 22:30"), file_id)
+        assert_same_rows(jobs.transform_weather_forecasts(spark, data_dir, out_dir, model=model), [expected])
+
+
 def test_the_latest_run_wins_in_any_order_and_the_catalog_counts_the_gaps(spark, data_dir, out_dir):
     newer = {"run_at": "2021-12-31 23:00", "file_text": model_file((0, [20]), (1, [None]), (49, [21]), (49, [22]))}
     older = {"file_text": model_file((0, [10]), (1, [11]), (2, [12]), (0, [5], "WIND_SPEED"))}
-    resent = {"run_at": "2021-12-31 23:00", "file_text": model_file((0, [20.5])), "model": None}
+    resent = {"run_at": "2021-12-31 23:00", "file_text": model_file((0, [20.5]))}
     bad_fields = model_file((-1, [1]), ("1", [1]), (0.5, [1]), (10**12, [1]), (3, [1, 2]), (3, "1"), (3, [1], 7))
     bad_files = [{"file_text": text} for text in (None, older["file_text"] + ',"x":1', '{"lats": [1], "fields": []}')]
     bad_files += [{**older, "run_at": None}]
@@ -36,10 +47,10 @@ def test_the_latest_run_wins_in_any_order_and_the_catalog_counts_the_gaps(spark,
         deliver(data_dir, "weather_files", [{"file_id": number, **file}], **FILE)
 
     series = jobs.transform_weather_forecasts(spark, data_dir, out_dir, files_per_batch=6)
-    values = series.where("weather_type = 'wind_speed'").selectExpr("day(hour_utc)", "hour(hour_utc)", "value")
+    values = series.where("weather_type = 'wind_speed'").selectExpr("day(hour_utc)", "hour(hour_utc)", "weather_value")
     assert_same_rows(values, [(31, 22, 10.0), (31, 23, 20.5), (1, 0, 12.0), (3, 0, 22.0)])
-    assert partition_folders(f"{out_dir}/weather/records") == ["year=2021/month=12", "year=2022/month=01"]
-    problems = spark.read.parquet(f"{out_dir}/weather/quarantine").groupBy("problem").count()
+    assert partition_folders(f"{out_dir}/weather/harmonie/records") == ["year=2021/month=12", "year=2022/month=01"]
+    problems = spark.read.parquet(f"{out_dir}/weather/harmonie/quarantine").groupBy("problem").count()
     assert_same_rows(problems, [("bad_file", 4), ("bad_step", 4), ("bad_values", 2), ("bad_type", 1)])
 
     catalog = jobs.weather_series_catalog(spark, data_dir).select("weather_type", "data_year", "n_hours", "n_missing")
@@ -52,7 +63,7 @@ def test_weather_predicts_held_out_production_better_than_the_usual_day(spark, r
     predicted = rows_of(jobs.renewables_from_weather(spark, data_dir, out_dir))
     usual = rows_of(run_sql(data_dir, sql.USUAL_RENEWABLES))
     assert_same_rows([row[:4] for row in predicted], [row[:4] for row in usual])
-    assert min(row[4] for row in predicted) >= 0 and partition_folders(out_dir) == ["renewables_model"]
+    assert min(row[4] for row in predicted) >= 0 and partition_folders(out_dir) == ["renewables_model/slot-0"]
     for dataset in ("wind", "solar"):
         errors = [np.mean([abs(row[3] - row[4]) for row in rows if row[0] == dataset]) for rows in (predicted, usual)]
         assert errors[0] <= 0.5 * errors[1]
@@ -61,7 +72,7 @@ def test_weather_predicts_held_out_production_better_than_the_usual_day(spark, r
 def test_a_prediction_ignores_weather_that_arrives_on_its_own_day(spark, tiny_dir, data_dir):
     for table in ("weather_files", "meter_readings"):
         deliver(data_dir, table, pq.read_table(f"{tiny_dir}/{table}.parquet"))
-    storm = {"run_at": "2021-11-01", "file_text": model_file((2, [40]), (4, [50]))}
+    storm = {"model": "harmonie", "run_at": "2021-11-01", "file_text": model_file((2, [40]), (4, [50]))}
     deliver(data_dir, "weather_files", [{"file_id": 10**6, "arrived_at": "2021-11-01 00:00", **storm}])
     calm = rows_of(jobs.renewables_from_weather(spark, tiny_dir))
     assert rows_of(jobs.renewables_from_weather(spark, data_dir)) == calm

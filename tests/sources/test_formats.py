@@ -1,4 +1,4 @@
-"""File formats: CSV in and out, workbooks, JSON records and relational sources."""
+"""File formats: CSV in and out, JSON records and relational sources."""
 
 import csv
 import io
@@ -11,8 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, at, csv_records, evaluate, frame, on, plan_of
-from tests.workbooks import packed, workbook
+from tests.support import assert_same_rows, at, csv_records, evaluate, frame, on, plan_of, published
 from wattloom import jobs
 from wattloom.plans.ingestion.extracts import snapshot_database
 from wattloom.sources.cursors import IdExtract, extract_by_id
@@ -21,7 +20,6 @@ from wattloom.sources.delimited import LATIN_1, csv_cells, csv_header, csv_lines
 from wattloom.sources.exports import publish_report, read_export, write_csv
 from wattloom.sources.grids import column_positions
 from wattloom.sources.landing import read_json_records, read_landing_folder
-from wattloom.sources.workbooks import read_first_sheet, workbook_grid
 
 awkward_text = st.text(' ;",\\\r\n#æØa0\x85', max_size=6)
 
@@ -65,35 +63,6 @@ def test_columns_are_found_by_name_in_any_case_and_order(spark):
     assert found == [[4, 1], [1, 2], None, None, None]
 
 
-@pytest.mark.parametrize("inline", [False, True])
-def test_the_first_tab_of_a_workbook_is_read(spark, inline):
-    content = workbook([["år", " A & B "], [2020.0, None, 0.25], [], [None, "007", ""]], inline)
-    expected = [["år", " A & B "], ["2020", None, "0.25"], [], [None, "007", None]]
-    # The last three are made up as damaged uploads for this test.
-    assert evaluate(spark, workbook_grid, [content, content[:200], b"", None], "binary") == [expected, None, None, None]
-
-
-def test_cells_of_every_kind():
-    cells = [
-        '<c r="A1" t="s"><v>0</v></c>',
-        '<c t="b"><v>1</v></c>',
-        '<c t="str"><f>A1</f><v>computed</v></c>',
-        '<c t="e"><v>#N/A</v></c>',
-        "<c><v>570715000000000123</v></c>",
-        '<c r="F1" s="3"/>',
-        '<c r="AB1"><v>2.02E3</v></c>',
-    ]
-    runs = "<si><r><t>two </t></r><r><t>runs_x000D_</t></r><rPh><t>hint</t></rPh></si>"
-    shown = ["two runs\r", "TRUE", "computed", "#N/A", "570715000000000123", *[None] * 22, "2020"]
-    assert read_first_sheet(packed(f"<row>{''.join(cells)}</row>", runs)) == [shown]
-
-
-@pytest.mark.parametrize("sheet", ["<row>", '<row><c t="s"><v>5</v></c></row>'])
-def test_a_workbook_with_broken_parts_is_unreadable(sheet):
-    # The damage is made up for this test.
-    assert read_first_sheet(packed(sheet)) is None
-
-
 @given(texts=st.lists(awkward_text | st.none(), min_size=30))
 def test_an_export_reads_back_exactly(spark, tmp_path_factory, texts):
     schema = "first string, qnt double, n long, flag boolean, day date, ts timestamp_ntz, last string"
@@ -168,10 +137,10 @@ def test_a_snapshot_replaces_the_older_one_only_after_a_complete_read(spark, dat
     snapshot_database(spark, database, "SELECT * FROM assets", out_dir, "ID")
     with pytest.raises(Exception, match="divide by zero"):
         snapshot_database(spark, database, "SELECT 1 / (ID + 5) AS ID FROM assets", out_dir)
-    assert_same_rows(spark.read.parquet(out_dir), ASSETS)
+    assert_same_rows(spark.read.parquet(published(out_dir)), ASSETS)
     assert snapshot_database(spark, database, "SELECT * FROM assets WHERE ID < -9", out_dir, "ID").count() == 0
 
 
 def test_a_database_can_be_extracted_behind_a_cursor(spark, database, out_dir):
     landed = extract_by_id(database.read(spark, "SELECT * FROM assets"), IdExtract("ID", 2**40, 10), out_dir)
-    assert_same_rows(landed.read(spark).drop("range_start", "range_end"), ASSETS[1:40])
+    assert_same_rows(landed.read(spark).drop("range_start", "range_end", "landed_after"), ASSETS[1:40])

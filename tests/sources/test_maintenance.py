@@ -55,38 +55,25 @@ def test_a_snapshot_can_be_merged_into(spark, rows, out_dir):
     assert_same_rows(snapshot.read(spark), [(JULY, 1, "a"), (JULY, 1, "b")])
 
 
-def test_compacting_keeps_every_row_in_fewer_files(spark, table, rows):
-    for _ in range(3):
-        table.append(rows((JULY, 1, "a"), (AUGUST, 2, "a")))
-    maintenance.compact(spark, table, JULY, AUGUST)
-    assert_same_rows(table.read(spark), [(JULY, 1, "a"), (AUGUST, 2, "a")] * 3)
-    assert sorted(name.split("/")[1] for name in data_files(table.path)) == ["month=07", *["month=08"] * 3]
-
-
 def test_append_new_goes_by_key(spark, table, rows):
     maintenance.append_new(table, rows((JULY, 1, "first")), ["id"])
     maintenance.append_new(table, rows((JULY, 1, "again"), (JULY, 2, "first")), ["id"])
     assert_same_rows(table.read(spark), [(JULY, 1, "first"), (JULY, 2, "first")])
 
 
-def test_an_upsert_keeps_the_highest_row_and_touches_only_its_months(spark, table, rows):
-    maintenance.upsert(table, rows((JULY, 1, "b"), (JULY, 2, "b"), (JULY, 2, None), (AUGUST, 3, "b")), ["id"], ["note"])
-    august = {name: time for name, time in data_files(table.path).items() if "month=08" in name}
-    maintenance.upsert(table, rows((JULY, 1, "a"), (JULY, 2, "c"), (SEPTEMBER, 4, "a")), ["id"], ["note"])
-    assert_same_rows(table.read(spark), [(JULY, 1, "b"), (JULY, 2, "c"), (AUGUST, 3, "b"), (SEPTEMBER, 4, "a")])
-    assert august.items() <= data_files(table.path).items()
-
-
-def test_a_rewrite_that_lost_a_folder_halfway_is_finished_by_the_next_change(spark, table, rows):
+def test_a_rewrite_that_lost_a_folder_halfway_is_read_whole_and_finished_by_the_next_change(spark, table, rows):
     table.append(rows((JULY, 1, "kept"), (JULY, 2, "a")))
+    replacement = rows((JULY, 2, "b"))
     with interrupted_after(StateFile, "save"):
-        maintenance.upsert(table, rows((JULY, 2, "b")), ["id"], ["note"])
+        maintenance.replace_groups(table, replacement, replacement.drop("note"))
     # The worst moment to stop: the old files are gone and the new ones are not yet in place.
     for name in data_files(table.path):
         Path(table.path, name).unlink()
+    assert_same_rows(table.read(spark), [(JULY, 1, "kept"), (JULY, 2, "b")])
 
-    maintenance.upsert(table, rows((AUGUST, 3, "c")), ["id"], ["note"])
-    assert_same_rows(table.read(spark), [(JULY, 1, "kept"), (JULY, 2, "b"), (AUGUST, 3, "c")])
+    maintenance.merge_unique(table, rows((AUGUST, 3, "c")))
+    stored = spark.read.parquet(table.path).drop("year", "month")
+    assert_same_rows(stored, [(JULY, 1, "kept"), (JULY, 2, "b"), (AUGUST, 3, "c")])
 
 
 def test_a_group_can_be_replaced_by_nothing(spark, table, rows):

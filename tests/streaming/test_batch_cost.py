@@ -2,10 +2,12 @@
 
 from unittest import mock
 
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_same_rows, data_files, deliver, rows_scanned
+from tests.support import assert_matches_sql, assert_same_rows, data_files, deliver, rows_scanned, rows_written, run_sql
+from tests.test_jobs import sql_of
 from wattloom import jobs
 from wattloom.sources.dataset import Dataset, Resolution
 
@@ -61,3 +63,28 @@ def test_a_rerun_without_new_files_opens_none_and_writes_nothing(spark, tiny_dir
     with mock.patch.object(Dataset, "_write", side_effect=AssertionError("nothing should be written")):
         assert_same_rows(getattr(jobs, name)(spark, data_dir, out_dir), first)
     assert first.num_rows > 0
+
+
+@pytest.mark.parametrize(
+    ("name", "table", "n_resent"),
+    [
+        ("transform_weather_forecasts", "weather_files", 1),
+        ("stream_latest_tag_values", "telemetry", 20),
+        ("upsert_latest_gas_revision", "gas_records", 20),
+    ],
+)
+def test_an_upsert_writes_about_what_it_receives_and_folding_changes_nothing(
+    spark, tiny_dir, data_dir, out_dir, name, table, n_resent
+):
+    job, rows = getattr(jobs, name), pq.read_table(f"{tiny_dir}/{table}.parquet")
+    rows = rows.filter(pc.field("model") == "harmonie") if table == "weather_files" else rows
+    deliver(data_dir, table, rows[n_resent:])
+    job(spark, data_dir, out_dir)
+
+    for folder in (data_dir, f"{data_dir}-batch"):
+        deliver(folder, table, rows[:n_resent])
+    received = run_sql(f"{data_dir}-batch", sql_of(name)).num_rows
+    with rows_written(out_dir) as written:
+        assert_matches_sql(job(spark, data_dir, out_dir), data_dir, sql_of(name))
+    assert 0 < received <= sum(written) <= received + n_resent
+    assert_matches_sql(job(spark, data_dir, out_dir, fold=True), data_dir, sql_of(name))

@@ -134,6 +134,26 @@ def partition_folders(folder: str) -> list[str]:
     return sorted({str(Path(name).parent) for name in data_files(folder)})
 
 
+def published(snapshot: str) -> str:
+    """The folder of a snapshot's current version, found as another program would."""
+    return f"{snapshot}/{json.loads(Path(snapshot, '_current.json').read_text())['folder']}"
+
+
+@contextmanager
+def rows_written(folder: str) -> Iterator[list[int]]:
+    """The rows in each Parquet file that the enclosed job writes under a folder, drafts and replaced files included."""
+    original, known, counts = Dataset._write, set(Path(folder).rglob("*.parquet")), []
+
+    def counting(*args, **kwargs) -> None:
+        original(*args, **kwargs)
+        added = set(Path(folder).rglob("*.parquet")) - known
+        counts.extend(pq.read_metadata(path).num_rows for path in added)
+        known.update(added)
+
+    with mock.patch.object(Dataset, "_write", counting):
+        yield counts
+
+
 def csv_records(folder: str) -> list[dict]:
     """The records of an export, in file order, as Python's own CSV reader sees them."""
     records = []

@@ -2,6 +2,7 @@
 
 import io
 import zipfile
+from collections.abc import Sequence
 from string import ascii_uppercase
 from xml.sax.saxutils import escape
 
@@ -31,10 +32,16 @@ def workbook(rows: list[list], inline: bool = False) -> bytes:
     return packed("".join(f"<row>{line}</row>" for line in lines), "".join(shared))
 
 
-def packed(sheet_data: str, shared_strings: str = "") -> bytes:
-    """A workbook around some sheet XML. That sheet is the first tab but the second file, behind a decoy."""
+def packed(sheet_data: str, shared_strings: str = "", formats: Sequence[int | str] = ()) -> bytes:
+    """A workbook around some sheet XML. That sheet is the first tab but the second file, behind a decoy.
+
+    There is one cell style for each of ``formats``, the number of a built-in format or a format code.
+    """
+    numbers = [code if isinstance(code, int) else 164 + place for place, code in enumerate(formats)]
+    own = (f'<numFmt numFmtId="{n}" formatCode="{code}"/>' for n, code in zip(numbers, formats) if n != code)
+    styles = "".join(f'<xf numFmtId="{number}"/>' for number in numbers)
     links = [("rId1", "worksheet", "worksheets/sheet1.xml"), ("rId2", "worksheet", "/xl/worksheets/sheet2.xml")]
-    links.append(("rId3", "sharedStrings", "sharedStrings.xml"))
+    links += [("rId3", "sharedStrings", "sharedStrings.xml"), ("rId4", "styles", "styles.xml")]
     listed = "".join(
         f'<Relationship Id="{name}" Type="{_LINKS}/{kind}" Target="{target}"/>' for name, kind, target in links
     )
@@ -45,6 +52,7 @@ def packed(sheet_data: str, shared_strings: str = "") -> bytes:
         "worksheets/sheet1.xml": f"<worksheet {_MAIN}><sheetData><row><c><v>1999</v></c></row></sheetData></worksheet>",
         "worksheets/sheet2.xml": f"<worksheet {_MAIN}><sheetData>{sheet_data}</sheetData></worksheet>",
         "sharedStrings.xml": f"<sst {_MAIN}>{shared_strings}</sst>",
+        "styles.xml": f"<styleSheet {_MAIN}><numFmts>{''.join(own)}</numFmts><cellXfs>{styles}</cellXfs></styleSheet>",
     }
     buffer = io.BytesIO()
     with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as archive:

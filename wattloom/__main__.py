@@ -46,7 +46,7 @@ def build_parser() -> argparse.ArgumentParser:
             elif kind in _OPTION_TYPES:
                 flag = "--" + option.name.replace("_", "-")
                 default = getattr(option.default, "name", option.default)
-                optional = {"default": option.default, "help": f"default: {default}"}
+                optional = {"default": option.default, "help": f"default: {default}".replace("%", "%%")}
                 presence = {"required": True} if option.default is option.empty else optional
                 command.add_argument(flag, **presence, **_OPTION_TYPES[kind])
     return parser

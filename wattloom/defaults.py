@@ -8,5 +8,9 @@ AS_OF = datetime(2021, 11, 20, 10, 0)
 # The zone of local days, report bounds and wall-clock revision times.
 LOCAL_ZONE = "Europe/Copenhagen"
 
-# Enough files to keep a large cluster busy, and few enough that a failed batch is cheap to repeat.
+# Enough to keep a large cluster busy, and little enough that a failed batch is cheap to repeat.
 FILES_PER_BATCH = 1000
+BYTES_PER_BATCH = 64 << 30
+
+# How many files a stored period may have beyond what its rows need, before a merge into it also compacts it.
+SPARE_FILES = 64

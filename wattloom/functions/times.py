@@ -7,7 +7,7 @@ session's zone and so move the hour that daylight saving skips. Nothing here dep
 import re
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.defaults import LOCAL_ZONE
@@ -114,6 +114,16 @@ def local_to_utc(time: Column, zone: str = LOCAL_ZONE) -> Column:
     return utc_clock(F.when(F.from_utc_timestamp(an_hour_on, zone) == wall, an_hour_on).otherwise(earliest))
 
 
+def utc_bounds(
+    spark: SparkSession, start: date | None, end: date | None, zone: str = LOCAL_ZONE
+) -> tuple[datetime | None, datetime | None]:
+    """The bounds of a local period by ``local_to_utc``. A date stands for its midnight, and an open end stays open."""
+    if start is None and end is None:
+        return None, None
+    bounds = (F.lit(None) if bound is None else local_to_utc(moment(bound), zone) for bound in (start, end))
+    return tuple(spark.range(1, numPartitions=1).select(*bounds).first())
+
+
 def wall_clock_kind(time: Column, zone: str = LOCAL_ZONE) -> Column:
     """Say whether a wall-clock time occurs once ('normal'), twice ('ambiguous') or never ('skipped')."""
     wall = _instant_of(time)

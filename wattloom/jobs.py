@@ -71,11 +71,14 @@ from wattloom.plans.production.published import (
     published_newest_page,
     settlement_day_report,
 )
+from wattloom.plans.production.settlement import publish_settlement_table
+from wattloom.plans.storage.compaction import compact_store, compact_telemetry_store
 from wattloom.plans.storage.serving import (
     delete_published_months,
     deliver_records,
     export_control_totals,
     read_stored_range,
+    telemetry_archive_page,
 )
 from wattloom.plans.telemetry.cables import cable_leak_detection, cable_minute_series
 from wattloom.plans.telemetry.leaks import pressure_leak_trend, sf6_density_trend
@@ -102,13 +105,14 @@ from wattloom.streaming.refile import (
     refile_json_folder,
     refile_telemetry_by_event_time,
     refile_uploads_by_event_time,
+    replay_json_hour,
 )
 from wattloom.streaming.tag_master import tag_master_snapshot
 from wattloom.streaming.telemetry import stream_latest_tag_values, stream_telemetry_hours
 from wattloom.streaming.weather import transform_weather_forecasts
 
 # Jobs whose ``data_dir`` is a landing folder or a store, and not the folder of input tables.
-FOLDER_JOBS = (deliver_records, refile_json_folder)
+FOLDER_JOBS = (compact_store, compact_telemetry_store, deliver_records, refile_json_folder, replay_json_hour)
 
 __all__ = [
     "approx_arrival_delays",
@@ -171,6 +175,7 @@ __all__ = [
     "production_by_balance_actor",
     "production_by_local_day",
     "production_declaration",
+    "publish_settlement_table",
     "published_newest_page",
     "read_stored_range",
     "refile_auctions",
@@ -194,6 +199,7 @@ __all__ = [
     "tag_master_changes",
     "tag_master_snapshot",
     "telemetry_anomaly_scores",
+    "telemetry_archive_page",
     "telemetry_duplicate_audit",
     "telemetry_flatlines",
     "telemetry_gaps",

@@ -40,16 +40,18 @@ def filter_values(rows: DataFrame, conditions: Mapping[str, Any], match_any: boo
 
 
 def filter_period(rows: DataFrame, column: str, start: date | None = None, end: date | None = None) -> DataFrame:
-    """Keep ``start <= column < end``. Each bound is a date or a time, and may be left out."""
+    """Keep the rows that are ``in_period``."""
+    return rows if start is None and end is None else rows.where(in_period(column, start, end))
+
+
+def in_period(column: str, start: date | None = None, end: date | None = None) -> Column:
+    """Whether ``start <= column < end``. Each bound is a date or a time, and may be left out."""
 
     def bound(value: date) -> Column:
         return moment(value) if isinstance(value, datetime) else F.lit(value)
 
-    if start is not None:
-        rows = rows.where(F.col(column) >= bound(start))
-    if end is not None:
-        rows = rows.where(F.col(column) < bound(end))
-    return rows
+    has_begun = F.lit(True) if start is None else F.col(column) >= bound(start)
+    return has_begun if end is None else has_begun & (F.col(column) < bound(end))
 
 
 def add_required(rows: DataFrame, name: str, value: Column) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Choosing rows by their order: the first or last of a key, its repeats, the top few, one page."""
+"""Choosing rows by their order: the first or last of a key, its repeats, the top few."""
 
 from collections.abc import Callable, Sequence
 
@@ -52,13 +52,3 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column],
     """The first ``n`` rows of each group, numbered in ``rank``. Each task passes on only its own best."""
     numbered = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     return numbered.where(F.col(rank) <= n)
-
-
-def top_rows(rows: DataFrame, order: Sequence[Column], n: int, offset: int = 0) -> DataFrame:
-    """One page of a table in ``order``, with each row's place in the whole order as ``row_no``.
-
-    The table is never sorted: every task keeps its best ``offset + n`` rows, and only that many are numbered.
-    """
-    head = rows.orderBy(*order).limit(offset + n)
-    numbered = head.select(F.row_number().over(Window.orderBy(*order)).cast("long").alias("row_no"), "*")
-    return numbered.where(F.col("row_no") > offset)

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from wattloom.functions.codes import strip_id_prefix
 from wattloom.operators.cleaning import cast_columns, conform_columns, recode
 from wattloom.operators.joins import join_skewed
-from wattloom.sources.dataset import Dataset
 from wattloom.sources.exports import publish_report
+from wattloom.sources.snapshots import publish_snapshot
 from wattloom.sources.tables import DECLARATION_NUMBERS, read_table
 from wattloom.workspace import job_folder
 
@@ -104,9 +104,7 @@ def clean_plant_declarations(spark: SparkSession, data_dir: str, out_dir: str |
     """Clean all editions of the plant declarations, store them by edition year and export them."""
     folder = job_folder(spark, out_dir, "clean_plant_declarations")
     filed = read_declarations(spark, data_dir).withColumn("edition", edition_folder(F.col("aar")))
-    table = Dataset(f"{folder}/table", filed.schema, keys=["edition"])
-    table.replace_all(filed)
-    cleaned = table.read(spark).drop("edition")
+    cleaned = publish_snapshot(filed, f"{folder}/table", keys=["edition"]).drop("edition")
     publish_report(cleaned, folder)
     return cleaned
 

@@ -11,8 +11,9 @@ from wattloom.operators.selection import last_per_key
 from wattloom.operators.sequences import with_history
 from wattloom.plans.gas.records import REVISION_ORDER, SERIES, gas_day, has_position, keyed_records
 from wattloom.sources.dataset import Dataset, Resolution
-from wattloom.sources.maintenance import quarantine, upsert
+from wattloom.sources.maintenance import quarantine
 from wattloom.sources.tables import read_table, stream_table
+from wattloom.sources.upserts import UpsertTable
 from wattloom.streaming.runner import drain
 from wattloom.workspace import cached, job_folder
 
@@ -53,15 +54,18 @@ def upsert_latest_gas_revision(
     *,
     n_batches: int = 3,
     files_per_batch: int = FILES_PER_BATCH,
+    fold: bool = False,
 ) -> DataFrame:
     """Keep a table of the newest revision of every gas quantity, and return it.
 
     Progress is kept by file, so a file that shows up late is applied whatever its arrival times say. The unseen records
     are applied in ``n_batches`` stretches of arrival time. The order of arrival has no say in which revision wins.
+    A batch writes only its own rows. ``fold`` ends the run by folding all of them into the table's base.
     """
     folder = job_folder(spark, out_dir, "gas_current")
     records = stream_table(spark, data_dir, "gas_records", files_per_batch)
-    table = Dataset(f"{folder}/records", keyed_records(records).schema, "gas_day", Resolution.DAY)
+    by_day = Dataset(f"{folder}/records", keyed_records(records).schema, "gas_day", Resolution.DAY)
+    table = UpsertTable(by_day, SERIES, REVISION_ORDER)
 
     def apply(unseen: DataFrame, _: int) -> None:
         with cached(unseen):
@@ -71,10 +75,11 @@ def upsert_latest_gas_revision(
             quarantine(folder, unseen.withColumn("gas_day", gas_day()).where(~has_position()))
             stretch = (last - first) // n_batches + MICROSECOND
             for start in (first + number * stretch for number in range(n_batches)):
-                batch = filter_period(unseen, "arrived_at", start, start + stretch)
-                upsert(table, keyed_records(batch), SERIES, REVISION_ORDER)
+                table.upsert(keyed_records(filter_period(unseen, "arrived_at", start, start + stretch)))
 
     drain(records, folder, apply)
+    if fold:
+        table.fold(spark)
     return table.read(spark)
 
 

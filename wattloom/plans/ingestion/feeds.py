@@ -12,20 +12,21 @@ from pyspark.sql import functions as F
 
 from wattloom.defaults import AS_OF
 from wattloom.errors import require_none
-from wattloom.functions.times import DAY, date_array
+from wattloom.functions.times import DAY
 from wattloom.operators.aggregates import pivot_mean
 from wattloom.operators.cleaning import filter_period, recode
 from wattloom.operators.joins import join_skewed
 from wattloom.operators.partitioning import spread
 from wattloom.plans.market.flows import directed_flows
 from wattloom.sources.dataset import Dataset, Resolution
-from wattloom.sources.maintenance import finish_rewrite, quarantine, replace_groups, rewrite
+from wattloom.sources.maintenance import quarantine, replace_groups, rewrite
 from wattloom.sources.responses import (
     CONSUMPTION_FEED,
     FLOW_FEED,
     PLANT_FEED,
     SERVICE_FEEDS,
     SOLAR_FEED,
+    SOURCE_DAY,
     ServiceFeed,
     all_results,
     count_results,
@@ -73,7 +74,7 @@ def accept_responses(
     files: DataFrame, feed: ServiceFeed, folder: str, strict: bool = False, newest: bool = True
 ) -> DataFrame:
     """Screen a feed's responses once, and fail on or quarantine whatever is wrong with them."""
-    screened = materialize(screen_responses(files, feed, newest))
+    screened = screen_responses(files, feed, newest, audit=True)
     rejected = screened.where("problem is not null").drop("timestamp_utc", "value")
     if strict:
         require_none(rejected.select("file_id", "result_no", "problem"), f"the {feed.name} feed has bad input")
@@ -81,6 +82,14 @@ def accept_responses(
     return screened
 
 
+def newer_responses(files: DataFrame, folder: str, start: date | None, end: date | None) -> tuple[DataFrame, Dataset]:
+    """The responses for some days that are newer than the landed ones, and the ledger of those, to be extended last."""
+    ledger = Dataset(f"{folder}/landed_responses", files.select(*SOURCE_DAY, "file_id").schema, "data_day")
+    landed = ledger.read_range(files.sparkSession, start, end).withColumnRenamed("file_id", "landed_id")
+    asked, is_outdated = filter_period(files, "data_day", start, end), F.col("file_id") <= F.col("landed_id")
+    return join_skewed(asked, landed, SOURCE_DAY, "left_anti", is_outdated, match_nulls=True), ledger
+
+
 def land_feed(
     files: DataFrame,
     feed: ServiceFeed,
@@ -93,24 +102,17 @@ def land_feed(
     """Land a feed's records as JSON under the day asked for, and return all that are landed for the given days.
 
     A response replaces what its source delivered for that day before, and nothing else. All sources share the day's
-    files, so that the number of files does not grow with the number of sources. A ledger of the landed responses,
-    extended last, keeps later runs from parsing any that are not newer.
+    files, so that the number of files does not grow with the number of sources. Only ``newer_responses`` are opened.
     """
-    spark, source_day = files.sparkSession, ["source_id", "data_day"]
-    ledger = Dataset(f"{folder}/landed_responses", files.select(*source_day, "file_id").schema, "data_day")
-    landed = ledger.read_range(spark, start, end).withColumnRenamed("file_id", "landed_id")
-    is_outdated = F.col("file_id") <= F.col("landed_id")
-    asked = filter_period(files, "data_day", start, end)
-    newer = join_skewed(asked, landed, source_day, "left_anti", is_outdated, match_nulls=True)
-
+    newer, ledger = newer_responses(files, folder, start, end)
     screened = accept_responses(newer, feed, folder, strict)
     records = to_records(good_results(screened))
     responses = all_results(screened).select(ledger.schema.names).distinct()
     landing = Dataset(f"{folder}/records", records.schema, "data_day", Resolution.DAY, file_format="json")
     if not all_results(screened).isEmpty():
-        replace_groups(landing, records, responses.select(source_day))
+        replace_groups(landing, records, responses.select(SOURCE_DAY))
         ledger.append(responses)
-    return landing.read_range(spark, start, end).drop("data_day")
+    return landing.read_range(files.sparkSession, start, end).drop("data_day")
 
 
 def reconcile_plants(results: DataFrame, readings: DataFrame) -> DataFrame:
@@ -222,27 +224,31 @@ def ingest_solar_by_municipality(
     """Turn the newest solar responses into one record per time and municipality, by plant size, and land them.
 
     A record combines all sources, and a response can reach into other UTC days than the one asked for. The readings
-    are therefore kept too, and every day that the run touches is rebuilt from all of them, replaced and returned.
+    are therefore kept too, by their own day, with a note of the days that each source's responses have reached. A run
+    opens only newer responses and rebuilds only the days they touch. It returns all days that those asked for reach.
     """
     folder = job_folder(spark, out_dir, "solar_by_municipality")
-    files = filter_period(read_table(spark, data_dir, "source_files"), "data_day", start, end)
-    screened = accept_responses(files, SOLAR_FEED, folder, strict)
-    fetched = all_results(screened).select("source_id", "data_day").distinct()
+    newer, ledger = newer_responses(read_table(spark, data_dir, "source_files"), folder, start, end)
+    screened = accept_responses(newer, SOLAR_FEED, folder, strict)
+    responses = all_results(screened).select(ledger.schema.names).distinct()
     labels, day = [name.lower() for name in SOLAR_FEED.labels], "cast(timestamp_utc as date) as reading_day"
-    new = good_results(screened).selectExpr(*fetched.columns, *labels, "timestamp_utc", "value", day)
-    readings = Dataset(f"{folder}/readings", new.schema, "data_day", Resolution.DAY)
-    finish_rewrite(spark, readings)
-
-    replaced = join_skewed(readings.read_around(fetched), fetched, fetched.columns, "left_semi", match_nulls=True)
-    days = date_array([row[0] for row in new.union(replaced).select("reading_day").distinct().collect()])
-    nearby = readings.read(spark).where(F.col("reading_day").between(F.array_min(days), F.array_max(days)))
-    kept = join_skewed(nearby, fetched, fetched.columns, "left_anti", match_nulls=True)
-    records = materialize(solar_records(kept.where(F.array_contains(days, F.col("reading_day"))).union(new)))
-
-    landing = Dataset(f"{folder}/records", records.schema, "timestamp_utc", Resolution.DAY, file_format="json")
-    rewrite(landing, spark.tvf.explode(days).toDF("timestamp_utc"), lambda _: records, may_empty=True)
-    replace_groups(readings, new, fetched)
-    return records
+    new = good_results(screened).selectExpr(*SOURCE_DAY, day, *labels, "timestamp_utc", "value")
+
+    reached = Dataset(f"{folder}/reached_days", new.select(*SOURCE_DAY, "reading_day").schema, "data_day")
+    readings = Dataset(f"{folder}/readings", new.schema, "reading_day", Resolution.DAY)
+    schema = solar_records(new).schema
+    landing = Dataset(f"{folder}/records", schema, "timestamp_utc", Resolution.DAY, file_format="json")
+    as_time = F.col("reading_day").alias("timestamp_utc")
+    if not all_results(screened).isEmpty():
+        # Noted first, so that a later response also replaces what a stopped run has left.
+        reached.append(new.select(reached.schema.names).distinct())
+        touched = join_skewed(reached.read_range(spark, start, end), responses, SOURCE_DAY, "semi", match_nulls=True)
+        touched = materialize(touched)
+        replace_groups(readings, new, touched)
+        records = solar_records(readings.read_around(touched))
+        rewrite(landing, touched.select(as_time), lambda _: records, may_empty=True)
+        ledger.append(responses)
+    return landing.read_around(reached.read_range(spark, start, end).select(as_time))
 
 
 def plant_feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

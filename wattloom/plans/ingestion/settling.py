@@ -14,7 +14,7 @@ from wattloom.operators.joins import attach_series
 from wattloom.plans.ingestion.feeds import accept_responses, consumption_records, flow_records, plant_records
 from wattloom.sources.dataset import Dataset, Resolution
 from wattloom.sources.maintenance import finish_rewrite, is_loaded, load_once, replace_groups
-from wattloom.sources.responses import SERVICE_FEEDS, all_results, good_results, screen_responses
+from wattloom.sources.responses import SERVICE_FEEDS, SOURCE_DAY, all_results, good_results, screen_responses
 from wattloom.sources.tables import read_table
 from wattloom.workspace import job_folder, materialize
 
@@ -29,8 +29,6 @@ TYPED_FEEDS = {
     "plant": (plant_records, "qnt"),
 }
 
-SOURCE_DAY = ["source_id", "data_day"]
-
 
 def settled_days(as_of: datetime, start: date | None = None, end: date | None = None) -> tuple[date, date]:
     """The first day to reload and the day after the last. Each begins more than the settling time before ``as_of``."""
@@ -106,18 +104,19 @@ def reload_settled_days(
     """Replace first deliveries of a service feed by the newest ones for days whose values have settled.
 
     The store holds all results as they were sent, and starts with the first usable response of every source and day.
-    Only the ``settled_days`` are then parsed again and replaced. The result sums up the store by source and day.
+    Only the ``settled_days`` are then parsed again. A source without a usable response for one of them keeps what is
+    stored for it. The result sums up the store by source and day.
     """
     files = read_table(spark, data_dir, "source_files").where("data_day is not null")
 
     def results_of(some_files: DataFrame, newest: bool) -> DataFrame:
         return all_results(screen_responses(some_files, SERVICE_FEEDS[feed], newest)).drop("file_text")
 
-    first_load = results_of(files, newest=False)
-    store = Dataset(job_folder(spark, out_dir, f"settled_{feed}_feed"), first_load.schema, "data_day", Resolution.DAY)
-    load_once(store, first_load)
-    settled = filter_period(files, "data_day", *settled_days(as_of, start, end))
-    store.replace_partitions(results_of(settled, newest=True))
+    settled = results_of(filter_period(files, "data_day", *settled_days(as_of, start, end)), newest=True)
+    store = Dataset(job_folder(spark, out_dir, f"settled_{feed}_feed"), settled.schema, "data_day", Resolution.DAY)
+    if not is_loaded(spark, store):
+        load_once(store, results_of(files, newest=False))
+    replace_groups(store, settled, settled.select(*SOURCE_DAY).distinct())
 
     deliveries = store.read(spark).groupBy(*SOURCE_DAY, "file_id")
     return deliveries.agg(F.count("*").alias("n_results"), total("value").alias("total_qnt"))

@@ -6,17 +6,20 @@ from pyspark.sql import functions as F
 from wattloom.functions.numbers import parse_decimal_comma
 from wattloom.functions.times import ISO_DATE, parse_time
 from wattloom.operators.cleaning import cast_columns
+from wattloom.operators.joins import join_skewed
 from wattloom.plans.emissions.declarations import edition_folder
 from wattloom.sources.dataset import Dataset
 from wattloom.sources.delimited import csv_header
 from wattloom.sources.grids import column_positions, delimited_lines, records_by_header, records_by_position
 from wattloom.sources.maintenance import append_new, quarantine
+from wattloom.sources.snapshots import publish_snapshot
 from wattloom.sources.tables import DECLARATION_NUMBERS, DECLARATION_TEXTS, read_feed
-from wattloom.sources.workbooks import workbook_grid
+from wattloom.sources.workbooks import sheet_rows
 from wattloom.workspace import job_folder, materialize
 
 DECLARATION_COLUMNS = [*DECLARATION_TEXTS, *DECLARATION_NUMBERS]
-WORKBOOK_COLUMNS = ["aar", "vrkgsrn", "vrkkortnavn", "rapgrp", "andelelprod", "co2kwh"]
+WORKBOOK_NUMBERS = ["andelelprod", "co2kwh"]
+WORKBOOK_COLUMNS = ["aar", "vrkgsrn", "vrkkortnavn", "rapgrp", *WORKBOOK_NUMBERS]
 REGISTER_COLUMNS = ["gsrn", "turbine_name", "turbine_type", "in_service", "capacity_kw", "actor_name"]
 
 # The list of metered units has no header. These are its fields, in order.
@@ -61,20 +64,26 @@ def unit_records(files: DataFrame) -> DataFrame:
     return cast_columns(lines, {"installed_capacity": "double", "utilization_factor": "double"})
 
 
-def open_workbooks(files: DataFrame) -> DataFrame:
-    """Add each workbook's ``grid`` and the ``positions`` of its columns. The content is kept only if it is unusable."""
-    opened = files.withColumn("grid", workbook_grid(F.col("file_bytes")))
-    checked = opened.withColumn("positions", column_positions(F.get("grid", 0), WORKBOOK_COLUMNS))
-    return checked.withColumn("file_bytes", F.when(F.col("positions").isNull(), F.col("file_bytes")))
+def check_sheets(rows: DataFrame) -> DataFrame:
+    """For each ``file_id`` of ``sheet_rows``: whether it ``is_readable``, and if so its columns' ``positions``."""
+    ends = rows.where("line_no = 0 or line_no is null").groupBy("file_id")
+    sheets = ends.agg(F.bool_and("is_readable").alias("is_readable"), F.max("cells").alias("header"))
+    positions = F.when(F.col("is_readable"), column_positions(F.col("header"), WORKBOOK_COLUMNS))
+    return sheets.select("file_id", "is_readable", positions.alias("positions"))
 
 
-def workbook_records(opened: DataFrame) -> DataFrame:
-    """Typed, non-blank rows of the usable workbooks among ``open_workbooks``."""
-    usable = opened.where("positions is not null")
-    lines = usable.select("file_id", "positions", F.posexplode("grid").alias("line_no", "cells"))
-    rows = records_by_header(lines, WORKBOOK_COLUMNS).drop("line_no")
-    filled = rows.dropna(how="all", subset=WORKBOOK_COLUMNS)
-    return cast_columns(filled, {"andelelprod": "double", "co2kwh": "double"})
+def workbook_records(rows: DataFrame, sheets: DataFrame) -> DataFrame:
+    """Typed, non-blank ``sheet_rows`` of the usable workbooks among ``check_sheets``.
+
+    Texts are as their cells show them. The year and the numbers are the stored values, which no format has rounded.
+    """
+    lines = join_skewed(rows.where("line_no > 0"), sheets.where("positions is not null"), ["file_id"])
+    cells = (
+        f"get({'stored' if name in ('aar', *WORKBOOK_NUMBERS) else 'cells'}, positions[{index}] - 1) as {name}"
+        for index, name in enumerate(WORKBOOK_COLUMNS)
+    )
+    filled = lines.selectExpr("file_id", *cells).dropna(how="all", subset=WORKBOOK_COLUMNS)
+    return cast_columns(filled, dict.fromkeys(WORKBOOK_NUMBERS, "double"))
 
 
 def _newest_per_source(files: DataFrame, *columns: str) -> DataFrame:
@@ -82,16 +91,14 @@ def _newest_per_source(files: DataFrame, *columns: str) -> DataFrame:
     return newest.select("source_id", "file.*")
 
 
-def _quarantine_unusable(folder: str, checked: DataFrame, content: str = "file_bytes") -> None:
-    problem = F.when(F.col(content).isNull(), "unreadable").otherwise("missing_columns").alias("problem")
+def _quarantine_unusable(folder: str, checked: DataFrame, is_readable: str = "file_bytes is not null") -> None:
+    problem = f"if({is_readable}, 'missing_columns', 'unreadable') as problem"
     unusable = checked.where("positions is null")
-    quarantine(folder, unusable.select("file_id", "source_id", "arrived_at", "file_bytes", problem))
+    quarantine(folder, unusable.selectExpr("file_id", "source_id", "arrived_at", "file_bytes", problem))
 
 
 def _publish_snapshot(records: DataFrame, folder: str) -> DataFrame:
-    snapshot = Dataset(f"{folder}/records", records.schema, file_format="json")
-    snapshot.replace_all(records)
-    return snapshot.read(records.sparkSession)
+    return publish_snapshot(records, f"{folder}/records", file_format="json")
 
 
 def ingest_declaration_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -131,6 +138,8 @@ def ingest_scada_units_csv(spark: SparkSession, data_dir: str, out_dir: str | No
 def ingest_declaration_workbooks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the first sheets of all declaration workbooks as one snapshot of typed records."""
     folder = job_folder(spark, out_dir, "declaration_workbooks")
-    opened = materialize(open_workbooks(read_feed(spark, data_dir, "declaration_xlsx")))
-    _quarantine_unusable(folder, opened, content="grid")
-    return _publish_snapshot(workbook_records(opened), folder)
+    files = read_feed(spark, data_dir, "declaration_xlsx")
+    rows = materialize(sheet_rows(files, ["file_id"]))
+    sheets = materialize(check_sheets(rows))
+    _quarantine_unusable(folder, files.join(sheets, "file_id"), "is_readable")
+    return _publish_snapshot(workbook_records(rows, sheets), folder)

@@ -22,7 +22,7 @@ from wattloom.operators.joins import join_skewed
 from wattloom.operators.partitioning import key_hash
 from wattloom.operators.selection import last_per_key
 from wattloom.plans.production.series import plant_output
-from wattloom.sources.dataset import Dataset
+from wattloom.sources.snapshots import publish_snapshot
 from wattloom.sources.tables import read_table
 from wattloom.workspace import job_folder, materialize
 
@@ -149,11 +149,9 @@ def _is_valid_at(time: Column) -> Column:
 def turbine_master_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the turbine register's history, with parent and balance-responsible actor, by plant and newest first."""
     history = turbine_master(*(read_table(spark, data_dir, name) for name in ("assets", "asset_periods", "actors")))
-    snapshot = Dataset(job_folder(spark, out_dir, "turbine_master"), history.schema)
     # The last sort key lets the many rows without a plant id or a start be divided between tasks.
     order = F.asc_nulls_last("gsrn"), F.desc_nulls_first("valid_from"), key_hash(history.columns)
-    snapshot.replace_all(history, order)
-    return snapshot.read(spark)
+    return publish_snapshot(history, job_folder(spark, out_dir, "turbine_master"), order)
 
 
 def asset_root_parents(spark: SparkSession, data_dir: str) -> DataFrame:

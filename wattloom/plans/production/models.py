@@ -12,7 +12,7 @@ from wattloom.operators.cleaning import filter_period
 from wattloom.operators.clustering import k_means
 from wattloom.operators.regression import fit_plane
 from wattloom.plans.production.series import plant_output
-from wattloom.sources.dataset import Dataset
+from wattloom.sources.snapshots import publish_snapshot
 from wattloom.sources.tables import read_table
 from wattloom.workspace import checkpoint, job_folder
 
@@ -90,9 +90,8 @@ def wind_next_hour_forecast(
     """Learn to forecast each price area's wind one hour ahead, save the model and score all later hours with it."""
     history = checkpoint(wind_history(read_table(spark, data_dir, "meter_readings")))
     model = train_wind_model(filter_period(history, "hour_utc", end=train_until))
-    saved = Dataset(job_folder(spark, out_dir, "wind_model"), model.schema)
-    saved.replace_all(model)
-    return forecast_wind(filter_period(history, "hour_utc", start=train_until), saved.read(spark))
+    saved = publish_snapshot(model, job_folder(spark, out_dir, "wind_model"))
+    return forecast_wind(filter_period(history, "hour_utc", start=train_until), saved)
 
 
 def plant_profile_clusters(spark: SparkSession, data_dir: str, *, n_clusters: int = 4) -> DataFrame:

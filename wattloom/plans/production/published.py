@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wattloom.defaults import LOCAL_ZONE
 from wattloom.functions.times import local_to_utc, moment, utc_to_local
 from wattloom.operators.cleaning import add_totals, filter_period, filter_values
-from wattloom.operators.selection import top_rows
+from wattloom.operators.pages import SortKey, top_rows
 from wattloom.sources.exports import publish_report
 from wattloom.sources.tables import read_table
 from wattloom.workspace import job_folder
@@ -95,4 +95,4 @@ def municipality_month_report(
 def published_newest_page(spark: SparkSession, data_dir: str, *, offset: int = 100, page_size: int = 100) -> DataFrame:
     """Serve one page of hourly municipality production, newest first. Ties go by row id, so pages never overlap."""
     hours = read_published(spark, data_dir, "municipality_hour").drop(*OFFSHORE_TERMS)
-    return top_rows(hours, [F.desc_nulls_first("hour_utc"), F.asc("row_id")], page_size, offset)
+    return top_rows(hours, [SortKey("hour_utc", descending=True), SortKey("row_id")], page_size, offset)

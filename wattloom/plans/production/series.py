@@ -3,7 +3,7 @@
 Times are never truncated here, so quarter-hours stay apart. ``operators.aggregates.resample`` gives coarser series.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.functions.codes import is_below_limit
@@ -60,10 +60,10 @@ def wind_output(readings: DataFrame) -> DataFrame:
     return pivot_sum(wind, AREA_TIME, classify(shores), list(shores), "qnt")
 
 
-def wind_sizes(readings: DataFrame) -> DataFrame:
-    """Wind in four size classes per time and municipality. Whatever is not labelled 'Onshore' is offshore."""
+def wind_size() -> Column:
+    """The one of ``WIND_SIZES`` that a wind reading belongs to. Whatever is not labelled 'Onshore' is offshore."""
     is_onshore = F.col("offshore_label") == "Onshore"
-    size = classify(
+    return classify(
         {
             "offshore_ge100": F.lit(True),
             "offshore_lt100": is_below_limit(F.col("offshore_label")),
@@ -71,8 +71,12 @@ def wind_sizes(readings: DataFrame) -> DataFrame:
             "onshore_lt50": is_onshore & is_below_limit(F.col("production_category")),
         }
     )
+
+
+def wind_sizes(readings: DataFrame) -> DataFrame:
+    """Wind in four size classes per time and municipality."""
     wind = filter_values(readings, {"dataset": "wind"})
-    return pivot_sum(wind, ["timestamp_utc", "municipality_code"], size, WIND_SIZES, "qnt")
+    return pivot_sum(wind, ["timestamp_utc", "municipality_code"], wind_size(), WIND_SIZES, "qnt")
 
 
 def plant_categories(readings: DataFrame) -> DataFrame:

@@ -113,3 +113,24 @@ FROM (SELECT gsrn, hour(timestamp_utc) AS h, count(*) AS n, avg(qnt) AS mean,
       FROM {PLANT_ROWS} WHERE qnt IS NOT NULL GROUP BY 1, 2)
 WHERE day_total > 0 GROUP BY gsrn HAVING count(*) = 24
 """
+
+_SETTLEMENT_KINDS = """central decentral commercial onshore_lt50 onshore_ge50 offshore_lt100 offshore_ge100 solar_lt10
+solar_10_40 solar_ge40 hydro""".split()
+
+PUBLISH_SETTLEMENT_TABLE = f"""
+WITH classified AS (
+    SELECT *, CASE
+        WHEN dataset = 'plant' AND gsrn <> 'null' THEN
+            CASE product_type WHEN 'CEN' THEN 'central' WHEN 'DEC' THEN 'decentral' WHEN 'COM' THEN 'commercial' END
+        WHEN dataset = 'wind' AND offshore_label = 'Onshore' THEN
+            if(production_category LIKE '%<%', 'onshore_lt50', 'onshore_ge50')
+        WHEN dataset = 'wind' THEN if(offshore_label LIKE '%<%', 'offshore_lt100', 'offshore_ge100')
+        WHEN dataset = 'solar' THEN
+            CASE production_category WHEN '> 40 kW' THEN 'solar_ge40' WHEN '10-40 kW' THEN 'solar_10_40'
+                                     ELSE 'solar_lt10' END
+        WHEN dataset = 'hydro' AND main_energy = 'Vandkraft' THEN 'hydro' END AS kind
+    FROM meter_readings)
+SELECT price_area, date_trunc('hour', timestamp_utc) AS hour_utc,
+       {", ".join(f"sum(coalesce(qnt, 0)) FILTER (kind = '{kind}') / 1000 AS {kind}_mwh" for kind in _SETTLEMENT_KINDS)}
+FROM classified WHERE price_area IS NOT NULL AND kind IS NOT NULL GROUP BY ALL
+"""

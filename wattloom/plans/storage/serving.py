@@ -1,7 +1,8 @@
-"""Jobs on stored tables: range reads and deliveries, a full export with control totals, and deleting months."""
+"""Jobs on stored tables: range reads, deliveries and pages, a full export with control totals, and deleting months."""
 
 import logging
 from collections.abc import Mapping
+from dataclasses import replace
 from datetime import date, datetime
 from functools import reduce
 
@@ -11,11 +12,13 @@ from pyspark.sql.types import StructType
 
 from wattloom.defaults import LOCAL_ZONE
 from wattloom.functions.numbers import total
-from wattloom.functions.times import local_to_utc, moment, month_start
+from wattloom.functions.times import month_start, utc_bounds
+from wattloom.operators.pages import SortKey, top_rows
 from wattloom.operators.partitioning import spread
 from wattloom.plans.production.published import read_published
-from wattloom.sources.dataset import Dataset, Resolution, stored_schema
+from wattloom.sources.dataset import Dataset, Resolution
 from wattloom.sources.exports import read_export, write_csv
+from wattloom.sources.filesystem import any_data_file
 from wattloom.sources.maintenance import delete_range, load_once
 from wattloom.sources.tables import read_table
 from wattloom.workspace import job_folder
@@ -60,25 +63,58 @@ def deliver_records(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    time_column: str,
-    resolution: Resolution,
-    zone: str = LOCAL_ZONE,
     start: datetime | None = None,
     end: datetime | None = None,
-    schema: StructType | None = None,
+    zone: str = LOCAL_ZONE,
+    time_column: str | None = None,
+    resolution: Resolution | None = None,
 ) -> DataFrame:
     """Deliver the records of a local period from the event-time store in ``data_dir`` as JSON, and return them.
 
-    ``start`` and the exclusive ``end`` are on the wall clock of ``zone``. Only the folders that the period touches are
-    read, and nothing in the store changes. Without a ``schema``, the store must hold a file to take it from.
+    ``start`` and the exclusive ``end`` are on the wall clock of ``zone``. Records have every field that any load has
+    stored. Only the folders that the period touches are read, nothing in the store changes, and an empty store gives no
+    rows. A store that another program wrote does not describe itself, and needs its ``time_column`` and ``resolution``.
     """
-    store = Dataset(data_dir, schema or stored_schema(spark, data_dir), time_column, resolution)
-    bounds = (F.lit(None) if bound is None else local_to_utc(moment(bound), zone) for bound in (start, end))
+    period = utc_bounds(spark, start, end, zone)
+    store = Dataset.open(spark, data_dir) or _undescribed_store(spark, data_dir, time_column, resolution, period)
+    store = replace(store, time_column=store.time_column or time_column)
+    if time_column not in (None, store.time_column) or resolution not in (None, store.resolution):
+        raise ValueError(f"{data_dir} is filed by the {store.resolution.name.lower()} of {store.time_column}")
     delivery = Dataset(job_folder(spark, out_dir, "delivery"), store.schema, file_format="json")
-    delivery.overwrite(store.read_range(spark, *spark.range(1).select(*bounds).first()))
+    delivery.overwrite(store.read_range(spark, *period))
     return delivery.read(spark)
 
 
+def _undescribed_store(
+    spark: SparkSession, path: str, time_column: str | None, resolution: Resolution | None, period: tuple
+) -> Dataset:
+    """A folder of Parquet files as a dataset, with the columns of all files that a period touches."""
+    some_file = any_data_file(spark, path)
+    if some_file is None:
+        time_column = time_column or "event_time"
+        return Dataset(path, StructType().add(time_column, "timestamp_ntz"), time_column, resolution or Resolution.NONE)
+    if time_column is None or resolution is None:
+        raise ValueError(f"{path} does not describe itself: give its time column and resolution")
+    # A census reads no column, so the type of this one does not matter.
+    folders = Dataset(path, StructType().add(time_column, "timestamp_ntz"), time_column, resolution)
+    touched = [tuple(folder.partition) for folder in folders.census(spark, *period).collect()]
+    paths = folders.stored_paths(spark, touched) or [f"{path}/{some_file}"]
+    return replace(folders, schema=Dataset(path, StructType()).with_columns_in(spark, paths).schema)
+
+
+def telemetry_archive_page(
+    spark: SparkSession, data_dir: str, *, position: float = 0.5, page_size: int = 1000
+) -> DataFrame:
+    """Serve the page of the telemetry archive, newest first, that lies at a ``position`` from 0 (top) to 1 (bottom).
+
+    That is where a scroll bar jumps to. Pages start at multiples of their size, and samples without a time come last.
+    """
+    samples = read_table(spark, data_dir, "telemetry")
+    n_rows = samples.count()
+    offset = max(min(int(position * n_rows), n_rows - 1), 0) // page_size * page_size
+    return top_rows(samples, [SortKey("ts", descending=True, nulls_first=False), SortKey("id")], page_size, offset)
+
+
 def export_control_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export all meter readings as CSV and give monthly control totals of what the exported files really hold."""
     readings = read_table(spark, data_dir, "meter_readings")

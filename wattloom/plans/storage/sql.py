@@ -22,3 +22,8 @@ SELECT row_id, month_start, municipality_no, onshore_mwh, offshore_mwh, solar_mw
 FROM published_production
 WHERE report = 'municipality_month' AND (month_start >= '2021-07-31' AND month_start < '2021-09-01') IS NOT TRUE
 """
+
+TELEMETRY_ARCHIVE_PAGE = """
+SELECT row_number() OVER (ORDER BY ts DESC NULLS LAST, id) AS row_no, * FROM telemetry
+QUALIFY (row_no - 1) // 1000 = count(*) OVER () // 2 // 1000
+"""

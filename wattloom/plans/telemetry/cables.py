@@ -28,6 +28,7 @@ from wattloom.plans.telemetry.series import complete_rows, corrected_samples
 from wattloom.sources.dataset import Dataset, Resolution
 from wattloom.sources.filesystem import StateFile
 from wattloom.sources.maintenance import rewrite
+from wattloom.sources.snapshots import Snapshot
 from wattloom.sources.tables import read_table, stream_table
 from wattloom.streaming.runner import drain
 from wattloom.workspace import cached, job_folder, materialize
@@ -77,7 +78,7 @@ def _update_minutes(spark: SparkSession, data_dir: str, folder: str, files_per_b
     sensors = materialize(component_sensors(cables))
     archive = complete_rows(read_table(spark, data_dir, "telemetry"))
     log = Dataset(f"{folder}/samples", archive.schema, "ts", Resolution.DAY)
-    mapping = Dataset(f"{folder}/sensors", sensors.schema)
+    mapping = Snapshot(Dataset(f"{folder}/sensors", sensors.schema))
     stale, unscored = _day_list(spark, folder, "stale"), _day_list(spark, folder, "unscored")
 
     def of_tags(rows: DataFrame, tags: DataFrame) -> DataFrame:
@@ -91,7 +92,7 @@ def _update_minutes(spark: SparkSession, data_dir: str, folder: str, files_per_b
         if stale.state.load() is not None and not added.isEmpty():
             log.append(of_tags(archive, added))
         stale.add_days_of(of_tags(log.read(spark), changed))
-        mapping.replace_all(sensors)
+        mapping.publish(sensors)
 
     def take(batch: DataFrame, _: int) -> None:
         with cached(of_tags(batch, sensors)) as rows:

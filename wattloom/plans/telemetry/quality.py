@@ -12,7 +12,7 @@ from wattloom.operators.partitioning import key_hash
 from wattloom.operators.quantiles import median_and_deviation
 from wattloom.operators.selection import find_duplicates
 from wattloom.plans.telemetry.series import ARRIVAL_ORDER, SAMPLE_KEYS, complete_rows, corrected_samples, read_samples
-from wattloom.sources.dataset import Dataset
+from wattloom.sources.snapshots import publish_snapshot
 from wattloom.sources.tables import read_table
 from wattloom.workspace import job_folder, materialize
 
@@ -123,9 +123,8 @@ def telemetry_duplicate_audit(
     if day is not None:
         rows = filter_period(rows, "ts", day, day + DAY)
     repeats = find_duplicates(rows, SAMPLE_KEYS, ARRIVAL_ORDER).withColumn("audit_day", F.col("ts").cast("date"))
-    listing = Dataset(job_folder(spark, out_dir, "telemetry_duplicates"), repeats.schema, file_format="json")
-    listing.replace_all(repeats, order=[*SAMPLE_KEYS, *ARRIVAL_ORDER, "copy_no"])
-    return listing.read(spark).select("audit_day", "ts", "tag", "id", "reading")
+    path, order = job_folder(spark, out_dir, "telemetry_duplicates"), [*SAMPLE_KEYS, *ARRIVAL_ORDER, "copy_no"]
+    return publish_snapshot(repeats, path, order, file_format="json").select("audit_day", "ts", "tag", "id", "reading")
 
 
 def telemetry_gaps(spark: SparkSession, data_dir: str, *, longer_than: timedelta = HOUR) -> DataFrame:

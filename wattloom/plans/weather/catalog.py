@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wattloom.functions.times import HOUR, steps_between
 from wattloom.operators.partitioning import spread
 from wattloom.sources.tables import read_table
-from wattloom.sources.weather import SERIES_HOUR, weather_fields, weather_values
+from wattloom.sources.weather import DEPLOYED_MODEL, SERIES_HOUR, weather_fields, weather_values
 
 
 def series_coverage(values: DataFrame) -> DataFrame:
@@ -21,6 +21,7 @@ def series_coverage(values: DataFrame) -> DataFrame:
     )
 
 
-def weather_series_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the coordinates and years available for each weather type, and how complete each series is."""
-    return series_coverage(weather_values(weather_fields(spread(read_table(spark, data_dir, "weather_files")))))
+def weather_series_catalog(spark: SparkSession, data_dir: str, *, model: str = DEPLOYED_MODEL) -> DataFrame:
+    """List the coordinates and years that a model has for each weather type, and how complete each series is."""
+    files = read_table(spark, data_dir, "weather_files").where(F.col("model") == model)
+    return series_coverage(weather_values(weather_fields(spread(files))))

@@ -11,9 +11,9 @@ from wattloom.operators.aggregates import resample
 from wattloom.operators.cleaning import filter_period, filter_values, recode
 from wattloom.operators.partitioning import spread
 from wattloom.operators.regression import fit_plane
-from wattloom.sources.dataset import Dataset
+from wattloom.sources.snapshots import publish_snapshot
 from wattloom.sources.tables import read_table
-from wattloom.sources.weather import weather_fields, weather_values
+from wattloom.sources.weather import DEPLOYED_MODEL, weather_fields, weather_values
 from wattloom.workspace import checkpoint, job_folder
 
 # The weather type that drives each kind of production.
@@ -85,13 +85,18 @@ def predict_renewables(hours: DataFrame, model: DataFrame) -> DataFrame:
 
 
 def renewables_from_weather(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, train_until: datetime = datetime(2021, 11, 1)
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    weather_model: str = DEPLOYED_MODEL,
+    train_until: datetime = datetime(2021, 11, 1),
 ) -> DataFrame:
     """Learn wind and solar production from weather forecasts, save the model and predict later hours a day ahead.
 
     A prediction uses only the weather files that had arrived before its UTC day began.
     """
-    fields = weather_fields(spread(read_table(spark, data_dir, "weather_files")))
+    fields = weather_fields(spread(read_table(spark, data_dir, "weather_files").where(F.col("model") == weather_model)))
     tiles = checkpoint(tile_forecasts(weather_values(filter_values(fields, {"weather_type": list(DRIVEN_BY)}))))
     produced = checkpoint(hourly_production(read_table(spark, data_dir, "meter_readings")))
 
@@ -100,6 +105,5 @@ def renewables_from_weather(
 
     past, later = filter_period(produced, "hour_utc", end=train_until), filter_period(produced, "hour_utc", train_until)
     model = train_renewables_model(with_weather(past, moment(train_until)))
-    saved = Dataset(job_folder(spark, out_dir, "renewables_model"), model.schema)
-    saved.replace_all(model)
-    return predict_renewables(with_weather(later, floor_time(F.col("hour_utc"), DAY)), saved.read(spark))
+    saved = publish_snapshot(model, job_folder(spark, out_dir, "renewables_model"))
+    return predict_renewables(with_weather(later, floor_time(F.col("hour_utc"), DAY)), saved)

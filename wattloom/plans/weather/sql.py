@@ -5,7 +5,9 @@ WEATHER_VALUES = """(
         SELECT * EXCLUDE (file_text), if(json_valid(file_text), file_text, NULL)::JSON AS content,
                try_cast(content->'lats' AS DOUBLE[]) AS lats, try_cast(content->'lons' AS DOUBLE[]) AS lons,
                json_extract(content, '$.fields[*]') AS fields
-        FROM weather_files WHERE run_at IS NOT NULL),
+        FROM weather_files WHERE run_at IS NOT NULL AND model = 'harmonie'
+          AND list_has_all(['DOUBLE', 'BIGINT', 'UBIGINT'],
+                           json_type(content, '$.lats[*]') || json_type(content, '$.lons[*]'))),
     fields AS (
         SELECT * EXCLUDE (sent), sent->>'type' AS weather_type, try_cast(sent->>'step' AS DOUBLE) AS step,
                json_extract(sent, '$.values[*]') AS entries
@@ -13,11 +15,11 @@ WEATHER_VALUES = """(
               FROM files)
         WHERE json_type(sent, '$.type') = 'VARCHAR' AND json_type(sent, '$.step') IN ('DOUBLE', 'BIGINT', 'UBIGINT'))
     SELECT weather_type, lats[point // len(lons) + 1] AS lat, lons[point % len(lons) + 1] AS lon,
-           run_at + to_hours(step::INT) AS hour_utc, try_cast(entry AS DOUBLE) AS value, file_id, model, run_at,
-           arrived_at, field_no
+           date_trunc('hour', run_at + to_hours(step::INT)) AS hour_utc, try_cast(entry AS DOUBLE) AS weather_value,
+           run_at, file_id, field_no, point
     FROM (SELECT * EXCLUDE (entries), unnest(entries) AS entry, generate_subscripts(entries, 1) - 1 AS point FROM fields
           WHERE step >= 0 AND step = floor(step) AND len(entries) = len(lats) * len(lons))
-    WHERE json_type(entry) IN ('DOUBLE', 'BIGINT', 'UBIGINT') AND lat IS NOT NULL AND lon IS NOT NULL)"""
+    WHERE json_type(entry) IN ('DOUBLE', 'BIGINT', 'UBIGINT'))"""
 
 WEATHER_SERIES_CATALOG = f"""
 SELECT weather_type, lat, lon, year(hour_utc)::INT AS data_year, count(DISTINCT hour_utc) AS n_hours,

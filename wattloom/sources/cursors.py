@@ -7,7 +7,7 @@ the order of its cursor column, so each task holds few ranges and nothing is shu
 """
 
 import calendar
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -55,28 +55,41 @@ class TimeExtract:
 def extract_by_id(source: DataFrame, extract: IdExtract, folder: str, max_ranges: int | None = None) -> Dataset:
     """Land the rows above the cursor with their ``range_start`` and ``range_end``, and return the landed dataset.
 
-    ``max_ranges`` limits one run, counted from the first range with rows. The cursor is the highest id landed. Its
-    range may still be filling up, and a run that finds higher ids there lands that range again.
+    ``max_ranges`` limits one run, counted from the first range with rows. The cursor is the highest id landed, and its
+    range may still be filling up. Each run therefore adds a piece to a range, in a folder named by the cursor that it
+    was ``landed_after``, and no landed row is written again.
+
+    A run notes its last id before it writes. After a stop, the next run first lands exactly those ids in the same
+    folders, however far the source has grown and whatever its own limit is.
     """
-    state = StateFile(source.sparkSession, f"{folder}/cursor.json")
-    identity, span = F.col(extract.column), extract.span
+    spark, identity, span = source.sparkSession, F.col(extract.column), extract.span
+    cursor, intent = StateFile(spark, f"{folder}/cursor.json"), StateFile(spark, f"{folder}/intent.json")
 
     offset = F.pmod(identity - extract.start - 1, F.lit(span)) + 1
     labelled = source.withColumn("range_start", identity - offset).withColumn("range_end", F.col("range_start") + span)
-    landing = _landing(folder, labelled, extract.records_per_file)
 
-    def start_of_range(value: int) -> int:
-        return value - 1 - (value - extract.start - 1) % span
+    def piece(after: int, through: int) -> DataFrame:
+        rows = labelled.where((identity > after) & (identity <= through))
+        return rows.withColumn("landed_after", F.lit(after).cast("long"))
+
+    def land(after: int, through: int) -> None:
+        landing.replace_partitions(spread(piece(after, through)), clustered=True)
+        cursor.save({"last_id": through})
+
+    last_id = cursor.load({"last_id": extract.start})["last_id"]
+    landing = replace(_landing(folder, piece(last_id, last_id), extract.records_per_file), sub_keys=["landed_after"])
+    cut_short = intent.load()
+    if cut_short and cut_short["after"] == last_id:
+        land(**cut_short)
+        last_id = cut_short["through"]
 
-    last_id = state.load({"last_id": extract.start})["last_id"]
     lowest, highest = source.where(identity > last_id).agg(F.min(identity), F.max(identity)).first()
     if lowest is not None:
-        after = start_of_range(lowest)
         if max_ranges is not None:
-            highest = source.where(identity.between(lowest, after + max_ranges * span)).agg(F.max(identity)).first()[0]
-        pending = labelled.where((identity > after) & (identity <= highest))
-        landing.replace_partitions(spread(pending), clustered=True)
-        state.save({"last_id": highest})
+            limit = lowest - 1 - (lowest - extract.start - 1) % span + max_ranges * span
+            highest = source.where(identity.between(lowest, limit)).agg(F.max(identity)).first()[0]
+        intent.save({"after": last_id, "through": highest})
+        land(last_id, highest)
     return landing
 
 

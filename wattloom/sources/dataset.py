@@ -1,12 +1,13 @@
 """Stored datasets: Parquet or JSON files in folders such as ``year=2021/month=03/day=07``.
 
-Plain files have no locks, so a dataset must have one writer at a time.
+A dataset describes itself in ``_dataset.json``: how it is filed, and every column that any write has brought. Plain
+files have no locks, so a dataset must have one writer at a time.
 """
 
 import re
 import secrets
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass, replace
 from datetime import date, datetime, timedelta
 from enum import IntEnum
 
@@ -14,10 +15,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
+from wattloom.functions.json_values import PARSER_LIMITS
 from wattloom.functions.times import HOUR, ISO_FRACTION, moment, month_starts, step_number
-from wattloom.operators.cleaning import filter_period
+from wattloom.operators.cleaning import filter_period, recode
 from wattloom.session import temporary_settings
 from wattloom.sources import filesystem
+from wattloom.sources.filesystem import FolderSize, StateFile
+from wattloom.sources.schemas import widen
 
 # The values of a dataset's folder columns for one folder, as they are spelled in its path.
 Partition = tuple[str | None, ...]
@@ -27,6 +31,7 @@ _TIME_PARTS = {"year": F.year, "month": F.month, "day": F.day, "hour": F.hour, "
 # Spark does not hand conditions on times without a zone to Parquet, so an index holds the number of the hour.
 _INDEX = "_hour"
 
+_READ_OPTIONS = {"parquet": {}, "json": {"mode": "FAILFAST", **PARSER_LIMITS}}
 _WRITE_OPTIONS = {
     "parquet": {"compression": "snappy"},
     "json": {"ignoreNullFields": "false", "timestampNTZFormat": ISO_FRACTION},
@@ -69,12 +74,15 @@ class Resolution(IntEnum):
 class Dataset:
     """Where and how a table is stored.
 
-    Its folders are ``keys``, then the parts of ``time_column`` down to ``resolution``, then ``sub_keys``. With none
-    of these it is a snapshot. Key columns must not hold null or Spark's folder name for it. ``folder_prefix`` renames
-    the time folders for tables that have a column such as ``month`` of their own.
+    Its folders are ``keys``, then the parts of ``time_column`` down to ``resolution``, then ``sub_keys``. Key columns
+    must not hold null or Spark's folder name for it. ``folder_prefix`` renames the time folders for tables that have a
+    column such as ``month`` of their own.
 
     ``indexed_by`` names a timestamp column by whose hour Parquet files are sorted and marked. ``read_same_hours`` then
     skips the other hours of a folder, however coarse the ``resolution``.
+
+    ``schema`` has the columns that this handle reads and writes. Writers may differ in them: a file is never rewritten
+    for a column that it lacks, which is read as null. Drafts and other programs' folders are not ``described``.
     """
 
     path: str
@@ -87,6 +95,7 @@ class Dataset:
     max_records_per_file: int = 0
     folder_prefix: str = ""
     indexed_by: str | None = None
+    described: bool = True
 
     def __post_init__(self) -> None:
         if self.resolution and self.time_column not in self.schema.names:
@@ -95,6 +104,41 @@ class Dataset:
         if clashes:
             raise ValueError(f"the columns {sorted(clashes)} clash with folder names: set a folder_prefix")
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "Dataset | None":
+        """The dataset at ``path`` with all its columns, without a look at its files. None if it has no description."""
+        description = _description_file(spark, path).load()
+        return description and cls.from_description(path, description)
+
+    @classmethod
+    def from_description(cls, path: str, description: Mapping) -> "Dataset":
+        """The inverse of ``description``."""
+        schema, resolution = StructType.fromJson(description["schema"]), Resolution.named(description["resolution"])
+        return cls(path, **{**description, "schema": schema, "resolution": resolution})
+
+    def description(self) -> dict:
+        """Everything but the path, as JSON values."""
+        plain = {"schema": self.schema.jsonValue(), "resolution": self.resolution.name.lower()}
+        lists = {"keys": list(self.keys), "sub_keys": list(self.sub_keys)}
+        return {name: value for name, value in {**vars(self), **plain, **lists}.items() if name != "path"}
+
+    def widened(self, spark: SparkSession) -> "Dataset":
+        """This dataset with the stored columns as well as its own. It must be filed as the stored one is."""
+        stored = Dataset.open(spark, self.path)
+        if stored is None:
+            is_adopted = self.described and self.file_format == "parquet" and self.has_data(spark)
+            return self.with_columns_in(spark, [self.path] if is_adopted else [])
+        if stored._filing != self._filing:
+            raise ValueError(f"{self.path} is filed as {stored._filing}, not as {self._filing}")
+        return replace(self, schema=widen(stored.schema, self.schema))
+
+    def with_columns_in(self, spark: SparkSession, folders: Sequence[str]) -> "Dataset":
+        """This dataset with the columns of all Parquet files under some folders as well. Tasks read their footers."""
+        found = StructType()
+        if any(filesystem.any_data_file(spark, folder) for folder in folders):
+            found = spark.read.parquet(*folders, mergeSchema=True, recursiveFileLookup=True).drop(_INDEX).schema
+        return replace(self, schema=widen(found, self.schema))
+
     @property
     def folders(self) -> list[str]:
         """The names of the folder levels, outermost first."""
@@ -104,6 +148,14 @@ class Dataset:
     def _time_folders(self) -> list[str]:
         return [self.folder_prefix + part for part in list(_TIME_PARTS)[: self.resolution]]
 
+    @property
+    def _filing(self) -> str:
+        return f"{self.file_format} in {self.folders}" + (f" by {self.time_column}" if self.resolution else "")
+
+    def folder_of(self, partition: Partition) -> str:
+        """The path of a partition within the dataset."""
+        return "/".join(map(_folder_name, self.folders, partition))
+
     def period_start(self) -> Column:
         """The start of the period that a row is filed under."""
         return _first_moment([part(self.time_column) for part in list(_TIME_PARTS.values())[: self.resolution]])
@@ -116,19 +168,13 @@ class Dataset:
         """All rows. A dataset that was never written is empty."""
         return self.read_range(spark)
 
-    def read_range(self, spark: SparkSession, start: date | None = None, end: date | None = None) -> DataFrame:
-        """The rows with ``start <= time < end``, read only from the folders that the range touches."""
-        successor, publishing = self._successor(spark)
-        if publishing.load():
-            return filter_period(successor.read(spark), self.time_column, start, end)
-        rows = self._scan(spark, self._roots_of(spark, start, end))
-        if self.resolution:
-            # Separate bounds on year, month and day would go wrong at a year end, so they are compared as one time.
-            folder_start = _first_moment([F.col(name) for name in self._time_folders])
-            if start is not None:
-                rows = rows.where(folder_start >= moment(self.resolution.period_of(start)[0]))
-            if end is not None:
-                rows = rows.where(folder_start < moment(end))
+    def read_range(
+        self, spark: SparkSession, start: date | None = None, end: date | None = None, without: Sequence[Partition] = ()
+    ) -> DataFrame:
+        """The rows with ``start <= time < end``, from only the folders that the range touches, ``without`` some."""
+        rows = self._in_periods(self._with_draft(self._scan(spark, self._roots_of(spark, start, end))), start, end)
+        if without:
+            rows = rows.where(~self._is_in(without))
         return filter_period(rows, self.time_column, start, end).drop(*self._time_folders, _INDEX)
 
     def read_period(self, spark: SparkSession, time: date, length: Resolution | None = None) -> DataFrame:
@@ -136,9 +182,10 @@ class Dataset:
         length = self.resolution if length is None else length
         return self.read_range(spark, *length.period_of(time)) if length else self.read(spark)
 
-    def read_partitions(self, spark: SparkSession, partitions: Sequence[Partition]) -> DataFrame:
+    def read_partitions(self, spark: SparkSession, partitions: Collection[Partition]) -> DataFrame:
         """The rows of some folders. No other folder is listed, and a missing one counts as empty."""
-        return self._scan(spark, self.stored_paths(spark, partitions)).drop(*self._time_folders, _INDEX)
+        stored = self._scan(spark, self.stored_paths(spark, partitions))
+        return self._with_draft(stored, partitions).drop(*self._time_folders, _INDEX)
 
     def read_around(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions that ``rows`` belong in."""
@@ -152,58 +199,91 @@ class Dataset:
             return self.read_around(rows)
         folders = self._with_time_parts(rows).groupBy(*map(self._folder_text, self.folders))
         # One row per folder, with at most one number per calendar hour.
-        touched = folders.agg(F.collect_set(self._hour_number())).collect()
-        hours = ", ".join({str(hour) for row in touched for hour in row[-1]}) or "null"
-        stored = self._scan(spark, self.stored_paths(spark, [row[:-1] for row in touched]))
+        touched = {row[:-1]: row[-1] for row in folders.agg(F.collect_set(self._hour_number())).collect()}
+        hours = ", ".join({str(hour) for numbers in touched.values() for hour in numbers}) or "null"
+        stored = self._with_draft(self._scan(spark, self.stored_paths(spark, touched)), touched)
         return stored.where(f"{_INDEX} is null or {_INDEX} in ({hours})").drop(*self._time_folders, _INDEX)
 
-    def stored_paths(self, spark: SparkSession, partitions: Sequence[Partition]) -> list[str]:
+    def stored_paths(self, spark: SparkSession, partitions: Collection[Partition]) -> list[str]:
         """The paths of those partitions that exist."""
-        children = ["/".join(map(_folder_name, self.folders, partition)) for partition in partitions]
-        return filesystem.existing_children(spark, self.path, children)
+        return filesystem.existing_children(spark, self.path, list(map(self.folder_of, partitions)))
+
+    def folder_sizes(self, spark: SparkSession, partitions: Collection[Partition]) -> dict[Partition, FolderSize]:
+        """The files and bytes of those partitions that have any file."""
+        sizes = filesystem.folder_sizes(spark, self.path, list(map(self.folder_of, partitions)))
+        return {partition: size for partition, size in zip(partitions, sizes) if size.n_files}
 
     def partition_sizes(self, rows: DataFrame) -> dict[Partition, int]:
         """The partitions that ``rows`` belong in, with the number of rows for each: one entry per folder."""
-        sizes = self._with_time_parts(rows).groupBy(*self.folders).agg(F.count("*").alias("_size"))
+        sizes = self._with_time_parts(rows).groupBy(*self.folders).agg(F.count("*").alias("_size")).where("_size > 0")
         return {row[:-1]: row[-1] for row in sizes.select(*map(self._folder_text, self.folders), "_size").collect()}
 
+    def split_by_partition(self, rows: DataFrame, partitions: Collection[Partition]) -> tuple[DataFrame, DataFrame]:
+        """The rows that belong in some partitions, and all others."""
+        placed, belongs = self._with_time_parts(rows), self._is_in(partitions)
+        return placed.where(belongs).select(*rows.columns), placed.where(~belongs).select(*rows.columns)
+
+    def census(
+        self,
+        spark: SparkSession,
+        start: date | None = None,
+        end: date | None = None,
+        partitions: Collection[Partition] | None = None,
+    ) -> DataFrame:
+        """The ``partition``, ``period_start``, ``n_files`` and ``n_rows`` of each folder that a range touches.
+
+        Given ``partitions``, only those are listed. Of Parquet files, no more than the footers is read.
+        """
+        paths = self._roots_of(spark, start, end) if partitions is None else self.stored_paths(spark, partitions)
+        rows = self._in_periods(self._scan(spark, paths), start, end)
+        files = rows.groupBy(*self.folders, F.input_file_name()).agg(F.count("*").alias("_size"))
+        period = _first_moment([F.col(name) for name in self._time_folders]) if self.resolution else F.lit(None)
+        return files.groupBy(
+            F.array(*map(self._folder_text, self.folders)).cast("array<string>").alias("partition"),
+            period.cast("timestamp_ntz").alias("period_start"),
+        ).agg(F.count("*").alias("n_files"), F.sum("_size").alias("n_rows"))
+
     def append(self, rows: DataFrame, clustered: bool = False) -> None:
         """Add rows. Pass ``clustered`` if each task has rows for only a few partitions, to save a shuffle."""
+        self._describe(rows.sparkSession)
         self._write(rows, "append", clustered)
 
-    def replace_all(self, rows: DataFrame, order: Sequence[Column | str] = ()) -> None:
-        """Replace the whole dataset, a snapshot in the given ``order``, so that a failure never leaves it unreadable.
-
-        If there is old content, the rows are first written aside. Until that has succeeded the old content stays, and
-        while they are being put in place ``read`` takes them from there.
-        """
-        spark = rows.sparkSession
-        successor, publishing = self._successor(spark)
-
-        def write(content: DataFrame) -> None:
-            self.overwrite(content.orderBy(*order) if order else content)
-
-        def publish() -> None:
-            write(successor.read(spark))
-            publishing.save(False)
-
-        if publishing.load():
-            publish()
-        if not self.has_data(spark):
-            write(rows)
-            return
-        successor.overwrite(rows)
-        publishing.save(True)
-        publish()
-
-    def overwrite(self, rows: DataFrame) -> None:
+    def overwrite(self, rows: DataFrame, clustered: bool = False) -> None:
         """Replace the whole dataset in one write, which drops the old content first. That suits drafts and copies."""
-        self._write(rows, "overwrite", partitionOverwriteMode="static")
+        self._write(rows, "overwrite", clustered, partitionOverwriteMode="static")
+        if self.described:
+            _description_file(rows.sparkSession, self.path).save(self.description())
 
     def replace_partitions(self, rows: DataFrame, clustered: bool = False) -> None:
         """Replace the partitions that ``rows`` belong in and leave all others alone. ``clustered`` is as for append."""
+        if not self.folders:
+            self.overwrite(rows, clustered)
+            return
+        self._describe(rows.sparkSession)
         self._write(rows, "overwrite", clustered, partitionOverwriteMode="dynamic")
 
+    def in_files(self, stored: DataFrame, n_files: Mapping[Partition, int]) -> DataFrame:
+        """Cluster rows that are read from Parquet so that a write gives each partition at most its ``n_files``."""
+        several = {_key_of(partition): number for partition, number in n_files.items() if number > 1}
+        # A row's place tells even equal rows apart, and is the same when a task is repeated.
+        place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+        file_number = F.pmod(place, recode(self._folder_key(), several, 1)) if several else F.lit(0)
+        return self._with_time_parts(stored).repartition(*self.folders, file_number)
+
+    def draft(self, spark: SparkSession) -> tuple["Dataset", StateFile]:
+        """Where a rewrite puts the new content first, and its plan. While there is a plan, reads use the draft."""
+        parent, slash, name = self.path.rstrip("/").rpartition("/")
+        # A dataset without folders is replaced whole, which its draft has to outlive.
+        folder = f"{self.path}/_rewrite" if self.folders else f"{parent}{slash}_{name}.rewrite"
+        return Dataset(f"{folder}/rows", self.schema, described=False), StateFile(spark, f"{folder}/pending.json")
+
+    def _describe(self, spark: SparkSession) -> None:
+        """This comes before the write, so a stop can leave a column of nulls but never a hidden one."""
+        if self.described:
+            saved, description = _description_file(spark, self.path), self.widened(spark).description()
+            if saved.load() != description:
+                saved.save(description)
+
     def _write(self, rows: DataFrame, mode: str, clustered: bool = False, **options: str) -> None:
         rows = self._with_time_parts(rows.select(*self.schema.names))
         if self.folders and not clustered:
@@ -218,12 +298,6 @@ class Dataset:
         with temporary_settings(rows.sparkSession, _USE_ALL_CORES if self.folders else {}):
             rows.write.save(self.path, self.file_format, mode, self.folders, **options)
 
-    def _successor(self, spark: SparkSession) -> tuple["Dataset", filesystem.StateFile]:
-        """Where ``replace_all`` writes first, and whether that is being published. Both outlive an overwrite."""
-        parent, slash, name = self.path.rstrip("/").rpartition("/")
-        folder = f"{parent}{slash}_{name}.next"
-        return Dataset(f"{folder}/rows", self.schema), filesystem.StateFile(spark, f"{folder}/publishing.json")
-
     def _hour_number(self) -> Column:
         return step_number(F.col(self.indexed_by), HOUR)
 
@@ -237,6 +311,23 @@ class Dataset:
             return F.lpad(F.col(folder).cast("string"), 2, "0")
         return F.col(folder).cast("string")
 
+    def _folder_key(self) -> Column:
+        """``_key_of`` a row's partition."""
+        return F.concat_ws("\0", *(F.coalesce(self._folder_text(name), F.lit("")) for name in self.folders))
+
+    def _is_in(self, partitions: Collection[Partition]) -> Column:
+        return self._folder_key().isin(*map(_key_of, partitions))
+
+    def _in_periods(self, scan: DataFrame, start: date | None, end: date | None) -> DataFrame:
+        """Separate bounds on year, month and day would go wrong at a year end, so they are compared as one time."""
+        if self.resolution:
+            folder_start = _first_moment([F.col(name) for name in self._time_folders])
+            if start is not None:
+                scan = scan.where(folder_start >= moment(self.resolution.period_of(start)[0]))
+            if end is not None:
+                scan = scan.where(folder_start < moment(end))
+        return scan
+
     def _roots_of(self, spark: SparkSession, start: date | None, end: date | None) -> list[str]:
         """The folders to list for a range. Spark prunes only after listing, which is slow for years of files."""
         if start is None or end is None or self.keys or self.resolution < Resolution.MONTH:
@@ -252,15 +343,25 @@ class Dataset:
             schema.add(_INDEX, "long")
         if not paths:
             return spark.createDataFrame([], schema).limit(0)
-        rows = spark.read.load(paths, self.file_format, schema, basePath=self.path, mode="FAILFAST")
+        rows = spark.read.load(paths, self.file_format, schema, basePath=self.path, **_READ_OPTIONS[self.file_format])
         # Spark reads the folder of an empty text back as null.
         text_keys = [name for name in self.folders if schema[name].dataType == StringType()]
         return rows.withColumns({name: F.coalesce(name, F.lit("")) for name in text_keys}).select(*schema.names)
 
+    def _with_draft(self, scan: DataFrame, partitions: Collection[Partition] | None = None) -> DataFrame:
+        """Take the folders of an unfinished rewrite from its draft: their own files may be old, new or missing."""
+        draft, pending = self.draft(scan.sparkSession)
+        plan = pending.load()
+        if plan is None:
+            return scan
+        drafted = self._with_time_parts(draft._scan(scan.sparkSession, [draft.path]))
+        if partitions is not None:
+            drafted = drafted.where(self._is_in(partitions))
+        return scan.where(~self._is_in(plan["partitions"])).unionByName(drafted, allowMissingColumns=True)
+
 
-def stored_schema(spark: SparkSession, path: str) -> StructType:
-    """The columns in one file of a Parquet dataset, found without listing all its folders."""
-    return spark.read.parquet(filesystem.any_data_file(spark, path)).drop(_INDEX).schema
+def _description_file(spark: SparkSession, path: str) -> StateFile:
+    return StateFile(spark, f"{path}/_dataset.json")
 
 
 def _first_moment(parts: list[Column]) -> Column:
@@ -268,6 +369,10 @@ def _first_moment(parts: list[Column]) -> Column:
     return F.make_timestamp_ntz(*parts, *map(F.lit, (1, 1, 1, 0, 0, 0)[len(parts) :]))
 
 
+def _key_of(partition: Partition) -> str:
+    return "\0".join(value or "" for value in partition)
+
+
 def _folder_name(column: str, value: str | None) -> str:
     """The name that Spark gives the folder of one partition value."""
     escaped = re.sub(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""", lambda char: f"%{ord(char[0]):02X}", value or "")

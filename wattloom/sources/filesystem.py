@@ -4,12 +4,27 @@ import json
 from collections.abc import Iterator
 from contextlib import suppress
 from dataclasses import dataclass
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
 
 _DRAFT_SUFFIX = ".draft"
 
+# Opening a file costs about as much as reading this many bytes of it.
+_SMALL_FILE_BYTES = 4 << 20
+
+
+class FolderSize(NamedTuple):
+    """What a folder holds, at any depth."""
+
+    n_files: int
+    n_bytes: int
+
+    @property
+    def has_small_files(self) -> bool:
+        """Whether fewer files would be quicker to read."""
+        return self.n_bytes < self.n_files * _SMALL_FILE_BYTES
+
 
 def _hadoop(spark: SparkSession):
     return spark._jvm.org.apache.hadoop.fs
@@ -34,6 +49,34 @@ def existing_children(spark: SparkSession, folder: str, children: list[str]) ->
     return [f"{folder}/{child}" for child in children if file_system.exists(location.suffix(f"/{child}"))]
 
 
+def existing(spark: SparkSession, paths: list[str]) -> list[str]:
+    """Those of some paths on one file system that exist."""
+    if not paths:
+        return []
+    file_system, hadoop_path = _locate(spark, paths[0])[0], _hadoop(spark).Path
+    return [path for path in paths if file_system.exists(hadoop_path(path))]
+
+
+def folder_sizes(spark: SparkSession, folder: str, children: list[str]) -> list[FolderSize]:
+    """The size of each relative path under ``folder``. One that does not exist is empty."""
+    file_system, location = _locate(spark, folder)
+
+    def size_of(child) -> FolderSize:
+        if not file_system.exists(child):
+            return FolderSize(0, 0)
+        summary = file_system.getContentSummary(child)
+        return FolderSize(summary.getFileCount(), summary.getLength())
+
+    return [size_of(location.suffix(f"/{child}")) for child in children]
+
+
+def qualified(spark: SparkSession, path: str) -> tuple[str, str]:
+    """A path with its file system: as Spark spells it, and as a URI."""
+    file_system, location = _locate(spark, path)
+    location = file_system.makeQualified(location)
+    return location.toString().rstrip("/"), location.toUri().toASCIIString()
+
+
 def _visible_entries(spark: SparkSession, folder: str) -> Iterator:
     """What a folder holds besides the hidden markers and work folders that readers skip."""
     file_system, location = _locate(spark, folder)
@@ -50,15 +93,16 @@ def has_data(spark: SparkSession, folder: str) -> bool:
     return next(_visible_entries(spark, folder), None) is not None
 
 
-def any_data_file(spark: SparkSession, folder: str) -> str:
-    """The path of some visible file at any depth under a folder."""
-    unsearched = [folder]
+def any_data_file(spark: SparkSession, folder: str) -> str | None:
+    """The relative path of some visible file at any depth under a folder, if there is one."""
+    unsearched = [""]
     while unsearched:
-        for entry in _visible_entries(spark, unsearched.pop()):
+        parent = unsearched.pop()
+        for entry in _visible_entries(spark, f"{folder}/{parent}"):
             if entry.isFile():
-                return entry.getPath().toString()
-            unsearched.append(entry.getPath().toString())
-    raise FileNotFoundError(f"there is no data in {folder}")
+                return parent + entry.getPath().getName()
+            unsearched.append(f"{parent}{entry.getPath().getName()}/")
+    return None
 
 
 @dataclass(frozen=True)

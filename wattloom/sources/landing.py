@@ -1,31 +1,54 @@
 """Reading files straight from a landing folder."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from wattloom.errors import require_none
+from wattloom.functions.json_values import PARSER_LIMITS
 from wattloom.functions.times import utc_clock
+from wattloom.sources.filesystem import existing
+from wattloom.sources.json_arrays import split_array_records
+from wattloom.sources.listing import literal_path
+from wattloom.sources.uploads import upload_records
+
+logger = logging.getLogger(__name__)
+
+# A larger file is divided between tasks. That takes more steps, and gives the same rows.
+WHOLE_FILE_BYTES = 16 << 20
 
 _FILE_PATH = r"/([^/]+)/(\d+)/(?:(\d{4}-\d\d-\d\d)/)?(\d+)\.(\w+)\z"
 
 
-def unseen_files(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
-    """A stream reader that takes every file once, oldest first."""
+def unseen_files(spark: SparkSession, files_per_batch: int, bytes_per_batch: int | None = None) -> DataStreamReader:
+    """A stream reader that takes every file once, oldest first. Spark takes one limit: on bytes, if that is given."""
+    limit = {"maxBytesPerTrigger": bytes_per_batch} if bytes_per_batch else {"maxFilesPerTrigger": files_per_batch}
     # By default Spark passes over files that are a week older than the newest, but no delivery is too late here.
-    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    return spark.readStream.options(**limit, maxFileAge="36500d")
 
 
-def stream_text_files(spark: SparkSession, root: str, files_per_batch: int) -> DataFrame:
-    """The UTF-8 files at any depth under ``root``, as a stream of ``path``, ``arrived_at`` and ``file_text``.
+def landed_records(files: DataFrame, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+    """The ``upload_records`` of one batch of ``list_files``, with ``path`` and ``arrived_at``, whatever their size.
 
-    A file must appear whole, as it does when it is written under a hidden name and then renamed. Spark passes over
-    files of no bytes.
+    An empty file is broken. A large broken file is left where it is, so its ``broken_text`` is null. A file that has
+    been withdrawn since it was listed is logged and passed over.
     """
-    reader = unseen_files(spark, files_per_batch).format("binaryFile").option("recursiveFileLookup", True)
-    files = reader.schema("path string, modificationTime timestamp, length long, content binary").load(root)
-    arrived_at = utc_clock(F.col("modificationTime")).alias("arrived_at")
-    return files.select("path", arrived_at, F.col("content").cast("string").alias("file_text"))
+    spark, sizes = files.sparkSession, dict(files.select("path", "n_bytes").collect())
+    present = existing(spark, list(sizes))
+    if withdrawn := sizes.keys() - present:
+        logger.warning("%d listed files are gone, such as %s", len(withdrawn), min(withdrawn))
+
+    texts = files.where("n_bytes = 0").select("path", F.lit("").alias("file_text"))
+    if small := [literal_path(path) for path in present if 0 < sizes[path] <= whole_file_bytes]:
+        whole = spark.read.load(small, "binaryFile", recursiveFileLookup=True)
+        texts = texts.union(whole.select("path", F.col("content").cast("string")))
+    records = upload_records(texts, ["path"]).withColumn("record_no", F.col("record_no").cast("long"))
+    if large := [literal_path(path) for path in present if sizes[path] > whole_file_bytes]:
+        records = records.unionByName(split_array_records(spark, large), allowMissingColumns=True)
+    return records.join(F.broadcast(files.select("path", "arrived_at")), "path", "left")
 
 
 def read_landing_folder(spark: SparkSession, root: str) -> DataFrame:
@@ -49,6 +72,18 @@ def read_landing_folder(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def read_json_records(spark: SparkSession, path: str, schema: StructType | str, lines: bool = False) -> DataFrame:
-    """Read a folder of trusted files, each a JSON array of records or, with ``lines``, one record per line."""
-    return spark.read.json(path, schema, multiLine=not lines, mode="FAILFAST")
+def read_json_records(
+    spark: SparkSession, path: str, schema: StructType | str, lines: bool = False, origin: str | None = None
+) -> DataFrame:
+    """Read a file or folder of JSON arrays of records or, with ``lines``, of one record per line.
+
+    A file of any size is divided between tasks. A broken file, or a value that does not fit ``schema``, fails the read.
+    For arrays, a further column named ``origin`` can hold each record's ``path`` and ``record_no``.
+    """
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    if lines:
+        return spark.read.options(**PARSER_LIMITS).json(path, schema, mode="FAILFAST")
+    records = split_array_records(spark, [path])
+    require_none(records.where("record_no = 0").select("path"), "a file is not one valid JSON array")
+    typed = records.withColumn("record", F.col("record").cast(schema.toNullable()))
+    return typed.select("record.*", *([F.struct("path", "record_no").alias(origin)] if origin else []))

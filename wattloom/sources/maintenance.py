@@ -1,10 +1,11 @@
-"""Changing stored datasets: merging, upserting, deleting and compacting.
+"""Changing stored datasets: merging, replacing and deleting.
 
 Every change reads and writes only the partitions it touches, and can be repeated after a stop without losing or
 doubling rows. The stored rows are the only state, so no record is ever too late.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 from uuid import uuid4
@@ -13,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wattloom.operators.cleaning import in_period
 from wattloom.operators.joins import join_skewed
-from wattloom.operators.selection import last_per_key
 from wattloom.sources.dataset import Dataset, Partition, Resolution
 from wattloom.sources.filesystem import StateFile
+from wattloom.sources.schemas import conform
 from wattloom.workspace import cached, materialize
 
 
@@ -26,17 +28,24 @@ def merge_unique(dataset: Dataset, incoming: DataFrame) -> None:
     Records are compared whole, so a revision is stored beside the older record. Stored files are never rewritten, and
     of an indexed dataset only the hours of the incoming records are read.
     """
+    with unseen_records(dataset, incoming) as unseen:
+        dataset.append(unseen)
+
+
+@contextmanager
+def unseen_records(dataset: Dataset, incoming: DataFrame) -> Iterator[DataFrame]:
+    """The records that ``merge_unique`` would add, to be used before the dataset changes."""
     spark, columns = incoming.sparkSession, dataset.schema.names
     finish_rewrite(spark, dataset)
     if not dataset.has_data(spark):
-        dataset.append(incoming.select(*columns).distinct())
+        yield incoming.select(*columns).distinct()
         return
 
     with cached(incoming.select(*columns).distinct()) as new:
         # Only stored rows that could equal a new one go on. The cache tells Spark whether it can broadcast these.
         fingerprints = new.select(F.xxhash64(*columns).alias("_fingerprint"))
         stored = dataset.read_same_hours(new).join(fingerprints, F.xxhash64(*columns) == F.col("_fingerprint"), "semi")
-        dataset.append(join_skewed(new, stored, columns, "left_anti", match_nulls=True))
+        yield join_skewed(new, stored, columns, "left_anti", match_nulls=True)
 
 
 def append_new(dataset: Dataset, incoming: DataFrame, keys: Sequence[str]) -> None:
@@ -73,20 +82,28 @@ def load_once(dataset: Dataset, rows: DataFrame) -> None:
         under_way.save(False)
 
 
-def upsert(dataset: Dataset, incoming: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
-    """Keep, for each key, the stored or incoming row that is highest in ``order``. A key stays in one partition."""
-    rewrite(dataset, incoming, lambda stored: last_per_key(stored.unionByName(incoming), keys, order))
-
-
 def replace_groups(dataset: Dataset, incoming: DataFrame, groups: DataFrame) -> None:
     """Drop the stored rows that match a row of ``groups`` and add ``incoming``, which must lie within those groups."""
 
     def revise(stored: DataFrame) -> DataFrame:
-        return join_skewed(stored, groups, groups.columns, "left_anti", match_nulls=True).unionByName(incoming)
+        kept = join_skewed(stored, groups, groups.columns, "left_anti", match_nulls=True)
+        return kept.unionByName(incoming.select(*dataset.schema.names), allowMissingColumns=True)
 
     rewrite(dataset, groups, revise, may_empty=True)
 
 
+def replace_range(dataset: Dataset, incoming: DataFrame, start: date | None, end: date | None) -> None:
+    """Drop the stored rows with ``start <= time < end`` and add ``incoming``, which must lie within that range."""
+    incoming = incoming.select(*dataset.schema.names)
+
+    def revise(stored: DataFrame) -> DataFrame:
+        kept = stored.where(~F.coalesce(in_period(dataset.time_column, start, end), F.lit(False)))
+        return kept.unionByName(incoming, allowMissingColumns=True)
+
+    finish_rewrite(incoming.sparkSession, dataset)
+    rewrite(dataset, dataset.read_range(incoming.sparkSession, start, end).union(incoming), revise, may_empty=True)
+
+
 @dataclass(frozen=True)
 class Deletion:
     """What a delete took out: the rows' ids and their number."""
@@ -112,52 +129,74 @@ def delete_range(
     return Deletion(ids, ids.count())
 
 
-def compact(spark: SparkSession, dataset: Dataset, start: date | None = None, end: date | None = None) -> None:
-    """Pack the many small files that frequent merges leave behind into few, in the partitions of a time range."""
+def rewrite(
+    dataset: Dataset, touched: DataFrame, revise: Callable[[DataFrame], DataFrame], may_empty: bool = False
+) -> None:
+    """``rewrite_partitions`` for the partitions that the rows of ``touched`` belong in."""
+    spark = touched.sparkSession
     finish_rewrite(spark, dataset)
-    rewrite(dataset, dataset.read_range(spark, start, end), lambda stored: stored)
+    partitions = dataset.partition_sizes(touched) if dataset.has_data(spark) else []
+    rewrite_partitions(spark, dataset, partitions, revise, may_empty)
 
 
-def rewrite(
-    dataset: Dataset, touched: DataFrame, revise: Callable[[DataFrame], DataFrame], may_empty: bool = False
+def rewrite_partitions(
+    spark: SparkSession,
+    dataset: Dataset,
+    partitions: Collection[Partition],
+    revise: Callable[[DataFrame], DataFrame],
+    may_empty: bool = False,
+    n_files: Mapping[Partition, int] | None = None,
 ) -> None:
-    """Replace the partitions that the rows of ``touched`` belong in by ``revise`` of their stored rows.
+    """Replace some partitions by ``revise`` of their stored rows, which have every stored column.
 
     Spark replaces folders one by one, and a stop in between could lose stored rows. The new content is therefore
-    first written aside, and the next change finishes a replacement that was cut short. Pass ``may_empty`` if
-    ``revise`` can leave a partition without rows.
+    first written aside. Reads take it from there until it is in place, and the next change finishes a replacement that
+    was cut short. Pass ``may_empty`` if ``revise`` can leave a partition without rows, and ``n_files`` to limit each
+    partition's files.
     """
-    if not dataset.folders:
-        raise ValueError("only a partitioned dataset can be rewritten in parts; replace a snapshot whole")
-    spark = touched.sparkSession
     finish_rewrite(spark, dataset)
-    partitions = list(dataset.partition_sizes(touched)) if dataset.has_data(spark) else []
-    revised = revise(dataset.read_partitions(spark, partitions))
+    dataset = dataset.widened(spark)
+    revised = conform(revise(dataset.read_partitions(spark, partitions)), dataset.schema)
     if not dataset.stored_paths(spark, partitions):
-        dataset.replace_partitions(revised)
+        if dataset.folders or not dataset.has_data(spark):
+            dataset.replace_partitions(revised)
         return
 
-    draft, pending = _draft_of(spark, dataset)
+    draft, pending = dataset.draft(spark)
     draft.overwrite(revised)
     filled = dataset.partition_sizes(draft.read(spark)) if may_empty else partitions
-    pending.save({"emptied": [partition for partition in partitions if partition not in filled]})
+    pending.save(
+        {
+            "dataset": dataset.description(),
+            "partitions": list(partitions),
+            "emptied": [partition for partition in partitions if partition not in filled],
+            "n_files": n_files and list(n_files.items()),
+        }
+    )
     finish_rewrite(spark, dataset)
+    draft.overwrite(draft.read_partitions(spark, []))
 
 
 def finish_rewrite(spark: SparkSession, dataset: Dataset) -> None:
     """Put the content that a rewrite has written aside in place, if there is any."""
-    draft, pending = _draft_of(spark, dataset)
+    pending = dataset.draft(spark)[1]
     plan = pending.load()
     if plan is not None:
-        dataset.replace_partitions(draft.read(spark))
-        for partition in plan["emptied"]:
-            _overwrite_with_no_rows(spark, dataset, tuple(partition))
+        # The rewrite may know columns that the caller does not.
+        dataset = Dataset.from_description(dataset.path, plan["dataset"])
+        rows, n_files = dataset.draft(spark)[0].read(spark), {tuple(key): n for key, n in plan["n_files"] or ()}
+        dataset.replace_partitions(dataset.in_files(rows, n_files) if n_files else rows, clustered=bool(n_files))
+        empty_partitions(spark, dataset, list(map(tuple, plan["emptied"])))
         pending.save(None)
 
 
-def _draft_of(spark: SparkSession, dataset: Dataset) -> tuple[Dataset, StateFile]:
-    folder = f"{dataset.path}/_rewrite"
-    return Dataset(f"{folder}/rows", dataset.schema), StateFile(spark, f"{folder}/pending.json")
+def empty_partitions(spark: SparkSession, dataset: Dataset, partitions: Collection[Partition]) -> None:
+    """Replace the content of some partitions by no rows."""
+    for partition in partitions:
+        if dataset.folders:
+            _overwrite_with_no_rows(spark, dataset, partition)
+        else:
+            dataset.overwrite(dataset.read_partitions(spark, []))
 
 
 def _overwrite_with_no_rows(spark: SparkSession, dataset: Dataset, partition: Partition) -> None:

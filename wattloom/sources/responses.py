@@ -1,7 +1,7 @@
 """Responses of the metering service, which read ``{"d": {"results": [...]}}``.
 
-A source is asked for the same day several times as its values are revised. Every response is parsed once, against
-the declared fields, and only the chosen response of each source and day is passed on.
+A source is asked for the same day several times as its values are revised. Responses are chosen by their ids, and only
+the chosen ones are parsed against the declared fields, where they are read. No result is shuffled on the way.
 """
 
 from collections.abc import Sequence
@@ -13,9 +13,15 @@ from pyspark.sql import functions as F
 from wattloom.functions.json_values import accept_repeated_keys, parse_object
 from wattloom.functions.numbers import parse_number
 from wattloom.functions.times import DOTTED_MINUTES, DOTTED_SECONDS, parse_time
+from wattloom.operators.joins import join_skewed
 from wattloom.operators.partitioning import spread
+from wattloom.workspace import materialize
 
 TIME_FIELD = "UTC_HOUR_TEXT_FULL"
+SOURCE_DAY = ["source_id", "data_day"]
+
+# With more responses than this, their ids are not sent to every task and Spark joins them as it sees fit.
+MAX_BROADCAST_IDS = 5_000_000
 
 
 @dataclass(frozen=True)
@@ -64,38 +70,50 @@ SOLAR_FEED = ServiceFeed(
 SERVICE_FEEDS = {feed.name: feed for feed in (FLOW_FEED, PLANT_FEED, CONSUMPTION_FEED, SOLAR_FEED)}
 
 
-def screen_responses(files: DataFrame, feed: ServiceFeed, newest: bool = True) -> DataFrame:
-    """The results of each source's newest (or oldest) non-empty response for a day, and every broken response.
+def screen_responses(files: DataFrame, feed: ServiceFeed, newest: bool = True, audit: bool = False) -> DataFrame:
+    """The results of each source's newest (or oldest) non-empty response for a day, as a stored table.
 
     A result has ``source_id``, ``data_day``, ``file_id``, ``arrived_at``, ``result_no``, its fields as text under
     lower-case names, and ``timestamp_utc`` and ``value`` where they can be read. ``problem`` is null for a good
     result, else 'bad_time' or 'bad_value'. A broken response is one row with its ``file_text`` and 'broken_response'.
+
+    Each day's last response is tried first. Only where that is broken or empty are the day's others skimmed, to go back
+    as far as it takes. An ``audit`` skims all others, so that every broken response has its row.
     """
     accept_repeated_keys(files.sparkSession)
-    files = spread(files.where(F.col("feed") == feed.name).drop("feed", "file_bytes"))
-    parsed = files.withColumn("results", _results(F.col("file_text"), feed.fields))
+    files, pick = files.where(F.col("feed") == feed.name).drop("feed", "file_bytes"), F.max if newest else F.min
+    small = F.broadcast if files.count() <= MAX_BROADCAST_IDS else lambda rows: rows
+    texts = spread(files)
+
+    tried = small(files.groupBy(*SOURCE_DAY).agg(pick("file_id").alias("file_id")).select("file_id"))
+    first_try = materialize(parse_responses(texts.join(tried, "file_id", "left_semi"), feed))
+    failed = small(first_try.where("result_no is null").select(*SOURCE_DAY, F.lit(True).alias("has_failed")))
 
+    others = texts.join(tried, "file_id", "left_anti")
+    skimmed = count_results(join_skewed(others, failed, SOURCE_DAY, "left" if audit else "inner", match_nulls=True))
     # Broken responses form groups of their own, so that one pass both chooses responses and collects the broken.
+    groups = skimmed.groupBy(*SOURCE_DAY, F.expr("if(n_results is null, file_id, null)"))
+    wanted = pick(F.expr("if(n_results is null or n_results > 0 and has_failed, file_id, null)")).alias("file_id")
+    second_try = parse_responses(texts.join(small(groups.agg(wanted).select("file_id")), "file_id", "left_semi"), feed)
+    return first_try.where("result_no is not null or problem is not null").union(materialize(second_try))
+
+
+def parse_responses(files: DataFrame, feed: ServiceFeed) -> DataFrame:
+    """The rows of ``screen_responses`` for all of some responses. An empty one has a row without any result."""
+    parsed = files.withColumn("results", _results(F.col("file_text"), feed.fields))
     is_broken = F.col("results").isNull()
-    response = F.struct("file_id", "arrived_at", "results", F.when(is_broken, F.col("file_text")).alias("file_text"))
-    rank = F.when(is_broken | (F.size("results") > 0), F.col("file_id"))
-    chosen = (
-        parsed.groupBy("source_id", "data_day", F.when(is_broken, F.col("file_id")).alias("_broken_file"))
-        .agg((F.max_by if newest else F.min_by)(response, rank).alias("response"))
-        .where(F.col("response").isNotNull())
-        .select("source_id", "data_day", "_broken_file", "response.*")
-    )
+    flagged = parsed.withColumns({"_is_broken": is_broken, "file_text": F.when(is_broken, F.col("file_text"))})
 
-    results = chosen.select("*", F.posexplode_outer("results").alias("_index", "_result"))
+    results = flagged.select("*", F.posexplode_outer("results").alias("_index", "_result"))
     time = parse_time(F.col("_result")[TIME_FIELD], feed.time_format)
     typed = results.withColumns({"timestamp_utc": time, "value": parse_number(F.col("_result")[feed.value])})
     problem = (
-        F.when(F.col("_broken_file").isNotNull(), "broken_response")
+        F.when(F.col("_index").isNull(), F.when(F.col("_is_broken"), "broken_response"))
         .when(F.col("timestamp_utc").isNull(), "bad_time")
         .when(F.col("value").isNull() & F.col("_result")[feed.value].isNotNull(), "bad_value")
     )
     return typed.select(
-        *("source_id", "data_day", "file_id", "arrived_at"),
+        *(*SOURCE_DAY, "file_id", "arrived_at"),
         (F.col("_index") + 1).alias("result_no"),
         *(F.col("_result")[name].alias(name.lower()) for name in feed.fields),
         *("timestamp_utc", "value", "file_text"),
@@ -114,9 +132,9 @@ def all_results(screened: DataFrame) -> DataFrame:
 
 
 def count_results(files: DataFrame) -> DataFrame:
-    """Add ``n_results`` to responses of any feed: null for a broken one."""
+    """Add ``n_results`` to responses of any feed: null for a broken one. The parser skips over all fields."""
     accept_repeated_keys(files.sparkSession)
-    return files.withColumn("n_results", F.array_size(_results(F.col("file_text"), [TIME_FIELD])))
+    return files.withColumn("n_results", F.array_size(_results(F.col("file_text"), ["_none"])))
 
 
 def _results(text: Column, fields: Sequence[str]) -> Column:

@@ -76,9 +76,16 @@ def read_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     return read_table(spark, data_dir, "source_files").where(F.col("feed") == feed)
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """Read one input table as a stream of its files, oldest first and each file once."""
+def stream_table(
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    files_per_batch: int = FILES_PER_BATCH,
+    bytes_per_batch: int | None = None,
+) -> DataFrame:
+    """Read one input table as a stream of ``unseen_files``."""
     if not existing_children(spark, str(data_dir), [f"{name}.parquet"]):
         raise FileNotFoundError(f"there is no table {name} in {data_dir}")
+    reader = unseen_files(spark, files_per_batch, bytes_per_batch).schema(SCHEMAS[name])
     # A stream cannot be pointed at a single file, but a pattern matches a file as well as a folder.
-    return unseen_files(spark, files_per_batch).schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
+    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")

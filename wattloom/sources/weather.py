@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.functions.json_values import accept_repeated_keys, field, number_value, parse_object, string_value
-from wattloom.functions.times import HOUR
-from wattloom.operators.selection import last_per_key
+from wattloom.functions.times import HOUR, floor_time
+
+DEPLOYED_MODEL = "harmonie"
 
 SERIES_HOUR = ["weather_type", "lat", "lon", "hour_utc"]
 
-# Of several values for one hour, the latest run wins, then the file that was sent last, then the file's last field.
-FORECAST_ORDER = ["run_at", "file_id", "field_no"]
+# Of several values for one hour, the latest run wins, then the file that was sent last, then the last in that file.
+FORECAST_ORDER = ["run_at", "file_id", "field_no", "point"]
 
 _ORIGIN = ["file_id", "model", "run_at", "arrived_at"]
 
@@ -24,13 +25,14 @@ def weather_fields(files: DataFrame) -> DataFrame:
     """One row for each field of each file, with ``field_no`` from 1. ``problem`` is null if the field is usable.
 
     It is 'bad_type' unless the type is a text, 'bad_step' unless the step is a whole number from 0 on, and 'bad_values'
-    unless there is exactly one entry for each point. A file that is not valid JSON, or lacks an axis, its fields or the
-    time of its run, is one row with ``field_no`` 0 and 'bad_file'. Rows with a problem have their ``text``.
+    unless there is exactly one entry for each point. A file that is not valid JSON, or lacks an axis of numbers, its
+    fields or the time of its run, is one row with ``field_no`` 0 and 'bad_file'. Rows with a problem have a ``text``.
     """
     accept_repeated_keys(files.sparkSession)
     content = parse_object(F.col("file_text"), "lats: array<double>, lons: array<double>, fields: array<variant>")
     opened = files.withColumn("content", content).select(*_ORIGIN, "file_text", "content.*")
-    is_broken = F.expr("run_at is null or lats is null or lons is null or fields is null")
+    has_axes = "forall(concat(lats, lons), degrees -> degrees is not null)"
+    is_broken = F.expr(f"run_at is null or fields is null or {has_axes} is not true")
     checked = opened.select(
         *(*_ORIGIN, "lats", "lons"),
         is_broken.alias("is_broken"),
@@ -68,14 +70,10 @@ def weather_values(fields: DataFrame) -> DataFrame:
         "weather_type",
         F.expr("lats[int(point div size(lons))] as lat"),
         F.expr("lons[point % size(lons)] as lon"),
-        "hour_utc",
+        floor_time(F.col("hour_utc"), HOUR).alias("hour_utc"),
         number_value(F.col("entry")).alias("value"),
         *_ORIGIN,
         "field_no",
+        "point",
     )
-    return values.dropna(subset=["lat", "lon", "value"])
-
-
-def newest_forecasts(values: DataFrame) -> DataFrame:
-    """Of ``weather_values``, the one that counts for each type, point and hour."""
-    return last_per_key(values, SERIES_HOUR, FORECAST_ORDER)
+    return values.dropna(subset="value")

@@ -1,7 +1,8 @@
-"""The first sheet of ``.xlsx`` workbooks as grids of text.
+"""The first sheet of ``.xlsx`` workbooks as rows of text.
 
-Spark has no spreadsheet reader, so each workbook is unpacked in Python on the executors. Finding columns, checking
-headers and typing values is left to Spark.
+Spark has no spreadsheet reader, so executors unpack and parse each sheet as a stream and pass its rows on as they come.
+A task holds the packed workbook, its distinct texts and one batch of rows. Finding columns, checking headers and typing
+values is left to Spark.
 """
 
 import io
@@ -10,81 +11,154 @@ import re
 import sys
 import zipfile
 import zlib
+from array import array
+from collections.abc import Iterator, Sequence
+from typing import IO
 from xml.etree import ElementTree
+from xml.etree.ElementTree import Element
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
-# The ways in which a damaged archive or its XML make themselves known.
+from wattloom.sources import cell_formats
+from wattloom.sources.cell_formats import BUILT_IN_FORMATS, shown_number
+
+# The ways in which a damaged archive, its XML or its values make themselves known.
 _DAMAGE = (
-    zipfile.BadZipFile, zlib.error, ElementTree.ParseError, LookupError, ValueError, EOFError, OSError, RuntimeError
+    *(zipfile.BadZipFile, zlib.error, ElementTree.ParseError),
+    *(LookupError, ValueError, ArithmeticError, EOFError, OSError, RuntimeError),
 )
 
+_ROW_FIELDS = "line_no int, cells array<string>, stored array<string>, is_readable boolean"
+_CELLS_PER_BATCH = 50_000
+
 # The decoder travels with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(cell_formats)
+
+Cells = list[str | None]
+
 
+def sheet_rows(files: DataFrame, carry: Sequence[str], content: str = "file_bytes") -> DataFrame:
+    """The rows of each workbook's first sheet in tab order, with the ``carry`` columns and ``line_no`` from 0.
 
-def workbook_grid(content: Column) -> Column:
-    """The rows of the first sheet in tab order, with null for blank cells. Null for an unreadable workbook."""
+    ``cells`` are as their number formats show them, ``stored`` has their plain values, and blank cells are null. Damage
+    may show only after some rows, so every workbook ends with a row without a line that says if it ``is_readable``.
+    """
 
-    def decode(workbooks: pd.Series) -> pd.Series:
-        return workbooks.map(read_first_sheet)
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts = pa.list_(pa.string())
+        fields = pa.struct({"line_no": pa.int32(), "cells": texts, "stored": texts, "is_readable": pa.bool_()})
+        for batch in batches:
+            for place, workbook in enumerate(batch[content]):
+                for rows in _row_batches(workbook.as_py()):
+                    carried = batch.select(list(carry)).take([place] * len(rows)).columns
+                    yield pa.record_batch([*carried, *pa.array(rows, fields).flatten()], [*carry, *fields.names])
 
-    return F.pandas_udf(decode, "array<array<string>>")(content)
+    schema = StructType([*files.select(*carry).schema, *StructType.fromDDL(_ROW_FIELDS)])
+    return files.select(*carry, content).mapInArrow(unpack, schema)
 
 
-def read_first_sheet(content: bytes | None) -> list[list[str | None]] | None:
-    """Unpack one workbook."""
+def _row_batches(content: bytes | None) -> Iterator[list[tuple]]:
+    rows, n_cells, is_readable = [], 0, True
     try:
-        with zipfile.ZipFile(io.BytesIO(content or b"")) as archive:
-            sheet, shared = _first_sheet_and_strings(archive)
-        return [_row_cells(row, shared) for row in sheet.iterfind("{*}sheetData/{*}row")]
+        for line_no, (shown, stored) in enumerate(read_first_sheet(content)):
+            rows.append((line_no, shown, stored, None))
+            n_cells += len(shown) + 1
+            if n_cells >= _CELLS_PER_BATCH:
+                yield rows
+                rows, n_cells = [], 0
     except _DAMAGE:
-        return None
-
-
-def _first_sheet_and_strings(archive: zipfile.ZipFile) -> tuple[ElementTree.Element, list[str]]:
-    def part(name: str) -> ElementTree.Element:
-        return ElementTree.fromstring(archive.read(posixpath.normpath(posixpath.join("/xl", name)).lstrip("/")))
-
-    links = [link.attrib for link in part("_rels/workbook.xml.rels")]
-    first_tab = part("workbook.xml").findall("{*}sheets/{*}sheet")[0]
-    (link_id,) = (value for name, value in first_tab.attrib.items() if name.endswith("}id"))
-    (sheet,) = (part(link["Target"]) for link in links if link["Id"] == link_id)
-    string_tables = (part(link["Target"]) for link in links if link["Type"].endswith("/sharedStrings"))
-    return sheet, [_text(item) for table in string_tables for item in table.iterfind("{*}si")]
-
-
-def _row_cells(row: ElementTree.Element, shared: list[str]) -> list[str | None]:
-    """Blank cells are left out of the file, so each cell is placed by the letters of its address."""
-    cells: list[str | None] = []
-    for cell in row.iterfind("{*}c"):
-        place = 0
-        for letter in re.match("[A-Z]{0,3}", cell.get("r", ""))[0]:
-            place = 26 * place + ord(letter) - ord("A") + 1
-        cells += [None] * (place - 1 - len(cells))
-        cells.append(_shown_value(cell, shared) or None)
-    return cells
-
-
-def _shown_value(cell: ElementTree.Element, shared: list[str]) -> str | None:
-    kind, value = cell.get("t", "n"), cell.findtext("{*}v")
-    if kind == "inlineStr":
-        return "".join(map(_text, cell.iterfind("{*}is")))
-    if not value:
-        return None
-    if kind == "s":
-        return shared[int(value)]
-    if kind == "b":
-        return "TRUE" if value == "1" else "FALSE"
-    if kind == "n" and not value.lstrip("-").isdigit():
-        return repr(float(value)).removesuffix(".0")
-    return value
-
-
-def _text(item: ElementTree.Element) -> str:
+        is_readable = False
+    yield [*rows, (None, None, None, is_readable)]
+
+
+def read_first_sheet(content: bytes | None) -> Iterator[tuple[Cells, Cells]]:
+    """The shown and the stored cells of each row of one workbook."""
+    with zipfile.ZipFile(io.BytesIO(content or b"")) as archive:
+        yield from _Workbook(archive).rows()
+
+
+class _Workbook:
+    """What the cells of a sheet refer to: the shared texts, packed end to end, and each style's number format."""
+
+    def __init__(self, archive: zipfile.ZipFile) -> None:
+        self._archive = archive
+        self._links = [link.attrib for link in ElementTree.parse(self._part("_rels/workbook.xml.rels")).getroot()]
+        self._book = ElementTree.parse(self._part("workbook.xml"))
+        self._from_1904 = any(found.get("date1904") in ("1", "true") for found in self._book.iterfind("{*}workbookPr"))
+
+        self._texts, self._text_ends = bytearray(), array("q", [0])
+        for table in self._parts_of_kind("sharedStrings"):
+            for item in _streamed(table, "si"):
+                self._texts += _text(item).encode()
+                self._text_ends.append(len(self._texts))
+
+        self._formats: dict[str, str | None] = {}
+        for styles in map(ElementTree.parse, self._parts_of_kind("styles")):
+            own = styles.iterfind("{*}numFmts/{*}numFmt")
+            codes = BUILT_IN_FORMATS | {int(code.attrib["numFmtId"]): code.get("formatCode") for code in own}
+            for number, style in enumerate(styles.iterfind("{*}cellXfs/{*}xf")):
+                self._formats[str(number)] = codes.get(int(style.get("numFmtId", 0)))
+
+    def rows(self) -> Iterator[tuple[Cells, Cells]]:
+        """Blank cells are left out of the file, so each cell is placed by the letters of its address."""
+        first_tab = self._book.findall("{*}sheets/{*}sheet")[0]
+        (link_id,) = (value for name, value in first_tab.attrib.items() if name.endswith("}id"))
+        (sheet,) = (self._part(link["Target"]) for link in self._links if link["Id"] == link_id)
+        for row in _streamed(sheet, "row"):
+            shown, stored, namespace = [], [], row.tag.removesuffix("row")
+            for cell in row.findall(f"{namespace}c"):
+                blanks = [None] * (_column_number(cell.get("r", "")) - 1 - len(shown))
+                as_shown, as_stored = self._values(cell, cell.findtext(f"{namespace}v"))
+                shown += [*blanks, as_shown or None]
+                stored += [*blanks, as_stored or None]
+            yield shown, stored
+
+    def _values(self, cell: Element, value: str | None) -> tuple[str | None, str | None]:
+        kind = cell.get("t", "n")
+        if kind == "inlineStr":
+            value = "".join(map(_text, cell.iterfind("{*}is")))
+        elif value and kind == "s":
+            value = self._texts[self._text_ends[int(value)] : self._text_ends[int(value) + 1]].decode()
+        elif value and kind == "b":
+            value = "TRUE" if value == "1" else "FALSE"
+        elif value and kind == "n":
+            value = value if value.lstrip("-").isdigit() else repr(float(value)).removesuffix(".0")
+            if code := self._formats.get(cell.get("s", "0")):
+                return shown_number(value, code, self._from_1904), value
+        return value, value
+
+    def _part(self, name: str) -> IO[bytes]:
+        return self._archive.open(posixpath.normpath(posixpath.join("/xl", name)).lstrip("/"))
+
+    def _parts_of_kind(self, kind: str) -> Iterator[IO[bytes]]:
+        return (self._part(link["Target"]) for link in self._links if link["Type"].endswith(f"/{kind}"))
+
+
+def _streamed(xml: IO[bytes], name: str) -> Iterator[Element]:
+    """The elements of a name, in any namespace. Each is taken out of the tree once it has been used."""
+    ancestors, suffix = [], f"}}{name}"
+    for event, element in ElementTree.iterparse(xml, ("start", "end")):
+        if event == "start":
+            ancestors.append(element)
+            continue
+        ancestors.pop()
+        if element.tag.endswith(suffix) or element.tag == name:
+            yield element
+            ancestors[-1].remove(element)
+
+
+def _column_number(address: str) -> int:
+    number = 0
+    for letter in address.rstrip("0123456789")[:3]:
+        number = 26 * number + int(letter, 36) - 9
+    return number
+
+
+def _text(item: Element) -> str:
     """Plain text or formatted runs joined, with escapes such as '_x000D_' resolved."""
     text = "".join(run.text or "" for path in ("{*}t", "{*}r/{*}t") for run in item.iterfind(path))
     return re.sub("_x(00[0-9A-Fa-f]{2})_", lambda escape: chr(int(escape[1], 16)), text)

@@ -2,28 +2,32 @@
 
 from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattloom.defaults import BYTES_PER_BATCH
 from wattloom.sources.dataset import Dataset, Resolution
 from wattloom.sources.delimited import LATIN_1, csv_cells, csv_lines
-from wattloom.sources.maintenance import append_new
 from wattloom.sources.tables import stream_table
-from wattloom.sources.workbooks import workbook_grid
+from wattloom.sources.workbooks import sheet_rows
+from wattloom.streaming.folders import number_batches
 from wattloom.streaming.runner import drain
-from wattloom.workspace import cached, job_folder, materialize
+from wattloom.workspace import cached, job_folder, materialize, scratch_folder
 
 # The first bytes of a ZIP archive, and so of a workbook.
 _ZIP_SIGNATURE = b"PK\x03\x04"
 
 _ORIGIN = ["file_id", "feed", "source_id", "arrived_at"]
+_FILE = [*_ORIGIN, "content_kind", "n_bytes"]
+_LINE = ["file_id", "line_no"]
 
 
 def open_files(files: DataFrame) -> DataFrame:
-    """Recognise each file by its content, and give a workbook's ``sheet_rows`` or the ``text_lines`` of a text.
+    """Recognise each file by its content, and give a row with ``line_no`` from 0 and ``cells`` for each of its lines.
 
     ``content_kind`` is 'workbook', 'delimited' or, for anything else that holds a zero byte, 'unknown'. Text is read as
-    UTF-8 if it is valid as such, and otherwise as Latin-1.
+    UTF-8 if it is valid as such, and otherwise as Latin-1. Every file has a row that says whether it ``is_readable``,
+    which need not be a line.
     """
     content = F.col("file_bytes")
     kind = (
@@ -31,52 +35,58 @@ def open_files(files: DataFrame) -> DataFrame:
         .when(F.contains(content, F.lit(b"\0")), "unknown")
         .otherwise("delimited")
     )
+    known = files.withColumns({"content_kind": kind, "n_bytes": F.octet_length(content).cast("long")})
 
-    def content_of(wanted: str) -> Column:
-        return F.when(F.col("content_kind") == wanted, content)
-
-    text = content_of("delimited")
+    is_text = F.col("content_kind") == "delimited"
+    text = F.when(is_text, content)
     lines = F.when(F.is_valid_utf8(text.cast("string")), csv_lines(text, "UTF-8")).otherwise(csv_lines(text, LATIN_1))
-    return files.withColumn("content_kind", kind).select(
-        *_ORIGIN,
-        "content_kind",
-        F.octet_length(content).cast("long").alias("n_bytes"),
-        workbook_grid(content_of("workbook")).alias("sheet_rows"),
-        lines.alias("text_lines"),
-    )
+    is_workbook = F.col("content_kind") == "workbook"
+    others = known.where(~is_workbook).select(*_FILE, F.posexplode_outer(lines).alias("line_no", "line"))
+    of_others = others.select(*_FILE, "line_no", csv_cells(F.col("line")), is_text)
+    return sheet_rows(known.where(is_workbook), _FILE).drop("stored").union(of_others)
 
 
 def file_lines(opened: DataFrame) -> DataFrame:
-    """One row with ``line_no`` from 0 and ``cells`` for each line of ``open_files``."""
-    of_sheets = opened.select(*_ORIGIN, F.posexplode("sheet_rows").alias("line_no", "cells"))
-    of_texts = opened.select(*_ORIGIN, F.posexplode("text_lines").alias("line_no", "cells"))
-    return of_sheets.union(of_texts.withColumn("cells", csv_cells(F.col("cells"))))
+    """The lines of the readable files among ``open_files``."""
+    readable = opened.join(opened.where("not is_readable").select("file_id"), "file_id", "left_anti")
+    return readable.where("line_no is not null").select(*_ORIGIN, "line_no", "cells")
 
 
-def file_summaries(opened: DataFrame, lines: DataFrame) -> DataFrame:
+def file_summaries(opened: DataFrame) -> DataFrame:
     """Each file's ``status`` ('ok', 'empty' or 'unreadable') and its size in bytes, lines and columns."""
-    widths = lines.groupBy("file_id").agg(F.max(F.size("cells")).alias("n_columns"))
-    sized = opened.withColumn("n_lines", F.coalesce(F.array_size("sheet_rows"), F.array_size("text_lines")))
+    is_readable = F.bool_and("is_readable")
+    sized = opened.groupBy(*_FILE).agg(
+        F.when(is_readable, F.count("line_no").cast("int")).alias("n_lines"),
+        F.when(is_readable, F.max(F.array_size("cells"))).alias("n_columns"),
+    )
     status = "case when n_lines is null then 'unreadable' when n_lines = 0 then 'empty' else 'ok' end as status"
-    summaries = sized.join(widths, "file_id", "left")
-    return summaries.selectExpr(*_ORIGIN, "content_kind", status, "n_bytes", "n_lines", "n_columns")
+    return sized.selectExpr(*_ORIGIN, "content_kind", status, "n_bytes", "n_lines", "n_columns")
 
 
-def _in_batches(files: DataFrame, size: int) -> Iterator[DataFrame]:
-    """All files, ``size`` at a time. They are stored in the order of their ids, so a batch reads only its own."""
-    rest = stored = materialize(files.orderBy("file_id"))
-    while ids := rest.select("file_id").orderBy("file_id").take(size):
-        yield rest.where(F.col("file_id") <= ids[-1].file_id)
-        rest = stored.where(F.col("file_id") > ids[-1].file_id)
+def _in_batches(files: DataFrame, files_per_batch: int, bytes_per_batch: int) -> Iterator[DataFrame]:
+    """All files in the order of their ids. They are numbered and filed by batch once, so a batch reads only its own."""
+    spark = files.sparkSession
+    sizes = files.select("file_id", F.octet_length("file_bytes").alias("n_bytes"))
+    numbers = materialize(number_batches(sizes, ["file_id"], files_per_batch, bytes_per_batch).drop("n_bytes"))
+    numbered = files.join(numbers, "file_id")
+    by_batch = Dataset(scratch_folder(spark), numbered.schema, keys=["batch_no"], described=False)
+    by_batch.overwrite(numbered)
+    for batch in sorted(by_batch.partition_sizes(numbers), key=lambda partition: int(partition[0])):
+        yield by_batch.read_partitions(spark, [batch])
 
 
 def transform_landed_binary_files(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, files_per_batch: int = 100
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    files_per_batch: int = 100,
+    bytes_per_batch: int = BYTES_PER_BATCH,
 ) -> DataFrame:
     """Unpack newly landed non-JSON files into a table of lines, filed by feed and month, and list all handled files.
 
-    Landed files are taken ``files_per_batch`` at a time until none is left. A file is listed only once its lines are
-    stored, and a listed file is not opened again. One that cannot be read does not hold up the others.
+    Landed files are taken in batches of a limited number and size until none is left. A file is listed only once its
+    lines are stored, and a listed file is not opened again. One that cannot be read does not hold up the others.
     """
     folder = job_folder(spark, out_dir, "unpacked_files")
     files = stream_table(spark, data_dir, "source_files").where("file_bytes is not null").select(*_ORIGIN, "file_bytes")
@@ -85,13 +95,16 @@ def transform_landed_binary_files(
         return Dataset(f"{folder}/{name}", rows.schema, "arrived_at", Resolution.MONTH, keys=["feed"])
 
     nothing = open_files(spark.createDataFrame([], files.schema))
-    lines, handled = table("records", file_lines(nothing)), table("files", file_summaries(nothing, file_lines(nothing)))
+    lines, handled = table("records", file_lines(nothing)), table("files", file_summaries(nothing))
 
     def unpack(landed: DataFrame, _: int) -> None:
-        for batch in _in_batches(landed.join(handled.read_around(landed), "file_id", "left_anti"), files_per_batch):
-            with cached(open_files(batch)) as opened, cached(file_lines(opened)) as new_lines:
-                append_new(lines, new_lines, ["file_id", "line_no"])
-                handled.append(file_summaries(opened, new_lines))
+        waiting = materialize(landed.select(*_ORIGIN).join(handled.read_around(landed), "file_id", "left_anti"))
+        # Only a batch that was cut short has left lines of files that are not listed.
+        left_over = materialize(lines.read_around(waiting).join(waiting, "file_id", "left_semi").select(*_LINE))
+        for batch in _in_batches(landed.join(waiting, "file_id", "left_semi"), files_per_batch, bytes_per_batch):
+            with cached(open_files(batch)) as opened:
+                lines.append(file_lines(opened).join(left_over, _LINE, "left_anti"))
+                handled.append(file_summaries(opened))
 
     drain(files, folder, unpack)
     return handled.read(spark)

@@ -1,40 +1,57 @@
 """Refiling records from the order of their arrival to their event time, without duplicates and however late."""
 
 from collections.abc import Sequence
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wattloom.defaults import FILES_PER_BATCH
+from wattloom.defaults import BYTES_PER_BATCH, FILES_PER_BATCH, SPARE_FILES
 from wattloom.functions.json_values import canonical_json, field, string_value
 from wattloom.functions.times import parse_time
 from wattloom.operators.partitioning import spread
 from wattloom.plans.gas.records import event_store, gas_day
+from wattloom.sources.compaction import keep_compact
 from wattloom.sources.dataset import Dataset, Resolution
-from wattloom.sources.landing import stream_text_files
-from wattloom.sources.maintenance import merge_unique, quarantine
+from wattloom.sources.filesystem import existing
+from wattloom.sources.landing import landed_records
+from wattloom.sources.maintenance import merge_unique, quarantine, unseen_records
 from wattloom.sources.tables import stream_table
 from wattloom.sources.uploads import UPLOAD_FEEDS, UploadFeed, event_time, upload_records
+from wattloom.streaming.folders import drain_folder
 from wattloom.streaming.runner import drain
-from wattloom.workspace import cached, job_folder
+from wattloom.workspace import cached, job_folder, materialize, scratch_folder
 
+# Where the files of an arrival hour lie in a landing folder.
+ARRIVAL_FOLDER = "year=%Y/month=%m/day=%d/hour=%H"
 
-def ingest_to_event_time(stream: DataFrame, store: Dataset, folder: str, arrival_column: str) -> DataFrame:
+
+def ingest_to_event_time(
+    stream: DataFrame, store: Dataset, folder: str, arrival_column: str, spare_files: int = SPARE_FILES
+) -> DataFrame:
     """Merge a stream into ``store`` and return the store. Rows without an event time are quarantined.
 
-    Only the store's columns decide whether two rows are the same record.
+    Only the store's columns decide whether two rows are the same record. A period that a batch leaves with more than
+    ``spare_files`` files beyond what its rows need is compacted.
     """
+    drain(stream, folder, lambda batch, _: _refile(batch, store, folder, arrival_column, spare_files))
+    return store.read(stream.sparkSession)
 
-    def refile(batch: DataFrame, _: int) -> None:
-        has_time = F.col(store.time_column).isNotNull()
-        with cached(batch):
-            merge_unique(store, batch.where(has_time))
-            quarantine(folder, batch.where(~has_time), arrival_column)
 
-    drain(stream, folder, refile)
-    return store.read(stream.sparkSession)
+def _refile(batch: DataFrame, store: Dataset, folder: str, arrival_column: str, spare_files: int) -> None:
+    has_time = F.col(store.time_column).isNotNull()
+    with cached(batch):
+        _merge_and_compact(store, batch.where(has_time), spare_files)
+        quarantine(folder, batch.where(~has_time), arrival_column)
+
+
+def _merge_and_compact(store: Dataset, records: DataFrame, spare_files: int) -> None:
+    is_first_load = not store.has_data(records.sparkSession)
+    merge_unique(store, records)
+    if not is_first_load:
+        keep_compact(store, records, spare_files)
 
 
 def upload_events(files: DataFrame, feeds: Sequence[UploadFeed]) -> DataFrame:
@@ -43,6 +60,13 @@ def upload_events(files: DataFrame, feeds: Sequence[UploadFeed]) -> DataFrame:
     return timed.withColumn("record", canonical_json(F.col("record")))
 
 
+def landed_events(files: DataFrame, time_key: str, time_format: str) -> DataFrame:
+    """The same for the ``landed_records`` of a batch of files."""
+    record = F.col("record")
+    time = parse_time(string_value(field(record, time_key)), time_format)
+    return landed_records(files).withColumns({"event_time": time, "record": canonical_json(record)})
+
+
 def _record_store(path: str, resolution: Resolution) -> Dataset:
     schema = StructType.fromDDL("event_time timestamp_ntz, record string")
     return Dataset(path, schema, "event_time", resolution, indexed_by="event_time")
@@ -57,28 +81,75 @@ def refile_json_folder(
     time_format: str,
     resolution: Resolution,
     files_per_batch: int = FILES_PER_BATCH,
+    bytes_per_batch: int = BYTES_PER_BATCH,
+    spare_files: int = SPARE_FILES,
 ) -> DataFrame:
     """Store the distinct records of the JSON array files under the landing folder ``data_dir`` by event time.
 
-    Any unseen file is taken, at any depth and however old. Records are kept whole, as canonical JSON in ``record``
-    beside their ``event_time``. Broken files and records without a time in ``time_format`` are quarantined.
+    Any unseen file is taken, at any depth and however old or large. Records are kept whole, as canonical JSON in
+    ``record`` beside their ``event_time``. Broken and empty files and records without a time in ``time_format`` are
+    quarantined.
     """
     folder = job_folder(spark, out_dir, "landed_events")
-    records = upload_records(stream_text_files(spark, data_dir, files_per_batch), ["path", "arrived_at"])
-    record = F.col("record")
-    time = parse_time(string_value(field(record, time_key)), time_format)
-    events = records.withColumns({"event_time": time, "record": canonical_json(record)})
-    return ingest_to_event_time(events, _record_store(f"{folder}/records", resolution), folder, "arrived_at")
+    store = _record_store(f"{folder}/records", resolution)
+
+    def refile(files: DataFrame) -> None:
+        _refile(landed_events(files, time_key, time_format), store, folder, "arrived_at", spare_files)
+
+    drain_folder(spark, data_dir, folder, refile, files_per_batch, bytes_per_batch)
+    return store.read(spark)
+
+
+def replay_json_hour(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    time_key: str,
+    time_format: str,
+    resolution: Resolution,
+    hour: str,
+    hour_folder: str = ARRIVAL_FOLDER,
+    files_per_batch: int = FILES_PER_BATCH,
+    bytes_per_batch: int = BYTES_PER_BATCH,
+) -> DataFrame:
+    """Merge all files of one arrival hour, given as yyyy-MM-ddTHH, into the store of ``refile_json_folder``.
+
+    That job knows a file by its name, so this picks up files that were sent again under a name it has seen. Only
+    records that the store lacks are added, no stored file changes, and that job's progress stays as it is. An hour
+    without files adds nothing. The result is the whole store, with ``is_replayed`` on the records that this run added.
+    """
+    folder = job_folder(spark, out_dir, "landed_events")
+    store = _record_store(f"{folder}/records", resolution)
+    added = [spark.createDataFrame([], store.schema).limit(0)]
+
+    def replay(files: DataFrame) -> None:
+        with cached(landed_events(files, time_key, time_format)) as events:
+            with unseen_records(store, events.where("event_time is not null")) as unseen:
+                added.append(materialize(unseen))
+            store.append(added[-1])
+            quarantine(folder, events.where("event_time is null"))
+
+    for root in existing(spark, [f"{data_dir}/{datetime.strptime(hour, '%Y-%m-%dT%H'):{hour_folder}}"]):
+        drain_folder(spark, root, scratch_folder(spark), replay, files_per_batch, bytes_per_batch)
+    replayed = reduce(DataFrame.union, added).withColumn("is_replayed", F.lit(True))
+    return store.read(spark).join(replayed, store.schema.names, "left").fillna({"is_replayed": False})
 
 
 def refile_gas_by_event_time(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    files_per_batch: int = FILES_PER_BATCH,
+    bytes_per_batch: int | None = None,
+    spare_files: int = SPARE_FILES,
 ) -> DataFrame:
     """Store every distinct gas record under its dataset and gas day. A revision stands beside the older record."""
     folder = job_folder(spark, out_dir, "gas_events")
-    records = stream_table(spark, data_dir, "gas_records", files_per_batch)
+    records = stream_table(spark, data_dir, "gas_records", files_per_batch, bytes_per_batch)
     store = event_store(folder, records)
-    return ingest_to_event_time(records.withColumn("event_day", gas_day()), store, folder, "arrived_at")
+    return ingest_to_event_time(records.withColumn("event_day", gas_day()), store, folder, "arrived_at", spare_files)
 
 
 def refile_telemetry_by_event_time(
@@ -88,13 +159,15 @@ def refile_telemetry_by_event_time(
     *,
     resolution: Resolution = Resolution.DAY,
     files_per_batch: int = FILES_PER_BATCH,
+    bytes_per_batch: int | None = None,
+    spare_files: int = SPARE_FILES,
 ) -> DataFrame:
     """Store extracted telemetry by sample day, or by month for a thin series, leaving out rows extracted twice."""
     folder = job_folder(spark, out_dir, f"telemetry_by_{resolution.name.lower()}")
-    rows = stream_table(spark, data_dir, "telemetry", files_per_batch)
+    rows = stream_table(spark, data_dir, "telemetry", files_per_batch, bytes_per_batch)
     rows = rows.selectExpr("id", "cast(ts as date) as event_day", "ts", "tag", "reading", "inserted_at")
     store = Dataset(f"{folder}/records", rows.schema, "ts", resolution, indexed_by="ts")
-    return ingest_to_event_time(rows, store, folder, "inserted_at")
+    return ingest_to_event_time(rows, store, folder, "inserted_at", spare_files)
 
 
 def refile_uploads_by_event_time(
@@ -104,6 +177,8 @@ def refile_uploads_by_event_time(
     *,
     feeds: Sequence[UploadFeed] = UPLOAD_FEEDS,
     files_per_batch: int = FILES_PER_BATCH,
+    bytes_per_batch: int | None = None,
+    spare_files: int = SPARE_FILES,
 ) -> DataFrame:
     """Store the distinct records of JSON uploads by event time, and count what each feed has in each period.
 
@@ -111,14 +186,15 @@ def refile_uploads_by_event_time(
     later are not lost.
     """
     folder = job_folder(spark, out_dir, "upload_events")
-    files = stream_table(spark, data_dir, "source_files", files_per_batch).drop("file_bytes")
+    files = stream_table(spark, data_dir, "source_files", files_per_batch, bytes_per_batch).drop("file_bytes")
     files = files.where(F.col("feed").isin(*(feed.name for feed in feeds)))
     stores = {feed.name: _record_store(f"{folder}/{feed.name}", feed.resolution) for feed in feeds}
 
     def refile(batch: DataFrame, _: int) -> None:
         with cached(upload_events(spread(batch), feeds)) as events:
+            timed = events.where("event_time is not null")
             for name, store in stores.items():
-                merge_unique(store, events.where((F.col("feed") == name) & F.col("event_time").isNotNull()))
+                _merge_and_compact(store, timed.where(F.col("feed") == name), spare_files)
             quarantine(folder, events.where("event_time is null").drop("event_time"))
 
     drain(files, folder, refile)

@@ -59,7 +59,7 @@ FROM {CURRENT_TAGS}
 """
 
 TRANSFORM_WEATHER_FORECASTS = f"""
-SELECT * EXCLUDE (arrived_at, field_no) FROM {WEATHER_VALUES}
+SELECT * EXCLUDE (field_no, point) FROM {WEATHER_VALUES}
 QUALIFY row_number() OVER (PARTITION BY weather_type, lat, lon, hour_utc
-                           ORDER BY run_at DESC, file_id DESC, field_no DESC, value DESC) = 1
+                           ORDER BY run_at DESC, file_id DESC, field_no DESC, point DESC) = 1
 """

@@ -12,6 +12,7 @@ from wattloom.functions.times import moment
 from wattloom.plans.masterdata.tags import readable_tags
 from wattloom.sources.dataset import Dataset
 from wattloom.sources.filesystem import StateFile
+from wattloom.sources.snapshots import Snapshot, publish_snapshot
 from wattloom.sources.tables import stream_table
 from wattloom.streaming.runner import drain
 from wattloom.workspace import job_folder
@@ -41,10 +42,10 @@ def tag_master_snapshot(
         files = spark.read.schema(StructType([*deliveries.schema, *further])).parquet(*paths)
         part = files.where(F.col("delivered_at") == moment(newest))
         parts = f"{folder}/parts/{newest:%Y%m%dT%H%M%S.%f}"
-        Dataset(f"{parts}/{batch_id}", part.schema).overwrite(part)
+        Dataset(f"{parts}/{batch_id}", part.schema, described=False).overwrite(part)
         delivery = readable_tags(spark.read.parquet(parts, mergeSchema=True, recursiveFileLookup=True))
-        Dataset(f"{folder}/records", delivery.schema).replace_all(delivery)
+        publish_snapshot(delivery, f"{folder}/records")
         published.save(newest.isoformat())
 
     drain(deliveries.select("delivered_at", "_metadata.file_path"), folder, publish)
-    return Dataset(f"{folder}/records", readable_tags(deliveries).schema).read(spark)
+    return Snapshot(Dataset(f"{folder}/records", readable_tags(deliveries).schema)).read(spark)

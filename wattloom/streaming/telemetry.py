@@ -7,17 +7,13 @@ from pyspark.sql import functions as F
 
 from wattloom.defaults import AS_OF, FILES_PER_BATCH
 from wattloom.functions.times import HOUR, moment
-from wattloom.operators.selection import last_per_key
 from wattloom.plans.telemetry.series import ARRIVAL_ORDER, complete_rows, corrected_samples, hourly_statistics
 from wattloom.sources.dataset import Dataset, Resolution
-from wattloom.sources.maintenance import upsert
 from wattloom.sources.tables import stream_table
+from wattloom.sources.upserts import UpsertTable
 from wattloom.streaming.runner import drain
 from wattloom.workspace import cached, job_folder
 
-# The number of folders in the table of latest values. A stored table depends on it.
-TAG_GROUPS = 64
-
 
 def stream_telemetry_hours(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, files_per_batch: int = FILES_PER_BATCH
@@ -51,21 +47,18 @@ def stream_latest_tag_values(
     as_of: datetime = AS_OF,
     stale_after: timedelta = HOUR,
     files_per_batch: int = FILES_PER_BATCH,
+    fold: bool = False,
 ) -> DataFrame:
     """Keep the latest value of every tag, and return it with a flag on the tags that have fallen silent.
 
-    The stored table has one row per tag, whatever the length of the history. It is divided into groups of tags, and
-    a batch rewrites only the groups that it has rows for.
+    The table has one row per tag, whatever the length of the history, and a batch writes one row for each of its own
+    tags. ``fold`` ends the run by folding all of them into the table's base.
     """
     folder = job_folder(spark, out_dir, "latest_tag_values")
     rows = complete_rows(stream_table(spark, data_dir, "telemetry", files_per_batch))
-    rows = rows.withColumn("tag_group", F.pmod(F.xxhash64("tag"), F.lit(TAG_GROUPS)))
-    latest, order = Dataset(f"{folder}/records", rows.schema, keys=["tag_group"]), ["ts", *ARRIVAL_ORDER]
-
-    def update(batch: DataFrame, _: int) -> None:
-        with cached(last_per_key(batch, ["tag"], order)) as news:
-            upsert(latest, news, ["tag"], order)
-
-    drain(rows, folder, update)
+    latest = UpsertTable(Dataset(f"{folder}/records", rows.schema), ["tag"], ["ts", *ARRIVAL_ORDER])
+    drain(rows, folder, lambda batch, _: latest.upsert(batch))
+    if fold:
+        latest.fold(spark)
     is_stale = F.col("ts") < moment(as_of - stale_after)
     return latest.read(spark).select("tag", "id", "ts", "reading", is_stale.alias("is_stale"))

@@ -2,39 +2,49 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattloom.defaults import FILES_PER_BATCH
+from wattloom.operators.cleaning import filter_values
 from wattloom.operators.partitioning import spread
 from wattloom.sources.dataset import Dataset, Resolution
-from wattloom.sources.maintenance import quarantine, upsert
+from wattloom.sources.maintenance import quarantine
 from wattloom.sources.tables import stream_table
-from wattloom.sources.weather import FORECAST_ORDER, SERIES_HOUR, weather_fields, weather_values
+from wattloom.sources.upserts import UpsertTable
+from wattloom.sources.weather import DEPLOYED_MODEL, FORECAST_ORDER, SERIES_HOUR, weather_fields, weather_values
 from wattloom.streaming.runner import drain
 from wattloom.workspace import cached, job_folder
 
 
+def _series_rows(fields: DataFrame) -> DataFrame:
+    return weather_values(fields).selectExpr(*SERIES_HOUR, "value as weather_value", *FORECAST_ORDER)
+
+
 def transform_weather_forecasts(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
     *,
+    model: str = DEPLOYED_MODEL,
     resolution: Resolution = Resolution.MONTH,
-    files_per_batch: int = FILES_PER_BATCH,
+    files_per_batch: int = 5,
+    fold: bool = False,
 ) -> DataFrame:
-    """Keep the newest forecast for each weather type, grid point and hour, filed by month, and return it.
+    """Keep one model's newest forecast for each weather type, grid point and hour, filed by month, and return it.
 
     Runs overlap, and the latest one wins in whatever order they arrive. A file that is sent again corrects the earlier
-    one, but a missing value replaces nothing. Broken files and fields are quarantined. A batch rewrites the periods it
-    touches, so a large grid is better filed by day.
+    one, but a missing value replaces nothing. Broken files and fields are quarantined. Each model has a table and
+    progress of its own. A batch writes only its own values; ``fold`` ends the run by folding them into the base.
     """
-    folder = job_folder(spark, out_dir, "weather")
-    files = stream_table(spark, data_dir, "weather_files", files_per_batch)
-    series = Dataset(f"{folder}/records", weather_values(weather_fields(files)).schema, "hour_utc", resolution)
+    folder = job_folder(spark, out_dir, f"weather/{model}")
+    files = filter_values(stream_table(spark, data_dir, "weather_files", files_per_batch), {"model": model})
+    by_period = Dataset(f"{folder}/records", _series_rows(weather_fields(files)).schema, "hour_utc", resolution)
+    series = UpsertTable(by_period, SERIES_HOUR, FORECAST_ORDER)
 
     def store(batch: DataFrame, _: int) -> None:
         with cached(weather_fields(spread(batch))) as fields:
-            upsert(series, weather_values(fields), SERIES_HOUR, FORECAST_ORDER)
+            series.upsert(_series_rows(fields))
             rejected = fields.where("problem is not null")
             quarantine(folder, rejected.select("file_id", "arrived_at", "field_no", "problem", "text"))
 
     drain(files, folder, store)
-    return series.read(spark).drop("arrived_at", "field_no")
+    if fold:
+        series.fold(spark)
+    return series.read(spark).drop("field_no", "point")
