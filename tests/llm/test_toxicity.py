@@ -1,5 +1,8 @@
 """The abusive texts here are made up for the tests."""
 
+import math
+from itertools import product
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -7,8 +10,10 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import documents, prose, with_clashes
 from tests.support import assert_same_rows, frame
+from wattloom.llm import label_model, logistic
 from wattloom.llm.label_model import LabelModel
-from wattloom.llm.lexicons import Words
+from wattloom.llm.lexicons import MiningLimits, Words, mine_terms
+from wattloom.llm.limits import LimitReached
 from wattloom.llm.queries import toxicity_scores
 from wattloom.llm.tables import read_corpus_table
 from wattloom.llm.toxicity import train_toxicity
@@ -34,6 +39,37 @@ def test_the_label_model_finds_accuracies_and_a_copied_voter_without_any_label()
     assert ((model.posterior(cast) > 0.5) == truth).mean() > ((cast @ votes > 0) == truth).mean() + 0.05
 
 
+def test_the_posterior_is_bayes_rule_on_counts_along_the_tree():
+    random = np.random.default_rng(2)
+    truth = random.random(50_000) < 0.4
+    cast = random.random((len(truth), 4)) < np.where(truth[:, None], 0.7, 0.2)
+    cast[:, 3] |= cast[:, 1] & (random.random(len(truth)) < 0.8)
+    model = LabelModel.fit(np.ones(4), cast, np.ones(len(truth)), truth.astype(float))
+
+    def chance(pattern: tuple, label: bool) -> float:
+        agrees = cast[truth == label] == pattern
+        given_parent = (agrees[agrees[:, model.parents[voter]], voter].mean() for voter in range(1, 4))
+        return agrees[:, 0].sum() * math.prod(given_parent)
+
+    patterns = list(product([False, True], repeat=4))
+    expected = [chance(pattern, True) / (chance(pattern, True) + chance(pattern, False)) for pattern in patterns]
+    assert model.posterior(np.array(patterns)) == pytest.approx(expected, abs=1e-4)
+
+
+def test_no_limit_is_reached_in_silence(spark, monkeypatch):
+    rows = [(f"{word} {number}{word}", 1) for word in ("blip", "blop", "blup") for number in range(5)]
+    with pytest.warns(LimitReached, match="2 of 3 candidate"), pytest.warns(LimitReached, match="more than 1 terms"):
+        assert len(mine_terms(frame(spark, "text string, label int", rows), [], 1.0, MiningLimits(2, 1))) == 1
+
+    cast = np.eye(3, dtype=bool)
+    for module in (label_model, logistic):
+        monkeypatch.setattr(module, "_MAX_STEPS", 1)
+    with pytest.warns(LimitReached, match="label model"):
+        LabelModel.fit(np.array([1, 1, -1]), cast, np.ones(3), np.full(3, np.nan))
+    with pytest.warns(LimitReached, match="logistic regression"):
+        logistic.fit_logistic(logistic.Features.of(np.eye(3)), np.array([0, 1, 1]), np.ones(3), 0.1)
+
+
 @pytest.mark.parametrize(
     ("text", "voters"),
     [

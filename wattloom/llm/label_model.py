@@ -9,9 +9,10 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from wattloom.llm.limits import report_limit
 from wattloom.llm.logistic import sigmoid
 
-_MAX_STEPS, _TOLERANCE = 500, 1e-6
+_MAX_STEPS, _TOLERANCE = 5000, 1e-6
 _PSEUDO_COUNT = 0.1
 
 # A row whose label is known counts as this many, so that few labels can pin down what the hidden label means.
@@ -41,7 +42,8 @@ class LabelModel:
             model = cls._maximise(votes, cast, np.stack([1 - chances, chances]) * weights)
             earlier, chances = chances, np.where(known, labels, model.posterior(cast))
             if np.allclose(chances, earlier, rtol=0, atol=_TOLERANCE):
-                break
+                return model
+        report_limit(f"the label model has not settled in {_MAX_STEPS} steps")
         return model
 
     @classmethod

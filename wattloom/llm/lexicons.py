@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.llm.batches import as_lists, distinct_pairs, lengths_of, map_texts, owners_of
+from wattloom.llm.limits import report_limit
 from wattloom.workspace import materialize
 
 # A stem marks a document if several of the document's words, and not too small a share of them, begin with it.
@@ -23,7 +24,14 @@ _MIN_STEM_SUPPORT, _MIN_WORD_SUPPORT, _MIN_PRECISION = 2, 4, 0.65
 
 # What is left of a document's weight once a chosen term explains it.
 _EXPLAINED_WEIGHT = 0.25
-_CANDIDATES_PER_KIND, _MAX_MINED_TERMS = 2000, 200
+
+
+@dataclass(frozen=True)
+class MiningLimits:
+    """How many of the best supported words, and as many stems, the driver chooses from, and how many it may choose."""
+
+    candidates: int = 2000
+    terms: int = 200
 
 
 @dataclass(frozen=True)
@@ -59,12 +67,14 @@ class Words:
         return np.bincount(owners, minlength=size), np.bincount(distinct_pairs(owners, self.ids[found])[0], None, size)
 
 
-def mine_terms(examples: DataFrame, known: Sequence[str], negative_weight: float) -> list[str]:
+def mine_terms(
+    examples: DataFrame, known: Sequence[str], negative_weight: float, limits: MiningLimits = MiningLimits()
+) -> list[str]:
     """Words and stems that mark the positive rows of a bounded sample of ``text`` and ``label`` (0 or 1).
 
     Each negative row stands for ``negative_weight`` times as many documents as a positive one. Copies count once, and
     texts with a ``known`` term are already explained. Terms are chosen one by one for what they newly explain, so the
-    rare words of a much-copied text do not all get in.
+    rare words of a much-copied text do not all get in. Reaching one of the ``limits`` is reported.
     """
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,11 +88,17 @@ def mine_terms(examples: DataFrame, known: Sequence[str], negative_weight: float
     texts = examples.select(F.xxhash64("text").alias("doc"), F.col("label").cast("long"), "text")
     marks = materialize(map_texts(texts.distinct(), mark, "doc long, label long, term string, forms long"))
     counts = marks.groupBy("term").agg(F.sum("label").alias("positive"), F.sum(1 - F.col("label")).alias("negative"))
-    counts = materialize(counts.where(_is_precise(F.col("positive"), F.col("negative") + 0.5, negative_weight)))
-    kinds = (counts.where(F.col("term").endswith("*") == is_stem) for is_stem in (True, False))
-    stems, words = (kind.orderBy(F.desc("positive"), "term").limit(_CANDIDATES_PER_KIND) for kind in kinds)
+    counts = counts.withColumn("is_stem", F.col("term").endswith("*"))
+    is_supported = F.col("positive") >= F.when(F.col("is_stem"), _MIN_STEM_SUPPORT).otherwise(_MIN_WORD_SUPPORT)
+    is_precise = _is_precise(F.col("positive"), F.col("negative") + 0.5, negative_weight)
+    counts = materialize(counts.where(is_supported & is_precise))
+    if (most := max(counts.agg(F.count_if("is_stem"), F.count_if(~F.col("is_stem"))).first())) > limits.candidates:
+        report_limit(f"only the best {limits.candidates} of {most} candidate terms are considered")
+
+    kinds = (counts.where(F.col("is_stem") == is_stem) for is_stem in (True, False))
+    stems, words = (kind.orderBy(F.desc("positive"), "term").limit(limits.candidates) for kind in kinds)
     marked = marks.where("label = 1").join(F.broadcast(stems.union(words)), "term")
-    return _choose(marked.select("doc", "term", "forms", "negative").toArrow(), negative_weight)
+    return _choose(marked.select("doc", "term", "forms", "negative").toArrow(), negative_weight, limits.terms)
 
 
 def _is_precise(positive: Column | np.ndarray, negative: Column | np.ndarray, weight: float) -> Column | np.ndarray:
@@ -103,7 +119,7 @@ def _marks(words: Words) -> Iterator[tuple[np.ndarray, pa.Array, np.ndarray]]:
         yield pairs[marks] >> 32, terms, forms[marks]
 
 
-def _choose(marked: pa.Table, negative_weight: float) -> list[str]:
+def _choose(marked: pa.Table, negative_weight: float, max_terms: int) -> list[str]:
     """Greedy cover of the positive documents. Ties go to the term with more word forms, and then to the longer one."""
     terms, first, term_of = np.unique(marked["term"].to_pylist(), return_index=True, return_inverse=True)
     terms, doc_of = terms.tolist(), np.unique(marked["doc"].to_numpy(), return_inverse=True)[1]
@@ -111,17 +127,19 @@ def _choose(marked: pa.Table, negative_weight: float) -> list[str]:
     support = np.array([_MIN_STEM_SUPPORT if term.endswith("*") else _MIN_WORD_SUPPORT for term in terms])
 
     chosen, weights, is_open = [], np.ones(len(marked)), np.ones(len(terms), bool)
-    while len(chosen) < _MAX_MINED_TERMS:
+    while True:
         positive = np.bincount(term_of, weights[doc_of], len(terms))
         is_open &= (positive >= support) & _is_precise(positive, negative + 0.5, negative_weight)
         if not is_open.any():
-            break
+            return chosen
+        if len(chosen) == max_terms:
+            report_limit(f"more than {max_terms} terms could be mined")
+            return chosen
         gain = positive - negative_weight * negative
         best = max(np.flatnonzero(is_open), key=lambda term: (gain[term], forms[term], len(terms[term])))
         chosen.append(terms[best])
         weights[doc_of[term_of == best]] *= _EXPLAINED_WEIGHT
         is_open &= [not _covers(term, terms[best]) and not _covers(terms[best], term) for term in terms]
-    return chosen
 
 
 def _covers(term: str, other: str) -> bool:

@@ -7,8 +7,9 @@ from typing import NamedTuple
 import numpy as np
 
 from wattloom.llm.batches import offsets_of
+from wattloom.llm.limits import report_limit
 
-_MAX_STEPS, _REMEMBERED_STEPS, _TOLERANCE = 200, 20, 1e-6
+_MAX_STEPS, _REMEMBERED_STEPS, _TOLERANCE = 2000, 20, 1e-6
 
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:
@@ -75,9 +76,10 @@ def _minimise(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point
         for (move, turn), factor in zip(history, reversed(factors)):
             step = step + (factor - turn @ step / (move @ turn)) * move
         if -(slope @ step) <= _TOLERANCE * max(loss, 1):
-            break
+            return point
         while (trial := objective(point + step))[0] > loss + 1e-4 * (slope @ step):
             step = step / 2
         history.append((step, trial[1] - slope))
         point, (loss, slope) = point + step, trial
+    report_limit(f"the logistic regression has not settled in {_MAX_STEPS} steps")
     return point

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from wattloom.llm.batches import as_lists, as_matrix, as_rows, distinct_pairs, lengths_of, map_texts, per_text
 from wattloom.llm.frames import bounded_sample, text_of, whole_texts
 from wattloom.llm.label_model import LabelModel
-from wattloom.llm.lexicons import Words, mine_terms
+from wattloom.llm.lexicons import MiningLimits, Words, mine_terms
 from wattloom.llm.logistic import Features, fit_logistic, sigmoid
 from wattloom.llm.toxicity_voters import ABUSIVE_TERMS, VOTES, poll
 from wattloom.workspace import materialize
@@ -53,7 +53,12 @@ class ToxicityModel:
 
 
 def train_toxicity(
-    documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", rows_per_class: int = 5000
+    documents: DataFrame,
+    labels: DataFrame,
+    key: str = "doc_id",
+    text: str = "text",
+    rows_per_class: int = 5000,
+    mining: MiningLimits = MiningLimits(),
 ) -> ToxicityModel:
     """Train on a corpus and on ``labels``, rows of ``doc_id`` and ``label`` (1 toxic, 0 clean) for any part of it.
 
@@ -62,12 +67,14 @@ def train_toxicity(
 
     A null label is no label, and a document with several has the highest. Without labels the built-in voters work
     alone. Rows without a key are polled but not trained on. An empty corpus gives a model that scores everything 0.5.
+    Texts of any length are read whole, repeated rows are polled each time, and other columns are ignored. A step that
+    ends at a limit warns with ``LimitReached``.
     """
     texts = whole_texts(documents, key, text)
     known = labels.where(F.col("label").isin(0, 1)).groupBy("doc_id").agg(F.max("label").cast("double").alias("label"))
     known = materialize(known.join(texts, "doc_id", "left_semi"))
     examples, (per_clean, per_toxic) = _sample_classes(texts, known, F.col("label") == 1, rows_per_class)
-    mined = tuple(mine_terms(examples, ABUSIVE_TERMS, per_clean / per_toxic))
+    mined = tuple(mine_terms(examples, ABUSIVE_TERMS, per_clean / per_toxic, mining))
 
     polled = materialize(_vote_patterns(texts, mined).join(known, "doc_id", "left"))
     # A pattern has one bit for each voter, which bounds these counts.
