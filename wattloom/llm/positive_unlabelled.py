@@ -11,9 +11,15 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattloom.llm.limits import report_limit
 from wattloom.llm.logistic import Features, fit_logistic, sigmoid
 
-_PASSES, _STEPS_PER_PASS, _LEARNING_RATE, _WEIGHT_DECAY = 3, 400, 0.1, 2e-5
+_MAX_PASSES, _STEPS_PER_PASS, _LEARNING_RATE, _TOLERANCE = 50, 400, 0.1, 1e-5
+
+# A plane can cut a handful of positives off from almost any other rows. The fewer there are, the more the weights decay
+# and the more the class prior leans on an assumed one, which counts as a few positives.
+_WEIGHT_DECAY, _DECAY_FOR_ONE_POSITIVE = 2e-5, 0.1
+_ASSUMED_PRIOR, _ASSUMED_POSITIVES = 0.9, 11
 
 # The shares of the positives that the top bin may hold when the prior is estimated.
 _TOP_BINS = np.linspace(0.5, 1, 26)
@@ -33,7 +39,7 @@ def estimate_prior(positives: np.ndarray, unlabelled: DataFrame, sample: np.ndar
 
     A classifier learns to tell the positives from a ``sample`` of the unlabelled rows. Hardly any negative scores high,
     so above a threshold the share of all unlabelled rows is ``prior`` times that of the positives. The threshold with
-    the lowest upper confidence bound is used.
+    the lowest upper confidence bound is used. One positive is enough.
     """
     sides = np.repeat([1.0, 0.0], [len(positives), len(sample)])
     weights = fit_logistic(Features.of(np.vstack([positives, sample])), sides, np.ones(len(sides)), 1.0)
@@ -42,30 +48,47 @@ def estimate_prior(positives: np.ndarray, unlabelled: DataFrame, sample: np.ndar
     shares = (F.avg((F.col("margin") >= threshold).cast("double")) for threshold in thresholds.tolist())
     scored = unlabelled.select(_margin(F.col("features"), weights).alias("margin"))
     of_unlabelled = np.array(scored.agg(*shares).first())
-    of_positives = (margins[:, None] >= thresholds).mean(axis=0)
+    of_positives = (margins[:, None] >= thresholds).sum(axis=0) / (len(positives) + 1)
     best = np.argmin((of_unlabelled + len(positives) ** -0.5) / of_positives)
-    return float(min(of_unlabelled[best] / of_positives[best], 1))
+    measured = min(of_unlabelled[best] / of_positives[best], 1)
+    return float(np.average([measured, _ASSUMED_PRIOR], weights=[len(positives), _ASSUMED_POSITIVES]))
 
 
 def minimise_risk(positives: np.ndarray, unlabelled: DataFrame, sample: np.ndarray, prior: float) -> np.ndarray:
     """The weights that minimise the non-negative risk with the sigmoid loss, over all unlabelled rows.
 
     Steps are taken on a ``sample`` of them. Between runs of steps, one pass in Spark measures how the loss and its
-    gradient over all rows differ from the sample's, and the next run corrects for that (as SVRG does).
+    gradient over all rows differ from the sample's, and the next run corrects for that (as SVRG does). The
+    passes end when the risk over all rows stops falling.
     """
     weights = np.zeros(positives.shape[1])
     weights = _descend(weights, positives, sample, prior, 0.0, np.zeros_like(weights))
-    for _ in range(_PASSES):
+    lowest_risk = np.inf
+    for _ in range(_MAX_PASSES):
         scored = unlabelled.select("features", chance(F.col("features"), weights).alias("score"))
         steepness = F.col("score") * (1 - F.col("score"))
         slopes = (F.avg(steepness * F.col("features")[index]) for index in range(len(weights)))
         # Rounding hides the order in which tasks were summed, so that a rerun takes the same steps.
         loss, *slope = np.round(scored.agg(F.avg("score"), *slopes).first(), 9)
-        sample_loss, sample_slope = _mean_score(sample, weights)
+        risk = non_negative_risk(weights, positives, loss, prior) + _decay(positives) * weights @ weights / 2
+        if risk > lowest_risk - _TOLERANCE:
+            return weights
+        lowest_risk, (sample_loss, sample_slope) = risk, _mean_score(sample, weights)
         weights = _descend(weights, positives, sample, prior, loss - sample_loss, slope - sample_slope)
+    report_limit(f"the risk has not settled in {_MAX_PASSES} passes")
     return weights
 
 
+def non_negative_risk(weights: np.ndarray, positives: np.ndarray, unlabelled_score: float, prior: float) -> float:
+    """The loss on the positives and the estimated loss on the negatives, given the mean score of unlabelled rows."""
+    on_positives, _ = _mean_score(positives, weights)
+    return prior * (1 - on_positives) + max(unlabelled_score - prior * on_positives, 0)
+
+
+def _decay(positives: np.ndarray) -> float:
+    return _WEIGHT_DECAY + _DECAY_FOR_ONE_POSITIVE / len(positives) ** 2
+
+
 def _mean_score(rows: np.ndarray, weights: np.ndarray) -> tuple[float, np.ndarray]:
     """The sigmoid loss of calling all rows negative, and its gradient."""
     scores = sigmoid(rows @ weights)
@@ -81,7 +104,7 @@ def _descend(
         on_positives, positive_slope = _mean_score(positives, weights)
         on_sample, sample_slope = _mean_score(sample, weights)
         negative_risk = on_sample + loss_gap + slope_gap @ (weights - start) - prior * on_positives
-        slope = _WEIGHT_DECAY * weights - prior * positive_slope
+        slope = _decay(positives) * weights - prior * positive_slope
         if negative_risk > 0:
             slope += sample_slope + slope_gap - prior * positive_slope
         momentum, energy = 0.9 * momentum + 0.1 * slope, 0.99 * energy + 0.01 * slope**2

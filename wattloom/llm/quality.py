@@ -19,9 +19,6 @@ logger = logging.getLogger(__name__)
 
 FEATURES = ("constant", *STATISTICS)
 
-# Fewer points than this can be cut off from almost any others by a plane, so they say nothing about the class prior.
-MIN_TRUSTED = 2 * len(FEATURES)
-
 
 def text_features(text: str) -> Column:
     """The ``FEATURES`` of the whole text in a column. A null text is empty."""
@@ -42,10 +39,11 @@ def quality_features(documents: DataFrame, key: str = "doc_id", text: str = "tex
 
 @dataclass(frozen=True)
 class QualityModel:
-    """A weight for each of ``FEATURES``, and the estimated share of good documents in the corpus it was trained on."""
+    """A weight for each of ``FEATURES``, the estimated share of good documents, and how many were trusted."""
 
     weights: np.ndarray
     prior: float
+    n_trusted: int
 
     def score_text(self, text: str = "text") -> Column:
         """The score of the whole text in a column, from 0 for junk to 1 for good text. One without words scores 0."""
@@ -65,16 +63,19 @@ def train_quality(features: DataFrame, trusted: DataFrame, sample_size: int = 20
 
     At most ``sample_size`` trusted documents are used. The class prior and the risk are measured on the whole corpus;
     a sample of it, of the same size, only steers the steps in between. Null, repeated and unknown trusted ids change
-    nothing. From fewer than ``MIN_TRUSTED`` documents nothing is learnt: every text with words then scores 0.5.
+    nothing. The fewer documents are trusted, the more cautious the model is, and with a handful it rejects little.
+
+    With none, as from an empty table, a warning is logged and the model is untrained: its ``n_trusted`` is 0, and every
+    text with words scores 0.5. Texts of any length are read whole, and an empty table has no scores.
     """
 
     def sampled(rows: DataFrame) -> np.ndarray:
         return as_matrix(bounded_sample(rows, "doc_id", sample_size).toArrow()["features"], len(FEATURES))
 
     positives = sampled(features.join(trusted.select("doc_id"), "doc_id", "left_semi"))
-    if len(positives) < MIN_TRUSTED:
-        logger.warning("%d trusted documents are too few to learn quality from", len(positives))
-        return QualityModel(np.zeros(len(FEATURES)), 1.0)
+    if not len(positives):
+        logger.warning("no document is trusted, so the quality model is untrained")
+        return QualityModel(np.zeros(len(FEATURES)), 1.0, 0)
     sample = sampled(features)
     prior = estimate_prior(positives, features, sample)
-    return QualityModel(minimise_risk(positives, features, sample, prior), prior)
+    return QualityModel(minimise_risk(positives, features, sample, prior), prior, len(positives))
