@@ -1,5 +1,9 @@
 """All URLs and pages here are made up for the tests."""
 
+import random
+import re
+from collections import defaultdict
+
 from pyspark.sql import functions as F
 
 from tests.llm.support import prose, with_clashes
@@ -7,7 +11,7 @@ from tests.support import assert_same_rows, evaluate, frame
 from wattloom.llm.page_labels import is_junk_page
 from wattloom.llm.queries import URL_RULES, url_verdicts
 from wattloom.llm.tables import read_corpus_table
-from wattloom.llm.url_filter import judge_urls
+from wattloom.llm.url_filter import UrlRule, judge_urls
 
 PAGES = "page_id long, url string, bad boolean"
 
@@ -60,6 +64,55 @@ def test_templates_generalise_merge_and_are_rejected_by_purity(spark):
     assert_same_rows(judged.select("page_id", "template", "verdict"), expected)
 
 
+def test_of_equally_long_rules_the_first_wins(spark):
+    rules = [UrlRule("allow", "a.test", "/"), UrlRule("block", "test", "/b/")]
+    pages = frame(spark, PAGES, [(1, "http://a.test/b/", None)])
+    assert judge_urls(pages, F.col("bad"), rules[::-1]).first().verdict == "block"
+
+
+def test_paths_that_differ_only_far_down_are_told_apart(spark):
+    kinds = {"spam": (300, "block"), "news": (200, "allow")}
+    urls = {f"http://{depth}.test/{'a/' * (depth - 1)}{kind}": kind for depth in (7, 20, 500) for kind in kinds}
+    rows = [(0, url, kind == "spam") for url, kind in urls.items() for _ in range(kinds[kind][0])]
+    judged = judge_urls(frame(spark, PAGES, rows), F.col("bad")).selectExpr("'http://' || host || template", "verdict")
+    assert_same_rows(judged.distinct(), [(url, kinds[kind][1]) for url, kind in urls.items()])
+
+
+def brute_force_purities(pages: list[tuple], expected: float, level: int = 0) -> dict[int, float]:
+    """The purity of each of one node's pages, given as id, segments and label, by going down one level at a time."""
+
+    def purity(some: list[tuple]) -> float:
+        return (sum(bad for *_, bad in some) + 10 * expected) / (len(some) + 10)
+
+    branches, groups = defaultdict(list), defaultdict(list)
+    for page in pages:
+        if level <= len(page[1]):
+            branches[page[1][level : level + 1]].append(page)
+    for segment, own in branches.items():
+        others, bad = [page for page in pages if page not in own], sum(page[2] for page in own)
+        variance = len(own) * purity(pages) * (1 - purity(pages)) * (1 + len(own) / (len(others) + 10))
+        stands_out = len(own) >= 5 and others and abs(bad - len(own) * purity(others)) > 3 * variance**0.5
+        groups[min(4 * bad // len(own), 3) if stands_out else None, not segment] += own
+
+    found = dict.fromkeys((page[0] for page in pages), purity(pages))
+    if all(band is None for band, _ in groups):
+        return brute_force_purities(pages, expected, level + 1) if groups else found
+    for own in groups.values():
+        found |= brute_force_purities(own, purity([page for page in pages if page not in own]), level + 1)
+    return found
+
+
+def test_a_tree_with_several_forks_equals_brute_force(spark):
+    draw = random.Random(4)
+    paths = [tuple(draw.choices("abc", k=draw.randrange(5))) for _ in range(700)]
+    chances = (0.9 if path[:1] == ("a",) and len(path) > 1 or path[2:3] == ("b",) else 0.1 for path in paths)
+    pages = [(number, path, draw.random() < chance) for number, (path, chance) in enumerate(zip(paths, chances))]
+    expected = brute_force_purities(pages, sum(page[2] for page in pages) / (len(pages) + 10))
+    rows = [(number, f"http://a.test/{'/'.join(path)}", bad) for number, path, bad in pages]
+    assert len(set(expected.values())) > 4
+    assert_same_rows(judge_urls(frame(spark, PAGES, rows), F.col("bad")).select("page_id", "purity"), expected.items())
+
+
 def test_pages_are_labelled_by_their_own_text(spark):
     page = "<head><title>A TITLE</title></head><script>a|b|c '</p>'</script><!-- ### --><nav>HOME</nav><p>{}</p>"
     texts = [prose(1), prose(1).upper(), prose(1).replace(" ", " | "), "buy now " * 50, "&nbsp;"]
@@ -68,6 +121,12 @@ def test_pages_are_labelled_by_their_own_text(spark):
 
 def test_every_page_of_the_table_is_judged(spark, sample_dir):
     judged = url_verdicts(spark, sample_dir)
-    assert_same_rows(judged.select("page_id"), read_corpus_table(spark, sample_dir, "pages").select("page_id"))
+    expected = []
+    for page_id, url in read_corpus_table(spark, sample_dir, "pages").select("page_id", "url").collect():
+        host, path = re.match("([^/?#]*)([^?#]*)", (url or "").partition("://")[2]).groups()
+        host = host.encode().lower().decode()
+        fitting = [rule for rule in URL_RULES if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)]
+        expected.append((page_id, host, path, max((rule.host + rule.path for rule in fitting), key=len, default=None)))
+    assert_same_rows(judged.select("page_id", "host", "path", "rule"), expected)
     by_rule = judged.where("rule is not null").select("rule", "verdict").distinct()
     assert_same_rows(by_rule, [(host + path, verdict) for verdict, host, path in URL_RULES])

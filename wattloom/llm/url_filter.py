@@ -1,14 +1,18 @@
 """Judging URLs by explicit rules and by a tree of path templates for each host. All of it is Spark SQL.
 
-A host's tree grows one path segment at a time. Numbers and ids become ``{n}`` and ``{id}``. Among siblings, those that
-are rare or whose share of bad pages is like the others' merge into the wildcard ``*``, and those that stand out merge
-with others of a similar share, as ``{first,...}``. Merged branches pool their subtrees. A template is rejected if its
-purity, the smoothed share of bad pages among its labelled ones, is too high.
+In a host's tree, numbers and ids become ``{n}`` and ``{id}``. Among siblings, those that are rare or whose share of bad
+pages is like the others' merge into the wildcard ``*``, and those that stand out merge with others of a similar share,
+as ``{first,...}``. Merged branches pool their subtrees. A template is rejected if its purity, the smoothed share of bad
+pages among its labelled ones, is too high.
+
+Paths are read to their end. A node takes in all levels down to the first at which a branch stands out, so the number
+of passes follows how often the tree forks, and not how deep it is.
 """
 
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -25,7 +29,7 @@ _ID = r"(?i)(?<![0-9a-z-])(?=[0-9-]*+[a-f])(?=[a-f-]*+[0-9])[0-9a-f][0-9a-f-]{7,
 
 # Stands for the end of a path. No segment can hold it.
 _END = "/"
-_WILDCARD, _ENDED = -1, -2
+_WILDCARD = -1
 _COUNTS = ("pages", "labelled", "bad")
 
 
@@ -43,8 +47,7 @@ class TreeSettings:
 
     A branch stands out if it has ``min_pages`` and its share of bad pages is ``min_z`` standard errors from that of its
     siblings. Such branches merge if their shares fall in the same of ``bands`` equal ranges. A node's purity is pulled
-    towards what its siblings and ancestors suggest with the weight of ``smoothing`` pages. Segments beyond
-    ``max_depth`` are one wildcard, ``**``.
+    towards what its siblings and ancestors suggest with the weight of ``smoothing`` pages.
     """
 
     min_pages: int = 5
@@ -52,7 +55,6 @@ class TreeSettings:
     bands: int = 4
     smoothing: float = 10.0
     max_purity: float = 0.5
-    max_depth: int = 6
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -76,11 +78,11 @@ def judge_urls(
 
     A null URL or one without ``://`` has an empty host and path, and such URLs are judged together. Repeated rows and
     rows without a key are counted and judged like any other. Without labels no template is rejected. Other columns are
-    ignored.
+    ignored. A URL of any length is read whole, and a table without rows gives none.
     """
     host, path = host_and_path(text_of(url))
     urls = pages.select(F.col(key).alias("page_id"), host.alias("host"), path.alias("path"), is_bad.alias("is_bad"))
-    urls = materialize(urls.withColumn("shape", _shape(F.col("path"), settings.max_depth)))
+    urls = materialize(urls.withColumn("shape", _shape(F.col("path"))))
 
     rule = F.lit(None).cast("struct<name: string, verdict: string>")
     for verdict, suffix, prefix in sorted(reversed(rules), key=lambda rule: len(rule.host + rule.path)):
@@ -99,10 +101,10 @@ def judge_urls(
     )
 
 
-def _shape(path: Column, max_depth: int) -> Column:
+def _shape(path: Column) -> Column:
     """The non-empty segments of a path, joined by slashes, with placeholders for ids and numbers."""
-    segments = F.array_remove(F.split(F.regexp_replace(F.regexp_replace(path, _ID, "{id}"), "[0-9]+", "{n}"), "/"), "")
-    return F.concat_ws("/", F.slice(segments, 1, max_depth), F.when(F.size(segments) > max_depth, "**"))
+    general = F.regexp_replace(F.regexp_replace(path, _ID, "{id}"), "[0-9]+", "{n}")
+    return F.concat_ws("/", F.array_remove(F.split(general, "/"), ""))
 
 
 def path_templates(urls: DataFrame, settings: TreeSettings) -> DataFrame:
@@ -113,20 +115,31 @@ def path_templates(urls: DataFrame, settings: TreeSettings) -> DataFrame:
     shapes = urls.groupBy("host", "shape").agg(
         F.count("*").alias("pages"), F.count("is_bad").alias("labelled"), F.count_if("is_bad").alias("bad")
     )
-    shapes = materialize(shapes)
-    depth, labelled, bad = shapes.agg(F.max(F.size(F.split("shape", "/"))), F.sum("labelled"), F.sum("bad")).first()
+    shapes = materialize(shapes.withColumn("shape_id", F.monotonically_increasing_id()))
+    labelled, bad = shapes.agg(F.sum("labelled"), F.sum("bad")).first()
     overall = F.lit((bad or 0) / ((labelled or 0) + settings.smoothing))
-    roots = shapes.groupBy("host").agg(_node(F.lit(""), F.sum("labelled"), F.sum("bad"), overall))
-    placed = join_skewed(shapes, roots, ["host"])
-    for level in range(depth or 0):
-        placed = materialize(_descend(placed, level, settings))
-    template = F.coalesce(F.nullif("node.template", F.lit("")), F.lit("/"))
-    return placed.select("host", "shape", template.alias("template"), _purity(0, 0, settings).alias("purity"))
+    roots = shapes.groupBy("host").agg(_node(F.min("shape_id"), F.sum("labelled"), F.sum("bad"), overall).alias("node"))
+    segments = F.posexplode(F.array_append(F.array_remove(F.split("shape", "/"), ""), _END)).alias("level", "segment")
+    steps = join_skewed(shapes, roots, ["host"]).select("shape_id", segments, *_COUNTS, "node")
+
+    passes = []
+    while not passes or not passes[-1].where("forks").isEmpty():
+        steps = materialize(steps)
+        passes.append(materialize(_descend(steps, settings)))
+        forks = passes[-1].where("forks").selectExpr("shape_id", "level as fork", "node")
+        steps = steps.drop("node").join(forks, "shape_id").where("level > fork").drop("fork")
+
+    template = F.array_join(F.sort_array(F.collect_list(F.struct("level", "step")))["step"], "")
+    judged = reduce(DataFrame.union, passes).groupBy("shape_id").agg(
+        F.coalesce(F.nullif(template, F.lit("")), F.lit("/")).alias("template"),
+        F.max_by(_purity(0, 0, settings), "level").alias("purity"),
+    )
+    return shapes.join(judged, "shape_id").select("host", "shape", "template", "purity")
 
 
-def _node(template: Column, labelled: Column, bad: Column, expected: Column) -> Column:
-    fields = {"template": template, "labelled": labelled, "bad": bad, "expected": expected}
-    return F.struct(*(value.alias(name) for name, value in fields.items())).alias("node")
+def _node(first_shape: Column, labelled: Column, bad: Column, expected: Column) -> Column:
+    fields = {"first_shape": first_shape, "labelled": labelled, "bad": bad, "expected": expected}
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 
 def _purity(less_labelled: Column | int, less_bad: Column | int, settings: TreeSettings) -> Column:
@@ -139,32 +152,35 @@ def _purity(less_labelled: Column | int, less_bad: Column | int, settings: TreeS
     return bad / (F.col("node.labelled") - less_labelled + settings.smoothing)
 
 
-def _descend(placed: DataFrame, level: int, settings: TreeSettings) -> DataFrame:
-    """Move each shape from its ``node`` to the child that takes its next segment."""
-    segment = F.coalesce(F.nullif(F.get(F.split("shape", "/"), level), F.lit("")), F.lit(_END))
-    stepping = placed.withColumn("segment", segment)
-    sums = [F.sum(name).alias(name) for name in _COUNTS]
+def _descend(steps: DataFrame, settings: TreeSettings) -> DataFrame:
+    """The ``step`` of the template for each segment of each shape, down to the level at which its ``node`` ``forks``.
+
+    There the shape gets the child that takes it as its new node.
+    """
+    sums = [*(F.sum(name).alias(name) for name in _COUNTS), F.min("shape_id").alias("shape_id")]
     pages, labelled, bad = map(F.col, _COUNTS)
 
     pooled = _purity(0, 0, settings)
     surprise = F.abs(bad - labelled * _purity(labelled, bad, settings))
-    elsewhere = F.col("node.labelled") - labelled + settings.smoothing
-    variance = labelled * pooled * (1 - pooled) * (1 + labelled / elsewhere)
-    stands_out = (pages >= settings.min_pages) & (surprise > settings.min_z * F.sqrt(variance))
+    elsewhere = F.col("node.labelled") - labelled
+    variance = labelled * pooled * (1 - pooled) * (1 + labelled / (elsewhere + settings.smoothing))
+    stands_out = (pages >= settings.min_pages) & (elsewhere > 0) & (surprise > settings.min_z * F.sqrt(variance))
     band = F.least(F.floor(F.try_divide(settings.bands * bad, labelled)), F.lit(settings.bands - 1))
-    group = F.when(F.col("segment") == _END, _ENDED).when(stands_out, band).otherwise(_WILDCARD)
-    branches = stepping.groupBy("host", "node", "segment").agg(*sums).withColumn("group", group)
+    kinds = {"group": F.when(stands_out, band).otherwise(_WILDCARD), "has_ended": F.col("segment") == _END}
+    branch, siblings = ["node", "level", "segment"], ["node", "level", *kinds]
+    branches = materialize(steps.groupBy(*branch).agg(*sums).withColumns(kinds))
 
-    merged = branches.groupBy("host", "node", "group").agg(
-        *sums, F.count("*").alias("n"), F.min("segment").alias("first")
-    )
+    forks = branches.where(F.col("group") != _WILDCARD).groupBy("node").agg(F.min("level").alias("fork"))
+    reached = join_skewed(branches, forks, ["node"], "left").where("fork is null or level <= fork")
+    merged = reached.groupBy(*siblings, "fork").agg(*sums, F.count("*").alias("n"), F.min("segment").alias("first"))
     step = (
-        F.when(F.col("group") == _ENDED, "")
+        F.when(F.col("has_ended"), "")
         .when((F.col("n") == 1) & (pages >= settings.min_pages), F.concat(F.lit("/"), "first"))
         .when(F.col("group") == _WILDCARD, "/*")
         .otherwise(F.format_string("/{%s,...}", "first"))
     )
-    child = _node(F.concat("node.template", step), labelled, bad, _purity(labelled, bad, settings)).alias("child")
-    routes = join_skewed(branches, merged.select("host", "node", "group", child), ["host", "node", "group"])
-    moved = join_skewed(stepping, routes.select("host", "node", "segment", "child"), ["host", "node", "segment"])
-    return moved.select("host", "shape", *_COUNTS, F.col("child").alias("node"))
+    child = F.when(F.expr("level = fork"), _node(F.col("shape_id"), labelled, bad, _purity(labelled, bad, settings)))
+    routes = join_skewed(branches, merged.select(*siblings, step.alias("step"), child.alias("child")), siblings)
+    taken = join_skewed(steps, routes.select(*branch, "has_ended", "step", "child"), branch)
+    outcome = ["child is not null and not has_ended as forks", "coalesce(child, node) as node"]
+    return taken.selectExpr("shape_id", "level", "step", *outcome)
