@@ -1,48 +1,65 @@
 """From raw documents to packed training sequences: drop toxic text, junk and near-duplicates, then pack the rest.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of corpus tables, and works on all that the
-stage before it kept. The filters keep every column of their input and give no rows for no rows. A null text is empty,
-which the quality stage rejects. The two classifiers judge each row by its text as it is read, and so shuffle no text.
+stage before it kept. Every stage reads whole texts, however long, and gives no rows for no rows. The filters keep every
+column of their input, whatever its name. The two classifiers judge each row by its text as it is read, and so shuffle
+no text and treat repeated rows alike.
+
+``python corpus_pipeline.py DATA_DIR OUT_PATH`` writes the sequences of token ids.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.llm import queries
+from wattloom.llm.frames import unused_name
 from wattloom.llm.quality import quality_features
 from wattloom.llm.simhash import near_duplicate_groups
 from wattloom.llm.tables import read_corpus_table
 from wattloom.operators.joins import join_skewed
+from wattloom.session import build_session
 from wattloom.workspace import materialize
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the toxicity classifier rejects."""
+    """Drop the documents whose toxicity is at or above the threshold. A null or empty text stays."""
     model = queries.toxicity_model(docs, read_corpus_table(spark, sf_dir, "labels"))
     return docs.where(model.score_text() < queries.SCORE_THRESHOLD)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects."""
+    """Keep the documents whose quality is at or above the threshold. A null or empty text goes."""
     model = queries.quality_model(quality_features(docs), read_corpus_table(spark, sf_dir, "labels"))
     return docs.where(model.score_text() >= queries.SCORE_THRESHOLD)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each SimHash group, and only one of its rows if it has several.
+    """Keep exactly one row of each SimHash group: that with the smallest id, null last, and then the lowest text hash.
 
-    A row without an id cannot be named, and stays.
+    Rows that share an id are judged each by its own text. Null and empty texts form one group.
     """
-    groups = near_duplicate_groups(docs, queries.SHINGLE_WORDS, queries.MAX_DIFFERING_BITS).dropna(subset="doc_id")
+    key = unused_name(docs, "row_key")
+    identity = F.struct(F.col("doc_id").isNull().alias("lacks_id"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    keyed = docs.withColumn(key, identity)
+    groups = near_duplicate_groups(keyed, queries.SHINGLE_WORDS, queries.MAX_DIFFERING_BITS, key)
     leads = F.bool_or(F.col("doc_id") == F.col("component_id")).alias("leads")
-    irregular = materialize(groups.groupBy("doc_id").agg(leads, F.count("*").alias("n")).where("n > 1 or not leads"))
-    repeated = join_skewed(docs, materialize(irregular.where("leads").select("doc_id")), ["doc_id"], "left_semi")
-    regular = join_skewed(docs, irregular.select("doc_id"), ["doc_id"], "left_anti")
-    return regular.union(repeated.dropDuplicates(["doc_id"]))
+    irregular = groups.groupBy(F.col("doc_id").alias(key)).agg(leads, F.count("*").alias("n"))
+    irregular = materialize(irregular.where("n > 1 or not leads").withColumn(key, F.col(key).cast("string")))
+
+    keyed = keyed.withColumn(key, F.col(key).cast("string"))
+    repeated = join_skewed(keyed, materialize(irregular.where("leads").select(key)), [key], "left_semi")
+    regular = join_skewed(keyed, irregular.select(key), [key], "left_anti")
+    return regular.union(repeated.dropDuplicates([key])).drop(key)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lay the documents out in training sequences, one row for each piece."""
+    """Lay the documents out in training sequences, one row for each piece, with a checksum of its ids.
+
+    Every row is packed, whether or not its id is null or repeated. A null or empty text is the end id alone, and a long
+    one is cut into several pieces. Equally long pieces go by their ids. Other columns are ignored.
+    """
     return queries.packing_layout(docs)
 
 
@@ -54,9 +71,27 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written to shared storage as Parquet and read back."""
+def clean_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply the filters to ``documents``. Each result is written to shared storage as Parquet and read back."""
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    for _, stage in STAGES[:-1]:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply all stages to ``documents``, which gives the layout of the sequences."""
+    return materialize(pack(spark, clean_documents(spark, sf_dir), sf_dir))
+
+
+def write_sequences(spark: SparkSession, sf_dir: str, path: str) -> None:
+    """Write the sequences themselves, with their token ids, to a new folder."""
+    queries.token_sequences(clean_documents(spark, sf_dir)).write.parquet(path)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder of corpus tables")
+    parser.add_argument("out_path", help="a new folder for the sequences, as Parquet")
+    options = parser.parse_args()
+    write_sequences(build_session("wattloom corpus pipeline"), options.data_dir, options.out_path)

@@ -92,3 +92,14 @@ def test_the_whole_table_is_packed_with_little_padding(spark, sample_dir, tokeni
             assert piece.ids_crc32 == zlib.crc32(ids[piece.start : covered].tobytes())
         assert covered == len(ids)
     assert not texts
+
+
+def test_sequences_are_those_of_a_sequential_harmonic_packer(spark):
+    lengths = np.random.default_rng(3).permutation([100, 50, 50, 33, 25, 25] * 36 + [20] * 35).tolist()
+    open_bins, closed = {}, []
+    for length in lengths:
+        open_bins.setdefault(100 // length, []).append(length)
+        if len(open_bins[100 // length]) == 100 // length:
+            closed.append(open_bins.pop(100 // length))
+    packed = harmonic_pack(frame(spark, PIECES, [(number, 0, length) for number, length in enumerate(lengths)]), 100)
+    assert sorted(map(list, sequences_of(packed.collect(), 100))) == sorted(closed)

@@ -1,5 +1,7 @@
 """The abusive and corrupted texts here are made up for the tests."""
 
+import numpy as np
+
 import corpus_pipeline
 from tests.llm.support import prose, with_clashes
 from tests.support import assert_same_rows, frame
@@ -14,7 +16,7 @@ def store(spark, data_dir: str, documents: list[tuple], labels: list[tuple]) ->
     frame(spark, SCHEMAS["labels"], labels).write.parquet(f"{data_dir}/labels.parquet")
 
 
-def test_each_stage_drops_what_it_should_and_nothing_else(spark, data_dir):
+def test_each_stage_drops_what_it_should_and_nothing_else(spark, data_dir, out_dir, tokenizer):
     clean = [(number, prose(number, 60 + 7 * number)) for number in range(200)] + [(None, prose(999))]
     toxic = [(number, prose(number) + " You worthless idiot.") for number in range(200, 220)]
     junk = [(number, prose(number).replace(" ", " | ")) for number in range(220, 250)] + [(250, None), (251, "")]
@@ -32,6 +34,25 @@ def test_each_stage_drops_what_it_should_and_nothing_else(spark, data_dir):
     assert {row.doc_id for row in pieces.collect()} == {doc_id for doc_id, _ in clean}
     assert_same_rows(corpus_pipeline.run(spark, data_dir), pieces)
 
+    corpus_pipeline.write_sequences(spark, data_dir, out_dir)
+    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in spark.read.parquet(out_dir).collect()}
+    encoded = {doc_id: [*tokenizer.encode(text, add_special_tokens=False).ids, 1] for doc_id, text in clean}
+    for piece in pieces.collect():
+        written = sequences[piece.sequence_id][piece.offset : piece.offset + piece.length]
+        assert written.tolist() == encoded[piece.doc_id][piece.start : piece.start + piece.length]
+
+
+def test_every_group_keeps_one_row_under_repeated_ids_ties_and_long_texts(spark, data_dir):
+    long = prose(4, 200_000)
+    kept = [(1, prose(1)), (2, prose(2)), (2, prose(3)), (3, long), (None, prose(5)), (8, None)]
+    copies = [(2, prose(1)), (None, prose(2)), (3, long), (4, f"{long} The end."), (None, prose(5)), (9, "")]
+    tied = [(5, prose(6)), (5, prose(6).upper())]
+    docs = frame(spark, "doc_id long, text string", kept + copies + tied)
+    docs = with_clashes(docs, "row_key _other_doc_id _other_row_key_ leads n fingerprint")
+    result = materialize(corpus_pipeline.drop_near_duplicates(spark, docs, data_dir))
+    assert result.columns == docs.columns and result.where("doc_id = 5").count() == 1
+    assert_same_rows(result.where("doc_id is distinct from 5").select("doc_id", "text"), kept)
+
 
 def test_no_documents_give_no_pieces(spark, data_dir):
     store(spark, data_dir, [], [])

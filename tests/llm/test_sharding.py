@@ -1,4 +1,5 @@
 import zlib
+from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
@@ -6,7 +7,7 @@ from pyspark.sql import functions as F
 from tests.llm.support import documents, with_clashes
 from tests.support import assert_same_rows, frame, partition_folders, plan_of
 from wattloom.llm.queries import shard_manifest
-from wattloom.llm.sharding import Goal, find_splitters, shard_by_bytes, write_shards
+from wattloom.llm.sharding import Goal, _sort_key, find_splitters, shard_by_bytes, write_shards
 from wattloom.llm.tables import read_corpus_table
 
 
@@ -75,3 +76,13 @@ def test_the_manifest_covers_the_table_with_one_exchange_and_no_python(spark, sa
     assert_same_rows(manifest.drop("shard", "slot"), expected)
     sizes = shard_bytes(manifest.collect(), 8)
     assert all(abs(size - sum(sizes) / 8) <= max(map(len, texts.values())) for size in sizes)
+
+
+def test_shards_are_even_stretches_of_a_full_sort(spark, sample_dir):
+    corpus = read_corpus_table(spark, sample_dir, "documents")
+    keyed = corpus.select(_sort_key(F.col("text"), F.col("doc_id")), "doc_id", F.octet_length("text") + 1)
+    _, ids, sizes = zip(*sorted(keyed.collect()))
+    shards, _, placed = zip(*sorted(shard_manifest(spark, sample_dir).select("shard", "slot", "doc_id").collect()))
+    assert placed == ids
+    before = [0, *accumulate(sizes)]
+    assert all(abs(before[shards.index(shard)] - shard * sum(sizes) / 8) <= max(sizes) for shard in range(8))

@@ -5,6 +5,7 @@ import logging
 from collections.abc import Sequence
 
 from wattloom.llm import queries
+from wattloom.llm.sharding import write_shards
 from wattloom.session import build_session
 
 JOBS = (
@@ -12,9 +13,11 @@ JOBS = (
     queries.toxicity_scores,
     queries.quality_scores,
     queries.shard_manifest,
+    queries.document_shards,
     queries.embedding_neighbours,
     queries.url_verdicts,
     queries.packed_pieces,
+    queries.training_sequences,
     queries.embedding_duplicates,
     queries.token_digests,
     queries.simhash_groups,
@@ -36,7 +39,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = parser.parse_args(arguments)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("wattloom").setLevel(logging.INFO)
-    options.job(build_session(f"wattloom {options.job.__name__}"), options.data_dir).write.parquet(options.out_path)
+    result = options.job(build_session(f"wattloom {options.job.__name__}"), options.data_dir)
+    if options.job is queries.document_shards:
+        write_shards(result, options.out_path)
+    else:
+        result.write.parquet(options.out_path)
 
 
 if __name__ == "__main__":

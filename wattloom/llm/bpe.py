@@ -146,7 +146,8 @@ class BytePairCodec:
 def encode_documents(documents: DataFrame, codec: BytePairCodec, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row of ``doc_id`` and ``ids`` for each input row, whether or not its key is null or repeated.
 
-    Texts of any length are encoded whole. A null or empty text has no ids. Other columns are ignored.
+    Texts of any length are encoded whole. A null or empty text has no ids. Other columns are ignored, and a table
+    without rows gives none.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -55,7 +55,7 @@ def cut_documents(
     A piece has ``doc_id``, ``start`` (its document's ids before it), ``length``, ``doc_tokens`` and its ``ids`` as
     little-endian unsigned 32-bit integers. With ``max_padding=1`` only what exceeds ``capacity`` is cut, which leaves
     far more padding. A null or empty text is the end id alone. Every input row is a document, whether or not its key
-    is null or repeated. Other columns are ignored.
+    is null or repeated, and however long its text is. Other columns are ignored, and no rows give no pieces.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,7 +86,8 @@ def harmonic_pack(pieces: DataFrame, capacity: int) -> DataFrame:
     Pieces need ``doc_id``, ``start`` and a ``length`` from 1 to ``capacity``; any other length is a ``ValueError``.
     Each class ends with one sequence that lacks pieces, and these few are combined. Repeated pieces are all placed.
     The layout does not depend on how the input is partitioned, unless one key is repeated so often that its pieces
-    have to be dealt out over all tasks. All input columns stay, except those with the new names.
+    have to be dealt out over all tasks. All input columns stay, except those with the new names. No pieces give no
+    sequences.
     """
     working = [unused_name(pieces, name) for name in ("size_class", "lane", "serial", "number")]
     size_class, lane, serial, number = working

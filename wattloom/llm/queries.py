@@ -9,7 +9,7 @@ from wattloom.llm.collocations import best_collocations, mine_collocations
 from wattloom.llm.embedding_dedup import near_duplicate_vectors
 from wattloom.llm.language_id import train_language_id
 from wattloom.llm.neighbours import nearest_neighbours
-from wattloom.llm.packing import cut_documents, harmonic_pack
+from wattloom.llm.packing import assemble_sequences, cut_documents, harmonic_pack
 from wattloom.llm.page_labels import is_junk_page
 from wattloom.llm.prefix_trie import build_trie, ending_digests
 from wattloom.llm.quality import QualityModel, quality_features, train_quality
@@ -72,9 +72,18 @@ def quality_model(features: DataFrame, labels: DataFrame) -> QualityModel:
     return train_quality(features, labels.where(~_in_fold(*HELD_OUT_FROM_QUALITY) & (F.col("quality") == 1)))
 
 
+def _pieces(documents: DataFrame, tokenizer_dir: str | None) -> DataFrame:
+    return cut_documents(documents, BytePairCodec(tokenizer_file(TOKENIZER, tokenizer_dir)), SEQUENCE_TOKENS, END_ID)
+
+
+def token_sequences(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The packed sequences that a trainer reads, laid out as in ``packing_layout``."""
+    return assemble_sequences(harmonic_pack(_pieces(documents, tokenizer_dir), SEQUENCE_TOKENS), SEQUENCE_TOKENS)
+
+
 def packing_layout(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the packed sequences, with a checksum in place of its ids."""
-    pieces = cut_documents(documents, BytePairCodec(tokenizer_file(TOKENIZER, tokenizer_dir)), SEQUENCE_TOKENS, END_ID)
+    pieces = _pieces(documents, tokenizer_dir)
     digests = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
     return harmonic_pack(digests, SEQUENCE_TOKENS)
 
@@ -93,10 +102,11 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's quality score and prediction."""
+    """Every document's quality score and prediction, and whether the model had any trusted document to learn from."""
     features = quality_features(read_corpus_table(spark, data_dir, "documents"))
     model = quality_model(features, read_corpus_table(spark, data_dir, "labels"))
-    return _predictions(model.score(features), _in_fold(*HELD_OUT_FROM_QUALITY))
+    predictions = _predictions(model.score(features), _in_fold(*HELD_OUT_FROM_QUALITY))
+    return predictions.withColumn("is_trained", F.lit(model.n_trusted > 0))
 
 
 def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,6 +137,16 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     return packing_layout(read_corpus_table(spark, data_dir, "documents"), tokenizer_dir)
 
 
+def training_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """All documents as packed sequences of token ids."""
+    return token_sequences(read_corpus_table(spark, data_dir, "documents"), tokenizer_dir)
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents, whole, in shards of nearly equal bytes."""
+    return shard_by_bytes(read_corpus_table(spark, data_dir, "documents"), N_SHARDS)
+
+
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every embedding's number of near-duplicates and its group."""
     return near_duplicate_vectors(read_corpus_table(spark, data_dir, "embeddings"), MIN_COSINE)

@@ -106,6 +106,7 @@ def near_duplicate_groups(
     """``doc_id``, ``fingerprint`` (a signed long) and ``component_id``, the smallest id of its group, for each row.
 
     Null, empty and blank texts have the fingerprint 0 and are linked like any other. Repeated rows are repeated in the
-    result. A row without a key links others but never names a group. Other columns are ignored.
+    result. A row without a key links others but never names a group. Other columns are ignored. Texts of any length
+    are read whole, and a table without rows gives none.
     """
     return group_fingerprints(materialize(fingerprints(documents, shingle_words, key, text)), max_distance)
