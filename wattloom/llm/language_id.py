@@ -24,7 +24,7 @@ UNDETERMINED = "und"
 
 _LETTER = r"\p{L}"
 
-# Each passes one square of sums to the driver.
+# One square of sums is collected from each.
 _TRAINING_TASKS = 32
 
 

@@ -28,7 +28,7 @@ _EXPLAINED_WEIGHT = 0.25
 
 @dataclass(frozen=True)
 class MiningLimits:
-    """How many of the best supported words, and as many stems, the driver chooses from, and how many it may choose."""
+    """How many of the best supported words, and as many stems, are collected, and how many terms may be chosen."""
 
     candidates: int = 2000
     terms: int = 200
