@@ -75,7 +75,7 @@ def test_superseded_responses_are_not_parsed_and_unusable_ones_are_passed_over(s
         files = read_table(spark, data_dir, "source_files")
         screened = responses.screen_responses(files, responses.PLANT_FEED, audit=audit).select("file_id", "value")
     assert_same_rows(screened, [(3, 3.0), (5, 5.0), *((file_id, None) for file_id in broken)])
-    assert parsed == [3, 8, *sorted([5, *broken])]
+    assert parsed == ([1, 3, 5, 6] if audit else [3, 8, 5, 6])
 
 
 def test_long_texts_long_numbers_and_deep_nesting_keep_their_response(spark, data_dir):

@@ -17,6 +17,11 @@ RECOMMENDED_SETTINGS = {
     # Split a hot join key even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Jobs add no code to a session. With a class loader for each, every stream would compile the same plans again.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Spark describes a plan anew after every stage, for a web page that is turned off.
+    "spark.sql.ui.explainMode": "simple",
     # A JSON object may name a key twice.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Every running task holds a batch for Python several times, outside the heap.

@@ -78,24 +78,28 @@ def screen_responses(files: DataFrame, feed: ServiceFeed, newest: bool = True, a
     result, else 'bad_time' or 'bad_value'. A broken response is one row with its ``file_text`` and 'broken_response'.
 
     Each day's last response is tried first. Only where that is broken or empty are the day's others skimmed, to go back
-    as far as it takes. An ``audit`` skims all others, so that every broken response has its row.
+    as far as it takes. An ``audit`` skims all responses before it chooses, so that every broken one has its row.
     """
     accept_repeated_keys(files.sparkSession)
     files, pick = files.where(F.col("feed") == feed.name).drop("feed", "file_bytes"), F.max if newest else F.min
     small = F.broadcast if files.count() <= MAX_BROADCAST_IDS else lambda rows: rows
     texts = spread(files)
 
-    tried = small(files.groupBy(*SOURCE_DAY).agg(pick("file_id").alias("file_id")).select("file_id"))
-    first_try = materialize(parse_responses(texts.join(tried, "file_id", "left_semi"), feed))
-    failed = small(first_try.where("result_no is null").select(*SOURCE_DAY, F.lit(True).alias("has_failed")))
-
-    others = texts.join(tried, "file_id", "left_anti")
-    skimmed = count_results(join_skewed(others, failed, SOURCE_DAY, "left" if audit else "inner", match_nulls=True))
-    # Broken responses form groups of their own, so that one pass both chooses responses and collects the broken.
-    groups = skimmed.groupBy(*SOURCE_DAY, F.expr("if(n_results is null, file_id, null)"))
-    wanted = pick(F.expr("if(n_results is null or n_results > 0 and has_failed, file_id, null)")).alias("file_id")
-    second_try = parse_responses(texts.join(small(groups.agg(wanted).select("file_id")), "file_id", "left_semi"), feed)
-    return first_try.where("result_no is not null or problem is not null").union(materialize(second_try))
+    def parse(chosen: DataFrame) -> DataFrame:
+        return materialize(parse_responses(texts.join(small(chosen.select("file_id")), "file_id", "left_semi"), feed))
+
+    def usable_or_broken(candidates: DataFrame) -> DataFrame:
+        # Broken responses form groups of their own, so that one pass both chooses responses and collects the broken.
+        groups = count_results(candidates).groupBy(*SOURCE_DAY, F.expr("if(n_results is null, file_id, null)"))
+        return groups.agg(pick(F.expr("if(n_results = 0, null, file_id)")).alias("file_id"))
+
+    if audit:
+        return parse(usable_or_broken(texts))
+    last = files.groupBy(*SOURCE_DAY).agg(pick("file_id").alias("file_id")).select("file_id")
+    first_try = parse(last)
+    failed = small(first_try.where("result_no is null").select(*SOURCE_DAY))
+    others = join_skewed(texts.join(small(last), "file_id", "left_anti"), failed, SOURCE_DAY, "semi", match_nulls=True)
+    return first_try.where("result_no is not null or problem is not null").union(parse(usable_or_broken(others)))
 
 
 def parse_responses(files: DataFrame, feed: ServiceFeed) -> DataFrame:
