@@ -44,9 +44,6 @@ def start_test_session() -> SparkSession:
         # The tests run thousands of tiny queries, for which quick compilation matters more than fast code.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.codegen.cache.maxEntries": "3000",
-        # Otherwise every stream and session gets a class loader of its own, and compiles the same code again.
-        "spark.sql.artifact.isolation.enabled": "false",
-        "spark.sql.ui.explainMode": "simple",
         "spark.ui.showConsoleProgress": "false",
     }
     spark = build_session("wattloom-tests", "local[*]", settings)
@@ -136,7 +133,7 @@ def partition_folders(folder: str) -> list[str]:
 
 def published(snapshot: str) -> str:
     """The folder of a snapshot's current version, found as another program would."""
-    return f"{snapshot}/{json.loads(Path(snapshot, '_current.json').read_text())['folder']}"
+    return f"{snapshot}/{json.loads(Path(snapshot, '_CURRENT').read_text())['folder']}"
 
 
 @contextmanager

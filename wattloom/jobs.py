@@ -97,6 +97,7 @@ from wattloom.plans.telemetry.quality import (
 from wattloom.plans.telemetry.series import resample_quarter_hours, station_hourly_rollup, telemetry_time_weighted_hours
 from wattloom.plans.weather.catalog import weather_series_catalog
 from wattloom.plans.weather.renewables import renewables_from_weather
+from wattloom.sources.landing import read_landing_folder
 from wattloom.streaming.binary_files import transform_landed_binary_files
 from wattloom.streaming.emissions import stream_area_emissions
 from wattloom.streaming.nominations import stream_nomination_matches
@@ -112,7 +113,14 @@ from wattloom.streaming.telemetry import stream_latest_tag_values, stream_teleme
 from wattloom.streaming.weather import transform_weather_forecasts
 
 # Jobs whose ``data_dir`` is a landing folder or a store, and not the folder of input tables.
-FOLDER_JOBS = (compact_store, compact_telemetry_store, deliver_records, refile_json_folder, replay_json_hour)
+FOLDER_JOBS = (
+    compact_store,
+    compact_telemetry_store,
+    deliver_records,
+    read_landing_folder,
+    refile_json_folder,
+    replay_json_hour,
+)
 
 __all__ = [
     "approx_arrival_delays",

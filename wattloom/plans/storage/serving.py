@@ -80,7 +80,9 @@ def deliver_records(
     store = replace(store, time_column=store.time_column or time_column)
     if time_column not in (None, store.time_column) or resolution not in (None, store.resolution):
         raise ValueError(f"{data_dir} is filed by the {store.resolution.name.lower()} of {store.time_column}")
-    delivery = Dataset(job_folder(spark, out_dir, "delivery"), store.schema, file_format="json")
+    if store.time_column is None and period != (None, None):
+        raise ValueError(f"{data_dir} is not filed by time: give the time column that the period applies to")
+    delivery = Dataset(job_folder(spark, out_dir, "delivery"), store.schema, file_format="json", described=False)
     delivery.overwrite(store.read_range(spark, *period))
     return delivery.read(spark)
 

@@ -53,11 +53,12 @@ def compact(
 def keep_compact(dataset: Dataset, written: DataFrame, spare_files: int = SPARE_FILES) -> None:
     """Compact those folders of some rows that have more than ``spare_files`` files beyond what they need.
 
-    This suits a call after every merge: it looks at no other folder, and rewrites each once in that many merges.
+    This suits a call after every merge. It looks at no other folder and leaves folders of large files alone, so it
+    rewrites a few megabytes at most for each file that was added.
     """
     spark = written.sparkSession
     sizes = dataset.folder_sizes(spark, dataset.partition_sizes(written))
-    if crowded := [partition for partition, size in sizes.items() if size.n_files > spare_files + 1]:
+    if crowded := [folder for folder, size in sizes.items() if size.n_files > spare_files + 1 and size.has_small_files]:
         _pack(dataset, dataset.census(spark, partitions=crowded), ROWS_PER_FILE, spare_files)
 
 

@@ -1,7 +1,7 @@
 """Stored datasets: Parquet or JSON files in folders such as ``year=2021/month=03/day=07``.
 
-A dataset describes itself in ``_dataset.json``: how it is filed, and every column that any write has brought. Plain
-files have no locks, so a dataset must have one writer at a time.
+A dataset describes itself in the JSON file ``_DATASET``: how it is filed, and every column that any write has brought.
+Plain files have no locks, so a dataset must have one writer at a time.
 """
 
 import re
@@ -361,7 +361,7 @@ class Dataset:
 
 
 def _description_file(spark: SparkSession, path: str) -> StateFile:
-    return StateFile(spark, f"{path}/_dataset.json")
+    return StateFile(spark, f"{path}/_DATASET")
 
 
 def _first_moment(parts: list[Column]) -> Column:

@@ -26,12 +26,12 @@ class FolderSize(NamedTuple):
         return self.n_bytes < self.n_files * _SMALL_FILE_BYTES
 
 
-def _hadoop(spark: SparkSession):
-    return spark._jvm.org.apache.hadoop.fs
+def _hadoop_class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")
 
 
 def _locate(spark: SparkSession, path: str):
-    location = _hadoop(spark).Path(path)
+    location = _hadoop_class(spark, "Path")(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
@@ -53,7 +53,7 @@ def existing(spark: SparkSession, paths: list[str]) -> list[str]:
     """Those of some paths on one file system that exist."""
     if not paths:
         return []
-    file_system, hadoop_path = _locate(spark, paths[0])[0], _hadoop(spark).Path
+    file_system, hadoop_path = _locate(spark, paths[0])[0], _hadoop_class(spark, "Path")
     return [path for path in paths if file_system.exists(hadoop_path(path))]
 
 
@@ -134,7 +134,10 @@ class StateFile:
         finally:
             stream.close()
 
-        hadoop = _hadoop(self.spark)
-        options = self.spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
-        options[0] = hadoop.Options.Rename.OVERWRITE
-        hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf()).rename(draft, location, options)
+        if not file_system.exists(location) and file_system.rename(draft, location):
+            return
+        rename = _hadoop_class(self.spark, "Options").Rename
+        options = self.spark.sparkContext._gateway.new_array(rename, 1)
+        options[0] = rename.OVERWRITE
+        context = _hadoop_class(self.spark, "FileContext").getFileContext(file_system.getUri(), file_system.getConf())
+        context.rename(draft, location, options)

@@ -51,13 +51,13 @@ def landed_records(files: DataFrame, whole_file_bytes: int = WHOLE_FILE_BYTES) -
     return records.join(F.broadcast(files.select("path", "arrived_at")), "path", "left")
 
 
-def read_landing_folder(spark: SparkSession, root: str) -> DataFrame:
-    """The files under ``root`` as rows of the ``source_files`` table, ready to be stored as that table.
+def read_landing_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the files under ``data_dir`` as rows of the ``source_files`` table, ready to be stored as that table.
 
     A file lies at ``<feed>/<source_id>/<file_id>.<extension>``, and a service response has the day asked for as a
     further folder before its name. Its modification time is its arrival. A file anywhere else fails the read.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(data_dir)
     misplaced = F.raise_error(F.concat(F.lit("not a landing path: "), "path"))
     path = F.when(F.col("path").rlike(_FILE_PATH), F.col("path")).otherwise(misplaced)
     feed, source_id, day, file_id, extension = (F.regexp_extract(path, _FILE_PATH, group) for group in range(1, 6))

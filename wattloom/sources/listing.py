@@ -1,4 +1,4 @@
-"""Listing a tree of folders on the executors, into a table. No file name reaches the driver.
+"""Listing a tree of folders on the executors, into a table. No file name reaches Spark's driver.
 
 Tasks list through PyArrow, which knows local and mounted folders, HDFS, S3, Google Cloud Storage and Azure.
 """
@@ -44,7 +44,7 @@ def list_files(spark: SparkSession, root: str, folders_per_step: int = 128) -> D
         file_system, base = fs.FileSystem.from_uri(uri)
         file_system.get_file_info(base)
     except (pa.ArrowException, OSError) as error:
-        logger.warning("listing %s through the driver, and without empty files: %s", root, error)
+        logger.warning("listing %s in one process, and without empty files: %s", root, error)
         files = spark.read.load(literal_path(root), "binaryFile", recursiveFileLookup=True)
         arrived_at = utc_clock(F.col("modificationTime"))
         return materialize(files.select("path", F.col("length").alias("n_bytes"), arrived_at.alias("arrived_at")))

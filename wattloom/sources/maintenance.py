@@ -35,13 +35,15 @@ def merge_unique(dataset: Dataset, incoming: DataFrame) -> None:
 @contextmanager
 def unseen_records(dataset: Dataset, incoming: DataFrame) -> Iterator[DataFrame]:
     """The records that ``merge_unique`` would add, to be used before the dataset changes."""
-    spark, columns = incoming.sparkSession, dataset.schema.names
+    spark, incoming = incoming.sparkSession, incoming.select(*dataset.schema.names).distinct()
     finish_rewrite(spark, dataset)
     if not dataset.has_data(spark):
-        yield incoming.select(*columns).distinct()
+        yield incoming
         return
 
-    with cached(incoming.select(*columns).distinct()) as new:
+    dataset = dataset.widened(spark)
+    columns = dataset.schema.names
+    with cached(conform(incoming, dataset.schema)) as new:
         # Only stored rows that could equal a new one go on. The cache tells Spark whether it can broadcast these.
         fingerprints = new.select(F.xxhash64(*columns).alias("_fingerprint"))
         stored = dataset.read_same_hours(new).join(fingerprints, F.xxhash64(*columns) == F.col("_fingerprint"), "semi")

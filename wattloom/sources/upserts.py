@@ -124,7 +124,7 @@ class UpsertTable:
 
     def _changed(self, spark: SparkSession, start: date | None, end: date | None) -> dict[Partition, int]:
         """The number of changes in each folder that has some in a time range."""
-        if Dataset.open(spark, self.changes.path) is None and self.changes.draft(spark)[1].load() is None:
+        if not self.changes.has_data(spark) and self.changes.draft(spark)[1].load() is None:
             return {}
         return self.changes.partition_sizes(self.changes.read_range(spark, start, end))
 

@@ -1,6 +1,6 @@
-"""Streaming a landing folder in batches of a bounded size, with a driver whose memory does not grow with the history.
+"""Streaming a landing folder in batches of a bounded size, in memory that does not grow with its history.
 
-Spark's file source lists a folder on the driver and remembers there every name that it has seen. Here executors list
+Spark's file source lists a folder in one process and remembers there every name that it has seen. Here executors list
 the folder, and a join with a table of seen files leaves the new ones. These are divided into batches and queued, one
 small file for each batch, and the stream runs over that queue.
 """
