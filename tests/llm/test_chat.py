@@ -102,11 +102,25 @@ def test_a_very_long_conversation_is_formatted_in_segments(spark):
     assert_same_rows(digests_of(turns), expected_digests(rows))
 
 
+def test_text_numbers_and_offsets_are_the_same_for_any_segment_size(spark):
+    parts = [{"type": "text", "text": "é <turn>"}, {"type": "image", "uri": "a.png"}]
+    rows = [(None, turn // 2 * 3, ("user", "assistant")[turn % 3 > 0], parts[: turn % 3]) for turn in range(40)]
+
+    def joined(size: int) -> list:
+        segments = format_conversations(frame(spark, TURNS, rows * 2), turns_per_segment=size).sort("segment").collect()
+        assert max(row.n_turns for row in segments) == min(size, 80)
+        return [[item for row in segments for item in row[name]] for name in ("formatted", "loss_spans", "attachments")]
+
+    whole = joined(1000)
+    assert [found.number for found in whole[2]] == list(range(1, 27))
+    assert joined(1) == joined(7) == whole
+
+
 def test_the_whole_table_is_formatted_without_python(spark, sample_dir):
     turns = read_corpus_table(spark, sample_dir, "conversations")
     digests = digests_of(turns)
     assert_same_rows(digests, expected_digests(turns.collect()))
-    assert "Python" not in plan_of(digests)
+    assert "Python" not in plan_of(digests) and plan_of(digests_of(turns)).count("conversations.parquet") == 1
 
 
 def test_the_command_line_writes_the_formatted_table(spark, tiny_dir, out_dir):

@@ -6,12 +6,14 @@ backslash after its ``<``, so ``</turn>`` is written ``<\/turn>``. That is rever
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattloom.llm.frames import text_of
+from wattloom.llm.frames import running_totals, text_of
+from wattloom.operators.joins import join_skewed
 from wattloom.workspace import materialize
 
 ATTACHMENT_TYPES = ("image", "audio", "document")
@@ -133,51 +135,50 @@ def format_conversations(
 ) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``parts`` (an array of ``PART_FIELDS``).
 
-    There is one result row for each ``conv_id`` and ``segment``, a range of ``turns_per_segment`` turn numbers. An
-    ordinary conversation is thus one row, and an endless one is spread over many tasks. A row has ``n_turns``, the
-    ``formatted`` text, the ``loss_spans`` (``start`` from 0 and ``length``, in code points) of the trained role's text
+    There is one result row for each ``conv_id`` and ``segment`` of ``turns_per_segment`` turns. An ordinary
+    conversation ``is_whole`` in one row, and an endless one is spread over many tasks. A row has ``n_turns``, the
+    ``formatted`` text and its ``start``, the ``loss_spans`` (``start`` and ``length``) of the trained role's text
     parts, the ``attachments`` in order (``number``, ``type``, ``uri``, ``start``, ``tokens``) and their sum of
-    ``attachment_tokens``.
+    ``attachment_tokens``. Numbers and starts, in code points from 0, run through the whole conversation, so its joined
+    segments are the same for any segment size.
 
-    Null roles, texts and part lists are empty. A null turn counts as -1, and rows without ``conv_id`` form one
-    conversation. Rows with the same turn number all stay, ordered by role and content. Other columns are ignored.
+    Null roles, texts and part lists are empty, and a text of any length stays whole. A null turn counts as -1, and rows
+    without ``conv_id`` form one conversation. Rows with the same turn number all stay, ordered by role and content.
+    Other columns are ignored, and a table without rows gives none.
     """
-    turn = F.coalesce(F.col("turn").cast("long"), F.lit(-1))
-    ordered = turns.select(
-        "conv_id",
-        F.call_function("div", turn, F.lit(turns_per_segment)).alias("segment"),
-        turn.alias("turn"),
-        text_of("role").alias("role"),
-        F.coalesce("parts", F.array()).alias("parts"),
-    )
-    laid_out = _lay_out(ordered, expansion)
-
-    trained = F.filter("placed", lambda part: ~_is_attachment(part) & (F.col("role") == trained_role))
-    formatted_turn = F.struct(
-        "start",
-        "text",
-        _fields(trained, "start", "length").alias("loss_spans"),
-        _fields(F.filter("placed", _is_attachment), "number", "type", "uri", "start", "tokens").alias("attachments"),
-    )
-    segments = laid_out.groupBy("conv_id", "segment").agg(F.sort_array(F.collect_list(formatted_turn)).alias("turns"))
-    attachments = F.flatten("turns.attachments")
-    return segments.select(
-        "conv_id",
-        "segment",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.array_join("turns.text", "").alias("formatted"),
-        F.flatten("turns.loss_spans").alias("loss_spans"),
-        attachments.alias("attachments"),
-        _total(attachments["tokens"]).alias("attachment_tokens"),
-    )
-
-
-def _lay_out(turns: DataFrame, expansion: PartVisitor) -> DataFrame:
-    """Add each turn's ``text``, its ``start`` in the segment, and its parts as ``placed`` there."""
-    in_order = Window.partitionBy("conv_id", "segment").orderBy("turn", "role", "parts")
+    turn = F.coalesce(F.col("turn").cast("long"), F.lit(-1)).alias("turn")
+    role, parts = text_of("role").alias("role"), F.coalesce("parts", F.array()).alias("parts")
+    turns = turns.select("conv_id", turn, role, parts)
+    long_ids = materialize(turns.groupBy("conv_id").count().where(F.col("count") > turns_per_segment).drop("count"))
+    short, long = (join_skewed(turns, long_ids, ["conv_id"], how, match_nulls=True) for how in ("anti", "semi"))
+
+    def in_one_task(rows: DataFrame, order: Sequence[str], terms: Mapping[str, Column]) -> DataFrame:
+        so_far = Window.partitionBy("conv_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return rows.withColumns({name: F.sum(term).over(so_far) for name, term in terms.items()})
+
+    def in_lanes(rows: DataFrame, order: Sequence[str], terms: Mapping[str, Column]) -> DataFrame:
+        lanes = rows.withColumn("lane", F.call_function("div", "turn", F.lit(turns_per_segment)))
+        return running_totals(materialize(lanes), "conv_id", "lane", order, terms)
+
+    whole = _segments(_lay_out(short, expansion, in_one_task), F.lit(0).cast("long"), trained_role)
+    whole = whole.withColumn("is_whole", F.lit(True))
+    if long_ids.isEmpty():
+        return whole
+    segment = F.call_function("div", F.col("place") - 1, F.lit(turns_per_segment))
+    divided = _segments(_lay_out(long, expansion, in_lanes), segment, trained_role)
+    return whole.union(divided.withColumn("is_whole", F.lit(False)))
+
+
+def _lay_out(
+    turns: DataFrame,
+    expansion: PartVisitor,
+    add_totals: Callable[[DataFrame, Sequence[str], Mapping[str, Column]], DataFrame],
+) -> DataFrame:
+    """Add each turn's ``place`` from 1, its ``text``, its ``start`` in the conversation, and its parts as ``placed``.
 
-    def in_earlier_turns(count: Column) -> Column:
-        return F.sum(count).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - count
+    ``add_totals`` adds running totals within each conversation, in some order.
+    """
+    n_attachments = F.size(F.filter("parts", _is_attachment))
 
     def number(index: Column) -> Column:
         return F.col("attached") + F.size(F.filter(F.slice("parts", 1, index + 1), _is_attachment))
@@ -195,16 +196,42 @@ def _lay_out(turns: DataFrame, expansion: PartVisitor) -> DataFrame:
             expansion.visit(part).cast("long").alias("tokens"),
         )
 
-    return (
-        turns.withColumn("attached", in_earlier_turns(F.size(F.filter("parts", _is_attachment))))
+    texts = (
+        add_totals(turns, ["turn", "role", "parts"], {"place": F.lit(1), "attached": n_attachments})
+        .withColumn("attached", F.col("attached") - n_attachments)
         .withColumn("pieces", F.transform("parts", lambda part, index: Flatten(number(index)).visit(part)))
         .withColumn("lengths", F.transform("pieces", lambda piece: F.length(piece).cast("long")))
         .withColumn("text", F.concat(head, F.array_join("pieces", "\n"), F.lit(_TURN_CLOSE)))
-        .withColumn("start", in_earlier_turns(F.length("text")))
+    )
+    return (
+        add_totals(texts.drop("pieces"), ["place"], {"end": F.length("text")})
+        .withColumn("start", F.col("end") - F.length("text"))
         .withColumn("placed", F.transform("parts", place))
     )
 
 
+def _segments(laid_out: DataFrame, segment: Column, trained_role: str) -> DataFrame:
+    trained = F.filter("placed", lambda part: ~_is_attachment(part) & (F.col("role") == trained_role))
+    formatted_turn = F.struct(
+        "start",
+        "text",
+        _fields(trained, "start", "length").alias("loss_spans"),
+        _fields(F.filter("placed", _is_attachment), "number", "type", "uri", "start", "tokens").alias("attachments"),
+    )
+    segments = laid_out.groupBy("conv_id", segment.alias("segment"))
+    attachments = F.flatten("turns.attachments")
+    return segments.agg(F.sort_array(F.collect_list(formatted_turn)).alias("turns")).select(
+        "conv_id",
+        "segment",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.array_join("turns.text", "").alias("formatted"),
+        F.col("turns.start")[0].alias("start"),
+        F.flatten("turns.loss_spans").alias("loss_spans"),
+        attachments.alias("attachments"),
+        _total(attachments["tokens"]).alias("attachment_tokens"),
+    )
+
+
 def _fields(structs: Column, *names: str) -> Column:
     return F.transform(structs, lambda struct: F.struct(*(struct[name].alias(name) for name in names)))
 
@@ -223,10 +250,10 @@ def parse_turns(formatted: Column) -> Column:
     return F.transform(F.array_remove(F.split(formatted, _TURN_CLOSE), ""), parse)
 
 
-def masked_text(formatted: Column, spans: Column) -> Column:
-    """All text under a loss mask, unescaped, with nothing between the spans."""
-    texts = F.transform(spans, lambda span: unescape(F.substring(formatted, span["start"] + 1, span["length"])))
-    return F.array_join(texts, "")
+def masked_text(formatted: Column, start: Column, spans: Column) -> Column:
+    """All text under the loss mask of a segment, unescaped, with nothing between the spans."""
+    texts = F.transform(spans, lambda span: F.substring(formatted, span["start"] - start + 1, span["length"]))
+    return F.array_join(F.transform(texts, unescape), "")
 
 
 def read_back_digests(segments: DataFrame) -> DataFrame:
@@ -239,11 +266,10 @@ def read_back_digests(segments: DataFrame) -> DataFrame:
     turns = parse_turns(F.col("formatted"))
     transcript = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
     read = segments.withColumn("turns", turns).select(
-        "conv_id",
-        "segment",
+        *("conv_id", "segment", "is_whole"),
         F.size("turns").cast("long").alias("n_turns"),
         F.array_join(transcript, "").alias("transcript"),
-        masked_text(F.col("formatted"), F.col("loss_spans")).alias("loss"),
+        masked_text(F.col("formatted"), F.col("start"), F.col("loss_spans")).alias("loss"),
         F.length("formatted").cast("long").alias("formatted_chars"),
         F.size("attachments").cast("long").alias("n_attachments"),
         "attachment_tokens",
@@ -253,14 +279,12 @@ def read_back_digests(segments: DataFrame) -> DataFrame:
         return F.array_join(F.sort_array(F.collect_list(F.struct("segment", name)))[name], "").alias(name)
 
     counts = ["formatted_chars", "n_attachments", "attachment_tokens"]
-    divided = materialize(segments.groupBy(F.col("conv_id").alias("divided_id")).count().where("count > 1"))
-    is_divided = F.col("conv_id").eqNullSafe(F.col("divided_id"))
     rejoined = (
-        read.join(divided, is_divided, "left_semi")
+        read.where("not is_whole")
         .groupBy("conv_id")
         .agg(joined("transcript"), joined("loss"), *(F.sum(name).alias(name) for name in ["n_turns", *counts]))
     )
-    whole = read.join(divided, is_divided, "left_anti").drop("segment").unionByName(rejoined)
+    whole = read.where("is_whole").drop("segment", "is_whole").unionByName(rejoined)
     return whole.select(
         "conv_id",
         "n_turns",
