@@ -40,18 +40,21 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Rows that share an id are judged each by its own text. Null and empty texts form one group.
     """
-    key = unused_name(docs, "row_key")
-    identity = F.struct(F.col("doc_id").isNull().alias("lacks_id"), "doc_id", F.xxhash64("text").alias("text_hash"))
-    keyed = docs.withColumn(key, identity)
+    key, text_hash = unused_name(docs, "row_key"), unused_name(docs, "text_hash")
+    hashed = docs.withColumn(text_hash, F.xxhash64("text"))
+    keyed = hashed.withColumn(key, F.struct(F.col("doc_id").isNull(), "doc_id", text_hash))
     groups = near_duplicate_groups(keyed, queries.SHINGLE_WORDS, queries.MAX_DIFFERING_BITS, key)
-    leads = F.bool_or(F.col("doc_id") == F.col("component_id")).alias("leads")
-    irregular = groups.groupBy(F.col("doc_id").alias(key)).agg(leads, F.count("*").alias("n"))
-    irregular = materialize(irregular.where("n > 1 or not leads").withColumn(key, F.col(key).cast("string")))
-
-    keyed = keyed.withColumn(key, F.col(key).cast("string"))
-    repeated = join_skewed(keyed, materialize(irregular.where("leads").select(key)), [key], "left_semi")
-    regular = join_skewed(keyed, irregular.select(key), [key], "left_anti")
-    return regular.union(repeated.dropDuplicates([key])).drop(key)
+    rows = materialize(groups.selectExpr("doc_id.*", "doc_id = component_id as leads"))
+
+    # An id decides for its only row. Just the rows of a repeated id need their text's hash as well.
+    ids = rows.groupBy("doc_id").agg(F.expr("count(*) = 1 and bool_and(leads) as stays"))
+    doubtful = materialize(ids.where("not stays").select("doc_id"))
+    spared = materialize(join_skewed(rows.where("leads"), doubtful, ["doc_id"], "left_semi", match_nulls=True))
+    regular = join_skewed(docs, doubtful, ["doc_id"], "left_anti", match_nulls=True)
+    if spared.isEmpty():
+        return regular
+    repeated = join_skewed(hashed, spared.drop("leads"), ["doc_id", text_hash], "left_semi", match_nulls=True)
+    return regular.union(repeated.dropDuplicates(["doc_id", text_hash]).drop(text_hash))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
