@@ -41,13 +41,15 @@ def near_duplicate_vectors(
     pair exactly at the threshold is found with chance ``recall``, and closer pairs more surely still. Buckets are
     searched with sketches of 32 bytes first, and a vector is sent only to those where it may have a partner.
 
-    Large groups cost no quadratic work. Equal vectors are searched as one. A sample of ``sample_size`` vectors finds
-    the centres of crowds: all vectors within half the threshold's angle of one centre are certainly linked, so they are
-    counted and compared only with outsiders. The sample affects nothing but the work and the chance of a missed link.
+    Equal vectors are searched as one. A sample of ``sample_size`` vectors finds the centres of crowds. All vectors
+    within half the threshold's angle of a centre are certainly linked, so they are counted and never compared. The
+    looser rest of a crowd has to be compared for its counts to be exact, which is quadratic in its size. It would share
+    dozens of buckets, so its pairs are left out of those and compared once, in tiles. The sample affects nothing but
+    the work and the chance of a missed link.
 
     Vectors that are null, empty or zero or have a null or non-finite component link with nothing, and shorter vectors
     are filled up with zeros. Rows that share a key count once, and rows without one are left out. Other columns are
-    ignored.
+    ignored, and a table without rows gives none.
     """
     if not 0 < threshold < 1:
         raise ValueError("the threshold must lie between 0 and 1")
@@ -61,10 +63,12 @@ def near_duplicate_vectors(
     hashing = CrossPolytopeHash.tuned(width, 2 * count * probes / tile_rows, threshold, recall + miss, probes, seed)
     sample = bounded_sample(distinct, "id", sample_size).toArrow()["vector"]
     reach = math.cos(math.acos(threshold) / 2) + 1e-9
-    centres = _crowd_centres(unit_rows(as_matrix(sample, width)), reach)
+    centres = _crowd_centres(unit_rows(as_matrix(sample, width)), reach, threshold)
 
-    hashed = materialize(_hash_vectors(distinct.drop("digest"), hashing, sketch, centres, reach))
-    members = comparison_cells(hashed.select(F.explode("buckets").alias("bucket"), "clique", "id", "sketch"), tile_rows)
+    hashed = materialize(_hash_vectors(distinct.drop("digest"), hashing, sketch, centres, reach, threshold))
+    among_strangers = hashed.selectExpr("explode(buckets) as bucket", "crowd as clique", "id", "sketch")
+    within_crowds = hashed.where(F.col("crowd") != NO_CLIQUE).selectExpr("~crowd as bucket", "clique", "id", "sketch")
+    members = comparison_cells(among_strangers.union(within_crowds), tile_rows)
     candidates = members.groupBy(*CELL).applyInArrow(lambda cell: _screen(cell, sketch), members.drop("sketch").schema)
     cells = join_skewed(materialize(candidates), distinct.drop("digest"), ["id"])
     verified = cells.groupBy(*CELL).applyInArrow(
@@ -97,39 +101,53 @@ def _distinct_vectors(vectors: DataFrame) -> DataFrame:
     return counted.where("first_id is null or id = first_id").drop("first_id").fillna({"copies": 1})
 
 
-def _crowd_centres(sample: np.ndarray, reach: float) -> np.ndarray:
-    """The mean directions of the tight groups in a sample, largest group first."""
-    close = sample @ sample.T >= reach
-    free, centres = np.ones(len(sample), bool), []
-    for leader in np.argsort(-close.sum(axis=1), kind="stable"):
-        crowd = close[leader] & free
-        if crowd.sum() >= _MIN_SAMPLED_CLIQUE:
-            centres.append(unit_rows(sample[crowd].mean(axis=0, keepdims=True))[0])
-            free &= ~crowd & (sample @ centres[-1] < reach)
+def _crowd_centres(sample: np.ndarray, reach: float, threshold: float) -> np.ndarray:
+    """The mean directions of the groups in a sample: first of the tight ones, then of the loose ones that are left."""
+    cosines, free, centres = sample @ sample.T, np.ones(len(sample), bool), []
+    for closeness in (reach, threshold):
+        close = cosines >= closeness
+        for centre in centres:
+            free &= sample @ centre < closeness
+        for leader in np.argsort(-close.sum(axis=1), kind="stable"):
+            crowd = close[leader] & free
+            if crowd.sum() >= _MIN_SAMPLED_CLIQUE:
+                centres.append(unit_rows(sample[crowd].mean(axis=0, keepdims=True))[0])
+                free &= ~crowd & (sample @ centres[-1] < closeness)
     return np.array(centres).reshape(-1, sample.shape[1])
 
 
 def _hash_vectors(
-    distinct: DataFrame, hashing: CrossPolytopeHash, sketch: SignSketch, centres: np.ndarray, reach: float
+    distinct: DataFrame,
+    hashing: CrossPolytopeHash,
+    sketch: SignSketch,
+    centres: np.ndarray,
+    reach: float,
+    threshold: float,
 ) -> DataFrame:
-    """Replace each vector by its ``buckets``, its ``sketch`` and its ``clique``: the first centre within reach."""
+    """Replace each vector by its ``buckets``, its ``sketch`` and its nearest centre.
+
+    That is its ``crowd`` if their cosine meets the threshold, and also its ``clique`` if it is within reach.
+    """
     width = centres.shape[1]
 
     def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in vector_slices(batches, width):
             directions = unit_rows(as_matrix(batch["vector"], width))
-            inside = np.column_stack([directions @ centres.T >= reach, np.ones(len(batch), bool)]).argmax(axis=1)
+            cosines = np.column_stack([directions @ centres.T, np.zeros(len(batch))])
+            nearest, closeness = cosines.argmax(axis=1), cosines.max(axis=1)
             yield pa.record_batch(
                 {
                     "id": batch["id"],
                     "copies": batch["copies"],
                     "buckets": as_rows(hashing.buckets(directions)),
                     "sketch": sketch.of(directions),
-                    "clique": np.where(inside < len(centres), inside, NO_CLIQUE),
+                    "crowd": np.where(closeness >= threshold, nearest, NO_CLIQUE),
+                    "clique": np.where(closeness >= reach, nearest, NO_CLIQUE),
                 }
             )
 
-    return distinct.mapInArrow(enter, "id long, copies long, buckets array<long>, sketch binary, clique long")
+    fields = "id long, copies long, buckets array<long>, sketch binary, crowd long, clique long"
+    return distinct.mapInArrow(enter, fields)
 
 
 def _clique_links(hashed: DataFrame) -> DataFrame:
@@ -158,7 +176,7 @@ def _sides(cell: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 def _verify(cell: pa.Table, width: int, hashing: CrossPolytopeHash, threshold: float) -> pa.Table:
     """The vectors that have links in one cell, with their number and the smallest id they lead to.
 
-    A pair may share several buckets, and counts only in the lowest of them.
+    A pair may share several hash buckets, and counts only in the lowest of them. A crowd's own bucket is negative.
     """
     bucket, low_tile, high_tile = (cell[name][0].as_py() for name in CELL)
     cell = cell.sort_by("id")
@@ -166,17 +184,24 @@ def _verify(cell: pa.Table, width: int, hashing: CrossPolytopeHash, threshold: f
     close = directions[low] @ directions[high].T >= threshold
     one, other = np.nonzero(np.triu(close, 1) if low_tile == high_tile else close)
     one, other = low[one], high[other]
+    if bucket >= 0 and len(one):
+        one, other = _first_meetings(one, other, bucket, directions, hashing)
+
+    ids, copies = cell["id"].to_numpy(), cell["copies"].to_numpy()
+    n_links = np.bincount(one, copies[other], len(cell)) + np.bincount(other, copies[one], len(cell))
+    nodes, roots = local_roots(one, other)
+    return pa.table({"id": ids[nodes], "root": ids[roots], "n_links": n_links[nodes].astype(np.int64)})
 
+
+def _first_meetings(
+    one: np.ndarray, other: np.ndarray, bucket: int, directions: np.ndarray, hashing: CrossPolytopeHash
+) -> tuple[np.ndarray, np.ndarray]:
+    """Those pairs that share no lower bucket."""
     linked = np.union1d(one, other)
-    buckets = np.zeros((len(cell), hashing.tables * hashing.probes), np.int64)
-    if len(linked):
-        buckets[linked] = hashing.buckets(directions[linked])
+    buckets = np.zeros((len(directions), hashing.tables * hashing.probes), np.int64)
+    buckets[linked] = hashing.buckets(directions[linked])
     for table in np.split(buckets, hashing.tables, axis=1):
         for probe in table.T:
             met_before = (probe[one] < bucket) & (probe[one, None] == table[other]).any(axis=1)
             one, other = one[~met_before], other[~met_before]
-
-    ids, copies = cell["id"].to_numpy(), cell["copies"].to_numpy()
-    n_links = np.bincount(one, copies[other], len(cell)) + np.bincount(other, copies[one], len(cell))
-    nodes, roots = local_roots(one, other)
-    return pa.table({"id": ids[nodes], "root": ids[roots], "n_links": n_links[nodes].astype(np.int64)})
+    return one, other
