@@ -2,6 +2,7 @@ import math
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.support import embeddings, with_clashes
@@ -58,6 +59,24 @@ def test_recall_holds_without_structure_with_mixed_lengths_and_a_third_of_copies
     assert recall_of(search.neighbours, vectors, 5, 10) >= 0.93
 
 
+def test_a_cell_scores_exactly_the_windows_of_its_queries(monkeypatch):
+    random, scored, shortlist = np.random.default_rng(2), [], neighbours._shortlist
+    vectors, places = random.standard_normal((400, 8)), random.permutation(400)
+    cell = pa.table({"id": range(400), "place": places, "vector": vectors.tolist()})
+
+    def counting(asked, matrix, *settings):
+        scored.append(len(asked) * len(matrix))
+        return shortlist(asked, matrix, *settings)
+
+    monkeypatch.setattr(neighbours, "_shortlist", counting)
+    in_window = np.abs(places[:50, None] - places) <= 30
+    for found in neighbours._best(cell[:50], cell, 8, 5, window=30).to_pylist():
+        query = found["query_id"]
+        others = set(np.flatnonzero(in_window[query])) - {query}
+        assert found["ids"] == sorted(others, key=lambda other: -vectors[query] @ vectors[other])[:5]
+    assert sum(scored) == in_window.sum()
+
+
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0]]
     rows = [*enumerate(unusable), (10, [1.0, 0.0]), (13, [2.0, 5.0]), (12, [2.0]), (12, [2.0])]

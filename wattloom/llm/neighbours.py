@@ -68,6 +68,7 @@ def nearest_neighbours(
 
     Vectors that are null, empty or zero or have a null or non-finite component take no part, nor do rows without a
     key. Rows that share a key count once, and shorter vectors are filled up with zeros. Other columns are ignored.
+    Without vectors or without queries there are no neighbours.
     """
     indexed, asked = usable_vectors(embeddings, key, vector), usable_vectors(queries, key, vector)
     norm = F.aggregate("vector", F.lit(0.0), lambda total, component: F.hypot(total, component))
@@ -87,7 +88,7 @@ def nearest_neighbours(
     vector_cells, query_cells = _cells(places, count, window, settings.block_rows)
 
     def search(cell: pa.Table, visitors: pa.Table) -> pa.Table:
-        found = _best(visitors, cell, width, k)
+        found = _best(visitors, cell, width, k, window)
         part = cell["block"][0].as_py() // _LISTS_PER_MERGE * settings.n_curves + cell["curve"][0].as_py()
         return found.append_column("part", pa.repeat(part, len(found)))
 
@@ -152,33 +153,39 @@ def _cells(places: DataFrame, count: int, window: int, block_rows: int) -> tuple
 
     place = F.col("place")
     touched = F.explode(F.sequence(block(place - window), block(place + window)))
-    visits = places.where(~F.col("is_indexed") & F.lit(count > 0)).select("curve", touched.alias("block"), "id")
+    visits = places.where(~F.col("is_indexed") & F.lit(count > 0)).withColumn("block", touched)
     lanes = visits.groupBy("curve", "block").agg(F.ceil(F.count("*") / _QUERIES_PER_CELL).alias("lanes"))
     lanes = materialize(lanes)
 
     def in_lanes(rows: DataFrame, lane: Column) -> DataFrame:
-        cells = join_skewed(rows, lanes, ["curve", "block"]).select("curve", "block", lane.alias("lane"), "id")
+        cells = join_skewed(rows, lanes, ["curve", "block"]).select("curve", "block", lane.alias("lane"), "id", "place")
         # Both sides of a cogroup come from one table, and Spark can tell their columns apart only if they are new.
         return cells.toDF(*cells.columns)
 
-    members = places.where("is_indexed").select("curve", block(place).alias("block"), "id")
+    members = places.where("is_indexed").withColumn("block", block(place))
     every_lane, one_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)), F.pmod(F.xxhash64("id"), F.col("lanes"))
     return in_lanes(members, every_lane), in_lanes(visits, one_lane)
 
 
-def _best(queries: pa.Table, candidates: pa.Table, width: int, k: int) -> pa.Table:
-    """Each query's ``k`` best candidates, as lists of ``ids`` and ``scores``."""
+def _best(queries: pa.Table, candidates: pa.Table, width: int, k: int, window: int | None = None) -> pa.Table:
+    """Each query's ``k`` best candidates, as lists of ``ids`` and ``scores``.
+
+    With a ``window``, only the candidates whose ``place`` is that close to the query's are scored.
+    """
+    bounds = np.tile([0, len(candidates)], (len(queries), 1))
+    if window is not None:
+        queries, candidates = queries.sort_by("place"), candidates.sort_by("place")
+        reach = queries["place"].to_numpy()[:, None] + [-window, window + 1]
+        bounds = np.searchsorted(candidates["place"].to_numpy(), reach)
     ids, matrix = candidates["id"].to_numpy(), as_matrix(candidates["vector"], width)
-    # Of equal vectors, only the few with the smallest ids can be among anyone's best.
     kinds = pa.array([row.tobytes() for row in matrix]).dictionary_encode().indices.to_numpy()
-    contenders = _first_of_each(kinds, k + 1, ids)
-    ids, matrix = ids[contenders], matrix[contenders]
 
     tables = []
     for first in range(0, max(len(queries), 1), _QUERIES_PER_STEP):
         step = queries.slice(first, _QUERIES_PER_STEP)
         query_ids, asked = step["id"].to_numpy(), as_matrix(step["vector"], width)
-        rows, columns = np.nonzero(_shortlist(asked, matrix, k + 1) & (query_ids[:, None] != ids))
+        pairs = _shortlisted_pairs(asked, bounds[first : first + _QUERIES_PER_STEP], matrix, kinds, ids, k + 1)
+        rows, columns = pairs[:, query_ids[pairs[0]] != ids[pairs[1]]]
         # Summing in one fixed order gives a pair the same score in every block, and equal vectors equal scores.
         scores = np.zeros(len(rows))
         for query_axis, axis in zip(asked.T, matrix.T):
@@ -190,18 +197,35 @@ def _best(queries: pa.Table, candidates: pa.Table, width: int, k: int) -> pa.Tab
     return pa.concat_tables(tables)
 
 
+def _shortlisted_pairs(
+    asked: np.ndarray, bounds: np.ndarray, matrix: np.ndarray, kinds: np.ndarray, ids: np.ndarray, size: int
+) -> np.ndarray:
+    """The rows of ``asked`` and of ``matrix`` on each ``_shortlist``. Queries with equal bounds share one product."""
+    pairs, largest = [np.zeros((2, 0), np.int64)], np.abs(matrix).max()
+    has_many_copies = np.bincount(kinds).max() > size
+    windows, window_of = np.unique(bounds, axis=0, return_inverse=True)
+    for number, (low, high) in enumerate(windows):
+        members, inside = np.flatnonzero(window_of == number), slice(low, high)
+        if has_many_copies:
+            # Of equal vectors, only the few with the smallest ids can be among anyone's best.
+            inside = low + _first_of_each(kinds[inside], size, ids[inside])
+        rows, columns = np.nonzero(_shortlist(asked[members], matrix[inside], size, largest))
+        pairs.append(np.stack([members[rows], np.arange(len(matrix))[inside][columns]]))
+    return np.hstack(pairs)
+
+
 def _first_of_each(groups: np.ndarray, n: int, *order: np.ndarray) -> np.ndarray:
     """The positions of the ``n`` members of each numbered group that come first in ``order``, group after group."""
     ranked = np.lexsort((*reversed(order), groups))
     return ranked[np.arange(len(groups)) - offsets_of(np.bincount(groups))[groups[ranked]] < n]
 
 
-def _shortlist(asked: np.ndarray, matrix: np.ndarray, size: int) -> np.ndarray:
+def _shortlist(asked: np.ndarray, matrix: np.ndarray, size: int, largest_component: float) -> np.ndarray:
     """Mark the ``size`` largest products of each query, and all that are within the rounding error of them."""
     if len(matrix) <= size:
         return np.ones((len(asked), len(matrix)), bool)
     products = asked @ matrix.T
-    error = 4 * matrix.shape[1] * np.finfo(float).eps * np.abs(asked).sum(axis=1) * np.abs(matrix).max()
+    error = 4 * matrix.shape[1] * np.finfo(float).eps * np.abs(asked).sum(axis=1) * largest_component
     return products >= (np.partition(products, -size, axis=1)[:, -size] - error)[:, None]
 
 
