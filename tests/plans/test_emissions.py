@@ -3,7 +3,17 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import assert_matches_sql, assert_same_rows, at, csv_records, deliver, on, partition_folders, rows_of
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    at,
+    csv_records,
+    deliver,
+    on,
+    partition_folders,
+    published,
+    rows_of,
+)
 from wattloom import jobs
 from wattloom.plans.emissions import sql
 
@@ -104,7 +114,7 @@ def test_odd_ids_fuels_and_numbers(spark, odd_rows, name):
 
 def test_cleaned_declarations_are_stored_by_edition(spark, odd_rows, out_dir):
     cleaned = jobs.clean_plant_declarations(spark, odd_rows, out_dir)
-    table = f"{out_dir}/clean_plant_declarations/table"
+    table = published(f"{out_dir}/clean_plant_declarations/table")
     assert partition_folders(table) == ["edition=2019", "edition=2021", "edition=unknown"]
     assert_same_rows(spark.read.parquet(table).drop("edition"), cleaned)
     assert rows_of(cleaned.where("gsrn = '2'").select("fuel")) == [("Kul ",), ("Wood",), ("Wood",)]

@@ -6,7 +6,7 @@ import pytest
 from tests.support import assert_matches_sql, assert_same_rows, at, data_files, deliver, interrupted_after, rows_of
 from wattloom import jobs
 from wattloom.plans.gas import sql
-from wattloom.sources.dataset import Dataset
+from wattloom.sources.upserts import UpsertTable
 
 RECORD = {
     "file_id": 1,
@@ -69,7 +69,7 @@ def test_a_late_file_with_an_earlier_arrival_time_is_applied(spark, data_dir, ou
 
 @pytest.mark.parametrize("n_batches", [2, 5])
 def test_upserts_do_not_depend_on_batches_or_stops(spark, tiny_dir, out_dir, n_batches):
-    with interrupted_after(Dataset, "replace_partitions", calls=2):
+    with interrupted_after(UpsertTable, "upsert", calls=2):
         jobs.upsert_latest_gas_revision(spark, tiny_dir, out_dir, n_batches=n_batches)
     table = jobs.upsert_latest_gas_revision(spark, tiny_dir, out_dir, n_batches=1)
     assert_matches_sql(table, tiny_dir, sql.UPSERT_LATEST_GAS_REVISION)
