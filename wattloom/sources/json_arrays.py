@@ -23,6 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from wattloom.functions.json_values import accept_repeated_keys, parse_array
 from wattloom.operators.joins import join_skewed
+from wattloom.session import temporary_settings
 from wattloom.workspace import materialize
 
 # The scanner travels with the job, so executors need not have this package installed.
@@ -33,6 +34,13 @@ CHUNK_BYTES = 1 << 20
 # Spark holds no larger value. The limit also keeps a lost bracket from making all the rest of a file one record.
 MAX_RECORD_BYTES = 128 << 20
 
+# By default Parquet is written a hundred rows and read 4,096 rows at a time, which is too many of a megabyte each.
+_FEW_CHUNKS_AT_ONCE = {
+    "parquet.page.size.row.check.min": "1",
+    "parquet.block.size": str(32 << 20),
+    "spark.sql.parquet.columnarReaderBatchSize": "4",
+}
+
 _QUOTE, _COMMA, _OPENING, _CLOSING = range(1, 5)
 _MARKS = {'"': _QUOTE, ",": _COMMA, "[": _OPENING, "{": _OPENING, "]": _CLOSING, "}": _CLOSING}
 _MARK_OF_BYTE = bytes(_MARKS.get(chr(byte), 0) for byte in range(256))
@@ -50,7 +58,7 @@ def split_array_records(spark: SparkSession, paths: Sequence[str], chunk_bytes:
     """One row per array element in some UTF-8 files or folders: ``path``, ``record_no`` from 1, a variant ``record``.
 
     A file that is not exactly one valid array gives one row with ``record_no`` 0, and none of its records. A task holds
-    about ``chunk_bytes`` or one record at a time. Spark passes over files of no bytes.
+    a few chunks of ``chunk_bytes``, or of one record, at a time. Spark passes over files of no bytes.
     """
     accept_repeated_keys(spark)
     file = F.xxhash64("_metadata.file_path").alias("file")
@@ -59,13 +67,15 @@ def split_array_records(spark: SparkSession, paths: Sequence[str], chunk_bytes:
         file, F.col("_metadata.file_block_start").alias("range_start"), F.col("value").cast("binary")
     )
     chunks = fragments.mapInArrow(lambda batches: _summed_up_chunks(batches, chunk_bytes), from_arrow_schema(_SUMMARY))
-    chunks = materialize(chunks)
+    with temporary_settings(spark, _FEW_CHUNKS_AT_ONCE):
+        chunks = materialize(chunks)
 
     parts = materialize(_parts(_settle(chunks.drop("content")), files))
     parsed = _part_texts(chunks, parts).withColumn("records", parse_array(F.col("text")))
     checked = parsed.withColumn("is_valid", F.expr("(size(records) > 0 or size(records) = 0 and n_commas = 0) is true"))
     elements = checked.select("file", "index", "is_valid", F.posexplode_outer("records").alias("place", "record"))
-    elements = materialize(elements.selectExpr("file", "is_valid", "index + place + 1 as record_no", "record"))
+    with temporary_settings(spark, _FEW_CHUNKS_AT_ONCE):
+        elements = materialize(elements.selectExpr("file", "is_valid", "index + place + 1 as record_no", "record"))
 
     verdicts = elements.groupBy("file").agg(F.bool_and("is_valid").alias("is_array"))
     verdicts = materialize(files.join(verdicts, "file", "left"))
