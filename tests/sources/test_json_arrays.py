@@ -70,8 +70,17 @@ def test_records_and_verdicts_do_not_depend_on_where_chunks_end(spark, tmp_path,
 
 def test_ranges_may_begin_anywhere(spark, tmp_path):
     expected = land(tmp_path, [VALID[-1], json.dumps(["x" * 40, "😀,😀," * 5], ensure_ascii=False), "[1,2,3,4,5,6] x"])
-    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "7"}):
+    store, tables = json_arrays.materialize, []
+
+    def cutting_files_finely(rows):
+        # Only the first step reads the files. Scratch tables in such tiny ranges would take thousands of tasks.
+        with temporary_settings(spark, {} if tables else {"spark.sql.files.maxPartitionBytes": "7"}):
+            tables.append(store(rows))
+        return tables[-1]
+
+    with mock.patch.object(json_arrays, "materialize", cutting_files_finely):
         assert elements_by_file(split_array_records(spark, [str(tmp_path)])) == expected
+    assert tables[0].count() > 15
 
 
 def test_small_large_and_empty_files_of_a_batch_give_the_same_kind_of_rows(spark, tmp_path):
