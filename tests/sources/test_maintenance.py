@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import assert_same_rows, data_files, frame, interrupted_after, on, rows_of
+from tests.support import assert_same_rows, data_files, frame, interrupted_after, on, rows_of, rows_written
 from wattloom.session import temporary_settings
 from wattloom.sources import maintenance
 from wattloom.sources.dataset import Dataset, Resolution
@@ -83,6 +83,36 @@ def test_a_group_can_be_replaced_by_nothing(spark, table, rows):
     assert_same_rows(table.read(spark), [(JULY, 1, "new"), (JULY, 2, "other")])
 
 
+def test_a_new_group_or_range_writes_only_its_own_rows(spark, table, rows):
+    others = [(JULY, number, "other") for number in range(2, 500)]
+    table.append(rows(*others))
+    first_files, new, next_day = data_files(table.path), [(JULY, 1, "a"), (AUGUST, None, "a")], on("2021-07-02")
+    with rows_written(table.path) as written:
+        maintenance.replace_groups(table, rows(*new), rows(*new).drop("note"))
+        maintenance.replace_range(table, rows((next_day, 1, "b")), next_day, AUGUST)
+    assert sum(written) == 3 and first_files.items() <= data_files(table.path).items()
+    assert_same_rows(table.read(spark), [*others, *new, (next_day, 1, "b")])
+
+
+@pytest.mark.parametrize(("owner", "step"), [(StateFile, "save"), (Dataset, "replace_partitions"), (Dataset, "append")])
+def test_a_replacement_that_rewrites_one_folder_and_adds_to_others_may_stop(spark, table, rows, owner, step):
+    kept, new = [(JULY, 2, "kept"), (AUGUST, 2, "kept")], [(month, 1, "new") for month in (JULY, AUGUST, None)]
+    table.append(rows(*kept, (JULY, 1, "old")))
+    with interrupted_after(owner, step):
+        maintenance.replace_groups(table, rows(*new), rows(*new).drop("note"))
+    assert set(kept) <= set(rows_of(table.read(spark)))
+    maintenance.replace_groups(table, rows(*new), rows(*new).drop("note"))
+    assert_same_rows(spark.read.parquet(table.path).drop("year", "month"), kept + new)
+
+
+def test_groups_that_arrive_one_by_one_leave_few_files(spark, table, rows):
+    groups = [(JULY, number, "a") for number in range(4)]
+    for group in groups:
+        maintenance.replace_groups(table, rows(group), rows(group).drop("note"), spare_files=1)
+        assert len(data_files(table.path)) <= 2
+    assert_same_rows(table.read(spark), groups)
+
+
 @pytest.mark.parametrize("session_mode", ["static", "dynamic"])
 def test_a_delete_reports_its_ids_and_leaves_nothing_of_an_emptied_month(spark, table, rows, session_mode):
     kept = [(JULY, 1, "a"), (SEPTEMBER, 5, "a"), (None, 6, "a")]

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wattloom.defaults import SPARE_FILES
 from wattloom.operators.cleaning import in_period
 from wattloom.operators.joins import join_skewed
 from wattloom.sources.dataset import Dataset, Partition, Resolution
@@ -84,26 +85,57 @@ def load_once(dataset: Dataset, rows: DataFrame) -> None:
         under_way.save(False)
 
 
-def replace_groups(dataset: Dataset, incoming: DataFrame, groups: DataFrame) -> None:
-    """Drop the stored rows that match a row of ``groups`` and add ``incoming``, which must lie within those groups."""
+def replace_groups(dataset: Dataset, incoming: DataFrame, groups: DataFrame, spare_files: int = SPARE_FILES) -> None:
+    """Drop the stored rows that match a row of ``groups`` and add ``incoming``, which must lie within those groups.
 
-    def revise(stored: DataFrame) -> DataFrame:
-        kept = join_skewed(stored, groups, groups.columns, "left_anti", match_nulls=True)
-        return kept.unionByName(incoming.select(*dataset.schema.names), allowMissingColumns=True)
+    Only a folder that loses a row, or has more than ``spare_files`` small files, is rewritten. The others just gain
+    their new rows, which are written once. Neither ``incoming`` nor ``groups`` may read from the dataset.
+    """
+
+    def split(stored: DataFrame) -> tuple[DataFrame, ...]:
+        return tuple(join_skewed(stored, groups, groups.columns, how, match_nulls=True) for how in ("semi", "anti"))
 
-    rewrite(dataset, groups, revise, may_empty=True)
+    _replace(dataset, incoming, groups, split, spare_files)
 
 
-def replace_range(dataset: Dataset, incoming: DataFrame, start: date | None, end: date | None) -> None:
-    """Drop the stored rows with ``start <= time < end`` and add ``incoming``, which must lie within that range."""
+def replace_range(
+    dataset: Dataset, incoming: DataFrame, start: date | None, end: date | None, spare_files: int = SPARE_FILES
+) -> None:
+    """``replace_groups`` for the stored rows with ``start <= time < end``. ``incoming`` must lie within that range."""
     incoming = incoming.select(*dataset.schema.names)
+    within = F.coalesce(in_period(dataset.time_column, start, end), F.lit(False))
+    finish_rewrite(incoming.sparkSession, dataset)
+    touched = dataset.read_range(incoming.sparkSession, start, end).union(incoming)
+    _replace(dataset, incoming, touched, lambda stored: (stored.where(within), stored.where(~within)), spare_files)
 
-    def revise(stored: DataFrame) -> DataFrame:
-        kept = stored.where(~F.coalesce(in_period(dataset.time_column, start, end), F.lit(False)))
-        return kept.unionByName(incoming, allowMissingColumns=True)
 
-    finish_rewrite(incoming.sparkSession, dataset)
-    rewrite(dataset, dataset.read_range(incoming.sparkSession, start, end).union(incoming), revise, may_empty=True)
+def _replace(
+    dataset: Dataset,
+    incoming: DataFrame,
+    touched: DataFrame,
+    split: Callable[[DataFrame], tuple[DataFrame, ...]],
+    spare_files: int,
+) -> None:
+    """Put ``incoming`` in the folders of ``touched``, whose rows ``split`` divides into the outdated and the kept.
+
+    Rows that a stopped run has added count as outdated when it is repeated, so none is doubled.
+    """
+    spark, incoming = incoming.sparkSession, incoming.select(*dataset.schema.names)
+    finish_rewrite(spark, dataset)
+    partitions = dataset.partition_sizes(touched) if dataset.has_data(spark) else {}
+    sizes = dataset.folder_sizes(spark, partitions)
+    if not sizes:
+        rewrite_partitions(spark, dataset, [], lambda _: incoming)
+        return
+
+    dataset = dataset.widened(spark)
+    crowded = (folder for folder, size in sizes.items() if size.n_files > spare_files and size.has_small_files)
+    due = {*dataset.partition_sizes(split(dataset.read_partitions(spark, sizes))[0]), *crowded}
+    merged, added = dataset.split_by_partition(conform(incoming, dataset.schema), due)
+    if due:
+        rewrite_partitions(spark, dataset, due, lambda stored: split(stored)[1].unionByName(merged), may_empty=True)
+    if len(due) < len(partitions):
+        dataset.append(added)
 
 
 @dataclass(frozen=True)
