@@ -260,7 +260,9 @@ class Dataset:
             self.overwrite(rows, clustered)
             return
         self._describe(rows.sparkSession)
-        self._write(rows, "overwrite", clustered, partitionOverwriteMode="dynamic")
+        # An overwrite moves every folder once more, one after the other, and on an object store that copies its files.
+        mode = "overwrite" if self.has_data(rows.sparkSession) else "append"
+        self._write(rows, mode, clustered, partitionOverwriteMode="dynamic")
 
     def in_files(self, stored: DataFrame, n_files: Mapping[Partition, int]) -> DataFrame:
         """Cluster rows that are read from Parquet so that a write gives each partition at most its ``n_files``."""
