@@ -10,6 +10,8 @@ from wattloom import jobs
 from wattloom.sources.cell_formats import shown_number
 from wattloom.sources.workbooks import read_first_sheet, sheet_rows
 
+BY_SIZE = '[>=1000000]0.0,," GWh";[>=1000]0.0," MWh";0" kWh"'
+
 
 def grids(spark, contents: list[bytes | None]) -> list[list | None]:
     rows = sheet_rows(frame(spark, "id int, file_bytes binary", enumerate(contents)), ["id"]).collect()
@@ -62,7 +64,22 @@ def test_cells_of_every_kind():
         ("0.00099999", "0.00E+00", "1.00E-03"),
         ("12345", "##0.0E+0", "12.3E+3"),
         ("-1.5", "General", "-1.5"),
-        ("0.75", "# ?/?", "0.75"),
+        ("0.75", "# ?/?", " 3/4"),
+        ("-3.14159", "# ??/??", "-3 14/99"),
+        ("5.25", "# ???/???", "5   1/4  "),
+        ("2.5", '# ?/16" in"', "2 8/16 in"),
+        ("0.3", "# ??/100", " 30/100"),
+        ("2.5", "?/?", "5/2"),
+        ("1.999", "# ?/?", "2    "),
+        ("0", "# ?/?", "0    "),
+        ("2500000", BY_SIZE, "2.5 GWh"),
+        ("1000", BY_SIZE, "1.0 MWh"),
+        ("-12", BY_SIZE, "-12 kWh"),
+        ("-12", "[<0](0);0", "(12)"),
+        ("-12", "[<100]0.0;0", "-12.0"),
+        ("100", "[<100]0.0;0", "100"),
+        ("2", '[=1]"on";[=0]"off"', "2"),
+        ("-1", '0" [<0]"', "-1 [<0]"),
         ("44501", "yyyy-mm-dd", "2021-11-01"),
         ("44501.5625", "ddd d mmmm yy h:mm AM/PM", "Mon 1 November 21 1:30 PM"),
         ("59", "d-mmm-yyyy", "28-Feb-1900"),

@@ -1,11 +1,9 @@
-"""A spreadsheet number as its format code shows it, with English names and separators.
-
-Fractions and conditional sections are not applied: such a number is shown as it is stored.
-"""
+"""A spreadsheet number as its format code shows it, with English names and separators."""
 
 import re
 from datetime import datetime, timedelta
 from decimal import ROUND_HALF_UP, Context, Decimal
+from fractions import Fraction
 
 # The format codes that the file standard (ECMA-376) gives a number, so that workbooks need not spell them out.
 BUILT_IN_FORMATS = {
@@ -16,6 +14,8 @@ BUILT_IN_FORMATS = {
     9: "0%",
     10: "0.00%",
     11: "0.00E+00",
+    12: "# ?/?",
+    13: "# ??/??",
     14: "mm-dd-yy",
     15: "d-mmm-yy",
     16: "d-mmm",
@@ -38,23 +38,40 @@ BUILT_IN_FORMATS = {
 _SECTION = re.compile(r'(?:\A|;)((?:"[^"]*"|\\.|[^;])*)')
 _TOKEN = re.compile(r'"[^"]*"|[\\_*].|\[[^]]*]|general|am/pm|e[+-]0+|s+\.0+|([ymdhs])\1*|.', re.IGNORECASE | re.DOTALL)
 _TIME_TOKEN = re.compile(r"[ymdhs]|\[(h+|m+|s+)]", re.IGNORECASE)
+_CONDITION = re.compile(r"\[([<>=]+) *(-?\d*\.?\d+)]")
+_FRACTION = re.compile(r"([0#?]+)/([1-9]\d*|[0#?]+)")
 
 # The digit placeholders, and what each shows where the number has no digit.
 _FILLERS = {"0": "0", "#": "", "?": " "}
 
 
 def shown_number(stored: str, code: str, counts_from_1904: bool = False) -> str:
-    """Apply a format code, whose sections are for positive numbers, negative ones and zero, to a stored number."""
-    value, sections = Decimal(stored), _SECTION.findall(code)
-    section = 1 if value < 0 else 2 if value == 0 else 0
-    has_own_section = section < len(sections)
-    tokens = [token[0] for token in _TOKEN.finditer(sections[section if has_own_section else 0])]
+    """Apply a format code to a stored number. One that no section of the code takes is shown as it is stored."""
+    value = Decimal(stored)
+    tokens, shows_sign = _section_for(value, code)
     if any(map(_TIME_TOKEN.match, tokens)):
         return _shown_time(value, tokens, counts_from_1904) if 0 <= value < 2_900_000 else stored
-    if "/" in tokens or re.search(r"\[[<>=]", code):
-        return stored
-    digits = _shown_digits(abs(value), tokens, stored.lstrip("-"))
-    return "-" + digits if value < 0 and not has_own_section and re.search("[1-9]", digits) else digits
+    digits = _shown_fraction(abs(value), tokens) or _shown_digits(abs(value), tokens, stored.lstrip("-"))
+    return "-" + digits if value < 0 and shows_sign and re.search("[1-9]", digits) else digits
+
+
+def _section_for(value: Decimal, code: str) -> tuple[list[str], bool]:
+    """The tokens of the first section that takes a number, and whether it shows a minus sign.
+
+    Unless they state conditions, sections are for positive numbers, negative ones and the rest. A section that takes
+    nothing but negative numbers marks them in its own way.
+    """
+    sections = [[token[0] for token in _TOKEN.finditer(section)] for section in _SECTION.findall(code)[:3]]
+    stated = [next(filter(_CONDITION.match, tokens), "") for tokens in sections]
+    implied = ([""], ["[>=0]", "" if stated[0] else "[<0]"], ["[>0]", "[<0]", ""])[len(sections) - 1]
+    for tokens, own, usual in zip(sections, stated, implied):
+        condition = _CONDITION.match(own or usual)
+        if not condition:
+            return tokens, True
+        relations, bound = condition[1], Decimal(condition[2])
+        if ("<" if value < bound else ">" if value > bound else "=") in relations:
+            return tokens, ">" in relations or bound > 0 or (bound == 0 and "=" in relations)
+    return ["General"], True
 
 
 def _literal(token: str) -> str:
@@ -98,6 +115,24 @@ def _shown_digits(value: Decimal, tokens: list[str], general: str) -> str:
     return "".join(shown)
 
 
+def _shown_fraction(value: Decimal, tokens: list[str]) -> str | None:
+    """The nearest fraction whose denominator is the stated one or fits its placeholders, if the tokens ask for one."""
+    found = _FRACTION.search("".join(token if len(token) == 1 else " " for token in tokens))
+    if not found:
+        return None
+    (above, below), before = found.groups(), tokens[: found.start()]
+    nearest = Fraction(value).limit_denominator(10 ** len(below) - 1)
+    denominator = nearest.denominator if below[0] in _FILLERS else int(below)
+    numerator = int((value * denominator).to_integral_value(ROUND_HALF_UP))
+    is_mixed = any(token in _FILLERS for token in before)
+    whole, numerator = divmod(numerator, denominator) if is_mixed else (0, numerator)
+    part = f"{str(numerator).rjust(above.count('?'))}/{str(denominator).ljust(below.count('?'))}"
+    if is_mixed and not numerator:
+        # Blanks take the place of the fraction, so the whole number has to show even if it is zero.
+        before[max(place for place, token in enumerate(before) if token in _FILLERS)], part = "0", " " * len(part)
+    return _shown_digits(Decimal(whole), before, str(whole)) + part + "".join(map(_literal, tokens[found.end() :]))
+
+
 def _shown_time(days: Decimal, tokens: list[str], counts_from_1904: bool) -> str:
     codes = [token.lower() for token in tokens]
     decimals = max(len(code.partition(".")[2]) if code[0] == "s" else 0 for code in codes)
