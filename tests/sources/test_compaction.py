@@ -5,7 +5,7 @@ import pytest
 
 from tests.support import assert_same_rows, at, data_files, deliver, frame, interrupted_after, on
 from wattloom import jobs
-from wattloom.sources.compaction import compact
+from wattloom.sources.compaction import append_to_log, compact
 from wattloom.sources.dataset import Dataset, Resolution
 from wattloom.sources.filesystem import StateFile
 
@@ -70,3 +70,24 @@ def test_a_refile_job_compacts_as_it_goes_and_still_knows_its_records(spark, dat
     stored = jobs.refile_telemetry_by_event_time(spark, data_dir, out_dir, bytes_per_batch=1, spare_files=1)
     assert_same_rows(stored.select("id"), [(1,), (2,), (3,), (4,)])
     assert files_per_folder(f"{out_dir}/telemetry_by_day/records") == [2]
+
+
+@pytest.mark.parametrize("resolution", [Resolution.NONE, Resolution.MONTH])
+def test_a_log_keeps_every_row_in_few_files_even_if_its_compaction_stops(spark, out_dir, resolution):
+    row = frame(spark, SCHEMA, [(JULY, 1)])
+    log = Dataset(f"{out_dir}/log", row.schema, "since", resolution)
+    append_to_log(log, row)
+    with interrupted_after(StateFile, "save"):
+        append_to_log(log, row, spare_files=0)
+    append_to_log(log, row, spare_files=0)
+    assert_same_rows(log.read(spark), [(JULY, 1)] * 3)
+    assert files_per_folder(log.path) == [1]
+
+
+def test_hourly_statistics_take_corrections_from_a_compacted_log(spark, data_dir, out_dir):
+    for number, (minute, reading) in enumerate([(1, 1.0), (2, 5.0), (1, 3.0)]):
+        sample = {"id": number, "ts": f"2021-11-01T06:0{minute}", "reading": reading}
+        deliver(data_dir, "telemetry", [sample], tag="a", inserted_at="2021-11-02")
+    hours = jobs.stream_telemetry_hours(spark, data_dir, out_dir, files_per_batch=1, spare_files=0)
+    assert_same_rows(hours, [("a", at("2021-11-01T06:00"), 2, 4.0, 3.0, 5.0)])
+    assert files_per_folder(f"{out_dir}/telemetry_hours/samples") == [1]

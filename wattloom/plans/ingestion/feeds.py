@@ -18,6 +18,7 @@ from wattloom.operators.cleaning import filter_period, recode
 from wattloom.operators.joins import join_skewed
 from wattloom.operators.partitioning import spread
 from wattloom.plans.market.flows import directed_flows
+from wattloom.sources.compaction import append_to_log
 from wattloom.sources.dataset import Dataset, Resolution
 from wattloom.sources.maintenance import quarantine, replace_groups, rewrite
 from wattloom.sources.responses import (
@@ -111,7 +112,7 @@ def land_feed(
     landing = Dataset(f"{folder}/records", records.schema, "data_day", Resolution.DAY, file_format="json")
     if not all_results(screened).isEmpty():
         replace_groups(landing, records, responses.select(SOURCE_DAY))
-        ledger.append(responses)
+        append_to_log(ledger, responses)
     return landing.read_range(files.sparkSession, start, end).drop("data_day")
 
 
@@ -241,13 +242,13 @@ def ingest_solar_by_municipality(
     as_time = F.col("reading_day").alias("timestamp_utc")
     if not all_results(screened).isEmpty():
         # Noted first, so that a later response also replaces what a stopped run has left.
-        reached.append(new.select(reached.schema.names).distinct())
+        append_to_log(reached, new.select(reached.schema.names).distinct())
         touched = join_skewed(reached.read_range(spark, start, end), responses, SOURCE_DAY, "semi", match_nulls=True)
         touched = materialize(touched)
         replace_groups(readings, new, touched)
         records = solar_records(readings.read_around(touched))
         rewrite(landing, touched.select(as_time), lambda _: records, may_empty=True)
-        ledger.append(responses)
+        append_to_log(ledger, responses)
     return landing.read_around(reached.read_range(spark, start, end).select(as_time))
 
 

@@ -25,6 +25,7 @@ from wattloom.plans.telemetry.leaks import (
     daily_leak_scores,
 )
 from wattloom.plans.telemetry.series import complete_rows, corrected_samples
+from wattloom.sources.compaction import append_to_log
 from wattloom.sources.dataset import Dataset, Resolution
 from wattloom.sources.filesystem import StateFile
 from wattloom.sources.maintenance import rewrite
@@ -90,14 +91,14 @@ def _update_minutes(spark: SparkSession, data_dir: str, folder: str, files_per_b
         added = materialize(sensors.join(known, "tag", "left_anti"))
         # Files that earlier runs have taken do not come again, so a new sensor's past is fetched from the archive.
         if stale.state.load() is not None and not added.isEmpty():
-            log.append(of_tags(archive, added))
+            append_to_log(log, of_tags(archive, added))
         stale.add_days_of(of_tags(log.read(spark), changed))
         mapping.publish(sensors)
 
     def take(batch: DataFrame, _: int) -> None:
         with cached(of_tags(batch, sensors)) as rows:
             stale.add_days_of(rows)
-            log.append(rows)
+            append_to_log(log, rows)
 
     drain(complete_rows(stream_table(spark, data_dir, "telemetry", files_per_batch)), folder, take)
 

@@ -62,6 +62,18 @@ def keep_compact(dataset: Dataset, written: DataFrame, spare_files: int = SPARE_
         _pack(dataset, dataset.census(spark, partitions=crowded), ROWS_PER_FILE, spare_files)
 
 
+def append_to_log(log: Dataset, rows: DataFrame, clustered: bool = False, spare_files: int = SPARE_FILES) -> None:
+    """Append to a table that every run or batch adds to, and ``keep_compact`` its folders.
+
+    ``rows`` is read twice and may not stem from the log. DataFrames that were opened on the log have to be opened anew.
+    """
+    finish_rewrite(rows.sparkSession, log)
+    is_first_load = not log.has_data(rows.sparkSession)
+    log.append(rows, clustered)
+    if not is_first_load:
+        keep_compact(log, rows, spare_files)
+
+
 def _pack(dataset: Dataset, census: DataFrame, rows_per_file: int, spare_files: int) -> None:
     spark, rows_per_file = census.sparkSession, min(rows_per_file, dataset.max_records_per_file or rows_per_file)
     needs = ((folder, math.ceil(folder.n_rows / rows_per_file)) for folder in census.collect())

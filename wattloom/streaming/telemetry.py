@@ -5,9 +5,10 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattloom.defaults import AS_OF, FILES_PER_BATCH
+from wattloom.defaults import AS_OF, FILES_PER_BATCH, SPARE_FILES
 from wattloom.functions.times import HOUR, moment
 from wattloom.plans.telemetry.series import ARRIVAL_ORDER, complete_rows, corrected_samples, hourly_statistics
+from wattloom.sources.compaction import append_to_log
 from wattloom.sources.dataset import Dataset, Resolution
 from wattloom.sources.tables import stream_table
 from wattloom.sources.upserts import UpsertTable
@@ -16,13 +17,18 @@ from wattloom.workspace import cached, job_folder
 
 
 def stream_telemetry_hours(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    files_per_batch: int = FILES_PER_BATCH,
+    spare_files: int = SPARE_FILES,
 ) -> DataFrame:
     """Keep hourly statistics per tag current while samples are repeated and corrected, and return them.
 
     A correction can take away an hour's minimum, which no running aggregate could undo. Rows are therefore logged, and
     a batch reads and replaces exactly the hours that it has rows for. A batch that comes twice only adds copies to the
-    log, which count once like any other repeat.
+    log, which count once like any other repeat. A day of the log is compacted when it has ``spare_files`` too many.
     """
     folder = job_folder(spark, out_dir, "telemetry_hours")
     rows = complete_rows(stream_table(spark, data_dir, "telemetry", files_per_batch))
@@ -32,7 +38,7 @@ def stream_telemetry_hours(
     def update(batch: DataFrame, _: int) -> None:
         with cached(batch):
             # A landed file spans few days, so the log is written without a shuffle.
-            log.append(batch, clustered=True)
+            append_to_log(log, batch, clustered=True, spare_files=spare_files)
             hours.replace_partitions(hourly_statistics(corrected_samples(log.read_same_hours(batch))))
 
     drain(rows, folder, update)
