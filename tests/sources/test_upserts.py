@@ -6,7 +6,8 @@ from unittest import mock
 import pytest
 from pyspark.sql.types import StructType
 
-from tests.support import assert_same_rows, data_files, frame, interrupted_after, on, plan_of, rows_written
+from tests.support import assert_same_rows, at, data_files, frame, interrupted_after, on, plan_of, rows_written
+from wattloom import jobs
 from wattloom.sources import upserts
 from wattloom.sources.dataset import Dataset, Resolution
 from wattloom.sources.filesystem import StateFile
@@ -91,3 +92,64 @@ def test_a_fold_may_stop_at_any_step(spark, table, rows):
 def test_a_key_must_decide_its_folder(table):
     with pytest.raises(ValueError, match="could move between folders"):
         replace(table, keys=["id"])
+
+
+def test_a_fold_rewrites_only_the_folders_in_which_a_row_has_changed(spark, table, rows, out_dir):
+    table.upsert(rows((JULY, 1, 1, "a"), (JULY, 2, 1, "a"), (AUGUST, 1, 1, "a")))
+    table.upsert(rows((JULY, 3, 1, "new"), (AUGUST, 1, 2, "revised")))
+    table.upsert(rows((JULY, 3, 2, "newer")))
+    july = {name: time for name, time in data_files(table.base.path).items() if "month=07" in name}
+    with rows_written(out_dir) as written:
+        table.fold(spark)
+    # July's new key is written once, and August's row to the draft and to its place.
+    assert sum(written) == 3 and july.items() <= data_files(table.base.path).items()
+    expected = [(JULY, 1, 1, "a"), (JULY, 2, 1, "a"), (JULY, 3, 2, "newer"), (AUGUST, 1, 2, "revised")]
+    assert_same_rows(table.base.read(spark), expected)
+
+
+@pytest.mark.parametrize("resolution", [Resolution.NONE, Resolution.MONTH])
+def test_a_fold_that_stops_after_adding_new_keys_doubles_none(spark, table, rows, resolution):
+    table, expected = replace(table, base=replace(table.base, resolution=resolution)), [(JULY, 1, 1, "a")]
+    table.upsert(rows(*expected))
+    table.upsert(rows((JULY, 2, 1, "b")))
+    with interrupted_after(Dataset, "append"):
+        table.fold(spark)
+    assert_same_rows(table.read(spark), [*expected, (JULY, 2, 1, "b")])
+    table.upsert(rows((JULY, 2, 2, "c")))
+    table.fold(spark)
+    assert_same_rows(table.base.read(spark), [*expected, (JULY, 2, 2, "c")])
+
+
+def test_a_table_is_delivered_and_compacted_by_its_path_with_its_unfolded_rows_and_columns(spark, table, rows):
+    table.upsert(rows((JULY, 1, 1, "old"), (JULY, 2, 1, "kept"), (SEPTEMBER, 1, 1, "old")))
+    wider = frame(spark, f"{SCHEMA}, quality string", [(JULY, 1, 2, "new", "good"), (SEPTEMBER, 1, 2, "new", None)])
+    replace(table, base=replace(table.base, schema=wider.schema)).upsert(wider)
+    july, later = [(JULY, 1, 2, "new", "good"), (JULY, 2, 1, "kept", None)], (SEPTEMBER, 1, 2, "new", None)
+    path = table.base.path
+    assert_same_rows(jobs.deliver_records(spark, path, end=at("2021-08-01")), july)
+
+    report = jobs.compact_store(spark, path, end=at("2021-08-01"))
+    assert_same_rows(report.select("n_rows", "files_before", "files_after"), [(2, 2, 1)])
+    assert_same_rows(Dataset.open(spark, path).read(spark), [*july, (SEPTEMBER, 1, 1, "old", None)])
+    assert_same_rows(jobs.deliver_records(spark, f"{path}/"), [*july, later])
+
+
+def test_a_period_of_a_time_that_is_no_key_brings_back_no_outdated_row(spark, table, rows):
+    table = UpsertTable(Dataset(table.base.path, table.base.schema), ["id"], ["since"])
+    table.upsert(rows((JULY, 1, 1, "outdated"), (JULY, 2, 1, "current")))
+    table.upsert(rows((SEPTEMBER, 1, 1, "current")))
+    delivered = jobs.deliver_records(spark, table.base.path, end=at("2021-08-01"), time_column="since")
+    assert_same_rows(delivered, [(JULY, 2, 1, "current")])
+    jobs.compact_store(spark, table.base.path)
+    assert_same_rows(UpsertTable.open(spark, table.base.path).base.read(spark).select("note"), [("current",)] * 2)
+
+
+def test_a_writer_with_another_order_or_a_conflicting_type_is_refused_before_it_writes(spark, table, rows, out_dir):
+    table.upsert(rows((JULY, 1, 1, "a")))
+    stored = data_files(out_dir)
+    with pytest.raises(ValueError, match="highest in"):
+        replace(table, order=["note"]).upsert(rows((JULY, 1, 0, "z")))
+    numbered = frame(spark, "since date, id int, version int, note int", [(JULY, 1, 2, 7)])
+    with pytest.raises(TypeError, match="cannot take int"):
+        replace(table, base=replace(table.base, schema=numbered.schema)).upsert(numbered)
+    assert data_files(out_dir) == stored and UpsertTable.open(spark, f"{out_dir}/other") is None

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wattloom.functions.numbers import total
 from wattloom.sources.compaction import ROWS_PER_FILE, compact, open_any_store
+from wattloom.sources.upserts import UpsertTable
 from wattloom.workspace import materialize
 
 
@@ -22,11 +23,18 @@ def compact_store(
 
     Every row and every stored field stays, and a period that is compact already is not touched. ``start`` and ``end``
     limit the work to the periods that they touch. The job that feeds the store must not run at the same time.
+
+    The changes of an upsert table count among the files before, and are folded into its base. Any Parquet reader then
+    finds the current rows there.
     """
-    store = open_any_store(spark, data_dir)
+    store, upserts = open_any_store(spark, data_dir), UpsertTable.open(spark, data_dir)
     if (start or end) and not store.resolution:
         raise ValueError(f"{data_dir} does not say that it is filed by time, so it can only be compacted whole")
-    before = materialize(store.census(spark, start, end).select("partition", F.col("n_files").alias("files_before")))
+    files = store.census(spark, start, end)
+    files = files.union(upserts.changes.census(spark, start, end)) if upserts else files
+    before = materialize(files.groupBy("partition").agg(F.sum("n_files").alias("files_before")))
+    if upserts:
+        upserts.fold(spark, start, end)
     compact(spark, store, start, end, rows_per_file)
     after = store.census(spark, start, end).withColumnRenamed("n_files", "files_after")
     return after.join(before, "partition").select("partition", "period_start", "n_rows", "files_before", "files_after")

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from wattloom.defaults import LOCAL_ZONE
 from wattloom.functions.numbers import total
 from wattloom.functions.times import month_start, utc_bounds
+from wattloom.operators.cleaning import filter_period
 from wattloom.operators.pages import SortKey, top_rows
 from wattloom.operators.partitioning import spread
 from wattloom.plans.production.published import read_published
@@ -20,7 +21,9 @@ from wattloom.sources.dataset import Dataset, Resolution
 from wattloom.sources.exports import read_export, write_csv
 from wattloom.sources.filesystem import any_data_file
 from wattloom.sources.maintenance import delete_range, load_once
+from wattloom.sources.snapshots import current_version
 from wattloom.sources.tables import read_table
+from wattloom.sources.upserts import UpsertTable
 from wattloom.workspace import job_folder
 
 logger = logging.getLogger(__name__)
@@ -74,16 +77,27 @@ def deliver_records(
     ``start`` and the exclusive ``end`` are on the wall clock of ``zone``. Records have every field that any load has
     stored. Only the folders that the period touches are read, nothing in the store changes, and an empty store gives no
     rows. A store that another program wrote does not describe itself, and needs its ``time_column`` and ``resolution``.
+
+    An upsert table delivers the newest row of each key, folded or not, and a snapshot its current version.
     """
-    period = utc_bounds(spark, start, end, zone)
-    store = Dataset.open(spark, data_dir) or _undescribed_store(spark, data_dir, time_column, resolution, period)
+    period, upserts = utc_bounds(spark, start, end, zone), UpsertTable.open(spark, data_dir)
+    described = upserts.base if upserts else Dataset.open(spark, data_dir) or current_version(spark, data_dir)
+    store = described or _undescribed_store(spark, data_dir, time_column, resolution, period)
     store = replace(store, time_column=store.time_column or time_column)
     if time_column not in (None, store.time_column) or resolution not in (None, store.resolution):
         raise ValueError(f"{data_dir} is filed by the {store.resolution.name.lower()} of {store.time_column}")
     if store.time_column is None and period != (None, None):
         raise ValueError(f"{data_dir} is not filed by time: give the time column that the period applies to")
+
+    if upserts is None:
+        records = store.read_range(spark, *period)
+    elif upserts.base.time_column:
+        records = upserts.read(spark, *period)
+    else:
+        # This time is no key, so an outdated row may lie in the period while the newest does not.
+        records = filter_period(upserts.read(spark), store.time_column, *period)
     delivery = Dataset(job_folder(spark, out_dir, "delivery"), store.schema, file_format="json", described=False)
-    delivery.overwrite(store.read_range(spark, *period))
+    delivery.overwrite(records)
     return delivery.read(spark)
 
 

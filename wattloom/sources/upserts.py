@@ -18,7 +18,9 @@ from wattloom.operators.cleaning import filter_period
 from wattloom.operators.partitioning import key_hash
 from wattloom.operators.selection import last_per_key
 from wattloom.sources.dataset import Dataset, Partition
+from wattloom.sources.filesystem import StateFile
 from wattloom.sources.maintenance import empty_partitions, finish_rewrite, rewrite_partitions
+from wattloom.sources.schemas import widen
 from wattloom.workspace import cached
 
 # The most changed keys whose hashes, of eight bytes each, are sent to every task.
@@ -42,7 +44,7 @@ class UpsertTable:
     """For each of ``keys``, the row that is highest in ``order``. Null is lowest, and null keys match each other.
 
     The columns that ``base`` is filed by must be among the keys. A program that reads only ``base`` finds one row per
-    key, as of each folder's last fold.
+    key, as of each folder's last fold. Keys, order and columns are saved beside it, so ``open`` needs only its path.
     """
 
     base: Dataset
@@ -55,6 +57,12 @@ class UpsertTable:
         if not filed_by <= set(self.keys):
             raise ValueError(f"a key could move between folders: {sorted(filed_by)} must all be keys")
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "UpsertTable | None":
+        """The table whose base is at ``path``, with the columns of all its writers. None if that is no such base."""
+        saved = _definition_file(spark, path).load()
+        return saved and cls(Dataset.from_description(path, saved["base"]), saved["keys"], saved["order"])
+
     @property
     def changes(self) -> Dataset:
         """The rows that have arrived since each folder's last fold, filed like the base."""
@@ -76,6 +84,7 @@ class UpsertTable:
         """Write the best of ``rows`` for each key. No stored row is read or written, unless a fold is due."""
         spark = rows.sparkSession
         self._finish_rewrites(spark)
+        self._define(spark)
         newest = last_per_key(rows.select(*self.base.schema.names), self.keys, self.order)
         if not self.base.has_data(spark):
             self.base.append(newest)
@@ -103,12 +112,25 @@ class UpsertTable:
         self._fold(spark, self._changed(spark, start, end))
 
     def _fold(self, spark: SparkSession, partitions: Collection[Partition]) -> None:
-        if partitions:
-            changes = self.changes.widened(spark)
-            rows = changes.read_partitions(spark, partitions)
-            base = replace(self.base, schema=changes.schema)
-            rewrite_partitions(spark, base, partitions, lambda stored: self._merge(stored, rows, rows.count()))
-            empty_partitions(spark, changes, partitions)
+        """Only a folder with a changed row or many small files is rewritten. The others just gain their new keys.
+
+        Keys that a stopped fold has added count as changed rows when it is repeated, so none is doubled.
+        """
+        if not partitions:
+            return
+        changes = self.changes.widened(spark)
+        rows, base = changes.read_partitions(spark, partitions), replace(self.base, schema=changes.schema)
+        n_changes, sizes = rows.count(), base.folder_sizes(spark, partitions)
+
+        contested = self._join_changed(base.read_partitions(spark, partitions), rows, n_changes, "semi")
+        many = (folder for folder, size in sizes.items() if size.n_files > self.schedule.max_files)
+        due = {*base.partition_sizes(contested), *(folder for folder in many if sizes[folder].has_small_files)}
+        merged, added = base.split_by_partition(rows, due)
+        if due:
+            rewrite_partitions(spark, base, due, lambda stored: self._merge(stored, merged, n_changes))
+        if len(due) < len(partitions):
+            base.append(last_per_key(added, self.keys, self.order))
+        empty_partitions(spark, changes, partitions)
 
     def _merge(self, stored: DataFrame, changes: DataFrame, n_changes: int) -> DataFrame:
         """With few enough changes, the stored rows of all other keys pass through without a shuffle."""
@@ -118,9 +140,25 @@ class UpsertTable:
 
         if n_changes > MAX_BROADCAST_KEYS:
             return winners(stored)
-        changed = F.broadcast(changes.select(key_hash(self.keys).alias("_changed")))
-        is_changed = key_hash(self.keys) == F.col("_changed")
-        return stored.join(changed, is_changed, "anti").unionByName(winners(stored.join(changed, is_changed, "semi")))
+        others, contested = (self._join_changed(stored, changes, n_changes, how) for how in ("anti", "semi"))
+        return others.unionByName(winners(contested))
+
+    def _join_changed(self, stored: DataFrame, changes: DataFrame, n_changes: int, how: str) -> DataFrame:
+        hashes = changes.select(key_hash(self.keys).alias("_changed"))
+        hashes = F.broadcast(hashes) if n_changes <= MAX_BROADCAST_KEYS else hashes
+        return stored.join(hashes, key_hash(self.keys) == F.col("_changed"), how)
+
+    def _define(self, spark: SparkSession) -> None:
+        """Save what ``open`` needs. A writer that would pick other winners or break a column fails before it writes."""
+        saved = UpsertTable.open(spark, self.base.path)
+        known = saved or self
+        if (list(known.keys), list(known.order)) != (list(self.keys), list(self.order)):
+            raise ValueError(f"{self.base.path} keeps the row of each {known.keys} that is highest in {known.order}")
+        base = self.base.widened(spark)
+        base = replace(base, schema=widen(known.base.schema, base.schema))
+        if saved is None or saved.base.description() != base.description():
+            definition = {"base": base.description(), "keys": list(self.keys), "order": list(self.order)}
+            _definition_file(spark, base.path).save(definition)
 
     def _changed(self, spark: SparkSession, start: date | None, end: date | None) -> dict[Partition, int]:
         """The number of changes in each folder that has some in a time range."""
@@ -131,3 +169,9 @@ class UpsertTable:
     def _finish_rewrites(self, spark: SparkSession) -> None:
         for dataset in (self.base, self.changes):
             finish_rewrite(spark, dataset)
+
+
+def _definition_file(spark: SparkSession, path: str) -> StateFile:
+    """It lies beside the base, because a base without folders is replaced whole."""
+    parent, slash, name = path.rstrip("/").rpartition("/")
+    return StateFile(spark, f"{parent}{slash}_{name}.upserts.json")
