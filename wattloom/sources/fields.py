@@ -9,36 +9,51 @@ from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import VariantType
+from pyspark.sql.types import StructType, VariantType
 
-from wattloom.errors import DataQualityError
 from wattloom.sources.dataset import Dataset, Resolution
 
-# More keys than this are values in disguise, which would each become a column.
+# More keys than this are values in disguise. They share one map, so that they do not each become a column.
 MAX_FIELDS = 2000
+MORE_FIELDS = "_more_fields"
+
+_ENTRIES = "array<struct<field_name: string, value: variant>>"
 
 _PLAIN_KEY, _SPELLED_KEY = re.compile(r"[A-Za-z_][A-Za-z0-9_]*"), re.compile("hex_((?:[0-9a-f]{2})*)", re.IGNORECASE)
 
 # The columns that a dataset or Spark may add.
-_RESERVED = {"year", "month", "day", "hour", "minute", "_hour", "_size", "_metadata"}
+_RESERVED = {"year", "month", "day", "hour", "minute", "_hour", "_size", "_metadata", MORE_FIELDS}
 
 
-def store_fields(records: DataFrame, path: str, time_column: str, resolution: Resolution) -> None:
+def store_fields(
+    records: DataFrame, path: str, time_column: str, resolution: Resolution, max_fields: int = MAX_FIELDS
+) -> None:
     """Append rows to the store at ``path``, with a column for each field of their variant ``record``.
 
     A load needs to know only its own fields. The store's description gains the new ones, and no stored file changes.
+    Once the store has ``max_fields`` such columns, further fields share the map ``MORE_FIELDS``, the rarest first.
     """
-    members = F.col("record").try_cast("map<string, variant>")
-    keys = sorted(key for (key,) in records.select(F.explode(F.map_keys(members))).distinct().take(MAX_FIELDS + 1))
-    if len(keys) > MAX_FIELDS:
-        raise DataQualityError(f"the records have more than {MAX_FIELDS} different keys")
     carried, stored = records.drop("record").columns, Dataset.open(records.sparkSession, path)
-    names = _column_names(keys, carried, stored.schema.names if stored else [])
-    fields = (F.col("record")[key].alias(name) for key, name in zip(keys, names))
-    rows = records.withColumn("record", members).select(*carried, *fields)
+    schema = stored.schema if stored else StructType()
+    records = records.withColumn("record", F.col("record").try_cast("map<string, variant>"))
+    keys, has_more = _keys_with_columns(records, list(map(_key_of, _field_columns(schema))), max_fields)
+
+    fields = [F.col("record")[key].alias(name) for key, name in zip(keys, _column_names(keys, carried, schema.names))]
+    if has_more:
+        fields.append(F.map_filter("record", lambda key, _: ~key.isin(keys)).alias(MORE_FIELDS))
+    rows = records.select(*carried, *fields)
     Dataset(path, rows.schema, time_column, resolution).append(rows)
 
 
+def _keys_with_columns(records: DataFrame, stored: list[str], max_fields: int) -> tuple[list[str], bool]:
+    """The keys of a load that have a column or get one, in order, and whether it has any others."""
+    counts = records.select(F.explode(F.map_keys("record")).alias("key")).groupBy("key").count()
+    ranked = counts.withColumn("is_new", ~F.col("key").isin(stored)).orderBy("is_new", F.desc("count"), "key")
+    found = ranked.take(max(max_fields, len(stored)) + 1)
+    n_columns = sum(not row.is_new for row in found) + max(max_fields - len(stored), 0)
+    return sorted(row.key for row in found[:n_columns]), len(found) > n_columns
+
+
 def _column_names(keys: Sequence[str], carried: Collection[str], stored: Collection[str]) -> list[str]:
     """Of keys that differ only in case, the first that was stored keeps its name in every load."""
     owners = {name.lower(): name for name in stored} | dict.fromkeys({*_RESERVED, *map(str.lower, carried)})
@@ -50,15 +65,21 @@ def _column_names(keys: Sequence[str], carried: Collection[str], stored: Collect
     return list(map(name_of, keys))
 
 
-def field_values(rows: DataFrame) -> DataFrame:
-    """One row for each field that is not null, with its key as ``field_name``, its ``value`` and the other columns."""
-    names = [field.name for field in rows.schema if field.dataType == VariantType()]
+def _field_columns(schema: StructType) -> list[str]:
+    return [field.name for field in schema if field.dataType == VariantType()]
 
-    def key_of(name: str) -> str:
-        spelled = _SPELLED_KEY.fullmatch(name)
-        return bytes.fromhex(spelled[1]).decode() if spelled else name
 
-    fields = F.array(*(F.struct(F.lit(key_of(name)).alias("key"), F.col(name).alias("value")) for name in names))
-    entries = F.inline(fields.cast("array<struct<field_name: string, value: variant>>"))
-    listed = rows.select(*rows.drop(*names).columns, entries)
+def _key_of(name: str) -> str:
+    spelled = _SPELLED_KEY.fullmatch(name)
+    return bytes.fromhex(spelled[1]).decode() if spelled else name
+
+
+def field_values(rows: DataFrame) -> DataFrame:
+    """One row for each field that is not null, with its key as ``field_name``, its ``value`` and the other columns."""
+    names = _field_columns(rows.schema)
+    fields = F.array(*(F.struct(F.lit(_key_of(name)).alias("key"), F.col(name).alias("value")) for name in names))
+    entries = fields.cast(_ENTRIES)
+    if MORE_FIELDS in rows.columns:
+        entries = F.concat(entries, F.coalesce(F.map_entries(MORE_FIELDS).cast(_ENTRIES), F.array()))
+    listed = rows.select(*rows.drop(*names, MORE_FIELDS).columns, F.inline(entries))
     return listed.where("value is not null and not is_variant_null(value)")
