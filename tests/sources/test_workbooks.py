@@ -1,6 +1,7 @@
 """Workbooks as streams of rows. All damaged ones here are made up for the tests."""
 
 import sys
+import tracemalloc
 
 import pytest
 
@@ -110,3 +111,17 @@ def test_half_a_million_rows_are_read_without_keeping_any():
         if number % 50_000 == 49_999:
             objects.append(sys.getallocatedblocks() - before)
     assert len(objects) == 10 and max(objects) < 50_000
+
+
+def test_shared_texts_are_found_in_any_order_without_being_held_unpacked():
+    texts = [f"plant {number} " + "burns straw and wood " * 20 for number in range(60_000)]
+    wanted = [number * 7919 % len(texts) for number in range(2000)]
+    sheet = "".join(f'<row><c t="s"><v>{number}</v></c></row>' for number in wanted)
+    content = packed(sheet, "".join(f"<si><t>{text}</t></si>" for text in texts))
+    tracemalloc.start()
+    try:
+        rows = zip(wanted, read_first_sheet(content), strict=True)
+        assert all(shown == [texts[number]] for number, (shown, _) in rows)
+        assert tracemalloc.get_traced_memory()[1] < sum(map(len, texts)) / 4
+    finally:
+        tracemalloc.stop()

@@ -1,18 +1,20 @@
 """The first sheet of ``.xlsx`` workbooks as rows of text.
 
 Spark has no spreadsheet reader, so executors unpack and parse each sheet as a stream and pass its rows on as they come.
-A task holds the packed workbook, its distinct texts and one batch of rows. Finding columns, checking headers and typing
-values is left to Spark.
+A task holds the packed workbook, its distinct texts, packed as well, and one batch of rows. Finding columns, checking
+headers and typing values is left to Spark.
 """
 
 import io
+import json
 import posixpath
 import re
 import sys
 import zipfile
 import zlib
-from array import array
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from functools import lru_cache
+from itertools import batched
 from typing import IO
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
@@ -33,6 +35,7 @@ _DAMAGE = (
 
 _ROW_FIELDS = "line_no int, cells array<string>, stored array<string>, is_readable boolean"
 _CELLS_PER_BATCH = 50_000
+_TEXTS_PER_BLOCK, _OPEN_BLOCKS = 64, 128
 
 # The decoder travels with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -81,8 +84,21 @@ def read_first_sheet(content: bytes | None) -> Iterator[tuple[Cells, Cells]]:
         yield from _Workbook(archive).rows()
 
 
+class _SharedTexts:
+    """The texts that cells name by number, in compressed blocks. Only the blocks that were used last are open."""
+
+    def __init__(self, texts: Iterable[str]) -> None:
+        blocks = [zlib.compress(json.dumps(block).encode()) for block in batched(texts, _TEXTS_PER_BLOCK)]
+        self._block = lru_cache(_OPEN_BLOCKS)(lambda number: json.loads(zlib.decompress(blocks[number])))
+
+    def __getitem__(self, number: int) -> str:
+        if number < 0:
+            raise IndexError(f"there is no shared text {number}")
+        return self._block(number // _TEXTS_PER_BLOCK)[number % _TEXTS_PER_BLOCK]
+
+
 class _Workbook:
-    """What the cells of a sheet refer to: the shared texts, packed end to end, and each style's number format."""
+    """What the cells of a sheet refer to: the shared texts and each style's number format."""
 
     def __init__(self, archive: zipfile.ZipFile) -> None:
         self._archive = archive
@@ -90,11 +106,8 @@ class _Workbook:
         self._book = ElementTree.parse(self._part("workbook.xml"))
         self._from_1904 = any(found.get("date1904") in ("1", "true") for found in self._book.iterfind("{*}workbookPr"))
 
-        self._texts, self._text_ends = bytearray(), array("q", [0])
-        for table in self._parts_of_kind("sharedStrings"):
-            for item in _streamed(table, "si"):
-                self._texts += _text(item).encode()
-                self._text_ends.append(len(self._texts))
+        tables = self._parts_of_kind("sharedStrings")
+        self._texts = _SharedTexts(_text(item) for table in tables for item in _streamed(table, "si"))
 
         self._formats: dict[str, str | None] = {}
         for styles in map(ElementTree.parse, self._parts_of_kind("styles")):
@@ -122,7 +135,7 @@ class _Workbook:
         if kind == "inlineStr":
             value = "".join(map(_text, cell.iterfind("{*}is")))
         elif value and kind == "s":
-            value = self._texts[self._text_ends[int(value)] : self._text_ends[int(value) + 1]].decode()
+            value = self._texts[int(value)]
         elif value and kind == "b":
             value = "TRUE" if value == "1" else "FALSE"
         elif value and kind == "n":
