@@ -8,6 +8,7 @@ from wattloom import jobs
 from wattloom.sources.compaction import append_to_log, compact
 from wattloom.sources.dataset import Dataset, Resolution
 from wattloom.sources.filesystem import StateFile
+from wattloom.sources.quarantine import quarantine
 
 SCHEMA = "since date, id int"
 JULY, AUGUST = on("2021-07-01"), on("2021-08-01")
@@ -91,3 +92,30 @@ def test_hourly_statistics_take_corrections_from_a_compacted_log(spark, data_dir
     hours = jobs.stream_telemetry_hours(spark, data_dir, out_dir, files_per_batch=1, spare_files=0)
     assert_same_rows(hours, [("a", at("2021-11-01T06:00"), 2, 4.0, 3.0, 5.0)])
     assert files_per_folder(f"{out_dir}/telemetry_hours/samples") == [1]
+
+
+def test_a_quarantine_that_every_batch_adds_to_keeps_each_row_once_in_few_files(spark, out_dir):
+    for ids in ([1], [2], [1, 3]):
+        quarantine(out_dir, frame(spark, SCHEMA, [(JULY, number) for number in ids]), "since", spare_files=1)
+    assert_same_rows(spark.read.parquet(f"{out_dir}/quarantine").select("id"), [(1,), (2,), (3,)])
+    assert files_per_folder(f"{out_dir}/quarantine") == [1]
+
+
+def test_nominations_are_matched_from_compacted_versions(spark, data_dir, out_dir):
+    position = {"gasday": "2021-11-01T00:00:00", "point_code": "hub", "player_code": "a", "arrived_at": "2021-11-02"}
+    for number, side in enumerate(["nomination", "allocation", "allocation"]):
+        record = {"file_id": number, "dataset": side, "quantity_kwh": number, "rev_date": f"2021-11-01T0{number}:00"}
+        deliver(data_dir, "gas_records", [record], **position)
+    matches = jobs.stream_nomination_matches(spark, data_dir, out_dir, files_per_batch=1, spare_files=0)
+    assert_same_rows(matches.select("deviation_kwh"), [(1,), (2,)])
+    assert [files_per_folder(f"{out_dir}/nomination_matches/{name}") for name in ("versions", "records")] == [[1], [1]]
+
+
+def test_unpacked_files_stay_compact_from_run_to_run(spark, data_dir, out_dir):
+    sent = {"feed": "scada_csv", "source_id": 1, "arrived_at": "2021-11-01"}
+    for number in range(2):
+        deliver(data_dir, "source_files", [{"file_id": number, "file_bytes": b"a;b\nc;d"}], **sent)
+        handled = jobs.transform_landed_binary_files(spark, data_dir, out_dir, spare_files=0)
+    assert_same_rows(handled.select("file_id", "n_lines"), [(0, 2), (1, 2)])
+    assert spark.read.parquet(f"{out_dir}/unpacked_files/records").count() == 4
+    assert [files_per_folder(f"{out_dir}/unpacked_files/{name}") for name in ("files", "records")] == [[1], [1]]

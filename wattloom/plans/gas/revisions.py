@@ -11,7 +11,7 @@ from wattloom.operators.selection import last_per_key
 from wattloom.operators.sequences import with_history
 from wattloom.plans.gas.records import REVISION_ORDER, SERIES, gas_day, has_position, keyed_records
 from wattloom.sources.dataset import Dataset, Resolution
-from wattloom.sources.maintenance import quarantine
+from wattloom.sources.quarantine import quarantine
 from wattloom.sources.tables import read_table, stream_table
 from wattloom.sources.upserts import UpsertTable
 from wattloom.streaming.runner import drain

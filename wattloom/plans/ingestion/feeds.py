@@ -20,7 +20,8 @@ from wattloom.operators.partitioning import spread
 from wattloom.plans.market.flows import directed_flows
 from wattloom.sources.compaction import append_to_log
 from wattloom.sources.dataset import Dataset, Resolution
-from wattloom.sources.maintenance import quarantine, replace_groups, rewrite
+from wattloom.sources.maintenance import replace_groups, rewrite
+from wattloom.sources.quarantine import quarantine
 from wattloom.sources.responses import (
     CONSUMPTION_FEED,
     FLOW_FEED,

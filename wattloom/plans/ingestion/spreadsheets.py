@@ -11,7 +11,8 @@ from wattloom.plans.emissions.declarations import edition_folder
 from wattloom.sources.dataset import Dataset
 from wattloom.sources.delimited import csv_header
 from wattloom.sources.grids import column_positions, delimited_lines, records_by_header, records_by_position
-from wattloom.sources.maintenance import append_new, quarantine
+from wattloom.sources.maintenance import append_new
+from wattloom.sources.quarantine import quarantine
 from wattloom.sources.snapshots import publish_snapshot
 from wattloom.sources.tables import DECLARATION_NUMBERS, DECLARATION_TEXTS, read_feed
 from wattloom.sources.workbooks import sheet_rows

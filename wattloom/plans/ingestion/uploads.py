@@ -12,7 +12,8 @@ from wattloom.functions.times import HOUR, floor_time
 from wattloom.operators.partitioning import spread
 from wattloom.sources.dataset import Dataset, Resolution
 from wattloom.sources.exports import read_export, write_csv
-from wattloom.sources.maintenance import append_new, quarantine, quarantine_of
+from wattloom.sources.maintenance import append_new
+from wattloom.sources.quarantine import quarantine, quarantine_of
 from wattloom.sources.tables import read_feed, stream_table
 from wattloom.sources.uploads import UPLOAD_FEEDS, UploadFeed, upload_records, validate_records
 from wattloom.streaming.runner import drain

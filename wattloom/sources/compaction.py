@@ -1,7 +1,8 @@
 """Packing the many small files that frequent merges leave in a folder into few, without changing a row."""
 
 import math
-from contextlib import suppress
+from collections.abc import Iterator
+from contextlib import contextmanager, suppress
 from datetime import date
 
 from py4j.protocol import Py4JJavaError
@@ -62,16 +63,26 @@ def keep_compact(dataset: Dataset, written: DataFrame, spare_files: int = SPARE_
         _pack(dataset, dataset.census(spark, partitions=crowded), ROWS_PER_FILE, spare_files)
 
 
+@contextmanager
+def staying_compact(dataset: Dataset, touched: DataFrame, spare_files: int = SPARE_FILES) -> Iterator[None]:
+    """Let the enclosed block add to the folders of ``touched``, and ``keep_compact`` them unless it is the first load.
+
+    ``touched`` is read after the block and may not stem from the dataset.
+    """
+    finish_rewrite(touched.sparkSession, dataset)
+    is_first_load = not dataset.has_data(touched.sparkSession)
+    yield
+    if not is_first_load:
+        keep_compact(dataset, touched, spare_files)
+
+
 def append_to_log(log: Dataset, rows: DataFrame, clustered: bool = False, spare_files: int = SPARE_FILES) -> None:
     """Append to a table that every run or batch adds to, and ``keep_compact`` its folders.
 
     ``rows`` is read twice and may not stem from the log. DataFrames that were opened on the log have to be opened anew.
     """
-    finish_rewrite(rows.sparkSession, log)
-    is_first_load = not log.has_data(rows.sparkSession)
-    log.append(rows, clustered)
-    if not is_first_load:
-        keep_compact(log, rows, spare_files)
+    with staying_compact(log, rows, spare_files):
+        log.append(rows, clustered)
 
 
 def _pack(dataset: Dataset, census: DataFrame, rows_per_file: int, spare_files: int) -> None:

@@ -5,7 +5,8 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattloom.defaults import BYTES_PER_BATCH
+from wattloom.defaults import BYTES_PER_BATCH, SPARE_FILES
+from wattloom.sources.compaction import staying_compact
 from wattloom.sources.dataset import Dataset, Resolution
 from wattloom.sources.delimited import LATIN_1, csv_cells, csv_lines
 from wattloom.sources.tables import stream_table
@@ -82,11 +83,13 @@ def transform_landed_binary_files(
     *,
     files_per_batch: int = 100,
     bytes_per_batch: int = BYTES_PER_BATCH,
+    spare_files: int = SPARE_FILES,
 ) -> DataFrame:
     """Unpack newly landed non-JSON files into a table of lines, filed by feed and month, and list all handled files.
 
     Landed files are taken in batches of a limited number and size until none is left. A file is listed only once its
     lines are stored, and a listed file is not opened again. One that cannot be read does not hold up the others.
+    A month of either table is compacted when it has ``spare_files`` small files too many.
     """
     folder = job_folder(spark, out_dir, "unpacked_files")
     files = stream_table(spark, data_dir, "source_files").where("file_bytes is not null").select(*_ORIGIN, "file_bytes")
@@ -101,10 +104,11 @@ def transform_landed_binary_files(
         waiting = materialize(landed.select(*_ORIGIN).join(handled.read_around(landed), "file_id", "left_anti"))
         # Only a batch that was cut short has left lines of files that are not listed.
         left_over = materialize(lines.read_around(waiting).join(waiting, "file_id", "left_semi").select(*_LINE))
-        for batch in _in_batches(landed.join(waiting, "file_id", "left_semi"), files_per_batch, bytes_per_batch):
-            with cached(open_files(batch)) as opened:
-                lines.append(file_lines(opened).join(left_over, _LINE, "left_anti"))
-                handled.append(file_summaries(opened))
+        with staying_compact(lines, waiting, spare_files), staying_compact(handled, waiting, spare_files):
+            for batch in _in_batches(landed.join(waiting, "file_id", "left_semi"), files_per_batch, bytes_per_batch):
+                with cached(open_files(batch)) as opened:
+                    lines.append(file_lines(opened).join(left_over, _LINE, "left_anti"))
+                    handled.append(file_summaries(opened))
 
     drain(files, folder, unpack)
     return handled.read(spark)

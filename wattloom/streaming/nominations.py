@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wattloom.defaults import FILES_PER_BATCH
+from wattloom.defaults import FILES_PER_BATCH, SPARE_FILES
 from wattloom.functions.times import HOUR, floor_time
 from wattloom.operators.aggregates import with_keys
 from wattloom.operators.cleaning import filter_values
 from wattloom.operators.joins import join_following, join_skewed
 from wattloom.plans.gas.records import POSITION, REVISION_ORDER, keyed_records
+from wattloom.sources.compaction import staying_compact
 from wattloom.sources.dataset import Dataset, Resolution
 from wattloom.sources.maintenance import merge_unique
 from wattloom.sources.tables import stream_table
@@ -46,11 +47,14 @@ def _hours_in_reach(versions: DataFrame, within: timedelta) -> DataFrame:
     return steps.select("gas_day", (F.col("hour") + shift).alias("rev_date"))
 
 
-def match_streams(nominations: DataFrame, allocations: DataFrame, folder: str, within: timedelta) -> DataFrame:
+def match_streams(
+    nominations: DataFrame, allocations: DataFrame, folder: str, within: timedelta, spare_files: int = SPARE_FILES
+) -> DataFrame:
     """Write every match of two streams of gas records once, whichever side arrives first, and return all matches.
 
     A stream-stream join without a watermark would hold all history in executor state for ever. The versions seen so
     far are kept in a table instead, and a batch is matched with those of its own gas days that lie within reach.
+    A day of either table is compacted when it has ``spare_files`` small files too many.
     """
     versions = with_keys(keyed_records(nominations.unionByName(allocations)), REVISION_ORDER)
     seen = Dataset(f"{folder}/versions", versions.schema, "gas_day", Resolution.DAY, indexed_by="rev_date")
@@ -58,10 +62,11 @@ def match_streams(nominations: DataFrame, allocations: DataFrame, folder: str, w
     matches = Dataset(f"{folder}/records", schema, "gas_day", Resolution.DAY, indexed_by="allocated_at")
 
     def match_batch(batch: DataFrame, _: int) -> None:
-        with cached(batch.distinct()) as new:
+        with cached(batch.distinct()) as new, staying_compact(seen, new, spare_files):
             old = join_skewed(seen.read_same_hours(_hours_in_reach(new, within)), new, POSITION, "left_semi")
             of_new_nominations = match_versions(new, new.unionByName(old), within)
-            merge_unique(matches, of_new_nominations.unionByName(match_versions(old, new, within)))
+            with staying_compact(matches, new, spare_files):
+                merge_unique(matches, of_new_nominations.unionByName(match_versions(old, new, within)))
             merge_unique(seen, new)
 
     drain(versions, folder, match_batch)
@@ -75,8 +80,10 @@ def stream_nomination_matches(
     *,
     within: timedelta = timedelta(hours=72),
     files_per_batch: int = FILES_PER_BATCH,
+    spare_files: int = SPARE_FILES,
 ) -> DataFrame:
     """Match each version of a gas nomination with the allocations that follow it, and give their deviation."""
     records = stream_table(spark, data_dir, "gas_records", files_per_batch)
     nominations, allocations = (filter_values(records, {"dataset": name}) for name in ("nomination", "allocation"))
-    return match_streams(nominations, allocations, job_folder(spark, out_dir, "nomination_matches"), within)
+    folder = job_folder(spark, out_dir, "nomination_matches")
+    return match_streams(nominations, allocations, folder, within, spare_files)

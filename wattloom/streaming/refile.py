@@ -13,11 +13,12 @@ from wattloom.functions.json_values import canonical_json, field, string_value
 from wattloom.functions.times import parse_time
 from wattloom.operators.partitioning import spread
 from wattloom.plans.gas.records import event_store, gas_day
-from wattloom.sources.compaction import keep_compact
+from wattloom.sources.compaction import staying_compact
 from wattloom.sources.dataset import Dataset, Resolution
 from wattloom.sources.filesystem import existing
 from wattloom.sources.landing import landed_records
-from wattloom.sources.maintenance import merge_unique, quarantine, unseen_records
+from wattloom.sources.maintenance import merge_unique, unseen_records
+from wattloom.sources.quarantine import quarantine
 from wattloom.sources.tables import stream_table
 from wattloom.sources.uploads import UPLOAD_FEEDS, UploadFeed, event_time, upload_records
 from wattloom.streaming.folders import drain_folder
@@ -48,10 +49,8 @@ def _refile(batch: DataFrame, store: Dataset, folder: str, arrival_column: str,
 
 
 def _merge_and_compact(store: Dataset, records: DataFrame, spare_files: int) -> None:
-    is_first_load = not store.has_data(records.sparkSession)
-    merge_unique(store, records)
-    if not is_first_load:
-        keep_compact(store, records, spare_files)
+    with staying_compact(store, records, spare_files):
+        merge_unique(store, records)
 
 
 def upload_events(files: DataFrame, feeds: Sequence[UploadFeed]) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wattloom.operators.cleaning import filter_values
 from wattloom.operators.partitioning import spread
 from wattloom.sources.dataset import Dataset, Resolution
-from wattloom.sources.maintenance import quarantine
+from wattloom.sources.quarantine import quarantine
 from wattloom.sources.tables import stream_table
 from wattloom.sources.upserts import UpsertTable
 from wattloom.sources.weather import DEPLOYED_MODEL, FORECAST_ORDER, SERIES_HOUR, weather_fields, weather_values
