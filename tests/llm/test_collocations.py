@@ -10,11 +10,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.support import with_clashes
-from tests.support import assert_matches_sql, assert_same_rows, frame
+from tests.support import assert_matches_sql, assert_same_rows, frame, plan_of
 from wattloom.llm import queries, sql
 from wattloom.llm.collocations import MiningSettings, best_collocations, mine_collocations, score_phrases
 from wattloom.llm.fm_index import SEPARATOR, FmIndex
 from wattloom.llm.phrase_counts import count_phrases
+from wattloom.session import temporary_settings
 
 SCHEMA = "lang string, text string"
 
@@ -101,6 +102,16 @@ def test_equal_scores_are_ranked_by_count_and_then_by_bytes(spark):
     assert_same_rows(ranked, [("en", 1, "é a"), ("en", 2, "z a"), ("en", 3, "￿ a"), ("fr", 1, "a b")])
 
 
+def test_a_wide_shuffle_ranks_in_more_steps_and_equals_a_full_sort(spark):
+    draw = random.Random(4)
+    phrases = [("en", f"phrase {number}", draw.randrange(10, 13), draw.randrange(20)) for number in range(3000)]
+    best = sorted(phrases, key=lambda row: (-row[3], -row[2], row[1]))[:7]
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "100"}):
+        ranked = best_collocations(frame(spark, "lang string, phrase string, a long, score long", phrases), 7)
+        assert plan_of(ranked).count("Exchange") == 3
+        assert_same_rows(ranked.select("rank", "phrase"), enumerate((row[1] for row in best), 1))
+
+
 def test_the_given_documents_equal_sql(spark, sample_dir):
     assert assert_matches_sql(queries.top_collocations(spark, sample_dir), sample_dir, sql.TOP_COLLOCATIONS) > 1000
 

@@ -15,6 +15,8 @@ from wattloom.workspace import materialize
 # Scores are whole millionths.
 _SCALE = 1_000_000
 
+_LANES_PER_MERGE = 32
+
 
 @dataclass(frozen=True)
 class MiningSettings:
@@ -85,10 +87,14 @@ def _surroundings(candidates: DataFrame, max_words: int) -> DataFrame:
 def best_collocations(collocations: DataFrame, n: int) -> DataFrame:
     """Each language's first ``n`` with their ``rank`` from 1: by score, then count, then the phrase's UTF-8 bytes.
 
-    A language is first ranked in many lanes, and only the best of each lane meet.
+    A language is first ranked in many lanes, and the best of a few lanes at a time meet in the next. No task ranks more
+    than a fixed multiple of ``n`` finalists for a language, however wide the cluster is.
     """
     order = [F.desc("score"), F.desc("a"), F.asc("phrase")]
-    lanes = collocations.withColumn("lane", F.pmod(F.xxhash64("phrase"), F.lit(shuffle_width(collocations))))
-    finalists = top_per_group(lanes, ["lang", "lane"], order, n, "rank").drop("lane", "rank")
+    finalists, n_lanes = collocations, shuffle_width(collocations)
+    while n_lanes > 1:
+        lanes = finalists.withColumn("lane", F.pmod(F.xxhash64("phrase"), F.lit(n_lanes)))
+        finalists = top_per_group(lanes, ["lang", "lane"], order, n, "rank").drop("lane", "rank")
+        n_lanes = -(-n_lanes // _LANES_PER_MERGE)
     ranked = top_per_group(finalists, ["lang"], order, n, "rank")
     return ranked.select("lang", F.col("rank").cast("long"), *collocations.drop("lang").columns)
