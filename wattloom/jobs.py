@@ -72,7 +72,7 @@ from wattloom.plans.production.published import (
     settlement_day_report,
 )
 from wattloom.plans.production.settlement import publish_settlement_table
-from wattloom.plans.storage.compaction import compact_store, compact_telemetry_store
+from wattloom.plans.storage.compaction import compact_gas_revisions, compact_store, compact_telemetry_store
 from wattloom.plans.storage.serving import (
     delete_published_months,
     deliver_records,
@@ -114,6 +114,7 @@ from wattloom.streaming.weather import transform_weather_forecasts
 
 # Jobs whose ``data_dir`` is a landing folder or a store, and not the folder of input tables.
 FOLDER_JOBS = (
+    compact_gas_revisions,
     compact_store,
     compact_telemetry_store,
     deliver_records,

@@ -66,6 +66,7 @@ def upsert_latest_gas_revision(
     records = stream_table(spark, data_dir, "gas_records", files_per_batch)
     by_day = Dataset(f"{folder}/records", keyed_records(records).schema, "gas_day", Resolution.DAY)
     table = UpsertTable(by_day, SERIES, REVISION_ORDER)
+    table.declare(spark)
 
     def apply(unseen: DataFrame, _: int) -> None:
         with cached(unseen):

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wattloom.functions.numbers import total
 from wattloom.sources.compaction import ROWS_PER_FILE, compact, open_any_store
+from wattloom.sources.dataset import Dataset
 from wattloom.sources.upserts import UpsertTable
 from wattloom.workspace import materialize
 
@@ -27,7 +28,8 @@ def compact_store(
     The changes of an upsert table count among the files before, and are folded into its base. Any Parquet reader then
     finds the current rows there.
     """
-    store, upserts = open_any_store(spark, data_dir), UpsertTable.open(spark, data_dir)
+    upserts = UpsertTable.open(spark, data_dir)
+    store = _open_base(spark, data_dir)
     if (start or end) and not store.resolution:
         raise ValueError(f"{data_dir} does not say that it is filed by time, so it can only be compacted whole")
     files = store.census(spark, start, end)
@@ -40,6 +42,12 @@ def compact_store(
     return after.join(before, "partition").select("partition", "period_start", "n_rows", "files_before", "files_after")
 
 
+def _open_base(spark: SparkSession, path: str) -> Dataset:
+    """An upsert table knows its filing and columns even before its base has been written."""
+    store, upserts = open_any_store(spark, path), UpsertTable.open(spark, path)
+    return upserts.base if upserts else store
+
+
 def compact_telemetry_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the store of telemetry by day in ``data_dir``, and give each day's control totals beside its files."""
     days = compact_store(spark, data_dir).selectExpr("date(period_start) as event_day", "files_before", "files_after")
@@ -53,3 +61,17 @@ def compact_telemetry_store(spark: SparkSession, data_dir: str) -> DataFrame:
         total("reading").alias("reading_sum"),
     )
     return totals.join(days, "event_day")
+
+
+def compact_gas_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fold the table of current gas quantities in ``data_dir``, and give each day's control totals beside its files.
+
+    The totals are taken from the base alone, so they are what any Parquet reader finds there afterwards.
+    """
+    days = compact_store(spark, data_dir).selectExpr("date(period_start) as gas_day", "files_before", "files_after")
+    totals = _open_base(spark, data_dir).read(spark).groupBy("gas_day").agg(
+        F.count("*").alias("n_rows"),
+        total("quantity_kwh").alias("quantity_kwh"),
+        F.max("rev_date").alias("last_revised"),
+    )
+    return totals.join(days, "gas_day")

@@ -80,11 +80,23 @@ class UpsertTable:
         )
         return settled.unionByName(self._merge(stored, changes, sum(changed.values())))
 
+    def declare(self, spark: SparkSession) -> None:
+        """Save what ``open`` needs, as every upsert does. Keys, order and types must agree with the saved ones."""
+        saved = UpsertTable.open(spark, self.base.path)
+        known = saved or self
+        if (list(known.keys), list(known.order)) != (list(self.keys), list(self.order)):
+            raise ValueError(f"{self.base.path} keeps the row of each {known.keys} that is highest in {known.order}")
+        base = self.base.widened(spark)
+        base = replace(base, schema=widen(known.base.schema, base.schema))
+        if saved is None or saved.base.description() != base.description():
+            definition = {"base": base.description(), "keys": list(self.keys), "order": list(self.order)}
+            _definition_file(spark, base.path).save(definition)
+
     def upsert(self, rows: DataFrame) -> None:
         """Write the best of ``rows`` for each key. No stored row is read or written, unless a fold is due."""
         spark = rows.sparkSession
         self._finish_rewrites(spark)
-        self._define(spark)
+        self.declare(spark)
         newest = last_per_key(rows.select(*self.base.schema.names), self.keys, self.order)
         if not self.base.has_data(spark):
             self.base.append(newest)
@@ -148,18 +160,6 @@ class UpsertTable:
         hashes = F.broadcast(hashes) if n_changes <= MAX_BROADCAST_KEYS else hashes
         return stored.join(hashes, key_hash(self.keys) == F.col("_changed"), how)
 
-    def _define(self, spark: SparkSession) -> None:
-        """Save what ``open`` needs. A writer that would pick other winners or break a column fails before it writes."""
-        saved = UpsertTable.open(spark, self.base.path)
-        known = saved or self
-        if (list(known.keys), list(known.order)) != (list(self.keys), list(self.order)):
-            raise ValueError(f"{self.base.path} keeps the row of each {known.keys} that is highest in {known.order}")
-        base = self.base.widened(spark)
-        base = replace(base, schema=widen(known.base.schema, base.schema))
-        if saved is None or saved.base.description() != base.description():
-            definition = {"base": base.description(), "keys": list(self.keys), "order": list(self.order)}
-            _definition_file(spark, base.path).save(definition)
-
     def _changed(self, spark: SparkSession, start: date | None, end: date | None) -> dict[Partition, int]:
         """The number of changes in each folder that has some in a time range."""
         if not self.changes.has_data(spark) and self.changes.draft(spark)[1].load() is None:
