@@ -31,7 +31,8 @@ def comparison_cells(entries: DataFrame, tile_rows: int) -> DataFrame:
     tile = F.col("first_tile") + F.pmod(F.xxhash64("id"), F.col("tiles"))
     skipped = F.when(is_loose, 0).otherwise(F.col("tiles"))
     partner = F.col("turn") + F.when(F.col("turn") >= F.col("first_tile"), skipped).otherwise(0)
-    meetings = join_skewed(entries, layout, ["bucket", "clique"]).withColumn(
+    # Spark takes the entries for as small as the rows that they were made from, and would broadcast them all.
+    meetings = join_skewed(entries, layout.hint("merge"), ["bucket", "clique"]).withColumn(
         "turn", F.explode(F.sequence(F.lit(0), F.col("all_tiles") - skipped - 1))
     )
     return meetings.select(
