@@ -67,11 +67,12 @@ def group_fingerprints(hashed: DataFrame, max_distance: int = MAX_DISTANCE, tile
     )
     links = cells.select("low", "high").mapInArrow(lambda cells: _verify(cells, max_distance), "node long, root long")
 
-    roots = connected_components(links, "node", "root").withColumnRenamed("node", "fingerprint")
+    # Both sides of these joins grow with the corpus, and a hash table takes many times the size of their files.
+    roots = connected_components(links, "node", "root").withColumnRenamed("node", "fingerprint").hint("merge")
     rooted = distinct.join(roots, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
     names = rooted.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = join_skewed(rooted, names, ["component"]).select("fingerprint", "component_id")
-    return join_skewed(hashed, named, ["fingerprint"]).select("doc_id", "fingerprint", "component_id")
+    named = join_skewed(rooted, names.hint("merge"), ["component"]).select("fingerprint", "component_id")
+    return join_skewed(hashed, named.hint("merge"), ["fingerprint"]).select("doc_id", "fingerprint", "component_id")
 
 
 def _bucket_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
