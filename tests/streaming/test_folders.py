@@ -7,11 +7,13 @@ from unittest import mock
 import pyarrow as pa
 import pytest
 
-from tests.support import Interruption, assert_same_rows, at, data_files, frame, rows_of
+from tests.support import Interruption, assert_same_rows, at, data_files, frame, interrupted_after, rows_of
 from wattloom import jobs
 from wattloom.sources import listing
-from wattloom.sources.dataset import Resolution
+from wattloom.sources.dataset import Dataset, Resolution
+from wattloom.sources.landing import landed_records
 from wattloom.sources.listing import list_files
+from wattloom.streaming import refile
 from wattloom.streaming.folders import drain_folder, number_batches
 
 FILING = {"time_key": "at", "time_format": "yyyy-MM-dd", "resolution": Resolution.YEAR}
@@ -89,3 +91,24 @@ def test_a_replay_takes_the_resent_files_of_its_hour_and_the_schedule_goes_on(sp
     assert before.items() <= after.items() == data_files(store).items()
     rejected = spark.read.parquet(f"{out_dir}/landed_events/quarantine")
     assert_same_rows(rejected.selectExpr("right(path, 1)", "broken_text"), [("b", "["), ("c", "")])
+
+
+def test_a_backlog_is_taken_in_batches_but_merged_once_even_across_a_stop(spark, data_dir, out_dir):
+    records = [f'{{"at":"2021-01-01","n":{number}}}' for number in range(3)]
+    for number, record in enumerate(records):
+        land(data_dir, str(number), f"[{records[0]},{record}]")
+    with mock.patch.object(refile, "merge_unique", wraps=refile.merge_unique) as merges:
+        with interrupted_after(Dataset, "append", calls=2):
+            jobs.refile_json_folder(spark, data_dir, out_dir, **FILING, files_per_batch=1)
+        # The first batch has been saved, so its file is not read again.
+        land(data_dir, "0", '[{"at":"2020-01-01"}]')
+        stored = jobs.refile_json_folder(spark, data_dir, out_dir, **FILING, files_per_batch=1)
+    assert_same_rows(stored.select("record"), zip(records))
+    assert merges.call_count == 1
+
+
+def test_a_file_that_is_withdrawn_after_listing_is_passed_over(spark, data_dir):
+    land(data_dir, "kept", "[1]")
+    listed = [(f"file:{data_dir}/{name}", 3, "2021-01-01") for name in ("kept", "gone")]
+    records = landed_records(frame(spark, listing.LISTING_SCHEMA, listed))
+    assert_same_rows(records.select("path", "record_no"), [(f"file:{data_dir}/kept", 1)])

@@ -1,8 +1,10 @@
 """Reading files straight from a landing folder."""
 
 import logging
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
@@ -30,27 +32,43 @@ def unseen_files(spark: SparkSession, files_per_batch: int, bytes_per_batch: int
     return spark.readStream.options(**limit, maxFileAge="36500d")
 
 
-def landed_records(files: DataFrame, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+def landed_records(
+    files: DataFrame, whole_file_bytes: int = WHOLE_FILE_BYTES, elements: Column | None = None
+) -> DataFrame:
     """The ``upload_records`` of one batch of ``list_files``, with ``path`` and ``arrived_at``, whatever their size.
 
     An empty file is broken. A large broken file is left where it is, so its ``broken_text`` is null. A file that has
     been withdrawn since it was listed is logged and passed over.
     """
-    spark, sizes = files.sparkSession, dict(files.select("path", "n_bytes").collect())
-    present = existing(spark, list(sizes))
-    if withdrawn := sizes.keys() - present:
-        logger.warning("%d listed files are gone, such as %s", len(withdrawn), min(withdrawn))
-
-    texts = files.where("n_bytes = 0").select("path", F.lit("").alias("file_text"))
-    if small := [literal_path(path) for path in present if 0 < sizes[path] <= whole_file_bytes]:
-        whole = spark.read.load(small, "binaryFile", recursiveFileLookup=True)
-        texts = texts.union(whole.select("path", F.col("content").cast("string")))
-    records = upload_records(texts, ["path"]).withColumn("record_no", F.col("record_no").cast("long"))
-    if large := [literal_path(path) for path in present if sizes[path] > whole_file_bytes]:
+    sizes = dict(files.selectExpr("path", "n_bytes").collect())
+    try:
+        return _records_of(files, sizes, whole_file_bytes, elements)
+    except AnalysisException:
+        present = existing(files.sparkSession, list(sizes))
+        if not (withdrawn := sizes.keys() - present):
+            raise
+    logger.warning("%d listed files are gone, such as %s", len(withdrawn), min(withdrawn))
+    left = {path: size for path, size in sizes.items() if size == 0 or path not in withdrawn}
+    return _records_of(files, left, whole_file_bytes, elements)
+
+
+def _records_of(files: DataFrame, sizes: Mapping[str, int], whole_bytes: int, elements: Column | None) -> DataFrame:
+    spark = files.sparkSession
+    empty = files.where("n_bytes = 0") if 0 in sizes.values() else files.limit(0)
+    texts = empty.selectExpr("path", "'' as file_text")
+    if small := {path: size for path, size in sizes.items() if 0 < size <= whole_bytes}:
+        texts = texts.union(_whole_texts(spark, small))
+    records = upload_records(texts, ["path"], elements).withColumn("record_no", F.expr("bigint(record_no)"))
+    if large := [literal_path(path) for path, size in sizes.items() if size > whole_bytes]:
         records = records.unionByName(split_array_records(spark, large), allowMissingColumns=True)
     return records.join(F.broadcast(files.select("path", "arrived_at")), "path", "left")
 
 
+def _whole_texts(spark: SparkSession, sizes: Mapping[str, int]) -> DataFrame:
+    whole = spark.read.load(list(map(literal_path, sizes)), "binaryFile", recursiveFileLookup=True)
+    return whole.selectExpr("path", "string(content)")
+
+
 def read_landing_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the files under ``data_dir`` as rows of the ``source_files`` table, ready to be stored as that table.
 

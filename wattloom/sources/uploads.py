@@ -33,13 +33,21 @@ INVOICES = UploadFeed("invoice", "GASMONTH", ISO_SECONDS, Resolution.MONTH, "PLA
 UPLOAD_FEEDS = (SPOT_PRICES, SF6_DENSITIES, INVOICES)
 
 
-def upload_records(files: DataFrame, origin: Sequence[str] = ("file_id", "feed", "arrived_at")) -> DataFrame:
+def file_elements() -> Column:
+    """The elements of the JSON array in ``file_text``."""
+    return parse_array(F.col("file_text"))
+
+
+def upload_records(
+    files: DataFrame, origin: Sequence[str] = ("file_id", "feed", "arrived_at"), elements: Column | None = None
+) -> DataFrame:
     """One row per array element: the ``origin`` columns of its file, ``record_no`` from 1 and a variant ``record``.
 
-    A file that is not a valid JSON array gives one row with ``record_no`` 0 and its text in ``broken_text``.
+    A file that is not a valid JSON array gives one row with ``record_no`` 0 and its text in ``broken_text``. A caller
+    with many small batches can build ``file_elements`` once and pass them.
     """
     accept_repeated_keys(files.sparkSession)
-    parsed = files.withColumn("_records", parse_array(F.col("file_text")))
+    parsed = files.withColumn("_records", file_elements() if elements is None else elements)
     is_broken = F.col("_records").isNull()
     flagged = parsed.select(
         *origin,

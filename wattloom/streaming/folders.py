@@ -40,6 +40,11 @@ def number_batches(files: DataFrame, order: Sequence[str], files_per_batch: int,
     return files.withColumn("batch_no", (by_files + by_bytes) * n_lanes + lane)
 
 
+def inbox_of(folder: str, schema: StructType) -> Dataset:
+    """Where the batches of ``drain_folder`` can leave rows for its ``finish``. Each new queue starts without any."""
+    return Dataset(f"{folder}/queue/_inbox/rows", schema, described=False)
+
+
 def drain_folder(
     spark: SparkSession,
     root: str,
@@ -47,12 +52,15 @@ def drain_folder(
     handle_files: Callable[[DataFrame], None],
     files_per_batch: int = FILES_PER_BATCH,
     bytes_per_batch: int = BYTES_PER_BATCH,
+    finish: Callable[[], None] | None = None,
 ) -> None:
     """Pass the ``list_files`` rows of all unseen files under ``root`` to ``handle_files``, a batch at a time.
 
     A file is known by its path, and none is too old. It must appear whole, as it does when it is written under a hidden
     name and then renamed. Progress is kept under ``folder`` after each batch. A batch that was cut short comes again
     with the same files, so handling it twice must do no harm.
+
+    ``finish`` follows the last batch of a queue. If it is cut short, it comes again before any further file is taken.
     """
     listing = StructType.fromDDL(LISTING_SCHEMA)
     seen = Dataset(f"{folder}/seen_files", listing, "arrived_at", Resolution.MONTH)
@@ -67,6 +75,8 @@ def drain_folder(
     def work_off_queue() -> None:
         # The stream's progress lies within the queue, so that the next queue starts without any.
         drain(unseen_files(spark, 1).schema(batches).parquet(queue.path), f"{queue.path}/_progress", handle_batch)
+        if finish:
+            finish()
         taken, is_first_run = queue.read(spark).select(F.inline("files")), not seen.has_data(spark)
         seen.append(taken)
         is_queued.save(False)

@@ -1,6 +1,6 @@
 """Refiling records from the order of their arrival to their event time, without duplicates and however late."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import reduce
 
@@ -20,14 +20,18 @@ from wattloom.sources.landing import landed_records
 from wattloom.sources.maintenance import merge_unique, unseen_records
 from wattloom.sources.quarantine import quarantine
 from wattloom.sources.tables import stream_table
-from wattloom.sources.uploads import UPLOAD_FEEDS, UploadFeed, event_time, upload_records
-from wattloom.streaming.folders import drain_folder
+from wattloom.sources.uploads import UPLOAD_FEEDS, UploadFeed, event_time, file_elements, upload_records
+from wattloom.streaming.folders import drain_folder, inbox_of
 from wattloom.streaming.runner import drain
 from wattloom.workspace import cached, job_folder, materialize, scratch_folder
 
 # Where the files of an arrival hour lie in a landing folder.
 ARRIVAL_FOLDER = "year=%Y/month=%m/day=%d/hour=%H"
 
+_LANDED_EVENTS = """
+    path string, record_no long, record string, broken_text string, arrived_at timestamp_ntz,
+    event_time timestamp_ntz"""
+
 
 def ingest_to_event_time(
     stream: DataFrame, store: Dataset, folder: str, arrival_column: str, spare_files: int = SPARE_FILES
@@ -37,15 +41,19 @@ def ingest_to_event_time(
     Only the store's columns decide whether two rows are the same record. A period that a batch leaves with more than
     ``spare_files`` files beyond what its rows need is compacted.
     """
-    drain(stream, folder, lambda batch, _: _refile(batch, store, folder, arrival_column, spare_files))
+
+    def refile(batch: DataFrame, _: int) -> None:
+        with cached(batch):
+            _refile(batch, store, folder, arrival_column, spare_files)
+
+    drain(stream, folder, refile)
     return store.read(stream.sparkSession)
 
 
 def _refile(batch: DataFrame, store: Dataset, folder: str, arrival_column: str, spare_files: int) -> None:
     has_time = F.col(store.time_column).isNotNull()
-    with cached(batch):
-        _merge_and_compact(store, batch.where(has_time), spare_files)
-        quarantine(folder, batch.where(~has_time), arrival_column)
+    _merge_and_compact(store, batch.where(has_time), spare_files)
+    quarantine(folder, batch.where(~has_time), arrival_column)
 
 
 def _merge_and_compact(store: Dataset, records: DataFrame, spare_files: int) -> None:
@@ -61,9 +69,15 @@ def upload_events(files: DataFrame, feeds: Sequence[UploadFeed]) -> DataFrame:
 
 def landed_events(files: DataFrame, time_key: str, time_format: str) -> DataFrame:
     """The same for the ``landed_records`` of a batch of files."""
-    record = F.col("record")
+    return _event_reader(time_key, time_format)(files)
+
+
+def _event_reader(time_key: str, time_format: str) -> Callable[[DataFrame], DataFrame]:
+    """Building the expressions takes longer than reading a small batch, so all batches share them."""
+    record, elements = F.col("record"), file_elements()
     time = parse_time(string_value(field(record, time_key)), time_format)
-    return landed_records(files).withColumns({"event_time": time, "record": canonical_json(record)})
+    columns = {"event_time": time, "record": canonical_json(record)}
+    return lambda files: landed_records(files, elements=elements).withColumns(columns)
 
 
 def _record_store(path: str, resolution: Resolution) -> Dataset:
@@ -88,14 +102,21 @@ def refile_json_folder(
     Any unseen file is taken, at any depth and however old or large. Records are kept whole, as canonical JSON in
     ``record`` beside their ``event_time``. Broken and empty files and records without a time in ``time_format`` are
     quarantined.
+
+    A batch saves its records in an inbox, and then its progress. The inbox is merged after the last batch, so a long
+    backlog meets the stored records once. A batch that comes twice only adds copies, which the merge leaves out.
     """
     folder = job_folder(spark, out_dir, "landed_events")
     store = _record_store(f"{folder}/records", resolution)
+    inbox, events_of = inbox_of(folder, StructType.fromDDL(_LANDED_EVENTS)), _event_reader(time_key, time_format)
+
+    def take(files: DataFrame) -> None:
+        inbox.append(events_of(files))
 
-    def refile(files: DataFrame) -> None:
-        _refile(landed_events(files, time_key, time_format), store, folder, "arrived_at", spare_files)
+    def merge() -> None:
+        _refile(inbox.read(spark), store, folder, "arrived_at", spare_files)
 
-    drain_folder(spark, data_dir, folder, refile, files_per_batch, bytes_per_batch)
+    drain_folder(spark, data_dir, folder, take, files_per_batch, bytes_per_batch, finish=merge)
     return store.read(spark)
 
 

@@ -1,9 +1,13 @@
 """Running a stream until it has caught up."""
 
 from collections.abc import Callable
+from threading import Lock
 
 from pyspark.sql import DataFrame
 
+# PySpark prepares its callbacks when a process first sets a batch handler, which two threads must not do at once.
+_SETTING_HANDLER = Lock()
+
 
 def drain(
     stream: DataFrame, folder: str, handle_batch: Callable[[DataFrame, int], None], output_mode: str = "append"
@@ -12,7 +16,8 @@ def drain(
 
     A batch that was cut short comes again with the same number and rows, so handling it twice must do no harm.
     """
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle_batch).trigger(availableNow=True)
+    with _SETTING_HANDLER:
+        writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle_batch).trigger(availableNow=True)
     query = writer.option("checkpointLocation", f"{folder}/checkpoint").start()
     try:
         query.awaitTermination()
