@@ -1,6 +1,7 @@
 """Reading files straight from a landing folder."""
 
 import logging
+import math
 from collections.abc import Mapping
 
 from pyspark.errors import AnalysisException
@@ -12,6 +13,7 @@ from pyspark.sql.types import StructType
 from wattloom.errors import require_none
 from wattloom.functions.json_values import PARSER_LIMITS
 from wattloom.functions.times import utc_clock
+from wattloom.session import temporary_settings
 from wattloom.sources.filesystem import existing
 from wattloom.sources.json_arrays import split_array_records
 from wattloom.sources.listing import literal_path
@@ -22,6 +24,9 @@ logger = logging.getLogger(__name__)
 # A larger file is divided between tasks. That takes more steps, and gives the same rows.
 WHOLE_FILE_BYTES = 16 << 20
 
+# A task's share of the files that are read whole.
+_FILES_PER_TASK, _BYTES_PER_TASK = 128, 1 << 20
+
 _FILE_PATH = r"/([^/]+)/(\d+)/(?:(\d{4}-\d\d-\d\d)/)?(\d+)\.(\w+)\z"
 
 
@@ -65,8 +70,15 @@ def _records_of(files: DataFrame, sizes: Mapping[str, int], whole_bytes: int, el
 
 
 def _whole_texts(spark: SparkSession, sizes: Mapping[str, int]) -> DataFrame:
-    whole = spark.read.load(list(map(literal_path, sizes)), "binaryFile", recursiveFileLookup=True)
-    return whole.selectExpr("path", "string(content)")
+    """By default Spark starts a task to look up each file, whose report can be larger than the file itself."""
+    n_tasks = math.ceil(len(sizes) / _FILES_PER_TASK)
+    lookup = {
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": str(_FILES_PER_TASK),
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(n_tasks),
+    }
+    with temporary_settings(spark, lookup):
+        whole = spark.read.load(list(map(literal_path, sizes)), "binaryFile", recursiveFileLookup=True)
+    return whole.selectExpr("path", "string(content)").coalesce(max(n_tasks, sum(sizes.values()) // _BYTES_PER_TASK))
 
 
 def read_landing_folder(spark: SparkSession, data_dir: str) -> DataFrame:
