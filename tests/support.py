@@ -203,6 +203,22 @@ def rows_scanned() -> Iterator[list[int]]:
         yield counts
 
 
+@contextmanager
+def plans_run(spark: SparkSession) -> Iterator[list[str]]:
+    """The physical plans of the queries and writes that the enclosed block runs, once it has ended."""
+    store, plans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def last_id() -> int:
+        spark.range(0).collect()
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return store.executionsList().last().executionId()
+
+    first = last_id() + 1
+    yield plans
+    runs = map(store.execution, range(first, last_id()))
+    plans.extend(run.get().physicalPlanDescription() for run in runs if run.isDefined())
+
+
 class Interruption(Exception):
     """Stands for a job that is stopped from outside."""
 

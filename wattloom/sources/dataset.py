@@ -40,6 +40,9 @@ _WRITE_OPTIONS = {
 # Opening a file costs more than filling it with a few rows, so even a small write should use every core.
 _USE_ALL_CORES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}
 
+# A task keeps a file open for each of its folders, within these limits. Only beyond them does it sort its rows.
+_OPEN_FILES, _OPEN_COLUMNS = 48, 1024
+
 
 class Resolution(IntEnum):
     """How finely a dataset is filed by time: the number of folder levels from the year down."""
@@ -297,7 +300,9 @@ class Dataset:
         options = {**_WRITE_OPTIONS[self.file_format], "maxRecordsPerFile": self.max_records_per_file, **options}
         # Writes share one work folder by default, and a commit would take in the files that a killed write left there.
         options["mapreduce.job.application.attempt.id"] = secrets.randbelow(2**31)
-        with temporary_settings(rows.sparkSession, _USE_ALL_CORES if self.folders else {}):
+        n_open = 0 if self.indexed_by else min(_OPEN_FILES, _OPEN_COLUMNS // max(len(self.schema), 1))
+        settings = {**_USE_ALL_CORES, "spark.sql.maxConcurrentOutputFileWriters": str(n_open)}
+        with temporary_settings(rows.sparkSession, settings if self.folders else {}):
             rows.write.save(self.path, self.file_format, mode, self.folders, **options)
 
     def _hour_number(self) -> Column:
