@@ -1,10 +1,14 @@
 """Spreading work evenly over tasks."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# So many narrow rows take about a hundred megabytes in a task's sort or hash table.
+ROWS_PER_TASK = 500_000
+
 
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a compact input ahead of costly row-wise work such as parsing or formatting.
@@ -22,6 +26,11 @@ def fan_out(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.repartition(tasks, *keys)
 
 
+def tasks_for(spark: SparkSession, n_rows: int) -> int:
+    """How many tasks keep all cores busy and each one's sort or hash table small. Spark goes by compressed bytes."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(n_rows / ROWS_PER_TASK))
+
+
 def key_hash(keys: Sequence[str]) -> Column:
     """A column to put before ``keys`` where Spark groups by sorting. It leaves the groups as they are.
 
