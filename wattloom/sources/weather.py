@@ -5,7 +5,7 @@
 ``step`` counts hours from the start of the run. ``values`` has all longitudes of the first latitude, then of the next.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.functions.json_values import accept_repeated_keys, field, number_value, parse_object, string_value
@@ -49,7 +49,7 @@ def weather_fields(files: DataFrame) -> DataFrame:
             "field_no": F.expr("coalesce(index + 1, 0)"),
             "weather_type": string_value(field(sent, "type")),
             "hour_utc": F.try_add("run_at", lead),
-            "entries": field(sent, "values").try_cast("array<variant>"),
+            "entries": _numbers(field(sent, "values")),
         }
     )
     problem = (
@@ -60,18 +60,26 @@ def weather_fields(files: DataFrame) -> DataFrame:
     )
     text = F.when(F.col("problem").isNotNull(), F.coalesce("broken_text", F.to_json(sent)))
     columns = [*_ORIGIN, "field_no", "weather_type", "hour_utc", "lats", "lons", "entries", "problem"]
-    return typed.withColumn("problem", problem).select(*columns, text.alias("text"))
+    hour = F.when(F.col("problem").isNull(), floor_time(F.col("hour_utc"), HOUR))
+    return typed.withColumn("problem", problem).withColumn("hour_utc", hour).select(*columns, text.alias("text"))
+
+
+def _numbers(values: Column) -> Column:
+    """The ``number_value`` of each entry of an array. Without a text, true or false in it, one cast gives the same."""
+    is_mixed = F.to_json(values).rlike('["tf]')
+    one_by_one = F.transform(values.try_cast("array<variant>"), number_value)
+    return F.when(is_mixed, one_by_one).otherwise(values.try_cast("array<double>"))
 
 
 def weather_values(fields: DataFrame) -> DataFrame:
     """One row for each number in the usable ``weather_fields``, with its ``lat`` and ``lon``."""
-    entries = fields.where("problem is null").select("*", F.posexplode("entries").alias("point", "entry"))
+    entries = fields.where("problem is null").select("*", F.posexplode("entries").alias("point", "value"))
     values = entries.select(
         "weather_type",
         F.expr("lats[int(point div size(lons))] as lat"),
         F.expr("lons[point % size(lons)] as lon"),
-        floor_time(F.col("hour_utc"), HOUR).alias("hour_utc"),
-        number_value(F.col("entry")).alias("value"),
+        "hour_utc",
+        "value",
         *_ORIGIN,
         "field_no",
         "point",

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wattloom.operators.cleaning import filter_values
-from wattloom.operators.partitioning import spread
+from wattloom.operators.partitioning import spread, tasks_for
 from wattloom.sources.dataset import Dataset, Resolution
 from wattloom.sources.quarantine import quarantine
 from wattloom.sources.tables import stream_table
@@ -17,6 +17,13 @@ def _series_rows(fields: DataFrame) -> DataFrame:
     return weather_values(fields).selectExpr(*SERIES_HOUR, "value as weather_value", *FORECAST_ORDER)
 
 
+def _by_series_hour(fields: DataFrame) -> DataFrame:
+    """Bring rival fields together while they are still compact arrays, so that their values need no shuffle."""
+    usable = fields.where("problem is null")
+    (n_values,) = usable.selectExpr("sum(size(entries))").first()
+    return usable.repartition(tasks_for(fields.sparkSession, n_values or 0), "weather_type", "hour_utc")
+
+
 def transform_weather_forecasts(
     spark: SparkSession,
     data_dir: str,
@@ -40,7 +47,7 @@ def transform_weather_forecasts(
 
     def store(batch: DataFrame, _: int) -> None:
         with cached(weather_fields(spread(batch))) as fields:
-            series.upsert(_series_rows(fields))
+            series.upsert(_series_rows(_by_series_hour(fields)))
             rejected = fields.where("problem is not null")
             quarantine(folder, rejected.select("file_id", "arrived_at", "field_no", "problem", "text"))
 
