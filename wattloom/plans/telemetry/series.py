@@ -1,5 +1,6 @@
 """Regular series from raw samples that are irregular, repeated and corrected."""
 
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -23,23 +24,23 @@ def complete_rows(telemetry: DataFrame) -> DataFrame:
     return with_keys(telemetry, [*SAMPLE_KEYS, "reading"])
 
 
-def corrected_samples(telemetry: DataFrame) -> DataFrame:
-    """One ``reading`` for each ``tag`` and ``ts``: that of the complete row which arrived last."""
+def corrected_samples(telemetry: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One ``reading`` for each ``tag``, ``ts`` and ``by``: that of the complete row which arrived last."""
     # Arrival time and id make one exact number. Spark can keep that in a hash table, where a struct needs two sorts.
     delay = steps_between(F.col("ts"), F.col("inserted_at"), MICROSECOND).cast("decimal(18,0)")
     arrival = delay * F.lit(Decimal(2**64)) + F.col("id")
-    return complete_rows(telemetry).groupBy(*SAMPLE_KEYS).agg(F.max_by("reading", arrival).alias("reading"))
+    return complete_rows(telemetry).groupBy(*SAMPLE_KEYS, *by).agg(F.max_by("reading", arrival).alias("reading"))
 
 
-def hourly_statistics(samples: DataFrame) -> DataFrame:
-    """Count, mean, minimum and maximum of each tag's samples per ``hour_utc``."""
+def hourly_statistics(samples: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Count, mean, minimum and maximum of each tag's samples per ``hour_utc`` and ``by``."""
     statistics = (
         F.count("*").alias("n_samples"),
         F.avg("reading").alias("mean_reading"),
         F.min("reading").alias("min_reading"),
         F.max("reading").alias("max_reading"),
     )
-    return resample(samples, ["tag"], "ts", HOUR, *statistics).withColumnRenamed("ts", "hour_utc")
+    return resample(samples, ["tag", *by], "ts", HOUR, *statistics).withColumnRenamed("ts", "hour_utc")
 
 
 def time_weighted_hours(samples: DataFrame) -> DataFrame:

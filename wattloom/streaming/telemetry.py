@@ -6,14 +6,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.defaults import AS_OF, FILES_PER_BATCH, SPARE_FILES
-from wattloom.functions.times import HOUR, moment
+from wattloom.functions.times import HOUR, moment, step_number
+from wattloom.operators.partitioning import ROWS_PER_TASK, tasks_for
 from wattloom.plans.telemetry.series import ARRIVAL_ORDER, complete_rows, corrected_samples, hourly_statistics
 from wattloom.sources.compaction import append_to_log
 from wattloom.sources.dataset import Dataset, Resolution
 from wattloom.sources.tables import stream_table
 from wattloom.sources.upserts import UpsertTable
 from wattloom.streaming.runner import drain
-from wattloom.workspace import cached, job_folder
+from wattloom.workspace import job_folder
+
+
+def _in_time_ranges(batch: DataFrame) -> DataFrame:
+    """Give each task that writes the log few days, and few enough rows to sort. A small batch needs no shuffle."""
+    n_rows = batch.count()
+    if n_rows <= ROWS_PER_TASK:
+        return batch
+    return batch.repartitionByRange(tasks_for(batch.sparkSession, n_rows), "ts", "tag")
+
+
+def _corrected_hours(rows: DataFrame) -> DataFrame:
+    """Few rows repeat a sample, so they are shared out first, by tag and hour. That one shuffle serves both steps."""
+    placed = rows.withColumn("hour_no", step_number(F.col("ts"), HOUR))
+    shares = placed.repartition(tasks_for(rows.sparkSession, rows.count()), "tag", "hour_no")
+    return hourly_statistics(corrected_samples(shares, ["hour_no"]), ["hour_no"]).drop("hour_no")
 
 
 def stream_telemetry_hours(
@@ -36,10 +52,8 @@ def stream_telemetry_hours(
     hours = Dataset(f"{folder}/records", hourly_statistics(rows).schema, "hour_utc", Resolution.HOUR)
 
     def update(batch: DataFrame, _: int) -> None:
-        with cached(batch):
-            # A landed file spans few days, so the log is written without a shuffle.
-            append_to_log(log, batch, clustered=True, spare_files=spare_files)
-            hours.replace_partitions(hourly_statistics(corrected_samples(log.read_same_hours(batch))))
+        append_to_log(log, _in_time_ranges(batch), clustered=True, spare_files=spare_files)
+        hours.replace_partitions(_corrected_hours(log.read_same_hours(batch)))
 
     drain(rows, folder, update)
     return hours.read(spark)
