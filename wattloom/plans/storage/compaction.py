@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.functions.numbers import total
+from wattloom.operators.partitioning import tasks_for
 from wattloom.sources.compaction import ROWS_PER_FILE, compact, open_any_store
 from wattloom.sources.dataset import Dataset
 from wattloom.sources.upserts import UpsertTable
@@ -51,16 +52,22 @@ def _open_base(spark: SparkSession, path: str) -> Dataset:
 def compact_telemetry_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the store of telemetry by day in ``data_dir``, and give each day's control totals beside its files."""
     days = compact_store(spark, data_dir).selectExpr("date(period_start) as event_day", "files_before", "files_after")
-    stored = open_any_store(spark, data_dir).read(spark)
-    totals = stored.groupBy(F.col("ts").cast("date").alias("event_day")).agg(
+    return _day_totals(open_any_store(spark, data_dir).read(spark)).join(days, "event_day")
+
+
+def _day_totals(samples: DataFrame) -> DataFrame:
+    """Nearly every id is distinct, so ids are shared out before they are counted, apart from the other totals."""
+    stored = samples.withColumn("event_day", F.col("ts").cast("date"))
+    shares = stored.select("event_day", "id").repartition(tasks_for(samples.sparkSession, samples.count()), "id")
+    ids = shares.groupBy("event_day").agg(F.count_distinct("id").alias("n_ids"))
+    totals = stored.groupBy("event_day").agg(
         F.count("*").alias("n_rows"),
-        F.count_distinct("id").alias("n_ids"),
         F.count_distinct(F.col("inserted_at").cast("date")).alias("n_loads"),
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
         total("reading").alias("reading_sum"),
     )
-    return totals.join(days, "event_day")
+    return totals.join(ids, "event_day").select("event_day", "n_rows", "n_ids", *totals.columns[2:])
 
 
 def compact_gas_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
