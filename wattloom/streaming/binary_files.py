@@ -1,6 +1,7 @@
 """Opening up landed non-JSON files, so that their content can be queried."""
 
 from collections.abc import Iterator
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,9 @@ _ORIGIN = ["file_id", "feed", "source_id", "arrived_at"]
 _FILE = [*_ORIGIN, "content_kind", "n_bytes"]
 _LINE = ["file_id", "line_no"]
 
+# One task unpacks and stores a batch of this size in less time than it takes to plan and start its shuffles.
+_ONE_TASK_BYTES = 1 << 20
+
 
 def open_files(files: DataFrame) -> DataFrame:
     """Recognise each file by its content, and give a row with ``line_no`` from 0 and ``cells`` for each of its lines.
@@ -47,9 +51,10 @@ def open_files(files: DataFrame) -> DataFrame:
     return sheet_rows(known.where(is_workbook), _FILE).drop("stored").union(of_others)
 
 
-def file_lines(opened: DataFrame) -> DataFrame:
-    """The lines of the readable files among ``open_files``."""
-    readable = opened.join(opened.where("not is_readable").select("file_id"), "file_id", "left_anti")
+def file_lines(opened: DataFrame, broadcast: bool = True) -> DataFrame:
+    """The lines of the readable files among ``open_files``. Rows that are all in one task need no ``broadcast``."""
+    unreadable = opened.where("not is_readable").select("file_id")
+    readable = opened.join(unreadable if broadcast else unreadable.hint("shuffle_hash"), "file_id", "left_anti")
     return readable.where("line_no is not null").select(*_ORIGIN, "line_no", "cells")
 
 
@@ -64,16 +69,17 @@ def file_summaries(opened: DataFrame) -> DataFrame:
     return sized.selectExpr(*_ORIGIN, "content_kind", status, "n_bytes", "n_lines", "n_columns")
 
 
-def _in_batches(files: DataFrame, files_per_batch: int, bytes_per_batch: int) -> Iterator[DataFrame]:
-    """All files in the order of their ids. They are numbered and filed by batch once, so a batch reads only its own."""
+def _in_batches(files: DataFrame, files_per_batch: int, bytes_per_batch: int) -> Iterator[tuple[DataFrame, int]]:
+    """Batches in the order of ids, with their bytes. Files are filed by batch once, so a batch reads only its own."""
     spark = files.sparkSession
     sizes = files.select("file_id", F.octet_length("file_bytes").alias("n_bytes"))
-    numbers = materialize(number_batches(sizes, ["file_id"], files_per_batch, bytes_per_batch).drop("n_bytes"))
-    numbered = files.join(numbers, "file_id")
+    numbers = materialize(number_batches(sizes, ["file_id"], files_per_batch, bytes_per_batch))
+    numbered = files.join(numbers.drop("n_bytes"), "file_id")
     by_batch = Dataset(scratch_folder(spark), numbered.schema, keys=["batch_no"], described=False)
     by_batch.overwrite(numbered)
-    for batch in sorted(by_batch.partition_sizes(numbers), key=lambda partition: int(partition[0])):
-        yield by_batch.read_partitions(spark, [batch])
+    # One row per batch.
+    for number, n_bytes in sorted(numbers.groupBy("batch_no").sum("n_bytes").collect()):
+        yield spark.read.schema(files.schema).parquet(f"{by_batch.path}/{by_batch.folder_of((str(number),))}"), n_bytes
 
 
 def transform_landed_binary_files(
@@ -104,11 +110,17 @@ def transform_landed_binary_files(
         waiting = materialize(landed.select(*_ORIGIN).join(handled.read_around(landed), "file_id", "left_anti"))
         # Only a batch that was cut short has left lines of files that are not listed.
         left_over = materialize(lines.read_around(waiting).join(waiting, "file_id", "left_semi").select(*_LINE))
+        is_resumed, unlisted = not left_over.isEmpty(), landed.join(waiting, "file_id", "left_semi")
         with staying_compact(lines, waiting, spare_files), staying_compact(handled, waiting, spare_files):
-            for batch in _in_batches(landed.join(waiting, "file_id", "left_semi"), files_per_batch, bytes_per_batch):
-                with cached(open_files(batch)) as opened:
-                    lines.append(file_lines(opened).join(left_over, _LINE, "left_anti"))
-                    handled.append(file_summaries(opened))
+            to_lines, to_handled = lines, handled
+            for batch, n_bytes in _in_batches(unlisted, files_per_batch, bytes_per_batch):
+                opened, is_small = open_files(batch), n_bytes <= _ONE_TASK_BYTES
+                with cached(opened.coalesce(1) if is_small else opened) as opened:
+                    found = file_lines(opened, broadcast=not is_small)
+                    to_lines.append(found.join(left_over, _LINE, "left_anti") if is_resumed else found, is_small)
+                    to_handled.append(file_summaries(opened), clustered=is_small)
+                # The first batch has described both tables.
+                to_lines, to_handled = replace(lines, described=False), replace(handled, described=False)
 
     drain(files, folder, unpack)
     return handled.read(spark)
