@@ -18,7 +18,7 @@ from wattloom.plans.emissions.declarations import read_declarations
 from wattloom.plans.market.flows import flow_origin_tracing
 from wattloom.plans.production import series
 from wattloom.sources.dataset import Dataset, Resolution
-from wattloom.sources.exports import as_csv_text, publish_report, publish_summary
+from wattloom.sources.exports import ROWS_PER_FILE, as_csv_text, publish_report, publish_summary
 from wattloom.sources.tables import PRODUCTION_DATASETS, read_table
 from wattloom.workspace import checkpoint, job_folder, materialize
 
@@ -112,11 +112,21 @@ def grid_declaration(
 
 
 def plant_emissions(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, as_of: datetime = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    as_of: datetime = AS_OF,
+    gzip_above: int = ROWS_PER_FILE,
 ) -> DataFrame:
-    """Export the amounts of twelve substances for every plant reading and fuel."""
-    report = reading_emissions(spread(_read_output(spark, data_dir)), read_declarations(spark, data_dir), as_of)
-    publish_report(report, job_folder(spark, out_dir, "plant_emissions"))
+    """Export the amounts of twelve substances for every plant reading and fuel.
+
+    The text takes some thirty times the space of the readings. For more than ``gzip_above`` readings, by default more
+    than a sheet holds, the same CSV files are therefore written as ``.csv.gz``.
+    """
+    output = _read_output(spark, data_dir)
+    report = reading_emissions(spread(output), read_declarations(spark, data_dir), as_of)
+    publish_report(report, job_folder(spark, out_dir, "plant_emissions"), gzip=output.count() > gzip_above)
     return report
 
 

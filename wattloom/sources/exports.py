@@ -24,6 +24,9 @@ _DIALECT = {
 # A sheet holds a little over a million rows. The limit also keeps reading an export parallel.
 ROWS_PER_FILE = 1_000_000
 
+# Digits gain little from a higher level, which takes several times as long.
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+
 
 def as_csv_text(rows: DataFrame, keep: Collection[str] = ()) -> DataFrame:
     """Turn all columns but ``keep`` into the text that an export shows for them."""
@@ -35,10 +38,11 @@ def as_csv_text(rows: DataFrame, keep: Collection[str] = ()) -> DataFrame:
     return rows.withColumns(texts)
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
+def write_csv(rows: DataFrame, path: str, gzip: bool = False) -> None:
     """Replace the export at ``path``. Tasks write their own files, which keep the order of ``rows`` by name."""
+    options = {**_DIALECT, **(_GZIP if gzip else {})}
     with temporary_settings(rows.sparkSession, COMPILABLE_CODE):
-        as_csv_text(rows).write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(path, mode="overwrite")
+        as_csv_text(rows).write.options(**options, maxRecordsPerFile=ROWS_PER_FILE).csv(path, mode="overwrite")
 
 
 def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -55,9 +59,11 @@ def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     return texts.select(*map(typed, schema))
 
 
-def publish_report(report: DataFrame, folder: str, totals: Sequence[str] = (), totals_by: Sequence[str] = ()) -> None:
+def publish_report(
+    report: DataFrame, folder: str, totals: Sequence[str] = (), totals_by: Sequence[str] = (), gzip: bool = False
+) -> None:
     """Export a report to ``<folder>/csv``, and the totals of some of its measures to ``<folder>/totals``."""
-    write_csv(report, f"{folder}/csv")
+    write_csv(report, f"{folder}/csv", gzip)
     if totals:
         write_csv(control_totals(report, totals, totals_by), f"{folder}/totals")
 
