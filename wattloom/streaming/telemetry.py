@@ -26,9 +26,12 @@ def _in_time_ranges(batch: DataFrame) -> DataFrame:
 
 
 def _corrected_hours(rows: DataFrame) -> DataFrame:
-    """Few rows repeat a sample, so they are shared out first, by tag and hour. That one shuffle serves both steps."""
+    """Few rows repeat a sample, so many rows are shared out first, by tag and hour. One shuffle serves both steps."""
+    n_rows = rows.count()
+    if n_rows <= ROWS_PER_TASK:
+        return hourly_statistics(corrected_samples(rows))
     placed = rows.withColumn("hour_no", step_number(F.col("ts"), HOUR))
-    shares = placed.repartition(tasks_for(rows.sparkSession, rows.count()), "tag", "hour_no")
+    shares = placed.repartition(tasks_for(rows.sparkSession, n_rows), "tag", "hour_no")
     return hourly_statistics(corrected_samples(shares, ["hour_no"]), ["hour_no"]).drop("hour_no")
 
 
