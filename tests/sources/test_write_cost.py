@@ -3,6 +3,7 @@
 import pytest
 
 from tests.support import assert_same_rows, data_files, plans_run
+from wattloom.operators.partitioning import ROWS_PER_TASK
 from wattloom.sources.dataset import Dataset, Resolution
 
 
@@ -15,3 +16,13 @@ def test_a_task_writes_one_file_for_each_of_its_mixed_days_without_sorting_first
     assert plans and not any("Sort" in plan for plan in plans)
     assert len(data_files(out_dir)) == n_days
     assert_same_rows(store.read(spark), rows)
+
+
+@pytest.mark.parametrize(
+    ("n_days", "n_rows", "expected"),
+    [(47, ROWS_PER_TASK + 1, True), (48, ROWS_PER_TASK + 1, False), (48, ROWS_PER_TASK, True), (48, 0, True)],
+)
+def test_rows_are_clustered_unless_one_task_has_many_days_and_many_rows(spark, out_dir, n_days, n_rows, expected):
+    day = f"date'2021-01-01' + int(id % {n_days}) + {n_days} * spark_partition_id()"
+    rows = spark.range(2 * n_rows, numPartitions=2).selectExpr(f"{day} as sent")
+    assert Dataset(out_dir, rows.schema, "sent", Resolution.DAY).is_clustered(rows) is expected

@@ -2,8 +2,10 @@
 
 A run that is far behind does not query the source once per range. It reads all pending ranges in one filtered scan,
 labels each row with its range and lands every range in a folder of its own. The cursor moves only after that write.
-A repeated run writes the same folders again, so rows are neither lost nor doubled. A source grows roughly in
-the order of its cursor column, so each task holds few ranges and nothing is shuffled.
+A repeated run writes the same folders again, so rows are neither lost nor doubled.
+
+A scan of the cursor column first tells how the ranges lie in the source. Where each task holds few of them, nothing is
+shuffled. Otherwise the rows are gathered by range, because a task with many ranges would sort all that it has read.
 """
 
 import calendar
@@ -73,7 +75,7 @@ def extract_by_id(source: DataFrame, extract: IdExtract, folder: str, max_ranges
         return rows.withColumn("landed_after", F.lit(after).cast("long"))
 
     def land(after: int, through: int) -> None:
-        landing.replace_partitions(spread(piece(after, through)), clustered=True)
+        _write_ranges(landing, piece(after, through))
         cursor.save({"last_id": through})
 
     last_id = cursor.load({"last_id": extract.start})["last_id"]
@@ -109,7 +111,7 @@ def extract_by_time(
     labelled = pending.withColumns({"range_start": start, "range_end": F.least(end, moment(stop))})
     landing = _landing(folder, labelled, extract.records_per_file)
     if cursor < stop:
-        landing.replace_partitions(spread(labelled), clustered=True)
+        _write_ranges(landing, labelled)
         state.save({"cursor": stop.isoformat()})
     return landing
 
@@ -144,3 +146,8 @@ def _landing(folder: str, labelled: DataFrame, records_per_file: int) -> Dataset
         file_format="json",
         max_records_per_file=records_per_file,
     )
+
+
+def _write_ranges(landing: Dataset, labelled: DataFrame) -> None:
+    clustered = landing.is_clustered(labelled)
+    landing.replace_partitions(spread(labelled) if clustered else labelled, clustered)

@@ -18,6 +18,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 from wattloom.functions.json_values import PARSER_LIMITS
 from wattloom.functions.times import HOUR, ISO_FRACTION, moment, month_starts, step_number
 from wattloom.operators.cleaning import filter_period, recode
+from wattloom.operators.partitioning import ROWS_PER_TASK
 from wattloom.session import temporary_settings
 from wattloom.sources import filesystem
 from wattloom.sources.filesystem import FolderSize, StateFile
@@ -155,6 +156,10 @@ class Dataset:
     def _filing(self) -> str:
         return f"{self.file_format} in {self.folders}" + (f" by {self.time_column}" if self.resolution else "")
 
+    @property
+    def _open_files(self) -> int:
+        return 0 if self.indexed_by else min(_OPEN_FILES, _OPEN_COLUMNS // max(len(self.schema), 1))
+
     def folder_of(self, partition: Partition) -> str:
         """The path of a partition within the dataset."""
         return "/".join(map(_folder_name, self.folders, partition))
@@ -221,6 +226,13 @@ class Dataset:
         sizes = self._with_time_parts(rows).groupBy(*self.folders).agg(F.count("*").alias("_size")).where("_size > 0")
         return {row[:-1]: row[-1] for row in sizes.select(*map(self._folder_text, self.folders), "_size").collect()}
 
+    def is_clustered(self, rows: DataFrame) -> bool:
+        """Whether ``rows`` can be written as they lie: each task has few folders to keep open, or few rows to sort."""
+        placed = self._with_time_parts(rows).withColumn("_task", F.spark_partition_id())
+        sizes = placed.groupBy("_task", *self.folders).agg(F.count("*").alias("_size"))
+        is_crowded = (F.count("*") >= self._open_files) & (F.sum("_size") > ROWS_PER_TASK)
+        return sizes.groupBy("_task").agg(is_crowded.alias("_is_crowded")).where("_is_crowded").isEmpty()
+
     def split_by_partition(self, rows: DataFrame, partitions: Collection[Partition]) -> tuple[DataFrame, DataFrame]:
         """The rows that belong in some partitions, and all others."""
         placed, belongs = self._with_time_parts(rows), self._is_in(partitions)
@@ -300,8 +312,7 @@ class Dataset:
         options = {**_WRITE_OPTIONS[self.file_format], "maxRecordsPerFile": self.max_records_per_file, **options}
         # Writes share one work folder by default, and a commit would take in the files that a killed write left there.
         options["mapreduce.job.application.attempt.id"] = secrets.randbelow(2**31)
-        n_open = 0 if self.indexed_by else min(_OPEN_FILES, _OPEN_COLUMNS // max(len(self.schema), 1))
-        settings = {**_USE_ALL_CORES, "spark.sql.maxConcurrentOutputFileWriters": str(n_open)}
+        settings = {**_USE_ALL_CORES, "spark.sql.maxConcurrentOutputFileWriters": str(self._open_files)}
         with temporary_settings(rows.sparkSession, settings if self.folders else {}):
             rows.write.save(self.path, self.file_format, mode, self.folders, **options)
 
