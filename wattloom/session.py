@@ -24,6 +24,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.ui.explainMode": "simple",
     # A JSON object may name a key twice.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # Spark follows JSON nesting by recursion. The deepest records can overflow the default stack, which ends the JVM.
+    "spark.driver.defaultJavaOptions": "-Xss8m",
+    "spark.executor.defaultJavaOptions": "-Xss8m",
     # Every running task holds a batch for Python several times, outside the heap.
     "spark.sql.execution.arrow.maxBytesPerBatch": str(3 << 20),
     # Recording the Python call site of every column expression doubles the time it takes to build a wide plan.
